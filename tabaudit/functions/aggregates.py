@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import ColumnOrName, as_column
-from tabaudit.functions.numbers import or_zero
+from tabaudit.functions.numbers import PRECISION, or_zero
 
-FRACTION_UNITS = 1e9
+FRACTION_UNITS = round(1 / PRECISION)
 
 
 def total(amount: ColumnOrName) -> Column:
     """The sum of an amount, with null as 0, free of floating-point drift.
 
     Over billions of rows a plain double sum drifts past the half cent that reconciliations allow, and
-    a cast to decimal costs more than the scan. Whole units and billionths are therefore summed apart:
+    a cast to decimal costs more than the scan. Whole units and millionths are therefore summed apart:
     both are integers, which doubles add without error.
     """
     amount = as_column(amount)

@@ -14,7 +14,8 @@ NUMBER = r"(?U)\A\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\
 SEPARATORS = ","
 SEPARATORS_AND_SIGNS = ",¥￥"
 
-# Amounts agree when they are within half a cent.
+# Amounts are exact to a millionth; anything finer is floating-point noise. They agree within half a cent.
+PRECISION = 1e-6
 TOLERANCE = 0.005
 
 
@@ -40,8 +41,13 @@ def to_count(text: ColumnOrName) -> Column:
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """An amount rounded to two decimals, for presentation."""
-    return F.round(amount, 2)
+    """An amount rounded to two decimals, halves away from zero, for presentation.
+
+    A half cent is often stored as a hair less, so it is nudged by less than ``PRECISION`` first.
+    Adding 0 turns -0.0 into 0.0.
+    """
+    amount = as_column(amount)
+    return F.rint((amount + F.signum(amount) * (PRECISION / 2)) * 100) / 100 + 0.0
 
 
 def exceeds(left: ColumnOrName, right: ColumnOrName, tolerance: float = TOLERANCE) -> Column:
@@ -55,8 +61,8 @@ def differs(left: ColumnOrName, right: ColumnOrName, tolerance: float = TOLERANC
 
 
 def _allowance(amount: ColumnOrName, tolerance: float) -> Column:
-    """The tolerance plus the last bits of a double, so that a gap of exactly the tolerance passes."""
-    return F.abs(amount) * 1e-15 + (tolerance + 1e-15)
+    """The tolerance plus noise, so that a gap of exactly the tolerance passes at any magnitude."""
+    return F.abs(amount) * 1e-15 + (tolerance + PRECISION / 2)
 
 
 def assign_band(amount: ColumnOrName, upper_bounds: Mapping[str, float]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tally
-from tabaudit.functions.columns import all_of, named
+from tabaudit.functions.columns import all_of
 from tabaudit.operators.joins import attach
 
 

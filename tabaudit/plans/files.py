@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from tabaudit.functions.cells import cell_at, filled_cells
 from tabaudit.functions.columns import named
+from tabaudit.functions.text import contains_any
 from tabaudit.operators.joins import attach
 from tabaudit.operators.mapping import load_mapping
 from tabaudit.operators.ordering import head_per_source
 from tabaudit.operators.ranking import LIST_SEPARATOR
+from tabaudit.operators.reconcile import require
 from tabaudit.plans.catalog import query
 from tabaudit.sources.delimited import delimited_fields, read_delimited
-from tabaudit.sources.inbox import latest_arrivals, list_sources, matching_files
+from tabaudit.sources.inbox import WORKBOOK_PATTERN, file_name, latest_arrivals, list_sources, matching_files, read_folder
 from tabaudit.sources.sinks import write_findings, write_table
 from tabaudit.sources.tables import Tables, load
 from tabaudit.sources.workbooks import read_workbooks, unreadable_files, workbook_cells
-from tabaudit.workspace import run_folder
+from tabaudit.workspace import materialize, run_folder
 
 # Names that mark the duplicate detector's own outputs, which must not be read back as input.
 EARLIER_OUTPUTS = ("duplicate_analysis",)
@@ -35,6 +37,35 @@ def store_unpacked(rows: DataFrame, out_dir: str) -> DataFrame:
     return stored
 
 
+def _current(files: DataFrame) -> DataFrame:
+    return attach(files, latest_arrivals(files), ["file_path", "file_id"], "left_semi")
+
+
+def unpack_sheets(arrivals: DataFrame, dataset: str, out_dir: str, pattern: str = WORKBOOK_PATTERN) -> None:
+    """Replace one data set of the ``sheet_rows`` table by the last arrival of each matching workbook."""
+    workbooks = matching_files(arrivals, pattern).where(~contains_any(file_name(), EARLIER_OUTPUTS))
+    rows = materialize(read_workbooks(_current(workbooks)).drop("kinds"))
+    sheets = rows.where("error IS NULL").selectExpr("file_path AS source_file", "sheet_no", "sheet", "row_no", "cells")
+    write_table(sheets, f"{out_dir}/sheet_rows.parquet/dataset={dataset}")
+    write_findings({f"unreadable_{dataset}_files": unreadable_files(rows)}, f"{out_dir}/reports")
+
+
+def _lookup_pairs(rows: DataFrame) -> DataFrame:
+    """The first two columns below the title row."""
+    return rows.where("row_no > 1").select("file_path", *named(orig=cell_at("cells", 1), mapped=cell_at("cells", 2)))
+
+
+def read_lookup_file(spark: SparkSession, path: str) -> DataFrame:
+    """The ``(orig, mapped)`` pairs of a CSV file, or of the first sheet of a workbook."""
+    file = read_folder(spark, path)
+    if path.endswith(".xlsx"):
+        rows = materialize(read_workbooks(file).where("sheet_no = 1 OR error IS NOT NULL"))
+    else:
+        rows = materialize(read_delimited(file, {"": FALLBACK_ENCODINGS[LOOKUP_FOLDER]}))
+    require(rows.selectExpr("error", "error IS NULL AS passed"), f"{path} cannot be read")
+    return _lookup_pairs(rows).drop("file_path")
+
+
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read_spread("inbox_files").where(F.col("file_path").endswith(".csv"))
 
@@ -63,13 +94,7 @@ def delimited_file_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_file_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest version of each two-column lookup file, exposing entries that contradict each other."""
     files = _csv_files(spark, data_dir).where(F.col("file_path").startswith(LOOKUP_FOLDER))
-    current = attach(files, latest_arrivals(files), ["file_path", "file_id"], "left_semi")
-    pairs = (
-        read_delimited(current, FALLBACK_ENCODINGS)
-        .where("row_no > 1")
-        .select("file_path", *named(orig=cell_at("cells", 1), mapped=cell_at("cells", 2)))
-    )
-    return load_mapping(pairs, by=["file_path"])
+    return load_mapping(_lookup_pairs(read_delimited(_current(files), FALLBACK_ENCODINGS)), by=["file_path"])
 
 
 @query

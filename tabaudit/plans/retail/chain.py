@@ -148,9 +148,7 @@ class RetailChain:
         wide_tables.export_wide_table(rows.where("NOT held").select(*aggregate.columns), folder, self.periods)
 
     def _deliver(self, spec: DeliverySpec, folder: str) -> None:
-        delivery = build_delivery(self._wide(), self.scopes, replace(spec, row_cap=self.row_cap), folder)
-        if delivery.failed_checks:
-            raise CheckFailed(f"checks failed: {', '.join(delivery.failed_checks)}")
+        build_delivery(self._wide(), self.scopes, replace(spec, row_cap=self.row_cap), folder).require_passed()
 
     def _check(self, spec: DeliverySpec, folder: str) -> None:
         # Each CSV file plays the part of a sheet. It is read unsplit, so the ids rise with its lines.

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabaudit.errors import CheckFailed
 from tabaudit.functions.aggregates import count_rows, tallies, totals
 from tabaudit.functions.columns import any_of, named
 from tabaudit.operators.aggregation import rollup_with_split
@@ -69,6 +70,11 @@ class Delivery:
     rows: DataFrame
     failed_checks: list[str]
 
+    def require_passed(self) -> None:
+        """Fail if any check did."""
+        if self.failed_checks:
+            raise CheckFailed(f"no delivery, as these checks failed: {', '.join(self.failed_checks)}")
+
 
 def _roll_up(long: DataFrame, split_channels: bool) -> DataFrame:
     return rollup_with_split(long, SKU_KEYS, MEASURES, "channel", CHANNELS if split_channels else {})

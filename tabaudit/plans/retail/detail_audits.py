@@ -53,7 +53,7 @@ GROUPING_PLANS = {
 ACTIVITY_BUCKETS = {"1": 1, "2-3": 3, "4-6": 6, "7-12": 12, "13+": math.inf}
 
 # Tills round each amount by itself, so a line may be one cent off when taken to four decimals.
-DISCOUNT_TOLERANCE = 0.01 + 0.499999e-4
+DISCOUNT_TOLERANCE = 0.010049
 
 
 def analyse_keys(detail: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from tabaudit.operators.coverage import period_gaps
 from tabaudit.operators.headers import audit_renames, conform_columns, merge_dictionaries, standardize_headers
 from tabaudit.operators.profiling import profile_columns
 from tabaudit.plans.catalog import publish, query
-from tabaudit.plans.tickets.model import FILE, PERSONAL_DATA, SENSITIVE_COLUMNS, TICKET_WIDTH, TicketData
+from tabaudit.plans.tickets.model import FILE, SENSITIVE_COLUMNS, TICKET_WIDTH, TicketData
+from tabaudit.sources.inbox import file_folder, file_name
 from tabaudit.sources.sinks import write_findings, write_tables
 from tabaudit.sources.tables import TICKET_COLUMNS, Tables, load
 from tabaudit.workspace import materialize, run_folder
@@ -51,9 +52,10 @@ def _bind(headers: DataFrame) -> DataFrame:
 
 
 def conform_ticket_sheets(raw: DataFrame, dictionary: DataFrame, out_dir: str) -> DataFrame:
-    """Store raw ticket exports as one table under standard names, together with their header table.
+    """Store raw exports as ``ticket_records`` under standard names, and return that table.
 
-    Unknown and repeated columns are kept in ``other_columns``, as names and values.
+    Unknown and repeated columns are kept in ``other_columns``, as names and values. ``ticket_files`` and
+    ``ticket_headers`` record which columns each file has, which the union alone would erase.
     """
     sheet = raw.where("sheet_no = 1").select("source_file", "row_no", "cells")
     first_rows = sheet.where("row_no = 1").withColumnRenamed("cells", "headers")
@@ -73,10 +75,16 @@ def conform_ticket_sheets(raw: DataFrame, dictionary: DataFrame, out_dir: str) -
             other_columns=F.transform("leftovers", leftover_value),
         ),
     )
-    table = f"{PERSONAL_DATA}/tickets"
-    stored = write_tables({table: tickets, "headers": headers}, out_dir)
+    tables = {"ticket_records": tickets, "ticket_files": first_rows.drop("row_no"), "ticket_headers": headers}
+    stored = write_tables({name: _with_folder(table) for name, table in tables.items()}, out_dir)
     write_findings({"dictionary_conflicts": merge_dictionaries(dictionary).where("is_conflict")}, f"{out_dir}/reports")
-    return stored[table]
+    return stored["ticket_records"]
+
+
+def _with_folder(df: DataFrame) -> DataFrame:
+    """Split the path in ``source_file`` into the folder and name by which the audits know a file."""
+    paths = df.withColumnRenamed("source_file", "file_path")
+    return paths.select(*named(folder=file_folder(), source_file=file_name()), "*")
 
 
 def column_profile(data: TicketData) -> DataFrame:
@@ -160,7 +168,8 @@ def ticket_sheets_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine ticket exports with differing columns into one table with comparable ticket keys and days."""
     tables = Tables(spark, data_dir)
     raw, dictionary = tables.sheets("tickets"), tables.read("header_dictionary")
-    return conform_ticket_sheets(raw, dictionary, run_folder(spark, "ticket_sheets")).drop("other_columns")
+    records = conform_ticket_sheets(raw, dictionary, run_folder(spark, "ticket_sheets"))
+    return records.drop(*FILE, "other_columns").withColumnRenamed("file_path", "source_file")
 
 
 @query

@@ -36,8 +36,11 @@ class KeyedTable:
         """
         spark, staging = changes.sparkSession, f"{self.path}.staged"
         self._fix_buckets(spark)
+        # A retried batch is consumed too, since that is what commits the stream's state.
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        changes, touched = materialize_measured(changes.withColumn("bucket", bucket), F.collect_set("bucket"))
         if storage.read_marker(spark, f"{staging}/_BATCH") != str(batch_id):
-            self._merged(changes).write.parquet(staging, mode="overwrite", compression=COMPRESSION)
+            self._merged(changes, list(touched)).write.parquet(staging, mode="overwrite", compression=COMPRESSION)
             storage.write_marker(spark, f"{staging}/_BATCH", str(batch_id))
         writer = self._read(spark, staging).hint("rebalance", "bucket").write
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "bucket", COMPRESSION)
@@ -51,10 +54,8 @@ class KeyedTable:
         elif int(created_with) != self.buckets:
             raise ValueError(f"{self.path} was created with {created_with} buckets, not {self.buckets}")
 
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        changes, touched = materialize_measured(changes.withColumn("bucket", bucket), F.collect_set("bucket"))
-        stored = self._read(changes.sparkSession, self.path).where(F.col("bucket").isin(list(touched)))
+    def _merged(self, changes: DataFrame, buckets: list[int]) -> DataFrame:
+        stored = self._read(changes.sparkSession, self.path).where(F.col("bucket").isin(buckets))
         return join_on(stored, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
 
     def _read(self, spark: SparkSession, path: str) -> DataFrame:
