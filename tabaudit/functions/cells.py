@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import ColumnOrName
 from tabaudit.functions.numbers import or_zero
-from tabaudit.functions.text import clean_text, is_blank
+from tabaudit.functions.text import clean_text, is_blank, trimmed
 
 
 def cell_at(cells: ColumnOrName, col_no: Column | int) -> Column:
@@ -15,12 +15,12 @@ def cell_at(cells: ColumnOrName, col_no: Column | int) -> Column:
 
 def clean_cells(cells: ColumnOrName) -> Column:
     """Every cell trimmed in its place, blank ones null."""
-    return F.transform(cells, lambda cell: clean_text(cell))
+    return F.transform(cells, clean_text)
 
 
 def filled_cells(cells: ColumnOrName) -> Column:
     """The non-blank cells, trimmed, from left to right."""
-    return F.array_compact(clean_cells(cells))
+    return F.array_remove(F.transform(F.array_compact(cells), trimmed), "")
 
 
 def has_text(cells: ColumnOrName) -> Column:

@@ -1,11 +1,12 @@
 """Text cleaning. Cells carry tabs, no-break spaces and ideographic spaces that plain ``trim`` leaves."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabaudit.functions.columns import ColumnOrName, any_of
+from tabaudit.functions.columns import ColumnOrName, as_column
 
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -38,7 +39,7 @@ def text_or_empty(text: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null and for text that is only white space."""
-    return text_or_empty(text) == ""
+    return or_empty(F.ltrim(text, F.lit(WHITE_SPACE))) == ""
 
 
 def without_spaces(text: ColumnOrName) -> Column:
@@ -48,5 +49,5 @@ def without_spaces(text: ColumnOrName) -> Column:
 
 def contains_any(text: ColumnOrName, fragments: Iterable[str]) -> Column:
     """True when the text contains one of the fragments, ignoring case; false without fragments."""
-    lowered = F.lower(text)
-    return any_of([F.lit(False), *(lowered.contains(fragment.lower()) for fragment in fragments)])
+    choices = [re.escape(fragment) for fragment in fragments]
+    return as_column(text).rlike(f"(?iu){'|'.join(choices)}") if choices else F.lit(False)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tallies, total, totals
@@ -11,6 +11,15 @@ from tabaudit.functions.numbers import assign_band
 from tabaudit.operators.joins import union_sources, with_group_total
 
 
+def pre_aggregate(df: DataFrame, columns: Sequence[str], count: str = "row_count") -> DataFrame:
+    """One row per combination of the columns with its ``count``, as a cheap step before costlier ones.
+
+    The filter is always true. It keeps the optimizer from folding this step into a later ``max``, which would
+    then sort every row, and from pruning the count in one of several branches, which would scan twice.
+    """
+    return df.groupBy(*columns).agg(count_rows().alias(count)).where(F.col(count) > 0)
+
+
 def with_grand_total(groups: DataFrame, counts: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Aggregated rows plus one row, flagged ``is_total``, that adds them up."""
     grand = groups.agg(*tallies(counts), *totals(measures)).withColumn("is_total", F.lit(True))
@@ -64,7 +73,7 @@ def compare_groupings(df: DataFrame, plans: Mapping[str, Sequence[str]], cap: in
     columns = list(dict.fromkeys(column for keys in plans.values() for column in keys))
     plan, count = F.col("plan_name"), F.col("key_count")
 
-    def where_used(column: str):
+    def where_used(column: str) -> Column:
         return F.when(plan.isin(*[name for name, keys in plans.items() if column in keys]), F.col(column))
 
     combinations = (

@@ -9,6 +9,7 @@ from tabaudit.functions.aggregates import count_rows, tallies
 from tabaudit.functions.columns import first_match, named
 from tabaudit.functions.dates import month_start, period_of
 from tabaudit.functions.numbers import or_zero
+from tabaudit.operators.aggregation import pre_aggregate
 from tabaudit.operators.joins import join_on, side_by_side, union_sources
 from tabaudit.operators.ranking import summarize_lists
 
@@ -17,7 +18,7 @@ def check_domain(
     df: DataFrame, column: str, expected: Sequence[str], by: Sequence[str] = (), count: str = "row_count"
 ) -> DataFrame:
     """Rows per value with a ``status``: expected, unexpected (null too), or absent if never seen."""
-    seen = df.groupBy(*by, column).agg(count_rows().alias(count))
+    seen = pre_aggregate(df, [*by, column], count)
     wanted = seen.groupBy(*by).agg(F.explode(F.lit(list(expected))).alias(column))
     statuses = {"absent": F.col(count) == 0, "expected": F.col(column).isin(*expected)}
     return (
@@ -69,6 +70,6 @@ def calendar_coverage(df: DataFrame, period: str, calendar: Sequence[str], thinn
 
 def period_overlap(df: DataFrame, period: str, source: str) -> DataFrame:
     """Per month, its rows, the number of files behind them, and the first few of those files."""
-    pairs = df.groupBy(period, source).agg(count_rows().alias("row_count"))
+    pairs = pre_aggregate(df, [period, source])
     sizes = pairs.groupBy(period).agg(*tallies(["row_count"]), *named(file_count=count_rows()))
     return side_by_side([sizes, summarize_lists(pairs, [period], source, "files")], [period])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows
 from tabaudit.functions.columns import first_match, named
-from tabaudit.functions.text import clean_text, trimmed, without_spaces
+from tabaudit.functions.text import clean_text, contains_any, trimmed, without_spaces
 from tabaudit.operators.joins import attach, union_sources
 
 # A header is the first of the top rows with this many recognised cells.
@@ -43,7 +43,7 @@ def detect_headers(
     """Bindings of the sheets that have a header, given ``titles`` from expected title to column name."""
     candidates = (
         raw.where(F.col("row_no") <= max_row)
-        .withColumn("headers", F.transform("cells", lambda cell: without_spaces(cell)))
+        .withColumn("headers", F.transform("cells", without_spaces))
         .withColumn("columns", _match_titles("headers", titles))
         .where(F.size(F.array_compact("columns")) >= min_hits)
     )
@@ -122,7 +122,7 @@ def read_named_sheets(
     raw: DataFrame, sheet: Sequence[str], fragment: str, columns: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """Rows of the sheets whose name contains ``fragment``, with headers compared as :func:`loose_names`."""
-    rows = raw.where(F.lower("sheet").contains(fragment.lower()))
+    rows = raw.where(contains_any("sheet", [fragment]))
     aliases = {name: [title.lower().replace("_", " ") for title in titles] for name, titles in columns.items()}
     bindings = first_row_bindings(rows, sheet, loose_names("cells"))
     return conform_columns(rows.where("row_no > 1"), bindings, sheet, aliases, keep_unbound=True)

@@ -1,6 +1,6 @@
 """Recognising wide sheets: key columns followed by one block of month columns per measure."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def validate_wide_layout(
     )
 
 
-def _columns_where(cells: str, condition) -> Column:
+def _columns_where(cells: str, condition: Callable[[Column], Column]) -> Column:
     return F.array_compact(F.transform(cells, lambda cell, index: F.when(condition(cell), index + 1)))
 
 
@@ -75,7 +75,9 @@ def infer_wide_layout(raw: DataFrame, sheet: Sequence[str], max_row: int = 6) ->
         .withColumn("month_cols", _columns_where("header", lambda cell: cell.rlike(MONTH_CELL)))
         .withColumn("starts", F.when(F.size(titled) > 0, titled).otherwise(F.filter("month_cols", starts_over)))
         .withColumn("blocks", F.transform("starts", months_from))
-        .select("*", F.posexplode("blocks").alias("index", "periods"))
+        # A plain explode would make Spark infer a filter that repeats all of the above inside its lambdas.
+        .select("*", F.posexplode_outer("blocks").alias("index", "periods"))
+        .where("index IS NOT NULL")
         .withColumn("first_col", F.get("starts", "index"))
     )
     return blocks.select(

@@ -13,7 +13,7 @@ from tabaudit.functions.aggregates import count_rows, latest, tallies, tally, to
 from tabaudit.functions.columns import first_match, named
 from tabaudit.functions.labels import NO_ORIGIN, chosen_name, is_junk, is_usable
 from tabaudit.functions.numbers import cents, or_zero
-from tabaudit.operators.aggregation import cardinalities
+from tabaudit.operators.aggregation import cardinalities, pre_aggregate
 from tabaudit.operators.joins import attach
 from tabaudit.operators.ranking import number_rows, summarize_lists, top_rows
 from tabaudit.workspace import materialize
@@ -50,7 +50,7 @@ def _month_span(period: str) -> list[Column]:
 
 def resolve_names(df: DataFrame, naming: Naming) -> DataFrame:
     """Per non-null code: its latest usable primary name, else fallback name, and where that came from."""
-    seen = df.where(F.isnotnull(naming.code)).select(naming.code, *naming.candidates, naming.period).distinct()
+    seen = pre_aggregate(df.where(F.isnotnull(naming.code)), [naming.code, *naming.candidates, naming.period])
     return seen.groupBy(naming.code).agg(*chosen_name(naming.candidates, naming.period))
 
 
@@ -75,7 +75,8 @@ def name_review(df: DataFrame, naming: Naming, attributes: Sequence[str] = ()) -
         "junk": F.when(is_junk(primary), primary),
         "fallback": F.when(is_usable(naming.fallback), F.col(naming.fallback)),
     }
-    names = usage.select(code, *named(**kinds)).unpivot(code, list(kinds), "kind", "name").dropna().distinct()
+    pairs = pre_aggregate(usage, [code, *naming.candidates]).select(code, *named(**kinds))
+    names = pairs.unpivot(code, list(kinds), "kind", "name").dropna().distinct()
     lists = summarize_lists(names, [code, "kind"], "name", "names")
     evidence = (
         names.groupBy(code, "kind")
@@ -176,7 +177,7 @@ def junk_values(df: DataFrame, naming: Naming, k: int = 20) -> DataFrame:
 
 def latest_is_junk(df: DataFrame, naming: Naming) -> DataFrame:
     """The codes whose latest name is junk, each with the name that skipping junk finds instead."""
-    seen = df.select(naming.code, naming.primary, naming.period).distinct().dropna()
+    seen = pre_aggregate(df, [naming.code, naming.primary, naming.period]).dropna()
     newest = latest(naming.primary, naming.period)
     usable = latest(naming.primary, naming.period, is_usable(naming.primary))
     picks = named(latest_name=newest["value"], latest_period=newest["order"], better_name=usable["value"])

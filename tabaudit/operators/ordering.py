@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import count_rows
+from tabaudit.functions.aggregates import count_rows, tally
 from tabaudit.functions.columns import first_match, named
-from tabaudit.operators.joins import attach, side_by_side
+from tabaudit.operators.joins import attach
+from tabaudit.workspace import materialize
 
 BLOCK_ROWS = 65_536
 
@@ -85,18 +86,21 @@ def check_order(
 
 def blank_row_runs(df: DataFrame, source: Sequence[str], position: str, has_data: Column) -> DataFrame:
     """Per source, its data rows, and its empty rows before and after the last data row."""
-    rows = df.select(*source, position, has_data.alias("has_data"))
-    data = rows.where("has_data").groupBy(*source).agg(
-        *named(data_rows=count_rows(), last_data_row=F.max(position))
+    # A source's data rows collapse into one row, so only the empty rows are kept one by one.
+    rows = materialize(
+        df.groupBy(*source, F.when(~has_data, F.col(position)).alias("blank_at")).agg(
+            *named(size=count_rows(), last=F.max(position))
+        )
     )
-    interior = F.count_if(F.col(position) < F.col("last_data_row"))
-    blanks = (
-        attach(rows.where("NOT has_data"), data.drop("data_rows"), source)
-        .groupBy(*source)
-        .agg(*named(interior_blank_rows=interior, trailing_blank_rows=count_rows() - interior))
+    ends = rows.where("blank_at IS NULL").selectExpr(*source, "last AS last_data_row")
+    interior = tally("size", F.col("blank_at") < F.col("last_data_row"))
+    counts = named(
+        data_rows=tally("size", F.isnull("blank_at")),
+        last_data_row=F.max("last_data_row"),
+        interior_blank_rows=interior,
+        trailing_blank_rows=tally("size", F.isnotnull("blank_at")) - interior,
     )
-    counts = ["data_rows", "interior_blank_rows", "trailing_blank_rows"]
-    return side_by_side([data, blanks], source).fillna(0, counts)
+    return attach(rows, ends, source).groupBy(*source).agg(*counts)
 
 
 def assign_parts(df: DataFrame, period: str, caps: Sequence[int]) -> DataFrame:

@@ -18,8 +18,12 @@ CONCENTRATION_PERCENT = 80
 
 def _cell_counts(df: DataFrame, by: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """Rows per group, column and trimmed value, all blanks being null."""
-    cells = df.select(*by, F.explode(F.map_from_arrays(F.lit(list(columns)), F.array(*columns))).alias(name, value))
-    return cells.groupBy(*by, name, clean_text(value).alias(value)).agg(count_rows().alias("row_count"))
+    return (
+        df.select(*by, F.posexplode(F.array(*columns)).alias(name, value))
+        .groupBy(*by, name, clean_text(value).alias(value))
+        .agg(count_rows().alias("row_count"))
+        .withColumn(name, F.get(F.lit(list(columns)), name))
+    )
 
 
 def profile_columns(

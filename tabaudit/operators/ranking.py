@@ -20,7 +20,8 @@ def number_rows(
     """Number the rows of each group from 1, and optionally add the group's row count as ``size``.
 
     Rows are range-partitioned, so a large group spans many tasks. Each task numbers its own run of the
-    group, which is then shifted by the lengths of the runs before it.
+    group, which is then shifted by the lengths of the runs before it. Without groups the rows come back
+    in order, so that they can be written without another sort.
     """
     keys = [*by, *order]
     placed = materialize(
@@ -37,7 +38,7 @@ def number_rows(
         *([F.sum("_rows").over(group).alias(size)] if size else []),
     )
     # Without groups there is one run per partition, which bounds the broadcast.
-    numbered = join_on(placed, shifts if by else F.broadcast(shifts), ["_run", *by], "left")
+    numbered = join_on(placed, shifts if by else F.broadcast(materialize(shifts)), ["_run", *by], "left")
     return numbered.withColumn(name, F.expr("_place + _shift")).drop("_run", "_place", "_shift")
 
 

@@ -25,17 +25,8 @@ def _sums(df: DataFrame, by: Sequence[str], measures: Sequence[str], name: str)
     return df.groupBy(*by).agg(*totals(measures)).unpivot(list(by), list(measures), "measure", name)
 
 
-def _compare(source_sums: DataFrame, output_sums: DataFrame, by: Sequence[str], tolerance: float) -> DataFrame:
-    source, output = or_zero("source_total"), or_zero("output_total")
-    return side_by_side([source_sums, output_sums], [*by, "measure"]).select(
-        *by,
-        "measure",
-        *named(
-            source_total=source,
-            output_total=output,
-            passed=F.isnotnull("source_total") & ~differs(source, output, tolerance),
-        ),
-    )
+def _compare(sides: DataFrame, source: str, output: str, tolerance: float) -> DataFrame:
+    return sides.fillna(0, [source, output]).withColumn("passed", ~differs(source, output, tolerance))
 
 
 def reconcile_totals(
@@ -49,8 +40,10 @@ def reconcile_totals(
 
     A group that the output lacks counts as 0 there. A group that only the output has always fails.
     """
-    source_sums = _sums(source, by, measures, "source_total")
-    return _compare(source_sums, _sums(output, by, measures, "output_total"), by, tolerance)
+    source_sums = _sums(source, by, measures, "source_total").withColumn("in_source", F.lit(True))
+    sides = side_by_side([source_sums, _sums(output, by, measures, "output_total")], [*by, "measure"])
+    compared = _compare(sides, "source_total", "output_total", tolerance)
+    return compared.withColumn("passed", F.col("passed") & F.isnotnull("in_source")).drop("in_source")
 
 
 def reconcile_wide_long(
@@ -63,19 +56,21 @@ def reconcile_wide_long(
     """
     keys = [column for column in by if column != "period"]
     columns = [name for name in wide.columns if name.rsplit("_", 2)[0] in measures]
-    name = F.get(F.split(F.lit(",".join(columns)), ","), "index")
+    cells = ", ".join(map(quoted, columns))
+    names = F.split(F.lit(",".join(columns)), ",")
     wide_sums = (
-        wide.selectExpr(*map(quoted, keys), f"posexplode(array({', '.join(map(quoted, columns))})) AS (index, cell)")
+        wide.selectExpr(*map(quoted, keys), f"posexplode(array({cells})) AS (index, cell)")
+        .where("cell IS NOT NULL")
         .groupBy(*keys, "index")
         .agg(total("cell").alias("column_total"))
-        .withColumn("measure", F.regexp_replace(name, r"_[^_]*_[^_]*\z", ""))
-        .withColumn("period", F.translate(F.substring_index(name, "_", -2), "_", "-"))
+        .withColumn("column_name", F.get(names, "index"))
+        .withColumn("measure", F.regexp_replace("column_name", r"_[^_]*_[^_]*\z", ""))
+        .withColumn("period", F.translate(F.substring_index("column_name", "_", -2), "_", "-"))
         .groupBy(*by, "measure")
-        .agg(total("column_total").alias("source_total"))
-    )
-    return _compare(wide_sums, _sums(long, by, measures, "output_total"), by, tolerance).withColumnsRenamed(
-        {"source_total": "wide_total", "output_total": "long_total"}
+        .agg(total("column_total").alias("wide_total"))
     )
+    sides = side_by_side([wide_sums, _sums(long, by, measures, "long_total")], [*by, "measure"])
+    return _compare(sides, "wide_total", "long_total", tolerance)
 
 
 def breaks_identity(whole: str, parts: Sequence[str], tolerance: float = TOLERANCE) -> Column:

@@ -14,6 +14,7 @@ from tabaudit.functions.aggregates import latest, totals
 from tabaudit.functions.columns import any_of, named, quoted
 from tabaudit.functions.dates import is_period, month_start
 from tabaudit.functions.text import or_empty
+from tabaudit.operators.aggregation import pre_aggregate
 
 QUARTER_LABEL = "第%d季"
 
@@ -101,7 +102,7 @@ def build_dimension(df: DataFrame, key: str, attribute: str, count: str) -> Data
 
 def build_latest_dimension(df: DataFrame, key: str, attributes: Sequence[str], order: str) -> DataFrame:
     """One row per non-null key, with the latest known value of each attribute, chosen independently."""
-    history = df.where(F.col(key).isNotNull()).select(key, order, *attributes).distinct()
+    history = pre_aggregate(df.where(F.col(key).isNotNull()), [key, order, *attributes])
     return history.groupBy(key).agg(*[latest(column, order)["value"].alias(column) for column in attributes])
 
 

@@ -120,11 +120,11 @@ def _write_pieces(rows: DataFrame, path: str, spec: DeliverySpec) -> DataFrame:
     return write_parts(placed, path, "months", "line_no", [*SKU_KEYS, *spec.amounts], spec.row_cap)
 
 
-def _write_csv(rows: DataFrame, path: str, spec: DeliverySpec) -> DataFrame:
-    rows = _as_written(rows, spec.amounts)
+def _write_csv(sorted_rows: DataFrame, path: str, spec: DeliverySpec) -> DataFrame:
+    rows = _as_written(sorted_rows, spec.amounts)
     if spec.in_pieces:
         return _write_pieces(rows, path, spec)
-    return write_delimited(rows, path, SKU_KEYS, [*SKU_KEYS, *spec.amounts], spec.row_cap)
+    return write_delimited(rows.select(*SKU_KEYS, *spec.amounts), path, spec.row_cap)
 
 
 def build_delivery(
@@ -142,7 +142,7 @@ def build_delivery(
     if not failed and not dry_run:
         steps = {
             "csv": partial(_write_csv, exact, f"{folder}/csv", spec),
-            "table": partial(write_table, rows.orderBy("line_no"), f"{folder}/rows.parquet"),
+            "table": partial(write_table, rows, f"{folder}/rows.parquet"),
             "built": exact.count,
         }
         done = run_together(wide.sparkSession, steps)
@@ -167,7 +167,7 @@ def deliver_from_detail(
     lines = in_scope(detail, scopes, scope)
     listed, unlisted = lines.where(in_calendar(periods)), lines.where(~in_calendar(periods))
     aggregate = materialize(consolidate(listed, mapping, names=resolve_names(detail, NAMING)))
-    rows = materialize(_roll_up(aggregate, split_channels=True))
+    rows = materialize(_roll_up(aggregate, split_channels=True).orderBy(*SKU_KEYS))
 
     channels = aggregate.groupBy("channel").agg(*tallies(["detail_rows"]), *totals(MEASURES))
     set_aside = unlisted.groupBy("period").agg(count_rows().alias("detail_rows"), *totals(MEASURES))

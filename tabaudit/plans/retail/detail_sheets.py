@@ -22,6 +22,7 @@ from tabaudit.sources.tables import DETAIL_AMOUNTS, DETAIL_TEXT, Tables
 from tabaudit.workspace import materialize
 
 SHEET = ["source_file", "sheet_no"]
+LINE_COLUMNS = (*PROVENANCE, *DETAIL_TEXT, *DETAIL_AMOUNTS)
 
 # A product lookup is told from a sales sheet by having no more columns than this.
 LOOKUP_COLUMNS = 6
@@ -42,7 +43,7 @@ def ingest_detail(raw: DataFrame, bindings: DataFrame) -> DataFrame:
     return (
         coerce_numbers(lines, DETAIL_AMOUNTS, SEPARATORS_AND_SIGNS)
         .withColumn("period", normalize_month("date_raw"))
-        .select(*PROVENANCE, *DETAIL_TEXT, *DETAIL_AMOUNTS)
+        .select(*LINE_COLUMNS)
     )
 
 

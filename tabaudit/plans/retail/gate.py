@@ -107,7 +107,7 @@ class DeliveryCheck:
         """The ``months`` of each delivered file's wide workbook, and that workbook's rows in scope."""
         sheet = sheets.where("sheet_no = 1").select(*FILE, "row_no", "cells")
         block = (F.greatest(filled_width("cells") - KEY_COLUMNS, F.lit(0)) / len(TOTALS)).cast("int")
-        months = F.transform(F.slice("cells", KEY_COLUMNS + 1, block), lambda label: text_or_empty(label))
+        months = F.transform(F.slice("cells", KEY_COLUMNS + 1, block), text_or_empty)
         headers = materialize(
             sheet.where(F.col("row_no") == HEADER_ROW)
             .select(*FILE, months.alias("months"))

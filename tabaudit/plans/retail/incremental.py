@@ -63,13 +63,13 @@ class MonthlyAggregate:
         loaded = materialize(union_sources(df.select("source_file") for df in named_files).distinct())
 
         in_touched_month = F.col("month").isin(self._log_footprints(fresh, loaded))
-        replace_partitions(fresh, f"{self.folder}/contributions", loaded.select(_unit()))
+        replace_partitions(fresh.hint("rebalance", "unit"), f"{self.folder}/contributions", loaded.select(_unit()))
         contributions = self._table("contributions", CONTRIBUTION_SCHEMA).where(in_touched_month)
         months = contributions.groupBy(*CODE_KEYS, "period", "month").agg(
             *totals(MEASURES), *tallies(["detail_rows"]), count_rows().alias("source_files")
         )
         touched = self._footprints().where(in_touched_month).select("month")
-        replace_partitions(materialize(months), f"{self.folder}/aggregate", touched)
+        replace_partitions(months.hint("rebalance", "month"), f"{self.folder}/aggregate", touched)
 
         figures = [*MEASURES, "detail_rows"]
         other_files = attach(contributions, loaded, ["source_file"], "left_anti")

@@ -8,11 +8,10 @@ from tabaudit.functions.aggregates import count_rows
 from tabaudit.operators.joins import attach, side_by_side
 from tabaudit.operators.reconcile import require
 from tabaudit.plans.catalog import query
-from tabaudit.plans.retail.detail_sheets import bind_headers, ingest_detail, sheet_statuses
-from tabaudit.plans.retail.model import PROVENANCE
+from tabaudit.plans.retail.detail_sheets import LINE_COLUMNS, bind_headers, ingest_detail, sheet_statuses
 from tabaudit.sources.inbox import WORKBOOK_PATTERN, latest_arrivals, matching_files
 from tabaudit.sources.sinks import append_log, read_if_present, read_partitions, replace_partitions, write_findings
-from tabaudit.sources.tables import DETAIL_AMOUNTS, DETAIL_TEXT, SCHEMAS, Tables
+from tabaudit.sources.tables import SCHEMAS, Tables
 from tabaudit.sources.workbooks import read_workbooks, unreadable_files
 from tabaudit.workspace import materialize, materialize_measured, run_folder
 
@@ -23,7 +22,7 @@ ARRIVAL = ["file_path", "file_id"]
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The sales lines of all files ingested so far."""
-    return _read_units(spark, out_dir).select(*PROVENANCE, *DETAIL_TEXT, *DETAIL_AMOUNTS)
+    return _read_units(spark, out_dir).select(*LINE_COLUMNS)
 
 
 def ingest_workbooks(arrivals: DataFrame, out_dir: str, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
@@ -37,11 +36,11 @@ def ingest_workbooks(arrivals: DataFrame, out_dir: str, pattern: str = WORKBOOK_
     latest = latest_arrivals(workbooks)
     logged = read_if_present(spark, f"{out_dir}/{LOG}", latest.schema)
     pending, oldest = materialize_measured(latest.join(logged, ARRIVAL, "left_anti"), F.min("file_id"))
-    if oldest is not None:
-        # The bound reaches the scan, so the bytes of files that arrived earlier are not fetched.
-        recent = workbooks.where(F.col("file_id") >= oldest)
-        _ingest(attach(recent, pending, ARRIVAL, "left_semi"), pending, out_dir)
-    return read_ingested(spark, out_dir)
+    if oldest is None:
+        return read_ingested(spark, out_dir)
+    # The bound reaches the scan, so the bytes of files that arrived earlier are not fetched.
+    recent = workbooks.where(F.col("file_id") >= oldest)
+    return _ingest(attach(recent, pending, ARRIVAL, "left_semi"), pending, out_dir).select(*LINE_COLUMNS)
 
 
 def _unit(path: str) -> Column:
@@ -57,7 +56,8 @@ def _rows_per_file(lines: DataFrame, name: str) -> DataFrame:
     return lines.groupBy(F.col("source_file").alias("file_path")).agg(count_rows().alias(name))
 
 
-def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> None:
+def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> DataFrame:
+    """Store, verify and log the pending files. Each file stays within one task, so no row is shuffled."""
     unpacked = materialize(read_workbooks(files).drop("kinds"))
     raw = unpacked.where("error IS NULL").withColumnRenamed("file_path", "source_file")
     bindings = materialize(bind_headers(raw))
@@ -65,7 +65,8 @@ def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> None:
     units = pending.select(_unit("file_path"))
     replace_partitions(lines, f"{out_dir}/{TABLE}", units)
 
-    stored = _read_units(files.sparkSession, out_dir).join(units, "unit", "left_semi")
+    table = _read_units(files.sparkSession, out_dir)
+    stored = table.join(units, "unit", "left_semi")
     counts = [pending, _rows_per_file(lines, "rows_read"), _rows_per_file(stored, "rows_stored")]
     reports = {
         "row_counts": side_by_side(counts, ["file_path"])
@@ -77,6 +78,7 @@ def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> None:
     row_counts = write_findings(reports, f"{out_dir}/reports")["row_counts"]
     require(row_counts, "stored rows differ from the rows read")
     append_log(row_counts.select(*ARRIVAL, "rows_stored"), f"{out_dir}/{LOG}")
+    return table
 
 
 @query

@@ -102,8 +102,9 @@ def export_wide_table(aggregate: DataFrame, out_dir: str, periods: Sequence[str]
     Rows of a null or unlisted month have no column to go to. They are set aside and reported.
     """
     listed, others = aggregate.where(in_calendar(periods)), aggregate.where(~in_calendar(periods))
-    tables = {WIDE_TABLE: to_wide(listed, SALES_KEYS, "period", MEASURES, periods), "quarantine": others}
-    stored = write_tables(tables, out_dir)
+    # A key has one row per month, so a single shuffle by key is even and serves both steps of the pivot.
+    wide = to_wide(listed.repartition(*SALES_KEYS), SALES_KEYS, "period", MEASURES, periods)
+    stored = write_tables({WIDE_TABLE: wide, "quarantine": others}, out_dir)
     set_aside = stored["quarantine"].groupBy("period").agg(*named(row_count=count_rows()), *totals(MEASURES))
     reports = {
         "reconciliation": reconcile_wide_long(stored[WIDE_TABLE], listed, MEASURES, ["period"]),

@@ -9,7 +9,6 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tabaudit.errors import CheckFailed
 from tabaudit.functions.aggregates import count_rows
-from tabaudit.functions.columns import ColumnOrName
 from tabaudit.sources import storage
 from tabaudit.workspace import run_together
 
@@ -73,13 +72,10 @@ def read_csv_output(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.read.options(**CSV_OPTIONS, multiLine=True, recursiveFileLookup=True).csv(path, schema=schema)
 
 
-def write_delimited(
-    df: DataFrame, path: str, order: Sequence[ColumnOrName], columns: Sequence[str], row_cap: int = 0
-) -> DataFrame:
-    """Write CSV files that each have a header and that, taken by name, hold the rows in ``order``."""
-    rows = df.orderBy(*order).select(*columns)
-    count = _write_counted(rows, lambda out: out.options(**CSV_OPTIONS, maxRecordsPerFile=row_cap).csv(path))
-    return verify_count(read_csv_output(df.sparkSession, path, rows.schema), count, path)
+def write_delimited(df: DataFrame, path: str, row_cap: int = 0) -> DataFrame:
+    """Write CSV files that each have a header and that, taken by name, keep the order of a sorted ``df``."""
+    count = _write_counted(df, lambda out: out.options(**CSV_OPTIONS, maxRecordsPerFile=row_cap).csv(path))
+    return verify_count(read_csv_output(df.sparkSession, path, df.schema), count, path)
 
 
 def write_parts(
@@ -116,7 +112,8 @@ def replace_partitions(rows: DataFrame, path: str, partitions: DataFrame) -> Non
     """Replace the partitions listed in the one-column ``partitions`` by ``rows``, and leave the others.
 
     Spark only replaces a partition that receives a row, so one that has become empty is given a
-    placeholder, which :func:`read_partitions` hides. ``rows`` is read twice and should be materialised.
+    placeholder, which :func:`read_partitions` hides. The rows are not shuffled here; rebalance them
+    first if those of one partition are scattered over many tasks.
     """
     (column,) = partitions.columns
     storage.write_marker(rows.sparkSession, f"{path}/{REPLACEABLE_MARKER}", column)
@@ -124,7 +121,6 @@ def replace_partitions(rows: DataFrame, path: str, partitions: DataFrame) -> Non
     (
         rows.withColumn(VACANT, F.lit(False))
         .unionByName(emptied.withColumn(VACANT, F.lit(True)), allowMissingColumns=True)
-        .hint("rebalance", column)
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite", partitionBy=column, compression=COMPRESSION)
     )

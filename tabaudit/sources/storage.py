@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_marker(spark: SparkSession, path: str, marker: str) -> bool:
+    """Whether ``path`` is a folder that holds the marker file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location) and exists(spark, f"{path}/{marker}")
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, location = _locate(spark, path)

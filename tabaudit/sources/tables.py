@@ -108,7 +108,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """A whole table, be it plain Parquet or the output of an ingest with replaceable units."""
         path, schema = self.path(name), SCHEMAS.get(name)
-        if schema and storage.exists(self.spark, f"{path}/{REPLACEABLE_MARKER}"):
+        if schema and storage.has_marker(self.spark, path, REPLACEABLE_MARKER):
             return read_partitions(self.spark, path, StructType.fromDDL(schema))
         return read_table(self.spark, path, schema=schema)
 

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tabaudit.workspace import is_local
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # State is never evicted, so it has to live on disk rather than on the heap.
@@ -24,11 +26,14 @@ def catch_up(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None
     A batch that was interrupted is given to the sink again with the same id and rows. The number of
     state partitions is fixed by ``spark.sql.shuffle.partitions`` at the first run.
     """
-    conf = stream.sparkSession.conf
+    spark, conf = stream.sparkSession, stream.sparkSession.conf
+    wanted = dict(STATE_SETTINGS)
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(availableNow=True)
     with _starting:
         # A query copies the settings as it starts, so defaults are only lent to the session for that long.
-        defaults = {name: value for name, value in STATE_SETTINGS.items() if conf.get(name, None) is None}
+        defaults = {name: value for name, value in wanted.items() if conf.get(name, None) is None}
         try:
             for name, value in defaults.items():
                 conf.set(name, value)

@@ -5,11 +5,18 @@ import pytest
 from tabaudit.session import get_session
 from tests.odd_tables import write_odd_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # On tiny inputs the optimising JIT compiler costs more CPU than all the queries together.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = get_session("local[*]", settings | {"spark.driver.memory": "4g"})
+    session = get_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -149,7 +149,7 @@ def test_a_folder_tree_is_listed_with_relative_paths(spark, tmp_path):
 def test_ordered_csv_keeps_order_and_awkward_text_across_files(strained, out):
     rows = [(f"{number:03d}", text) for number, text in enumerate([' a "b",\nc ', "\\", "😀", "#x"] * 10)]
     table = frame(strained, "id string, name string", rows[::-1])
-    assert bag(sinks.write_delimited(table, out, ["id"], table.columns)) == Counter(rows)
+    assert bag(sinks.write_delimited(table.orderBy("id"), out)) == Counter(rows)
     written = csv_files(out).values()
     assert len(written) > 1 and all(file[0] == ["id", "name"] for file in written)
     assert [tuple(row) for file in written for row in file[1:]] == rows
