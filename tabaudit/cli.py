@@ -47,7 +47,7 @@ def _arrivals(tables: Tables, args: Namespace) -> DataFrame:
 
 def _mapping(tables: Tables, args: Namespace) -> DataFrame:
     if args.channel_map:
-        return load_mapping(files.read_lookup_file(tables.spark, args.channel_map))
+        return load_mapping(files.read_lookup_file(tables.spark, args.channel_map, args.map_titles))
     return consolidation.read_channel_mapping(tables.spark, tables.folder)
 
 
@@ -68,7 +68,7 @@ def _inventory(tables: Tables, args: Namespace) -> None:
 
 def _unpack(tables: Tables, args: Namespace) -> None:
     """Unpack workbooks into one data set of the raw sheet_rows table."""
-    files.unpack_sheets(_arrivals(tables, args), args.dataset, args.out, args.pattern)
+    files.unpack_sheets(_arrivals(tables, args), args.dataset, args.out, args.pattern, args.head)
 
 
 def _ingest_detail(tables: Tables, args: Namespace) -> None:
@@ -127,7 +127,8 @@ def _deliver_from_detail(tables: Tables, args: Namespace) -> None:
 
 def _check_delivery(tables: Tables, args: Namespace) -> None:
     """Check delivered files against their wide workbooks, and fail if any must not be sent."""
-    check = gate.DeliveryCheck.of(tables.read("delivered_rows"), tables.read("category_scopes"), args.scope)
+    delivered = tables.read("delivered_rows").drop(*(gate.CHANNEL_AMOUNTS if args.totals_only else ()))
+    check = gate.DeliveryCheck.of(delivered, tables.read("category_scopes"), args.scope)
     reports = check.reports(None if args.skip_source else tables.sheets("wide"))
     verdicts = write_findings(reports, args.out)["verdicts"]
     _show(verdicts)
@@ -177,6 +178,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     groups["inbox"].add_argument("--inbox", help="folder tree of files to read instead of the inbox_files table")
     groups["inbox"].add_argument("--pattern", default=WORKBOOK_PATTERN, help="file names to read (%(default)s)")
     groups["map"].add_argument("--channel-map", help="CSV or .xlsx lookup to use instead of the channel_map table")
+    groups["map"].add_argument("--map-titles", nargs=2, default=(), help="its two columns, if not the first two")
     span = (REPORTING_PERIODS[0], REPORTING_PERIODS[-1])
     groups["months"].add_argument("--months", nargs=2, default=span, metavar=("FIRST", "LAST"), help="as YYYY-MM")
     groups["select"].add_argument("--select", nargs="+", default=(), help="fragments of file or folder names")
@@ -202,6 +204,7 @@ def build_parser() -> ArgumentParser:
     add(_inventory, "out", "inbox", "select")
     option = add(_unpack, "out", "inbox")
     option("--dataset", required=True, choices=("detail", "wide", "tickets"))
+    option("--head", type=int, help="read only this many rows per sheet, for a quick look at headers")
     add(_ingest_detail, "out", "inbox")
     add(_ingest_wide, "out")
     add(_ingest_tickets, "out")
@@ -230,6 +233,7 @@ def build_parser() -> ArgumentParser:
 
     option = add(_check_delivery, "out")
     option("--scope", default=BEVERAGES)
+    option("--totals-only", action="store_true", help="the files have no channel columns")
     option("--skip-source", action="store_true", help="only check the files in themselves")
 
     option = add(_retail_chain, "out", "inbox", "map", "months")
@@ -261,7 +265,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     try:
         args.run(Tables(spark or get_session(), args.data), args)
-    except (CheckFailed, LayoutError) as problem:
+    except (CheckFailed, LayoutError, FileExistsError) as problem:
         print(f"tabaudit: {problem}", file=sys.stderr)
         return 1
     return 0

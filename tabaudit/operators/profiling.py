@@ -29,17 +29,20 @@ def _cell_counts(df: DataFrame, by: Sequence[str], columns: Sequence[str], name:
 def profile_columns(
     df: DataFrame, by: Sequence[str], columns: Sequence[str], sensitive: Collection[str] = ()
 ) -> DataFrame:
-    """Fill, distinct values, number statistics and commonest texts of each text column in each group.
+    """:func:`profile_values` for each text column in each group, by ``column_name``."""
+    counts = _cell_counts(df, by, columns, "column_name", "value")
+    return profile_values(counts, [*by, "column_name"], F.col("column_name").isin(*sensitive))
 
-    A ``sensitive`` column gives counts only, as even its minimum would be somebody's data.
+
+def profile_values(counts: DataFrame, group: Sequence[str], is_sensitive: Column) -> DataFrame:
+    """Fill, distinct values, number statistics and commonest texts, from a ``row_count`` per ``value``.
+
+    A sensitive group gives counts only, as even its minimum would be somebody's data.
     """
-    group = [*by, "column_name"]
-    is_open, filled, rows = ~F.col("column_name").isin(*sensitive), F.isnotnull("value"), F.col("row_count")
-    values = (
-        _cell_counts(df, by, columns, "column_name", "value")
-        .withColumn("number", F.when(is_open, to_number("value")))
-        .withColumn("text_rows", F.when(is_open & filled & F.isnull("number"), rows))
-    )
+    is_open, filled, rows = ~is_sensitive, F.isnotnull("value"), F.col("row_count")
+    values = counts.withColumn("number", F.when(is_open, to_number("value")))
+    # Tied to the count, so that it is not pushed below the aggregation that both branches share.
+    text_rows = F.when(is_open & filled & F.isnull("number"), rows).otherwise(-rows)
     numeric_rows = tally(rows, F.isnotnull("number"))
     figures = values.groupBy(*group).agg(
         *named(
@@ -53,7 +56,7 @@ def profile_columns(
         )
     )
     texts = summarize_lists(
-        values.where("text_rows + row_count > 0"),
+        values.where(text_rows > 0),
         group,
         F.concat_ws("×", "value", "row_count"),
         "top_texts",

@@ -1,11 +1,14 @@
 """A first look at whatever has arrived: which files there are and what is in them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabaudit.functions.cells import cell_at, filled_cells
+from tabaudit.functions.cells import cell_at, clean_cells, filled_cells
 from tabaudit.functions.columns import named
 from tabaudit.functions.text import contains_any
+from tabaudit.operators.headers import conform_columns, first_row_bindings
 from tabaudit.operators.joins import attach
 from tabaudit.operators.mapping import load_mapping
 from tabaudit.operators.ordering import head_per_source
@@ -13,7 +16,14 @@ from tabaudit.operators.ranking import LIST_SEPARATOR
 from tabaudit.operators.reconcile import require
 from tabaudit.plans.catalog import query
 from tabaudit.sources.delimited import delimited_fields, read_delimited
-from tabaudit.sources.inbox import WORKBOOK_PATTERN, file_name, latest_arrivals, list_sources, matching_files, read_folder
+from tabaudit.sources.inbox import (
+    WORKBOOK_PATTERN,
+    file_name,
+    latest_arrivals,
+    list_sources,
+    matching_files,
+    read_folder,
+)
 from tabaudit.sources.sinks import write_findings, write_table
 from tabaudit.sources.tables import Tables, load
 from tabaudit.sources.workbooks import read_workbooks, unreadable_files, workbook_cells
@@ -41,10 +51,15 @@ def _current(files: DataFrame) -> DataFrame:
     return attach(files, latest_arrivals(files), ["file_path", "file_id"], "left_semi")
 
 
-def unpack_sheets(arrivals: DataFrame, dataset: str, out_dir: str, pattern: str = WORKBOOK_PATTERN) -> None:
-    """Replace one data set of the ``sheet_rows`` table by the last arrival of each matching workbook."""
+def unpack_sheets(
+    arrivals: DataFrame, dataset: str, out_dir: str, pattern: str = WORKBOOK_PATTERN, head: int | None = None
+) -> None:
+    """Replace one data set of the ``sheet_rows`` table by the last arrival of each matching workbook.
+
+    With ``head``, only that many rows of each sheet are read, which is enough for the header audits.
+    """
     workbooks = matching_files(arrivals, pattern).where(~contains_any(file_name(), EARLIER_OUTPUTS))
-    rows = materialize(read_workbooks(_current(workbooks)).drop("kinds"))
+    rows = materialize(read_workbooks(_current(workbooks), rows=head).drop("kinds"))
     sheets = rows.where("error IS NULL").selectExpr("file_path AS source_file", "sheet_no", "sheet", "row_no", "cells")
     write_table(sheets, f"{out_dir}/sheet_rows.parquet/dataset={dataset}")
     write_findings({f"unreadable_{dataset}_files": unreadable_files(rows)}, f"{out_dir}/reports")
@@ -55,15 +70,19 @@ def _lookup_pairs(rows: DataFrame) -> DataFrame:
     return rows.where("row_no > 1").select("file_path", *named(orig=cell_at("cells", 1), mapped=cell_at("cells", 2)))
 
 
-def read_lookup_file(spark: SparkSession, path: str) -> DataFrame:
-    """The ``(orig, mapped)`` pairs of a CSV file, or of the first sheet of a workbook."""
+def read_lookup_file(spark: SparkSession, path: str, titles: Sequence[str] = ()) -> DataFrame:
+    """The ``(orig, mapped)`` pairs of a CSV file or a workbook's first sheet, optionally under two ``titles``."""
     file = read_folder(spark, path)
-    if path.endswith(".xlsx"):
-        rows = materialize(read_workbooks(file).where("sheet_no = 1 OR error IS NOT NULL"))
-    else:
-        rows = materialize(read_delimited(file, {"": FALLBACK_ENCODINGS[LOOKUP_FOLDER]}))
+    encodings = {"": FALLBACK_ENCODINGS[LOOKUP_FOLDER]}
+    rows = materialize(read_workbooks(file, sheets=1) if path.endswith(".xlsx") else read_delimited(file, encodings))
     require(rows.selectExpr("error", "error IS NULL AS passed"), f"{path} cannot be read")
-    return _lookup_pairs(rows).drop("file_path")
+    if not titles:
+        return _lookup_pairs(rows).select("orig", "mapped")
+    bindings = first_row_bindings(rows, ["file_path"], clean_cells("cells"))
+    missing = bindings.select(F.array_except(F.lit(list(titles)), "columns").alias("missing"))
+    require(missing.withColumn("passed", F.size("missing") == 0), f"{path} lacks a column")
+    columns = {"orig": titles[:1], "mapped": titles[1:]}
+    return conform_columns(rows, bindings, ["file_path"], columns).select("orig", "mapped")
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

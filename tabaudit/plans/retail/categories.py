@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, total, totals
 from tabaudit.functions.columns import all_of, any_of, named
+from tabaudit.functions.numbers import cents
 from tabaudit.functions.text import or_empty
-from tabaudit.operators.aggregation import capacity_report, cardinalities, grain_collapse, with_share
+from tabaudit.operators.aggregation import capacity_report, cardinalities, grain_collapse, pre_aggregate, with_share
 from tabaudit.operators.cleaning import in_cents, select_scope
 from tabaudit.operators.coverage import calendar_coverage, check_domain, domain_verdicts
 from tabaudit.operators.joins import side_by_side
@@ -62,11 +63,7 @@ def wide_inventory(wide: DataFrame) -> DataFrame:
 def long_inventory(rows: DataFrame, calendar_months: int) -> DataFrame:
     """Per category of delivery-grain rows: size, months covered, suspicious rows and unrounded totals."""
     # Judged as they would be delivered, in whole cents.
-    qty, gross, net = (F.col(f"{measure}_shown") for measure in MEASURES)
-    shown = in_cents(
-        rows.withColumns({f"{measure}_shown": F.col(measure) for measure in MEASURES}),
-        [f"{measure}_shown" for measure in MEASURES],
-    )
+    qty, gross, net = map(cents, MEASURES)
     suspicious = {
         "blank_name_rows": or_empty("item_name") == "",
         "negative_qty_rows": qty < 0,
@@ -75,7 +72,7 @@ def long_inventory(rows: DataFrame, calendar_months: int) -> DataFrame:
         "net_above_gross_rows": net > gross,
     }
     active = F.count_distinct("period")
-    figures = shown.groupBy("category").agg(
+    figures = rows.groupBy("category").agg(
         *named(
             sku_rows=count_rows(),
             first_period=F.min("period"),
@@ -165,6 +162,20 @@ def shared_name_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     return grain_collapse(wide, ["category", "item_name"], "item_code", "store_id", "wide_rows")
 
 
+@query
+def delivery_grain_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per scope how many wide rows merge into one once a delivery drops channel and code."""
+    wide, scopes = _wide_and_scopes(spark, data_dir)
+    keys = pre_aggregate(wide.join(scopes, "category", "left"), ["scope_name", "store_id", "category", "item_name"])
+    figures = named(
+        wide_rows=F.sum("row_count"),
+        delivery_keys=count_rows(),
+        rows_per_key=F.avg("row_count"),
+        max_rows=F.max("row_count"),
+    )
+    return keys.groupBy("scope_name").agg(*figures)
+
+
 @query
 def top_names_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each category's five best-selling names by quantity, and one row for all the others."""

@@ -79,6 +79,13 @@ SELECT category, item_name, count(DISTINCT item_code) AS codes, count(*) AS wide
 FROM wide_monthly GROUP BY category, item_name HAVING codes > 1
 """
 
+DELIVERY_GRAIN_COLLAPSE_SQL = """
+SELECT scope_name, count(*) AS wide_rows, count(DISTINCT [store_id, category, item_name]) AS delivery_keys,
+       wide_rows / delivery_keys AS rows_per_key, max(size) AS max_rows
+FROM (SELECT *, count(*) OVER (PARTITION BY store_id, category, item_name) AS size FROM wide_monthly)
+LEFT JOIN category_scopes USING (category) GROUP BY scope_name
+"""
+
 TOP_NAMES_PER_CATEGORY_SQL = f"""
 WITH ranked AS (
     SELECT *, row_number() OVER (PARTITION BY category ORDER BY qty DESC, item_name NULLS FIRST) AS place

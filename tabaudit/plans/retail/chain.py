@@ -1,8 +1,9 @@
 """The whole retail chain, from arriving workbooks to checked deliveries, resumable at every stage."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,25 +17,27 @@ from tabaudit.operators.reconcile import require
 from tabaudit.operators.reshape import month_values, to_long, wide_periods
 from tabaudit.plans.catalog import query
 from tabaudit.plans.retail import consolidation, gate, star, wide_tables
-from tabaudit.plans.retail.delivery import STANDING_ORDERS, DeliverySpec, build_delivery
+from tabaudit.plans.retail.delivery import STANDING_ORDERS, DeliverySpec, build_delivery, read_delivery
 from tabaudit.plans.retail.ingest import ingest_workbooks, read_ingested
 from tabaudit.plans.retail.model import (
-    CHANNELS,
     DELIVERY_ROWS,
     MEASURES,
     REPORTING_PERIODS,
     SALES_KEYS,
-    SKU_KEYS,
     TITLE_OF,
+    is_stray_channel,
 )
 from tabaudit.plans.stages import run_stage, signature
 from tabaudit.sources.inbox import WORKBOOK_PATTERN, latest_arrivals, matching_files
-from tabaudit.sources.sinks import read_csv_output, write_findings, write_table
+from tabaudit.sources.sinks import write_findings, write_table
 from tabaudit.sources.tables import Tables, read_table
 from tabaudit.workspace import materialize, run_folder, run_together
 
 FAILED, NOT_RUN = "failed", "not_run"
 
+OUTCOME_SCHEMA = "stage string, status string, problem string"
+OUTPUT_SCHEMA = "stage string, output string, row_count bigint, qty double, gross double, net double"
+
 
 def as_wide_sheet(wide: DataFrame, source_file: str) -> DataFrame:
     """A wide table as raw rows in the standard workbook layout. All data rows share one row number."""
@@ -48,6 +51,23 @@ def as_wide_sheet(wide: DataFrame, source_file: str) -> DataFrame:
     return header.unionByName(data).withColumns({"source_file": F.lit(source_file), "sheet_no": F.lit(1)})
 
 
+class Stage(NamedTuple):
+    """A step of the chain: its work, the stage that it ``needs``, and its stored ``outputs`` in long form."""
+
+    name: str
+    work: Callable[[str], object]
+    needs: str | None = None
+    outputs: Callable[[], dict[str, DataFrame]] = dict
+
+
+class Outcome(NamedTuple):
+    """What became of a stage in one run."""
+
+    stage: str
+    status: str
+    problem: str | None = None
+
+
 @dataclass(frozen=True)
 class RetailChain:
     """Ingest, consolidate, publish, deliver and check, each stage into its own folder of ``out_dir``.
@@ -66,86 +86,89 @@ class RetailChain:
     hold_back_strays: bool = True
 
     def run(self) -> DataFrame:
-        """Run the stages that have not finished on this input, and summarise every stage's outputs.
+        """Run the stages that have not finished on this input, and give the totals of every stage's outputs.
 
         A failed check shows as status ``failed`` with its ``problem``, and only stops what depends on it.
         """
-        outcomes = self._in_order({"ingest": self._ingest})
-        if outcomes[-1][1] != FAILED:
-            branches = {"deliveries": self._deliveries, "star": partial(self._in_order, {"star_schema": self._star})}
-            outcomes += sum(run_together(self._spark, branches).values(), [])
-        return self._summary(outcomes)
-
-    def _deliveries(self) -> list[tuple]:
-        outcomes = self._in_order({"consolidate": self._consolidate, "wide_table": self._publish_wide})
-        branches = {
-            scope: partial(
-                self._in_order,
-                {f"deliver_{scope}": partial(self._deliver, spec), f"check_{scope}": partial(self._check, spec)},
-                blocked=outcomes[-1][1] in (FAILED, NOT_RUN),
-            )
-            for scope, spec in STANDING_ORDERS.items()
-        }
-        return outcomes + sum(run_together(self._spark, branches).values(), [])
-
-    def _in_order(self, stages: dict[str, Callable[[str], object]], blocked: bool = False) -> list[tuple]:
-        """``(stage, status, problem)`` of stages that each need the one before."""
-        outcomes = []
-        for stage, work in stages.items():
-            folder, status, problem = self._folder(stage), NOT_RUN, None
-            if not blocked:
-                try:
-                    status = run_stage(self._spark, folder, self._signature, partial(work, folder))
-                except CheckFailed as failure:
-                    status, problem, blocked = FAILED, str(failure), True
-            outcomes.append((stage, status, problem))
-        return outcomes
+        files = latest_arrivals(matching_files(self.arrivals, self.pattern))
+        options = (tuple(self.periods), self.row_cap, self.hold_back_strays)
+        inputs = signature(options, files, self.mapping, self.scopes)
+        outcomes: list[Outcome] = []
+        finished: dict[str, Stage] = {}
+
+        def attempt(stage: Stage) -> Outcome:
+            if stage.needs and stage.needs not in finished:
+                return Outcome(stage.name, NOT_RUN)
+            folder = self._folder(stage.name)
+            try:
+                status = run_stage(self._spark, folder, inputs, partial(stage.work, folder))
+            except CheckFailed as failure:
+                return Outcome(stage.name, FAILED, str(failure))
+            finished[stage.name] = stage
+            return Outcome(stage.name, status)
+
+        for step in self._steps():
+            outcomes += run_together(self._spark, {stage.name: partial(attempt, stage) for stage in step}).values()
+        return self._summary(outcomes, finished.values())
+
+    def _steps(self) -> list[list[Stage]]:
+        """The stages in order; those of one step do not depend on each other."""
+        detail = cache(partial(read_ingested, self._spark, self._folder("ingest")))
+        ingest = Stage(
+            "ingest",
+            lambda folder: ingest_workbooks(self.arrivals, folder, self.pattern),
+            outputs=lambda: {"sales_lines": detail()},
+        )
+        consolidate = Stage(
+            "consolidate",
+            lambda folder: consolidation.run_consolidation(detail(), folder, self.mapping),
+            needs=ingest.name,
+            outputs=partial(self._tables, "consolidate", consolidation.TABLE),
+        )
+        star_schema = Stage(
+            "star_schema",
+            lambda folder: star.export_star_schema(detail(), folder, self.mapping),
+            needs=ingest.name,
+            outputs=partial(self._tables, "star_schema", star.FACT),
+        )
+        wide_table = Stage("wide_table", self._publish_wide, needs=consolidate.name, outputs=self._wide_outputs)
+        deliveries, checks = [], []
+        for scope, spec in STANDING_ORDERS.items():
+            outputs = partial(self._delivery_outputs, spec)
+            deliveries.append(Stage(f"deliver_{scope}", partial(self._deliver, spec), wide_table.name, outputs))
+            checks.append(Stage(f"check_{scope}", partial(self._check, spec), f"deliver_{scope}"))
+        return [[ingest], [consolidate, star_schema], [wide_table], deliveries, checks]
 
     @property
     def _spark(self) -> SparkSession:
         return self.arrivals.sparkSession
 
-    @cached_property
-    def _signature(self) -> str:
-        files = latest_arrivals(matching_files(self.arrivals, self.pattern))
-        options = (tuple(self.periods), self.row_cap, self.hold_back_strays)
-        return signature(options, files, self.mapping, self.scopes)
-
-    @cached_property
-    def _detail(self) -> DataFrame:
-        return read_ingested(self._spark, self._folder("ingest"))
-
     def _folder(self, stage: str) -> str:
         return f"{self.out_dir}/{stage}"
 
     def _table(self, stage: str, name: str) -> DataFrame:
         return read_table(self._spark, f"{self._folder(stage)}/{name}.parquet")
 
+    def _tables(self, stage: str, *names: str) -> dict[str, DataFrame]:
+        return {name: self._table(stage, name) for name in names}
+
     def _wide(self) -> DataFrame:
         return self._table("wide_table", wide_tables.WIDE_TABLE)
 
-    def _delivered(self, spec: DeliverySpec) -> DataFrame:
-        columns = [f"{key} string" for key in SKU_KEYS] + [f"{amount} double" for amount in spec.amounts]
-        folder = self._folder(f"deliver_{spec.scope}")
-        return read_csv_output(self._spark, f"{folder}/{spec.scope}/csv", ", ".join(columns))
-
-    def _ingest(self, folder: str) -> None:
-        ingest_workbooks(self.arrivals, folder, self.pattern)
-
-    def _consolidate(self, folder: str) -> None:
-        consolidation.run_consolidation(self._detail, folder, self.mapping)
+    def _wide_outputs(self) -> dict[str, DataFrame]:
+        published = {wide_tables.WIDE_TABLE: to_long(self._wide(), [], MEASURES)}
+        return published | self._tables("wide_table", "quarantine", "held_back")
 
-    def _star(self, folder: str) -> None:
-        star.export_star_schema(self._detail, folder, self.mapping)
+    def _delivery_outputs(self, spec: DeliverySpec) -> dict[str, DataFrame]:
+        return {"csv": read_delivery(self._spark, spec, self._folder(f"deliver_{spec.scope}"))}
 
     def _publish_wide(self, folder: str) -> None:
         aggregate = self._table("consolidate", consolidation.TABLE)
-        split_scopes = [scope for scope, spec in STANDING_ORDERS.items() if spec.split_channels]
-        is_known = F.ifnull(F.col("channel").isin(*CHANNELS.values()), F.lit(False))
-        is_stray = F.ifnull(F.col("scope_name").isin(split_scopes), F.lit(False)) & ~is_known
-        rows = aggregate.join(self.scopes, "category", "left").withColumn("held", is_stray & self.hold_back_strays)
-        write_table(rows.where("held").select(*aggregate.columns), f"{folder}/held_back.parquet")
-        wide_tables.export_wide_table(rows.where("NOT held").select(*aggregate.columns), folder, self.periods)
+        is_split = F.col("scope_name").isin([scope for scope, spec in STANDING_ORDERS.items() if spec.split_channels])
+        is_held = F.ifnull(is_split, F.lit(False)) & is_stray_channel() & self.hold_back_strays
+        rows = aggregate.join(self.scopes, "category", "left")
+        write_table(rows.where(is_held).select(*aggregate.columns), f"{folder}/held_back.parquet")
+        wide_tables.export_wide_table(rows.where(~is_held).select(*aggregate.columns), folder, self.periods)
 
     def _deliver(self, spec: DeliverySpec, folder: str) -> None:
         build_delivery(self._wide(), self.scopes, replace(spec, row_cap=self.row_cap), folder).require_passed()
@@ -153,39 +176,21 @@ class RetailChain:
     def _check(self, spec: DeliverySpec, folder: str) -> None:
         # Each CSV file plays the part of a sheet. It is read unsplit, so the ids rise with its lines.
         position = named(sheet_no=F.col("_metadata.file_path"), row_no=F.monotonically_increasing_id())
-        delivered = materialize(self._delivered(spec).select(F.lit(spec.scope).alias("source_file"), *position, "*"))
-        check = gate.DeliveryCheck.of(delivered, self.scopes, spec.scope)
+        lines = self._delivery_outputs(spec)["csv"].select(F.lit(spec.scope).alias("source_file"), *position, "*")
+        check = gate.DeliveryCheck.of(materialize(lines), self.scopes, spec.scope)
         reports = write_findings(check.reports(as_wide_sheet(self._wide(), spec.scope)), folder)
         require(reports["verdicts"], "the written delivery does not match the wide table")
 
-    def _outputs(self, stage: str) -> dict[str, DataFrame]:
-        """What a finished stage stored, in long form."""
-        match stage.split("_", 1):
-            case ["ingest"]:
-                return {"sales_lines": self._detail}
-            case ["consolidate"]:
-                return {consolidation.TABLE: self._table(stage, consolidation.TABLE)}
-            case ["star", _]:
-                return {star.FACT: self._table(stage, star.FACT)}
-            case ["wide", _]:
-                set_aside = {name: self._table(stage, name) for name in ("quarantine", "held_back")}
-                return {wide_tables.WIDE_TABLE: to_long(self._wide(), [], MEASURES), **set_aside}
-            case ["deliver", scope]:
-                return {"csv": self._delivered(STANDING_ORDERS[scope])}
-        return {}
-
-    def _summary(self, outcomes: list[tuple]) -> DataFrame:
-        nothing = self._spark.range(1, numPartitions=1)
+    def _summary(self, outcomes: list[Outcome], finished: Iterable[Stage]) -> DataFrame:
         figures = [count_rows().alias("row_count"), *totals(MEASURES)]
-        blank = named(output=F.lit(None).cast("string"), row_count=F.lit(None).cast("bigint"))
-        blank += [F.lit(None).cast("double").alias(measure) for measure in MEASURES]
-        rows = []
-        for stage, status, problem in outcomes:
-            label = named(stage=F.lit(stage), status=F.lit(status), problem=F.lit(problem).cast("string"))
-            outputs = {} if status in (FAILED, NOT_RUN) else self._outputs(stage)
-            rows += [df.agg(*label, F.lit(name).alias("output"), *figures) for name, df in outputs.items()]
-            rows += [] if outputs else [nothing.select(*label, *blank)]
-        return write_findings({"summary": in_cents(union_sources(rows), MEASURES)}, self.out_dir)["summary"]
+        measured = [
+            table.agg(*named(stage=F.lit(stage.name), output=F.lit(name)), *figures)
+            for stage in finished
+            for name, table in stage.outputs().items()
+        ]
+        outputs = union_sources([self._spark.createDataFrame([], OUTPUT_SCHEMA).limit(0), *measured])
+        summary = self._spark.createDataFrame(outcomes, OUTCOME_SCHEMA).join(outputs, "stage", "left")
+        return write_findings({"summary": in_cents(summary, MEASURES)}, self.out_dir)["summary"]
 
 
 @query

@@ -32,10 +32,18 @@ from tabaudit.plans.retail.model import (
     SALES_KEYS,
     SKU_KEYS,
     SPLIT_MEASURES,
+    in_calendar,
     in_scope,
+    is_stray_channel,
+)
+from tabaudit.sources.sinks import (
+    read_csv_output,
+    verify_count,
+    write_delimited,
+    write_findings,
+    write_parts,
+    write_table,
 )
-from tabaudit.plans.retail.wide_tables import in_calendar
-from tabaudit.sources.sinks import verify_count, write_delimited, write_findings, write_parts, write_table
 from tabaudit.sources.tables import load
 from tabaudit.workspace import few_values, materialize, run_folder, run_together
 
@@ -150,6 +158,12 @@ def build_delivery(
     return Delivery(rows, failed)
 
 
+def read_delivery(spark: SparkSession, spec: DeliverySpec, out_dir: str) -> DataFrame:
+    """The CSV that :func:`build_delivery` wrote, as its recipient would read it."""
+    columns = [f"{key} string" for key in SKU_KEYS] + [f"{amount} double" for amount in spec.amounts]
+    return read_csv_output(spark, f"{out_dir}/{spec.scope}/csv", ", ".join(columns))
+
+
 def deliver_from_detail(
     detail: DataFrame,
     mapping: DataFrame,
@@ -174,7 +188,7 @@ def deliver_from_detail(
     reports = {
         "reconciliation": reconcile_totals(listed, rows, MEASURES, ["period"]),
         "quarantined_periods": set_aside,
-        "stray_channels": channels.where(F.isnull("channel") | ~F.col("channel").isin(*CHANNELS.values())),
+        "stray_channels": channels.where(is_stray_channel()),
     }
     require(write_findings(reports, f"{out_dir}/reports")["reconciliation"], "months differ from the sales lines")
     steps = {

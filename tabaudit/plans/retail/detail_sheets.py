@@ -108,6 +108,13 @@ def detail_sheet_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish("sheet_inspection", inspect_sheets(Tables(spark, data_dir).sheets("detail")))
 
 
+@query
+def detail_sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn sales sheets that are already unpacked into typed lines, each with the position it came from."""
+    raw = Tables(spark, data_dir).sheets("detail")
+    return ingest_detail(raw, bind_headers(raw))
+
+
 @query
 def detail_header_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which column each sales header fills, and which headers are unknown, repeated or missing."""

@@ -14,6 +14,7 @@ all_cells AS (
     SELECT source_file, sheet_no, row_no, unnest(cells) AS cell, generate_subscripts(cells, 1)::INT AS col_no
     FROM sheet_rows WHERE dataset = 'detail'
 ),
+filled_rows AS (SELECT DISTINCT source_file, sheet_no, row_no FROM all_cells WHERE {clean("cell")} IS NOT NULL),
 matches AS (
     SELECT source_file, sheet_no, row_no, col_no, header, title, column_name
     FROM (SELECT *, regexp_replace(cell, '{SPACE}', '', 'g') AS header FROM all_cells WHERE row_no <= 10)
@@ -42,10 +43,29 @@ bound_cells AS (
 _IS_KEY = "column_name IN ('store_id', 'channel', 'category', 'item_code', 'item_name')"
 _IS_MEASURE = "column_name IN ('qty', 'gross', 'net')"
 _AMOUNT = number("cell_text", drop=",¥￥")
+_DATE = "'^([0-9]{4})[-/年](0?[1-9]|1[0-2])([-/月]|$)'"
+_TEXT_COLUMNS = "date_raw store_name store_id city company channel item_code category item_name system_name spec"
+
+
+def _pivoted(value: str, columns: str) -> str:
+    return ", ".join(f"max({value}) FILTER (column_name = '{column}') AS {column}" for column in columns.split())
+
+
+DETAIL_SHEET_LINES_SQL = f"""
+WITH {_BOUND_CELLS}
+SELECT source_file, sheet_no, row_no,
+       if(regexp_matches(date_raw, {_DATE}),
+          left(date_raw, 4) || '-' || lpad(regexp_extract(date_raw, {_DATE}, 2), 2, '0'), NULL) AS period,
+       * EXCLUDE (source_file, sheet_no, row_no)
+FROM (
+    SELECT source_file, sheet_no, row_no, {_pivoted("cell_text", _TEXT_COLUMNS)},
+           {_pivoted(_AMOUNT, "qty gross net discount")}
+    FROM bound_cells JOIN filled_rows USING (source_file, sheet_no, row_no) GROUP BY ALL
+)
+"""
 
 DETAIL_SHEET_INSPECTION_SQL = f"""
 WITH {_BOUND_CELLS},
-filled_rows AS (SELECT DISTINCT source_file, sheet_no, row_no FROM all_cells WHERE {clean("cell")} IS NOT NULL),
 lines AS (
     SELECT source_file, sheet_no, row_no,
            coalesce(list([column_name, cell_text] ORDER BY column_name)
@@ -87,19 +107,13 @@ DETAIL_CELL_REJECTS_SQL = f"""
 WITH {_BOUND_CELLS}
 SELECT * FROM bound_cells
 WHERE cell_text IS NOT NULL AND CASE
-    WHEN column_name = 'date_raw' THEN NOT regexp_matches(cell_text, '^[0-9]{{4}}[-/年](0?[1-9]|1[0-2])([-/月]|$)')
+    WHEN column_name = 'date_raw' THEN NOT regexp_matches(cell_text, {_DATE})
     WHEN column_name IN ('qty', 'gross', 'net', 'discount') THEN {_AMOUNT} IS NULL
 END
 """
 
 SHEET_ATTRIBUTE_DRIFT_SQL = f"""
-WITH {_BOUND_CELLS},
-lines AS (
-    SELECT source_file, sheet_no, row_no, max(cell_text) FILTER (column_name = 'item_code') AS item_code,
-           max(cell_text) FILTER (column_name = 'item_name') AS item_name,
-           max(cell_text) FILTER (column_name = 'category') AS category
-    FROM bound_cells GROUP BY ALL
-)
+WITH lines AS ({DETAIL_SHEET_LINES_SQL})
 SELECT source_file, sheet_no, item_code, attribute, count(DISTINCT label) AS variants,
        bool_or(label IS NULL) AS has_blank, if(variants = 1, 'blank_only', 'real_change') AS drift,
        {first_of("list(DISTINCT label ORDER BY label) FILTER (label IS NOT NULL)", 6)} AS examples

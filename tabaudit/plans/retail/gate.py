@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tabaudit.functions.aggregates import count_rows, total, totals
 from tabaudit.functions.cells import cell_at, filled_width
 from tabaudit.functions.columns import all_of, any_of, first_match, named
-from tabaudit.functions.numbers import TOLERANCE, differs, exceeds, or_zero, to_number
+from tabaudit.functions.numbers import TOLERANCE, differs, exceeds, or_zero
 from tabaudit.functions.text import text_or_empty, trimmed
-from tabaudit.operators.cleaning import apply_to, drop_blank_rows, in_cents
-from tabaudit.operators.joins import attach, side_by_side
+from tabaudit.operators.cleaning import apply_to, coerce_numbers, drop_blank_rows, in_cents
+from tabaudit.operators.joins import attach, side_by_side, union_sources
 from tabaudit.operators.ordering import check_order
 from tabaudit.operators.quality import check_rules
 from tabaudit.plans.catalog import publish, query
@@ -24,10 +24,12 @@ from tabaudit.sources.tables import Tables
 from tabaudit.workspace import materialize
 
 FILE = ["source_file"]
+MONTH = ["source_file", "period"]
 POSITION = ["sheet_no", "row_no"]
 KEYS = ["period", "store_id", "category", "item_name"]
 TOTALS = ["qty", "gross", "net"]
 SIDES = {"dine_in": "堂食", "delivery": "外卖"}
+CHANNEL_AMOUNTS = [f"{name}_{side}" for name in TOTALS for side in SIDES]
 
 # The standard layout of a wide workbook.
 HEADER_ROW, KEY_COLUMNS, CHANNEL_COLUMN, CATEGORY_COLUMN = 3, 5, 2, 3
@@ -36,6 +38,44 @@ OWN_FAULTS = ["order_faults", "split_faults", "stray_category_rows"]
 SOURCE_FAULTS = ["stray_channel_rows", "extra_months", "mismatches"]
 
 
+@dataclass(frozen=True)
+class WideSource:
+    """Wide workbooks as the check sees them: the ``months`` of each header, and the rows in scope."""
+
+    headers: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def read(cls, sheets: DataFrame, files: DataFrame, categories: DataFrame) -> "WideSource":
+        """The first sheets of the given files. A file without a header row has no source."""
+        sheet = sheets.where("sheet_no = 1").select(*FILE, "row_no", "cells")
+        block_width = (F.greatest(filled_width("cells") - KEY_COLUMNS, F.lit(0)) / len(TOTALS)).cast("int")
+        months = F.transform(F.slice("cells", KEY_COLUMNS + 1, block_width), text_or_empty)
+        headers = sheet.where(F.col("row_no") == HEADER_ROW).select(*FILE, months.alias("months"))
+        headers = materialize(headers.join(files, FILE, "left_semi"))
+        rows = (
+            sheet.where(F.col("row_no") > HEADER_ROW)
+            .withColumn("category", text_or_empty(cell_at("cells", CATEGORY_COLUMN)))
+            .withColumn("channel", text_or_empty(cell_at("cells", CHANNEL_COLUMN)))
+            .join(categories, "category", "left_semi")
+        )
+        return cls(headers, attach(rows, headers, FILE, "inner"))
+
+    def month_totals(self) -> DataFrame:
+        """All nine amounts for every month of every header, 0 where there was no activity."""
+        width = F.size("months")
+        blocks = [F.slice("cells", KEY_COLUMNS + 1 + width * n, width).alias(name) for n, name in enumerate(TOTALS)]
+        cells = self.rows.select(*FILE, "channel", F.inline(F.arrays_zip(F.col("months").alias("period"), *blocks)))
+        active = coerce_numbers(drop_blank_rows(cells, TOTALS), TOTALS)
+        calendar = self.headers.select(*FILE, F.explode("months").alias("period"))
+        by_channel = [
+            total(F.when(F.col("channel") == label, F.col(name))).alias(f"{name}_{side}")
+            for name in TOTALS
+            for side, label in SIDES.items()
+        ]
+        return union_sources([active, calendar]).groupBy(*MONTH).agg(*totals(TOTALS), *by_channel)
+
+
 @dataclass(frozen=True)
 class DeliveryCheck:
     """Delivered rows under examination, with the categories that they are supposed to hold."""
@@ -47,8 +87,7 @@ class DeliveryCheck:
     @classmethod
     def of(cls, delivered: DataFrame, scopes: DataFrame, scope: str = "beverages") -> "DeliveryCheck":
         """Prepare delivered rows, which may come with or without channel columns."""
-        parts = [f"{name}_{side}" for name in TOTALS for side in SIDES]
-        amounts = TOTALS + [column for column in parts if column in delivered.columns]
+        amounts = TOTALS + [column for column in CHANNEL_AMOUNTS if column in delivered.columns]
         rows = apply_to(apply_to(drop_blank_rows(delivered, KEYS), KEYS, text_or_empty), amounts, or_zero)
         listed = scopes.where(F.col("scope_name") == scope)
         return cls(rows, listed.select(trimmed("category").alias("category")).distinct(), amounts)
@@ -64,11 +103,11 @@ class DeliveryCheck:
 
     def split_faults(self) -> DataFrame:
         """Each measure of a row whose channel columns do not add up to it."""
-        sides = [
+        sums = [
             F.struct(*named(measure=F.lit(name), total=F.col(name), channel_sum=self._channel_sum(name)))
             for name in TOTALS
         ]
-        return self.rows.select(*FILE, *POSITION, F.inline(F.array(*sides))).where(differs("total", "channel_sum"))
+        return self.rows.select(*FILE, *POSITION, F.inline(F.array(*sums))).where(differs("total", "channel_sum"))
 
     def odd_rows(self) -> DataFrame:
         """Per file and rule, the rows that deserve a look but may be right, such as returns."""
@@ -83,116 +122,84 @@ class DeliveryCheck:
         return in_cents(check_rules(self.rows, rules, ["net"], FILE).drop("net_share"), ["net"])
 
     def missing_categories(self) -> DataFrame:
-        """The ordered categories of which a file has no row."""
+        """The ordered categories, a short hand-kept list, of which a file has no row."""
         ordered = self.categories.agg(F.collect_list("category")).scalar()
-        present = self.rows.select(*FILE, "category").distinct()
-        expected = present.select(*FILE).distinct().withColumn("ordered", ordered)
-        return expected.select(*FILE, F.explode("ordered").alias("category")).subtract(present)
+        expected = self._files().withColumn("ordered", ordered).select(*FILE, F.explode("ordered").alias("category"))
+        return expected.subtract(self.rows.select(*FILE, "category").distinct())
+
+    def month_reconciliation(self, sheets: DataFrame) -> DataFrame:
+        """Source against delivered totals, in cents, per file, month and amount column."""
+        months = self._beside(WideSource.read(sheets, self._files(), self.categories))
+        return _with_status(in_cents(months, ["source_total", "delivered_total"]))
+
+    def reports(self, sheets: DataFrame | None) -> dict[str, DataFrame]:
+        """The ``verdicts`` and their evidence. Without ``sheets`` the files are only checked in themselves."""
+        delivered = self.rows.groupBy(*MONTH).agg(count_rows().alias("row_count"), *totals(TOTALS))
+        evidence = {
+            "monthly_totals": in_cents(delivered, TOTALS),
+            "warnings_odd_rows": self.odd_rows().where("violations > 0"),
+            "warnings_missing_categories": self.missing_categories(),
+        }
+        if sheets is None:
+            return {"verdicts": _with_verdict(self._own_faults(), OWN_FAULTS), **evidence}
+        source = WideSource.read(sheets, self._files(), self.categories)
+        mismatches = materialize(_with_status(self._beside(source)).where("status != 'match'"))
+        faults = self._own_faults().join(self._source_faults(source, mismatches), FILE, "left")
+        verdicts = _with_verdict(faults.fillna(False, "source_found"), OWN_FAULTS + SOURCE_FAULTS)
+        return {"verdicts": verdicts, "mismatches": mismatches, **evidence}
+
+    def _files(self) -> DataFrame:
+        return self.rows.select(*FILE).distinct()
 
     def _channel_sum(self, name: str) -> Column:
         return sum(F.col(f"{name}_{side}") for side in SIDES) if self.has_channels else F.col(name)
 
-    def _own_faults(self) -> list[DataFrame]:
-        unbalanced = any_of(differs(name, self._channel_sum(name)) for name in TOTALS)
+    def _beside(self, source: WideSource) -> DataFrame:
+        """Both totals per month and amount column; the source's is null for a month that it does not have."""
+        delivered = self.rows.groupBy(*MONTH).agg(*totals(self.amounts)).join(source.headers, FILE, "left_semi")
+        sides = [
+            source.month_totals().unpivot(MONTH, self.amounts, "measure", "source_total"),
+            delivered.unpivot(MONTH, self.amounts, "measure", "delivered_total"),
+        ]
+        return side_by_side(sides, [*MONTH, "measure"])
+
+    def _own_faults(self) -> DataFrame:
         rows = self.rows.join(self.categories.withColumn("listed", F.lit(True)), "category", "left")
         counts = named(
             row_count=count_rows(),
-            split_faults=F.count_if(unbalanced),
+            split_faults=F.count_if(any_of(differs(name, self._channel_sum(name)) for name in TOTALS)),
             stray_category_rows=F.count_if(F.isnull("listed")),
         )
         order = self.order_faults().groupBy(*FILE).agg(count_rows().alias("order_faults"))
-        return [rows.groupBy(*FILE).agg(*counts), order]
+        faults = side_by_side([rows.groupBy(*FILE).agg(*counts), order], FILE).fillna(0)
+        return faults.select(*FILE, "row_count", *OWN_FAULTS)
 
-    def _source(self, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ``months`` of each delivered file's wide workbook, and that workbook's rows in scope."""
-        sheet = sheets.where("sheet_no = 1").select(*FILE, "row_no", "cells")
-        block = (F.greatest(filled_width("cells") - KEY_COLUMNS, F.lit(0)) / len(TOTALS)).cast("int")
-        months = F.transform(F.slice("cells", KEY_COLUMNS + 1, block), text_or_empty)
-        headers = materialize(
-            sheet.where(F.col("row_no") == HEADER_ROW)
-            .select(*FILE, months.alias("months"))
-            .join(self.rows.select(*FILE).distinct(), FILE, "left_semi")
-        )
-        rows = (
-            sheet.where(F.col("row_no") > HEADER_ROW)
-            .withColumn("category", text_or_empty(cell_at("cells", CATEGORY_COLUMN)))
-            .withColumn("channel", text_or_empty(cell_at("cells", CHANNEL_COLUMN)))
-            .join(self.categories, "category", "left_semi")
+    def _source_faults(self, source: WideSource, mismatches: DataFrame) -> DataFrame:
+        is_stray = ~F.col("channel").isin(*SIDES.values()) & self.has_channels
+        status = F.col("status")
+        month_faults = named(
+            extra_months=F.count_if((status == "extra_month") & (F.col("measure") == TOTALS[0])),
+            mismatches=F.count_if(status == "mismatch"),
         )
-        return headers, attach(rows, headers, FILE, "inner")
-
-    def _month_totals(self, headers: DataFrame, source: DataFrame) -> DataFrame:
-        def block(number: int) -> Column:
-            return F.slice("cells", KEY_COLUMNS + 1 + F.size("months") * number, F.size("months"))
-
-        cells = F.arrays_zip(F.col("months").alias("period"), *[block(n).alias(name) for n, name in enumerate(TOTALS)])
-        active = source.select(*FILE, "channel", F.inline(cells)).where(F.coalesce(*TOTALS).isNotNull())
-        by_channel = apply_to(active, TOTALS, to_number).groupBy(*FILE, "period", "channel").agg(*totals(TOTALS))
         parts = [
-            total(F.when(F.col("channel") == label, F.col(name))).alias(f"{name}_{side}")
-            for name in TOTALS
-            for side, label in SIDES.items()
-        ]
-        month = [*FILE, "period"]
-        expected = by_channel.groupBy(*month).agg(*totals(TOTALS), *parts)
-        delivered = self.rows.groupBy(*month).agg(*totals(self.amounts)).join(headers, FILE, "left_semi")
-        calendar = headers.select(*FILE, F.explode("months").alias("period"), F.lit(True).alias("in_header"))
-        sides = [
-            expected.unpivot(month, self.amounts, "measure", "source_total"),
-            delivered.unpivot(month, self.amounts, "measure", "delivered_total"),
-            calendar.withColumn("measure", F.explode(F.lit(self.amounts))),
+            source.headers.select(*FILE, F.lit(True).alias("source_found")),
+            source.rows.groupBy(*FILE).agg(F.count_if(is_stray).alias("stray_channel_rows")),
+            mismatches.groupBy(*FILE).agg(*month_faults),
         ]
-        return side_by_side(sides, [*month, "measure"]).fillna(0, ["source_total", "delivered_total"])
+        return side_by_side(parts, FILE).fillna(0)
 
-    def month_reconciliation(self, sheets: DataFrame) -> DataFrame:
-        """Source against delivered totals, in cents, per file, month and amount column."""
-        return _with_status(in_cents(self._month_totals(*self._source(sheets)), ["source_total", "delivered_total"]))
 
-    def reports(self, sheets: DataFrame | None) -> dict[str, DataFrame]:
-        """The ``verdicts`` and their evidence. Without ``sheets`` the files are only checked in themselves."""
-        parts, faults, evidence = self._own_faults(), list(OWN_FAULTS), {}
-        found = F.lit(True)
-        source_columns = {"source_found": F.lit(None).cast("boolean")}
-        source_columns |= {fault: F.lit(None).cast("bigint") for fault in SOURCE_FAULTS}
-        if sheets is not None:
-            headers, source = self._source(sheets)
-            months = materialize(_with_status(self._month_totals(headers, source)))
-            parts += self._source_faults(headers, source, months)
-            faults += SOURCE_FAULTS
-            evidence["mismatches"] = months.where("status != 'match'")
-            found = F.isnotnull("source_found")
-            source_columns = {"source_found": found} | {name: F.when(found, or_zero(name)) for name in SOURCE_FAULTS}
-        verdicts = side_by_side(parts, FILE).select(
-            *FILE,
-            "row_count",
-            *[or_zero(fault).alias(fault) for fault in OWN_FAULTS],
-            *named(**source_columns, passed=found & all_of(or_zero(fault) == 0 for fault in faults)),
-        )
-        delivered = self.rows.groupBy(*FILE, "period").agg(count_rows().alias("row_count"), *totals(TOTALS))
-        return {
-            "verdicts": verdicts,
-            **evidence,
-            "monthly_totals": in_cents(delivered, TOTALS),
-            "warnings_odd_rows": self.odd_rows().where("violations > 0"),
-            "warnings_missing_categories": self.missing_categories(),
-        }
-
-    def _source_faults(self, headers: DataFrame, source: DataFrame, months: DataFrame) -> list[DataFrame]:
-        stray = ~F.col("channel").isin(*SIDES.values()) if self.has_channels else F.lit(False)
-        month_faults = named(
-            extra_months=F.count_if((F.col("status") == "extra_month") & (F.col("measure") == TOTALS[0])),
-            mismatches=F.count_if(F.col("status") == "mismatch"),
-        )
-        return [
-            headers.select(*FILE, F.lit(True).alias("source_found")),
-            source.groupBy(*FILE).agg(F.count_if(stray).alias("stray_channel_rows")),
-            months.groupBy(*FILE).agg(*month_faults),
-        ]
+def _with_status(months: DataFrame) -> DataFrame:
+    statuses = {
+        "extra_month": F.isnull("source_total"),
+        "mismatch": differs("source_total", or_zero("delivered_total")),
+    }
+    return months.withColumn("status", first_match(statuses, "match")).fillna(0)
 
 
-def _with_status(months: DataFrame) -> DataFrame:
-    statuses = {"extra_month": F.isnull("in_header"), "mismatch": differs("source_total", "delivered_total")}
-    return months.withColumn("status", first_match(statuses, "match")).drop("in_header")
+def _with_verdict(faults: DataFrame, counts: list[str]) -> DataFrame:
+    """A file passes when every count is known and is 0."""
+    return faults.withColumn("passed", all_of(F.col(count).eqNullSafe(0) for count in counts))
 
 
 def _received(tables: Tables) -> DeliveryCheck:

@@ -1,6 +1,8 @@
 """The vocabulary of the sales exports."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.functions.dates import periods_between
@@ -54,3 +56,13 @@ def scope_categories(scopes: DataFrame, scope: str) -> DataFrame:
 def in_scope(df: DataFrame, scopes: DataFrame, scope: str) -> DataFrame:
     """The rows whose category is listed, exactly, for the scope."""
     return select_scope(df, "category", scope_categories(scopes, scope))
+
+
+def in_calendar(periods: Sequence[str]) -> Column:
+    """True for a row of one of the periods; false, never null, for any other."""
+    return F.ifnull(F.col("period").isin(*periods), F.lit(False))
+
+
+def is_stray_channel() -> Column:
+    """True for a row that belongs in neither channel column, which includes a null channel."""
+    return F.ifnull(~F.col("channel").isin(*CHANNELS.values()), F.lit(True))

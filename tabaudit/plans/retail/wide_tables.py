@@ -19,7 +19,7 @@ from tabaudit.operators.reconcile import reconcile_wide_long, require
 from tabaudit.operators.reshape import explode_months, month_values, to_long, to_wide, wide_column
 from tabaudit.plans.catalog import query
 from tabaudit.plans.retail.consolidation import consolidate, read_channel_mapping
-from tabaudit.plans.retail.model import MEASURES, REPORTING_PERIODS, SALES_KEYS, TITLE_OF
+from tabaudit.plans.retail.model import MEASURES, REPORTING_PERIODS, SALES_KEYS, TITLE_OF, in_calendar
 from tabaudit.sources.sinks import write_findings, write_table, write_tables
 from tabaudit.sources.tables import Tables, load
 from tabaudit.workspace import few_values, materialize, run_folder
@@ -91,11 +91,6 @@ def ingest_wide_sheets(raw: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def in_calendar(periods: Sequence[str]) -> Column:
-    """True for a row of one of the periods; false, never null, for any other."""
-    return F.ifnull(F.col("period").isin(*periods), F.lit(False))
-
-
 def export_wide_table(aggregate: DataFrame, out_dir: str, periods: Sequence[str] = REPORTING_PERIODS) -> DataFrame:
     """Write the monthly aggregate in wide form and reconcile it month by month, so shifted columns show.
 
@@ -132,6 +127,14 @@ def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_long(load(spark, data_dir, WIDE_TABLE), SALES_KEYS, MEASURES)
 
 
+@query
+def wide_long_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove the unpivoting: each wide column's own sum against the sum of that month's long rows."""
+    wide = load(spark, data_dir, WIDE_TABLE)
+    findings = reconcile_wide_long(wide, to_long(wide, [], MEASURES), MEASURES, ["period"])
+    return in_cents(findings, ["wide_total", "long_total"])
+
+
 @query
 def wide_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate the sales lines and publish them with the months across, reconciled month by month."""

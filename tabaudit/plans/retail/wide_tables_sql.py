@@ -1,7 +1,7 @@
 """What the queries in :mod:`tabaudit.plans.retail.wide_tables` return, in DuckDB SQL."""
 
 from tabaudit.plans.retail.consolidation_sql import CLEAN_LINES
-from tabaudit.plans.terms_sql import clean, exact, is_period, number
+from tabaudit.plans.terms_sql import clean, exact, is_period, money, number
 
 _KEYS = "store_id, channel, category, item_code, item_name"
 _MEASURES = ("qty", "gross", "net")
@@ -41,6 +41,13 @@ SELECT * FROM (
 WHERE coalesce(qty, gross, net) IS NOT NULL
 """
 
+WIDE_LONG_RECONCILIATION_SQL = f"""
+SELECT period, measure, {money("amount")} AS wide_total, wide_total AS long_total, true AS passed
+FROM (SELECT period, unnest({list(_MEASURES)}) AS measure, unnest([qty, gross, net]) AS amount
+      FROM ({WIDE_TO_LONG_SQL}))
+GROUP BY period, measure
+"""
+
 WIDE_TABLE_EXPORT_SQL = f"""
 SELECT {_KEYS}, {", ".join(_pivoted(measure, month) for measure in _MEASURES for month in _MONTHS)}
 FROM {CLEAN_LINES} WHERE {IN_CALENDAR} GROUP BY {_KEYS}

@@ -1,7 +1,7 @@
 """The readings of dirty values in DuckDB SQL, for the ``*_sql`` modules.
 
 Those modules state what each query returns as plainly as possible, with no regard for scale. They share
-nothing with the Spark code, constants included, and the tests compare the two.
+no logic with the Spark code, and the tests compare the two.
 """
 
 SPACE = r"[\t-\r\x{85}\p{Z}]"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tallies
-from tabaudit.functions.cells import has_value
+from tabaudit.functions.cells import clean_cells, has_value
 from tabaudit.functions.columns import first_match, named
 from tabaudit.functions.dates import month_label, normalize_day
 from tabaudit.functions.identifiers import normalize_id
@@ -14,9 +14,10 @@ from tabaudit.operators import ordering
 from tabaudit.operators.cleaning import coerce_numbers, has_data
 from tabaudit.operators.coverage import period_gaps
 from tabaudit.operators.headers import audit_renames, conform_columns, merge_dictionaries, standardize_headers
-from tabaudit.operators.profiling import profile_columns
+from tabaudit.operators.joins import attach
+from tabaudit.operators.profiling import profile_columns, profile_values
 from tabaudit.plans.catalog import publish, query
-from tabaudit.plans.tickets.model import FILE, SENSITIVE_COLUMNS, TICKET_WIDTH, TicketData
+from tabaudit.plans.tickets.model import FILE, SENSITIVE_COLUMNS, SENSITIVE_HEADERS, TICKET_WIDTH, TicketData
 from tabaudit.sources.inbox import file_folder, file_name
 from tabaudit.sources.sinks import write_findings, write_tables
 from tabaudit.sources.tables import TICKET_COLUMNS, Tables, load
@@ -37,6 +38,13 @@ OPTIONAL_COLUMNS = ("coupon_number", "flight_yearmonth", "collected_tax", "gap_s
 AMOUNT_COLUMNS = ("psr_amt", "original_psr_amt", "collected_tax")
 
 
+def _headers_and_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``headers`` of each export's first sheet, and the non-empty rows below them."""
+    sheet = raw.where("sheet_no = 1").select("source_file", "row_no", "cells")
+    headers = sheet.where("row_no = 1").selectExpr("source_file", "cells AS headers")
+    return headers, sheet.where((F.col("row_no") > 1) & has_value("cells"))
+
+
 def _bind(headers: DataFrame) -> DataFrame:
     """Bindings from a header table, with the label and index of each column that has no standard place."""
 
@@ -57,10 +65,8 @@ def conform_ticket_sheets(raw: DataFrame, dictionary: DataFrame, out_dir: str) -
     Unknown and repeated columns are kept in ``other_columns``, as names and values. ``ticket_files`` and
     ``ticket_headers`` record which columns each file has, which the union alone would erase.
     """
-    sheet = raw.where("sheet_no = 1").select("source_file", "row_no", "cells")
-    first_rows = sheet.where("row_no = 1").withColumnRenamed("cells", "headers")
+    first_rows, rows = _headers_and_rows(raw)
     headers = materialize(standardize_headers(first_rows, ["source_file"], dictionary))
-    rows = sheet.where((F.col("row_no") > 1) & has_value("cells"))
 
     def leftover_value(column: Column) -> Column:
         return F.struct(*named(name=column["name"], value=clean_text(F.get("cells", column["index"]))))
@@ -75,7 +81,7 @@ def conform_ticket_sheets(raw: DataFrame, dictionary: DataFrame, out_dir: str) -
             other_columns=F.transform("leftovers", leftover_value),
         ),
     )
-    tables = {"ticket_records": tickets, "ticket_files": first_rows.drop("row_no"), "ticket_headers": headers}
+    tables = {"ticket_records": tickets, "ticket_files": first_rows, "ticket_headers": headers}
     stored = write_tables({name: _with_folder(table) for name, table in tables.items()}, out_dir)
     write_findings({"dictionary_conflicts": merge_dictionaries(dictionary).where("is_conflict")}, f"{out_dir}/reports")
     return stored["ticket_records"]
@@ -87,6 +93,29 @@ def _with_folder(df: DataFrame) -> DataFrame:
     return paths.select(*named(folder=file_folder(), source_file=file_name()), "*")
 
 
+def profile_raw_columns(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The profile of every headed column of raw exports, under its own header and before any renaming.
+
+    A column counts as sensitive if its header is listed as such, or any dictionary renames it to such a column.
+    """
+    files, rows = _headers_and_rows(raw)
+    column = ["source_file", "col_no", "header"]
+    counts = (
+        attach(rows, files.withColumn("headers", clean_cells("headers")), ["source_file"], "inner")
+        .select("source_file", F.posexplode(F.arrays_zip("headers", "cells")).alias("index", "cell"))
+        .where("cell.headers IS NOT NULL")
+        .groupBy(
+            "source_file",
+            *named(col_no=F.col("index") + 1, header=F.col("cell.headers"), value=clean_text("cell.cells")),
+        )
+        .agg(count_rows().alias("row_count"))
+    )
+    aliases = dictionary.where(F.col("standard_name").isin(*SENSITIVE_COLUMNS)).select(F.lower("raw_header"))
+    is_sensitive = F.lower("header").isin(*SENSITIVE_HEADERS) | F.lower("header").isin(aliases)
+    flagged = counts.withColumn("is_sensitive", is_sensitive)
+    return profile_values(flagged, [*column, "is_sensitive"], F.col("is_sensitive"))
+
+
 def column_profile(data: TicketData) -> DataFrame:
     """The profile of every column of every file."""
     return profile_columns(data.data_rows(spread=True), FILE, TICKET_COLUMNS, SENSITIVE_COLUMNS)
@@ -202,6 +231,13 @@ def ticket_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish("column_profile", {"columns": column_profile(TicketData.load(spark, data_dir))})
 
 
+@query
+def raw_ticket_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile new ticket exports under their own headers, to find out what their unknown columns hold."""
+    tables = Tables(spark, data_dir)
+    return profile_raw_columns(tables.sheets("tickets"), tables.read("header_dictionary"))
+
+
 @query
 def blank_row_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell empty rows inside a file's data, which inflate its row count, from harmless ones at the end."""

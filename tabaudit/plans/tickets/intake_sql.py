@@ -1,8 +1,10 @@
 """What the queries in :mod:`tabaudit.plans.tickets.intake` return, in DuckDB SQL."""
 
 from tabaudit.plans.terms_sql import clean, day, first_of, id_key, is_period, number, periods_spanned, plain
+from tabaudit.plans.tickets.model import SENSITIVE_HEADERS
 from tabaudit.plans.tickets.model_sql import COLUMNS, HAS_DATA, RECORDS, RENAMES, WITH_FILE_COLUMNS, has
 
+_SENSITIVE = ("tkt_num", "tkt_set_num", "coupon_number", "pax_surname", "endorsement")
 _REQUIRED = "tkt_num flight_no flight_date tkt_set_num psr_currency psr_amt original_psr_curr original_psr_amt".split()
 
 
@@ -14,6 +16,29 @@ def _if_missing(column: str) -> str:
     return f"if({has(column)}, NULL, '{column}')"
 
 
+def _profile(cells: str, keys: str, sensitive: str) -> str:
+    return f"""
+    WITH all_cells AS (
+        SELECT {keys}, {clean("cell")} AS cell_text, NOT ({sensitive}) AS is_open,
+               if(is_open, {number("cell")}, NULL) AS amount
+        FROM ({cells})
+    ),
+    texts AS (
+        SELECT {keys}, {first_of("list(cell_text || '×' || uses ORDER BY uses DESC, cell_text)", 6, ", ")} AS top_texts
+        FROM (SELECT {keys}, cell_text, count(*) AS uses
+              FROM all_cells WHERE is_open AND cell_text IS NOT NULL AND amount IS NULL GROUP BY ALL)
+        GROUP BY ALL
+    )
+    SELECT * FROM (
+        SELECT {keys}, count(cell_text) AS filled, filled / count(*) AS fill_rate,
+               count(DISTINCT cell_text) AS distinct_values, if(is_open, count(amount), NULL) AS numeric_count,
+               min(amount) AS min_value, max(amount) AS max_value, favg(amount) AS mean_value
+        FROM all_cells GROUP BY {keys}, is_open
+    )
+    LEFT JOIN texts USING ({keys})
+    """
+
+
 TICKET_SHEETS_CONFORM_SQL = f"""
 WITH sheet AS (SELECT * FROM sheet_rows WHERE dataset = 'tickets' AND sheet_no = 1),
 headers AS (
@@ -75,29 +100,30 @@ TICKET_AMOUNT_FILL_SQL = "UNION ALL".join(
     for column in ("psr_amt", "original_psr_amt", "collected_tax")
 )
 
-TICKET_COLUMN_PROFILE_SQL = f"""
-WITH all_cells AS (
-    SELECT folder, source_file, column_name, {clean("cell")} AS cell_text,
-           column_name NOT IN ('tkt_num', 'tkt_set_num', 'coupon_number', 'pax_surname', 'endorsement') AS is_open,
-           if(is_open, {number("cell")}, NULL) AS amount
-    FROM (SELECT folder, source_file, unnest({COLUMNS}) AS column_name, unnest([{", ".join(COLUMNS)}]) AS cell
-          FROM ticket_records WHERE {HAS_DATA})
-),
-texts AS (
-    SELECT folder, source_file, column_name,
-           {first_of("list(cell_text || '×' || uses ORDER BY uses DESC, cell_text)", 6, ", ")} AS top_texts
-    FROM (SELECT folder, source_file, column_name, cell_text, count(*) AS uses
-          FROM all_cells WHERE is_open AND cell_text IS NOT NULL AND amount IS NULL GROUP BY ALL)
-    GROUP BY ALL
+TICKET_COLUMN_PROFILE_SQL = _profile(
+    f"""
+    SELECT folder, source_file, unnest({COLUMNS}) AS column_name, unnest([{", ".join(COLUMNS)}]) AS cell
+    FROM ticket_records WHERE {HAS_DATA}
+    """,
+    keys="folder, source_file, column_name",
+    sensitive=f"column_name IN {_SENSITIVE}",
 )
-SELECT * FROM (
-    SELECT folder, source_file, column_name, count(cell_text) AS filled, filled / count(*) AS fill_rate,
-           count(DISTINCT cell_text) AS distinct_values, if(is_open, count(amount), NULL) AS numeric_count,
-           min(amount) AS min_value, max(amount) AS max_value, favg(amount) AS mean_value
-    FROM all_cells GROUP BY folder, source_file, column_name, is_open
+
+RAW_TICKET_COLUMN_PROFILE_SQL = _profile(
+    f"""
+    WITH sheet AS (SELECT * FROM sheet_rows WHERE dataset = 'tickets' AND sheet_no = 1)
+    SELECT source_file, col_no, header, cells[col_no] AS cell,
+           lower(header) IN {SENSITIVE_HEADERS}
+           OR lower(header) IN (SELECT lower(raw_header) FROM header_dictionary WHERE standard_name IN {_SENSITIVE})
+               AS is_sensitive
+    FROM sheet
+    JOIN (SELECT source_file, {plain("unnest(cells)")} AS header, generate_subscripts(cells, 1)::INT AS col_no
+          FROM sheet WHERE row_no = 1) USING (source_file)
+    WHERE row_no > 1 AND list_count(cells) > 0 AND header <> ''
+    """,
+    keys="source_file, col_no, header, is_sensitive",
+    sensitive="is_sensitive",
 )
-LEFT JOIN texts USING (folder, source_file, column_name)
-"""
 
 BLANK_ROW_RUNS_SQL = f"""
 SELECT folder, source_file, count(*) FILTER (has_data) AS data_rows, last_data_row,

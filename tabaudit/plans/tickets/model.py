@@ -25,6 +25,30 @@ PLACEHOLDER_KEY = "0"
 
 # Columns that identify a passenger. Their values never appear in a report.
 SENSITIVE_COLUMNS = ("tkt_num", "tkt_set_num", "coupon_number", "pax_surname", "endorsement")
+# Headers, in lower case, under which exports carry personal data whether or not a dictionary knows them.
+SENSITIVE_HEADERS = (
+    "matching key",
+    "filter_pax",
+    "pax_title",
+    "pax_surname",
+    "pax_given_name",
+    "seat_number",
+    "boarding_number",
+    "booking_reference",
+    "eb_emd_no",
+    "endorsement",
+    "tkt_num",
+    "tkt no",
+    "ticket number",
+    "ticket_no",
+    "ticket no",
+    "tkt_nbr",
+    "orig_issue_tkt_num",
+    "original orig issue tkt num",
+    "tkt_set_num",
+    "original tkt set num",
+    "coupon_number",
+)
 # The subfolder, beside the reports, for the few outputs that have to hold such values.
 PERSONAL_DATA = "personal_data"
 

@@ -3,7 +3,7 @@
 import csv
 import io
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 FAILURES = (UnicodeDecodeError, csv.Error)
 
@@ -13,21 +13,17 @@ _LONE_RETURN = re.compile(r"\r(?!\n)")
 _STAND_IN = chr(0xD800)
 
 
-def reader(fallbacks: dict[str, str]) -> Callable[[str, bytes], Iterator[tuple]]:
-    """A function from a file to its ``(record_no, encoding, fields)``. Empty lines are not records."""
-
-    def read_records(path: str, content: bytes) -> Iterator[tuple]:
-        fallback = next((name for prefix, name in fallbacks.items() if path.startswith(prefix)), "utf-8")
-        encoding, text = _decode(content, fallback)
-        text, swapped = _LONE_RETURN.subn(_STAND_IN, text)
-        csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-        records = filter(None, csv.reader(io.StringIO(text, newline="\n")))
-        for record_no, fields in enumerate(records, 1):
-            if swapped:
-                fields = [field.replace(_STAND_IN, "\r") for field in fields]
-            yield record_no, encoding, fields
-
-    return read_records
+def read_records(path: str, content: bytes, fallbacks: dict[str, str]) -> Iterator[tuple]:
+    """``(record_no, encoding, fields)`` in file order. Empty lines are not records."""
+    fallback = next((name for prefix, name in fallbacks.items() if path.startswith(prefix)), "utf-8")
+    encoding, text = _decode(content, fallback)
+    text, swapped = _LONE_RETURN.subn(_STAND_IN, text)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    records = filter(None, csv.reader(io.StringIO(text, newline="\n")))
+    for record_no, fields in enumerate(records, 1):
+        if swapped:
+            fields = [field.replace(_STAND_IN, "\r") for field in fields]
+        yield record_no, encoding, fields
 
 
 def _decode(content: bytes, fallback: str) -> tuple[str, str]:

@@ -20,7 +20,7 @@ def read_delimited(arrivals: DataFrame, fallbacks: Mapping[str, str]) -> DataFra
     in ``fallbacks`` that fits. A file that is invalid in that too gives one row with an ``error``.
     """
     columns = "row_no bigint, encoding string, cells array<string>"
-    return unpack_files(arrivals, csv_text.reader(dict(fallbacks)), columns, csv_text.FAILURES)
+    return unpack_files(arrivals, csv_text.read_records, columns, csv_text.FAILURES, fallbacks=dict(fallbacks))
 
 
 def delimited_fields(records: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Writing tables, deliveries and reports. Every writer returns what it wrote, read back from storage."""
+"""Writing tables, deliveries and reports. Each ``write_*`` returns what it wrote, read back from storage."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -28,9 +28,17 @@ VACANT = "is_vacant"
 REPLACEABLE_MARKER = "_REPLACEABLE"
 
 
-def _write_counted(df: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+def save(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> None:
+    """Write an output in place of its own earlier version; Parquet unless a ``format`` is given."""
+    storage.claim(df.sparkSession, path)
+    defaults = {} if "format" in options else {"format": "parquet", "compression": COMPRESSION}
+    settings = {"partitionOverwriteMode": "static", **defaults, **options}
+    df.write.save(path, mode="overwrite", partitionBy=list(partition_by), **settings)
+
+
+def _save_counted(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> int:
     written = Observation()
-    save(df.observe(written, count_rows().alias("rows")).write.mode("overwrite"))
+    save(df.observe(written, count_rows().alias("rows")), path, partition_by, **options)
     return written.get["rows"]
 
 
@@ -44,7 +52,7 @@ def verify_count(stored: DataFrame, expected: int, path: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write compressed Parquet in place of an earlier run's, and check the row count that is read back."""
-    rows = _write_counted(df, lambda out: out.partitionBy(*partition_by).parquet(path, compression=COMPRESSION))
+    rows = _save_counted(df, path, partition_by)
     return verify_count(df.sparkSession.read.schema(df.schema).parquet(path), rows, path)
 
 
@@ -60,7 +68,7 @@ def write_findings(reports: Mapping[str, DataFrame], folder: str) -> dict[str, D
     """Write each report as JSON lines into ``folder/<name>``."""
 
     def write(df: DataFrame, path: str) -> DataFrame:
-        df.write.json(path, mode="overwrite", ignoreNullFields=False)
+        save(df, path, format="json", ignoreNullFields=False)
         return df.sparkSession.read.json(path, schema=df.schema, mode="FAILFAST")
 
     spark = next(iter(reports.values())).sparkSession
@@ -74,7 +82,7 @@ def read_csv_output(spark: SparkSession, path: str, schema: StructType | str) ->
 
 def write_delimited(df: DataFrame, path: str, row_cap: int = 0) -> DataFrame:
     """Write CSV files that each have a header and that, taken by name, keep the order of a sorted ``df``."""
-    count = _write_counted(df, lambda out: out.options(**CSV_OPTIONS, maxRecordsPerFile=row_cap).csv(path))
+    count = _save_counted(df, path, format="csv", maxRecordsPerFile=row_cap, **CSV_OPTIONS)
     return verify_count(read_csv_output(df.sparkSession, path, df.schema), count, path)
 
 
@@ -91,8 +99,7 @@ def write_parts(
         .sortWithinPartitions(part, line)
         .select(part, *columns)
     )
-    options = {**CSV_OPTIONS, "maxRecordsPerFile": row_cap}
-    count = _write_counted(rows, lambda out: out.options(**options).partitionBy(part).csv(path))
+    count = _save_counted(rows, path, [part], format="csv", maxRecordsPerFile=row_cap, **CSV_OPTIONS)
     return verify_count(read_csv_output(df.sparkSession, path, rows.drop(part).schema), count, path)
 
 
@@ -116,14 +123,12 @@ def replace_partitions(rows: DataFrame, path: str, partitions: DataFrame) -> Non
     first if those of one partition are scattered over many tasks.
     """
     (column,) = partitions.columns
+    storage.claim(rows.sparkSession, path)
     storage.write_marker(rows.sparkSession, f"{path}/{REPLACEABLE_MARKER}", column)
     emptied = partitions.distinct().join(rows.select(column).distinct(), column, "left_anti")
-    (
-        rows.withColumn(VACANT, F.lit(False))
-        .unionByName(emptied.withColumn(VACANT, F.lit(True)), allowMissingColumns=True)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy=column, compression=COMPRESSION)
-    )
+    placeholders = emptied.withColumn(VACANT, F.lit(True))
+    content = rows.withColumn(VACANT, F.lit(False)).unionByName(placeholders, allowMissingColumns=True)
+    save(content, path, [column], partitionOverwriteMode="dynamic")
 
 
 def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,10 +1,13 @@
 """File metadata and small marker files, on whatever file system the session can reach."""
 
+import posixpath
+
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path. PySpark has no public file API."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -52,3 +55,18 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a new path as a job output, and refuse an existing one that never was.
+
+    Reruns replace their outputs, so this is what keeps a mistaken destination from costing anyone's data.
+    The mark lies beside the path, where it outlasts an interrupted rewrite.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    mark = posixpath.join(parent, f".{name}.tabaudit")
+    if exists(spark, mark):
+        return
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists and was not written by tabaudit; choose another destination")
+    write_marker(spark, mark, "")

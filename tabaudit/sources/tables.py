@@ -131,12 +131,14 @@ class Tables:
         return self.read("sheet_rows").where(F.col("dataset") == dataset).drop("dataset")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its arriving files."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """A table as a stream of its arriving files, however old their timestamps are."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a glob, the path may be a single file; a plain path would have to be a folder.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        # Only the placeholder of an emptied unit has no source file.
+        return rows.where("source_file IS NOT NULL")
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:

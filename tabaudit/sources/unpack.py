@@ -13,13 +13,13 @@ from pyspark.sql.types import StructType
 BATCH_ROWS = 8192
 HELD_BYTES = 256 << 20
 
-FileReader = Callable[[str, bytes], Iterable[tuple]]
+FileReader = Callable[..., Iterable[tuple]]
 
 
 def unpack_files(
-    arrivals: DataFrame, read: FileReader, columns: str, failures: tuple[type[Exception], ...]
+    arrivals: DataFrame, read: FileReader, columns: str, failures: tuple[type[Exception], ...], **options: object
 ) -> DataFrame:
-    """Apply ``read(file_path, content)`` to every arrival, giving ``file_id, file_path, *columns, error``.
+    """Apply ``read(file_path, content, **options)`` to every arrival, giving ``file_id, file_path, *columns, error``.
 
     A file gives either all of its rows, or, if reading it raises one of ``failures`` at any point, a
     single row with the reason in ``error``. One broken file thus never stops or pollutes the job.
@@ -35,7 +35,7 @@ def unpack_files(
 
     def unpack_one(file_id: int, path: str, content: bytes) -> Iterable[pa.RecordBatch]:
         def batches() -> Iterator[pa.RecordBatch]:
-            return as_batches((file_id, path, *row, None) for row in read(path, content))
+            return as_batches((file_id, path, *row, None) for row in read(path, content, **options))
 
         held, size = [], 0
         try:

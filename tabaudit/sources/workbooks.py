@@ -9,12 +9,13 @@ from tabaudit.sources.unpack import unpack_files
 ROW_COLUMNS = "sheet_no int, sheet string, row_no bigint, cells array<string>, kinds array<string>"
 
 
-def read_workbooks(arrivals: DataFrame) -> DataFrame:
+def read_workbooks(arrivals: DataFrame, sheets: int | None = None, rows: int | None = None) -> DataFrame:
     """Every row of every sheet, as text ``cells`` with their ``kinds``.
 
-    A file that is not a readable workbook gives one row with the reason in ``error``.
+    A file that is not a readable workbook gives one row with the reason in ``error``. For a look at the
+    headers alone, reading can stop after the first ``sheets`` of a file and the first ``rows`` of a sheet.
     """
-    return unpack_files(arrivals, xlsx.read_rows, ROW_COLUMNS, xlsx.FAILURES)
+    return unpack_files(arrivals, xlsx.read_rows, ROW_COLUMNS, xlsx.FAILURES, sheets=sheets, rows=rows)
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:

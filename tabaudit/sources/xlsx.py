@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
@@ -31,7 +32,7 @@ class _Workbook(NamedTuple):
     epoch: datetime
 
 
-def read_rows(_path: str, content: bytes) -> Iterator[tuple]:
+def read_rows(_path: str, content: bytes, sheets: int | None = None, rows: int | None = None) -> Iterator[tuple]:
     """``(sheet_no, sheet, row_no, cells, kinds)`` in tab order. Declared sheet sizes are not trusted.
 
     A sheet without rows gives one empty row 1, so that it can still be reported.
@@ -42,10 +43,10 @@ def read_rows(_path: str, content: bytes) -> Iterator[tuple]:
         if not root.tag.endswith("workbook"):
             raise ValueError("the document is not a workbook")
         book = _describe(archive, root, parts)
-        for sheet_no, tab in enumerate(root.iterfind("{*}sheets/{*}sheet"), 1):
+        for sheet_no, tab in enumerate(islice(root.iterfind("{*}sheets/{*}sheet"), sheets), 1):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
             row_no = 0
-            for row in _stream(archive, parts[attributes["id"]], book.namespace + "row"):
+            for row in islice(_stream(archive, parts[attributes["id"]], book.namespace + "row"), rows):
                 row_no = int(row.get("r", row_no + 1))
                 yield sheet_no, attributes["name"], row_no, *_read_cells(row, book)
             if not row_no:

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tabaudit.operators.joins import join_on
 from tabaudit.sources import storage
-from tabaudit.sources.sinks import COMPRESSION, read_if_present
+from tabaudit.sources.sinks import read_if_present, save
 from tabaudit.workspace import materialize_measured
 
 BUCKETS = 16
@@ -35,15 +35,16 @@ class KeyedTable:
         same staged rows and does not have to trust the half-replaced table.
         """
         spark, staging = changes.sparkSession, f"{self.path}.staged"
+        storage.claim(spark, self.path)
         self._fix_buckets(spark)
         # A retried batch is consumed too, since that is what commits the stream's state.
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
         changes, touched = materialize_measured(changes.withColumn("bucket", bucket), F.collect_set("bucket"))
         if storage.read_marker(spark, f"{staging}/_BATCH") != str(batch_id):
-            self._merged(changes, list(touched)).write.parquet(staging, mode="overwrite", compression=COMPRESSION)
+            save(self._merged(changes, list(touched)), staging)
             storage.write_marker(spark, f"{staging}/_BATCH", str(batch_id))
-        writer = self._read(spark, staging).hint("rebalance", "bucket").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "bucket", COMPRESSION)
+        staged = self._read(spark, staging).hint("rebalance", "bucket")
+        save(staged, self.path, ["bucket"], partitionOverwriteMode="dynamic")
 
     def _fix_buckets(self, spark: SparkSession) -> None:
         """Another number of buckets would put a key's new row beside its old one."""
@@ -72,7 +73,7 @@ class ChangeLog:
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
         """Record the rows that a batch added or changed."""
-        changes.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite", compression=COMPRESSION)
+        save(changes, f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The latest row of each key."""

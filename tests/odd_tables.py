@@ -6,6 +6,7 @@ Everything here, ticket numbers and surnames included, is made up for the tests.
 from pathlib import Path
 from random import Random
 
+from tabaudit.operators.reshape import wide_column
 from tabaudit.plans.retail.model import DETAIL_TITLES, MEASURES, REPORTING_PERIODS, SALES_KEYS, TITLE_OF
 from tabaudit.sources.tables import TICKET_COLUMNS
 from tests.support import sales_workbook, write_input
@@ -30,7 +31,8 @@ CATEGORIES = [*BLANKS, "01热饮", "01热饮", "02冰饮", " 01热饮", "11周
 CODES = [None, "", "001", "1", "002", "003", "004", "005", "006", "007", "a", "A"]
 STORES = [None, "", "01", "1", "S2"]
 KEY_POOLS = [STORES, CHANNELS, CATEGORIES, CODES, NAMES]
-DATE_CELLS = [*BLANKS, "2024/1/5", "2024年1月5", "2024-01", "2024-12-31 00:00:00", "202401", "2024-13", "2024-1x", "2024-00"]
+DATE_CELLS = [*BLANKS, "2024/1/5", "2024年1月5", "2024-01", "2024-12-31 00:00:00"]
+DATE_CELLS += ["202401", "2024-13", "2024-1x", "2024-00"]
 
 FOLDERS = ["own", "Own", "partner", "ledger only"]
 FILES = ["a_legacy.xlsx", "b_LEDGER.xlsx", "legacy_ledger.xlsx", "other.xlsx"]
@@ -92,7 +94,8 @@ def _sheet_rows(random: Random) -> list[tuple]:
 
 def _ticket_records(random: Random) -> list[tuple]:
     pools = {"tkt_num": IDS + [str(n) for n in range(100, 220)], "tkt_set_num": IDS + [str(n) for n in range(100, 160)]}
-    pools |= {"flight_date": DAYS, "flight_yearmonth": MONTH_CELLS, "collect_ccy": [*BLANKS, "HKD", " HKD", "hkd", "JPY"]}
+    pools |= {"flight_date": DAYS, "flight_yearmonth": MONTH_CELLS}
+    pools |= {"collect_ccy": [*BLANKS, "HKD", " HKD", "hkd", "JPY"]}
     pools |= dict.fromkeys(["collected_tax", "remit_amount", "psr_amt", "original_psr_amt"], TAX_CELLS)
     pools |= dict.fromkeys(["gap_scheduled", "gap_flown"], [*NUMBER_CELLS, "-1", "-0.5", "39.9", "40"])
     columns = [pools.get(column, WORDS) for column in TICKET_COLUMNS]
@@ -133,13 +136,14 @@ def write_odd_tables(folder: Path, seed: int) -> None:
     detail = _draw(random, [*detail_pools, CATEGORIES, NAMES, NAMES, WORDS, sources, *[AMOUNTS] * 4], 300)
     detail += [[*row[:12], random.choice(sources), *row[13:]] for row in detail[:40] + detail[:1] * 150]
 
-    month_columns = [f"{measure}_{period.replace('-', '_')} double" for measure in MEASURES for period in REPORTING_PERIODS]
+    month_columns = [f"{wide_column(measure, period)} double" for measure in MEASURES for period in REPORTING_PERIODS]
     wide = _draw(random, KEY_POOLS + [AMOUNTS + [None] * 600] * len(month_columns), 120)
     delivered = [PERIODS, STORES[:3], CATEGORIES, NAMES[:5], *[AMOUNTS] * 9]
     decisions = [*BLANKS, "Keep", " Adjust - repeat", "adjust", "TBC"]
     groups = WORDS + [str(n) for n in range(70)]
     flagged = [groups, [*BLANKS, *FILES], IDS, WORDS, WORDS, DAYS, MONTH_CELLS, TAX_CELLS, decisions]
-    paths = ["a.xlsx", "South/b.xlsx", "x/2024-01.xlsx", "x/~$a.xlsx", "~$x/a.xlsx", "Duplicate_Analysis.xlsx", "a.XLSX"]
+    paths = ["a.xlsx", "South/b.xlsx", "x/2024-01.xlsx", "x/~$a.xlsx", "~$x/a.xlsx", "a.XLSX"]
+    paths += ["Duplicate_Analysis.xlsx"]
     contents = [b"", b"broken", sales_workbook(["2023-01", "01", "堂食", "01热饮", "001", "拿铁", 1, 2, 2])]
     tables = {
         "pos_detail": detail,

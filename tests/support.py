@@ -31,8 +31,10 @@ SALES_HEADER = ["营业日期", "门店编码", "销售渠道", "产品分类",
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows given as tuples or partial dicts; ``schema`` is DDL or the name of an input table."""
-    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS.get(schema, schema).split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    columns = map(str.split, SCHEMAS.get(schema, schema).split(","))
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in columns)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, schema: str, rows: list) -> DataFrame:

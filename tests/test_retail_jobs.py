@@ -128,7 +128,8 @@ def test_the_star_has_one_dimension_row_per_key_unless_strictness_stops_it(spark
 
 
 def test_the_review_list_is_by_net_and_shows_all_evidence(spark):
-    lines = [sale(), sale(item_code="002", item_name="0", system_name="美式"), sale(item_code="003", item_name=None, net=9.0)]
+    lines = [sale(), sale(item_code="002", item_name="0", system_name="美式")]
+    lines.append(sale(item_code="003", item_name=None, net=9.0))
     reports = review_names(frame(spark, "pos_detail", lines))
     listed = reports["review_list"].select("item_code", "junk_names", "system_names").collect()
     assert list(map(tuple, listed)) == [("003", "", ""), ("002", "0", "美式")]
@@ -152,7 +153,8 @@ def test_wide_files_with_different_months_share_one_table_and_bad_ones_are_refus
         "uneven": "month blocks differ in their labels",
         "renamed": "key titles differ",
     }
-    assert report(f"{out}/reports/categories") == [{"category": "01热饮", "row_count": 2, "qty": 2, "gross": 4000, "net": 0}]
+    (category,) = report(f"{out}/reports/categories")
+    assert category == {"category": "01热饮", "row_count": 2, "qty": 2, "gross": 4000, "net": 0}
 
 
 def test_wanted_categories_match_exactly_nearly_or_not_at_all(spark, tmp_path):
@@ -178,7 +180,8 @@ def test_a_delivery_is_written_in_sorted_pieces_of_whole_months(wide, scopes, ou
         ("months=2024-03~2024-03", 2),
         ("months=2024-03~2024-03", 1),
     ]
-    assert all(rows[0] == ["period", "store_id", "category", "item_name", *BEVERAGES.amounts] for rows in written.values())
+    header = ["period", "store_id", "category", "item_name", *BEVERAGES.amounts]
+    assert all(rows[0] == header for rows in written.values())
     lines = [row for rows in written.values() for row in rows[1:]]
     assert lines == sorted(lines)
     assert lines[0][3:9] == ["拿铁", "3.00", "20000000.00", "1.00", "1.00", "2.00"]

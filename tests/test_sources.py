@@ -111,7 +111,8 @@ def test_csv_round_trip_in_every_encoding(spark, tmp_path):
     csv.writer(text).writerows([records[0], [], *records[1:]])
     encodings = {"a.csv": "utf-8", "b.csv": "utf-8-sig", "lookups/c.csv": "gbk", "d.csv": "cp1252"}
     inbox = [(n, path, text.getvalue().encode(codec)) for n, (path, codec) in enumerate(encodings.items())]
-    write_input(tmp_path / "inbox_files.parquet", "inbox_files", [*inbox, (8, "bad.csv", b"\x81"), (9, "none.csv", b"")])
+    inbox += [(8, "bad.csv", b"\x81"), (9, "none.csv", b"")]
+    write_input(tmp_path / "inbox_files.parquet", "inbox_files", inbox)
     assert bag(files.delimited_file_decode(spark, str(tmp_path))) == Counter(
         (file_id, record_no, field_no, encoding.removesuffix("-sig"), field.strip())
         for file_id, encoding in enumerate(encodings.values())
@@ -136,6 +137,16 @@ def test_lookup_files_load_from_their_last_arrival(spark, tmp_path):
     assert bag(mappings, "orig", "mapped", "entries", "is_conflict") == Counter(expected)
 
 
+def test_a_lookup_workbook_is_read_by_its_titles(spark, tmp_path):
+    path = tmp_path / "lookup.xlsx"
+    first, second = sheet_xml([["note", "to", " from"], ["-", "堂食", "柜台"]]), sheet_xml([["a"], ["b", "c", "d"]])
+    path.write_bytes(workbook({"first": first, "second": second}))
+    assert bag(files.read_lookup_file(spark, str(path), ["from", "to"])) == {("柜台", "堂食"): 1}
+    with pytest.raises(CheckFailed, match="target"):
+        files.read_lookup_file(spark, str(path), ["from", "target"])
+    assert bag(read_workbooks(read_folder(spark, str(path)), rows=1), "row_no") == {(1,): 2}
+
+
 def test_a_folder_tree_is_listed_with_relative_paths(spark, tmp_path):
     root = tmp_path / "in box"
     for name in ("top.xlsx", "South 2/a.xlsx", "South 2/~$a.xlsx", "South 2/note.txt", "x/1_Duplicate_Analysis.xlsx"):
@@ -171,6 +182,14 @@ def test_an_empty_table_can_be_written_and_a_wrong_count_fails(spark, out):
         sinks.verify_count(stored, 1, out)
 
 
+def test_a_folder_that_holds_other_data_is_never_replaced(spark, tmp_path):
+    (tmp_path / "theirs").mkdir()
+    (tmp_path / "theirs" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        sinks.write_table(spark.range(1), str(tmp_path / "theirs"))
+    assert (tmp_path / "theirs" / "notes.txt").read_text() == "keep me"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):

@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the arrival order and batch size, and across a failed batch."""
 
+import os
+import time
 from random import Random
 
 import pyarrow.parquet as pq
@@ -39,6 +41,8 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_tables, tmp
 
     def arrive_and_run(part):
         pq.write_table(rows.take(shuffled[part::3]), inbox / f"{part}.parquet")
+        # Each file is stamped a year before the one that arrived ahead of it.
+        os.utime(inbox / f"{part}.parquet", (0, time.time() - part * 365 * 86400))
         return maintain(Tables(spark, str(tmp_path)).stream(table, files_per_batch=1), out)
 
     arrive_and_run(0)

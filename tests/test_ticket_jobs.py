@@ -61,7 +61,8 @@ def test_the_suite_keeps_a_report_folder_for_each_of_thirteen_audits(audited):
     options, summary = audited
     assert {row.audit for row in summary} == set(AUDITS) and len(AUDITS) == 13
     for row in summary:
-        assert (row.status, row.row_count) == ("ran", len(report(f"{options.out_dir}/reports/{row.audit}/{row.report}")))
+        lines = report(f"{options.out_dir}/reports/{row.audit}/{row.report}")
+        assert (row.status, row.row_count) == ("ran", len(lines))
 
 
 def test_no_report_holds_personal_data(audited, small_tables):
