@@ -42,7 +42,7 @@ def _show(df: DataFrame) -> None:
 
 
 def _arrivals(tables: Tables, args: Namespace) -> DataFrame:
-    return read_folder(tables.spark, args.inbox, args.pattern) if args.inbox else tables.read_spread("inbox_files")
+    return read_folder(tables.spark, args.inbox, args.pattern) if args.inbox else tables.read("inbox_files")
 
 
 def _mapping(tables: Tables, args: Namespace) -> DataFrame:

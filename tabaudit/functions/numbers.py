@@ -47,7 +47,9 @@ def cents(amount: ColumnOrName) -> Column:
     Adding 0 turns -0.0 into 0.0.
     """
     amount = as_column(amount)
-    return F.rint((amount + F.signum(amount) * (PRECISION / 2)) * 100) / 100 + 0.0
+    whole = F.rint(amount)
+    fraction = amount - whole + F.signum(amount) * (PRECISION / 2)
+    return (whole * 100 + F.rint(fraction * 100)) / 100 + 0.0
 
 
 def exceeds(left: ColumnOrName, right: ColumnOrName, tolerance: float = TOLERANCE) -> Column:

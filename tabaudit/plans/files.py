@@ -25,9 +25,10 @@ from tabaudit.sources.inbox import (
     read_folder,
 )
 from tabaudit.sources.sinks import write_findings, write_table
-from tabaudit.sources.tables import Tables, load
+from tabaudit.sources.tables import load
+from tabaudit.sources.unpack import ARRIVAL
 from tabaudit.sources.workbooks import read_workbooks, unreadable_files, workbook_cells
-from tabaudit.workspace import materialize, run_folder
+from tabaudit.workspace import run_folder
 
 # Names that mark the duplicate detector's own outputs, which must not be read back as input.
 EARLIER_OUTPUTS = ("duplicate_analysis",)
@@ -40,15 +41,14 @@ FALLBACK_ENCODINGS = {LOOKUP_FOLDER: "gbk", "": "cp1252"}
 PREVIEW_ROWS = 3000
 
 
-def store_unpacked(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Store unpacked rows, so that files are parsed once, and report the files that could not be read."""
-    stored = write_table(rows, f"{out_dir}/rows.parquet")
-    write_findings({"unreadable_files": unreadable_files(stored)}, f"{out_dir}/reports")
-    return stored
+def report_unreadable(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Record which files could not be unpacked and why, and pass the rows on."""
+    write_findings({"unreadable_files": unreadable_files(rows)}, out_dir)
+    return rows
 
 
 def _current(files: DataFrame) -> DataFrame:
-    return attach(files, latest_arrivals(files), ["file_path", "file_id"], "left_semi")
+    return attach(files, latest_arrivals(files), ARRIVAL, "left_semi")
 
 
 def unpack_sheets(
@@ -59,10 +59,9 @@ def unpack_sheets(
     With ``head``, only that many rows of each sheet are read, which is enough for the header audits.
     """
     workbooks = matching_files(arrivals, pattern).where(~contains_any(file_name(), EARLIER_OUTPUTS))
-    rows = materialize(read_workbooks(_current(workbooks), rows=head).drop("kinds"))
+    rows = report_unreadable(read_workbooks(_current(workbooks), rows=head), f"{out_dir}/reports/{dataset}")
     sheets = rows.where("error IS NULL").selectExpr("file_path AS source_file", "sheet_no", "sheet", "row_no", "cells")
     write_table(sheets, f"{out_dir}/sheet_rows.parquet/dataset={dataset}")
-    write_findings({f"unreadable_{dataset}_files": unreadable_files(rows)}, f"{out_dir}/reports")
 
 
 def _lookup_pairs(rows: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def read_lookup_file(spark: SparkSession, path: str, titles: Sequence[str] = ())
     """The ``(orig, mapped)`` pairs of a CSV file or a workbook's first sheet, optionally under two ``titles``."""
     file = read_folder(spark, path)
     encodings = {"": FALLBACK_ENCODINGS[LOOKUP_FOLDER]}
-    rows = materialize(read_workbooks(file, sheets=1) if path.endswith(".xlsx") else read_delimited(file, encodings))
+    rows = read_workbooks(file, sheets=1) if path.endswith(".xlsx") else read_delimited(file, encodings)
     require(rows.selectExpr("error", "error IS NULL AS passed"), f"{path} cannot be read")
     if not titles:
         return _lookup_pairs(rows).select("orig", "mapped")
@@ -86,7 +85,7 @@ def read_lookup_file(spark: SparkSession, path: str, titles: Sequence[str] = ())
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir).read_spread("inbox_files").where(F.col("file_path").endswith(".csv"))
+    return load(spark, data_dir, "inbox_files").where(F.col("file_path").endswith(".csv"))
 
 
 @query
@@ -98,15 +97,15 @@ def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def workbook_cell_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every workbook that ever arrived into cells, going on past the broken ones."""
-    workbooks = matching_files(Tables(spark, data_dir).read_spread("inbox_files"))
-    return workbook_cells(store_unpacked(read_workbooks(workbooks), run_folder(spark, "workbook_cells")))
+    workbooks = matching_files(load(spark, data_dir, "inbox_files"))
+    return workbook_cells(report_unreadable(read_workbooks(workbooks), run_folder(spark, "workbook_cells")))
 
 
 @query
 def delimited_file_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every CSV file into fields, choosing the encoding per file."""
     records = read_delimited(_csv_files(spark, data_dir), FALLBACK_ENCODINGS)
-    return delimited_fields(store_unpacked(records, run_folder(spark, "delimited_fields")))
+    return delimited_fields(report_unreadable(records, run_folder(spark, "delimited_fields")))
 
 
 @query

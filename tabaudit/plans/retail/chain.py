@@ -197,6 +197,6 @@ class RetailChain:
 def workbooks_to_checked_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the retail chain from the inbox to both checked deliveries, and follow the totals through it."""
     tables = Tables(spark, data_dir)
-    arrivals, scopes = tables.read_spread("inbox_files"), tables.read("category_scopes")
+    arrivals, scopes = tables.read("inbox_files"), tables.read("category_scopes")
     mapping = consolidation.read_channel_mapping(spark, data_dir)
     return RetailChain(arrivals, mapping, scopes, run_folder(spark, "retail_chain")).run()

@@ -11,13 +11,13 @@ from tabaudit.plans.catalog import query
 from tabaudit.plans.retail.detail_sheets import LINE_COLUMNS, bind_headers, ingest_detail, sheet_statuses
 from tabaudit.sources.inbox import WORKBOOK_PATTERN, latest_arrivals, matching_files
 from tabaudit.sources.sinks import append_log, read_if_present, read_partitions, replace_partitions, write_findings
-from tabaudit.sources.tables import SCHEMAS, Tables
+from tabaudit.sources.tables import SCHEMAS, load
+from tabaudit.sources.unpack import ARRIVAL
 from tabaudit.sources.workbooks import read_workbooks, unreadable_files
 from tabaudit.workspace import materialize, materialize_measured, run_folder
 
 TABLE, LOG = "pos_detail.parquet", "ingest_log.parquet"
 TABLE_SCHEMA = f"{SCHEMAS['pos_detail']}, sheet_no int, row_no bigint, unit string"
-ARRIVAL = ["file_path", "file_id"]
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def _rows_per_file(lines: DataFrame, name: str) -> DataFrame:
 
 
 def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> DataFrame:
-    """Store, verify and log the pending files. Each file stays within one task, so no row is shuffled."""
-    unpacked = materialize(read_workbooks(files).drop("kinds"))
+    """Store, verify and log the pending files. Rows stay in the partition that parsed them, and are never shuffled."""
+    unpacked = read_workbooks(files)
     raw = unpacked.where("error IS NULL").withColumnRenamed("file_path", "source_file")
     bindings = materialize(bind_headers(raw))
     lines = materialize(ingest_detail(raw, bindings).select("*", _unit("source_file")))
@@ -84,4 +84,4 @@ def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> DataFrame:
 @query
 def detail_workbooks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the sales workbooks of the inbox into typed lines; a resent or broken file affects only itself."""
-    return ingest_workbooks(Tables(spark, data_dir).read_spread("inbox_files"), run_folder(spark, "ingest"))
+    return ingest_workbooks(load(spark, data_dir, "inbox_files"), run_folder(spark, "ingest"))

@@ -13,9 +13,8 @@ _LONE_RETURN = re.compile(r"\r(?!\n)")
 _STAND_IN = chr(0xD800)
 
 
-def read_records(path: str, content: bytes, fallbacks: dict[str, str]) -> Iterator[tuple]:
+def read_records(content: bytes, fallback: str) -> Iterator[tuple]:
     """``(record_no, encoding, fields)`` in file order. Empty lines are not records."""
-    fallback = next((name for prefix, name in fallbacks.items() if path.startswith(prefix)), "utf-8")
     encoding, text = _decode(content, fallback)
     text, swapped = _LONE_RETURN.subn(_STAND_IN, text)
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tabaudit.functions.text import trimmed
 from tabaudit.sources import csv_text
-from tabaudit.sources.unpack import unpack_files
+from tabaudit.sources.unpack import FileFormat, unpack_files
+
+CSV = FileFormat(csv_text.read_records, "row_no bigint, encoding string, cells array<string>", csv_text.FAILURES)
 
 
 def read_delimited(arrivals: DataFrame, fallbacks: Mapping[str, str]) -> DataFrame:
@@ -19,8 +21,8 @@ def read_delimited(arrivals: DataFrame, fallbacks: Mapping[str, str]) -> DataFra
     A file is UTF-8 if all of it is valid as such. Otherwise it has the encoding of the first path prefix
     in ``fallbacks`` that fits. A file that is invalid in that too gives one row with an ``error``.
     """
-    columns = "row_no bigint, encoding string, cells array<string>"
-    return unpack_files(arrivals, csv_text.read_records, columns, csv_text.FAILURES, fallbacks=dict(fallbacks))
+    choices = [F.when(F.col("file_path").startswith(prefix), encoding) for prefix, encoding in fallbacks.items()]
+    return unpack_files(arrivals, CSV, fallback=F.coalesce(*choices, F.lit("utf-8")))
 
 
 def delimited_fields(records: DataFrame) -> DataFrame:

@@ -1,58 +1,66 @@
-"""Turning file contents into rows on the executors, one file at a time and many files in parallel."""
+"""Turning file contents into rows on the executors: many files in parallel, and large files in shares."""
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabaudit.operators.joins import attach, union_sources
+from tabaudit.workspace import materialize, materialize_measured, task_count
+
+ARRIVAL = ["file_id", "file_path"]
 BATCH_ROWS = 8192
-HELD_BYTES = 256 << 20
 
-FileReader = Callable[..., Iterable[tuple]]
 
+class FileFormat(NamedTuple):
+    """A reader that runs in tasks, the ``columns`` of the tuples that it yields, and what a bad file raises."""
+
+    read: Callable[..., Iterable[tuple]]
+    columns: str
+    failures: tuple[type[Exception], ...]
 
-def unpack_files(
-    arrivals: DataFrame, read: FileReader, columns: str, failures: tuple[type[Exception], ...], **options: object
-) -> DataFrame:
-    """Apply ``read(file_path, content, **options)`` to every arrival, giving ``file_id, file_path, *columns, error``.
 
-    A file gives either all of its rows, or, if reading it raises one of ``failures`` at any point, a
-    single row with the reason in ``error``. One broken file thus never stops or pollutes the job.
+def unpack_files(arrivals: DataFrame, file_format: FileFormat, **arguments: Column) -> DataFrame:
+    """Call the reader with each arrival's ``content`` and the ``arguments``, once, into shared storage.
+
+    The result has ``file_id``, ``file_path``, the format's columns and ``error``. A file gives either all of
+    its rows or, if reading fails at any point, a single row with the reason. One broken file thus neither
+    stops nor pollutes the job. An arrival may be listed several times to read it in shares.
     """
+    read, columns, failures = file_format
     schema = StructType.fromDDL(f"file_id bigint, file_path string, {columns}, error string")
     arrow_schema = to_arrow_schema(schema)
     no_values = (None,) * (len(schema) - 3)
-    held_bytes = HELD_BYTES
-
-    def as_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(rows, BATCH_ROWS)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    def unpack_one(file_id: int, path: str, content: bytes) -> Iterable[pa.RecordBatch]:
-        def batches() -> Iterator[pa.RecordBatch]:
-            return as_batches((file_id, path, *row, None) for row in read(path, content, **options))
-
-        held, size = [], 0
-        try:
-            for batch in batches():
-                size += batch.nbytes
-                if size <= held_bytes:
-                    held.append(batch)
-        except failures as failure:
-            return as_batches(iter([(file_id, path, *no_values, f"{type(failure).__name__}: {failure}")]))
-        # A file too large to hold is now known to be sound, so a second reading can be streamed.
-        return held if size <= held_bytes else batches()
 
-    def unpack(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows_of(files: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in files:
-            for file in zip(*batch.columns):
-                yield from unpack_one(*(value.as_py() for value in file))
+            for file in batch.to_pylist():
+                arrival = [file.pop(column) for column in ARRIVAL]
+                try:
+                    yield from ((*arrival, *row, None) for row in read(**file))
+                except failures as failure:
+                    yield *arrival, *no_values, f"{type(failure).__name__}: {failure}"
+
+    def unpack(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(rows_of(files), BATCH_ROWS):
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     # Ship the reader's code with the task, so that executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[read.__module__])
-    return arrivals.select("file_id", "file_path", "content").mapInArrow(unpack, schema)
+    # Moving compressed bytes costs little beside parsing them, and evens out files of very different sizes.
+    calls = arrivals.withColumns(arguments).select(*ARRIVAL, "content", *arguments)
+    spread = calls.repartition(task_count(arrivals.sparkSession))
+    unpacked, errors = materialize_measured(spread.mapInArrow(unpack, schema), F.count("error"))
+    return _only_errors_of_broken_files(unpacked) if errors else unpacked
+
+
+def _only_errors_of_broken_files(unpacked: DataFrame) -> DataFrame:
+    broken = materialize(unpacked.where("error IS NOT NULL").groupBy(*ARRIVAL).agg(F.min("error").alias("error")))
+    return union_sources([attach(unpacked, broken, ARRIVAL, "left_anti"), broken])

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.sources import xlsx
-from tabaudit.sources.unpack import unpack_files
+from tabaudit.sources.unpack import FileFormat, unpack_files
 
 ROW_COLUMNS = "sheet_no int, sheet string, row_no bigint, cells array<string>, kinds array<string>"
+XLSX = FileFormat(xlsx.read_rows, ROW_COLUMNS, xlsx.FAILURES)
+
+# A workbook is read by one task per this many bytes. Every task has to inflate all of it, hence the limit.
+SHARE_BYTES = 1 << 20
+MAX_SHARES = 8
 
 
 def read_workbooks(arrivals: DataFrame, sheets: int | None = None, rows: int | None = None) -> DataFrame:
@@ -15,7 +20,16 @@ def read_workbooks(arrivals: DataFrame, sheets: int | None = None, rows: int | N
     A file that is not a readable workbook gives one row with the reason in ``error``. For a look at the
     headers alone, reading can stop after the first ``sheets`` of a file and the first ``rows`` of a sheet.
     """
-    return unpack_files(arrivals, xlsx.read_rows, ROW_COLUMNS, xlsx.FAILURES, sheets=sheets, rows=rows)
+    needed = F.ceil((F.octet_length("content") + 1) / SHARE_BYTES)
+    shares = arrivals.withColumn("shares", F.least(needed, F.lit(MAX_SHARES if rows is None else 1)))
+    return unpack_files(
+        shares.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))),
+        XLSX,
+        share=F.col("share"),
+        shares=F.col("shares"),
+        sheets=F.lit(sheets).cast("int"),
+        rows=F.lit(rows).cast("int"),
+    )
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:

@@ -6,10 +6,9 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from functools import reduce
 from itertools import islice
-from typing import NamedTuple
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from typing import BinaryIO, NamedTuple
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
 # What a cut-off, encrypted or otherwise damaged workbook raises.
@@ -18,6 +17,7 @@ FAILURES = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFErro
 # The built-in number formats that show a date or time, East Asian ones included (ECMA-376, 18.8.30).
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 LAST_COLUMN = 16384
+RUN_BYTES = 1 << 15
 
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
@@ -32,11 +32,8 @@ class _Workbook(NamedTuple):
     epoch: datetime
 
 
-def read_rows(_path: str, content: bytes, sheets: int | None = None, rows: int | None = None) -> Iterator[tuple]:
-    """``(sheet_no, sheet, row_no, cells, kinds)`` in tab order. Declared sheet sizes are not trusted.
-
-    A sheet without rows gives one empty row 1, so that it can still be reported.
-    """
+def read_rows(content: bytes, share: int, shares: int, sheets: int | None, rows: int | None) -> Iterator[tuple]:
+    """One share of the ``(sheet_no, sheet, row_no, cells, kinds)``. Declared sheet sizes are not trusted."""
     with ZipFile(io.BytesIO(content)) as archive:
         main = _parts(archive, "")["officeDocument"]
         root, parts = fromstring(archive.read(main)), _parts(archive, main)
@@ -45,12 +42,42 @@ def read_rows(_path: str, content: bytes, sheets: int | None = None, rows: int |
         book = _describe(archive, root, parts)
         for sheet_no, tab in enumerate(islice(root.iterfind("{*}sheets/{*}sheet"), sheets), 1):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
-            row_no = 0
-            for row in islice(_stream(archive, parts[attributes["id"]], book.namespace + "row"), rows):
+            with archive.open(parts[attributes["id"]]) as source:
+                # Shares take turns at starting, which spreads a workbook of many small sheets too.
+                for row in islice(_read_sheet(source, book, (share + sheet_no) % shares, shares), rows):
+                    yield sheet_no, attributes["name"], *row
+
+
+def _runs(source: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """A sheet's XML as numbered runs of whole rows, cut only before rows that state their own number."""
+    run = 0
+    while block := source.read(RUN_BYTES):
+        before, row_start, after = block.partition(b'<row r="')
+        yield run, before
+        if row_start:
+            run += 1
+            yield run, row_start + after
+
+
+def _read_sheet(source: BinaryIO, book: _Workbook, share: int, shares: int) -> Iterator[tuple]:
+    """The rows of every ``shares``-th run. Run 0 opens the document, so all shares have to parse it.
+
+    A sheet without rows gives one empty row 1, so that it can still be reported.
+    """
+    parser, row_tag, run, row_no = XMLPullParser(), book.namespace + "row", 0, 0
+    for run, xml in _runs(source):
+        if run == 0 or run % shares == share:
+            parser.feed(xml)
+            parser.flush()
+            for row in [element for _, element in parser.read_events() if element.tag == row_tag]:
                 row_no = int(row.get("r", row_no + 1))
-                yield sheet_no, attributes["name"], row_no, *_read_cells(row, book)
-            if not row_no:
-                yield sheet_no, attributes["name"], 1, [], []
+                if run % shares == share:
+                    yield row_no, *_read_cells(row, book)
+                row.clear()
+    if run % shares == share:
+        parser.close()
+        if not row_no:
+            yield 1, [], []
 
 
 def _parts(archive: ZipFile, owner: str) -> dict[str, str]:
@@ -100,18 +127,24 @@ def _read_cells(row: Element, book: _Workbook) -> tuple[list, list]:
     """The texts and kinds of a row, with nulls where cells were left out."""
     texts, kinds, col_no = [], [], 0
     for cell in row.findall(book.namespace + "c"):
-        letters = cell.get("r", "").rstrip("0123456789").upper()
-        col_no = reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0) or col_no + 1
-        if not 0 < col_no <= LAST_COLUMN:
-            raise ValueError(f"no such cell address: {cell.get('r')}")
+        col_no = _column_number(cell.get("r", "").rstrip("0123456789")) or col_no + 1
         if value := _read_value(cell, book):
-            gap = [None] * (col_no - len(texts))
-            texts += gap
-            kinds += gap
+            if (missing := col_no - len(texts)) > 0:
+                texts += [None] * missing
+                kinds += [None] * missing
             kinds[col_no - 1], texts[col_no - 1] = value
     return texts, kinds
 
 
+def _column_number(letters: str) -> int:
+    number = 0
+    for letter in letters:
+        number = number * 26 + int(letter, 36) - 9
+    if not 0 <= number <= LAST_COLUMN:
+        raise ValueError(f"there is no column {letters}")
+    return number
+
+
 def _read_value(cell: Element, book: _Workbook) -> tuple[str, str] | None:
     """The kind and text of a cell. A formula gives its cached result."""
     stored_as, stored = cell.get("t", "n"), cell.findtext(book.namespace + "v")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabaudit.workspace import is_local
+from tabaudit.workspace import task_count
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -26,10 +26,8 @@ def catch_up(stream: DataFrame, mode: str, sink: Callable[[DataFrame, int], None
     A batch that was interrupted is given to the sink again with the same id and rows. The number of
     state partitions is fixed by ``spark.sql.shuffle.partitions`` at the first run.
     """
-    spark, conf = stream.sparkSession, stream.sparkSession.conf
-    wanted = dict(STATE_SETTINGS)
-    if is_local(spark):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    conf = stream.sparkSession.conf
+    wanted = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(task_count(stream.sparkSession))}
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(availableNow=True)
     with _starting:
         # A query copies the settings as it starts, so defaults are only lent to the session for that long.

@@ -22,6 +22,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions, for shuffles that Spark does not resize. Locally it defaults to the cores."""
+    setting = "spark.sql.shuffle.partitions"
+    default = spark.sparkContext.defaultParallelism if is_local(spark) else spark.conf.get(setting)
+    return int(spark.conf.get(setting, str(default)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext

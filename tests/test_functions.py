@@ -51,6 +51,7 @@ NUMBER_CASES = {
         lambda value: numbers.assign_band(value, {"A": 140, "B": 260, "C": math.inf}),
         {-5.0: "A", 140.0: "A", 140.01: "B", 260.0: "B", 260.01: "C", None: None},
     ),
+    "cents": (numbers.cents, {1.005: 1.01, -1.005: -1.01, 0.995: 1.0, 1.00499: 1.0, 3555584422.305: 3555584422.31}),
     "ratio_bucket": (numbers.ratio_bucket, {18.96: 19.0, 99.96: 100.0, 165.0: 170.0, -0.26: -0.3, 1e300: 1e300}),
     "differs": (lambda value: numbers.differs(value, F.lit(120.0)), {120.004: False, 120.005: False, 119.994: True}),
 }

@@ -11,7 +11,7 @@ import pytest
 from tabaudit import workspace
 from tabaudit.errors import CheckFailed, LayoutError
 from tabaudit.plans import files
-from tabaudit.sources import sinks, unpack
+from tabaudit.sources import sinks, unpack, workbooks
 from tabaudit.sources.delimited import delimited_fields, read_delimited
 from tabaudit.sources.inbox import list_sources, read_folder
 from tabaudit.sources.workbooks import read_workbooks, unreadable_files, workbook_cells
@@ -74,19 +74,23 @@ def test_dates_of_a_1904_workbook(spark):
     assert read_workbooks(arrivals(spark, {"a.xlsx": content})).first().cells == ["1904-01-02 00:00:00"]
 
 
-@pytest.mark.parametrize("held_bytes", [unpack.HELD_BYTES, 0])
-def test_a_file_gives_all_its_rows_or_only_its_error(spark, monkeypatch, held_bytes):
-    monkeypatch.setattr(unpack, "HELD_BYTES", held_bytes)
-    many_rows = sheet_xml([[number] for number in range(unpack.BATCH_ROWS + 5)])
-    sound = workbook({"a": many_rows})
-    contents = {"sound": sound, "cut": sound[:200], "empty": b"", "late": workbook({"a": many_rows, "b": "<row>"})}
-    rows = read_workbooks(arrivals(spark, contents)).selectExpr("file_path", "substring_index(error, ':', 1)")
-    assert bag(rows) == {
-        ("sound", None): unpack.BATCH_ROWS + 5,
-        ("cut", "BadZipFile"): 1,
-        ("empty", "BadZipFile"): 1,
-        ("late", "ParseError"): 1,
-    }
+@pytest.mark.parametrize("share_bytes", [10**9, 100])
+def test_a_file_gives_each_row_once_or_only_its_error_in_any_number_of_shares(spark, monkeypatch, share_bytes):
+    monkeypatch.setattr(workbooks, "SHARE_BYTES", share_bytes)
+    numbers = range(1, unpack.BATCH_ROWS + 5)
+    unnumbered = sheet_xml([[number] for number in numbers])
+    mixed = "".join((f'<row r="{n}">' if n % 3 else "<row>") + f"<c><v>{n}</v></c></row>" for n in numbers)
+    sound = workbook({"mixed": mixed, "unnumbered": unnumbered, "blank": ""})
+    contents = {"sound": sound, "cut": sound[:200], "empty": b"", "late": workbook({"a": mixed + "<row>"})}
+    rows = read_workbooks(arrivals(spark, contents))
+    assert bag(rows.selectExpr("file_path", "sheet", "row_no", "get(cells, 0)", "split(error, ':')[0]")) == Counter(
+        [
+            *[("sound", sheet, number, str(number), None) for sheet in ("mixed", "unnumbered") for number in numbers],
+            ("sound", "blank", 1, None, None),
+            *[(path, None, None, None, "BadZipFile") for path in ("cut", "empty")],
+            ("late", None, None, None, "ParseError"),
+        ]
+    )
 
 
 def test_cell_extract_round_trip(spark, tmp_path):
