@@ -6,9 +6,10 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from itertools import islice
+from itertools import chain, islice, product
+from string import ascii_uppercase, digits
 from typing import BinaryIO, NamedTuple
-from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
 # What a cut-off, encrypted or otherwise damaged workbook raises.
@@ -16,9 +17,12 @@ FAILURES = (BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFErro
 
 # The built-in number formats that show a date or time, East Asian ones included (ECMA-376, 18.8.30).
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
-LAST_COLUMN = 16384
 RUN_BYTES = 1 << 15
 
+_COLUMN_NUMBERS = {
+    "".join(letters): number
+    for number, letters in enumerate(chain(*(product(ascii_uppercase, repeat=width) for width in (1, 2, 3))), 1)
+}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -48,15 +52,16 @@ def read_rows(content: bytes, share: int, shares: int, sheets: int | None, rows:
                     yield sheet_no, attributes["name"], *row
 
 
-def _runs(source: BinaryIO) -> Iterator[tuple[int, bytes]]:
-    """A sheet's XML as numbered runs of whole rows, cut only before rows that state their own number."""
+def _runs(source: BinaryIO) -> Iterator[tuple[int, bytes, bool]]:
+    """A sheet's XML as ``(run, piece, ends_run)``. A new run only starts at a row that states its number."""
     run = 0
     while block := source.read(RUN_BYTES):
         before, row_start, after = block.partition(b'<row r="')
-        yield run, before
+        yield run, before, bool(row_start)
         if row_start:
             run += 1
-            yield run, row_start + after
+            yield run, row_start + after, False
+    yield run, b"", True
 
 
 def _read_sheet(source: BinaryIO, book: _Workbook, share: int, shares: int) -> Iterator[tuple]:
@@ -64,17 +69,23 @@ def _read_sheet(source: BinaryIO, book: _Workbook, share: int, shares: int) -> I
 
     A sheet without rows gives one empty row 1, so that it can still be reported.
     """
-    parser, row_tag, run, row_no = XMLPullParser(), book.namespace + "row", 0, 0
-    for run, xml in _runs(source):
-        if run == 0 or run % shares == share:
-            parser.feed(xml)
-            parser.flush()
-            for row in [element for _, element in parser.read_events() if element.tag == row_tag]:
+    builder, run, row_no = TreeBuilder(), 0, 0
+    # An element around the document gives access to the tree while it grows; finished rows are taken out.
+    parsed, parser = builder.start("parsed", {}), XMLParser(target=builder)
+    for run, piece, ends_run in _runs(source):
+        if run and run % shares != share:
+            continue
+        parser.feed(piece)
+        parser.flush()
+        for table in parsed.iterfind(f"*/{book.namespace}sheetData"):
+            finished = table[:] if ends_run else table[:-1]
+            del table[: len(finished)]
+            for row in finished:
                 row_no = int(row.get("r", row_no + 1))
                 if run % shares == share:
                     yield row_no, *_read_cells(row, book)
-                row.clear()
     if run % shares == share:
+        builder.end("parsed")
         parser.close()
         if not row_no:
             yield 1, [], []
@@ -127,7 +138,8 @@ def _read_cells(row: Element, book: _Workbook) -> tuple[list, list]:
     """The texts and kinds of a row, with nulls where cells were left out."""
     texts, kinds, col_no = [], [], 0
     for cell in row.findall(book.namespace + "c"):
-        col_no = _column_number(cell.get("r", "").rstrip("0123456789")) or col_no + 1
+        address = cell.get("r")
+        col_no = _COLUMN_NUMBERS[address.rstrip(digits)] if address else col_no + 1
         if value := _read_value(cell, book):
             if (missing := col_no - len(texts)) > 0:
                 texts += [None] * missing
@@ -136,15 +148,6 @@ def _read_cells(row: Element, book: _Workbook) -> tuple[list, list]:
     return texts, kinds
 
 
-def _column_number(letters: str) -> int:
-    number = 0
-    for letter in letters:
-        number = number * 26 + int(letter, 36) - 9
-    if not 0 <= number <= LAST_COLUMN:
-        raise ValueError(f"there is no column {letters}")
-    return number
-
-
 def _read_value(cell: Element, book: _Workbook) -> tuple[str, str] | None:
     """The kind and text of a cell. A formula gives its cached result."""
     stored_as, stored = cell.get("t", "n"), cell.findtext(book.namespace + "v")
