@@ -77,6 +77,7 @@ def grain_anomalies(
         .agg(*named(row_count=tally("copies"), key_count=count_rows(), dimension_count=tally("splits")))
     )
     values = cardinalities(df.where(F.col(period).isNotNull()), distinct, [period])
+    # This window sees one row per month.
     ratios = F.sort_array(F.collect_list("rows_per_key").over(Window.partitionBy()))
     percent, rows = F.col("dimension_count") * 100, F.col("row_count")
     verdicts = {

@@ -22,7 +22,7 @@ def digit_ids(df: DataFrame, column: str) -> DataFrame:
 
 
 def id_shapes(df: DataFrame, column: str, by: Sequence[str], width: int) -> DataFrame:
-    """Rows and distinct ids per length and form: digits, decimal_point or other."""
+    """Rows and distinct ids per length and form: digits, decimal_point or other. A group has only a few shapes."""
     text = F.col("_id")
     forms = first_match({"digits": is_digits(text), "decimal_point": text.contains(".")}, "other")
     ids = df.groupBy(trimmed(column).alias("_id"), *by).count().where(text != "")

@@ -29,6 +29,7 @@ def number_rows(
         .sortWithinPartitions(*keys)
         .selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _place")
     )
+    # A group has at most one run per partition, which bounds this window and the broadcast below.
     group = Window.partitionBy(*by)
     runs = placed.groupBy("_run", *by).agg(*named(_last=F.max("_place"), _rows=count_rows()))
     shifts = runs.select(
@@ -37,7 +38,6 @@ def number_rows(
         (F.sum("_rows").over(group.orderBy("_run")) - F.col("_last")).alias("_shift"),
         *([F.sum("_rows").over(group).alias(size)] if size else []),
     )
-    # Without groups there is one run per partition, which bounds the broadcast.
     numbered = join_on(placed, shifts if by else F.broadcast(materialize(shifts)), ["_run", *by], "left")
     return numbered.withColumn(name, F.expr("_place + _shift")).drop("_run", "_place", "_shift")
 

@@ -43,6 +43,7 @@ def approx_overlap(df: DataFrame, source: str, id_column: str) -> DataFrame:
         .where("ids > 0")
     )
     side_a, side_b = pair_columns(source)
+    # This window sees one name per source.
     later = F.collect_list(source).over(Window.orderBy(source).rowsBetween(1, Window.unboundedFollowing))
     pairs = sketches.select(F.col(source).alias(side_a), later.alias("later")).select(
         side_a, F.explode("later").alias(side_b)

@@ -178,7 +178,7 @@ class RetailChain:
         position = named(sheet_no=F.col("_metadata.file_path"), row_no=F.monotonically_increasing_id())
         lines = self._delivery_outputs(spec)["csv"].select(F.lit(spec.scope).alias("source_file"), *position, "*")
         check = gate.DeliveryCheck.of(materialize(lines), self.scopes, spec.scope)
-        reports = write_findings(check.reports(as_wide_sheet(self._wide(), spec.scope)), folder)
+        reports = write_findings(check.reports(materialize(as_wide_sheet(self._wide(), spec.scope))), folder)
         require(reports["verdicts"], "the written delivery does not match the wide table")
 
     def _summary(self, outcomes: list[Outcome], finished: Iterable[Stage]) -> DataFrame:

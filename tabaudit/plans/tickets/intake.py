@@ -110,9 +110,10 @@ def profile_raw_columns(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
         )
         .agg(count_rows().alias("row_count"))
     )
-    aliases = dictionary.where(F.col("standard_name").isin(*SENSITIVE_COLUMNS)).select(F.lower("raw_header"))
-    is_sensitive = F.lower("header").isin(*SENSITIVE_HEADERS) | F.lower("header").isin(aliases)
-    flagged = counts.withColumn("is_sensitive", is_sensitive)
+    renames = dictionary.where(F.col("standard_name").isin(*SENSITIVE_COLUMNS))
+    aliases = renames.select(F.lower("raw_header").alias("alias")).distinct()
+    is_sensitive = F.lower("header").isin(*SENSITIVE_HEADERS) | F.isnotnull("alias")
+    flagged = counts.join(aliases, F.lower("header") == F.col("alias"), "left").withColumn("is_sensitive", is_sensitive)
     return profile_values(flagged, [*column, "is_sensitive"], F.col("is_sensitive"))
 
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import tally
-from tabaudit.functions.columns import first_match, named
+from tabaudit.functions.aggregates import tallies
+from tabaudit.functions.columns import named
 from tabaudit.functions.numbers import to_number
 from tabaudit.functions.text import clean_text, contains_any
 from tabaudit.operators.aggregation import cardinalities, value_counts
@@ -69,11 +69,12 @@ def folder_overlap(data: TicketData) -> DataFrame:
 
 def system_overlap(data: TicketData, old: Sequence[str] = OLD_SYSTEM, new: Sequence[str] = NEW_SYSTEM) -> DataFrame:
     """The tickets that two sides, each given by fragments of file names, have in common, by class."""
-    side = first_match({"old": contains_any("source_file", old), "new": contains_any("source_file", new)})
-    rows = with_match_keys(data.records()).select(side.alias("side"), "row_no", "ticket_key", "flight", "flight_day")
+    records = data.records().where(contains_any("source_file", [*old, *new]))
+    is_old = contains_any("source_file", old).alias("is_old")
+    rows = with_match_keys(records).select(is_old, "row_no", "ticket_key", "flight", "flight_day")
     return (
-        classify_overlap(rows.where("side IS NOT NULL"), "side", "ticket_key", "flight", "flight_day")
-        .agg(*[tally(count).alias(count) for count in ("shared", *OVERLAP_CLASSES)])
+        classify_overlap(rows, "is_old", "ticket_key", "flight", "flight_day")
+        .agg(*tallies(["shared", *OVERLAP_CLASSES]))
         .unpivot("shared", OVERLAP_CLASSES, "overlap_class", "tickets")
         .selectExpr("overlap_class", "tickets", "try_divide(tickets, shared) AS ticket_share")
     )

@@ -7,6 +7,8 @@ from tests.odd_tables import write_odd_tables
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # Any join that ends up without a condition fails the test that runs it.
+    "spark.sql.crossJoin.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     # On tiny inputs the optimising JIT compiler costs more CPU than all the queries together.

@@ -42,6 +42,7 @@ DAYS = [*BLANKS, "45000", "45000.7", "4.5e4", "2023-03-15", "2023-03-15 09:30:00
 MONTH_CELLS = [*BLANKS, "2023-01", "2023-04-01 00:00:00", " 2022-11", "2023-13", "Mar-21", "202"]
 WORDS = [*BLANKS, "X1", "x1", " X1", "Y2"]
 HEADERS = [*BLANKS, *TICKET_COLUMNS, "Tkt No", " TKT NO ", "CPN", "cpn", "AMOUNT", "Gap", "Sector", "TKT_NUM"]
+HEADERS += ["Seat_Number"]
 
 
 def _sheet(random: Random, rows: list[list]) -> list[tuple[int, list]]:

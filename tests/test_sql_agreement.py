@@ -18,7 +18,7 @@ def results(request, spark):
         return QUERIES[name](spark, folder).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
         for case in cases
