@@ -1,8 +1,10 @@
 """The command line. It exits with status 1 when a check fails, so that a scheduler can stop what follows."""
 
 import inspect
+import logging
+import re
 import sys
-from argparse import ArgumentParser, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -22,9 +24,10 @@ from tabaudit.plans.tickets.model import TicketData
 from tabaudit.session import get_session
 from tabaudit.sources.inbox import WORKBOOK_PATTERN, list_sources, read_folder
 from tabaudit.sources.sinks import write_findings, write_table
-from tabaudit.sources.tables import Tables, read_table
+from tabaudit.sources.tables import DETAIL_TEXT, Tables, read_table
 from tabaudit.streaming.departures import watch_departures
 from tabaudit.streaming.sales import maintain_names, maintain_totals
+from tabaudit.workspace import RUNS_SETTING
 
 SHOWN_ROWS = 50
 
@@ -52,12 +55,13 @@ def _mapping(tables: Tables, args: Namespace) -> DataFrame:
 
 
 def _query(tables: Tables, args: Namespace) -> None:
-    """Run a named query, and show its first rows or store all of them."""
-    result = all_queries()[args.name](tables.spark, tables.folder)
+    """Run a named query, and show its first rows or store all of them with its reports."""
+    run = all_queries()[args.name]
     if args.out:
-        write_table(result, f"{args.out}/{args.name}.parquet")
+        tables.spark.conf.set(RUNS_SETTING, args.out)
+        write_table(run(tables.spark, tables.folder), f"{args.out}/{args.name}.parquet")
     else:
-        _show(result)
+        _show(run(tables.spark, tables.folder))
 
 
 def _inventory(tables: Tables, args: Namespace) -> None:
@@ -171,6 +175,18 @@ def _stream(tables: Tables, args: Namespace) -> None:
     maintain(tables.stream(table, args.files_per_batch), f"{args.out}/{args.result}")
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise ArgumentTypeError(f"{text} is not a positive whole number")
+    return int(text)
+
+
+def _period(text: str) -> str:
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", text):
+        raise ArgumentTypeError(f"{text} is not a month written YYYY-MM")
+    return text
+
+
 def _shared_options() -> dict[str, ArgumentParser]:
     groups = {name: ArgumentParser(add_help=False) for name in ("data", "out", "inbox", "map", "months", "select")}
     groups["data"].add_argument("--data", default=".", help="folder of input tables, each <name>.parquet")
@@ -180,7 +196,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
     groups["map"].add_argument("--channel-map", help="CSV or .xlsx lookup to use instead of the channel_map table")
     groups["map"].add_argument("--map-titles", nargs=2, default=(), help="its two columns, if not the first two")
     span = (REPORTING_PERIODS[0], REPORTING_PERIODS[-1])
-    groups["months"].add_argument("--months", nargs=2, default=span, metavar=("FIRST", "LAST"), help="as YYYY-MM")
+    groups["months"].add_argument("--months", nargs=2, type=_period, default=span, metavar=("FIRST", "LAST"))
     groups["select"].add_argument("--select", nargs="+", default=(), help="fragments of file or folder names")
     return groups
 
@@ -199,18 +215,19 @@ def build_parser() -> ArgumentParser:
 
     option = add(_query)
     option("name", choices=all_queries(), metavar="NAME", help="see the list command")
-    option("--out", help="folder in which to store the result")
+    option("--out", help="folder in which to store the result and any reports")
 
     add(_inventory, "out", "inbox", "select")
     option = add(_unpack, "out", "inbox")
     option("--dataset", required=True, choices=("detail", "wide", "tickets"))
-    option("--head", type=int, help="read only this many rows per sheet, for a quick look at headers")
+    option("--head", type=_positive, help="read only this many rows per sheet, for a quick look at headers")
     add(_ingest_detail, "out", "inbox")
     add(_ingest_wide, "out")
     add(_ingest_tickets, "out")
 
     option = add(_consolidate, "out", "map")
-    option("--keys", nargs="+", default=SALES_KEYS, help="columns to group by, besides the month")
+    keys = [column for column in DETAIL_TEXT if column != "period"]
+    option("--keys", nargs="+", default=SALES_KEYS, choices=keys, help="columns to group by, besides the month")
     option("--keep-channels", action="store_true", help="do not merge channels")
     option("--deduplicate", action="store_true", help="count lines that are equal in every column once")
 
@@ -223,7 +240,7 @@ def build_parser() -> ArgumentParser:
 
     option = add(_deliver, "out")
     option("--scope", default=BEVERAGES)
-    option("--row-cap", type=int, default=DELIVERY_ROWS, help="rows per file (%(default)s)")
+    option("--row-cap", type=_positive, default=DELIVERY_ROWS, help="rows per file (%(default)s)")
     option("--split-channels", action=BooleanOptionalAction, help="add dine-in and delivery columns")
     option("--pieces", action=BooleanOptionalAction, help="split into folders of whole months")
     option("--dry-run", action="store_true", help="run the checks without writing the delivery")
@@ -237,7 +254,7 @@ def build_parser() -> ArgumentParser:
     option("--skip-source", action="store_true", help="only check the files in themselves")
 
     option = add(_retail_chain, "out", "inbox", "map", "months")
-    option("--row-cap", type=int, default=DELIVERY_ROWS, help="rows per file (%(default)s)")
+    option("--row-cap", type=_positive, default=DELIVERY_ROWS, help="rows per file (%(default)s)")
     option("--strict-channels", action="store_true", help="fail on unmapped channels instead of holding them back")
 
     option = add(_name_history, "out")
@@ -246,13 +263,13 @@ def build_parser() -> ArgumentParser:
     option, defaults = add(_audit_tickets, "out", "select"), suite.AuditOptions
     option("--audits", nargs="+", default=tuple(suite.AUDITS), choices=suite.AUDITS)
     option("--outlier-above", type=float, default=defaults.outlier_above, help="tax that is unusually large")
-    option("--sample-groups", type=int, default=defaults.sample_groups, help="groups of each kind to draw")
+    option("--sample-groups", type=_positive, default=defaults.sample_groups, help="groups of each kind to draw")
     option("--old-system", nargs="+", default=defaults.old_system, help="file name fragments of one side")
     option("--new-system", nargs="+", default=defaults.new_system, help="file name fragments of the other side")
 
     option = add(_stream, "out")
     option("result", choices=STREAMS)
-    option("--files-per-batch", type=int)
+    option("--files-per-batch", type=_positive)
     return parser
 
 
@@ -263,6 +280,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, function in all_queries().items():
             print(f"{name}: {inspect.getdoc(function)}")
         return 0
+    logging.basicConfig(format="tabaudit: %(message)s")
+    logging.getLogger("tabaudit").setLevel(logging.INFO)
     try:
         args.run(Tables(spark or get_session(), args.data), args)
     except (CheckFailed, LayoutError, FileExistsError) as problem:

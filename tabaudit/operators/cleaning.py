@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tabaudit.functions.numbers import SEPARATORS, cents, to_number
 from tabaudit.functions.text import clean_text
+from tabaudit.operators.joins import attach
+from tabaudit.workspace import values_if_few
+
+FILTER_VALUES = 200
 
 
 def apply_to(df: DataFrame, columns: Iterable[str], function: Callable[[str], Column]) -> DataFrame:
@@ -40,5 +44,11 @@ def drop_blank_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def select_scope(df: DataFrame, column: str, allowed: DataFrame) -> DataFrame:
-    """Keep the rows whose ``column`` is exactly one of the values in ``allowed``."""
-    return df.join(allowed.select(column), column, "left_semi").select(*df.columns)
+    """Keep the rows whose ``column`` is exactly one of the non-null values in ``allowed``.
+
+    A short list becomes a filter, which reaches the scan and prunes partitions; a long one is joined.
+    """
+    values = values_if_few(allowed, column, FILTER_VALUES)
+    if values is None:
+        return attach(df, allowed.select(column).dropna().distinct(), [column], "left_semi")
+    return df.where(F.col(column).isin(values))

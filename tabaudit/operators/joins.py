@@ -25,7 +25,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a lookup that grows with the data, such as one row per file or product code.
+    """Join many rows to a lookup of unknown size, such as one row per file or product code.
 
     The lookup is computed and measured first. Within ``spark.tabaudit.broadcastBytes`` it is broadcast and
     the rows are not shuffled. Beyond that, frequent keys are salted over as many tasks as they need.

@@ -10,7 +10,7 @@ from tabaudit.functions.columns import any_of, first_match, named
 from tabaudit.functions.labels import leading_code, normalize_label
 from tabaudit.functions.numbers import or_zero
 from tabaudit.functions.text import clean_text
-from tabaudit.operators.joins import join_on, union_sources
+from tabaudit.operators.joins import attach, union_sources
 
 # What people write in a lookup to mean "the blank value".
 BLANK_TOKENS = ("(空白)", "（空白）", "<空白>", "空白")
@@ -41,7 +41,7 @@ def load_mapping(
 
 def _with_target(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     targets = mapping.where("NOT is_conflict").selectExpr("orig AS _orig", "mapped AS _target")
-    return join_on(df.withColumn("_orig", clean_text(column)), targets, ["_orig"], "left")
+    return attach(df.withColumn("_orig", clean_text(column)), targets, ["_orig"])
 
 
 def remap_values(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:

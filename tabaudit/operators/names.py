@@ -191,7 +191,7 @@ def most_variants(df: DataFrame, naming: Naming, above: int = 4, k: int = 30, ex
     variants = cardinalities(usage, {"name_variants": naming.primary, "fallback_variants": fallback}, [code])
     most = F.greatest("name_variants", "fallback_variants")
     top = top_rows(variants.where(most > above), [most.desc(), code], k, rank="variant_rank")
-    uses = usage.join(top, code).groupBy(*top.columns, fallback).agg(*_weight(naming))
+    uses = usage.join(F.broadcast(top), code).groupBy(*top.columns, fallback).agg(*_weight(naming))
     commonest = summarize_lists(
         uses.dropna(subset=fallback), [code], fallback, "top_names", [F.desc("row_count"), fallback], examples
     )

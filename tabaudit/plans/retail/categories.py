@@ -26,6 +26,7 @@ from tabaudit.plans.retail.model import (
     SALES_KEYS,
     in_scope,
     scope_categories,
+    with_scope,
 )
 from tabaudit.plans.retail.wide_tables import row_total
 from tabaudit.sources.sinks import write_findings
@@ -148,8 +149,7 @@ def category_code_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each scope has exactly the two reporting channels, before amounts are split by them."""
     wide, scopes = _wide_and_scopes(spark, data_dir)
-    scoped = wide.join(scopes, "category", "left")
-    domain = check_domain(scoped, "channel", list(CHANNELS.values()), ["scope_name"], "wide_rows")
+    domain = check_domain(with_scope(wide, scopes), "channel", list(CHANNELS.values()), ["scope_name"], "wide_rows")
     return domain_verdicts(materialize(domain), ["scope_name"], "wide_rows", "scope_passes").select(
         "scope_name", "channel", "wide_rows", "row_share", "status", "scope_passes"
     )
@@ -166,7 +166,7 @@ def shared_name_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_grain_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per scope how many wide rows merge into one once a delivery drops channel and code."""
     wide, scopes = _wide_and_scopes(spark, data_dir)
-    keys = pre_aggregate(wide.join(scopes, "category", "left"), ["scope_name", "store_id", "category", "item_name"])
+    keys = pre_aggregate(with_scope(wide, scopes), ["scope_name", "store_id", "category", "item_name"])
     figures = named(
         wide_rows=F.sum("row_count"),
         delivery_keys=count_rows(),
@@ -190,6 +190,6 @@ def top_names_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each scope, or all of them together, fits on one worksheet, overall and per year."""
     wide, scopes = _wide_and_scopes(spark, data_dir)
-    rows = sku_rows(select_scope(wide, "category", scopes)).join(scopes, "category")
+    rows = with_scope(sku_rows(select_scope(wide, "category", scopes)), scopes)
     by_year = rows.withColumn("sales_year", F.substring("period", 1, 4).cast("int"))
     return capacity_report(by_year, ["scope_name", "sales_year"], DELIVERY_ROWS, "sku_rows")

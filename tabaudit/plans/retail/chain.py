@@ -26,6 +26,7 @@ from tabaudit.plans.retail.model import (
     SALES_KEYS,
     TITLE_OF,
     is_stray_channel,
+    with_scope,
 )
 from tabaudit.plans.stages import run_stage, signature
 from tabaudit.sources.inbox import WORKBOOK_PATTERN, latest_arrivals, matching_files
@@ -166,7 +167,7 @@ class RetailChain:
         aggregate = self._table("consolidate", consolidation.TABLE)
         is_split = F.col("scope_name").isin([scope for scope, spec in STANDING_ORDERS.items() if spec.split_channels])
         is_held = F.ifnull(is_split, F.lit(False)) & is_stray_channel() & self.hold_back_strays
-        rows = aggregate.join(self.scopes, "category", "left")
+        rows = with_scope(aggregate, self.scopes)
         write_table(rows.where(is_held).select(*aggregate.columns), f"{folder}/held_back.parquet")
         wide_tables.export_wide_table(rows.where(~is_held).select(*aggregate.columns), folder, self.periods)
 
@@ -189,7 +190,9 @@ class RetailChain:
             for name, table in stage.outputs().items()
         ]
         outputs = union_sources([self._spark.createDataFrame([], OUTPUT_SCHEMA).limit(0), *measured])
-        summary = self._spark.createDataFrame(outcomes, OUTCOME_SCHEMA).join(outputs, "stage", "left")
+        stages = self._spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+        in_order = F.array_position(F.lit([outcome.stage for outcome in outcomes]), F.col("stage"))
+        summary = stages.join(outputs, "stage", "left").orderBy(in_order, F.desc("row_count"))
         return write_findings({"summary": in_cents(summary, MEASURES)}, self.out_dir)["summary"]
 
 

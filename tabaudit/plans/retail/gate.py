@@ -1,8 +1,8 @@
 """The independent check that decides whether a delivered file may be sent.
 
-It starts again from the raw cells of the wide workbook and restates the expected layout itself. None of
-the reshaping, scoping or totalling code of the delivery builder is used, so a mistake there cannot
-cancel out here.
+It starts again from the raw cells of the wide workbook, and restates the layout, the scope filter and the
+channel split itself. It has only general-purpose helpers in common with the delivery builder, so a
+mistake there cannot cancel out here.
 """
 
 from dataclasses import dataclass
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import count_rows, total, totals
+from tabaudit.functions.aggregates import count_rows, tallies, tally, total, totals
 from tabaudit.functions.cells import cell_at, filled_width
 from tabaudit.functions.columns import all_of, any_of, first_match, named
 from tabaudit.functions.numbers import TOLERANCE, differs, exceeds, or_zero
@@ -57,9 +57,9 @@ class WideSource:
             sheet.where(F.col("row_no") > HEADER_ROW)
             .withColumn("category", text_or_empty(cell_at("cells", CATEGORY_COLUMN)))
             .withColumn("channel", text_or_empty(cell_at("cells", CHANNEL_COLUMN)))
-            .join(categories, "category", "left_semi")
         )
-        return cls(headers, attach(rows, headers, FILE, "inner"))
+        ordered = attach(rows, categories, ["category"], "left_semi")
+        return cls(headers, attach(ordered, headers, FILE, "inner"))
 
     def month_totals(self) -> DataFrame:
         """All nine amounts for every month of every header, 0 where there was no activity."""
@@ -164,12 +164,14 @@ class DeliveryCheck:
         return side_by_side(sides, [*MONTH, "measure"])
 
     def _own_faults(self) -> DataFrame:
-        rows = self.rows.join(self.categories.withColumn("listed", F.lit(True)), "category", "left")
-        counts = named(
-            row_count=count_rows(),
-            split_faults=F.count_if(any_of(differs(name, self._channel_sum(name)) for name in TOTALS)),
-            stray_category_rows=F.count_if(F.isnull("listed")),
+        unbalanced = any_of(differs(name, self._channel_sum(name)) for name in TOTALS)
+        rows = (
+            self.rows.groupBy(*FILE, "category")
+            .agg(*named(row_count=count_rows(), split_faults=F.count_if(unbalanced)))
+            .join(self.categories.withColumn("listed", F.lit(True)), "category", "left")
         )
+        strays = tally("row_count", F.isnull("listed"))
+        counts = [*tallies(["row_count", "split_faults"]), strays.alias("stray_category_rows")]
         order = self.order_faults().groupBy(*FILE).agg(count_rows().alias("order_faults"))
         faults = side_by_side([rows.groupBy(*FILE).agg(*counts), order], FILE).fillna(0)
         return faults.select(*FILE, "row_count", *OWN_FAULTS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabaudit.functions.aggregates import count_rows
+from tabaudit.operators.cleaning import select_scope
 from tabaudit.operators.joins import attach, side_by_side
 from tabaudit.operators.reconcile import require
 from tabaudit.plans.catalog import query
@@ -66,7 +67,7 @@ def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> DataFrame:
     replace_partitions(lines, f"{out_dir}/{TABLE}", units)
 
     table = _read_units(files.sparkSession, out_dir)
-    stored = table.join(units, "unit", "left_semi")
+    stored = select_scope(table, "unit", units)
     counts = [pending, _rows_per_file(lines, "rows_read"), _rows_per_file(stored, "rows_stored")]
     reports = {
         "row_counts": side_by_side(counts, ["file_path"])

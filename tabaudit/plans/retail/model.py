@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabaudit.functions.dates import periods_between
 from tabaudit.operators.cleaning import select_scope
+from tabaudit.operators.joins import attach
 from tabaudit.operators.names import Naming
 
 # The titles of a detail export, in the till system's order, and the column that each one fills.
@@ -58,6 +59,11 @@ def in_scope(df: DataFrame, scopes: DataFrame, scope: str) -> DataFrame:
     return select_scope(df, "category", scope_categories(scopes, scope))
 
 
+def with_scope(df: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Add the ``scope_name`` of each row's category; null if nobody ordered it."""
+    return attach(df, scopes, ["category"])
+
+
 def in_calendar(periods: Sequence[str]) -> Column:
     """True for a row of one of the periods; false, never null, for any other."""
     return F.ifnull(F.col("period").isin(*periods), F.lit(False))

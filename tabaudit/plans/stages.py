@@ -1,6 +1,7 @@
 """Resuming long jobs: a stage is skipped if it has finished with the same inputs and options."""
 
 import hashlib
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tabaudit.sources import storage
 FINISHED_MARKER = "_FINISHED"
 RAN, SKIPPED = "ran", "skipped"
 
+log = logging.getLogger(__name__)
+
 
 def signature(options: object, *inputs: DataFrame) -> str:
     """A digest of the options and of tables that describe the input, such as file listings and lookups."""
@@ -29,7 +32,9 @@ def run_stage(spark: SparkSession, folder: str, inputs: str, work: Callable[[],
     """Do ``work`` unless ``folder`` was finished under the signature ``inputs``; say which happened."""
     marker = f"{folder}/{FINISHED_MARKER}"
     if storage.read_marker(spark, marker) == inputs:
+        log.info("%s is up to date", folder)
         return SKIPPED
+    log.info("building %s", folder)
     # Blanked first, so that a half-rewritten folder never passes for the result of its earlier inputs.
     storage.write_marker(spark, marker, "")
     work()

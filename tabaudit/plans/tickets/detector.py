@@ -13,7 +13,7 @@ from tabaudit.operators.aggregation import decision_summary, value_counts
 from tabaudit.operators.cleaning import apply_to, clean_columns, in_cents
 from tabaudit.operators.duplicates import group_provenance, sample_groups
 from tabaudit.operators.headers import read_named_sheets
-from tabaudit.operators.joins import side_by_side, with_group_total
+from tabaudit.operators.joins import attach, side_by_side, with_group_total
 from tabaudit.operators.ranking import number_rows
 from tabaudit.operators.reconcile import amount_discrepancy, flag_coverage, reconcile_row_counts
 from tabaudit.plans.catalog import publish, query
@@ -132,8 +132,8 @@ def issue_summary(data: TicketData) -> DataFrame:
     columns = {"issue_type": ["Issue_Type"], "details": ["Details"], "source_file": ["Source_File"]}
     rows = read_named_sheets(data.findings(), SHEET, "validation", columns).where(has_value("cells"))
     issues = apply_to(rows, columns, or_empty).select(*SHEET, "row_no", *columns)
-    numbered = number_rows(issues, [*columns, "row_no"], SHEET).withColumn("one", F.lit(1))
-    counted = with_group_total(numbered, "one", [*SHEET, "issue_type"], "type_count")
+    numbered, kind = number_rows(issues, [*columns, "row_no"], SHEET), [*SHEET, "issue_type"]
+    counted = attach(numbered, issues.groupBy(*kind).agg(count_rows().alias("type_count")), kind)
     return counted.select(*issues.columns, "type_count", "line_no")
 
 

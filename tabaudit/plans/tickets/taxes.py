@@ -104,10 +104,11 @@ def rate_matches(outliers: DataFrame) -> DataFrame:
 
 def tax_outliers(data: TicketData, outliers: DataFrame) -> Reports:
     """Per file with outliers: how many, and how their ratios and declared amounts cluster."""
+    ratios = outlier_ratios(outliers, FILE, "ratio", "row_no")
     parts = [
         data.data_rows().groupBy(*FILE).agg(*named(row_count=count_rows())),
         outliers.groupBy(*FILE).agg(*named(outliers=count_rows())),
-        ratios := outlier_ratios(outliers, FILE, "ratio", "row_no"),
+        ratios,
     ]
     files = side_by_side(parts, FILE).where("outliers > 0").fillna(0, ["ratios", "buckets", "top_bucket_rows"])
     return {

@@ -22,6 +22,7 @@ def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
     Paths are relative to ``root`` and the id is the modification time, so saving a file again resends it.
     Spark passes over files of length 0 and names that start with ``_`` or ``.``.
     """
+    storage.require_listable(spark, root)
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     prefix = storage.qualified(spark, root).rstrip("/") + "/"
     return files.load(root).select(

@@ -1,9 +1,12 @@
 """File metadata and small marker files, on whatever file system the session can reach."""
 
+import os
 import posixpath
 
 from pyspark.sql import SparkSession
 
+from tabaudit.errors import CheckFailed
+
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path. PySpark has no public file API."""
@@ -35,6 +38,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def require_listable(spark: SparkSession, path: str) -> None:
+    """Fail if a local folder has names that Java, started without a UTF-8 locale, would silently leave out."""
+    scheme, _, local_path = qualified(spark, path).partition(":")
+    if scheme != "file" or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8":
+        return
+    if any(not name.isascii() for _, folders, files in os.walk(local_path) for name in folders + files):
+        raise CheckFailed(f"{path} has non-ASCII names; run Spark under a UTF-8 locale such as LC_ALL=C.UTF-8")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a marker file, or None if there is none."""
     file_system, location = _locate(spark, path)

@@ -1,5 +1,6 @@
 """Shared storage for intermediate results, so that losing an executor never loses work."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from tabaudit.errors import LayoutError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RUNS_SETTING = "spark.tabaudit.runsDir"
 CONCURRENT_ACTIONS = 6
 
 Result = TypeVar("Result")
@@ -45,7 +47,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder in shared storage, for the outputs of a job that was given no destination."""
-    return f"{shared_folder(spark)}/tabaudit/{label}-{uuid.uuid4().hex}"
+    runs = spark.conf.get(RUNS_SETTING, None) or f"{shared_folder(spark)}/tabaudit"
+    folder = f"{runs}/{label}-{uuid.uuid4().hex}"
+    logging.getLogger(__name__).info("writing to %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -61,12 +66,18 @@ def materialize_measured(df: DataFrame, metric: Column) -> tuple[DataFrame, Any]
     return stored, observation.get["metric"]
 
 
+def values_if_few(df: DataFrame, column: str, limit: int) -> list | None:
+    """The distinct values of a column in ascending order, or None if there are more than ``limit``."""
+    rows = df.select(column).distinct().orderBy(column).limit(limit + 1).collect()
+    return [row[0] for row in rows] if len(rows) <= limit else None
+
+
 def few_values(df: DataFrame, column: str, limit: int) -> list:
     """The distinct values of a column that shapes a plan, such as months. Fails rather than cut them off."""
-    rows = df.select(column).distinct().orderBy(column).limit(limit + 1).collect()
-    if len(rows) > limit:
+    values = values_if_few(df, column, limit)
+    if values is None:
         raise LayoutError(f"{column} has more than {limit} distinct values")
-    return [row[0] for row in rows]
+    return values
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -9,7 +9,7 @@ from tests.support import bag, report, sales_workbook, sheet_xml, workbook, writ
 
 @pytest.fixture
 def run(spark):
-    return lambda *words: main(list(map(str, words)), spark)
+    return lambda *words: main(list(map(str, words)), spark.newSession())
 
 
 def test_every_query_is_listed_with_its_purpose(run, capsys):
@@ -18,6 +18,13 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
     assert list(purposes) == list(all_queries()) and "None" not in purposes.values()
 
 
+def test_a_named_query_is_stored_together_with_its_reports(spark, run, odd_tables, tmp_path):
+    assert run("query", "tax_amount_audit", "--data", odd_tables, "--out", tmp_path) == 0
+    (reports,) = tmp_path.glob("tax_amounts-*")
+    assert spark.read.parquet(f"{tmp_path}/tax_amount_audit.parquet").count() == len(report(f"{reports}/amounts"))
+    assert report(f"{reports}/currencies")
+
+
 def test_a_folder_of_sales_workbooks_becomes_a_wide_table(spark, run, tmp_path, out):
     inbox, lookup = tmp_path / "inbox", tmp_path / "channels.csv"
     inbox.mkdir()
@@ -64,3 +71,9 @@ def test_the_delivery_check_fails_on_a_mismatch_but_only_warns_of_odd_rows(run,
 def test_name_history_can_be_narrowed_to_codes(run, odd_tables, out):
     assert run("name-history", "--data", odd_tables, "--codes", "001", "a", "--out", out) == 0
     assert {row["item_code"] for row in report(f"{out}/name_history")} == {"001", "a"}
+
+
+@pytest.mark.parametrize("words", ["deliver --row-cap 0", "export-wide --months 1 2", "consolidate --keys period"])
+def test_bad_options_are_rejected_before_any_work(run, out, words):
+    with pytest.raises(SystemExit):
+        run(*words.split(), "--out", out)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabaudit.errors import CheckFailed, LayoutError
-from tabaudit.operators import joins, ordering, ranking, reconcile, reshape
+from tabaudit.operators import cleaning, joins, ordering, ranking, reconcile, reshape
 from tabaudit.operators.components import connected_components
 from tabaudit.operators.coverage import check_domain
 from tabaudit.operators.duplicates import grain_anomalies
@@ -45,6 +45,13 @@ def test_a_hot_key_is_joined_by_several_tasks(strained, skewed):
     assert len([task for key, task in tasks if key == "hot"]) > 3
 
 
+@pytest.mark.parametrize("listed", [0, 3, cleaning.FILTER_VALUES + 1])
+def test_a_scope_of_any_length_keeps_its_rows_once(strained, listed):
+    allowed = frame(strained, "id bigint", [(None,), *[(2 * number,) for number in range(listed)]] * 2)
+    rows = frame(strained, "id bigint", [(None,), *[(number,) for number in range(500)]])
+    assert bag(cleaning.select_scope(rows, "id", allowed)) == Counter((2 * number,) for number in range(listed))
+
+
 def test_rows_are_numbered_within_groups_across_partitions(skewed):
     numbered = ranking.number_rows(skewed, [F.desc("value"), "position"], ["key"], size="size")
     assert bag(numbered, "position", "line_no", "size") == Counter(

@@ -57,6 +57,7 @@ def test_unpivoting_needs_no_shuffle(named_plan):
 def test_scans_are_pruned_and_filtered(named_plan):
     assert "ReadSchema: struct<period:string>" in named_plan("date_dimension")
     assert re.search(r"PushedFilters: .*EqualTo\(dataset,detail\).*\(row_no,10\)", named_plan("detail_header_match"))
+    assert "PushedFilters: [In(category" in named_plan("delivery_part_plan")
 
 
 def test_the_header_audit_reads_no_data_rows(spark, small_tables):

@@ -161,6 +161,15 @@ def test_a_folder_tree_is_listed_with_relative_paths(spark, tmp_path):
     assert bag(listed, "folder", "file_name", "size_bytes", "selected") == Counter(expected)
 
 
+def test_a_folder_with_a_chinese_name_is_read_or_refused_but_never_missed(spark, tmp_path):
+    (tmp_path / "新店").mkdir()
+    (tmp_path / "新店" / "a.xlsx").write_bytes(b"123")
+    try:
+        assert bag(read_folder(spark, str(tmp_path)), "file_path") == {("新店/a.xlsx",): 1}
+    except CheckFailed as refusal:
+        assert "UTF-8 locale" in str(refusal)
+
+
 def test_ordered_csv_keeps_order_and_awkward_text_across_files(strained, out):
     rows = [(f"{number:03d}", text) for number, text in enumerate([' a "b",\nc ', "\\", "😀", "#x"] * 10)]
     table = frame(strained, "id string, name string", rows[::-1])
