@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame, left: str, right: str, chunk_edges: i
     """``(node, component)``, the component being named by its least node. Least nodes have no row."""
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
     while True:
-        links = materialize(_contract_chunks(links.where("node != parent"), chunk_edges))
+        links = materialize(_collapse_chunks(links.where("node != parent"), chunk_edges))
         if _is_star_forest(links):
             return links.distinct().withColumnRenamed("parent", "component")
         links = _small_star(materialize(_large_star(links)))
@@ -51,7 +51,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return claims.groupBy("member").agg(varies("parent").alias("open")).where("open").isEmpty()
 
 
-def _contract_chunks(links: DataFrame, chunk_edges: int) -> DataFrame:
+def _collapse_chunks(links: DataFrame, chunk_edges: int) -> DataFrame:
     """Replace each bounded chunk of edges by stars with the same connections, which saves most passes."""
 
     def stars(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
@@ -67,7 +67,7 @@ def _contract_chunks(links: DataFrame, chunk_edges: int) -> DataFrame:
         children = np.flatnonzero(roots != np.arange(len(nodes)))
         return pa.table([nodes.take(children), nodes.take(roots[children])], schema=table.schema).to_batches()
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             for start in range(0, len(batch), chunk_edges):
@@ -79,4 +79,5 @@ def _contract_chunks(links: DataFrame, chunk_edges: int) -> DataFrame:
         if chunk:
             yield from stars(chunk)
 
-    return links.hint("rebalance", "parent").mapInArrow(contract, links.schema)
+    # Ranges keep neighbouring numbers together, which tend to be linked, and still split up a hub.
+    return links.repartitionByRange("parent", "node").mapInArrow(collapse, links.schema)

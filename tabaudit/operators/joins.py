@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tally
 from tabaudit.functions.columns import quoted
-from tabaudit.workspace import materialize, materialize_measured
+from tabaudit.workspace import materialize_measured
 
 BROADCAST_BYTES_SETTING, BROADCAST_BYTES = "spark.tabaudit.broadcastBytes", 64 << 20
 ROWS_PER_TASK_SETTING, ROWS_PER_TASK = "spark.tabaudit.rowsPerTask", 2_000_000
 
-# Any key beyond this many holds under a ten-thousandth of the rows, and is joined without salt.
-SALTED_KEYS = 10_000
+# The most keys that bypass the shuffle. Any other key holds under a thousandth of the rows.
+HOT_KEYS = 1000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,27 +25,30 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a lookup of unknown size, such as one row per file or product code.
+    """Join many rows to a lookup of unknown size that has one row per key, such as per file or product code.
 
     The lookup is computed and measured first. Within ``spark.tabaudit.broadcastBytes`` it is broadcast and
-    the rows are not shuffled. Beyond that, frequent keys are salted over as many tasks as they need.
-    The salt is a hash of the row, so ``rows`` should be pre-aggregated or carry a position.
+    no row is shuffled. Beyond that, only the entries of keys with more than ``spark.tabaudit.rowsPerTask``
+    rows are broadcast, and the other rows, which now spread evenly, take a shuffle join.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(lookup.columns)
     lookup, size = materialize_measured(lookup, tally(row_bytes))
     if size <= _setting(rows, BROADCAST_BYTES_SETTING, BROADCAST_BYTES):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    tasks_needed = F.ceil(count_rows() / _setting(rows, ROWS_PER_TASK_SETTING, ROWS_PER_TASK))
-    frequent = rows.groupBy(*keys).agg(tasks_needed.alias("_ways")).where("_ways > 1")
-    hot = F.broadcast(materialize(frequent.orderBy(F.desc("_ways")).limit(SALTED_KEYS)))
-    ways = F.ifnull("_ways", F.lit(1))
-    salted = join_on(rows, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
-    copies = join_on(lookup, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join_on(salted.drop("_ways"), copies.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+    return _join_hot_keys_apart(rows, lookup, keys, how)
+
+
+def _join_hot_keys_apart(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(count_rows().alias("_hot"))
+    frequent = sizes.where(F.col("_hot") > _setting(rows, ROWS_PER_TASK_SETTING, ROWS_PER_TASK))
+    hot_keys, found = materialize_measured(frequent.orderBy(F.desc("_hot")).limit(HOT_KEYS), count_rows())
+    if not found:
+        return join_on(rows, lookup, keys, how)
+    marked = join_on(rows, F.broadcast(hot_keys), keys, "left")
+    hot_entries = join_on(lookup, F.broadcast(hot_keys), keys, "left_semi")
+    hot = join_on(marked.where("_hot IS NOT NULL"), F.broadcast(hot_entries), keys, how)
+    others = join_on(marked.where("_hot IS NULL"), lookup, keys, how)
+    return hot.unionByName(others).drop("_hot")
 
 
 def _setting(df: DataFrame, name: str, default: int) -> int:

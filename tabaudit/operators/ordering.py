@@ -13,7 +13,7 @@ from tabaudit.functions.columns import first_match, named
 from tabaudit.operators.joins import attach
 from tabaudit.workspace import materialize
 
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 8192
 
 
 def _block(position: str, block_rows: int) -> Column:

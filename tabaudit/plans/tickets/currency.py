@@ -36,7 +36,8 @@ OFFICE_PRIOR_ROWS = 10
 
 def _fit_rates(training: DataFrame) -> DataFrame:
     """Per currency, its ``prior`` and the ``centre`` and ``spread`` of its log ratio, from quartiles."""
-    quartiles = F.percentile_approx("log_ratio", [0.25, 0.5, 0.75])
+    # At three decimals a logarithm has few distinct values, so exact quartiles need little memory.
+    quartiles = F.percentile(F.rint(F.col("log_ratio") * 1000) / 1000, [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / 1.5, F.lit(MIN_SPREAD))
     rates = training.groupBy("currency").agg(*named(rows=count_rows(), centre=quartiles[1], spread=spread))
     rates, currencies = materialize_measured(rates, count_rows())

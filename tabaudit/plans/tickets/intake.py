@@ -111,9 +111,9 @@ def profile_raw_columns(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
         .agg(count_rows().alias("row_count"))
     )
     renames = dictionary.where(F.col("standard_name").isin(*SENSITIVE_COLUMNS))
-    aliases = renames.select(F.lower("raw_header").alias("alias")).distinct()
-    is_sensitive = F.lower("header").isin(*SENSITIVE_HEADERS) | F.isnotnull("alias")
-    flagged = counts.join(aliases, F.lower("header") == F.col("alias"), "left").withColumn("is_sensitive", is_sensitive)
+    aliases = renames.select(*named(lowered=F.lower("raw_header"), renamed=F.lit(True))).distinct()
+    looked_up = attach(counts.withColumn("lowered", F.lower("header")), aliases, ["lowered"])
+    flagged = looked_up.withColumn("is_sensitive", F.col("lowered").isin(*SENSITIVE_HEADERS) | F.isnotnull("renamed"))
     return profile_values(flagged, [*column, "is_sensitive"], F.col("is_sensitive"))
 
 

@@ -36,14 +36,12 @@ def detection_holes(data: TicketData) -> Reports:
     the set without the flight, flags separate departures.
     """
     folder = ["folder"]
-    needed = ["row_no", "tkt_num", "tkt_set_num", "flight_no", "flight_date"]
-    records = data.records().select(*FILE, *needed, has_data(TICKET_COLUMNS).alias("has_data"))
-    rows = with_match_keys(data.with_column_flags(records, ["coupon_number"]))
+    rows = with_match_keys(data.with_column_flags(data.records(), ["coupon_number"]))
     coupon = F.col("has_coupon_number")
     plain = rows.where(~coupon).withColumn("flight", clean_text("flight_no"))
     ticketed = rows.where(clean_text("tkt_num").isNotNull())
     parts = [
-        rows.where("has_data")
+        rows.where(has_data(TICKET_COLUMNS))
         .groupBy(*folder)
         .agg(*named(coupon_rows=F.count_if(coupon), plain_rows=F.count_if(~coupon))),
         key_ambiguity(rows, ["ticket_key"], ["has_coupon_number"], folder, "tickets", "split_tickets").drop("tickets"),
@@ -58,8 +56,7 @@ def detection_holes(data: TicketData) -> Reports:
 
 def folder_overlap(data: TicketData) -> DataFrame:
     """Per pair of folders, the tickets in both, by whether they are for the same departure, day or route."""
-    records = data.records().select("folder", "row_no", "tkt_num", "tkt_set_num", "flight_no", "flight_date", *ROUTE)
-    rows = clean_columns(with_match_keys(records), ROUTE)
+    rows = clean_columns(with_match_keys(data.records()), ROUTE)
     pairs = classify_overlap(rows, "folder", "ticket_key", "flight", "flight_day", ROUTE)
     sizes = cardinalities(rows, {"tickets": "ticket_key"}, ["folder"])
     return with_both_sides(pairs, sizes, "folder").select(
@@ -70,8 +67,7 @@ def folder_overlap(data: TicketData) -> DataFrame:
 def system_overlap(data: TicketData, old: Sequence[str] = OLD_SYSTEM, new: Sequence[str] = NEW_SYSTEM) -> DataFrame:
     """The tickets that two sides, each given by fragments of file names, have in common, by class."""
     records = data.records().where(contains_any("source_file", [*old, *new]))
-    is_old = contains_any("source_file", old).alias("is_old")
-    rows = with_match_keys(records).select(is_old, "row_no", "ticket_key", "flight", "flight_day")
+    rows = with_match_keys(records).withColumn("is_old", contains_any("source_file", old))
     return (
         classify_overlap(rows, "is_old", "ticket_key", "flight", "flight_day")
         .agg(*tallies(["shared", *OVERLAP_CLASSES]))
@@ -88,8 +84,7 @@ def set_classes(data: TicketData) -> DataFrame:
 
 def gap_histogram(data: TicketData) -> DataFrame:
     """Rows per folder and whole days since the inbound flight; scheduled days where a file has them."""
-    columns = ["gap_scheduled", "gap_flown"]
-    rows = data.with_column_flags(data.records().select(*FILE, "row_no", *columns), columns)
+    rows = data.with_column_flags(data.records(), ["gap_scheduled", "gap_flown"])
     cell = F.when(F.col("has_gap_scheduled"), F.col("gap_scheduled")).when(F.col("has_gap_flown"), F.col("gap_flown"))
     gap, (low, high) = F.col("gap"), GAP_RANGE
     gaps = rows.withColumn("gap", to_number(cell)).where((gap > low) & (gap < high))

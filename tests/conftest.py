@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # Any join that ends up without a condition fails the test that runs it.
     "spark.sql.crossJoin.enabled": "false",
+    # Lets a test make sorts spill, as they would on large data.
+    "spark.shuffle.spill.numElementsForceSpillThreshold": "50000",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     # On tiny inputs the optimising JIT compiler costs more CPU than all the queries together.
@@ -42,7 +44,7 @@ def odd_tables(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained(spark):
-    """A session that behaves as on large data: nothing is broadcast, keys are salted, partitions stay apart."""
+    """A session that acts as on large data: lookups count as big, keys as hot, and partitions stay apart."""
     session = spark.newSession()
     session.conf.set("spark.tabaudit.broadcastBytes", "-1")
     session.conf.set("spark.tabaudit.rowsPerTask", "20")

@@ -15,6 +15,8 @@ from tabaudit.operators.duplicates import grain_anomalies
 from tabaudit.operators.quality import blank_key_impact
 from tests.support import bag, frame
 
+SKEWED_SCHEMA = "key string, position bigint, value bigint"
+
 
 def skewed_rows(count=300):
     """``(key, position, value)`` with half of the rows under one key, and a null key."""
@@ -28,21 +30,24 @@ def groups_of(rows):
 
 @pytest.fixture
 def skewed(strained):
-    return frame(strained, "key string, position bigint, value bigint", skewed_rows())
+    return frame(strained, SKEWED_SCHEMA, skewed_rows())
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(strained, skewed, how):
-    labels = {"hot": "H", None: "N", "unused": "U"}
-    joined = joins.attach(skewed, frame(strained, "key string, label string", list(labels.items())), ["key"], how)
-    kept = [row for row in skewed_rows() if how == "left" or (row[0] in labels) != (how == "left_anti")]
+def test_joining_hot_keys_apart_gives_the_rows_of_a_plain_join(strained, how):
+    labels = {"hot": "H", None: "N", "rare": "R", "unused": "U"}
+    rows = [*skewed_rows(), ("rare", 1, 1), ("rare and unlisted", 2, 2)]
+    lookup = frame(strained, "key string, label string", list(labels.items()))
+    joined = joins.attach(frame(strained, SKEWED_SCHEMA, rows), lookup, ["key"], how)
+    kept = [row for row in rows if how == "left" or (row[0] in labels) != (how == "left_anti")]
     assert bag(joined) == Counter((*row, labels.get(row[0])) if how in ("left", "inner") else row for row in kept)
 
 
-def test_a_hot_key_is_joined_by_several_tasks(strained, skewed):
-    joined = joins.attach(skewed, frame(strained, "key string, label string", [("hot", "H")]), ["key"])
-    tasks = bag(joined.select("key", F.spark_partition_id()))
-    assert len([task for key, task in tasks if key == "hot"]) > 3
+def test_many_copies_of_one_row_are_joined_by_several_tasks(strained):
+    rows = strained.range(600, numPartitions=6).selectExpr("if(id % 2 = 0, -1, id) AS key")
+    joined = joins.attach(rows, strained.range(-1, 600).selectExpr("id AS key", "-id AS label"), ["key"])
+    tasks = bag(joined.select("label", F.spark_partition_id()))
+    assert [copies for (label, _), copies in tasks.items() if label == 1] == [50] * 6
 
 
 @pytest.mark.parametrize("listed", [0, 3, cleaning.FILTER_VALUES + 1])

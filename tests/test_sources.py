@@ -213,3 +213,10 @@ def test_values_that_shape_a_plan_are_never_cut_off(spark):
     assert workspace.few_values(spark.range(3), "id", 3) == [0, 1, 2]
     with pytest.raises(LayoutError):
         workspace.few_values(spark.range(4), "id", 3)
+
+
+def test_parts_stay_in_order_when_sorting_spills(spark, out):
+    rows = spark.range(1, 400_001).selectExpr("if(id > 0, 'only', NULL) AS part", "id AS line")
+    sinks.write_parts(rows, out, "part", "line", ["line"], row_cap=10**6)
+    (written,) = csv_files(out).values()
+    assert all(int(line) == number for number, (line,) in enumerate(written[1:], 1))
