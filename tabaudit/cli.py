@@ -278,7 +278,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     if args.run is None:
         for name, function in all_queries().items():
-            print(f"{name}: {inspect.getdoc(function)}")
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return 0
     logging.basicConfig(format="tabaudit: %(message)s")
     logging.getLogger("tabaudit").setLevel(logging.INFO)

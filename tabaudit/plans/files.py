@@ -90,34 +90,53 @@ def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the workbooks to be read, without lock files and earlier outputs, and mark a selection."""
+    """Preview what an ingest would open, without parsing anything.
+
+    One row per workbook path, as of its last arrival. Lock files and the detector's own outputs are not input,
+    so they are omitted.
+    """
     return list_sources(load(spark, data_dir, "inbox_files"), include=INVENTORY_FRAGMENTS, exclude=EARLIER_OUTPUTS)
 
 
 @query
 def workbook_cell_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack every workbook that ever arrived into cells, going on past the broken ones."""
+    """Expose exactly what every workbook stores, for tracing a value back to its cell.
+
+    One row per filled cell of every arrival, superseded ones included. A damaged file is a single
+    ``unreadable`` row, and a report gives the reason.
+    """
     workbooks = matching_files(load(spark, data_dir, "inbox_files"))
     return workbook_cells(report_unreadable(read_workbooks(workbooks), run_folder(spark, "workbook_cells")))
 
 
 @query
 def delimited_file_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every CSV file into fields, choosing the encoding per file."""
+    """Make CSV files from Chinese and Western systems readable side by side.
+
+    One row per field, headers included, with the encoding that its file turned out to have. Files that fit no
+    encoding go to a report.
+    """
     records = read_delimited(_csv_files(spark, data_dir), FALLBACK_ENCODINGS)
     return delimited_fields(report_unreadable(records, run_folder(spark, "delimited_fields")))
 
 
 @query
 def lookup_file_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the latest version of each two-column lookup file, exposing entries that contradict each other."""
+    """Vet the two-column lookup files of the inbox before anything is joined to them.
+
+    One row per file and source value, as of the file's last arrival. A value with contradicting targets is
+    marked and maps to null.
+    """
     files = _csv_files(spark, data_dir).where(F.col("file_path").startswith(LOOKUP_FOLDER))
     return load_mapping(_lookup_pairs(read_delimited(_current(files), FALLBACK_ENCODINGS)), by=["file_path"])
 
 
 @query
 def sheet_head_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first rows of every sheet as text, and say which sheets go on."""
+    """Let a person skim unfamiliar sheets as plain text.
+
+    One row for each of a sheet's first 3,000 rows; ``truncated`` says that more follow.
+    """
     sheet = ["dataset", "source_file", "sheet_no"]
     head = head_per_source(load(spark, data_dir, "sheet_rows"), sheet, "row_no", PREVIEW_ROWS)
     row_text = F.array_join(filled_cells("cells"), LIST_SEPARATOR)

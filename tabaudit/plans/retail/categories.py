@@ -111,26 +111,40 @@ def assess_categories(wide: DataFrame, scopes: DataFrame, out_dir: str) -> DataF
 
 @query
 def category_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every category as it would be delivered: rows, months covered and suspicious amounts."""
+    """Preview how each category would look in a delivery, before it is ordered.
+
+    One row per category with sales, counting delivery rows, covered months and odd amounts. Totals are
+    reconciled with the wide columns.
+    """
     return assess_categories(*_wide_and_scopes(spark, data_dir), run_folder(spark, "categories"))
 
 
 @query
 def wide_category_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size every category of the wide table across all months."""
+    """Give a quick overview of the categories, without unpivoting.
+
+    One row per label exactly as it is spelt, with its wide rows, distinct keys and all-time totals.
+    """
     return in_cents(wide_inventory(load(spark, data_dir, "wide_monthly")), MEASURES)
 
 
 @query
 def merchandise_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the merchandise delivery's rows per month, marking the empty months and the five thinnest."""
+    """Reveal holes and suspiciously quiet months in the merchandise delivery.
+
+    One row per month of the wide table, marked as missing, one of the five thinnest, or present.
+    """
     wide, scopes = _wide_and_scopes(spark, data_dir)
     return calendar_coverage(sku_rows(in_scope(wide, scopes, MERCHANDISE)), "period", wide_periods(wide, MEASURES))
 
 
 @query
 def wanted_category_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the ordered merchandise categories to the data's labels, catching look-alikes and omissions."""
+    """Keep a misspelt or forgotten category from dropping out of the merchandise order unnoticed.
+
+    One row per ordered category, as exact, near or missing, and one per unordered label that sounds like
+    merchandise.
+    """
     wide, scopes = _wide_and_scopes(spark, data_dir)
     wanted, done = scope_categories(scopes, MERCHANDISE), scope_categories(scopes, BEVERAGES)
     return match_wanted(materialize(_labels(wide)), "category", "wide_rows", wanted, done, MERCHANDISE_HINTS)
@@ -138,7 +152,10 @@ def wanted_category_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def category_code_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the categories by leading code, flagging codes inside the ordered range that were not ordered."""
+    """Use the numbering of categories to find ones that the merchandise order skips.
+
+    One row per label that starts with digits. A ``gap`` lies between ordered codes, compared as text.
+    """
     wide, scopes = _wide_and_scopes(spark, data_dir)
     wanted, done = scope_categories(scopes, MERCHANDISE), scope_categories(scopes, BEVERAGES)
     codes = code_range_gaps(_labels(wide), "category", wanted, done)
@@ -147,7 +164,10 @@ def category_code_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def channel_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each scope has exactly the two reporting channels, before amounts are split by them."""
+    """Tell in advance whether a scope's amounts can be split into dine-in and delivery.
+
+    One row per scope and channel that is seen or expected. Unordered categories form the null scope.
+    """
     wide, scopes = _wide_and_scopes(spark, data_dir)
     domain = check_domain(with_scope(wide, scopes), "channel", list(CHANNELS.values()), ["scope_name"], "wide_rows")
     return domain_verdicts(materialize(domain), ["scope_name"], "wide_rows", "scope_passes").select(
@@ -157,14 +177,20 @@ def channel_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def shared_name_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the names that cover several codes in a category, which a delivery without codes merges."""
+    """Warn of different products that a delivery, having no codes, will show as one.
+
+    One row per category and name that has several codes.
+    """
     wide = load(spark, data_dir, "wide_monthly")
     return grain_collapse(wide, ["category", "item_name"], "item_code", "store_id", "wide_rows")
 
 
 @query
 def delivery_grain_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per scope how many wide rows merge into one once a delivery drops channel and code."""
+    """Tell how much detail a delivery gives up by dropping channel and code.
+
+    One row per scope, with its wide rows and the delivery keys that they merge into.
+    """
     wide, scopes = _wide_and_scopes(spark, data_dir)
     keys = pre_aggregate(with_scope(wide, scopes), ["scope_name", "store_id", "category", "item_name"])
     figures = named(
@@ -178,7 +204,10 @@ def delivery_grain_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def top_names_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each category's five best-selling names by quantity, and one row for all the others."""
+    """Show what a category really contains, since its label may mislead.
+
+    Up to five rows per category for the names with the largest quantity, and a sixth that totals the rest.
+    """
     keys = ["category", "item_name"]
     sold = to_long(load(spark, data_dir, "wide_monthly"), keys, MEASURES).groupBy(*keys).agg(*totals(["qty"]))
     names = materialize(in_cents(sold, ["qty"]))
@@ -188,7 +217,10 @@ def top_names_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def delivery_capacity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each scope, or all of them together, fits on one worksheet, overall and per year."""
+    """Decide whether a delivery has to be split, and whether splitting by year would do.
+
+    One row per scope and year, with subtotals where either is null, and the worksheet rows left over.
+    """
     wide, scopes = _wide_and_scopes(spark, data_dir)
     rows = with_scope(sku_rows(select_scope(wide, "category", scopes)), scopes)
     by_year = rows.withColumn("sales_year", F.substring("period", 1, 4).cast("int"))

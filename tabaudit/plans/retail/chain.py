@@ -198,7 +198,11 @@ class RetailChain:
 
 @query
 def workbooks_to_checked_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the retail chain from the inbox to both checked deliveries, and follow the totals through it."""
+    """Take the inbox all the way to two verified deliveries.
+
+    One row per stage and stored output, with its status and totals, so that every sale can be followed through
+    the chain.
+    """
     tables = Tables(spark, data_dir)
     arrivals, scopes = tables.read("inbox_files"), tables.read("category_scopes")
     mapping = consolidation.read_channel_mapping(spark, data_dir)

@@ -98,14 +98,22 @@ def run_consolidation(
 
 @query
 def consolidate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales by store, merged channel, category, product and month, and prove that none was lost."""
+    """Produce the monthly sales table that the other retail outputs start from.
+
+    One row per store, reporting channel, category, code and month, under the code's one clean name. The job
+    fails unless the stored totals equal the source's.
+    """
     detail, mapping = load(spark, data_dir, "pos_detail"), read_channel_mapping(spark, data_dir)
     return in_cents(run_consolidation(detail, run_folder(spark, "consolidation"), mapping), MEASURES)
 
 
 @query
 def consolidate_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales by code after dropping lines that were exported twice, and show what that removed."""
+    """Produce monthly sales per code on the assumption that identical lines are export errors.
+
+    One row per store, till channel, code and month; ``removed_rows`` and ``removed_net`` show what the
+    assumption costs.
+    """
     detail, out_dir = load(spark, data_dir, "pos_detail"), run_folder(spark, "consolidation")
     stored = run_consolidation(detail, out_dir, keys=CODE_KEYS, deduplicate=True)
     return in_cents(stored, [*MEASURES, "removed_net"])
@@ -113,12 +121,19 @@ def consolidate_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def channel_map_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the hand-kept channel lookup to one row per till channel, and expose its conflicts."""
+    """Show the channel lookup as the jobs will apply it.
+
+    One row per till channel, null standing for a blank one. A channel with contradicting targets is marked and
+    left unmapped.
+    """
     return read_channel_mapping(spark, data_dir)
 
 
 @query
 def channel_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the rows and money that the channel lookup merges, and those of each channel that it misses."""
+    """Tell whether the channel lookup is complete enough to use.
+
+    One row per reporting channel that receives sales, and one per till channel that the lookup leaves as it is.
+    """
     detail, mapping = load(spark, data_dir, "pos_detail"), read_channel_mapping(spark, data_dir)
     return in_cents(mapping_coverage(detail, "channel", mapping, "net"), ["net"])

@@ -206,25 +206,39 @@ def _standing_order(spark: SparkSession, data_dir: str, scope: str) -> DataFrame
 
 @query
 def sku_monthly_beverages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the beverage delivery with dine-in and delivery columns, in pieces that each fit a worksheet."""
+    """Fill the standing order for beverages: CSV pieces that each fit a worksheet, with channel columns.
+
+    Returns one numbered row per month, store, category and name, even if a failed check kept the files from
+    being written.
+    """
     return _standing_order(spark, data_dir, BEVERAGES)
 
 
 @query
 def sku_monthly_merchandise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the merchandise delivery, all channels together, as ordered CSV."""
+    """Fill the standing order for merchandise: sorted CSV with all channels together.
+
+    Returns one numbered row per month, store, category and name.
+    """
     return _standing_order(spark, data_dir, MERCHANDISE)
 
 
 @query
 def detail_to_sku_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from sales lines to the beverage delivery in one run, with every month's totals proven."""
+    """Deliver beverages for stores that have sales lines but no wide workbook.
+
+    One row per reporting month, store, category and clean name, with channel columns. Each month is reconciled
+    with the lines.
+    """
     detail, scopes = load(spark, data_dir, "pos_detail"), load(spark, data_dir, "category_scopes")
     return deliver_from_detail(detail, read_channel_mapping(spark, data_dir), scopes, run_folder(spark, "delivery"))
 
 
 @query
 def delivery_part_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan how the beverage delivery would split into pieces of whole months under three row caps."""
+    """Try out row caps before writing the beverage delivery.
+
+    One row per cap in ``PLANNED_ROW_CAPS`` and month, with the piece that the month would go into.
+    """
     wide = in_scope(load(spark, data_dir, "wide_monthly"), load(spark, data_dir, "category_scopes"), BEVERAGES)
     return assign_parts(sku_rows(wide), "period", PLANNED_ROW_CAPS)

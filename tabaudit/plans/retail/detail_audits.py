@@ -81,26 +81,41 @@ def analyse_keys(detail: DataFrame) -> DataFrame:
 
 @query
 def key_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the sales lines in one row: distinct values, repeated lines, and lines per key and month."""
+    """Answer whether the sales lines need deduplicating, and how far aggregation will shrink them.
+
+    A single row. *Exact* repeats agree in everything but their file; *look-alikes* agree in keys, month and
+    amounts.
+    """
     return publish("key_analysis", {"key_analysis": analyse_keys(load(spark, data_dir, "pos_detail"))})
 
 
 @query
 def approx_key_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct stores, codes and keys per month and overall, to size an aggregate cheaply."""
+    """Size an aggregate from one cheap pass.
+
+    One row per month and a total. Row counts are exact; stores, codes and keys come from sketches with a
+    standard error under 1%.
+    """
     counts = {"stores": ["store_id"], "codes": ["item_code"], "key_count": SALES_KEYS}
     return approx_cardinalities(load(spark, data_dir, "pos_detail"), counts, ["period"])
 
 
 @query
 def monthly_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rows and sums per month and overall that every later step must match."""
+    """State the figures to hold against the accounts and against every derived table.
+
+    One row per month, the unreadable one included, and one with ``is_total``.
+    """
     return in_cents(control_totals(load(spark, data_dir, "pos_detail"), ["period"], MEASURES), MEASURES)
 
 
 @query
 def detail_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months without sales lines, and those that come from several files and may count twice."""
+    """Check that each month was exported once and only once.
+
+    One row per month from the first to the last, and per unreadable month label, with the files that supplied
+    it.
+    """
     months = period_gaps(period_overlap(load(spark, data_dir, "pos_detail"), "period", "source_file"), "period")
     statuses = {
         "unparsed": F.col("status") == "malformed",
@@ -114,7 +129,10 @@ def detail_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def duplicates_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the months by exactly repeated lines, to tell a faulty export from real repeat sales."""
+    """Locate exact repeats in time: a spike points to a bad export, an even spread to real sales.
+
+    One row for each of the twelve months with the most surplus copies.
+    """
     dated = load(spark, data_dir, "pos_detail").where("period IS NOT NULL")
     months = duplicate_summary(dedup_exact(dated, PROVENANCE), "net", ["period"]).where("excess_rows > 0")
     return top_rows(months, [F.desc("excess_rows"), "period"], WORST_MONTHS, rank="month_rank").select(
@@ -131,14 +149,20 @@ def duplicates_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def month_grain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the months that were exported at a finer grain than the rest, and say what splits their keys."""
+    """Detect months exported per day or per sale, in which equal lines must not be deduplicated.
+
+    One row per month. ``verdict`` is set only where the lines per key are far above those of the median month.
+    """
     detail = load(spark, data_dir, "pos_detail")
     return grain_anomalies(detail, SALES_KEYS, OTHER_DIMENSIONS, "period", {"dates": "date_raw", "specs": "spec"})
 
 
 @query
 def grouping_plan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the output rows under six choices of keys, to find one that fits a worksheet."""
+    """Weigh what dropping a key column or merging channels would do to the size of the wide table.
+
+    One row per entry of ``GROUPING_PLANS``, with its excess over a worksheet and its saving on the finest plan.
+    """
     keys = load(spark, data_dir, "pos_detail").select(*SALES_KEYS).distinct()
     mapping = read_channel_mapping(spark, data_dir)
     merged = remap_values(keys.withColumn("merged_channel", F.col("channel")), "merged_channel", mapping)
@@ -147,21 +171,30 @@ def grouping_plan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def long_tail_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket the keys by their months with sales, and show what dropping the rarely sold ones would cost."""
+    """Weigh leaving rarely sold keys out of the wide table against the revenue that would go with them.
+
+    One row per band of active months. The ``kept`` columns cover that band and all more active ones.
+    """
     buckets = activity_buckets(load(spark, data_dir, "pos_detail"), SALES_KEYS, "period", "net", ACTIVITY_BUCKETS)
     return in_cents(retention_curve(buckets, "net", SHEET_ROWS), ["net"])
 
 
 @query
 def blank_key_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the lines and money behind each blank key column, to decide whether they can be dropped."""
+    """Put a price on incomplete keys.
+
+    One row per key column and one for ``any``, with the lines in which it is blank and their amounts.
+    """
     impact = quality.blank_key_impact(load(spark, data_dir, "pos_detail"), SALES_KEYS, MEASURES)
     return in_cents(impact.select("key_column", "blank_rows", *MEASURES, "net_share"), MEASURES)
 
 
 @query
 def discount_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per file that gross less discount is net; where it is not, a column was probably misread."""
+    """Catch swapped or misread amount columns, by testing gross = discount + net on every line.
+
+    One row per file, and one with a null file for the whole table. A line may be one cent off.
+    """
     amounts = ["gross", "discount", "net"]
     broken = F.count_if(breaks_identity("gross", ["discount", "net"], DISCOUNT_TOLERANCE))
     files = (

@@ -104,26 +104,40 @@ def extract_master(raw: DataFrame) -> DataFrame:
 
 @query
 def detail_sheet_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each sales sheet where its header is, what it lacks, and how sound its keys and amounts are."""
+    """Give each raw sales sheet a health check before its figures are trusted.
+
+    One row per sheet. The counts are null where no header was found. Further reports cover months, months sent
+    twice and control totals.
+    """
     return publish("sheet_inspection", inspect_sheets(Tables(spark, data_dir).sheets("detail")))
 
 
 @query
 def detail_sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn sales sheets that are already unpacked into typed lines, each with the position it came from."""
+    """Read sales sheets that are already unpacked, by the same rules as the workbook ingest.
+
+    One typed row per non-blank line, with the file, sheet and row that it came from.
+    """
     raw = Tables(spark, data_dir).sheets("detail")
     return ingest_detail(raw, bind_headers(raw))
 
 
 @query
 def detail_header_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which column each sales header fills, and which headers are unknown, repeated or missing."""
+    """Explain why a sales column came out empty or wrong.
+
+    One row per header cell with the title that it was taken for, and one per title that the sheet lacks. Of
+    repeated titles only the leftmost is used.
+    """
     return match_headers(bind_headers(Tables(spark, data_dir).sheets("detail")), SHEET, DETAIL_TITLES)
 
 
 @query
 def detail_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dates and amounts that cannot be read, by position, so that the sender can fix them."""
+    """Collect what to send back to the stores for correction.
+
+    One row per filled date or amount cell that the ingest turns into null, with its position and text.
+    """
     raw = Tables(spark, data_dir).sheets("detail")
     readings = {"date_raw": normalize_month("date_raw")}
     readings |= {amount: to_number(amount, SEPARATORS_AND_SIGNS) for amount in DETAIL_AMOUNTS}
@@ -138,13 +152,19 @@ def detail_cell_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def product_master_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one code-to-name master from the product lookup sheets hidden in the sales workbooks."""
+    """Recover the product master, which only exists as small extra sheets in sales workbooks.
+
+    One row per code. Its first entry supplies the name, and ``names`` shows whether the entries disagree.
+    """
     return extract_master(Tables(spark, data_dir).sheets("detail"))
 
 
 @query
 def sheet_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find codes whose name or category varies inside a single sheet, which no renaming over time explains."""
+    """Find codes that are inconsistent inside a single sheet, which no renaming over time explains.
+
+    One row per sheet, code and attribute (name or category) that has several values.
+    """
     raw = Tables(spark, data_dir).sheets("detail")
     attributes = ["item_name", "category"]
     lines = _cells(raw, bind_headers(raw), ["item_code", *attributes]).where("item_code IS NOT NULL")

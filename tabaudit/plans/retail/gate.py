@@ -210,31 +210,48 @@ def _received(tables: Tables) -> DeliveryCheck:
 
 @query
 def delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide whether each delivered file may be sent, by checking it against the raw workbook behind it."""
+    """Give a pass or fail to each delivery that another team built.
+
+    One row per file with its fault counts. Those that need the source workbook are null if it is missing, which
+    fails the file.
+    """
     tables = Tables(spark, data_dir)
     return publish("delivery_gate", _received(tables).reports(tables.sheets("wide")))
 
 
 @query
 def delivery_month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each delivered file with its source by month and channel, where shifted months cannot hide."""
+    """Pinpoint where a failed delivery departs from its workbook.
+
+    One row per file, month and amount column, as match, mismatch or extra_month.
+    """
     tables = Tables(spark, data_dir)
     return _received(tables).month_reconciliation(tables.sheets("wide"))
 
 
 @query
 def delivery_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the delivered rows that break the sort order or repeat the key before them, across sheets."""
+    """Pinpoint the rows behind a delivery's order faults.
+
+    One row per delivered row that does not sort strictly after its predecessor, which may be on the sheet
+    before.
+    """
     return _received(Tables(spark, data_dir)).order_faults()
 
 
 @query
 def delivery_split_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Point to the delivered rows whose dine-in and delivery columns do not add up to their total."""
+    """Pinpoint the rows behind a delivery's split faults.
+
+    One row per delivered row and measure whose dine-in and delivery columns miss the total.
+    """
     return in_cents(_received(Tables(spark, data_dir)).split_faults(), ["total", "channel_sum"])
 
 
 @query
 def delivery_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivered file's blank names, negative amounts and other odd rows, with the money on them."""
+    """Anticipate the recipient's questions about blank names, returns and other odd amounts.
+
+    One row per file and rule, whether or not any row breaks it.
+    """
     return _received(Tables(spark, data_dir)).odd_rows()

@@ -84,5 +84,9 @@ def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> DataFrame:
 
 @query
 def detail_workbooks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the sales workbooks of the inbox into typed lines; a resent or broken file affects only itself."""
+    """Load the inbox's sales workbooks into the detail table.
+
+    One row per non-blank line below a recognised header, from the last arrival of each path. Every file is
+    stored and verified on its own.
+    """
     return ingest_workbooks(load(spark, data_dir, "inbox_files"), run_folder(spark, "ingest"))

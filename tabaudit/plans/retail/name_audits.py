@@ -51,13 +51,21 @@ def review_names(detail: DataFrame) -> dict[str, DataFrame]:
 
 @query
 def name_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes whose automatically chosen name needs a human look, with the evidence."""
+    """Prepare the worklist for whoever signs off the product names.
+
+    One row per code that has no name, took the system name, has several usable names or has junk. The stored
+    list is by net, largest first.
+    """
     return publish("name_review", review_names(load(spark, data_dir, "pos_detail"))).select(*REVIEW_COLUMNS)
 
 
 @query
 def name_column_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the two name columns on coverage, stability and agreement, to choose the one to deliver."""
+    """Gather the evidence for preferring the typed name or the system name.
+
+    A single row: the codes that each column covers, how many variants it gives them, and how often the two
+    agree line by line.
+    """
     detail = load(spark, data_dir, "pos_detail")
     figures = side_by_side([names.name_coverage(detail, NAMING), names.column_agreement(detail, NAMING)])
     comparison = in_cents(_in_retail_terms(figures), ["only_system_net", "neither_net"])
@@ -66,7 +74,10 @@ def name_column_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def name_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which codes without a usable name the system name or the product master can still name."""
+    """Tell how much revenue would stay nameless after every fallback has been tried.
+
+    One row per code without a usable typed name, with the ``outcome`` system_name, master or lost.
+    """
     tables = Tables(spark, data_dir)
     master = extract_master(tables.sheets("detail"))
     return in_cents(names.name_rescue(tables.read("pos_detail"), NAMING, master), ["net"])
@@ -74,26 +85,38 @@ def name_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def name_backfill_potential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes that have lines without a name, and whether their other lines could supply one."""
+    """Tell gaps in the name column that the data itself can close from those that it cannot.
+
+    One row per code, the null one included, that has a line without a name.
+    """
     gaps = quality.backfill_potential(load(spark, data_dir, "pos_detail"), "item_code", "item_name", "net")
     return in_cents(gaps, ["blank_net"])
 
 
 @query
 def junk_name_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the junk most often typed as a product name, with the codes and money that it touches."""
+    """Show what the junk filter removes, so that its rules can be judged.
+
+    One row for each of the twenty junk names with the most lines.
+    """
     return in_cents(names.junk_values(load(spark, data_dir, "pos_detail"), NAMING), ["net"])
 
 
 @query
 def latest_name_is_junk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the codes for which taking the latest name without a junk filter would go wrong."""
+    """Show what the junk filter prevents.
+
+    One row per code whose most recent name is junk, beside the name that is chosen instead.
+    """
     return names.latest_is_junk(load(spark, data_dir, "pos_detail"), NAMING)
 
 
 @query
 def most_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the catch-all codes, under which very many different things are sold."""
+    """Point out codes that tills use for anything at all, for which no single name is right.
+
+    One row for each of the thirty codes with the most names, among those with more than four in either column.
+    """
     codes = _in_retail_terms(names.most_variants(load(spark, data_dir, "pos_detail"), NAMING))
     return in_cents(codes, ["net"]).selectExpr(
         "item_code",
@@ -108,18 +131,27 @@ def most_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def code_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the names that each code has carried, when, and with how much revenue."""
+    """Give the full naming record behind a disputed code.
+
+    One row per code, typed name and system name, with its months and revenue, ranked within the code by net.
+    """
     return names.name_history(load(spark, data_dir, "pos_detail"), NAMING)
 
 
 @query
 def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the codes whose names or category vary, telling mere blanks from real changes."""
+    """Separate renamed or recategorised products from those that merely have gaps.
+
+    One row per code and attribute that has several values, null and empty being one.
+    """
     coded = load(spark, data_dir, "pos_detail").where("item_code IS NOT NULL")
     return quality.attribute_drift(coded, ["item_code"], PRODUCT_ATTRIBUTES)
 
 
 @query
 def code_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the code determines each product attribute, to see which can leave the grouping keys."""
+    """Tell which product attributes follow from the code, and so need not be grouping keys.
+
+    One row per attribute, with the codes that have several non-blank values of it.
+    """
     return quality.check_dependency(load(spark, data_dir, "pos_detail"), "item_code", PRODUCT_ATTRIBUTES)

@@ -69,32 +69,48 @@ def export_star_schema(
 
 @query
 def star_schema_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the fact table and its three dimensions for reporting tools, and return the fact."""
+    """Write the model that reporting tools load: sales, products, stores and dates.
+
+    Returns the fact table, with one row per store, reporting channel, code and month.
+    """
     detail, mapping = load(spark, data_dir, "pos_detail"), read_channel_mapping(spark, data_dir)
     return in_cents(export_star_schema(detail, run_folder(spark, "star_schema"), mapping)[FACT], MEASURES)
 
 
 @query
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each product code one clean name, and flag the codes that have several categories."""
+    """Describe the products for the reporting model.
+
+    One row per code, the null one included. The category is withheld where a code has more than one.
+    """
     return build_products(load(spark, data_dir, "pos_detail"))
 
 
 @query
 def store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each store its latest known name, city and company."""
+    """Describe the stores for the reporting model, as they are today.
+
+    One row per store. Each attribute is its latest non-null value, whichever line that came from.
+    """
     return build_stores(load(spark, data_dir, "pos_detail"))
 
 
 @query
 def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the reporting calendar from the months that have sales."""
+    """Describe the months for the reporting model.
+
+    One row per valid month with sales, giving its first day, year, number and quarter label.
+    """
     return build_date_dimension(load(spark, data_dir, "pos_detail"), "period")
 
 
 @query
 def star_city_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the sales by city, company and quarter, counting a store's whole history under its current city."""
+    """Report quarterly sales by region, the way a dashboard on the star schema would.
+
+    One row per city, company and quarter. A store that moved counts under its current city for its whole
+    history.
+    """
     detail = load(spark, data_dir, "pos_detail")
     store_months = materialize(consolidate(detail, keys=["store_id"]))
     return in_cents(

@@ -111,25 +111,38 @@ def export_wide_table(aggregate: DataFrame, out_dir: str, periods: Sequence[str]
 
 @query
 def wide_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the wide workbooks that have a known layout as a typed table, and refuse the others."""
+    """Load workbooks that have their months across into one typed wide table.
+
+    Returns what was stored, as one row per sheet row and active month. A file whose header is not as expected
+    is refused with a reason.
+    """
     return ingest_wide_sheets(Tables(spark, data_dir).sheets("wide"), run_folder(spark, "wide_ingest"))
 
 
 @query
 def wide_layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the header row, key columns and month blocks of each wide workbook."""
+    """Describe how an unfamiliar or refused wide workbook is laid out.
+
+    One row per file and block of month columns, with its title, start and range.
+    """
     return infer_wide_layout(Tables(spark, data_dir).sheets("wide").where("sheet_no = 1"), FILE)
 
 
 @query
 def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the month columns of the wide table into rows, keeping zeros and leaving out inactive months."""
+    """Unpivot the wide table, for analysis by month.
+
+    One row per wide row and month in which some measure is not null. Nothing is summed.
+    """
     return to_long(load(spark, data_dir, WIDE_TABLE), SALES_KEYS, MEASURES)
 
 
 @query
 def wide_long_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prove the unpivoting: each wide column's own sum against the sum of that month's long rows."""
+    """Prove that unpivoting puts every amount in its own month.
+
+    One row per active month and measure, with the sum of the wide column and the sum of the long rows.
+    """
     wide = load(spark, data_dir, WIDE_TABLE)
     findings = reconcile_wide_long(wide, to_long(wide, [], MEASURES), MEASURES, ["period"])
     return in_cents(findings, ["wide_total", "long_total"])
@@ -137,6 +150,9 @@ def wide_long_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def wide_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consolidate the sales lines and publish them with the months across, reconciled month by month."""
+    """Publish the consolidated sales with the months across, as the business reads them.
+
+    One row per key with a column per measure and reporting month. Sales outside those months are quarantined.
+    """
     aggregate = consolidate(load(spark, data_dir, "pos_detail"), read_channel_mapping(spark, data_dir))
     return export_wide_table(materialize(aggregate), run_folder(spark, "wide_export"))

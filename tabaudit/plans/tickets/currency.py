@@ -106,5 +106,9 @@ def infer_currencies(records: DataFrame, out_dir: str) -> DataFrame:
 
 @query
 def tax_currency_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the collection currency where it is not stated, from the amounts and the selling office."""
+    """Fill in the collection currency where an export does not give it.
+
+    One prediction per unstated or held-out row that has positive amounts. A report gives the accuracy on the
+    held-out ones.
+    """
     return infer_currencies(TicketData.load(spark, data_dir).records(), run_folder(spark, "currency_inference"))

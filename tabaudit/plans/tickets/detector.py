@@ -164,26 +164,39 @@ def band_crosstab(data: TicketData) -> DataFrame:
 
 @query
 def findings_decision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up the detector's Keep, Adjust and TBC decisions per file, with the amount it calls overcharged."""
+    """State what the detector's decisions would mean in refunds.
+
+    One row per detector run and source file, with its Keep, Adjust and TBC rows and the amount to adjust.
+    """
     data = TicketData.load(spark, data_dir)
     return publish("decisions", {"decisions": decisions(data), "decision_labels": decision_labels(data)})
 
 
 @query
 def decision_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the detector's full decision labels, whose wording gives the reason for each decision."""
+    """Show the detector's reasons, which its full decision labels spell out.
+
+    One row per detector run and label.
+    """
     return decision_labels(TicketData.load(spark, data_dir))
 
 
 @query
 def flagged_group_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the detector's groups by whether they span files and days, to see which are plausible."""
+    """Judge how believable the detector's groups are: one that spans days is unlikely to be a double charge.
+
+    Up to four rows per detector run, by whether a group spans files and whether it spans days.
+    """
     return provenance(TicketData.load(spark, data_dir))
 
 
 @query
 def flagged_group_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw single-day and multi-day duplicate groups, whole, for a person to check by eye."""
+    """Pick real duplicate groups for a spot check.
+
+    All rows of the first twenty single-day and twenty multi-day groups of each detector run. They are stored as
+    personal data.
+    """
     out_dir = run_folder(spark, "samples")
     samples = draw_samples(TicketData.load(spark, data_dir), out_dir)
     write_findings({"groups_drawn": groups_drawn(samples)}, f"{out_dir}/reports")
@@ -192,29 +205,45 @@ def flagged_group_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def flag_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the months without data from the months in which the detector found nothing."""
+    """Explain why some months have no findings.
+
+    One row per detector run and month, with the flagged rows beside the folder's source rows.
+    """
     return flagged_months(TicketData.load(spark, data_dir))
 
 
 @query
 def overcharge_explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See how much of the gap between collected and declared tax the detector's adjustments account for."""
+    """Tell whether duplicates account for the tax that was collected but not declared.
+
+    One row per file with differing amounts or with adjustments; ``explained_share`` is the ratio of the two
+    sums.
+    """
     return overcharges(TicketData.load(spark, data_dir))
 
 
 @query
 def ticket_row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare real row counts with the detector's, to expose unread files and outputs read as input."""
+    """Verify that the detector read every ticket file, in full, and nothing else.
+
+    One row per file that exists or that the detector claims to have read. A report adds a verdict per folder.
+    """
     return publish("row_counts", row_counts(TicketData.load(spark, data_dir)))
 
 
 @query
 def validation_issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every validation issue that the detector raised, in order, beside the count of its type."""
+    """Gather the detector's complaints about its input from its summary workbooks.
+
+    One row per issue, numbered within its sheet by type and details, with the size of its type.
+    """
     return issue_summary(TicketData.load(spark, data_dir))
 
 
 @query
 def rate_band_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross the detector's tax bands with years, to see that no year lacks bands or an exchange rate."""
+    """Verify that the detector could price the duplicates of every year.
+
+    One row per summary workbook and year, with rows and amounts per tax band; ``rows_missing_fx`` should be 0.
+    """
     return band_crosstab(TicketData.load(spark, data_dir))

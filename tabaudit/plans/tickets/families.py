@@ -54,5 +54,8 @@ def store_families(records: DataFrame, out_dir: str) -> DataFrame:
 
 @query
 def ticket_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the tickets that shared sets link across all files, so that a reissue chain is one case."""
+    """Assemble each chain of sales and reissues into one case.
+
+    One row per ticket, naming its family by the least ticket in it. The result is stored as personal data.
+    """
     return store_families(TicketData.load(spark, data_dir).records(), run_folder(spark, "ticket_families"))

@@ -195,7 +195,10 @@ def month_coverage(data: TicketData) -> DataFrame:
 
 @query
 def ticket_sheets_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine ticket exports with differing columns into one table with comparable ticket keys and days."""
+    """Bring new ticket exports into the standard columns, so that they can be audited together.
+
+    One row per non-empty row, with the ``ticket_key`` and ``flight_day`` by which rows are matched.
+    """
     tables = Tables(spark, data_dir)
     raw, dictionary = tables.sheets("tickets"), tables.read("header_dictionary")
     records = conform_ticket_sheets(raw, dictionary, run_folder(spark, "ticket_sheets"))
@@ -204,48 +207,75 @@ def ticket_sheets_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def header_dictionary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the header rename dictionaries into one, and list where they disagree."""
+    """Show the header renames as the jobs will apply them.
+
+    One row per raw header, with the dictionary that won and the names that it overruled.
+    """
     return merge_dictionaries(load(spark, data_dir, "header_dictionary"))
 
 
 @query
 def ticket_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which headers a case-sensitive rename would catch, silently miss or make collide."""
+    """Predict how a tool that renames headers case-sensitively will misread each file.
+
+    One row per non-blank header. ``upper_only`` ones are silently missed; colliding ones end up under the same
+    name.
+    """
     return publish("header_audit", {"headers": header_renames(TicketData.load(spark, data_dir))})
 
 
 @query
 def ticket_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vet each ticket file for missing columns and for ticket numbers of the wrong length."""
+    """Decide whether a ticket file is fit for duplicate detection.
+
+    One row per file, with the required columns that it lacks, the optional ones that it has, and its ticket
+    numbers of odd length.
+    """
     return publish("intake_audit", {"files": file_intake(TicketData.load(spark, data_dir))})
 
 
 @query
 def ticket_amount_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell absent amount columns from empty and filled ones, as the first two would pass for zero tax."""
+    """Find files that would show zero tax only because they hold no amounts.
+
+    One row per file and amount column, as absent, empty or filled.
+    """
     return amount_fill(TicketData.load(spark, data_dir))
 
 
 @query
 def ticket_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of every ticket file, giving only counts for those with personal data."""
+    """Describe what the standard columns of each ticket file hold, in a form that is safe to share.
+
+    One row per file and column. Columns with personal data give counts only.
+    """
     return publish("column_profile", {"columns": column_profile(TicketData.load(spark, data_dir))})
 
 
 @query
 def raw_ticket_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile new ticket exports under their own headers, to find out what their unknown columns hold."""
+    """Find out what the unknown columns of a new ticket export hold.
+
+    One row per file and header, before any renaming. Columns with personal data give counts only.
+    """
     tables = Tables(spark, data_dir)
     return profile_raw_columns(tables.sheets("tickets"), tables.read("header_dictionary"))
 
 
 @query
 def blank_row_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell empty rows inside a file's data, which inflate its row count, from harmless ones at the end."""
+    """Explain row counts that differ between tools: most drop empty rows at the end, but keep inner ones.
+
+    One row per ticket file, with its data rows and both kinds of empty row.
+    """
     return empty_rows(TicketData.load(spark, data_dir))
 
 
 @query
 def ticket_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the months that each file and folder covers, misses in between, or has malformed."""
+    """Find the stretches of time for which ticket data still has to be requested.
+
+    One row per file and month label, as present, missing or malformed. Rows with a null file cover the whole
+    folder.
+    """
     return publish("month_coverage", {"months": month_coverage(TicketData.load(spark, data_dir))})

@@ -78,30 +78,46 @@ def prefix_evidence(data: TicketData) -> Reports:
 
 @query
 def ticket_number_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each file writes its ticket numbers, by length and form, without revealing any."""
+    """Find the files whose ticket numbers a spreadsheet has damaged.
+
+    One row per file, length and form (digits, decimal_point or other). No number is shown.
+    """
     return number_shapes(TicketData.load(spark, data_dir))
 
 
 @query
 def check_digit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the check-digit rule that full ticket numbers follow, and whether zero-padded ones do too."""
+    """Use check digits, if the tickets have any, to prove that zero-padding restores a number.
+
+    One row per folder, candidate rule and population (native or padded), with a verdict for the folder.
+    """
     return check_digits(TicketData.load(spark, data_dir))
 
 
 @query
 def ticket_leading_zero_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the matches between folders that are lost when ticket numbers are compared as plain text."""
+    """Count the duplicates that go unseen because one folder lost the leading zeros of its tickets.
+
+    One row per pair of folders that share tickets by value, with how many of them also match as text.
+    """
     return publish("leading_zeros", leading_zeros(TicketData.load(spark, data_dir)))
 
 
 @query
 def ticket_prefix_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether padding a short ticket number restores a prefix that fits the issuer on its row."""
+    """Use the issuer prefix to judge whether zero-padding restores a short ticket number.
+
+    One row per folder, prefix before and after padding, issuer and carrier. Padding is right if each issuer
+    gets one prefix.
+    """
     return publish("prefix_evidence", prefix_evidence(TicketData.load(spark, data_dir)))
 
 
 @query
 def ticket_airline_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each folder's rows by issuing and operating airline, keeping absent columns apart from blanks."""
+    """Give the usual mix of airlines, against which a suspicious subset can be judged.
+
+    One row per folder, issuer and carrier. A missing column and an empty cell have different labels.
+    """
     data = TicketData.load(spark, data_dir)
     return _airline_mix(data, data.data_rows())

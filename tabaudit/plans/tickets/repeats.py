@@ -93,36 +93,56 @@ def gap_histogram(data: TicketData) -> DataFrame:
 
 @query
 def ticket_detection_holes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per folder what a detector misses or wrongly flags when it ignores file kind, day or flight."""
+    """Size the blind spots and false alarms of the duplicate detector's matching rules.
+
+    One row per folder: tickets split between files with and without coupons, and match keys that span several
+    departures.
+    """
     return publish("detection_holes", detection_holes(TicketData.load(spark, data_dir)))
 
 
 @query
 def ticket_folder_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tickets recorded in two folders, telling double charges from connections and codeshares."""
+    """Look for double charges between folders, which a detector that runs per folder never sees.
+
+    One row per pair of folders that share tickets. ``route_only`` counts likely codeshares: same day and route,
+    other flight number.
+    """
     return publish("folder_overlap", {"folder_pairs": folder_overlap(TicketData.load(spark, data_dir))})
 
 
 @query
 def approx_folder_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the tickets that each pair of folders shares, to choose the pairs worth an exact audit."""
+    """Screen the folders for shared tickets in one cheap pass.
+
+    One row per pair of folders, from sketches with a standard error of about 0.3%.
+    """
     pairs = approx_overlap(with_match_keys(TicketData.load(spark, data_dir).records()), "folder", "ticket_key")
     return pairs.toDF(*[column.replace("ids", "tickets") for column in pairs.columns])
 
 
 @query
 def ticket_system_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether the old and the new system, while both ran, charged tax for the same departures."""
+    """Look for double charges from the time when both tax systems were in use.
+
+    Three rows, dividing the tickets known to both into same departure, same day and different days.
+    """
     return publish("system_overlap", {"classes": system_overlap(TicketData.load(spark, data_dir))})
 
 
 @query
 def ticket_set_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort ticket sets with several rows into true duplicates, connections and independent departures."""
+    """Test whether sharing a ticket set is good evidence of a duplicate.
+
+    One row per folder and class of set with several rows: duplicate, connection or independent.
+    """
     return set_classes(TicketData.load(spark, data_dir))
 
 
 @query
 def transfer_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the days between inbound and outbound flights, to size the tax-exempt same-day transfers."""
+    """Estimate how many passengers were in same-day transit, and so owed no tax.
+
+    One row per folder and whole number of days since the inbound flight, from 0 to 39.
+    """
     return gap_histogram(TicketData.load(spark, data_dir))

@@ -134,5 +134,8 @@ def _summary(spark: SparkSession, folder: str, reports: list[tuple[str, str, str
 
 @query
 def ticket_audit_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all thirteen ticket audits, and list the reports that they wrote with their sizes."""
+    """Produce the complete audit of all ticket files.
+
+    One row per report that the thirteen audits wrote, with its status and number of rows.
+    """
     return run_audits(TicketData.load(spark, data_dir), AuditOptions(run_folder(spark, "ticket_audits")))

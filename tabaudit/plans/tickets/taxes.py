@@ -122,36 +122,56 @@ def tax_outliers(data: TicketData, outliers: DataFrame) -> Reports:
 
 @query
 def tax_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile collected and declared tax per file by band, and total the difference between the two."""
+    """Establish how much more, or less, tax was collected than declared.
+
+    One row per file that has such amounts, with their sums, bands and net ``discrepancy``.
+    """
     return publish("tax_amounts", tax_amounts(TicketData.load(spark, data_dir)))
 
 
 @query
 def tax_currency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each file's rows by stated currency, to test the assumption that all tax is in the home one."""
+    """Test the assumption that all tax was collected in the home currency.
+
+    One row per file and stated currency, null being none.
+    """
     return currency_counts(TicketData.load(spark, data_dir))
 
 
 @query
 def tax_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each file's unusually large taxes, and see whether their ratios cluster like an exchange rate."""
+    """Test whether taxes above the top band are really foreign amounts that were never converted.
+
+    One row per file that has any. Ratios to the declared tax that crowd into few buckets suggest an exchange
+    rate.
+    """
     data = TicketData.load(spark, data_dir)
     return publish("tax_outliers", tax_outliers(data, materialize(find_outliers(data).drop(*CONTEXT_COLUMNS))))
 
 
 @query
 def tax_outlier_ratio_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each file's commonest ratios of collected to declared tax, to spot rates that no list has."""
+    """Discover exchange rates that the list of known ones lacks.
+
+    Up to eight rows per file, for the commonest ratios of collected to declared tax among its outliers.
+    """
     return commonest_buckets(find_outliers(TicketData.load(spark, data_dir)))
 
 
 @query
 def tax_outlier_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """See whether unusually large taxes concentrate in one office, route, issuer, currency or month."""
+    """Look for a common origin of the taxes above the top band.
+
+    Up to five rows per file and context column, for its commonest values; ``concentrated`` marks a dominant
+    one.
+    """
     return outlier_context(find_outliers(TicketData.load(spark, data_dir)), FILE, CONTEXT_COLUMNS)
 
 
 @query
 def tax_outlier_rate_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the currencies that unusually large taxes were probably collected in, by known exchange rates."""
+    """Put currency names to the taxes above the top band.
+
+    One row per file and currency whose rate is within 15% of some ratio of collected to declared tax.
+    """
     return rate_matches(find_outliers(TicketData.load(spark, data_dir)))

@@ -41,5 +41,9 @@ def watch_departures(records: DataFrame, out_dir: str) -> DataFrame:
 
 @query
 def stream_repeat_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise a finding as soon as the same ticket, flight and day has been recorded twice, anywhere."""
+    """Catch double charges while the ticket files are still coming in.
+
+    Returns one row per ticket, flight and day that has several rows. Findings and state are stored as personal
+    data.
+    """
     return watch_departures(Tables(spark, data_dir).stream("ticket_records"), run_folder(spark, "stream_departures"))

@@ -45,11 +45,17 @@ def maintain_names(lines: DataFrame, out_dir: str, buckets: int = BUCKETS) -> Da
 
 @query
 def stream_deduplicated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep monthly control totals current as sales files arrive, counting a line that is sent again once."""
+    """Follow the monthly totals of the sales files as they arrive, unaffected by resends.
+
+    Returns one row per month, over the distinct lines seen so far.
+    """
     return maintain_totals(Tables(spark, data_dir).stream("pos_detail"), run_folder(spark, "stream_totals"))
 
 
 @query
 def stream_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one clean name per product code current as sales files arrive, in whatever order."""
+    """Follow the product names as sales files arrive, without rereading the history.
+
+    Returns one row per code, with the name that a batch run over the same files would choose.
+    """
     return maintain_names(Tables(spark, data_dir).stream("pos_detail"), run_folder(spark, "stream_names"))

@@ -1,21 +1,27 @@
 """The command line, from real files to exit statuses. The files are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from tabaudit.cli import main
 from tabaudit.plans.catalog import all_queries
+from tabaudit.workspace import RUNS_SETTING
 from tests.support import bag, report, sales_workbook, sheet_xml, workbook, write_input
 
 
 @pytest.fixture
 def run(spark):
-    return lambda *words: main(list(map(str, words)), spark.newSession())
+    yield lambda *words: main(list(map(str, words)), spark)
+    spark.conf.unset(RUNS_SETTING)
 
 
-def test_every_query_is_listed_with_its_purpose(run, capsys):
+def test_every_query_is_listed_and_documented_with_its_purpose(run, capsys):
     assert run("list") == 0
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert list(purposes) == list(all_queries()) and "None" not in purposes.values()
+    assert list(purposes) == list(all_queries())
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert not [name for name, purpose in purposes.items() if f"| `{name}` | {purpose} |" not in guide]
 
 
 def test_a_named_query_is_stored_together_with_its_reports(spark, run, odd_tables, tmp_path):

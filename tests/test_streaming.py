@@ -38,6 +38,9 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_tables, tmp
     shuffled = Random(4).sample(range(len(rows)), len(rows))
     inbox = tmp_path / f"{table}.parquet"
     inbox.mkdir()
+    # Every state partition is a RocksDB instance that each restart has to open.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
 
     def arrive_and_run(part):
         pq.write_table(rows.take(shuffled[part::3]), inbox / f"{part}.parquet")
