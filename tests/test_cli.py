@@ -45,12 +45,14 @@ def test_a_folder_of_sales_workbooks_becomes_a_wide_table(spark, run, tmp_path,
     assert bag(wide, "channel", "net_2023_12", "net_2024_01") == {("堂食", None, 18.0): 1}
 
 
-def test_a_folder_of_ticket_workbooks_can_be_audited(run, tmp_path):
+def test_a_folder_of_ticket_workbooks_can_be_audited(spark, run, tmp_path):
     inbox, data = tmp_path / "inbox", tmp_path / "data"
     (inbox / "own").mkdir(parents=True)
     (inbox / "own" / "a.xlsx").write_bytes(workbook({"tab": sheet_xml([["Tkt No", "flight_no"], ["12", "XX1"]])}))
     write_input(data / "header_dictionary.parquet", "header_dictionary", [("d", "TKT NO", "tkt_num")])
 
+    assert run("unpack", "--inbox", inbox, "--dataset", "tickets", "--head", 1, "--out", data) == 0
+    assert bag(spark.read.parquet(f"{data}/sheet_rows.parquet"), "row_no") == {(1,): 1}
     assert run("unpack", "--inbox", inbox, "--dataset", "tickets", "--out", data) == 0
     assert run("ingest-tickets", "--data", data, "--out", data) == 0
     assert run("audit-tickets", "--data", data, "--audits", "intake", "--select", "OWN", "--out", data) == 0
@@ -72,6 +74,8 @@ def test_the_delivery_check_fails_on_a_mismatch_but_only_warns_of_odd_rows(run,
     assert report(f"{out}/warnings_missing_categories") == [{"source_file": "w.xlsx", "category": "02冰饮"}]
     assert run("check-delivery", "--data", tmp_path, "--out", out) == 1
     assert {row["measure"] for row in report(f"{out}/mismatches")} == {"net", "net_dine_in"}
+    assert run("check-delivery", "--data", tmp_path, "--out", out, "--totals-only") == 1
+    assert {row["measure"] for row in report(f"{out}/mismatches")} == {"net"}
 
 
 def test_name_history_can_be_narrowed_to_codes(run, odd_tables, out):

@@ -258,3 +258,13 @@ def test_the_chain_resumes_after_a_stop_and_accounts_for_every_sale(spark, mappi
             ("check_merchandise", "ran", None, None),
         ]
     )
+
+
+def test_with_strict_channels_an_unmapped_one_stops_only_its_own_delivery(spark, mapping, scopes, out):
+    sold = [("柜台", "01热饮"), ("平台", "01热饮"), ("团购", "01热饮"), ("团购", "12周边")]
+    content = sales_workbook(*[["2024-01", "01", *pair, "001", "拿铁", 1, 1, 1] for pair in sold])
+    arrivals = frame(spark, "inbox_files", [(1, "a.xlsx", content)])
+    summary = chain.RetailChain(arrivals, mapping, scopes, out, periods=["2024-01"], hold_back_strays=False).run()
+    unfinished = dict(summary.where("status != 'ran'").select("stage", "status").collect())
+    assert unfinished == {"deliver_beverages": "failed", "check_beverages": "not_run"}
+    assert csv_files(f"{out}/deliver_merchandise") and not csv_files(f"{out}/deliver_beverages")
