@@ -13,8 +13,8 @@ from tabaudit.workspace import materialize_measured
 BROADCAST_BYTES_SETTING, BROADCAST_BYTES = "spark.tabaudit.broadcastBytes", 64 << 20
 ROWS_PER_TASK_SETTING, ROWS_PER_TASK = "spark.tabaudit.rowsPerTask", 2_000_000
 
-# The most keys that bypass the shuffle. Any other key holds under a thousandth of the rows.
-HOT_KEYS = 1000
+# What a hot key takes in a broadcast: its hash, its number of tasks and the row around them.
+HOT_KEY_BYTES = 32
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,27 +28,37 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     """Join many rows to a lookup of unknown size that has one row per key, such as per file or product code.
 
     The lookup is computed and measured first. Within ``spark.tabaudit.broadcastBytes`` it is broadcast and
-    no row is shuffled. Beyond that, only the entries of keys with more than ``spark.tabaudit.rowsPerTask``
-    rows are broadcast, and the other rows, which now spread evenly, take a shuffle join.
+    no row is shuffled. Beyond that it takes a :func:`salted_join`.
     """
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * len(lookup.columns)
     lookup, size = materialize_measured(lookup, tally(row_bytes))
     if size <= _setting(rows, BROADCAST_BYTES_SETTING, BROADCAST_BYTES):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    return _join_hot_keys_apart(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how)
 
 
-def _join_hot_keys_apart(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg(count_rows().alias("_hot"))
-    frequent = sizes.where(F.col("_hot") > _setting(rows, ROWS_PER_TASK_SETTING, ROWS_PER_TASK))
-    hot_keys, found = materialize_measured(frequent.orderBy(F.desc("_hot")).limit(HOT_KEYS), count_rows())
-    if not found:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join to a lookup of any size, with the rows of every hot key spread over several tasks.
+
+    A key is hot beyond ``spark.tabaudit.rowsPerTask`` rows. Its lookup entry is repeated for each task.
+    """
+    key_hash = F.xxhash64(*(F.col(quoted(key)).cast("string") for key in keys))
+    per_task = _setting(rows, ROWS_PER_TASK_SETTING, ROWS_PER_TASK)
+    sizes = rows.groupBy(key_hash.alias("_key")).agg(count_rows().alias("_rows"))
+    hot, hot_rows = materialize_measured(sizes.where(F.col("_rows") > per_task), tally("_rows"))
+    if not hot_rows:
         return join_on(rows, lookup, keys, how)
-    marked = join_on(rows, F.broadcast(hot_keys), keys, "left")
-    hot_entries = join_on(lookup, F.broadcast(hot_keys), keys, "left_semi")
-    hot = join_on(marked.where("_hot IS NOT NULL"), F.broadcast(hot_entries), keys, how)
-    others = join_on(marked.where("_hot IS NULL"), lookup, keys, how)
-    return hot.unionByName(others).drop("_hot")
+    # Fewer than hot_rows / per_task keys can be hot, so larger tasks keep their list within its bytes.
+    per_task = max(per_task, hot_rows * HOT_KEY_BYTES // BROADCAST_BYTES)
+    tasks = hot.where(F.col("_rows") > per_task).select("_key", F.ceil(F.col("_rows") / per_task).alias("_tasks"))
+
+    def salted(df: DataFrame, salt: str) -> DataFrame:
+        marked = df.withColumn("_key", key_hash).join(F.broadcast(tasks), "_key", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_tasks")
+
+    spread = salted(rows, "spark_partition_id() % ifnull(_tasks, 1)")
+    repeated = salted(lookup, "explode(sequence(0, ifnull(_tasks, 1) - 1))")
+    return join_on(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _setting(df: DataFrame, name: str, default: int) -> int:

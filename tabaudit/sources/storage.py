@@ -2,6 +2,8 @@
 
 import os
 import posixpath
+import uuid
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -82,3 +84,23 @@ def claim(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"{path} exists and was not written by tabaudit; choose another destination")
     write_marker(spark, mark, "")
+
+
+class TemporaryFolder:
+    """A folder of its own under ``parent``, removed when its ``with`` block or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self._path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._path}/{uuid.uuid4().hex}"
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._location, True)

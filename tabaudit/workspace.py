@@ -3,17 +3,20 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tabaudit.errors import LayoutError
+from tabaudit.sources.storage import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RUNS_SETTING = "spark.tabaudit.runsDir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 6
 
 Result = TypeVar("Result")
@@ -40,6 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tabaudit-")
+        logging.getLogger(__name__).warning("%s is not set; this local session uses %s", CHECKPOINT_SETTING, folder)
     if not current:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -66,6 +70,31 @@ def materialize_measured(df: DataFrame, metric: Column) -> tuple[DataFrame, Any]
     return stored, observation.get["metric"]
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write as soon as it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in shared storage, which goes at the end of its ``with`` block or else of the application."""
+    return TemporaryFolder(spark, shared_folder(spark))
+
+
+def store(df: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
+    """Like :func:`materialize`, for large results: as Parquet, so that later steps read only what they need."""
+    spark = df.sparkSession
+    path = (folder or scratch_folder(spark)).new_path()
+    with freeing_shuffles(spark):
+        df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def values_if_few(df: DataFrame, column: str, limit: int) -> list | None:
     """The distinct values of a column in ascending order, or None if there are more than ``limit``."""
     rows = df.select(column).distinct().orderBy(column).limit(limit + 1).collect()
