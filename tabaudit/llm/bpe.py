@@ -8,6 +8,7 @@ streaming transducer of :mod:`tabaudit.llm.transducers`.
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,7 +30,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "word_bpe_49k.json"
 
 BATCH_BYTES = 2 << 20
-CACHED_FRAGMENTS = 1 << 18
+CACHED_FRAGMENTS = 1 << 19
 CACHED_FRAGMENT_BYTES = 64
 CHUNK_SYMBOLS = 256
 CHUNK_TOKENS = 1 << 16
@@ -156,7 +157,7 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     def packed(fragment: bytes) -> bytes:
-        return np.array(vocabulary.ids_of(fragment), np.int32).tobytes()
+        return array("i", vocabulary.ids_of(fragment)).tobytes()
 
     cached = lru_cache(CACHED_FRAGMENTS)(packed)
     for batch in bounded(batches, "text", BATCH_BYTES):

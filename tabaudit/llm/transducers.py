@@ -1,7 +1,9 @@
 """The two small machines behind byte-pair coding: symbols to tokens, and tokens to text."""
 
 import codecs
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 
@@ -20,7 +22,7 @@ class MergeTransducer:
     """
 
     def __init__(self, merges: Sequence[Merge]):
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self._ranks: defaultdict[int, dict[int, int]] = defaultdict(dict)
         self._merged = [merged for _, _, merged in merges]
         self._widths: dict[int, int] = {}
         made_at = {merged: rank for rank, merged in enumerate(self._merged)}
@@ -28,6 +30,7 @@ class MergeTransducer:
         for rank, (left, right, merged) in enumerate(merges):
             if max(made_at.get(left, -1), made_at.get(right, -1)) >= rank:
                 raise ValueError(f"merge {rank} uses a token that a later merge makes, so no lookahead suffices")
+            self._ranks[left][right] = rank
             self._widths[merged] = self._width(left) + self._width(right)
             reach[left] = max(reach.get(left, 0), reach.get(right, 0) + self._width(left))
             reach[merged] = max(reach.get(merged, 0), reach[left])
@@ -50,16 +53,16 @@ class MergeTransducer:
 
     def tokens(self, symbols: list[int]) -> list[int]:
         """The tokens of these symbols if none follows: the best merge first, and leftmost among equals."""
-        tokens, rank_of, never = symbols.copy(), self._ranks.get, len(self._merged)
-        ranks = [rank_of(pair, never) for pair in zip(tokens, tokens[1:])]
+        tokens, after, never = symbols.copy(), self._ranks, len(self._merged)
+        ranks = [after[left].get(right, never) for left, right in pairwise(tokens)]
         while ranks and (best := min(ranks)) != never:
             at = ranks.index(best)
             tokens[at] = merged = self._merged[best]
             del tokens[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], merged), never)
+                ranks[at - 1] = after[tokens[at - 1]].get(merged, never)
             if at < len(ranks):
-                ranks[at] = rank_of((merged, tokens[at + 1]), never)
+                ranks[at] = after[merged].get(tokens[at + 1], never)
         return tokens
 
     def _width(self, token: int) -> int:
