@@ -16,13 +16,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tabaudit.llm.arrays import Texts, changes, extend, mix, offsets_of, ranges, word_hashes
+from tabaudit.llm.arrays import Texts, changes, extend, mix, offsets_of, owners, ranges, text_bytes, word_hashes
 from tabaudit.llm.corpus import documents, exact_copies, text_size, without
 from tabaudit.llm.counting import BOUNDING_BITS, Blocks, Totals
-from tabaudit.llm.linking import link_buckets
+from tabaudit.llm.linking import Similarity, link_buckets
 from tabaudit.operators.joins import salted_join
 from tabaudit.sources.tables import load
 from tabaudit.workspace import scratch_folder, store
@@ -33,6 +32,7 @@ THRESHOLD = 0.75
 CELLS = 3
 CELL_SUBSETS = np.array(list(combinations(range(CELLS), CELLS - 1)))
 SPARE_PARTS = 16
+MATRIX_COLUMNS = 1 << 15
 
 SETS = "doc_id long, n_shingles long, n_shared long, shared binary, signatures array<long>"
 
@@ -52,15 +52,6 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, words: int = S
     docs = documents(docs)
     copies = exact_copies(docs)
 
-    def similar(overlap: Column | int, sizes: Column | int) -> Column | bool:
-        return overlap * least.denominator >= (sizes - overlap) * least.numerator
-
-    def may_link(one: Column, other: Column) -> Column:
-        return similar(F.least(one["n_shared"], other["n_shared"]), one["n_shingles"] + other["n_shingles"])
-
-    def links(ones: pa.Array, others: pa.Array) -> list[bool]:
-        return [similar(*_overlap(one.as_py(), other.as_py())) for one, other in zip(ones, others)]
-
     with scratch_folder(docs.sparkSession) as scratch:
         signed = Blocks(without(docs, copies), text_size(docs)).with_counts(
             lambda block: shingle_sets(block["text"], words)[0],
@@ -70,10 +61,9 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, words: int = S
         )
         sets = store(signed, scratch)
         candidates = sets.where("shared IS NOT NULL").withColumnRenamed("doc_id", "node")
-        traits = "struct(1 - n_shared / n_shingles AS unshared, n_shared, n_shingles) AS traits"
-        members = candidates.selectExpr("explode(signatures) AS bucket", "node", traits)
+        members = candidates.selectExpr("explode(signatures) AS bucket", "node", "1 - n_shared / n_shingles AS oddness")
         values = candidates.selectExpr("node", "struct(n_shingles, shared) AS value")
-        components = link_buckets(members, values, may_link, links).withColumnRenamed("node", "doc_id")
+        components = link_buckets(members, values, _jaccard(least)).withColumnRenamed("node", "doc_id")
         labelled = sets.join(components, "doc_id", "left")
         originals = store(labelled.selectExpr("doc_id", "n_shingles", "ifnull(component, doc_id) AS component_id"))
     inherited = salted_join(copies, originals.withColumnRenamed("doc_id", "original"), ["original"])
@@ -149,10 +139,38 @@ def _sign_block(block: pa.Table, totals: Totals, words: int, threshold: Fraction
     )
 
 
-def _overlap(one: dict, other: dict) -> tuple[int, int]:
-    """The size of the intersection of two sets, and the sum of their sizes."""
-    common = np.intersect1d(*(np.frombuffer(side["shared"], np.uint64) for side in (one, other)), assume_unique=True)
-    return len(common), one["n_shingles"] + other["n_shingles"]
+def _jaccard(threshold: Fraction) -> Similarity:
+    def similar(overlap: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
+        return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
+
+    def linked(one: dict, other: dict) -> bool:
+        sets = (np.frombuffer(side["shared"], np.uint64) for side in (one, other))
+        return similar(len(np.intersect1d(*sets, assume_unique=True)), one["n_shingles"] + other["n_shingles"])
+
+    def may_link(ones: pa.StructArray, others: pa.StructArray) -> np.ndarray:
+        sizes = np.add.outer(*(side.field("n_shingles").to_numpy() for side in (ones, others)))
+        return similar(_overlaps(ones.field("shared"), others.field("shared")), sizes)
+
+    return Similarity(linked, may_link)
+
+
+def _overlaps(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    """The size of the intersection of each of some sets with each of some others, as a product of 0/1 matrices."""
+    sides = [(data.view(np.uint64), offsets // 8) for data, offsets in map(text_bytes, (ones, others))]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+
+    def membership(shingles: np.ndarray, offsets: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(columns[:-1], shingles)
+        found = columns[places] == shingles
+        matrix = np.zeros((len(offsets) - 1, len(columns)), np.float32)
+        matrix[owners(offsets)[found], places[found]] = 1
+        return matrix
+
+    overlaps = np.zeros((len(ones), len(others)), np.int64)
+    for start in range(0, len(common), MATRIX_COLUMNS):
+        left, right = (membership(*side, common[start : start + MATRIX_COLUMNS]) for side in sides)
+        overlaps += (left @ right.T).astype(np.int64)
+    return overlaps
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tabaudit.llm.arrays import (
 )
 from tabaudit.llm.corpus import boxed, one_per_id, or_empty
 from tabaudit.llm.counting import BOUNDING_BITS, Blocks, Totals
-from tabaudit.llm.linking import link_buckets
+from tabaudit.llm.linking import Similarity, link_buckets
 from tabaudit.operators.joins import attach
 from tabaudit.sources.storage import TemporaryFolder
 from tabaudit.sources.tables import load
@@ -57,11 +57,6 @@ def repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float
     over the longer length reaches ``similarity``. Of each connected group only the first occurrence is no repeat:
     the least id, then the least line. Lines that normalise to nothing are never repeats. Ids must be unique.
     """
-
-    def links(ones: pa.Array, others: pa.Array) -> list[bool]:
-        pairs = zip(normalize(ones).to_pylist(), normalize(others).to_pylist())
-        return [edit_similarity(one, other) >= similarity for one, other in pairs]
-
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text"))
     with scratch_folder(docs.sparkSession) as scratch:
         lines = store(texts.mapInArrow(_fingerprint_lines, LINES), scratch)
@@ -69,12 +64,8 @@ def repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float
         distinct = lines.groupBy("digest", "simhash").agg(first).select("simhash", "first.*")
         distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()), scratch)
         members = store(_block_matches(distinct, max_bits), scratch)
-        components = link_buckets(
-            members.selectExpr("bucket", "node", "struct(simhash) AS traits"),
-            _line_texts(texts, distinct.join(members, "node", "left_semi"), scratch),
-            lambda one, other: F.bit_count(one["simhash"].bitwiseXOR(other["simhash"])) <= max_bits,
-            links,
-        )
+        values = _line_texts(texts, distinct.join(members, "node", "left_semi"), scratch)
+        components = link_buckets(members.withColumn("oddness", F.lit(0.0)), values, _resemblance(max_bits, similarity))
         kept = distinct.join(components, "node", "left").groupBy(F.coalesce("component", "node")).agg(first)
         repeats = lines.join(kept.select("first.*"), ["doc_id", "line_no"], "left_anti")
         return store(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats")))
@@ -191,10 +182,23 @@ def _block_matches(distinct: DataFrame, max_bits: int) -> DataFrame:
 
 def _line_texts(texts: DataFrame, wanted: DataFrame, scratch: TemporaryFolder) -> DataFrame:
     """Fetch only the lines that have candidates."""
-    requests = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("requests"))
+    requests = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no", "simhash")).alias("requests"))
     found = attach(texts, requests, ["doc_id"], "inner").select(F.split("text", "\n").alias("lines"), "requests")
-    fetched = found.select("lines", F.inline("requests")).selectExpr("node", "lines[line_no] AS value")
-    return store(fetched, scratch)
+    fetched = found.select("lines", F.inline("requests"))
+    return store(fetched.selectExpr("node", "struct(simhash, lines[line_no] AS line) AS value"), scratch)
+
+
+def _resemblance(max_bits: int, similarity: float) -> Similarity:
+    def linked(one: dict, other: dict) -> bool:
+        if ((one["simhash"] ^ other["simhash"]) % 2**64).bit_count() > max_bits:
+            return False
+        return edit_similarity(*normalize(pa.array([one["line"], other["line"]])).to_pylist()) >= similarity
+
+    def may_link(ones: pa.StructArray, others: pa.StructArray) -> np.ndarray:
+        hashes = (side.field("simhash").to_numpy().view(np.uint64) for side in (ones, others))
+        return np.bitwise_count(np.bitwise_xor.outer(*hashes)) <= max_bits
+
+    return Similarity(linked, may_link)
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

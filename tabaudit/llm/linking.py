@@ -1,104 +1,137 @@
-"""Connected groups of similar items, from buckets of candidates, without comparing all pairs of a bucket.
+"""Connected groups of similar items, from buckets of candidates, without ever listing the pairs of a bucket.
 
-Two members that are already connected need no comparison. Each bucket therefore first compares one pivot with
-its other members, which connects a crowd of near copies in linear work. That repeats while it pays. In the end
-the members outside a bucket's largest group are compared with all members of other groups, so the groups are
-exactly those that comparing all pairs would give.
+Each bucket first compares one pivot with its other members, which connects a crowd of near copies in linear work.
+Members that are connected need no further comparison. Those left outside a bucket's largest group are then compared
+with the rest of it, in tiles of bounded size from which only the links that join two groups come out. The groups are
+thus exactly those that comparing all pairs would give.
 """
 
-import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tally
+from tabaudit.functions.columns import named
 from tabaudit.operators.components import connected_components
 from tabaudit.operators.joins import salted_join
 from tabaudit.sources.storage import TemporaryFolder
 from tabaudit.workspace import scratch_folder, store
 
-# Pivots stop once this many comparisons per open member would finish the job.
-CHEAP_COMPARISONS = 64
-# A crowded bucket is compared in tiles of about this many members.
-TILE_MEMBERS = 256
+TILE_MEMBERS = 128
+EDGES = "node long, component long"
 
 
-def link_buckets(
-    members: DataFrame,
-    values: DataFrame,
-    may_link: Callable[[Column, Column], Column],
-    links: Callable[[pa.Array, pa.Array], list[bool]],
-) -> DataFrame:
+class Similarity(NamedTuple):
+    """Whether two values are ``linked``, and a quick matrix over two arrays of values with all that ``may_link``."""
+
+    linked: Callable[[dict, dict], bool]
+    may_link: Callable[[pa.StructArray, pa.StructArray], np.ndarray]
+
+
+def link_buckets(members: DataFrame, values: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, component)`` for every node that is connected to a smaller one, the component being the least.
 
-    ``members`` has ``bucket``, ``node`` and a small struct of ``traits``, of which the least make the best pivot.
-    Two members of a bucket are linked if ``may_link`` holds for their traits and ``links`` for their
-    ``value`` in ``values``. Both tables are read several times and should be stored.
+    ``members`` has ``bucket``, ``node`` and an ``oddness`` from 0 to 1, of which the least makes the best pivot.
+    ``values`` has each node's struct ``value``. Linked nodes must share a bucket. Both are read several times.
     """
     with scratch_folder(members.sparkSession) as scratch:
-        components = members.select("node", F.col("node").alias("component")).limit(0)
-        members = store(_distinct_buckets(members), scratch)
-        work_before = math.inf
-        while True:
-            size, work = members.select(count_rows(), tally("size", F.col("outside"))).first()
-            if not size:
-                return store(components)
-            last = work_before < math.inf and not CHEAP_COMPARISONS * size < work < 0.9 * work_before
-            probes = members.where("outside") if last else store(_pivots(members), scratch)
-            pairs = store(_candidate_pairs(probes, members, may_link), scratch)
-            edges = store(_verified(pairs, values, links, scratch).unionByName(components), scratch)
-            components = connected_components(edges, "node", "component")
-            if last:
-                return store(components)
-            components = store(components, scratch)
-            remaining = members.join(probes, ["bucket", "node"], "left_anti")
-            members, work_before = _open_buckets(remaining, components, scratch), work
-
-
-def _distinct_buckets(members: DataFrame) -> DataFrame:
-    """The members of one bucket for each set of two or more nodes; similar items share many buckets."""
-    crowds = members.groupBy("bucket").agg(count_rows().alias("size"), F.bit_xor(F.xxhash64("node")).alias("crowd"))
-    chosen = crowds.where("size > 1").groupBy("crowd", "size").agg(F.min("bucket").alias("bucket")).drop("crowd")
-    return salted_join(members, chosen, ["bucket"]).withColumns({"component": F.col("node"), "outside": F.lit(True)})
-
-
-def _open_buckets(members: DataFrame, components: DataFrame, scratch: TemporaryFolder) -> DataFrame:
-    """The members of buckets that still hold several components, those ``outside`` the largest being marked."""
-    labelled = members.select("bucket", "node", "traits").join(components, "node", "left")
-    labelled = store(labelled.withColumn("component", F.coalesce("component", "node")), scratch)
-    shares = labelled.groupBy("bucket", "component").agg(count_rows().alias("share"))
-    buckets = shares.groupBy("bucket").agg(
-        F.sum("share").alias("size"), F.max(F.struct("share", "component")).alias("largest")
+        members = store(_beside_pivots(members), scratch)
+        stars = members.selectExpr("node", "pivot AS component").distinct()
+        edges = store(_verified(stars, values, similarity, scratch), scratch)
+        components = store(connected_components(edges, "node", "component"))
+        pools = store(_pools(_open_buckets(members, components, scratch)), scratch)
+        edges = store(_compare_tiles(store(salted_join(pools, values, ["node"]), scratch), similarity), scratch)
+        if edges.isEmpty():
+            return components
+        return store(connected_components(edges.unionByName(components), "node", "component"))
+
+
+def _beside_pivots(members: DataFrame) -> DataFrame:
+    """Each member but the ``pivot``, in one bucket for each distinct set of nodes; similar items share many."""
+    node_hash = F.xxhash64("node")
+    preference = F.shiftleft(F.floor(F.col("oddness") * 1023), 53) + F.shiftrightunsigned(node_hash, 11)
+    buckets = members.groupBy("bucket").agg(
+        *named(size=count_rows(), crowd=F.bit_xor(node_hash), pivot=F.min_by("node", preference))
     )
-    still_open = salted_join(labelled, buckets.where("size > largest.share"), ["bucket"])
-    return store(still_open.withColumn("outside", F.expr("component != largest.component")).drop("largest"), scratch)
-
-
-def _pivots(members: DataFrame) -> DataFrame:
-    pivot = F.min(F.struct("traits", "node", "component", "size")).alias("pivot")
-    return members.where("outside").groupBy("bucket").agg(pivot).select("bucket", "pivot.*")
+    first = named(bucket=F.min("bucket"), pivot=F.min_by("pivot", "bucket"))
+    chosen = buckets.where("size > 1").groupBy("crowd", "size").agg(*first).select("bucket", "pivot")
+    return salted_join(members, chosen, ["bucket"]).where("node != pivot").select("bucket", "node", "pivot")
 
 
-def _candidate_pairs(probes: DataFrame, members: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
-    tiles = F.ceil(F.col("size") / TILE_MEMBERS)
-    everywhere = probes.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("probe")
-    tiled = members.withColumn("tile", F.pmod(F.xxhash64("node"), tiles)).alias("member")
-    unconnected = everywhere.join(tiled, ["bucket", "tile"]).where("probe.component != member.component")
-    plausible = unconnected.where(may_link(F.col("probe.traits"), F.col("member.traits")))
-    ends = "probe.node", "member.node"
-    return plausible.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component")).distinct()
-
-
-def _verified(
-    pairs: DataFrame, values: DataFrame, links: Callable[[pa.Array, pa.Array], list[bool]], scratch: TemporaryFolder
-) -> DataFrame:
+def _verified(pairs: DataFrame, values: DataFrame, similarity: Similarity, scratch: TemporaryFolder) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = pa.array(links(batch["value"], batch["other"]), pa.bool_())
-            yield batch.select(["node", "component"]).filter(linked)
+            sides = zip(batch["value"], batch["other"])
+            linked = [similarity.linked(one.as_py(), other.as_py()) for one, other in sides]
+            yield batch.select(["node", "component"]).filter(pa.array(linked, pa.bool_()))
 
-    halves = store(salted_join(pairs, values, ["node"]), scratch)
+    halves = store(salted_join(store(pairs, scratch), values, ["node"]), scratch)
     others = values.selectExpr("node AS component", "value AS other")
-    return salted_join(halves, others, ["component"]).mapInArrow(verify, "node long, component long")
+    return salted_join(halves, others, ["component"]).mapInArrow(verify, EDGES)
+
+
+def _open_buckets(members: DataFrame, components: DataFrame, scratch: TemporaryFolder) -> DataFrame:
+    """The members of the buckets that still hold several components, of which the largest is the ``host``."""
+    labelled = salted_join(members.drop("pivot"), components, ["node"], "left")
+    labelled = store(labelled.withColumn("component", F.coalesce("component", "node")), scratch)
+    buckets = (
+        labelled.groupBy("bucket", "component")
+        .agg(count_rows().alias("share"))
+        .groupBy("bucket")
+        .agg(*named(size=F.sum("share"), largest=F.max(F.struct("share", "component"))))
+        .selectExpr("bucket", "size", "size - largest.share AS outsiders", "largest.component AS host")
+    )
+    return store(salted_join(labelled, buckets.where("outsiders > 0"), ["bucket"]), scratch)
+
+
+def _pools(members: DataFrame) -> DataFrame:
+    """Merge the buckets of a host into one ``pool`` if that saves comparisons, as it does where they mostly overlap."""
+    outside = F.col("component") != F.col("host")
+    hosts = (
+        members.groupBy("host", "node", "component")
+        .agg(F.sum("size").alias("met"))
+        .groupBy("host")
+        .agg(*named(pool_size=count_rows(), pool_outsiders=F.count_if(outside), met=tally("met", outside)))
+        .where(f"double(pool_size) * pool_outsiders <= greatest(met, {TILE_MEMBERS**2})")
+    )
+    pooled = salted_join(members, hosts, ["host"], "left").selectExpr(
+        "if(pool_size IS NULL, bucket, xxhash64(host)) AS pool",
+        "ifnull(pool_size, size) AS size",
+        "ifnull(pool_outsiders, outsiders) AS outsiders",
+        "component != host AS outside",
+        "node",
+        "component",
+    )
+    return pooled.distinct()
+
+
+def _compare_tiles(pools: DataFrame, similarity: Similarity) -> DataFrame:
+    """A tile is a ``row`` of a pool's outsiders against a ``column`` of all its members."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        probing = tile["probing"].to_numpy()
+        values, components = tile["value"].combine_chunks(), tile["component"].to_numpy().copy()
+        rows, columns = np.flatnonzero(probing), np.flatnonzero(~probing)
+        apart = components[rows, None] != components[columns]
+        ones, others = np.nonzero(apart & similarity.may_link(values.take(rows), values.take(columns)))
+        edges = []
+        for one, other in zip(rows[ones], columns[others]):
+            if components[one] != components[other] and similarity.linked(values[one].as_py(), values[other].as_py()):
+                edges.append((components[one], components[other]))
+                components[components == components[one]] = components[other]
+        return pa.table(list(np.array(edges, np.int64).reshape(-1, 2).T), ["node", "component"])
+
+    def own(count: str) -> str:
+        return f"pmod(xxhash64(node), ceil({count} / {TILE_MEMBERS}))"
+
+    def every(count: str) -> str:
+        return f"explode(sequence(0, ceil({count} / {TILE_MEMBERS}) - 1))"
+
+    probes = pools.where("outside").selectExpr("*", f"{own('outsiders')} AS row", f"{every('size')} AS column")
+    members = pools.selectExpr("*", f"{every('outsiders')} AS row", f"{own('size')} AS column")
+    tiles = probes.withColumn("probing", F.lit(True)).union(members.withColumn("probing", F.lit(False)))
+    return tiles.groupBy("pool", "row", "column").applyInArrow(compare, EDGES)
