@@ -48,7 +48,9 @@ def beam_search(
         proposed = np.where(expanded[:, :, None] >= 0, links[expanded], -1).reshape(len(queries), -1)
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Up to ``degree`` diverse links for each node, out of its row of candidates.
 
     The nearest candidate is taken, and any that lies closer to it than to the node is set aside. Room that is left
