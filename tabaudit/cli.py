@@ -17,12 +17,23 @@ from tabaudit.operators.names import name_history
 from tabaudit.operators.reconcile import require
 from tabaudit.plans import files
 from tabaudit.plans.catalog import all_queries
-from tabaudit.plans.retail import chain, consolidation, delivery, gate, incremental, ingest, star, wide_tables
+from tabaudit.plans.retail import (
+    chain,
+    consolidation,
+    delivered_files,
+    delivery,
+    file_deliveries,
+    gate,
+    incremental,
+    ingest,
+    star,
+    wide_tables,
+)
 from tabaudit.plans.retail.model import BEVERAGES, DELIVERY_ROWS, NAMING, REPORTING_PERIODS, SALES_KEYS
-from tabaudit.plans.tickets import intake, suite
-from tabaudit.plans.tickets.model import TicketData
+from tabaudit.plans.tickets import detector_files, intake, suite, taxes, tracing
+from tabaudit.plans.tickets.model import EXTRA_COLUMNS, TicketData
 from tabaudit.session import get_session
-from tabaudit.sources.inbox import WORKBOOK_PATTERN, list_sources, read_folder
+from tabaudit.sources.inbox import WORKBOOK_PATTERN, list_sources, matching_files, read_folder
 from tabaudit.sources.sinks import write_findings, write_table
 from tabaudit.sources.tables import DETAIL_TEXT, Tables, read_table
 from tabaudit.streaming.departures import watch_departures
@@ -50,10 +61,18 @@ def _arrivals(tables: Tables, args: Namespace) -> DataFrame:
 
 def _mapping(tables: Tables, args: Namespace) -> DataFrame:
     if args.channel_map:
-        return load_mapping(files.read_lookup_file(tables.spark, args.channel_map, args.map_titles))
+        return load_mapping(files.read_lookup_file(tables.spark, args.channel_map, args.map_titles, args.map_header))
     return consolidation.read_channel_mapping(tables.spark, tables.folder)
 
 
+def _ticket_data(tables: Tables, args: Namespace) -> TicketData:
+    return TicketData(tables, tuple(args.select), [Tables(tables.spark, folder) for folder in args.also])
+
+
+def _months(args: Namespace) -> list[str] | None:
+    return periods_between(*args.months) if args.months else None
+
+
 def _query(tables: Tables, args: Namespace) -> None:
     """Run a named query, and show its first rows or store all of them with its reports."""
     run = all_queries()[args.name]
@@ -72,7 +91,12 @@ def _inventory(tables: Tables, args: Namespace) -> None:
 
 def _unpack(tables: Tables, args: Namespace) -> None:
     """Unpack workbooks into one data set of the raw sheet_rows table."""
-    files.unpack_sheets(_arrivals(tables, args), args.dataset, args.out, args.pattern, args.head)
+    files.unpack_sheets(_arrivals(tables, args), args.dataset, args.out, args.pattern)
+
+
+def _preview(tables: Tables, args: Namespace) -> None:
+    """Read only the first rows of every sheet, into a sheet_previews table that no job takes for input."""
+    _show(files.preview_sheets(_arrivals(tables, args), args.head, args.out, args.pattern))
 
 
 def _ingest_detail(tables: Tables, args: Namespace) -> None:
@@ -90,6 +114,35 @@ def _ingest_tickets(tables: Tables, args: Namespace) -> None:
     intake.conform_ticket_sheets(tables.sheets("tickets"), tables.read("header_dictionary"), args.out)
 
 
+def _ingest_delivered(tables: Tables, args: Namespace) -> None:
+    """Store delivered workbooks, with or without channel columns, as the delivered_rows table."""
+    delivered_files.ingest_delivered(matching_files(_arrivals(tables, args), args.pattern), args.out)
+
+
+def _ingest_detector(tables: Tables, args: Namespace) -> None:
+    """Store the duplicate detector's CSV files and summary workbooks as flagged_rows and findings_rows."""
+    arrivals = read_folder(tables.spark, args.inbox) if args.inbox else tables.read("inbox_files")
+    detector_files.ingest_details(arrivals, args.out)
+    detector_files.ingest_summaries(arrivals, args.out)
+
+
+def _screen_tickets(tables: Tables, args: Namespace) -> None:
+    """Add unpacked ticket exports to a store beside the history, and count their tickets that are already known."""
+    raw, dictionary = tables.sheets("tickets"), tables.read("header_dictionary")
+    _show(tracing.screen_exports(raw, dictionary, tables.read("ticket_records"), args.out))
+
+
+def _verify_adjustments(tables: Tables, args: Namespace) -> None:
+    """Trace each charge that the detector would adjust back to the ticket records."""
+    _show(write_findings(tracing.verify_adjustments(_ticket_data(tables, args)), args.out)["evidence"])
+
+
+def _outlier_context(tables: Tables, args: Namespace) -> None:
+    """Show where the unusually large taxes of unpacked ticket exports gather, in any of their columns."""
+    context = taxes.extra_context(tables.sheets("tickets"), tables.read("header_dictionary"), args.above, args.columns)
+    _show(write_findings({"outlier_context": context}, args.out)["outlier_context"])
+
+
 def _consolidate(tables: Tables, args: Namespace) -> None:
     """Total the sales lines by key and month, and reconcile the result."""
     mapping = None if args.keep_channels else _mapping(tables, args)
@@ -110,7 +163,7 @@ def _export_star(tables: Tables, args: Namespace) -> None:
 def _export_wide(tables: Tables, args: Namespace) -> None:
     """Publish the monthly_sales table that consolidate wrote with its months across."""
     aggregate = read_table(tables.spark, tables.path(consolidation.TABLE))
-    wide_tables.export_wide_table(aggregate, args.out, periods_between(*args.months))
+    wide_tables.export_wide_table(aggregate, args.out, _months(args))
 
 
 def _deliver(tables: Tables, args: Namespace) -> None:
@@ -122,18 +175,32 @@ def _deliver(tables: Tables, args: Namespace) -> None:
     delivery.build_delivery(wide, scopes, spec, args.out, args.dry_run).require_passed()
 
 
+def _deliver_each_file(tables: Tables, args: Namespace) -> None:
+    """Build and check a delivery of every scope for each unpacked wide workbook, and fail if any is refused."""
+    sheets, scopes = tables.sheets("wide"), tables.read("category_scopes")
+    outcomes = file_deliveries.deliver_each_file(sheets, scopes, args.out, args.row_cap)
+    _show(outcomes)
+    passed = "status IN ('delivered', 'empty') AS passed"
+    require(outcomes.selectExpr(*file_deliveries.DELIVERY, "status", passed), "some deliveries were not made")
+
+
 def _deliver_from_detail(tables: Tables, args: Namespace) -> None:
     """Build a scope's monthly delivery straight from the sales lines."""
     detail, scopes = tables.read("pos_detail"), tables.read("category_scopes")
-    periods = periods_between(*args.months)
+    periods = _months(args) or REPORTING_PERIODS
     delivery.deliver_from_detail(detail, _mapping(tables, args), scopes, args.out, args.scope, periods)
 
 
 def _check_delivery(tables: Tables, args: Namespace) -> None:
     """Check delivered files against their wide workbooks, and fail if any must not be sent."""
-    delivered = tables.read("delivered_rows").drop(*(gate.CHANNEL_AMOUNTS if args.totals_only else ()))
+    if args.inbox:
+        _ingest_delivered(tables, args)
+    delivered = (Tables(tables.spark, args.out) if args.inbox else tables).read("delivered_rows")
+    delivered = delivered.drop(*(gate.CHANNEL_AMOUNTS if args.totals_only else ()))
     check = gate.DeliveryCheck.of(delivered, tables.read("category_scopes"), args.scope)
     reports = check.reports(None if args.skip_source else tables.sheets("wide"))
+    if args.lines and not args.skip_source:
+        reports["line_differences"] = check.line_differences(check.source(tables.sheets("wide")))
     verdicts = write_findings(reports, args.out)["verdicts"]
     _show(verdicts)
     require(verdicts, "some files must not be sent")
@@ -147,9 +214,8 @@ def _retail_chain(tables: Tables, args: Namespace) -> None:
         tables.read("category_scopes"),
         args.out,
         pattern=args.pattern,
-        periods=periods_between(*args.months),
+        periods=_months(args),
         row_cap=args.row_cap,
-        hold_back_strays=not args.strict_channels,
     ).run()
     _show(summary)
     require(summary.selectExpr("stage", "problem", "problem IS NULL AS passed"), "stages failed")
@@ -166,7 +232,7 @@ def _audit_tickets(tables: Tables, args: Namespace) -> None:
     options = suite.AuditOptions(
         args.out, args.outlier_above, args.sample_groups, tuple(args.old_system), tuple(args.new_system)
     )
-    _show(suite.run_audits(TicketData(tables, tuple(args.select)), options, args.audits).orderBy("audit", "report"))
+    _show(suite.run_audits(_ticket_data(tables, args), options, args.audits).orderBy("audit", "report"))
 
 
 def _stream(tables: Tables, args: Namespace) -> None:
@@ -188,16 +254,18 @@ def _period(text: str) -> str:
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
-    groups = {name: ArgumentParser(add_help=False) for name in ("data", "out", "inbox", "map", "months", "select")}
+    names = ("data", "out", "inbox", "map", "months", "select", "also")
+    groups = {name: ArgumentParser(add_help=False) for name in names}
     groups["data"].add_argument("--data", default=".", help="folder of input tables, each <name>.parquet")
     groups["out"].add_argument("--out", required=True, help="folder for the outputs")
     groups["inbox"].add_argument("--inbox", help="folder tree of files to read instead of the inbox_files table")
     groups["inbox"].add_argument("--pattern", default=WORKBOOK_PATTERN, help="file names to read (%(default)s)")
     groups["map"].add_argument("--channel-map", help="CSV or .xlsx lookup to use instead of the channel_map table")
     groups["map"].add_argument("--map-titles", nargs=2, default=(), help="its two columns, if not the first two")
-    span = (REPORTING_PERIODS[0], REPORTING_PERIODS[-1])
-    groups["months"].add_argument("--months", nargs=2, type=_period, default=span, metavar=("FIRST", "LAST"))
+    groups["map"].add_argument("--map-header", action="store_true", help="its first row is a header, not a pair")
+    groups["months"].add_argument("--months", nargs=2, type=_period, metavar=("FIRST", "LAST"))
     groups["select"].add_argument("--select", nargs="+", default=(), help="fragments of file or folder names")
+    groups["also"].add_argument("--also", nargs="+", default=(), help="stores of screened exports to read too")
     return groups
 
 
@@ -220,10 +288,20 @@ def build_parser() -> ArgumentParser:
     add(_inventory, "out", "inbox", "select")
     option = add(_unpack, "out", "inbox")
     option("--dataset", required=True, choices=("detail", "wide", "tickets"))
-    option("--head", type=_positive, help="read only this many rows per sheet, for a quick look at headers")
+    option = add(_preview, "out", "inbox")
+    option("--head", type=_positive, default=10, help="rows per sheet (%(default)s)")
     add(_ingest_detail, "out", "inbox")
     add(_ingest_wide, "out")
     add(_ingest_tickets, "out")
+    add(_ingest_delivered, "out", "inbox")
+    option = add(_ingest_detector, "out")
+    option("--inbox", help="folder tree of files to read instead of the inbox_files table")
+    add(_screen_tickets, "out")
+    add(_verify_adjustments, "out", "select", "also")
+
+    option = add(_outlier_context, "out")
+    option("--above", type=float, default=taxes.OUTLIER_ABOVE, help="tax that is unusually large (%(default)s)")
+    option("--columns", nargs="+", default=EXTRA_COLUMNS, help="standard names or headers of the context columns")
 
     option = add(_consolidate, "out", "map")
     keys = [column for column in DETAIL_TEXT if column != "period"]
@@ -248,19 +326,24 @@ def build_parser() -> ArgumentParser:
     option = add(_deliver_from_detail, "out", "map", "months")
     option("--scope", default=BEVERAGES)
 
+    option = add(_deliver_each_file, "out")
+    option("--row-cap", type=_positive, default=DELIVERY_ROWS, help="rows per file (%(default)s)")
+
     option = add(_check_delivery, "out")
+    option("--inbox", help="folder of delivered workbooks to read instead of the delivered_rows table")
+    option("--pattern", default=WORKBOOK_PATTERN, help="file names to read there (%(default)s)")
+    option("--lines", action="store_true", help="also list every line that differs from the source")
     option("--scope", default=BEVERAGES)
     option("--totals-only", action="store_true", help="the files have no channel columns")
     option("--skip-source", action="store_true", help="only check the files in themselves")
 
     option = add(_retail_chain, "out", "inbox", "map", "months")
     option("--row-cap", type=_positive, default=DELIVERY_ROWS, help="rows per file (%(default)s)")
-    option("--strict-channels", action="store_true", help="fail on unmapped channels instead of holding them back")
 
     option = add(_name_history, "out")
     option("--codes", nargs="+", default=(), help="product codes to trace; all by default")
 
-    option, defaults = add(_audit_tickets, "out", "select"), suite.AuditOptions
+    option, defaults = add(_audit_tickets, "out", "select", "also"), suite.AuditOptions
     option("--audits", nargs="+", default=tuple(suite.AUDITS), choices=suite.AUDITS)
     option("--outlier-above", type=float, default=defaults.outlier_above, help="tax that is unusually large")
     option("--sample-groups", type=_positive, default=defaults.sample_groups, help="groups of each kind to draw")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.functions.columns import ColumnOrName, as_column
@@ -39,6 +39,11 @@ def tally(count: ColumnOrName, where: Column | None = None) -> Column:
     return or_zero(F.sum(count if where is None else F.when(where, as_column(count))))
 
 
+def rows_behind(df: DataFrame, count: str) -> Column:
+    """The number of original rows in the group: the sum of ``count`` if ``df`` is pre-aggregated and has it."""
+    return tally(count) if count in df.columns else count_rows()
+
+
 def tallies(counts: Iterable[str]) -> list[Column]:
     """The :func:`tally` of each count, under the count's own name."""
     return [tally(count).alias(count) for count in counts]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows
-from tabaudit.functions.columns import first_match, named
+from tabaudit.functions.columns import first_match, named, quoted
 from tabaudit.functions.text import clean_text, contains_any, trimmed, without_spaces
 from tabaudit.operators.joins import attach, union_sources
 
@@ -89,6 +89,11 @@ def loose_names(cells: str) -> Column:
     return F.transform(cells, lambda cell: F.translate(F.lower(trimmed(cell)), "_", " "))
 
 
+def loose_aliases(columns: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+    """Each column's titles in the form of :func:`loose_names`."""
+    return {name: [title.lower().replace("_", " ") for title in titles] for name, titles in columns.items()}
+
+
 def conform_columns(
     raw: DataFrame,
     bindings: DataFrame,
@@ -113,7 +118,7 @@ def conform_columns(
     return (
         attach(raw, lookup, sheet, "left" if keep_unbound else "inner")
         .where("row_no > ifnull(header_row, 0)")
-        .withColumns({name: clean_text(F.get("cells", f"_index_{name}")) for name in aliases})
+        .withColumns({name: clean_text(F.get("cells", quoted(f"_index_{name}"))) for name in aliases})
         .drop("header_row", *indexes)
     )
 
@@ -123,9 +128,8 @@ def read_named_sheets(
 ) -> DataFrame:
     """Rows of the sheets whose name contains ``fragment``, with headers compared as :func:`loose_names`."""
     rows = raw.where(contains_any("sheet", [fragment]))
-    aliases = {name: [title.lower().replace("_", " ") for title in titles] for name, titles in columns.items()}
     bindings = first_row_bindings(rows, sheet, loose_names("cells"))
-    return conform_columns(rows.where("row_no > 1"), bindings, sheet, aliases, keep_unbound=True)
+    return conform_columns(rows.where("row_no > 1"), bindings, sheet, loose_aliases(columns), keep_unbound=True)
 
 
 def merge_dictionaries(entries: DataFrame) -> DataFrame:

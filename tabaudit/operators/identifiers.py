@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import count_rows, tally
+from tabaudit.functions.aggregates import count_rows, rows_behind, tally
 from tabaudit.functions.columns import first_match, named
 from tabaudit.functions.identifiers import CheckDigitRule, is_digits, normalize_id, restore_zeros
 from tabaudit.functions.text import trimmed
@@ -25,7 +25,8 @@ def id_shapes(df: DataFrame, column: str, by: Sequence[str], width: int) -> Data
     """Rows and distinct ids per length and form: digits, decimal_point or other. A group has only a few shapes."""
     text = F.col("_id")
     forms = first_match({"digits": is_digits(text), "decimal_point": text.contains(".")}, "other")
-    ids = df.groupBy(trimmed(column).alias("_id"), *by).count().where(text != "")
+    counted = df.groupBy(trimmed(column).alias("_id"), *by).agg(rows_behind(df, "row_count").alias("count"))
+    ids = counted.where(text != "")
     return (
         ids.groupBy(*by, *named(id_length=F.length(text), id_form=forms))
         .agg(*named(row_count=tally("count"), distinct_ids=count_rows()))

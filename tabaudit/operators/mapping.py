@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import count_rows, tally, total
+from tabaudit.functions.aggregates import count_rows, rows_behind, tally, total
 from tabaudit.functions.columns import any_of, first_match, named
 from tabaudit.functions.labels import leading_code, normalize_label
 from tabaudit.functions.numbers import or_zero
@@ -51,7 +51,7 @@ def remap_values(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
 
 def mapping_coverage(df: DataFrame, column: str, mapping: DataFrame, amount: str) -> DataFrame:
     """Rows and amount per target that receives any, and per value that the mapping misses."""
-    values = df.groupBy(column).agg(count_rows().alias("row_count"), total(amount).alias(amount))
+    values = df.groupBy(column).agg(rows_behind(df, "row_count").alias("row_count"), total(amount).alias(amount))
     originals = F.count_distinct(F.struct("_orig"))
     return (
         _with_target(values, column, mapping)

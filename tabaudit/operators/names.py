@@ -59,8 +59,11 @@ def apply_names(df: DataFrame, resolved: DataFrame, naming: Naming) -> DataFrame
     return attach(df.drop(naming.primary), resolved.select(naming.code, naming.primary), [naming.code])
 
 
-def name_review(df: DataFrame, naming: Naming, attributes: Sequence[str] = ()) -> DataFrame:
-    """Per code, the chosen name with the evidence for it, and a ``status`` saying why to look at it."""
+def name_review(df: DataFrame, naming: Naming, attributes: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Per code, the chosen name and a ``status`` saying why to look at it; and every ``name`` of every ``kind``.
+
+    The first table counts each code's usable, junk and fallback names, and shows the first few of them.
+    """
     code, primary = naming.code, F.col(naming.primary)
     usage = materialize(_usage(df, naming, *naming.candidates, naming.period, *attributes))
     facts = usage.groupBy(code).agg(
@@ -76,7 +79,7 @@ def name_review(df: DataFrame, naming: Naming, attributes: Sequence[str] = ()) -
         "fallback": F.when(is_usable(naming.fallback), F.col(naming.fallback)),
     }
     pairs = pre_aggregate(usage, [code, *naming.candidates]).select(code, *named(**kinds))
-    names = pairs.unpivot(code, list(kinds), "kind", "name").dropna().distinct()
+    names = materialize(pairs.unpivot(code, list(kinds), "kind", "name").dropna().distinct())
     lists = summarize_lists(names, [code, "kind"], "name", "names")
     evidence = (
         names.groupBy(code, "kind")
@@ -92,12 +95,13 @@ def name_review(df: DataFrame, naming: Naming, attributes: Sequence[str] = ()) -
         "several_names": F.col("usable_count") > 1,
         "has_junk": F.col("junk_count") > 0,
     }
-    return (
+    codes = (
         facts.join(evidence, code, "left")
         .fillna({f"{kind}_count": 0 for kind in kinds} | {f"{kind}_names": "" for kind in kinds})
         .withColumnsRenamed({naming.primary: "final_name", "name_origin": "origin"})
         .withColumn("status", first_match(statuses, "normal"))
     )
+    return codes, names
 
 
 def name_coverage(df: DataFrame, naming: Naming) -> DataFrame:
@@ -198,6 +202,23 @@ def most_variants(df: DataFrame, naming: Naming, above: int = 4, k: int = 30, ex
     return uses.groupBy(*top.columns).agg(*_weight(naming)).join(commonest, code, "left").fillna("", "top_names")
 
 
+def catch_all_names(df: DataFrame, naming: Naming, above: int = 5, examples: int = 3) -> DataFrame:
+    """For each name column on its own, all codes with more than ``above`` names, ranked, and their commonest names."""
+    group, amount = ["name_column", naming.code], f"code_{naming.amount}"
+    usage = _usage(df, naming, *naming.candidates)
+    uses = usage.unpivot([naming.code, "row_count", naming.amount], list(naming.candidates), "name_column", "name")
+    names = materialize(uses.where("name IS NOT NULL").groupBy(*group, "name").agg(*_weight(naming)))
+    codes = names.groupBy(*group).agg(
+        *named(variants=count_rows(), code_rows=tally("row_count")), cents(total(naming.amount)).alias(amount)
+    )
+    catch_alls = codes.where(F.col("variants") > above)
+    ranked = number_rows(catch_alls, [F.desc("variants"), naming.code], ["name_column"], "code_rank")
+    commonest = top_rows(names, [F.desc("row_count"), "name"], examples, group, "name_rank")
+    return commonest.join(ranked, group).select(
+        *group, "name_rank", "name", F.col("row_count").alias("name_rows"), "code_rank", "variants", "code_rows", amount
+    )
+
+
 def name_history(df: DataFrame, naming: Naming, codes: Sequence[str] = ()) -> DataFrame:
     """Every pair of names that each code, or each of the given codes, has carried: when, and for how much."""
     rows = df.where(F.col(naming.code).isin(*codes)) if codes else df

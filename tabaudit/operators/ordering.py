@@ -103,8 +103,8 @@ def blank_row_runs(df: DataFrame, source: Sequence[str], position: str, has_data
     return attach(rows, ends, source).groupBy(*source).agg(*counts)
 
 
-def assign_parts(df: DataFrame, period: str, caps: Sequence[int]) -> DataFrame:
-    """For each row cap, pack whole months in order into numbered parts named ``first~last``.
+def assign_parts(df: DataFrame, period: str, caps: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+    """For each group and row cap, pack whole months in order into numbered parts named ``first~last``.
 
     A month opens a new part when it would overfill the current one, and an oversized month stays whole.
     That is a fold rather than a running sum; it runs over one count per month.
@@ -123,14 +123,16 @@ def assign_parts(df: DataFrame, period: str, caps: Sequence[int]) -> DataFrame:
         return F.array_append(plan, F.struct(*entry))
 
     no_plan = F.array().cast("array<struct<period: string, month_rows: bigint, part_no: int, rows_before: bigint>>")
-    part = Window.partitionBy("row_cap", "part_no")
+    part = Window.partitionBy(*by, "row_cap", "part_no")
     return (
-        df.groupBy(F.col(period).alias("period"))
+        df.groupBy(*by, F.col(period).alias("period"))
         .agg(count_rows().alias("month_rows"))
+        .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct("period", "month_rows"))).alias("months"))
         .withColumn("row_cap", F.explode(F.lit(list(caps)).cast("array<bigint>")))
-        .select("row_cap", F.inline(F.aggregate("months", no_plan, place)))
+        .select(*by, "row_cap", F.inline(F.aggregate("months", no_plan, place)))
         .select(
+            *by,
             "row_cap",
             F.col("period").alias(period),
             "month_rows",

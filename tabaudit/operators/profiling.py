@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tally, total
-from tabaudit.functions.columns import named
+from tabaudit.functions.columns import named, quoted
 from tabaudit.functions.numbers import assign_band, ratio_bucket, to_number
 from tabaudit.functions.text import clean_text
 from tabaudit.operators.joins import join_on, side_by_side
@@ -19,7 +19,7 @@ CONCENTRATION_PERCENT = 80
 def _cell_counts(df: DataFrame, by: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
     """Rows per group, column and trimmed value, all blanks being null."""
     return (
-        df.select(*by, F.posexplode(F.array(*columns)).alias(name, value))
+        df.select(*by, F.posexplode(F.array(*map(quoted, columns))).alias(name, value))
         .groupBy(*by, name, clean_text(value).alias(value))
         .agg(count_rows().alias("row_count"))
         .withColumn(name, F.get(F.lit(list(columns)), name))
@@ -66,6 +66,20 @@ def profile_values(counts: DataFrame, group: Sequence[str], is_sensitive: Column
     return join_on(figures, texts, group, "left")
 
 
+def profile_shapes(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Lengths and commonest shapes, from a ``row_count`` per ``value``, without showing any value.
+
+    A shape has 9 for a run of digits and A for a run of anything else but ASCII punctuation and spaces.
+    """
+    shape = F.regexp_replace(F.regexp_replace("value", r"[^ -@\[-`{-~]+", "A"), "[0-9]+", "9")
+    lengths = named(min_length=F.min(F.length("value")), max_length=F.max(F.length("value")))
+    filled = counts.where("value IS NOT NULL")
+    shapes = filled.groupBy(*group, shape.alias("shape")).agg(tally("row_count").alias("row_count"), *lengths)
+    entry, order = F.concat_ws("×", "shape", "row_count"), [F.desc("row_count"), "shape"]
+    extremes = shapes.groupBy(*group).agg(*named(min_length=F.min("min_length"), max_length=F.max("max_length")))
+    return join_on(extremes, summarize_lists(shapes, group, entry, "top_shapes", order, separator=", "), group)
+
+
 def measure_health(measures: Sequence[str]) -> list[Column]:
     """Aggregates that count, over parsed measures, the ``non_numeric_cells`` and the ``negative_cells``."""
     return named(
@@ -82,23 +96,29 @@ def amount_profile(amount: str, bands: Mapping[str, float]) -> list[Column]:
     return [figure.alias(f"{amount}_{name}") for name, figure in figures.items()]
 
 
-def outlier_context(outliers: DataFrame, by: Sequence[str], columns: Sequence[str], k: int = 5) -> DataFrame:
-    """The ``k`` commonest values of each context column that has any, and whether one of them dominates."""
+def commonest_context(outliers: DataFrame, by: Sequence[str], columns: Sequence[str], k: int = 5) -> DataFrame:
+    """The ``k`` commonest values of each context column, null included, and whether one of them dominates."""
     group = [*by, "context_column"]
     counts = _cell_counts(outliers, by, columns, "context_column", "context_value")
     summary = counts.groupBy(*group).agg(
         *named(
             distinct_values=count_rows(),
+            outliers=F.sum("row_count"),
             concentrated=F.max("row_count") * 100 > F.sum("row_count") * CONCENTRATION_PERCENT,
-            _filled=F.count("context_value"),
         )
     )
     top = top_rows(counts, [F.desc("row_count"), "context_value"], k, group, "value_rank")
-    return join_on(top, summary.where("_filled > 0"), group).select(
-        *group, "value_rank", "context_value", "row_count", "distinct_values", "concentrated"
+    return join_on(top, summary, group).select(
+        *group, "value_rank", "context_value", "row_count", "distinct_values", "outliers", "concentrated"
     )
 
 
+def outlier_context(outliers: DataFrame, by: Sequence[str], columns: Sequence[str], k: int = 5) -> DataFrame:
+    """:func:`commonest_context` for the columns that have any value."""
+    context = commonest_context(outliers, by, columns, k)
+    return context.where("context_value IS NOT NULL OR distinct_values > 1").drop("outliers")
+
+
 def outlier_ratios(df: DataFrame, by: Sequence[str], ratio: str, position: str) -> DataFrame:
     """Per group, the exact range and median of a ratio, and how tightly it clusters into buckets."""
     ratios = df.where(F.isnotnull(ratio))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import count_rows, tally, total, totals
+from tabaudit.functions.aggregates import count_rows, rows_behind, tally, total, totals
 from tabaudit.functions.columns import any_of, first_match, named
 from tabaudit.functions.text import is_blank, or_empty
 from tabaudit.operators.joins import join_on, union_sources
@@ -21,7 +21,7 @@ def check_rules(
     Rows are first reduced to the patterns of rules that they break, so the table is scanned once.
     """
     patterns = df.groupBy(*by, F.array(*rules.values()).alias("_broken")).agg(
-        count_rows().alias("_rows"), *totals(measures)
+        rows_behind(df, "row_count").alias("_rows"), *totals(measures)
     )
     if not by:
         # One pattern without rows, so that an empty table still reports every rule.

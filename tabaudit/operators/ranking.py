@@ -24,11 +24,12 @@ def number_rows(
     in order, so that they can be written without another sort.
     """
     keys = [*by, *order]
-    placed = materialize(
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _place")
-    )
+    return number_sorted_rows(df.repartitionByRange(*keys).sortWithinPartitions(*keys), by, name, size)
+
+
+def number_sorted_rows(df: DataFrame, by: Sequence[str] = (), name: str = "line_no", size: str = "") -> DataFrame:
+    """:func:`number_rows` for rows that are already in order across their partitions, where they stay."""
+    placed = materialize(df.selectExpr("*", "spark_partition_id() AS _run", "monotonically_increasing_id() AS _place"))
     # A group has at most one run per partition, which bounds this window and the broadcast below.
     group = Window.partitionBy(*by)
     runs = placed.groupBy("_run", *by).agg(*named(_last=F.max("_place"), _rows=count_rows()))

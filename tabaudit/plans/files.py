@@ -9,7 +9,6 @@ from tabaudit.functions.cells import cell_at, clean_cells, filled_cells
 from tabaudit.functions.columns import named
 from tabaudit.functions.text import contains_any
 from tabaudit.operators.headers import conform_columns, first_row_bindings
-from tabaudit.operators.joins import attach
 from tabaudit.operators.mapping import load_mapping
 from tabaudit.operators.ordering import head_per_source
 from tabaudit.operators.ranking import LIST_SEPARATOR
@@ -18,15 +17,14 @@ from tabaudit.plans.catalog import query
 from tabaudit.sources.delimited import delimited_fields, read_delimited
 from tabaudit.sources.inbox import (
     WORKBOOK_PATTERN,
+    current_files,
     file_name,
-    latest_arrivals,
     list_sources,
     matching_files,
     read_folder,
 )
 from tabaudit.sources.sinks import write_findings, write_table
 from tabaudit.sources.tables import load
-from tabaudit.sources.unpack import ARRIVAL
 from tabaudit.sources.workbooks import read_workbooks, unreadable_files, workbook_cells
 from tabaudit.workspace import run_folder
 
@@ -47,36 +45,46 @@ def report_unreadable(rows: DataFrame, out_dir: str) -> DataFrame:
     return rows
 
 
-def _current(files: DataFrame) -> DataFrame:
-    return attach(files, latest_arrivals(files), ARRIVAL, "left_semi")
+def _unpacked(arrivals: DataFrame, pattern: str, reports: str, rows: int | None = None) -> DataFrame:
+    workbooks = matching_files(arrivals, pattern).where(~contains_any(file_name(), EARLIER_OUTPUTS))
+    unpacked = report_unreadable(read_workbooks(current_files(workbooks), rows=rows), reports)
+    readable = unpacked.where("error IS NULL")
+    return readable.selectExpr("file_path AS source_file", "sheet_no", "sheet", "row_no", "cells")
+
+
+def unpack_sheets(arrivals: DataFrame, dataset: str, out_dir: str, pattern: str = WORKBOOK_PATTERN) -> None:
+    """Replace one data set of the ``sheet_rows`` table by the last arrival of each matching workbook."""
+    sheets = _unpacked(arrivals, pattern, f"{out_dir}/reports/{dataset}")
+    write_table(sheets, f"{out_dir}/sheet_rows.parquet/dataset={dataset}")
 
 
-def unpack_sheets(
-    arrivals: DataFrame, dataset: str, out_dir: str, pattern: str = WORKBOOK_PATTERN, head: int | None = None
-) -> None:
-    """Replace one data set of the ``sheet_rows`` table by the last arrival of each matching workbook.
+def preview_sheets(arrivals: DataFrame, rows: int, out_dir: str, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
+    """Store only the first ``rows`` of each sheet, as ``sheet_previews``, and mark the sheets that are ``truncated``.
 
-    With ``head``, only that many rows of each sheet are read, which is enough for the header audits.
+    No job reads that table, so a preview can never be taken for the whole.
     """
-    workbooks = matching_files(arrivals, pattern).where(~contains_any(file_name(), EARLIER_OUTPUTS))
-    rows = report_unreadable(read_workbooks(_current(workbooks), rows=head), f"{out_dir}/reports/{dataset}")
-    sheets = rows.where("error IS NULL").selectExpr("file_path AS source_file", "sheet_no", "sheet", "row_no", "cells")
-    write_table(sheets, f"{out_dir}/sheet_rows.parquet/dataset={dataset}")
+    heads = _unpacked(arrivals, pattern, f"{out_dir}/reports/previews", rows + 1)
+    marked = head_per_source(heads, ["source_file", "sheet_no"], "row_no", rows)
+    return write_table(marked, f"{out_dir}/sheet_previews.parquet")
 
 
-def _lookup_pairs(rows: DataFrame) -> DataFrame:
-    """The first two columns below the title row."""
-    return rows.where("row_no > 1").select("file_path", *named(orig=cell_at("cells", 1), mapped=cell_at("cells", 2)))
+def _lookup_pairs(rows: DataFrame, header: bool = False) -> DataFrame:
+    """The first two columns. A title row that is kept maps a value which never occurs; a dropped pair is lost."""
+    pairs = rows.where(F.col("row_no") > int(header))
+    return pairs.select("file_path", *named(orig=cell_at("cells", 1), mapped=cell_at("cells", 2)))
 
 
-def read_lookup_file(spark: SparkSession, path: str, titles: Sequence[str] = ()) -> DataFrame:
-    """The ``(orig, mapped)`` pairs of a CSV file or a workbook's first sheet, optionally under two ``titles``."""
+def read_lookup_file(spark: SparkSession, path: str, titles: Sequence[str] = (), header: bool = False) -> DataFrame:
+    """The ``(orig, mapped)`` pairs of a CSV file or a workbook's first sheet.
+
+    They stand under two ``titles`` if those are given, else in the first two columns, below a ``header`` if any.
+    """
     file = read_folder(spark, path)
     encodings = {"": FALLBACK_ENCODINGS[LOOKUP_FOLDER]}
     rows = read_workbooks(file, sheets=1) if path.endswith(".xlsx") else read_delimited(file, encodings)
     require(rows.selectExpr("error", "error IS NULL AS passed"), f"{path} cannot be read")
     if not titles:
-        return _lookup_pairs(rows).select("orig", "mapped")
+        return _lookup_pairs(rows, header).select("orig", "mapped")
     bindings = first_row_bindings(rows, ["file_path"], clean_cells("cells"))
     missing = bindings.select(F.array_except(F.lit(list(titles)), "columns").alias("missing"))
     require(missing.withColumn("passed", F.size("missing") == 0), f"{path} lacks a column")
@@ -125,10 +133,10 @@ def lookup_file_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vet the two-column lookup files of the inbox before anything is joined to them.
 
     One row per file and source value, as of the file's last arrival. A value with contradicting targets is
-    marked and maps to null.
+    marked and maps to null. Row 1 is listed too, since nothing tells a title from a pair.
     """
     files = _csv_files(spark, data_dir).where(F.col("file_path").startswith(LOOKUP_FOLDER))
-    return load_mapping(_lookup_pairs(read_delimited(_current(files), FALLBACK_ENCODINGS)), by=["file_path"])
+    return load_mapping(_lookup_pairs(read_delimited(current_files(files), FALLBACK_ENCODINGS)), by=["file_path"])
 
 
 @query

@@ -11,26 +11,19 @@ from pyspark.sql import functions as F
 from tabaudit.errors import CheckFailed
 from tabaudit.functions.aggregates import count_rows, totals
 from tabaudit.functions.columns import named
+from tabaudit.functions.dates import is_period
 from tabaudit.operators.cleaning import in_cents
-from tabaudit.operators.joins import union_sources
-from tabaudit.operators.reconcile import require
-from tabaudit.operators.reshape import month_values, to_long, wide_periods
+from tabaudit.operators.joins import attach, union_sources
+from tabaudit.operators.reconcile import reconcile_totals, require
+from tabaudit.operators.reshape import to_long
 from tabaudit.plans.catalog import query
 from tabaudit.plans.retail import consolidation, gate, star, wide_tables
 from tabaudit.plans.retail.delivery import STANDING_ORDERS, DeliverySpec, build_delivery, read_delivery
 from tabaudit.plans.retail.ingest import ingest_workbooks, read_ingested
-from tabaudit.plans.retail.model import (
-    DELIVERY_ROWS,
-    MEASURES,
-    REPORTING_PERIODS,
-    SALES_KEYS,
-    TITLE_OF,
-    is_stray_channel,
-    with_scope,
-)
+from tabaudit.plans.retail.model import DELIVERY_ROWS, MEASURES
 from tabaudit.plans.stages import run_stage, signature
 from tabaudit.sources.inbox import WORKBOOK_PATTERN, latest_arrivals, matching_files
-from tabaudit.sources.sinks import write_findings, write_table
+from tabaudit.sources.sinks import write_findings
 from tabaudit.sources.tables import Tables, read_table
 from tabaudit.workspace import materialize, run_folder, run_together
 
@@ -40,18 +33,6 @@ OUTCOME_SCHEMA = "stage string, status string, problem string"
 OUTPUT_SCHEMA = "stage string, output string, row_count bigint, qty double, gross double, net double"
 
 
-def as_wide_sheet(wide: DataFrame, source_file: str) -> DataFrame:
-    """A wide table as raw rows in the standard workbook layout. All data rows share one row number."""
-    periods = wide_periods(wide, MEASURES)
-    titles = [TITLE_OF[key] for key in SALES_KEYS] + periods * len(MEASURES)
-    header = wide.sparkSession.range(gate.HEADER_ROW, gate.HEADER_ROW + 1, numPartitions=1).select(
-        *named(row_no=F.col("id"), cells=F.lit(titles))
-    )
-    blocks = [month_values(measure, periods).cast("array<string>") for measure in MEASURES]
-    data = wide.select(*named(row_no=F.lit(gate.HEADER_ROW + 1), cells=F.concat(F.array(*SALES_KEYS), *blocks)))
-    return header.unionByName(data).withColumns({"source_file": F.lit(source_file), "sheet_no": F.lit(1)})
-
-
 class Stage(NamedTuple):
     """A step of the chain: its work, the stage that it ``needs``, and its stored ``outputs`` in long form."""
 
@@ -73,8 +54,8 @@ class Outcome(NamedTuple):
 class RetailChain:
     """Ingest, consolidate, publish, deliver and check, each stage into its own folder of ``out_dir``.
 
-    A channel that the lookup misses cannot go into a channel column. By default such sales of a split
-    scope are held back and shown in the summary; without ``hold_back_strays`` they fail that delivery.
+    No sale is left out to make a check pass. A channel that the lookup misses cannot go into a channel column, so
+    it fails that one delivery. The wide table has every month of the data, unless ``periods`` names others.
     """
 
     arrivals: DataFrame
@@ -82,9 +63,8 @@ class RetailChain:
     scopes: DataFrame
     out_dir: str
     pattern: str = WORKBOOK_PATTERN
-    periods: Sequence[str] = REPORTING_PERIODS
+    periods: Sequence[str] | None = None
     row_cap: int = DELIVERY_ROWS
-    hold_back_strays: bool = True
 
     def run(self) -> DataFrame:
         """Run the stages that have not finished on this input, and give the totals of every stage's outputs.
@@ -92,7 +72,7 @@ class RetailChain:
         A failed check shows as status ``failed`` with its ``problem``, and only stops what depends on it.
         """
         files = latest_arrivals(matching_files(self.arrivals, self.pattern))
-        options = (tuple(self.periods), self.row_cap, self.hold_back_strays)
+        options = (self.periods and tuple(self.periods), self.row_cap)
         inputs = signature(options, files, self.mapping, self.scopes)
         outcomes: list[Outcome] = []
         finished: dict[str, Stage] = {}
@@ -158,29 +138,31 @@ class RetailChain:
 
     def _wide_outputs(self) -> dict[str, DataFrame]:
         published = {wide_tables.WIDE_TABLE: to_long(self._wide(), [], MEASURES)}
-        return published | self._tables("wide_table", "quarantine", "held_back")
+        return published | self._tables("wide_table", "quarantine")
 
     def _delivery_outputs(self, spec: DeliverySpec) -> dict[str, DataFrame]:
         return {"csv": read_delivery(self._spark, spec, self._folder(f"deliver_{spec.scope}"))}
 
     def _publish_wide(self, folder: str) -> None:
-        aggregate = self._table("consolidate", consolidation.TABLE)
-        is_split = F.col("scope_name").isin([scope for scope, spec in STANDING_ORDERS.items() if spec.split_channels])
-        is_held = F.ifnull(is_split, F.lit(False)) & is_stray_channel() & self.hold_back_strays
-        rows = with_scope(aggregate, self.scopes)
-        write_table(rows.where(is_held).select(*aggregate.columns), f"{folder}/held_back.parquet")
-        wide_tables.export_wide_table(rows.where(~is_held).select(*aggregate.columns), folder, self.periods)
+        wide_tables.export_wide_table(self._table("consolidate", consolidation.TABLE), folder, self.periods)
 
     def _deliver(self, spec: DeliverySpec, folder: str) -> None:
         build_delivery(self._wide(), self.scopes, replace(spec, row_cap=self.row_cap), folder).require_passed()
 
     def _check(self, spec: DeliverySpec, folder: str) -> None:
+        """Check the files as written, in themselves and against the monthly sales from before the wide table."""
         # Each CSV file plays the part of a sheet. It is read unsplit, so the ids rise with its lines.
         position = named(sheet_no=F.col("_metadata.file_path"), row_no=F.monotonically_increasing_id())
         lines = self._delivery_outputs(spec)["csv"].select(F.lit(spec.scope).alias("source_file"), *position, "*")
         check = gate.DeliveryCheck.of(materialize(lines), self.scopes, spec.scope)
-        reports = write_findings(check.reports(materialize(as_wide_sheet(self._wide(), spec.scope))), folder)
-        require(reports["verdicts"], "the written delivery does not match the wide table")
+        sales = self._table("consolidate", consolidation.TABLE)
+        dated = sales.where(is_period("period") if self.periods is None else F.col("period").isin(*self.periods))
+        ordered = attach(dated, self.scopes.where(F.col("scope_name") == spec.scope), ["category"], "left_semi")
+        months = ordered.groupBy("period").agg(*gate.nine_amounts())
+        proof = reconcile_totals(months, check.summary, check.amounts, ["period"])
+        reports = write_findings(check.reports(None) | {"reconciliation": proof}, folder)
+        require(reports["verdicts"], "the written delivery is faulty")
+        require(reports["reconciliation"], "the written delivery does not match the monthly sales")
 
     def _summary(self, outcomes: list[Outcome], finished: Iterable[Stage]) -> DataFrame:
         figures = [count_rows().alias("row_count"), *totals(MEASURES)]
@@ -201,7 +183,7 @@ def workbooks_to_checked_delivery(spark: SparkSession, data_dir: str) -> DataFra
     """Take the inbox all the way to two verified deliveries.
 
     One row per stage and stored output, with its status and totals, so that every sale can be followed through
-    the chain.
+    the chain. A delivery that fails its checks shows as ``failed`` with the reason, and is not written.
     """
     tables = Tables(spark, data_dir)
     arrivals, scopes = tables.read("inbox_files"), tables.read("category_scopes")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tallies, totals
+from tabaudit.functions.columns import ColumnOrName
 from tabaudit.operators.cleaning import in_cents
 from tabaudit.operators.duplicates import dedup_exact
 from tabaudit.operators.mapping import load_mapping, mapping_coverage, remap_values, unmapped_values
@@ -13,9 +14,9 @@ from tabaudit.operators.names import apply_names, resolve_names
 from tabaudit.operators.reconcile import reconcile_totals, require
 from tabaudit.plans.catalog import query
 from tabaudit.plans.retail.model import MEASURES, NAMING, PROVENANCE, SALES_KEYS
-from tabaudit.sources.sinks import write_findings, write_table
+from tabaudit.sources.sinks import releasing, write_findings
 from tabaudit.sources.tables import load
-from tabaudit.workspace import materialize, run_folder
+from tabaudit.workspace import materialize, run_folder, store
 
 TABLE = "monthly_sales"
 CODE_KEYS = ("store_id", "channel", "item_code")
@@ -31,6 +32,15 @@ def as_counted(detail: DataFrame) -> DataFrame:
     return detail.withColumn("detail_rows", F.lit(1))
 
 
+def summarize_products(detail: DataFrame, *more: ColumnOrName) -> DataFrame:
+    """Totals per code, pair of names, month and ``more``, computed once into shared storage.
+
+    It is a fraction of the lines, yet enough to resolve names, to report channels and to prove totals.
+    """
+    groups = as_counted(detail).groupBy(NAMING.code, *NAMING.candidates, "period", *more)
+    return materialize(groups.agg(*totals(MEASURES), *tallies(["detail_rows"])))
+
+
 def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     figures = [*totals(MEASURES), *tallies(["detail_rows"])]
     if "removed_rows" in rows.columns:
@@ -74,26 +84,30 @@ def run_consolidation(
     keys: Sequence[str] = SALES_KEYS,
     deduplicate: bool = False,
 ) -> DataFrame:
-    """Write the monthly aggregate and its reports, and fail unless the stored totals match the source.
+    """Write the monthly aggregate and its reports, and publish it only if the stored totals match the source.
 
+    The lines are read twice: for the aggregate, and for the summary that names it and proves it.
     Deduplication is opt-in: in months exported per sale, equal lines are separate sales.
     """
     figures = [*MEASURES, "detail_rows"]
-    reports, names, source = {}, None, detail
+    summary = summarize_products(detail, "channel")
+    reports, names, source, expected = {}, None, detail, summary
     if deduplicate:
-        source = materialize(_without_copies(detail, keys))
-        removal = reconcile_totals(as_counted(detail), as_counted(source), figures)
+        source = store(_without_copies(detail, keys))
+        expected = as_counted(source)
+        removal = reconcile_totals(summary, expected, figures)
         reports["deduplication"] = removal.selectExpr("measure", "source_total AS before", "output_total AS after")
     if "item_name" in keys:
-        names = materialize(resolve_names(detail, NAMING))
+        names = resolve_names(summary, NAMING)
         reports["name_origins"] = names.groupBy("name_origin").agg(count_rows().alias("codes"))
     if mapping is not None:
-        reports["unmapped_channels"] = in_cents(unmapped_values(detail, "channel", mapping, "net"), ["net"])
+        channels = summary.withColumnRenamed("detail_rows", "row_count")
+        reports["unmapped_channels"] = in_cents(unmapped_values(channels, "channel", mapping, "net"), ["net"])
 
-    stored = write_table(consolidate(source, mapping, keys, names), f"{out_dir}/{TABLE}.parquet")
-    reports["reconciliation"] = reconcile_totals(as_counted(source), stored, figures)
-    require(write_findings(reports, f"{out_dir}/reports")["reconciliation"], "the aggregate lost or gained sales")
-    return stored
+    with releasing({TABLE: consolidate(source, mapping, keys, names)}, out_dir) as stored:
+        reports["reconciliation"] = reconcile_totals(expected, stored[TABLE], figures)
+        require(write_findings(reports, f"{out_dir}/reports")["reconciliation"], "the aggregate lost or gained sales")
+    return stored[TABLE]
 
 
 @query

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.errors import CheckFailed
@@ -13,14 +13,14 @@ from tabaudit.functions.columns import any_of, named
 from tabaudit.operators.aggregation import rollup_with_split
 from tabaudit.operators.cleaning import apply_to, in_cents
 from tabaudit.operators.coverage import check_domain
-from tabaudit.operators.joins import union_sources
+from tabaudit.operators.joins import attach, union_sources
 from tabaudit.operators.names import resolve_names
 from tabaudit.operators.ordering import assign_parts
-from tabaudit.operators.ranking import number_rows
+from tabaudit.operators.ranking import number_sorted_rows
 from tabaudit.operators.reconcile import breaks_identity, reconcile_totals, reconcile_wide_long, require
 from tabaudit.operators.reshape import to_long
 from tabaudit.plans.catalog import query
-from tabaudit.plans.retail.consolidation import consolidate, read_channel_mapping
+from tabaudit.plans.retail.consolidation import consolidate, read_channel_mapping, summarize_products
 from tabaudit.plans.retail.model import (
     BEVERAGES,
     CHANNELS,
@@ -37,8 +37,9 @@ from tabaudit.plans.retail.model import (
     is_stray_channel,
 )
 from tabaudit.sources.sinks import (
+    Release,
+    current_version,
     read_csv_output,
-    verify_count,
     write_delimited,
     write_findings,
     write_parts,
@@ -64,6 +65,11 @@ class DeliverySpec:
         """The amount columns of this delivery."""
         return MEASURES + SPLIT_MEASURES if self.split_channels else MEASURES
 
+    @property
+    def schema(self) -> str:
+        """The columns of its CSV files."""
+        return ", ".join([f"{key} string" for key in SKU_KEYS] + [f"{amount} double" for amount in self.amounts])
+
 
 STANDING_ORDERS = {
     BEVERAGES: DeliverySpec(BEVERAGES, split_channels=True, in_pieces=True),
@@ -84,13 +90,14 @@ class Delivery:
             raise CheckFailed(f"no delivery, as these checks failed: {', '.join(self.failed_checks)}")
 
 
-def _roll_up(long: DataFrame, split_channels: bool) -> DataFrame:
-    return rollup_with_split(long, SKU_KEYS, MEASURES, "channel", CHANNELS if split_channels else {})
+def roll_up(long: DataFrame, split_channels: bool, by: Sequence[str] = ()) -> DataFrame:
+    """Long rows at delivery grain, within the groups ``by``."""
+    return rollup_with_split(long, [*by, *SKU_KEYS], MEASURES, "channel", CHANNELS if split_channels else {})
 
 
 def sku_rows(wide: DataFrame, split_channels: bool = False) -> DataFrame:
     """A wide table at delivery grain, unrounded. Channels, and codes that share a name, merge."""
-    return _roll_up(to_long(wide, SALES_KEYS, MEASURES), split_channels)
+    return roll_up(to_long(wide, SALES_KEYS, MEASURES), split_channels)
 
 
 def _checks(source: DataFrame, rows: DataFrame, spec: DeliverySpec) -> dict[str, DataFrame]:
@@ -113,55 +120,64 @@ def _failed(checks: Mapping[str, DataFrame]) -> list[str]:
     return few_values(union_sources(failures), "check", len(checks))
 
 
-def _as_written(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Amounts with exactly two decimals; large doubles would be written in scientific notation."""
-    return apply_to(rows, amounts, lambda amount: F.col(amount).cast("decimal(38, 2)"))
+def as_written(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Amounts as plain decimals with two places, or up to six if they need them, so that no total changes."""
+    return apply_to(rows, amounts, lambda name: F.regexp_replace(F.col(name).cast("decimal(38, 6)"), r"0{1,4}\z", ""))
+
 
+def into_pieces(rows: DataFrame, row_cap: int, by: Sequence[str] = ()) -> DataFrame:
+    """Sort the rows of each delivery, and name their piece of whole ``months``. The rows are read twice.
 
-def _write_pieces(rows: DataFrame, path: str, spec: DeliverySpec) -> DataFrame:
-    through_part = F.sum("month_rows").over(Window.partitionBy("row_cap").orderBy("part_no"))
-    plan = assign_parts(rows, "period", [spec.row_cap]).select(
-        "period", *named(months=F.col("part_name"), lines_before=through_part - F.col("part_rows"))
+    A piece lies in a single partition, unless it is one oversized month.
+    """
+    plan = assign_parts(rows, "period", [row_cap], by)
+    pieces = plan.selectExpr(*by, "period", "part_name AS months", f"part_rows > {row_cap} AS oversized")
+    return (
+        attach(rows, pieces, [*by, "period"])
+        .repartitionByRange(*by, "months", F.when(F.col("oversized"), F.struct(*SKU_KEYS)))
+        .drop("oversized")
+        .sortWithinPartitions(*by, "months", *SKU_KEYS)
     )
-    # The plan has one row per month column of the wide table.
-    placed = rows.join(F.broadcast(plan), "period").withColumn("line_no", F.expr("line_no - lines_before"))
-    return write_parts(placed, path, "months", "line_no", [*SKU_KEYS, *spec.amounts], spec.row_cap)
 
 
 def _write_csv(sorted_rows: DataFrame, path: str, spec: DeliverySpec) -> DataFrame:
-    rows = _as_written(sorted_rows, spec.amounts)
+    rows = as_written(sorted_rows, spec.amounts)
     if spec.in_pieces:
-        return _write_pieces(rows, path, spec)
+        return write_parts(rows.select("months", *SKU_KEYS, *spec.amounts), path, ["months"], SKU_KEYS, spec.row_cap)
     return write_delimited(rows.select(*SKU_KEYS, *spec.amounts), path, spec.row_cap)
 
 
 def build_delivery(
     wide: DataFrame, scopes: DataFrame, spec: DeliverySpec, out_dir: str, dry_run: bool = False
 ) -> Delivery:
-    """Build and check one scope's delivery in ``out_dir/<scope>``.
+    """Build and check a new version of one scope's delivery in ``out_dir/<scope>``.
 
-    The checks are always written. The sorted table and the CSV follow only if all of them pass.
+    The checks are always written. The sorted table and the CSV follow, and are published, only if all of them pass.
+    Any run but a dry one first withdraws the earlier delivery, so that it cannot be taken for the new one.
     """
-    folder = f"{out_dir}/{spec.scope}"
+    spark = wide.sparkSession
+    release = Release(spark, f"{out_dir}/{spec.scope}")
+    if not dry_run:
+        release.withdraw()
     source = in_scope(wide, scopes, spec.scope)
-    exact = number_rows(sku_rows(source, spec.split_channels), SKU_KEYS).select(*SKU_KEYS, "line_no", *spec.amounts)
-    rows = in_cents(exact, spec.amounts)
-    failed = _failed(write_findings(_checks(source, exact, spec), f"{folder}/checks"))
+    lines = sku_rows(source, spec.split_channels)
+    in_order = into_pieces(materialize(lines), spec.row_cap) if spec.in_pieces else lines.orderBy(*SKU_KEYS)
+    exact = number_sorted_rows(in_order)
+    rows = in_cents(exact.select(*SKU_KEYS, "line_no", *spec.amounts), spec.amounts)
+    failed = _failed(write_findings(_checks(source, exact, spec), f"{release.path}/checks"))
     if not failed and not dry_run:
         steps = {
-            "csv": partial(_write_csv, exact, f"{folder}/csv", spec),
-            "table": partial(write_table, rows, f"{folder}/rows.parquet"),
-            "built": exact.count,
+            "csv": partial(_write_csv, exact, f"{release.path}/csv", spec),
+            "table": partial(write_table, rows, f"{release.path}/rows.parquet"),
         }
-        done = run_together(wide.sparkSession, steps)
-        verify_count(done["csv"], done["built"], f"{folder}/csv")
+        run_together(spark, steps)
+        release.publish()
     return Delivery(rows, failed)
 
 
 def read_delivery(spark: SparkSession, spec: DeliverySpec, out_dir: str) -> DataFrame:
-    """The CSV that :func:`build_delivery` wrote, as its recipient would read it."""
-    columns = [f"{key} string" for key in SKU_KEYS] + [f"{amount} double" for amount in spec.amounts]
-    return read_csv_output(spark, f"{out_dir}/{spec.scope}/csv", ", ".join(columns))
+    """The CSV that :func:`build_delivery` published, as its recipient would read it."""
+    return read_csv_output(spark, f"{current_version(spark, f'{out_dir}/{spec.scope}')}/csv", spec.schema)
 
 
 def deliver_from_detail(
@@ -172,30 +188,37 @@ def deliver_from_detail(
     scope: str = BEVERAGES,
     periods: Sequence[str] = REPORTING_PERIODS,
 ) -> DataFrame:
-    """Write a scope's delivery with channel columns straight from sales lines, skipping the wide form.
+    """Publish a scope's delivery with channel columns straight from sales lines, skipping the wide form.
 
-    Lines of a null or unlisted month are quarantined. A channel outside the two reporting ones counts
-    in the totals only, and is reported.
+    Lines of a null or unlisted month are quarantined, with their number of copies. A channel outside the two
+    reporting ones counts in the totals only, and is reported.
     """
     spec = DeliverySpec(scope, split_channels=True)
-    lines = in_scope(detail, scopes, scope)
-    listed, unlisted = lines.where(in_calendar(periods)), lines.where(~in_calendar(periods))
-    aggregate = materialize(consolidate(listed, mapping, names=resolve_names(detail, NAMING)))
-    rows = materialize(_roll_up(aggregate, split_channels=True).orderBy(*SKU_KEYS))
-
-    channels = aggregate.groupBy("channel").agg(*tallies(["detail_rows"]), *totals(MEASURES))
-    set_aside = unlisted.groupBy("period").agg(count_rows().alias("detail_rows"), *totals(MEASURES))
+    release = Release(detail.sparkSession, f"{out_dir}/{scope}")
+    release.withdraw()
+    # The few lines outside the calendar stay whole in the summary, which saves a pass to fetch them.
+    whole_line = F.when(~in_calendar(periods), F.struct(*detail.columns)).alias("line")
+    summary = summarize_products(detail, "category", whole_line)
+    expected = in_scope(summary, scopes, scope)
+    listed = in_scope(detail, scopes, scope).where(in_calendar(periods))
+    aggregate = materialize(consolidate(listed, mapping, names=resolve_names(summary, NAMING)))
+    rows = materialize(roll_up(aggregate, split_channels=True).orderBy(*SKU_KEYS))
+
+    figures = [*tallies(["detail_rows"]), *totals(MEASURES)]
+    unlisted = expected.where("line IS NOT NULL")
     reports = {
-        "reconciliation": reconcile_totals(listed, rows, MEASURES, ["period"]),
-        "quarantined_periods": set_aside,
-        "stray_channels": channels.where(is_stray_channel()),
+        "reconciliation": reconcile_totals(expected.where("line IS NULL"), rows, MEASURES, ["period"]),
+        "quarantined_periods": unlisted.groupBy("period").agg(*figures),
+        "stray_channels": aggregate.groupBy("channel").agg(*figures).where(is_stray_channel()),
     }
     require(write_findings(reports, f"{out_dir}/reports")["reconciliation"], "months differ from the sales lines")
+    quarantine = unlisted.selectExpr("line.*", "detail_rows AS copies")
     steps = {
-        "csv": partial(_write_csv, rows, f"{out_dir}/csv", spec),
-        "quarantine": partial(write_table, unlisted, f"{out_dir}/quarantine.parquet"),
+        "csv": partial(_write_csv, rows, f"{release.path}/csv", spec),
+        "quarantine": partial(write_table, quarantine, f"{out_dir}/quarantine.parquet"),
     }
     run_together(detail.sparkSession, steps)
+    release.publish()
     return in_cents(rows, spec.amounts)
 
 

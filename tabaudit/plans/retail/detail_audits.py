@@ -66,15 +66,18 @@ def analyse_keys(detail: DataFrame) -> DataFrame:
         "codes": "item_code",
         "names": "item_name",
     }
-    exact = duplicate_summary(dedup_exact(detail, PROVENANCE), "net")
-    lookalike = duplicate_summary(count_copies(detail, [*SALES_KEYS, "period", *MEASURES]), "net")
-    sizes = group_size_stats(count_copies(detail, [*SALES_KEYS, "period"])).withColumnRenamed("groups", "key_months")
+    # Each grouping is coarser than the one before, and is made from it.
+    lines = dedup_exact(detail, PROVENANCE)
+    sales = count_copies(lines, [*SALES_KEYS, "period", *MEASURES])
+    key_months = count_copies(sales, [*SALES_KEYS, "period"]).where("copies > 0")
+    exact, lookalike = duplicate_summary(lines, "net"), duplicate_summary(sales, "net")
+    sizes = group_size_stats(key_months).withColumnRenamed("groups", "key_months")
 
     def labelled(summary: DataFrame, kind: str) -> DataFrame:
         figures = ("groups", "excess_rows", "excess_net")
         return in_cents(summary, ["excess_net"]).withColumnsRenamed({name: f"{kind}_{name}" for name in figures})
 
-    parts = [cardinalities(detail, distinct), labelled(exact, "exact"), labelled(lookalike, "lookalike"), sizes]
+    parts = [cardinalities(key_months, distinct), labelled(exact, "exact"), labelled(lookalike, "lookalike"), sizes]
     report = side_by_side(parts)
     return report.select("row_count", *[column for column in report.columns if column != "row_count"])
 

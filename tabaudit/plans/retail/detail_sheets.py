@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tallies
-from tabaudit.functions.cells import clean_cells, has_text
+from tabaudit.functions.cells import clean_cells, filled_cells, has_text
 from tabaudit.functions.columns import any_of, first_match, named
 from tabaudit.functions.dates import normalize_month
 from tabaudit.functions.numbers import SEPARATORS_AND_SIGNS, or_zero, to_number
@@ -16,6 +16,7 @@ from tabaudit.operators.coverage import period_overlap
 from tabaudit.operators.headers import conform_columns, detect_headers, first_row_bindings, match_headers
 from tabaudit.operators.profiling import measure_health
 from tabaudit.operators.quality import attribute_drift
+from tabaudit.operators.ranking import LIST_SEPARATOR
 from tabaudit.plans.catalog import publish, query
 from tabaudit.plans.retail.model import DETAIL_TITLES, MEASURES, PROVENANCE, SALES_KEYS, TITLE_OF
 from tabaudit.sources.tables import DETAIL_AMOUNTS, DETAIL_TEXT, Tables
@@ -26,6 +27,8 @@ LINE_COLUMNS = (*PROVENANCE, *DETAIL_TEXT, *DETAIL_AMOUNTS)
 
 # A product lookup is told from a sales sheet by having no more columns than this.
 LOOKUP_COLUMNS = 6
+# What every title of a date column contains.
+DATE_WORD = "日期"
 
 
 def bind_headers(raw: DataFrame) -> DataFrame:
@@ -102,6 +105,24 @@ def extract_master(raw: DataFrame) -> DataFrame:
     )
 
 
+def list_lookup_sheets(raw: DataFrame) -> DataFrame:
+    """The narrow, undated sheets that have a product code column, with their titles, rows and distinct codes."""
+    titles = filled_cells("cells")
+    is_lookup = (
+        (F.size(titles) <= LOOKUP_COLUMNS)
+        & F.array_contains(titles, TITLE_OF["item_code"])
+        & ~F.exists(titles, lambda title: title.contains(DATE_WORD))
+    )
+    headers = materialize(raw.where("row_no = 1").where(is_lookup))
+    bindings = first_row_bindings(headers, SHEET, clean_cells("cells"))
+    entries = conform_columns(raw, bindings, SHEET, {"item_code": [TITLE_OF["item_code"]]})
+    sizes = entries.groupBy(*SHEET).agg(*named(row_count=count_rows(), codes=F.count_distinct("item_code")))
+    described = named(
+        headers=F.array_join(titles, LIST_SEPARATOR), has_name=F.array_contains(titles, TITLE_OF["system_name"])
+    )
+    return headers.select(*SHEET, "sheet", *described).join(sizes, SHEET, "left").fillna(0)
+
+
 @query
 def detail_sheet_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each raw sales sheet a health check before its figures are trusted.
@@ -169,3 +190,12 @@ def sheet_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     attributes = ["item_name", "category"]
     lines = _cells(raw, bind_headers(raw), ["item_code", *attributes]).where("item_code IS NOT NULL")
     return attribute_drift(lines, [*SHEET, "item_code"], attributes)
+
+
+@query
+def lookup_sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find out which product lists have come along inside the sales workbooks.
+
+    One row per lookup sheet, whether or not it has a name column or any entries.
+    """
+    return list_lookup_sheets(Tables(spark, data_dir).sheets("detail"))

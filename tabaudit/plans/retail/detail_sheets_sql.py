@@ -137,3 +137,17 @@ SELECT cells[code_col] AS item_code,
 FROM trimmed_rows JOIN lookups USING (source_file, sheet_no)
 WHERE row_no > 1 AND cells[code_col] IS NOT NULL AND cells[name_col] IS NOT NULL GROUP BY 1
 """
+
+LOOKUP_SHEET_INVENTORY_SQL = f"""
+WITH tidy AS (
+    SELECT source_file, sheet_no, sheet, row_no, list_transform(cells, lambda cell: {clean("cell")}) AS cells
+    FROM sheet_rows WHERE dataset = 'detail'
+)
+SELECT source_file, sheet_no, top.sheet, array_to_string(top.cells, ' | ') AS headers,
+       list_contains(top.cells, '系统商品名称') AS has_name, count(*) - 1 AS row_count,
+       count(DISTINCT below.cells[list_position(top.cells, '商品编码')]) FILTER (below.row_no > 1) AS codes
+FROM tidy top JOIN tidy below USING (source_file, sheet_no)
+WHERE top.row_no = 1 AND list_count(top.cells) <= 6 AND list_contains(top.cells, '商品编码')
+  AND array_to_string(top.cells, ' | ') NOT LIKE '%日期%'
+GROUP BY source_file, sheet_no, top.sheet, top.cells
+"""

@@ -5,17 +5,19 @@ channel split itself. It has only general-purpose helpers in common with the del
 mistake there cannot cancel out here.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tallies, tally, total, totals
-from tabaudit.functions.cells import cell_at, filled_width
+from tabaudit.functions.cells import cell_at, filled_cells, filled_width
 from tabaudit.functions.columns import all_of, any_of, first_match, named
-from tabaudit.functions.numbers import TOLERANCE, differs, exceeds, or_zero
+from tabaudit.functions.numbers import SEPARATORS, TOLERANCE, cents, differs, exceeds, or_zero
 from tabaudit.functions.text import text_or_empty, trimmed
-from tabaudit.operators.cleaning import apply_to, coerce_numbers, drop_blank_rows, in_cents
+from tabaudit.operators.cleaning import apply_to, coerce_numbers, drop_blank_rows, has_data, in_cents
 from tabaudit.operators.joins import attach, side_by_side, union_sources
 from tabaudit.operators.ordering import check_order
 from tabaudit.operators.quality import check_rules
@@ -32,7 +34,8 @@ SIDES = {"dine_in": "堂食", "delivery": "外卖"}
 CHANNEL_AMOUNTS = [f"{name}_{side}" for name in TOTALS for side in SIDES]
 
 # The standard layout of a wide workbook.
-HEADER_ROW, KEY_COLUMNS, CHANNEL_COLUMN, CATEGORY_COLUMN = 3, 5, 2, 3
+HEADER_ROW = 3
+KEY_COLUMNS = ("store_id", "channel", "category", "item_code", "item_name")
 
 OWN_FAULTS = ["order_faults", "split_faults", "stray_category_rows"]
 SOURCE_FAULTS = ["stray_channel_rows", "extra_months", "mismatches"]
@@ -44,36 +47,79 @@ class WideSource:
 
     headers: DataFrame
     rows: DataFrame
+    drop: str
 
     @classmethod
-    def read(cls, sheets: DataFrame, files: DataFrame, categories: DataFrame) -> "WideSource":
-        """The first sheets of the given files. A file without a header row has no source."""
+    def read(
+        cls,
+        sheets: DataFrame,
+        files: DataFrame,
+        categories: DataFrame,
+        header_rows: Sequence[int] = (HEADER_ROW,),
+        drop: str = SEPARATORS,
+    ) -> "WideSource":
+        """The first sheets of the given files, the fullest of the ``header_rows`` being the header.
+
+        A file without such a row has no source. Amounts are read without the ``drop`` characters.
+        """
         sheet = sheets.where("sheet_no = 1").select(*FILE, "row_no", "cells")
-        block_width = (F.greatest(filled_width("cells") - KEY_COLUMNS, F.lit(0)) / len(TOTALS)).cast("int")
-        months = F.transform(F.slice("cells", KEY_COLUMNS + 1, block_width), text_or_empty)
-        headers = sheet.where(F.col("row_no") == HEADER_ROW).select(*FILE, months.alias("months"))
-        headers = materialize(headers.join(files, FILE, "left_semi"))
-        rows = (
-            sheet.where(F.col("row_no") > HEADER_ROW)
-            .withColumn("category", text_or_empty(cell_at("cells", CATEGORY_COLUMN)))
-            .withColumn("channel", text_or_empty(cell_at("cells", CHANNEL_COLUMN)))
+        keys = len(KEY_COLUMNS)
+        block_width = (F.greatest(filled_width("cells") - keys, F.lit(0)) / len(TOTALS)).cast("int")
+        header = named(
+            blanks=-F.size(filled_cells("cells")),
+            header_row=F.col("row_no"),
+            months=F.transform(F.slice("cells", keys + 1, block_width), text_or_empty),
         )
-        ordered = attach(rows, categories, ["category"], "left_semi")
-        return cls(headers, attach(ordered, headers, FILE, "inner"))
+        tops = sheet.where(F.col("row_no").isin(*header_rows)).groupBy(*FILE).agg(F.min(F.struct(*header)).alias("top"))
+        headers = materialize(tops.select(*FILE, "top.header_row", "top.months").join(files, FILE, "left_semi"))
+        rows = sheet.where(F.col("row_no") > min(header_rows)).withColumns(
+            {key: text_or_empty(cell_at("cells", col_no)) for col_no, key in enumerate(KEY_COLUMNS, 1)}
+        )
+        ordered = attach(rows, categories, ["category"], "inner")
+        return cls(headers, attach(ordered, headers, FILE, "inner").where("row_no > header_row"), drop)
+
+    def cells(self, *columns: str) -> DataFrame:
+        """The amounts of each row and month that has any, and for each row one more entry with a null ``period``."""
+        width, start = F.size("months"), len(KEY_COLUMNS) + 1
+        blocks = [F.slice("cells", start + width * n, width).alias(name) for n, name in enumerate(TOTALS)]
+        periods = F.array_append("months", F.lit(None).cast("string")).alias("period")
+        cells = self.rows.select(*FILE, *columns, F.inline(F.arrays_zip(periods, *blocks)))
+        return coerce_numbers(cells.where(has_data(TOTALS) | F.isnull("period")), TOTALS, self.drop)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """The one pass over the rows: totals per file, month, category and channel; the null month counts the rows."""
+        groups = self.cells("category", "channel").groupBy(*MONTH, "category", "channel")
+        return materialize(groups.agg(F.count_if(F.isnull("period")).alias("row_count"), *totals(TOTALS)))
 
     def month_totals(self) -> DataFrame:
         """All nine amounts for every month of every header, 0 where there was no activity."""
-        width = F.size("months")
-        blocks = [F.slice("cells", KEY_COLUMNS + 1 + width * n, width).alias(name) for n, name in enumerate(TOTALS)]
-        cells = self.rows.select(*FILE, "channel", F.inline(F.arrays_zip(F.col("months").alias("period"), *blocks)))
-        active = coerce_numbers(drop_blank_rows(cells, TOTALS), TOTALS)
         calendar = self.headers.select(*FILE, F.explode("months").alias("period"))
-        by_channel = [
-            total(F.when(F.col("channel") == label, F.col(name))).alias(f"{name}_{side}")
-            for name in TOTALS
-            for side, label in SIDES.items()
-        ]
-        return union_sources([active, calendar]).groupBy(*MONTH).agg(*totals(TOTALS), *by_channel)
+        return union_sources([self.summary.where("period IS NOT NULL"), calendar]).groupBy(*MONTH).agg(*nine_amounts())
+
+    def stray_channels(self) -> DataFrame:
+        """The part of the :attr:`summary` that belongs in neither channel column."""
+        return self.summary.where(~F.col("channel").isin(*SIDES.values()))
+
+
+def nine_amounts() -> list[Column]:
+    """Aggregates over rows with a ``channel``: the three totals, and each one's part in either channel."""
+    return totals(TOTALS) + [
+        total(F.when(F.col("channel") == label, F.col(name))).alias(f"{name}_{side}")
+        for name in TOTALS
+        for side, label in SIDES.items()
+    ]
+
+
+def _odd_row_rules() -> dict[str, Column]:
+    qty, gross, net = map(F.col, TOTALS)
+    return {
+        "blank_name": F.col("item_name") == "",
+        **{f"negative_{name}": F.col(name) < 0 for name in TOTALS},
+        "all_zero": all_of(amount == 0 for amount in (qty, gross, net)),
+        "net_above_gross": exceeds(net, gross),
+        "zero_qty_with_amount": (qty == 0) & (F.greatest(F.abs(gross), F.abs(net)) > TOLERANCE),
+    }
 
 
 @dataclass(frozen=True)
@@ -97,6 +143,15 @@ class DeliveryCheck:
         """Whether the delivery splits its amounts by channel."""
         return self.amounts != TOTALS
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """The one pass behind all sums and counts: totals per file, month, category and set of broken rules."""
+        unbalanced = any_of(differs(name, self._channel_sum(name)) for name in TOTALS)
+        groups = self.rows.groupBy(*MONTH, "category", *named(**_odd_row_rules())).agg(
+            *named(row_count=count_rows(), split_faults=F.count_if(unbalanced)), *totals(self.amounts)
+        )
+        return materialize(groups.join(self.categories.withColumn("listed", F.lit(True)), "category", "left"))
+
     def order_faults(self) -> DataFrame:
         """The rows that do not sort strictly after the row before them."""
         return check_order(self.rows, FILE, POSITION, KEYS)
@@ -111,52 +166,97 @@ class DeliveryCheck:
 
     def odd_rows(self) -> DataFrame:
         """Per file and rule, the rows that deserve a look but may be right, such as returns."""
-        qty, gross, net = map(F.col, TOTALS)
-        rules = {
-            "blank_name": F.col("item_name") == "",
-            **{f"negative_{name}": F.col(name) < 0 for name in TOTALS},
-            "all_zero": all_of(amount == 0 for amount in (qty, gross, net)),
-            "net_above_gross": exceeds(net, gross),
-            "zero_qty_with_amount": (qty == 0) & (F.greatest(F.abs(gross), F.abs(net)) > TOLERANCE),
-        }
-        return in_cents(check_rules(self.rows, rules, ["net"], FILE).drop("net_share"), ["net"])
+        rules = {name: F.col(name) for name in _odd_row_rules()}
+        return in_cents(check_rules(self.summary, rules, ["net"], FILE).drop("net_share"), ["net"])
 
     def missing_categories(self) -> DataFrame:
         """The ordered categories, a short hand-kept list, of which a file has no row."""
         ordered = self.categories.agg(F.collect_list("category")).scalar()
         expected = self._files().withColumn("ordered", ordered).select(*FILE, F.explode("ordered").alias("category"))
-        return expected.subtract(self.rows.select(*FILE, "category").distinct())
+        return expected.subtract(self.summary.select(*FILE, "category"))
+
+    def source(self, sheets: DataFrame) -> WideSource:
+        """The workbooks that the delivered files claim to come from."""
+        return WideSource.read(sheets, self._files(), self.categories)
+
+    def files_without(self, source: WideSource) -> DataFrame:
+        """The delivered files whose workbook was not found."""
+        return self._files().join(source.headers, FILE, "left_anti")
 
     def month_reconciliation(self, sheets: DataFrame) -> DataFrame:
         """Source against delivered totals, in cents, per file, month and amount column."""
-        months = self._beside(WideSource.read(sheets, self._files(), self.categories))
-        return _with_status(in_cents(months, ["source_total", "delivered_total"]))
+        return _with_status(in_cents(self._beside(self.source(sheets)), ["source_total", "delivered_total"]))
+
+    def evidence(self, source: WideSource | None) -> DataFrame:
+        """Each stray channel, stray or missing category and file with blank names, sized in rows and amounts."""
+        findings = [
+            (self.summary.where("listed IS NULL"), "stray_category", F.col("category")),
+            (self.missing_categories(), "missing_category", F.col("category")),
+            (self.summary.where("blank_name"), "blank_name", F.lit("")),
+        ]
+        if source and self.has_channels:
+            findings.append((source.stray_channels(), "stray_channel", F.col("channel")))
+        labelled = [rows.select("*", *named(finding=F.lit(kind), finding_value=name)) for rows, kind, name in findings]
+        sized = union_sources(labelled).groupBy(*FILE, "finding", "finding_value")
+        sized = in_cents(sized.agg(*tallies(["row_count"]), *totals(TOTALS)), TOTALS)
+        whole = self.summary.groupBy(*FILE).agg(*[cents(total(name)).alias(f"file_{name}") for name in TOTALS])
+        is_blank = F.col("finding") == "blank_name"
+        shares = [F.when(is_blank, F.try_divide(name, f"file_{name}")).alias(f"{name}_share") for name in TOTALS]
+        return sized.join(whole, FILE).select(*sized.columns, *shares)
+
+    def line_differences(self, source: WideSource) -> DataFrame:
+        """The keys that are ``missing``, ``extra``, ``repeated`` or ``changed``, from one shuffle of both sides."""
+        cells = drop_blank_rows(source.cells("store_id", "category", "item_name", "channel"), TOTALS)
+        delivered = attach(self.rows, source.headers.select(*FILE), FILE, "left_semi").select(
+            *FILE, *KEYS, F.struct(*self.amounts).alias("delivered")
+        )
+        differing = [differs(name, f"delivered_{name}").cast("int") for name in self.amounts]
+        lines = (
+            union_sources([cells, delivered])
+            .groupBy(*FILE, *KEYS)
+            .agg(
+                *named(source_count=F.count("channel"), delivered_count=F.count("delivered")),
+                *nine_amounts(),
+                *[total(f"delivered.{name}").alias(f"delivered_{name}") for name in self.amounts],
+            )
+            .withColumn("differing_columns", sum(differing))
+        )
+        faults = {
+            "missing": F.expr("delivered_count = 0"),
+            "extra": F.expr("source_count = 0"),
+            "repeated": F.expr("delivered_count > 1"),
+            "changed": F.expr("differing_columns > 0"),
+        }
+        gaps = [cents(F.expr(f"delivered_{name} - {name}")).alias(f"{name}_difference") for name in TOTALS]
+        faulty = lines.withColumn("fault", first_match(faults)).where("fault IS NOT NULL")
+        return faulty.select(*FILE, *KEYS, "fault", "delivered_count", "differing_columns", *gaps)
 
     def reports(self, sheets: DataFrame | None) -> dict[str, DataFrame]:
         """The ``verdicts`` and their evidence. Without ``sheets`` the files are only checked in themselves."""
-        delivered = self.rows.groupBy(*MONTH).agg(count_rows().alias("row_count"), *totals(TOTALS))
+        source = None if sheets is None else self.source(sheets)
+        delivered = self.summary.groupBy(*MONTH).agg(*tallies(["row_count"]), *totals(TOTALS))
         evidence = {
             "monthly_totals": in_cents(delivered, TOTALS),
+            "findings": self.evidence(source),
             "warnings_odd_rows": self.odd_rows().where("violations > 0"),
             "warnings_missing_categories": self.missing_categories(),
         }
-        if sheets is None:
+        if source is None:
             return {"verdicts": _with_verdict(self._own_faults(), OWN_FAULTS), **evidence}
-        source = WideSource.read(sheets, self._files(), self.categories)
         mismatches = materialize(_with_status(self._beside(source)).where("status != 'match'"))
         faults = self._own_faults().join(self._source_faults(source, mismatches), FILE, "left")
         verdicts = _with_verdict(faults.fillna(False, "source_found"), OWN_FAULTS + SOURCE_FAULTS)
         return {"verdicts": verdicts, "mismatches": mismatches, **evidence}
 
     def _files(self) -> DataFrame:
-        return self.rows.select(*FILE).distinct()
+        return self.summary.select(*FILE).distinct()
 
     def _channel_sum(self, name: str) -> Column:
         return sum(F.col(f"{name}_{side}") for side in SIDES) if self.has_channels else F.col(name)
 
     def _beside(self, source: WideSource) -> DataFrame:
         """Both totals per month and amount column; the source's is null for a month that it does not have."""
-        delivered = self.rows.groupBy(*MONTH).agg(*totals(self.amounts)).join(source.headers, FILE, "left_semi")
+        delivered = self.summary.groupBy(*MONTH).agg(*totals(self.amounts)).join(source.headers, FILE, "left_semi")
         sides = [
             source.month_totals().unpivot(MONTH, self.amounts, "measure", "source_total"),
             delivered.unpivot(MONTH, self.amounts, "measure", "delivered_total"),
@@ -164,28 +264,22 @@ class DeliveryCheck:
         return side_by_side(sides, [*MONTH, "measure"])
 
     def _own_faults(self) -> DataFrame:
-        unbalanced = any_of(differs(name, self._channel_sum(name)) for name in TOTALS)
-        rows = (
-            self.rows.groupBy(*FILE, "category")
-            .agg(*named(row_count=count_rows(), split_faults=F.count_if(unbalanced)))
-            .join(self.categories.withColumn("listed", F.lit(True)), "category", "left")
-        )
         strays = tally("row_count", F.isnull("listed"))
         counts = [*tallies(["row_count", "split_faults"]), strays.alias("stray_category_rows")]
         order = self.order_faults().groupBy(*FILE).agg(count_rows().alias("order_faults"))
-        faults = side_by_side([rows.groupBy(*FILE).agg(*counts), order], FILE).fillna(0)
+        faults = side_by_side([self.summary.groupBy(*FILE).agg(*counts), order], FILE).fillna(0)
         return faults.select(*FILE, "row_count", *OWN_FAULTS)
 
     def _source_faults(self, source: WideSource, mismatches: DataFrame) -> DataFrame:
-        is_stray = ~F.col("channel").isin(*SIDES.values()) & self.has_channels
         status = F.col("status")
         month_faults = named(
             extra_months=F.count_if((status == "extra_month") & (F.col("measure") == TOTALS[0])),
             mismatches=F.count_if(status == "mismatch"),
         )
+        strays = tally("row_count", F.lit(self.has_channels)).alias("stray_channel_rows")
         parts = [
             source.headers.select(*FILE, F.lit(True).alias("source_found")),
-            source.rows.groupBy(*FILE).agg(F.count_if(is_stray).alias("stray_channel_rows")),
+            source.stray_channels().groupBy(*FILE).agg(strays),
             mismatches.groupBy(*FILE).agg(*month_faults),
         ]
         return side_by_side(parts, FILE).fillna(0)
@@ -255,3 +349,27 @@ def delivery_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per file and rule, whether or not any row breaks it.
     """
     return _received(Tables(spark, data_dir)).odd_rows()
+
+
+@query
+def delivery_gate_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the values behind a delivery's verdict, and say how much hangs on each.
+
+    One row per file and stray channel, stray category or missing category, and one for its blank names.
+    """
+    tables = Tables(spark, data_dir)
+    check = _received(tables)
+    return check.evidence(check.source(tables.sheets("wide")))
+
+
+@query
+def delivery_line_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the wrong lines of a delivery even where they cancel out in its monthly totals.
+
+    One row per file and key that is missing, extra, repeated or changed. Files without a source go to a report.
+    """
+    tables = Tables(spark, data_dir)
+    check = _received(tables)
+    source = check.source(tables.sheets("wide"))
+    reports = {"lines": check.line_differences(source), "files_without_source": check.files_without(source)}
+    return publish("line_differences", reports)

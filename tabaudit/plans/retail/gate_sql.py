@@ -1,6 +1,6 @@
 """What the queries in :mod:`tabaudit.plans.retail.gate` return, in DuckDB SQL."""
 
-from tabaudit.plans.terms_sql import exact, money, number, plain
+from tabaudit.plans.terms_sql import exact, money, money_columns, number, plain
 
 _MEASURES = ["qty", "gross", "net"]
 _AMOUNTS = _MEASURES + [f"{measure}_{side}" for measure in _MEASURES for side in ("dine_in", "delivery")]
@@ -117,3 +117,60 @@ SELECT own.*, mismatches IS NOT NULL AS source_found, stray_channel_rows, extra_
            + mismatches = 0 AS passed
 FROM own LEFT JOIN channels USING (source_file) LEFT JOIN months USING (source_file)
 """
+
+_SOURCE_CELLS = f"""
+{_MONTH_TOTALS},
+source_cells AS (
+    SELECT source_file, row_no, cells, header[5 + place] AS period,
+           {number("cells[5 + place]")} AS qty, {number("cells[5 + place + size]")} AS gross,
+           {number("cells[5 + place + 2 * size]")} AS net
+    FROM source_rows
+    JOIN (SELECT *, unnest(generate_series(1, size) || [NULL]) AS place FROM headers) USING (source_file)
+)"""
+
+DELIVERY_GATE_EVIDENCE_SQL = f"""
+WITH {_SOURCE_CELLS},
+findings AS (
+    SELECT source_file, 'stray_channel' AS finding, cells[2] AS finding_value, count(DISTINCT row_no) AS row_count,
+           {money_columns(*_MEASURES)}
+    FROM source_cells WHERE cells[2] NOT IN ('堂食', '外卖') GROUP BY ALL
+    UNION ALL
+    SELECT source_file, 'stray_category', row_key[3], count(*), {money_columns(*_MEASURES)}
+    FROM delivered WHERE row_key[3] NOT IN (FROM beverages) GROUP BY ALL
+    UNION ALL
+    SELECT source_file, 'blank_name', '', count(*), {money_columns(*_MEASURES)}
+    FROM delivered WHERE row_key[4] = '' GROUP BY ALL
+    UNION ALL
+    SELECT source_file, 'missing_category', category, 0, 0, 0, 0
+    FROM (SELECT source_file, category FROM delivered, beverages EXCEPT SELECT source_file, row_key[3] FROM delivered)
+)
+SELECT findings.*, {", ".join(
+    f"if(finding = 'blank_name', findings.{name} / nullif(whole.{name}, 0), NULL) AS {name}_share" for name in _MEASURES
+)}
+FROM findings
+JOIN (SELECT source_file, {money_columns(*_MEASURES)} FROM delivered GROUP BY ALL) whole USING (source_file)
+"""
+
+DELIVERY_LINE_DIFFERENCES_SQL = f"""
+WITH {_SOURCE_CELLS},
+signed AS (
+    SELECT source_file, row_key, true AS is_delivered, {", ".join(_AMOUNTS)}
+    FROM delivered SEMI JOIN headers USING (source_file)
+    UNION ALL
+    SELECT source_file, [period, cells[1], cells[3], cells[5]], false,
+           {", ".join(f"-{exact(name)}" for name in _MEASURES)},
+           {", ".join(f"if(cells[2] = '{side}', -{exact(name)}, 0)" for name in _MEASURES for side in ("堂食", "外卖"))}
+    FROM source_cells WHERE coalesce(qty, gross, net) IS NOT NULL
+),
+lines AS (
+    SELECT source_file, row_key, count(*) AS both_counts, count(*) FILTER (is_delivered) AS delivered_count,
+           {" + ".join(f"(abs(sum({amount})) > 0.005)::INT" for amount in _AMOUNTS)} AS differing_columns,
+           {", ".join(f"{money(name)} AS {name}_difference" for name in _MEASURES)}
+    FROM signed GROUP BY ALL
+)
+SELECT source_file, row_key[1] AS period, row_key[2] AS store_id, row_key[3] AS category, row_key[4] AS item_name,
+       CASE WHEN delivered_count = 0 THEN 'missing' WHEN delivered_count = both_counts THEN 'extra'
+            WHEN delivered_count > 1 THEN 'repeated' WHEN differing_columns > 0 THEN 'changed' END AS fault,
+       * EXCLUDE (source_file, row_key, both_counts)
+FROM lines WHERE fault IS NOT NULL
+"""

@@ -12,7 +12,7 @@ from tabaudit.operators.joins import attach, union_sources
 from tabaudit.operators.reconcile import reconcile_totals, require
 from tabaudit.plans.retail.consolidation import CODE_KEYS, as_counted, consolidate
 from tabaudit.plans.retail.model import MEASURES
-from tabaudit.sources.sinks import append_log, read_partitions, replace_partitions
+from tabaudit.sources.sinks import append_log, read_partitions, replace_partitions, unit_of
 from tabaudit.sources.tables import read_table
 from tabaudit.workspace import few_values, materialize
 
@@ -33,17 +33,13 @@ def _month() -> Column:
     return F.when(is_period("period"), F.col("period")).otherwise(UNDATED).alias("month")
 
 
-def _unit() -> Column:
-    return F.sha2("source_file", 224).alias("unit")
-
-
 @dataclass(frozen=True)
 class MonthlyAggregate:
     """Sales per store, channel, code and month, kept in ``folder`` as three tables.
 
-    ``contributions`` holds each file's own totals, one partition per file. ``aggregate`` adds them up, one
-    partition per month. ``footprints`` logs every month that a file has ever touched. No step rewrites a
-    table from its own contents, so a load that was stopped at any point can be applied again.
+    ``contributions`` holds each file's own totals, by month and then by file. ``aggregate`` adds them up, by
+    month. ``footprints`` logs every month that a file has ever touched, so a load opens no other month. No step
+    rewrites a table from its own contents, so a load that was stopped at any point can be applied again.
     """
 
     spark: SparkSession
@@ -58,32 +54,32 @@ class MonthlyAggregate:
 
         ``files`` may list further ``source_file`` names of the load, which now have no lines at all.
         """
-        fresh = materialize(consolidate(lines, keys=["source_file", *CODE_KEYS]).select("*", _month(), _unit()))
+        unit = unit_of("source_file")
+        fresh = materialize(consolidate(lines, keys=["source_file", *CODE_KEYS]).select("*", _month(), unit))
         named_files = [fresh] if files is None else [fresh, files]
         loaded = materialize(union_sources(df.select("source_file") for df in named_files).distinct())
 
-        in_touched_month = F.col("month").isin(self._log_footprints(fresh, loaded))
-        replace_partitions(fresh.hint("rebalance", "unit"), f"{self.folder}/contributions", loaded.select(_unit()))
-        contributions = self._table("contributions", CONTRIBUTION_SCHEMA).where(in_touched_month)
+        footprints = self._log_footprints(fresh, loaded)
+        touched = [f"month={month}" for month in few_values(footprints, "month", POSSIBLE_MONTHS)]
+        balanced = fresh.hint("rebalance", "month", "unit")
+        replace_partitions(balanced, f"{self.folder}/contributions", footprints.select("month", unit))
+        contributions = self._table("contributions", CONTRIBUTION_SCHEMA, touched)
         months = contributions.groupBy(*CODE_KEYS, "period", "month").agg(
             *totals(MEASURES), *tallies(["detail_rows"]), count_rows().alias("source_files")
         )
-        touched = self._footprints().where(in_touched_month).select("month")
-        replace_partitions(months.hint("rebalance", "month"), f"{self.folder}/aggregate", touched)
+        replace_partitions(months.hint("rebalance", "month"), f"{self.folder}/aggregate", footprints.select("month"))
 
         figures = [*MEASURES, "detail_rows"]
         other_files = attach(contributions, loaded, ["source_file"], "left_anti")
         expected = union_sources(df.select("period", *figures) for df in (as_counted(lines), other_files))
-        stored = self._table("aggregate", AGGREGATE_SCHEMA).where(in_touched_month)
+        stored = self._table("aggregate", AGGREGATE_SCHEMA, touched)
         require(reconcile_totals(expected, stored, figures, ["period"]), "the load changed the wrong totals")
 
-    def _log_footprints(self, fresh: DataFrame, loaded: DataFrame) -> list[str]:
+    def _log_footprints(self, fresh: DataFrame, loaded: DataFrame) -> DataFrame:
         """Record the months of a load before anything changes; return all that its files ever touched."""
-        append_log(fresh.select("source_file", "month").distinct(), f"{self.folder}/footprints")
-        return few_values(self._footprints().join(loaded, "source_file", "left_semi"), "month", POSSIBLE_MONTHS)
-
-    def _footprints(self) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/footprints", schema=FOOTPRINT_SCHEMA)
+        path = f"{self.folder}/footprints"
+        append_log(fresh.select("source_file", "month").distinct(), path)
+        return materialize(read_table(self.spark, path, schema=FOOTPRINT_SCHEMA).join(loaded, "source_file").distinct())
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return read_partitions(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema))
+    def _table(self, name: str, schema: str, months: list[str] | None = None) -> DataFrame:
+        return read_partitions(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema), months)

@@ -1,24 +1,37 @@
 """Arriving sales workbooks into one typed table, with one replaceable unit per source file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabaudit.functions.aggregates import count_rows
-from tabaudit.operators.cleaning import select_scope
 from tabaudit.operators.joins import attach, side_by_side
 from tabaudit.operators.reconcile import require
 from tabaudit.plans.catalog import query
 from tabaudit.plans.retail.detail_sheets import LINE_COLUMNS, bind_headers, ingest_detail, sheet_statuses
 from tabaudit.sources.inbox import WORKBOOK_PATTERN, latest_arrivals, matching_files
-from tabaudit.sources.sinks import append_log, read_if_present, read_partitions, replace_partitions, write_findings
+from tabaudit.sources.sinks import (
+    append_log,
+    read_if_present,
+    read_partitions,
+    replace_partitions,
+    unit_of,
+    write_findings,
+)
 from tabaudit.sources.tables import SCHEMAS, load
 from tabaudit.sources.unpack import ARRIVAL
 from tabaudit.sources.workbooks import read_workbooks, unreadable_files
-from tabaudit.workspace import materialize, materialize_measured, run_folder
+from tabaudit.workspace import materialize, materialize_measured, run_folder, values_if_few
 
 TABLE, LOG = "pos_detail.parquet", "ingest_log.parquet"
 TABLE_SCHEMA = f"{SCHEMAS['pos_detail']}, sheet_no int, row_no bigint, unit string"
+LOG_SCHEMA = (
+    "file_id bigint, file_path string, rows_stored bigint, error string, "
+    "skipped_sheets array<struct<sheet_no: int, status: string>>"
+)
+
+# A load of more files than this finds its units by listing the table, not by naming each of them.
+NAMED_UNITS = 10_000
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -30,56 +43,66 @@ def ingest_workbooks(arrivals: DataFrame, out_dir: str, pattern: str = WORKBOOK_
     """Bring the detail table in ``out_dir`` up to date with the last arrival of each matching file.
 
     An arrival is logged only once its rows have been read back, and logged arrivals are not opened again.
-    Since writing a file replaces its unit, a stopped run can simply be started again.
+    Since writing a file replaces its unit, a stopped run can simply be started again. The reports of unreadable
+    files and skipped sheets cover all files as they now stand, not just this load.
     """
     spark = arrivals.sparkSession
     workbooks = matching_files(arrivals, pattern)
     latest = latest_arrivals(workbooks)
-    logged = read_if_present(spark, f"{out_dir}/{LOG}", latest.schema)
+    logged = _read_log(spark, out_dir)
     pending, oldest = materialize_measured(latest.join(logged, ARRIVAL, "left_anti"), F.min("file_id"))
-    if oldest is None:
-        return read_ingested(spark, out_dir)
-    # The bound reaches the scan, so the bytes of files that arrived earlier are not fetched.
-    recent = workbooks.where(F.col("file_id") >= oldest)
-    return _ingest(attach(recent, pending, ARRIVAL, "left_semi"), pending, out_dir).select(*LINE_COLUMNS)
+    if oldest is not None:
+        # The bound reaches the scan, so the bytes of files that arrived earlier are not fetched.
+        recent = workbooks.where(F.col("file_id") >= oldest)
+        _ingest(attach(recent, pending, ARRIVAL, "left_semi"), pending, out_dir)
+    write_findings(_standing_problems(_read_log(spark, out_dir)), f"{out_dir}/reports")
+    return read_ingested(spark, out_dir)
+
 
+def _read_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_if_present(spark, f"{out_dir}/{LOG}", StructType.fromDDL(LOG_SCHEMA))
 
-def _unit(path: str) -> Column:
-    """A folder name for a file. Paths can be too long for one, or differ only in case."""
-    return F.sha2(path, 224).alias("unit")
 
+def _standing_problems(log: DataFrame) -> dict[str, DataFrame]:
+    current = log.join(latest_arrivals(log), ARRIVAL, "left_semi")
+    return {
+        "unreadable_files": unreadable_files(current),
+        "skipped_sheets": current.selectExpr("file_path AS source_file", "inline(skipped_sheets)"),
+    }
 
-def _read_units(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_partitions(spark, f"{out_dir}/{TABLE}", StructType.fromDDL(TABLE_SCHEMA))
+
+def _read_units(spark: SparkSession, out_dir: str, units: list[str] | None = None) -> DataFrame:
+    folders = None if units is None else [f"unit={unit}" for unit in units]
+    return read_partitions(spark, f"{out_dir}/{TABLE}", StructType.fromDDL(TABLE_SCHEMA), folders)
 
 
 def _rows_per_file(lines: DataFrame, name: str) -> DataFrame:
     return lines.groupBy(F.col("source_file").alias("file_path")).agg(count_rows().alias(name))
 
 
-def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> DataFrame:
+def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> None:
     """Store, verify and log the pending files. Rows stay in the partition that parsed them, and are never shuffled."""
     unpacked = read_workbooks(files)
     raw = unpacked.where("error IS NULL").withColumnRenamed("file_path", "source_file")
     bindings = materialize(bind_headers(raw))
-    lines = materialize(ingest_detail(raw, bindings).select("*", _unit("source_file")))
-    units = pending.select(_unit("file_path"))
+    lines = ingest_detail(raw, bindings).select("*", unit_of("source_file"))
+    units = pending.select(unit_of("file_path"))
     replace_partitions(lines, f"{out_dir}/{TABLE}", units)
 
-    table = _read_units(files.sparkSession, out_dir)
-    stored = select_scope(table, "unit", units)
-    counts = [pending, _rows_per_file(lines, "rows_read"), _rows_per_file(stored, "rows_stored")]
-    reports = {
-        "row_counts": side_by_side(counts, ["file_path"])
-        .fillna(0)
-        .withColumn("passed", F.expr("rows_read = rows_stored")),
-        "unreadable_files": unreadable_files(unpacked),
-        "skipped_sheets": sheet_statuses(raw, bindings).where("status != 'ok'"),
-    }
-    row_counts = write_findings(reports, f"{out_dir}/reports")["row_counts"]
+    stored = _read_units(files.sparkSession, out_dir, values_if_few(units, "unit", NAMED_UNITS))
+    skipped = sheet_statuses(raw, bindings).where("status != 'ok'").groupBy(F.col("source_file").alias("file_path"))
+    facts = [
+        pending,
+        _rows_per_file(lines, "rows_read"),
+        _rows_per_file(stored, "rows_stored"),
+        unreadable_files(unpacked),
+        skipped.agg(F.sort_array(F.collect_list(F.struct("sheet_no", "status"))).alias("skipped_sheets")),
+    ]
+    loaded = side_by_side(facts, ["file_path"]).where("file_id IS NOT NULL").fillna(0)
+    checked = {"row_counts": loaded.withColumn("passed", F.expr("rows_read = rows_stored"))}
+    row_counts = write_findings(checked, f"{out_dir}/reports")["row_counts"]
     require(row_counts, "stored rows differ from the rows read")
-    append_log(row_counts.select(*ARRIVAL, "rows_stored"), f"{out_dir}/{LOG}")
-    return table
+    append_log(row_counts.select(*StructType.fromDDL(LOG_SCHEMA).names), f"{out_dir}/{LOG}")
 
 
 @query

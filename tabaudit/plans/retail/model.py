@@ -66,7 +66,7 @@ def with_scope(df: DataFrame, scopes: DataFrame) -> DataFrame:
 
 def in_calendar(periods: Sequence[str]) -> Column:
     """True for a row of one of the periods; false, never null, for any other."""
-    return F.ifnull(F.col("period").isin(*periods), F.lit(False))
+    return F.ifnull(F.col("period").isin(list(periods)), F.lit(False))
 
 
 def is_stray_channel() -> Column:

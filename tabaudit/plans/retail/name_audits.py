@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabaudit.functions.aggregates import count_rows, totals
 from tabaudit.operators import names, quality
 from tabaudit.operators.cleaning import in_cents
-from tabaudit.operators.joins import side_by_side
+from tabaudit.operators.joins import salted_join, side_by_side
 from tabaudit.plans.catalog import publish, query
 from tabaudit.plans.retail.detail_sheets import extract_master
 from tabaudit.plans.retail.model import NAMING
@@ -39,12 +39,17 @@ def _in_retail_terms(df: DataFrame) -> DataFrame:
 
 
 def review_names(detail: DataFrame) -> dict[str, DataFrame]:
-    """Reports for whoever checks the names: doubtful codes by descending net, and totals per status."""
-    codes = materialize(_in_retail_terms(names.name_review(detail, NAMING, ["category"])))
-    doubtful = codes.where("status != 'normal'").select(*REVIEW_COLUMNS, "junk_names", "system_names")
+    """Reports for whoever checks the names: doubtful codes by descending net, all their names, and totals per status.
+
+    The list counts each kind of name and shows the first six. ``all_names`` has every one.
+    """
+    codes, all_names = names.name_review(detail, NAMING, ["category"])
+    codes = materialize(_in_retail_terms(codes))
+    doubtful = codes.where("status != 'normal'").select(*REVIEW_COLUMNS, "junk_names", "system_count", "system_names")
     statuses = codes.groupBy("status").agg(count_rows().alias("codes"), *totals(["net"]))
     return {
         "review_list": in_cents(doubtful, ["net"]).orderBy(F.desc("net"), "item_code"),
+        "all_names": salted_join(all_names, doubtful, ["item_code"], "left_semi").replace("fallback", "system", "kind"),
         "statuses": in_cents(statuses, ["net"]),
     }
 
@@ -54,7 +59,7 @@ def name_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the worklist for whoever signs off the product names.
 
     One row per code that has no name, took the system name, has several usable names or has junk. The stored
-    list is by net, largest first.
+    list is by net, largest first, and a report beside it has all names of these codes.
     """
     return publish("name_review", review_names(load(spark, data_dir, "pos_detail"))).select(*REVIEW_COLUMNS)
 
@@ -155,3 +160,12 @@ def code_dependency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per attribute, with the codes that have several non-blank values of it.
     """
     return quality.check_dependency(load(spark, data_dir, "pos_detail"), "item_code", PRODUCT_ATTRIBUTES)
+
+
+@query
+def catch_all_code_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what staff really sell under the codes that they use for anything.
+
+    Three rows for every code with more than five names in a name column, one for each of its commonest names there.
+    """
+    return names.catch_all_names(load(spark, data_dir, "pos_detail"), NAMING)

@@ -132,3 +132,20 @@ SELECT attribute, count(*) AS key_count, count(*) FILTER (variants > 1) AS ambig
 FROM (SELECT item_code, attribute, count(DISTINCT label) AS variants FROM {_ATTRIBUTE_VALUES} GROUP BY ALL)
 GROUP BY attribute
 """
+
+CATCH_ALL_CODE_NAMES_SQL = f"""
+WITH uses AS (
+    SELECT item_code, net, unnest(['item_name', 'system_name']) AS name_column, unnest([item_name, system_name]) AS name
+    FROM pos_detail WHERE item_code IS NOT NULL
+),
+codes AS (
+    SELECT name_column, item_code, count(DISTINCT name) AS variants, count(*) AS code_rows, {money("net")} AS code_net
+    FROM uses WHERE name IS NOT NULL GROUP BY ALL HAVING variants > 5
+)
+SELECT name_column, item_code,
+       (row_number() OVER (PARTITION BY name_column, item_code ORDER BY name_rows DESC, name))::INT AS name_rank,
+       name, name_rows, dense_rank() OVER (PARTITION BY name_column ORDER BY variants DESC, item_code) AS code_rank,
+       variants, code_rows, code_net
+FROM (SELECT name_column, item_code, name, count(*) AS name_rows FROM uses WHERE name IS NOT NULL GROUP BY ALL)
+JOIN codes USING (name_column, item_code) QUALIFY name_rank <= 3
+"""

@@ -14,11 +14,12 @@ from tabaudit.operators.reshape import build_date_dimension, build_dimension, bu
 from tabaudit.plans.catalog import query
 from tabaudit.plans.retail.consolidation import CODE_KEYS, as_counted, consolidate, read_channel_mapping
 from tabaudit.plans.retail.model import MEASURES, NAMING
-from tabaudit.sources.sinks import write_findings, write_tables
+from tabaudit.sources.sinks import releasing, write_findings
 from tabaudit.sources.tables import load
 from tabaudit.workspace import materialize, run_folder
 
 FACT = "fact_sales"
+STORE_ATTRIBUTES = ("store_name", "city", "company")
 
 
 def build_fact(detail: DataFrame, mapping: DataFrame | None) -> DataFrame:
@@ -39,17 +40,27 @@ def build_products(detail: DataFrame) -> DataFrame:
 
 def build_stores(detail: DataFrame) -> DataFrame:
     """One row per store with its latest known name, city and company."""
-    return build_latest_dimension(detail, "store_id", ["store_name", "city", "company"], "period")
+    return build_latest_dimension(detail, "store_id", STORE_ATTRIBUTES, "period")
+
+
+def _histories(detail: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Monthly totals for each description of a product, and for each of a store, from a single pass."""
+    product, store = [NAMING.code, *NAMING.candidates, "category"], ["store_id", *STORE_ATTRIBUTES]
+    groups = as_counted(detail).groupingSets([[*product, "period"], [*store, "period"]], *product, *store, "period")
+    is_store = (F.grouping("store_id") == 0).alias("is_store")
+    both = materialize(groups.agg(is_store, *totals(MEASURES), *tallies(["detail_rows"])))
+    return both.where("NOT is_store"), both.where("is_store")
 
 
 def export_star_schema(
     detail: DataFrame, out_dir: str, mapping: DataFrame | None = None, strict: bool = False
 ) -> dict[str, DataFrame]:
-    """Write the four tables and reconcile the stored fact with the sales lines.
+    """Write the four tables, and publish them if the stored fact reconciles with the sales lines.
 
     Codes with several categories are reported; with ``strict`` they stop the export before any table.
     """
-    products = materialize(build_products(detail))
+    product_history, store_history = _histories(detail)
+    products = materialize(build_products(product_history))
     conflicts = {"codes_with_several_categories": products.where("is_conflict").select("item_code", "categories")}
     if strict:
         (found,) = write_findings(conflicts, f"{out_dir}/reports").values()
@@ -57,13 +68,13 @@ def export_star_schema(
     tables = {
         FACT: build_fact(detail, mapping),
         "dim_product": products,
-        "dim_store": build_stores(detail),
-        "dim_date": build_date_dimension(detail, "period"),
+        "dim_store": build_stores(store_history),
+        "dim_date": build_date_dimension(store_history, "period"),
     }
-    stored = write_tables(tables, out_dir)
-    proof = reconcile_totals(as_counted(detail), stored[FACT], [*MEASURES, "detail_rows"])
-    reports = write_findings({**conflicts, "reconciliation": proof}, f"{out_dir}/reports")
-    require(reports["reconciliation"], "the fact table lost or gained sales")
+    with releasing(tables, out_dir) as stored:
+        proof = reconcile_totals(store_history, stored[FACT], [*MEASURES, "detail_rows"])
+        reports = write_findings({**conflicts, "reconciliation": proof}, f"{out_dir}/reports")
+        require(reports["reconciliation"], "the fact table lost or gained sales")
     return stored
 
 

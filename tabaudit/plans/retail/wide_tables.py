@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import count_rows, total, totals
+from tabaudit.functions.aggregates import count_rows, tallies, totals
 from tabaudit.functions.cells import cell_at, has_text
 from tabaudit.functions.columns import named
 from tabaudit.functions.dates import is_period
@@ -13,18 +13,18 @@ from tabaudit.functions.numbers import SEPARATORS_AND_SIGNS, or_zero, to_number
 from tabaudit.functions.text import clean_text
 from tabaudit.operators.aggregation import value_counts
 from tabaudit.operators.cleaning import in_cents
-from tabaudit.operators.joins import attach
+from tabaudit.operators.joins import attach, union_sources
 from tabaudit.operators.layouts import infer_wide_layout, validate_wide_layout
 from tabaudit.operators.reconcile import reconcile_wide_long, require
 from tabaudit.operators.reshape import explode_months, month_values, to_long, to_wide, wide_column
 from tabaudit.plans.catalog import query
 from tabaudit.plans.retail.consolidation import consolidate, read_channel_mapping
-from tabaudit.plans.retail.model import MEASURES, REPORTING_PERIODS, SALES_KEYS, TITLE_OF, in_calendar
-from tabaudit.sources.sinks import write_findings, write_table, write_tables
+from tabaudit.plans.retail.model import MEASURES, SALES_KEYS, TITLE_OF, in_calendar
+from tabaudit.sources.sinks import releasing, write_findings, write_tables
 from tabaudit.sources.tables import Tables, load
-from tabaudit.workspace import few_values, materialize, run_folder
+from tabaudit.workspace import few_values, materialize, run_folder, store
 
-WIDE_TABLE = "wide_monthly"
+WIDE_TABLE, UNDATED_CELLS, LAYOUTS = "wide_monthly", "wide_undated_cells", "wide_layouts"
 FILE = ["source_file"]
 
 # The months that three blocks can have within the 16,384 columns of a worksheet.
@@ -36,76 +36,114 @@ def row_total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda running, value: running + or_zero(value))
 
 
-def _slot(label: Column, index: Column) -> Column:
-    """Where a block position is stored: under its month, or by position if that is invalid or repeated."""
-    is_first = F.array_position("periods", label) == index + 1
-    return F.when(is_period(label) & is_first, label).otherwise(F.format_string("at-%04d", index + 1))
+def _places(wanted: bool) -> Column:
+    """The places in a block whose label is, or is not, the first mention of a valid month."""
 
+    def place(label: Column, index: Column) -> Column:
+        is_month = is_period(label) & (F.array_position("periods", label) == index + 1)
+        return F.when(is_month == wanted, index + 1)
 
-def ingest_wide(raw: DataFrame, layouts: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """The data rows of accepted files, with their keys as text and a number per measure and slot."""
+    return F.array_compact(F.transform("periods", place))
+
+
+def _typed_rows(raw: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The data rows of accepted files, with text keys and each measure's numbers at the places ``month_no``."""
     keys = {key: clean_text(cell_at("cells", col_no)) for col_no, key in enumerate(SALES_KEYS, 1)}
 
     def block(number: int) -> Column:
         start = F.size("periods") * number + len(keys)
         return F.transform("month_no", lambda place: to_number(cell_at("cells", start + place), SEPARATORS_AND_SIGNS))
 
-    cells = [f"{name}[{index}] AS {wide_column(name, slot)}" for name in MEASURES for index, slot in enumerate(slots)]
     return (
         attach(raw.where(has_text(F.slice("cells", 1, len(keys)))), layouts, FILE, "inner")
         .where("row_no > header_row")
         .withColumns(keys | {measure: block(number) for number, measure in enumerate(MEASURES)})
-        .selectExpr(*FILE, "row_no", *SALES_KEYS, *cells)
     )
 
 
-def ingest_wide_sheets(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Store the first sheets of all sound wide files as one wide table, and return it unpivoted.
+def _placed(layouts: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Add the place ``month_no`` of each of the months in each file, null where the file lacks it."""
+    calendar = F.lit(list(months)).cast("array<string>")
+    places = F.transform(calendar, lambda month: F.nullifzero(F.array_position("periods", month)).cast("int"))
+    return layouts.withColumn("month_no", places)
+
+
+def _as_cells(rows: DataFrame) -> DataFrame:
+    labelled = rows.withColumn("period", F.transform("month_no", lambda place: cell_at("periods", place)))
+    cells = explode_months(labelled, [*FILE, "row_no", *SALES_KEYS], ["month_no", "period"], MEASURES)
+    return cells.select(*FILE, "row_no", "month_no", "period", *SALES_KEYS, *MEASURES)
+
+
+def _months_of(layouts: DataFrame) -> list[str]:
+    labels = layouts.select(F.explode("periods").alias("period"))
+    return few_values(labels.where(is_period("period")), "period", MAX_MONTHS)
+
 
-    Files may cover different months; the table has the months of all of them. Refused files are reported.
+def ingest_wide_sheets(raw: DataFrame, out_dir: str, months_only: bool = False) -> DataFrame:
+    """Store the first sheets of all sound wide files as one wide table, and return every file's layout.
+
+    Files may cover different months; the table has the months of all of them. Cells under a label that is no month,
+    or a repeated one, go to a table of their own, so that they stop no delivery; ``months_only`` refuses such a file
+    instead. The layouts, each with its ``refusal`` if any, are stored too.
     """
     raw = raw.where("sheet_no = 1").select(*FILE, "row_no", "cells")
-    checked = materialize(validate_wide_layout(raw, FILE, [TITLE_OF[key] for key in SALES_KEYS], len(MEASURES)))
-    accepted = checked.where("refusal IS NULL").withColumn("slots", F.transform("periods", _slot))
-    slots = few_values(accepted.select(F.explode("slots").alias("month")), "month", MAX_MONTHS)
-    places = F.transform(
-        F.lit(slots).cast("array<string>"), lambda slot: F.nullifzero(F.array_position("slots", slot)).cast("int")
-    )
-    layouts = accepted.select(*FILE, "header_row", "periods", places.alias("month_no"))
+    layouts = validate_wide_layout(raw, FILE, [TITLE_OF[key] for key in SALES_KEYS], len(MEASURES))
+    if months_only:
+        odd_labels = F.when(F.size(_places(False)) > 0, "labels are not distinct months")
+        layouts = layouts.withColumn("refusal", F.coalesce("refusal", odd_labels))
+    layouts = materialize(layouts)
+    accepted = layouts.where("refusal IS NULL")
+    months = _months_of(accepted)
+    columns = [f"{name}[{n}] AS {wide_column(name, month)}" for name in MEASURES for n, month in enumerate(months)]
+    with_odd_labels = accepted.withColumn("month_no", _places(False)).where("size(month_no) > 0")
+    tables = {
+        WIDE_TABLE: _typed_rows(raw, _placed(accepted, months)).selectExpr(*FILE, "row_no", *SALES_KEYS, *columns),
+        UNDATED_CELLS: _as_cells(_typed_rows(raw, with_odd_labels)),
+        LAYOUTS: layouts,
+    }
+    stored = write_tables(tables, out_dir)
 
-    stored = write_table(ingest_wide(raw, layouts, slots), f"{out_dir}/{WIDE_TABLE}.parquet")
-    keys = [*FILE, "row_no", *SALES_KEYS]
-    rows = stored.select(*keys, *[month_values(measure, slots).alias(measure) for measure in MEASURES])
-    sums = [total(row_total(F.col(measure))).alias(measure) for measure in MEASURES]
+    sums = [row_total(month_values(measure, months)).alias(measure) for measure in MEASURES]
+    dated = stored[WIDE_TABLE].select("category", *named(row_count=F.lit(1)), *sums)
+    amounts = union_sources([dated, stored[UNDATED_CELLS]])
     reports = {
-        "refused_files": checked.where("refusal IS NOT NULL").select(*FILE, "refusal"),
-        "categories": in_cents(rows.groupBy("category").agg(count_rows().alias("row_count"), *sums), MEASURES),
-        "channels": value_counts(stored, ["channel"]),
+        "refused_files": layouts.where("refusal IS NOT NULL").select(*FILE, "refusal"),
+        "undated_labels": in_cents(stored[UNDATED_CELLS].groupBy(*FILE, "period").agg(*totals(MEASURES)), MEASURES),
+        "categories": in_cents(amounts.groupBy("category").agg(*tallies(["row_count"]), *totals(MEASURES)), MEASURES),
+        "channels": value_counts(stored[WIDE_TABLE], ["channel"]),
     }
     write_findings(reports, f"{out_dir}/reports")
+    return stored[LAYOUTS]
 
-    labels = F.transform("month_no", lambda place: cell_at("periods", place))
-    labelled = attach(rows, layouts.select(*FILE, "month_no", labels.alias("period")), FILE, "inner")
-    return explode_months(labelled, keys, ["month_no", "period"], MEASURES).select(
-        *FILE, "row_no", "month_no", "period", *SALES_KEYS, *MEASURES
-    )
 
+def read_wide_cells(tables: Tables) -> DataFrame:
+    """All that :func:`ingest_wide_sheets` stored, as one row per sheet row and active place, under its own label."""
+    layouts = tables.read(LAYOUTS).where("refusal IS NULL")
+    months = _months_of(layouts)
+    arrays = [month_values(measure, months).alias(measure) for measure in MEASURES]
+    rows = tables.read(WIDE_TABLE).select(*FILE, "row_no", *SALES_KEYS, *arrays)
+    return _as_cells(attach(rows, _placed(layouts, months), FILE, "inner")).unionByName(tables.read(UNDATED_CELLS))
 
-def export_wide_table(aggregate: DataFrame, out_dir: str, periods: Sequence[str] = REPORTING_PERIODS) -> DataFrame:
-    """Write the monthly aggregate in wide form and reconcile it month by month, so shifted columns show.
 
-    Rows of a null or unlisted month have no column to go to. They are set aside and reported.
+def export_wide_table(aggregate: DataFrame, out_dir: str, periods: Sequence[str] | None = None) -> DataFrame:
+    """Write the monthly aggregate in wide form, and publish it if it reconciles month by month.
+
+    The columns are every valid month of the data, unless ``periods`` names others. Rows of a null or unlisted
+    month have no column to go to. They are set aside and reported.
     """
+    if periods is None:
+        periods = few_values(aggregate.where(is_period("period")), "period", MAX_MONTHS)
     listed, others = aggregate.where(in_calendar(periods)), aggregate.where(~in_calendar(periods))
     # A key has one row per month, so a single shuffle by key is even and serves both steps of the pivot.
     wide = to_wide(listed.repartition(*SALES_KEYS), SALES_KEYS, "period", MEASURES, periods)
-    stored = write_tables({WIDE_TABLE: wide, "quarantine": others}, out_dir)
-    set_aside = stored["quarantine"].groupBy("period").agg(*named(row_count=count_rows()), *totals(MEASURES))
-    reports = {
-        "reconciliation": reconcile_wide_long(stored[WIDE_TABLE], listed, MEASURES, ["period"]),
-        "quarantined_periods": in_cents(set_aside, MEASURES),
-    }
-    require(write_findings(reports, f"{out_dir}/reports")["reconciliation"], "wide columns differ from the aggregate")
+    with releasing({WIDE_TABLE: wide, "quarantine": others}, out_dir) as stored:
+        set_aside = stored["quarantine"].groupBy("period").agg(*named(row_count=count_rows()), *totals(MEASURES))
+        reports = {
+            "reconciliation": reconcile_wide_long(stored[WIDE_TABLE], listed, MEASURES, ["period"]),
+            "quarantined_periods": in_cents(set_aside, MEASURES),
+        }
+        proof = write_findings(reports, f"{out_dir}/reports")["reconciliation"]
+        require(proof, "wide columns differ from the aggregate")
     return stored[WIDE_TABLE]
 
 
@@ -116,7 +154,9 @@ def wide_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns what was stored, as one row per sheet row and active month. A file whose header is not as expected
     is refused with a reason.
     """
-    return ingest_wide_sheets(Tables(spark, data_dir).sheets("wide"), run_folder(spark, "wide_ingest"))
+    out_dir = run_folder(spark, "wide_ingest")
+    ingest_wide_sheets(Tables(spark, data_dir).sheets("wide"), out_dir)
+    return read_wide_cells(Tables(spark, out_dir))
 
 
 @query
@@ -152,7 +192,7 @@ def wide_long_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the consolidated sales with the months across, as the business reads them.
 
-    One row per key with a column per measure and reporting month. Sales outside those months are quarantined.
+    One row per key with a column per measure and month that has sales. Only sales without a month are set aside.
     """
     aggregate = consolidate(load(spark, data_dir, "pos_detail"), read_channel_mapping(spark, data_dir))
-    return export_wide_table(materialize(aggregate), run_folder(spark, "wide_export"))
+    return export_wide_table(store(aggregate), run_folder(spark, "wide_export"))

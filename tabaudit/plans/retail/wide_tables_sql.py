@@ -29,10 +29,6 @@ def _unnested(measure: str) -> str:
     return f"unnest([{', '.join(f'{measure}_{month}' for month in _MONTHS)}]) AS {measure}"
 
 
-def _pivoted(measure: str, month: str) -> str:
-    return f"(sum({exact(measure)}) FILTER (period = '{month.replace('_', '-')}'))::DOUBLE AS {measure}_{month}"
-
-
 WIDE_TO_LONG_SQL = f"""
 SELECT * FROM (
     SELECT {_KEYS}, replace(unnest({_MONTHS}), '_', '-') AS period, {", ".join(map(_unnested, _MEASURES))}
@@ -49,12 +45,17 @@ GROUP BY period, measure
 """
 
 WIDE_TABLE_EXPORT_SQL = f"""
-SELECT {_KEYS}, {", ".join(_pivoted(measure, month) for measure in _MEASURES for month in _MONTHS)}
-FROM {CLEAN_LINES} WHERE {IN_CALENDAR} GROUP BY {_KEYS}
+SELECT {_KEYS}, {", ".join(f"COLUMNS('^{measure}_')" for measure in _MEASURES)} FROM (
+    PIVOT (
+        SELECT {_KEYS}, unnest({list(_MEASURES)}) || '_' || replace(period, '-', '_') AS month_column,
+               unnest([qty, gross, net]) AS amount
+        FROM {CLEAN_LINES} WHERE {is_period("period")}
+    )
+    ON month_column USING sum({exact("amount")})::DOUBLE GROUP BY {_KEYS}
+)
 """
 
-WIDE_WORKBOOK_INGEST_SQL = f"""
-WITH {_fullest_row(4)},
+ACCEPTED_SHEETS = f"""{_fullest_row(4)},
 accepted AS (
     SELECT source_file, header_row, header, (width - 5) // 3 AS size
     FROM headers
@@ -63,7 +64,10 @@ accepted AS (
     WHERE header[1:5] = ['门店编码', '销售渠道', '产品分类', '商品编码', '商品名称']
       AND size > 0 AND width = 5 + 3 * size
       AND header[6:5 + 2 * size] IS NOT DISTINCT FROM header[6 + size:width]
-)
+)"""
+
+WIDE_WORKBOOK_INGEST_SQL = f"""
+WITH {ACCEPTED_SHEETS}
 SELECT source_file, row_no, month_no::INT AS month_no, header[5 + month_no] AS period, cells[1] AS store_id,
        cells[2] AS channel, cells[3] AS category, cells[4] AS item_code, cells[5] AS item_name,
        {number("cells[5 + month_no]", ",¥￥")} AS qty,

@@ -28,10 +28,15 @@ def signature(options: object, *inputs: DataFrame) -> str:
     return hashlib.sha256(repr((options, content)).encode()).hexdigest()
 
 
+def is_finished(spark: SparkSession, folder: str, inputs: str) -> bool:
+    """Whether ``folder`` was finished under the signature ``inputs``."""
+    return storage.read_marker(spark, f"{folder}/{FINISHED_MARKER}") == inputs
+
+
 def run_stage(spark: SparkSession, folder: str, inputs: str, work: Callable[[], object]) -> str:
     """Do ``work`` unless ``folder`` was finished under the signature ``inputs``; say which happened."""
     marker = f"{folder}/{FINISHED_MARKER}"
-    if storage.read_marker(spark, marker) == inputs:
+    if is_finished(spark, folder, inputs):
         log.info("%s is up to date", folder)
         return SKIPPED
     log.info("building %s", folder)

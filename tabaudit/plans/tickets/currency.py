@@ -16,8 +16,7 @@ from tabaudit.functions.text import text_or_empty
 from tabaudit.operators.aggregation import with_share
 from tabaudit.operators.joins import attach
 from tabaudit.plans.catalog import query
-from tabaudit.plans.tickets.model import FILE, TicketData
-from tabaudit.plans.tickets.taxes import with_amounts
+from tabaudit.plans.tickets.model import FILE, TicketData, with_amounts
 from tabaudit.sources.sinks import write_findings, write_table
 from tabaudit.workspace import materialize, materialize_measured, run_folder
 

@@ -17,8 +17,7 @@ from tabaudit.operators.joins import attach, side_by_side, with_group_total
 from tabaudit.operators.ranking import number_rows
 from tabaudit.operators.reconcile import amount_discrepancy, flag_coverage, reconcile_row_counts
 from tabaudit.plans.catalog import publish, query
-from tabaudit.plans.tickets.model import FILE, PERSONAL_DATA, Reports, TicketData
-from tabaudit.plans.tickets.taxes import with_amounts
+from tabaudit.plans.tickets.model import FILE, PERSONAL_DATA, Reports, TicketData, with_amounts
 from tabaudit.sources.sinks import write_findings, write_table
 from tabaudit.workspace import materialize, run_folder
 

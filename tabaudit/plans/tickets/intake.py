@@ -1,5 +1,8 @@
 """Taking in ticket exports: conforming their columns, and vetting what each file holds."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +14,20 @@ from tabaudit.functions.identifiers import normalize_id
 from tabaudit.functions.numbers import or_zero
 from tabaudit.functions.text import clean_text, trimmed
 from tabaudit.operators import ordering
-from tabaudit.operators.cleaning import coerce_numbers, has_data
+from tabaudit.operators.cleaning import coerce_numbers
 from tabaudit.operators.coverage import period_gaps
 from tabaudit.operators.headers import audit_renames, conform_columns, merge_dictionaries, standardize_headers
-from tabaudit.operators.joins import attach
-from tabaudit.operators.profiling import profile_columns, profile_values
+from tabaudit.operators.joins import attach, join_on
+from tabaudit.operators.profiling import profile_columns, profile_shapes, profile_values
 from tabaudit.plans.catalog import publish, query
-from tabaudit.plans.tickets.model import FILE, SENSITIVE_COLUMNS, SENSITIVE_HEADERS, TICKET_WIDTH, TicketData
+from tabaudit.plans.tickets.model import (
+    EXTRA_COLUMNS,
+    FILE,
+    SENSITIVE_COLUMNS,
+    SENSITIVE_HEADERS,
+    TICKET_WIDTH,
+    TicketData,
+)
 from tabaudit.sources.inbox import file_folder, file_name
 from tabaudit.sources.sinks import write_findings, write_tables
 from tabaudit.sources.tables import TICKET_COLUMNS, Tables, load
@@ -59,8 +69,8 @@ def _bind(headers: DataFrame) -> DataFrame:
     return bindings.withColumn("leftovers", F.array_compact(F.transform("columns", leftover)))
 
 
-def conform_ticket_sheets(raw: DataFrame, dictionary: DataFrame, out_dir: str) -> DataFrame:
-    """Store raw exports as ``ticket_records`` under standard names, and return that table.
+def conformed_tables(raw: DataFrame, dictionary: DataFrame) -> dict[str, DataFrame]:
+    """Raw exports as ``ticket_records`` under standard names; each row also keeps its whole ``file_path``.
 
     Unknown and repeated columns are kept in ``other_columns``, as names and values. ``ticket_files`` and
     ``ticket_headers`` record which columns each file has, which the union alone would erase.
@@ -82,7 +92,22 @@ def conform_ticket_sheets(raw: DataFrame, dictionary: DataFrame, out_dir: str) -
         ),
     )
     tables = {"ticket_records": tickets, "ticket_files": first_rows, "ticket_headers": headers}
-    stored = write_tables({name: _with_folder(table) for name, table in tables.items()}, out_dir)
+    return {name: _with_folder(table) for name, table in tables.items()}
+
+
+def read_columns(raw: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Any columns of raw exports, by standard name in any case; and each ``column_name`` that each file has."""
+    first_rows, rows = _headers_and_rows(raw)
+    headers = standardize_headers(first_rows, ["source_file"], dictionary)
+    bindings = materialize(_bind(headers.withColumn("standard_name", F.lower("standard_name"))).drop("leftovers"))
+    wanted = bindings.select("*", F.explode(F.lit(list(columns))).alias("column_name"))
+    present = wanted.where("array_contains(columns, lower(column_name))").select("source_file", "column_name")
+    return conform_columns(rows, bindings, ["source_file"], {name: [name.lower()] for name in columns}), present
+
+
+def conform_ticket_sheets(raw: DataFrame, dictionary: DataFrame, out_dir: str) -> DataFrame:
+    """Store the :func:`conformed_tables`, and return ``ticket_records``."""
+    stored = write_tables(conformed_tables(raw, dictionary), out_dir)
     write_findings({"dictionary_conflicts": merge_dictionaries(dictionary).where("is_conflict")}, f"{out_dir}/reports")
     return stored["ticket_records"]
 
@@ -96,7 +121,9 @@ def _with_folder(df: DataFrame) -> DataFrame:
 def profile_raw_columns(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The profile of every headed column of raw exports, under its own header and before any renaming.
 
-    A column counts as sensitive if its header is listed as such, or any dictionary renames it to such a column.
+    Any header might hide personal data, so values are shown only where a column ``is_open``: it is a standard or
+    extra column, its header is not listed as sensitive, and no dictionary renames it to a sensitive one. All others
+    give counts, lengths and shapes.
     """
     files, rows = _headers_and_rows(raw)
     column = ["source_file", "col_no", "header"]
@@ -112,19 +139,28 @@ def profile_raw_columns(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     renames = dictionary.where(F.col("standard_name").isin(*SENSITIVE_COLUMNS))
     aliases = renames.select(*named(lowered=F.lower("raw_header"), renamed=F.lit(True))).distinct()
-    looked_up = attach(counts.withColumn("lowered", F.lower("header")), aliases, ["lowered"])
-    flagged = looked_up.withColumn("is_sensitive", F.col("lowered").isin(*SENSITIVE_HEADERS) | F.isnotnull("renamed"))
-    return profile_values(flagged, [*column, "is_sensitive"], F.col("is_sensitive"))
+    harmless = [name.lower() for name in (*TICKET_COLUMNS, *EXTRA_COLUMNS) if name not in SENSITIVE_COLUMNS]
+    flags = (
+        standardize_headers(files, ["source_file"], dictionary)
+        .withColumn("lowered", F.lower("header"))
+        .join(aliases, "lowered", "left")
+        .withColumn("is_sensitive", F.col("lowered").isin(*SENSITIVE_HEADERS) | F.isnotnull("renamed"))
+        .withColumn("is_open", F.lower("standard_name").isin(harmless) & ~F.col("is_sensitive"))
+        .select(*column, "is_sensitive", "is_open")
+    )
+    flagged = attach(materialize(counts), flags, column, "inner")
+    values = profile_values(flagged, flags.columns, ~F.col("is_open"))
+    return join_on(values, profile_shapes(flagged, column), column, "left")
 
 
 def column_profile(data: TicketData) -> DataFrame:
-    """The profile of every column of every file."""
-    return profile_columns(data.data_rows(spread=True), FILE, TICKET_COLUMNS, SENSITIVE_COLUMNS)
+    """The profile of every column of every file, which takes the records as they were written."""
+    return profile_columns(replace(data, parsed=None).data_rows(), FILE, TICKET_COLUMNS, SENSITIVE_COLUMNS)
 
 
 def empty_rows(data: TicketData) -> DataFrame:
     """Per file, its data rows and the empty rows inside and after them."""
-    return ordering.blank_row_runs(data.records(), FILE, "row_no", has_data(TICKET_COLUMNS))
+    return ordering.blank_row_runs(data.records(), FILE, "row_no", F.col("has_data"))
 
 
 def header_renames(data: TicketData) -> DataFrame:
@@ -256,7 +292,8 @@ def ticket_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ticket_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out what the unknown columns of a new ticket export hold.
 
-    One row per file and header, before any renaming. Columns with personal data give counts only.
+    One row per file and header, before any renaming. Only columns known to be harmless show values; the others
+    give counts, lengths and shapes such as ``A-9``.
     """
     tables = Tables(spark, data_dir)
     return profile_raw_columns(tables.sheets("tickets"), tables.read("header_dictionary"))

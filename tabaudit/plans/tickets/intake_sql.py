@@ -1,7 +1,7 @@
 """What the queries in :mod:`tabaudit.plans.tickets.intake` return, in DuckDB SQL."""
 
 from tabaudit.plans.terms_sql import clean, day, first_of, id_key, is_period, number, periods_spanned, plain
-from tabaudit.plans.tickets.model import SENSITIVE_HEADERS
+from tabaudit.plans.tickets.model import EXTRA_COLUMNS, SENSITIVE_HEADERS
 from tabaudit.plans.tickets.model_sql import COLUMNS, HAS_DATA, RECORDS, RENAMES, WITH_FILE_COLUMNS, has
 
 _SENSITIVE = ("tkt_num", "tkt_set_num", "coupon_number", "pax_surname", "endorsement")
@@ -109,21 +109,37 @@ TICKET_COLUMN_PROFILE_SQL = _profile(
     sensitive=f"column_name IN {_SENSITIVE}",
 )
 
-RAW_TICKET_COLUMN_PROFILE_SQL = _profile(
-    f"""
-    WITH sheet AS (SELECT * FROM sheet_rows WHERE dataset = 'tickets' AND sheet_no = 1)
-    SELECT source_file, col_no, header, cells[col_no] AS cell,
-           lower(header) IN {SENSITIVE_HEADERS}
-           OR lower(header) IN (SELECT lower(raw_header) FROM header_dictionary WHERE standard_name IN {_SENSITIVE})
-               AS is_sensitive
-    FROM sheet
-    JOIN (SELECT source_file, {plain("unnest(cells)")} AS header, generate_subscripts(cells, 1)::INT AS col_no
-          FROM sheet WHERE row_no = 1) USING (source_file)
-    WHERE row_no > 1 AND list_count(cells) > 0 AND header <> ''
-    """,
-    keys="source_file, col_no, header, is_sensitive",
-    sensitive="is_sensitive",
-)
+_HARMLESS = tuple(name.lower() for name in (*COLUMNS, *EXTRA_COLUMNS))
+_IS_SENSITIVE = f"""(
+    lower(header) IN {SENSITIVE_HEADERS}
+    OR lower(header) IN (SELECT lower(raw_header) FROM header_dictionary WHERE standard_name IN {_SENSITIVE})
+)"""
+_RAW_CELLS = f"""
+WITH sheet AS (SELECT * FROM sheet_rows WHERE dataset = 'tickets' AND sheet_no = 1)
+SELECT source_file, col_no, header, cells[col_no] AS cell,
+       {_IS_SENSITIVE} AS is_sensitive,
+       lower(coalesce(target, header)) IN {_HARMLESS} AND NOT {_IS_SENSITIVE} AS is_shown
+FROM sheet
+JOIN (SELECT source_file, {plain("unnest(cells)")} AS header, generate_subscripts(cells, 1)::INT AS col_no
+      FROM sheet WHERE row_no = 1) USING (source_file)
+LEFT JOIN {RENAMES} ON raw_header = upper(header)
+WHERE row_no > 1 AND list_count(cells) > 0 AND header <> ''
+"""
+
+RAW_TICKET_COLUMN_PROFILE_SQL = f"""
+SELECT * RENAME (is_shown AS is_open)
+FROM ({_profile(_RAW_CELLS, keys="source_file, col_no, header, is_sensitive, is_shown", sensitive="NOT is_shown")})
+LEFT JOIN (
+    SELECT source_file, col_no, min(shortest)::INT AS min_length, max(longest)::INT AS max_length,
+           {first_of("list(shape || '×' || uses ORDER BY uses DESC, shape)", 6, ", ")} AS top_shapes
+    FROM (
+        SELECT source_file, col_no, count(*) AS uses, min(length(shown)) AS shortest, max(length(shown)) AS longest,
+               regexp_replace(regexp_replace(shown, '[^[:punct:][:digit:] ]+', 'A', 'g'), '[0-9]+', '9', 'g') AS shape
+        FROM (SELECT *, {clean("cell")} AS shown FROM ({_RAW_CELLS})) WHERE shown IS NOT NULL GROUP BY ALL
+    )
+    GROUP BY ALL
+) USING (source_file, col_no)
+"""
 
 BLANK_ROW_RUNS_SQL = f"""
 SELECT folder, source_file, count(*) FILTER (has_data) AS data_rows, last_data_row,

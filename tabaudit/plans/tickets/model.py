@@ -1,22 +1,26 @@
 """The ticket tables, and the readings of their columns that all audits share."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.functions.dates import normalize_day
 from tabaudit.functions.identifiers import normalize_id
-from tabaudit.functions.text import contains_any, text_or_empty
-from tabaudit.operators.cleaning import drop_blank_rows
+from tabaudit.functions.numbers import to_number
+from tabaudit.functions.text import clean_text, contains_any, text_or_empty
+from tabaudit.operators.cleaning import has_data
 from tabaudit.operators.headers import audit_columns, standardize_headers
-from tabaudit.operators.joins import attach
+from tabaudit.operators.joins import attach, union_sources
+from tabaudit.sources.storage import TemporaryFolder
 from tabaudit.sources.tables import TICKET_COLUMNS, Tables
+from tabaudit.workspace import store
 
 Reports = dict[str, DataFrame]
 
 FILE = ["folder", "source_file"]
+DEPARTURE = ["ticket_key", "flight", "flight_day"]
 TABLE_NAMES = ("ticket_records", "ticket_files", "header_dictionary", "flagged_rows", "findings_rows")
 
 TICKET_WIDTH = 13
@@ -49,31 +53,53 @@ SENSITIVE_HEADERS = (
     "original tkt set num",
     "coupon_number",
 )
+# Columns beyond the standard ones that describe a journey or a payment, and no person.
+EXTRA_COLUMNS = (
+    "Category 2",
+    "Inbound Region",
+    "Arrival Region",
+    "inbound_dep_station",
+    "O/D",
+    "collect_amount_type",
+    "With Collected Tax",
+    "sector",
+    "cabin",
+)
 # The subfolder, beside the reports, for the few outputs that have to hold such values.
 PERSONAL_DATA = "personal_data"
 
 
+def _derived(records: DataFrame, **columns: Column) -> DataFrame:
+    """Add the columns that the records do not have yet. Unused ones cost nothing."""
+    return records.withColumns({name: column for name, column in columns.items() if name not in records.columns})
+
+
 def with_match_keys(records: DataFrame) -> DataFrame:
-    """Add comparable ``ticket_key``, ``set_key``, ``flight`` and ``flight_day``; unused ones cost nothing."""
-    return records.withColumns(
-        {
-            "ticket_key": normalize_id("tkt_num"),
-            "set_key": normalize_id("tkt_set_num"),
-            "flight": text_or_empty("flight_no"),
-            "flight_day": normalize_day("flight_date"),
-        }
-    )
+    """Add comparable ``ticket_key``, ``flight`` and ``flight_day``, and ``set_key`` if there is a set number."""
+    sets = {"set_key": normalize_id("tkt_set_num")} if "tkt_set_num" in records.columns else {}
+    flight = {"flight": text_or_empty("flight_no"), "flight_day": normalize_day("flight_date")}
+    return _derived(records, ticket_key=normalize_id("tkt_num"), **sets, **flight)
+
+
+def with_amounts(records: DataFrame) -> DataFrame:
+    """Add the tax ``collected`` and ``declared`` as numbers, and the stated ``currency``."""
+    amounts = {"collected": to_number("collected_tax"), "declared": to_number("remit_amount")}
+    return _derived(records, **amounts, currency=clean_text("collect_ccy"))
 
 
 @dataclass(frozen=True)
 class TicketData:
     """The ticket tables, narrowed to the files whose name or folder contains one of ``fragments``.
 
-    The detector works on whole folders, so its outputs are narrowed to the folders of those files.
+    The detector works on whole folders, so its outputs are narrowed to the folders of those files. The exports
+    stored in the ``additions`` are read together with those of ``tables``.
     """
 
     tables: Tables
     fragments: Sequence[str] = ()
+    additions: Sequence[Tables] = ()
+    by_file_name: bool = True
+    parsed: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str, fragments: Sequence[str] = ()) -> "TicketData":
@@ -84,20 +110,30 @@ class TicketData:
         """True for the rows of a selected file."""
         if not self.fragments:
             return F.lit(True)
-        return contains_any("folder", self.fragments) | contains_any("source_file", self.fragments)
+        in_folder = contains_any("folder", self.fragments)
+        return in_folder | contains_any("source_file", self.fragments) if self.by_file_name else in_folder
+
+    def whole_folders(self) -> "TicketData":
+        """The selection by folder name alone, for audits in which part of a folder would pass for all of it."""
+        return replace(self, by_file_name=False)
+
+    def parsed_once(self, scratch: TemporaryFolder) -> "TicketData":
+        """The same data with keys, days and amounts read once into a table without the free text, for many audits."""
+        typed = with_amounts(with_match_keys(self.records()))
+        return replace(self, parsed=store(typed.drop("pax_surname", "endorsement", "coupon_number"), scratch))
 
     def files(self) -> DataFrame:
         """One row per export, with its headers."""
-        return self.tables.read("ticket_files").where(self.is_selected())
+        return self._exports("ticket_files").where(self.is_selected())
 
-    def records(self, spread: bool = False) -> DataFrame:
-        """All rows of the exports, empty ones included. Ask for ``spread`` before heavy per-row work."""
-        read = self.tables.read_spread if spread else self.tables.read
-        return read("ticket_records").where(self.is_selected())
+    def records(self) -> DataFrame:
+        """All rows of the exports, each saying whether it ``has_data``."""
+        rows = self._exports("ticket_records") if self.parsed is None else self.parsed
+        return _derived(rows, has_data=has_data(TICKET_COLUMNS)).where(self.is_selected())
 
-    def data_rows(self, spread: bool = False) -> DataFrame:
+    def data_rows(self) -> DataFrame:
         """The rows of the exports that are not empty."""
-        return drop_blank_rows(self.records(spread), TICKET_COLUMNS)
+        return self.records().where("has_data")
 
     def dictionary(self) -> DataFrame:
         """The header renames."""
@@ -116,6 +152,9 @@ class TicketData:
         flags = audit_columns(standardize_headers(self.files(), FILE, self.dictionary()), FILE, columns)
         return attach(rows, flags, FILE).fillna(False, [f"has_{column}" for column in columns])
 
+    def _exports(self, name: str) -> DataFrame:
+        return union_sources(tables.read(name) for tables in (self.tables, *self.additions))
+
     def _in_selected_folders(self, df: DataFrame) -> DataFrame:
         if not self.fragments:
             return df

@@ -13,6 +13,7 @@ from tabaudit.operators.cleaning import apply_to
 from tabaudit.operators.overlap import with_both_sides
 from tabaudit.plans.catalog import publish, query
 from tabaudit.plans.tickets.model import FILE, TICKET_WIDTH, Reports, TicketData
+from tabaudit.workspace import store
 
 PREFIX_DIGITS = 3
 ABSENT, BLANK = "(absent)", "(blank)"
@@ -39,7 +40,7 @@ def check_digits(data: TicketData) -> DataFrame:
 
 def leading_zeros(data: TicketData) -> Reports:
     """The matches between folders that text comparison loses, and counts of the numbers left out of that."""
-    records = data.records()
+    records = store(data.records().groupBy("folder", "tkt_num").agg(count_rows().alias("row_count")))
     pairs = identifiers.normalization_gain(records, "tkt_num", "folder", TICKET_WIDTH)
     mixed = identifiers.mixed_spellings(records, "tkt_num", "folder", TICKET_WIDTH)
     others = identifiers.id_shapes(records, "tkt_num", ["folder"], TICKET_WIDTH).where("id_form != 'digits'")

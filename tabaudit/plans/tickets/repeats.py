@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tabaudit.functions.aggregates import tallies
 from tabaudit.functions.columns import named
 from tabaudit.functions.numbers import to_number
-from tabaudit.functions.text import clean_text, contains_any
+from tabaudit.functions.text import contains_any
 from tabaudit.operators.aggregation import cardinalities, value_counts
-from tabaudit.operators.cleaning import clean_columns, has_data
+from tabaudit.operators.cleaning import clean_columns
 from tabaudit.operators.duplicates import classify_groups, key_ambiguity
 from tabaudit.operators.joins import side_by_side
 from tabaudit.operators.overlap import classify_overlap, with_both_sides
 from tabaudit.operators.sketches import approx_overlap
 from tabaudit.plans.catalog import publish, query
-from tabaudit.plans.tickets.model import FILE, Reports, TicketData, with_match_keys
-from tabaudit.sources.tables import TICKET_COLUMNS
+from tabaudit.plans.tickets.model import DEPARTURE, FILE, Reports, TicketData, with_match_keys
+from tabaudit.workspace import store
 
 ROUTE = ("flight_dep_station", "flight_arr_station")
 OVERLAP_CLASSES = ["same_departure", "same_day", "different_days"]
@@ -36,14 +36,13 @@ def detection_holes(data: TicketData) -> Reports:
     the set without the flight, flags separate departures.
     """
     folder = ["folder"]
-    rows = with_match_keys(data.with_column_flags(data.records(), ["coupon_number"]))
+    keyed = with_match_keys(data.with_column_flags(data.data_rows(), ["coupon_number"]))
+    rows = store(keyed.select(*folder, "has_coupon_number", "set_key", *DEPARTURE))
     coupon = F.col("has_coupon_number")
-    plain = rows.where(~coupon).withColumn("flight", clean_text("flight_no"))
-    ticketed = rows.where(clean_text("tkt_num").isNotNull())
+    plain = rows.where(~coupon & (F.col("flight") != ""))
+    ticketed = rows.where("ticket_key IS NOT NULL")
     parts = [
-        rows.where(has_data(TICKET_COLUMNS))
-        .groupBy(*folder)
-        .agg(*named(coupon_rows=F.count_if(coupon), plain_rows=F.count_if(~coupon))),
+        rows.groupBy(*folder).agg(*named(coupon_rows=F.count_if(coupon), plain_rows=F.count_if(~coupon))),
         key_ambiguity(rows, ["ticket_key"], ["has_coupon_number"], folder, "tickets", "split_tickets").drop("tickets"),
         key_ambiguity(
             plain, ["ticket_key", "flight"], ["flight_day"], folder, "ticket_flights", "multi_day_ticket_flights"
@@ -56,7 +55,7 @@ def detection_holes(data: TicketData) -> Reports:
 
 def folder_overlap(data: TicketData) -> DataFrame:
     """Per pair of folders, the tickets in both, by whether they are for the same departure, day or route."""
-    rows = clean_columns(with_match_keys(data.records()), ROUTE)
+    rows = clean_columns(with_match_keys(data.whole_folders().records()), ROUTE)
     pairs = classify_overlap(rows, "folder", "ticket_key", "flight", "flight_day", ROUTE)
     sizes = cardinalities(rows, {"tickets": "ticket_key"}, ["folder"])
     return with_both_sides(pairs, sizes, "folder").select(

@@ -12,12 +12,12 @@ from tabaudit.functions.aggregates import count_rows
 from tabaudit.functions.columns import named
 from tabaudit.operators.profiling import outlier_context
 from tabaudit.plans.catalog import query
-from tabaudit.plans.stages import run_stage, signature
+from tabaudit.plans.stages import is_finished, run_stage, signature
 from tabaudit.plans.tickets import detector, intake, numbering, repeats, taxes
 from tabaudit.plans.tickets.model import FILE, TABLE_NAMES, Reports, TicketData
 from tabaudit.sources import storage
 from tabaudit.sources.sinks import write_findings
-from tabaudit.workspace import materialize, run_folder, run_together
+from tabaudit.workspace import materialize, run_folder, run_together, scratch_folder
 
 CONTENTS_MARKER = "_REPORTS"
 
@@ -95,28 +95,36 @@ AUDITS = {
 def run_audits(data: TicketData, options: AuditOptions, names: Sequence[str] = tuple(AUDITS)) -> DataFrame:
     """Run the named audits into ``out_dir/reports/<audit>``, and list their reports with row counts.
 
-    An audit that has finished on the same tables, selection and options is skipped.
+    An audit that has finished on the same tables, selection and options is skipped. Several audits share one
+    parsed copy of the records, which is removed when they end.
     """
     spark, folder = data.tables.spark, f"{options.out_dir}/reports"
     if unknown := sorted(set(names) - set(AUDITS)):
         raise ValueError(f"unknown audits: {', '.join(unknown)}")
     if data.fragments and data.files().isEmpty():
         raise CheckFailed(f"no ticket file or folder contains any of: {', '.join(data.fragments)}")
-    present = [name for name in TABLE_NAMES if storage.exists(spark, data.tables.path(name))]
-    inputs = signature(data.fragments, data.tables.listing(*present))
-
-    def run(name: str) -> list[tuple[str, str, str]]:
-        settings = [getattr(options, option) for option in AUDITS[name].options]
+    listings = [
+        tables.listing(*[name for name in TABLE_NAMES if storage.exists(spark, tables.path(name))])
+        for tables in (data.tables, *data.additions)
+    ]
+    inputs = signature(data.fragments, *listings)
+    settings = {name: [getattr(options, option) for option in AUDITS[name].options] for name in names}
+    signatures = {name: signature((inputs, settings[name])) for name in names}
+    due = [name for name in names if not is_finished(spark, f"{folder}/{name}", signatures[name])]
+
+    def run(name: str, source: TicketData) -> list[tuple[str, str, str]]:
         contents = f"{folder}/{name}/{CONTENTS_MARKER}"
 
         def work() -> None:
-            written = write_findings(AUDITS[name].build(data, *settings), f"{folder}/{name}")
+            written = write_findings(AUDITS[name].build(source, *settings[name]), f"{folder}/{name}")
             storage.write_marker(spark, contents, " ".join(written))
 
-        status = run_stage(spark, f"{folder}/{name}", signature((inputs, settings)), work)
+        status = run_stage(spark, f"{folder}/{name}", signatures[name], work)
         return [(name, report, status) for report in storage.read_marker(spark, contents).split()]
 
-    outcomes = run_together(spark, {name: partial(run, name) for name in names})
+    with scratch_folder(spark) as scratch:
+        source = data.parsed_once(scratch) if len(due) > 1 else data
+        outcomes = run_together(spark, {name: partial(run, name, source) for name in names})
     return _summary(spark, folder, [row for rows in outcomes.values() for row in rows])
 
 

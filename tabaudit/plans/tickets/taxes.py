@@ -1,22 +1,33 @@
 """Tax collected against tax declared, and what explains the unusually large amounts."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabaudit.errors import CheckFailed
 from tabaudit.functions.aggregates import count_rows
 from tabaudit.functions.columns import named
 from tabaudit.functions.numbers import ratio_bucket, to_number
-from tabaudit.functions.text import clean_text
 from tabaudit.operators.aggregation import value_counts
 from tabaudit.operators.cleaning import in_cents
 from tabaudit.operators.joins import side_by_side
-from tabaudit.operators.profiling import amount_profile, match_rates, outlier_context, outlier_ratios
+from tabaudit.operators.profiling import amount_profile, commonest_context, match_rates, outlier_context, outlier_ratios
 from tabaudit.operators.ranking import top_values
 from tabaudit.operators.reconcile import amount_discrepancy
 from tabaudit.plans.catalog import publish, query
-from tabaudit.plans.tickets.model import FILE, Reports, TicketData
+from tabaudit.plans.tickets.intake import read_columns
+from tabaudit.plans.tickets.model import (
+    EXTRA_COLUMNS,
+    FILE,
+    SENSITIVE_COLUMNS,
+    SENSITIVE_HEADERS,
+    Reports,
+    TicketData,
+    with_amounts,
+)
+from tabaudit.sources.tables import Tables
 from tabaudit.workspace import materialize
 
 HOME_CURRENCY = "HKD"
@@ -46,17 +57,6 @@ EXCHANGE_RATES = {
 RATE_TOLERANCE = 0.15
 
 
-def with_amounts(records: DataFrame) -> DataFrame:
-    """Add the tax ``collected`` and ``declared`` as numbers, and the stated ``currency``."""
-    return records.withColumns(
-        {
-            "collected": to_number("collected_tax"),
-            "declared": to_number("remit_amount"),
-            "currency": clean_text("collect_ccy"),
-        }
-    )
-
-
 def currency_counts(data: TicketData) -> DataFrame:
     """Rows per file and stated collection currency, null being none."""
     return value_counts(with_amounts(data.data_rows()), ["currency"], FILE)
@@ -120,6 +120,17 @@ def tax_outliers(data: TicketData, outliers: DataFrame) -> Reports:
     }
 
 
+def extra_context(
+    raw: DataFrame, dictionary: DataFrame, threshold: float = OUTLIER_ABOVE, columns: Sequence[str] = EXTRA_COLUMNS
+) -> DataFrame:
+    """Per raw export and each of the ``columns`` that it has, the commonest values among its outliers."""
+    if refused := [name for name in columns if name.lower() in (*SENSITIVE_COLUMNS, *SENSITIVE_HEADERS)]:
+        raise CheckFailed(f"these columns hold personal data and cannot be shown: {', '.join(refused)}")
+    rows, present = read_columns(raw, dictionary, ["collected_tax", *columns])
+    context = commonest_context(rows.where(to_number("collected_tax") > threshold), ["source_file"], columns)
+    return context.join(present.toDF("source_file", "context_column"), ["source_file", "context_column"], "left_semi")
+
+
 @query
 def tax_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Establish how much more, or less, tax was collected than declared.
@@ -175,3 +186,13 @@ def tax_outlier_rate_match(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per file and currency whose rate is within 15% of some ratio of collected to declared tax.
     """
     return rate_matches(find_outliers(TicketData.load(spark, data_dir)))
+
+
+@query
+def extra_column_outlier_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look for the origin of the taxes above the top band in what only new exports carry, such as region or cabin.
+
+    Up to five rows per file and extra column that it has, for the commonest values among its outliers.
+    """
+    tables = Tables(spark, data_dir)
+    return extra_context(tables.sheets("tickets"), tables.read("header_dictionary"))

@@ -1,7 +1,8 @@
 """What the queries in :mod:`tabaudit.plans.tickets.taxes` return, in DuckDB SQL."""
 
-from tabaudit.plans.terms_sql import clean, exact, money
-from tabaudit.plans.tickets.model_sql import RECORDS
+from tabaudit.plans.terms_sql import clean, exact, money, number
+from tabaudit.plans.tickets.model import EXTRA_COLUMNS
+from tabaudit.plans.tickets.model_sql import RECORDS, RENAMES
 
 DIFFERS = f"collected + declared IS NOT NULL AND abs({exact('collected')} - {exact('declared')}) > 0.005"
 
@@ -83,3 +84,28 @@ FROM (SELECT *, count(ratio) OVER (PARTITION BY folder, source_file) AS ratios F
 JOIN rates ON abs(ratio - rate) / rate < 0.15::DOUBLE
 GROUP BY folder, source_file, currency, rate
 """
+
+EXTRA_COLUMN_OUTLIER_CONTEXT_SQL = f"""
+WITH sheet AS (SELECT * FROM sheet_rows WHERE dataset = 'tickets' AND sheet_no = 1),
+headers AS (
+    SELECT source_file, list(lower(coalesce(target, {clean("header")})) ORDER BY col_no) AS names
+    FROM (SELECT source_file, unnest(cells) AS header, generate_subscripts(cells, 1) AS col_no
+          FROM sheet WHERE row_no = 1)
+    LEFT JOIN {RENAMES} ON raw_header = upper({clean("header")})
+    GROUP BY source_file
+),
+counts AS (
+    SELECT source_file, context_column, {clean("cells[list_position(names, lower(context_column))]")} AS context_value,
+           count(*) AS row_count
+    FROM sheet JOIN (SELECT *, unnest({list(EXTRA_COLUMNS)}) AS context_column FROM headers) USING (source_file)
+    WHERE row_no > 1 AND list_contains(names, lower(context_column))
+      AND {number("cells[list_position(names, 'collected_tax')]")} > 260
+    GROUP BY ALL
+)
+SELECT source_file, context_column,
+       (row_number() OVER (one_column ORDER BY row_count DESC, context_value NULLS FIRST))::INT AS value_rank,
+       context_value, row_count, count(*) OVER one_column AS distinct_values,
+       (sum(row_count) OVER one_column)::BIGINT AS outliers,
+       5 * max(row_count) OVER one_column > 4 * sum(row_count) OVER one_column AS concentrated
+FROM counts WINDOW one_column AS (PARTITION BY source_file, context_column) QUALIFY value_rank <= 5
+"""

@@ -1,11 +1,13 @@
 """The records of one CSV file. Runs inside Spark tasks."""
 
+import codecs
 import csv
 import io
 import re
 from collections.abc import Iterator
 
 FAILURES = (UnicodeDecodeError, csv.Error)
+BLOCK_BYTES = 1 << 20
 
 # Only LF and CRLF end a record, but the csv module also stops at a lone CR. While it reads, such a CR
 # is swapped for an unpaired surrogate, which no decoded text can contain.
@@ -14,19 +16,20 @@ _STAND_IN = chr(0xD800)
 
 
 def read_records(content: bytes, fallback: str) -> Iterator[tuple]:
-    """``(record_no, encoding, fields)`` in file order. Empty lines are not records."""
-    encoding, text = _decode(content, fallback)
-    text, swapped = _LONE_RETURN.subn(_STAND_IN, text)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = filter(None, csv.reader(io.StringIO(text, newline="\n")))
+    """``(record_no, encoding, fields)`` in file order, decoded as a stream. Empty lines are not records."""
+    encoding = "utf-8" if _is_utf8(content) else fallback
+    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig" if encoding == "utf-8" else encoding, newline="\n")
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    records = filter(None, csv.reader(_LONE_RETURN.sub(_STAND_IN, line) for line in text))
     for record_no, fields in enumerate(records, 1):
-        if swapped:
-            fields = [field.replace(_STAND_IN, "\r") for field in fields]
-        yield record_no, encoding, fields
+        yield record_no, encoding, [field.replace(_STAND_IN, "\r") for field in fields]
 
 
-def _decode(content: bytes, fallback: str) -> tuple[str, str]:
+def _is_utf8(content: bytes) -> bool:
+    decoder = codecs.getincrementaldecoder("utf-8")()
     try:
-        return "utf-8", content.decode("utf-8-sig")
+        for start in range(0, len(content), BLOCK_BYTES):
+            decoder.decode(content[start : start + BLOCK_BYTES], final=start + BLOCK_BYTES >= len(content))
     except UnicodeDecodeError:
-        return fallback, content.decode(fallback)
+        return False
+    return True

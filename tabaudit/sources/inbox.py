@@ -1,6 +1,7 @@
 """Arriving files, as rows of ``(file_id, file_path, content)``. A later arrival has a greater id."""
 
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tabaudit.functions.aggregates import count_rows
 from tabaudit.functions.columns import named
 from tabaudit.functions.text import contains_any
+from tabaudit.operators.joins import attach
 from tabaudit.sources import storage
 
 WORKBOOK_PATTERN = "*.xlsx"
@@ -20,16 +22,25 @@ def read_folder(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame
     """The files under a folder tree as arrivals. Bytes are only read if ``content`` is used.
 
     Paths are relative to ``root`` and the id is the modification time, so saving a file again resends it.
-    Spark passes over files of length 0 and names that start with ``_`` or ``.``.
+    Spark cannot open a file under a name that starts with ``_`` or ``.``. Such a file arrives with null
+    ``content``, and is reported like any other that cannot be read.
     """
     storage.require_listable(spark, root)
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     prefix = storage.qualified(spark, root).rstrip("/") + "/"
-    return files.load(root).select(
+    listed = files.load(root).select(
         F.unix_millis("_metadata.file_modification_time").alias("file_id"),
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
         "content",
     )
+    unlisted = [
+        (modified, path[len(prefix) :], None if length else b"")
+        for path, modified, length in storage.unlisted_files(spark, root)
+        if fnmatchcase(path.rpartition("/")[2], pattern)
+    ]
+    if not unlisted:
+        return listed
+    return listed.union(spark.createDataFrame(unlisted, "file_id bigint, file_path string, content binary"))
 
 
 def file_name() -> Column:
@@ -53,6 +64,11 @@ def latest_arrivals(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("file_path").agg(F.max("file_id").alias("file_id"))
 
 
+def current_files(arrivals: DataFrame) -> DataFrame:
+    """The last arrival of each path, with its content."""
+    return attach(arrivals, latest_arrivals(arrivals), ["file_id", "file_path"], "left_semi")
+
+
 def list_sources(
     arrivals: DataFrame,
     pattern: str = WORKBOOK_PATTERN,

@@ -1,14 +1,18 @@
 """Writing tables, deliveries and reports. Each ``write_*`` returns what it wrote, read back from storage."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tabaudit.errors import CheckFailed
 from tabaudit.functions.aggregates import count_rows
+from tabaudit.functions.columns import ColumnOrName
 from tabaudit.sources import storage
 from tabaudit.workspace import run_together
 
@@ -27,6 +31,38 @@ CSV_OPTIONS = {
 VACANT = "is_vacant"
 REPLACEABLE_MARKER = "_REPLACEABLE"
 
+# The marker file that names the published version of an output; empty while there is none.
+CURRENT_MARKER = "_CURRENT"
+
+
+class Release:
+    """A new version of an output, in a folder of its own. It counts only once it has been checked and published."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._spark, self._marker = spark, f"{output}/{CURRENT_MARKER}"
+        self._version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.path = f"{output}/{self._version}"
+        storage.claim(spark, output)
+        if not storage.exists(spark, self._marker):
+            self.withdraw()
+
+    def publish(self) -> None:
+        """Make this the version that readers get."""
+        storage.write_marker(self._spark, self._marker, self._version)
+
+    def withdraw(self) -> None:
+        """Leave the output without a current version. Earlier ones stay in their folders."""
+        storage.write_marker(self._spark, self._marker, "")
+
+
+def current_version(spark: SparkSession, output: str) -> str:
+    """The folder of an output's published :class:`Release`, or the output itself if it has no versions."""
+    if not storage.has_marker(spark, output, CURRENT_MARKER):
+        return output
+    if version := storage.read_marker(spark, f"{output}/{CURRENT_MARKER}"):
+        return f"{output}/{version}"
+    raise CheckFailed(f"{output} has no current version, because its checks did not pass")
+
 
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> None:
     """Write an output in place of its own earlier version; Parquet unless a ``format`` is given."""
@@ -64,6 +100,16 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     )
 
 
+@contextmanager
+def releasing(tables: Mapping[str, DataFrame], folder: str) -> Iterator[dict[str, DataFrame]]:
+    """Write a new :class:`Release` of each ``folder/<name>.parquet``, and publish all unless the block fails."""
+    spark = next(iter(tables.values())).sparkSession
+    releases = {name: Release(spark, f"{folder}/{name}.parquet") for name in tables}
+    yield run_together(spark, {name: partial(write_table, df, releases[name].path) for name, df in tables.items()})
+    for release in releases.values():
+        release.publish()
+
+
 def write_findings(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each report as JSON lines into ``folder/<name>``."""
 
@@ -86,21 +132,15 @@ def write_delimited(df: DataFrame, path: str, row_cap: int = 0) -> DataFrame:
     return verify_count(read_csv_output(df.sparkSession, path, df.schema), count, path)
 
 
-def write_parts(
-    df: DataFrame, path: str, part: str, line: str, columns: Sequence[str], row_cap: int
-) -> DataFrame:
-    """Write one folder of CSV per value of ``part``; ``line`` numbers the rows of each part from 1.
+def write_parts(df: DataFrame, path: str, part: Sequence[str], order: Sequence[str], row_cap: int) -> DataFrame:
+    """Write one folder of CSV per value of the ``part`` columns, each file in ``order`` and within ``row_cap``.
 
-    A part within ``row_cap`` is a single file. A larger one becomes several files in order, written
-    by different tasks.
+    Nothing is shuffled. A part that lies in one partition and fits the cap is a single file; one that is spread
+    over consecutive ranges becomes several files in order.
     """
-    rows = (
-        df.repartitionByRange(part, F.floor((F.col(line) - 1) / row_cap))
-        .sortWithinPartitions(part, line)
-        .select(part, *columns)
-    )
-    count = _save_counted(rows, path, [part], format="csv", maxRecordsPerFile=row_cap, **CSV_OPTIONS)
-    return verify_count(read_csv_output(df.sparkSession, path, rows.drop(part).schema), count, path)
+    rows = df.sortWithinPartitions(*part, *order)
+    count = _save_counted(rows, path, part, format="csv", maxRecordsPerFile=row_cap, **CSV_OPTIONS)
+    return verify_count(read_csv_output(df.sparkSession, path, rows.drop(*part).schema), count, path)
 
 
 def append_log(df: DataFrame, path: str) -> None:
@@ -108,30 +148,43 @@ def append_log(df: DataFrame, path: str) -> None:
     df.write.parquet(path, mode="append", compression=COMPRESSION)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table, or an empty one before its first write."""
-    if storage.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+def read_if_present(
+    spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str] | None = None
+) -> DataFrame:
+    """A stored table, or an empty one before its first write.
+
+    With ``partitions``, such as ``month=2024-01``, only those folders are listed and read.
+    """
+    wanted = [path] if partitions is None else [f"{path}/{partition}" for partition in partitions]
+    if present := [folder for folder in wanted if storage.exists(spark, folder)]:
+        return spark.read.schema(schema).option("basePath", path).parquet(*present)
     return spark.createDataFrame([], schema).limit(0)
 
 
 def replace_partitions(rows: DataFrame, path: str, partitions: DataFrame) -> None:
-    """Replace the partitions listed in the one-column ``partitions`` by ``rows``, and leave the others.
+    """Replace the partitions listed in ``partitions`` by ``rows``, and leave the others.
 
     Spark only replaces a partition that receives a row, so one that has become empty is given a
     placeholder, which :func:`read_partitions` hides. The rows are not shuffled here; rebalance them
     first if those of one partition are scattered over many tasks.
     """
-    (column,) = partitions.columns
+    columns = partitions.columns
     storage.claim(rows.sparkSession, path)
-    storage.write_marker(rows.sparkSession, f"{path}/{REPLACEABLE_MARKER}", column)
-    emptied = partitions.distinct().join(rows.select(column).distinct(), column, "left_anti")
+    storage.write_marker(rows.sparkSession, f"{path}/{REPLACEABLE_MARKER}", " ".join(columns))
+    emptied = partitions.distinct().join(rows.select(*columns).distinct(), columns, "left_anti")
     placeholders = emptied.withColumn(VACANT, F.lit(True))
     content = rows.withColumn(VACANT, F.lit(False)).unionByName(placeholders, allowMissingColumns=True)
-    save(content, path, [column], partitionOverwriteMode="dynamic")
+    save(content, path, columns, partitionOverwriteMode="dynamic")
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of a table kept by :func:`replace_partitions`."""
-    stored = read_if_present(spark, path, StructType([*schema, StructField(VACANT, BooleanType())]))
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, partitions: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of a table kept by :func:`replace_partitions`, or of some of its ``partitions``."""
+    stored = read_if_present(spark, path, StructType([*schema, StructField(VACANT, BooleanType())]), partitions)
     return stored.where(~F.col(VACANT)).select(*schema.names)
+
+
+def unit_of(file: ColumnOrName) -> Column:
+    """The partition of a source file. Its path can be too long for a folder name, or differ only in case."""
+    return F.sha2(file, 224).alias("unit")

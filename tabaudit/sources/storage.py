@@ -3,6 +3,7 @@
 import os
 import posixpath
 import uuid
+from collections.abc import Iterator
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,23 @@ def has_marker(spark: SparkSession, path: str, marker: str) -> bool:
     return file_system.isDirectory(location) and exists(spark, f"{path}/{marker}")
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def unlisted_files(spark: SparkSession, root: str) -> Iterator[tuple[str, int, int]]:
+    """Path, modification time and length of the files that Spark's readers pass over without a word.
+
+    Those are the empty ones, and those under a name that starts with ``_`` or ``.``.
+    """
+    file_system, location = _locate(spark, root)
+    folders = [(location, False)]
+    while folders:
+        folder, in_hidden = folders.pop()
+        for status in file_system.listStatus(folder):
+            path = status.getPath()
+            name = path.getName()
+            hidden = in_hidden or name.startswith(".") or (name.startswith("_") and "=" not in name)
+            if status.isDirectory():
+                folders.append((path, hidden))
+            elif hidden or not status.getLen():
+                yield path.toString(), status.getModificationTime(), status.getLen()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

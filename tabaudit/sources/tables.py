@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabaudit.sources import storage
-from tabaudit.sources.sinks import REPLACEABLE_MARKER, read_partitions
+from tabaudit.sources.sinks import REPLACEABLE_MARKER, current_version, read_partitions
 
 DETAIL_TEXT = (
     "period",
@@ -84,14 +84,11 @@ SCHEMAS = {
     ),
 }
 
-# A table below the usual size of a Parquet row group may be read by a single task.
-SINGLE_TASK_BYTES = 128 << 20
-
 
 def read_table(spark: SparkSession, *paths: str, schema: str | None = None) -> DataFrame:
-    """One or many Parquet files, folders or glob patterns as one table."""
+    """One or many Parquet files, folders or glob patterns as one table; of a checked output, its current version."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*paths)
+    return reader.parquet(*(current_version(spark, path) for path in paths))
 
 
 @dataclass(frozen=True)
@@ -117,15 +114,6 @@ class Tables:
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return files.load([self.path(name) for name in names]).drop("content")
 
-    def read_spread(self, name: str) -> DataFrame:
-        """A whole table for heavy per-row work: a small one is spread over the cores, a large one left."""
-        table = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(table.inputFiles()) >= cores:
-            return table
-        is_small = storage.size_bytes(self.spark, self.path(name)) < SINGLE_TASK_BYTES
-        return table.repartition(cores) if is_small else table
-
     def sheets(self, dataset: str) -> DataFrame:
         """The raw sheet rows of one data set."""
         return self.read("sheet_rows").where(F.col("dataset") == dataset).drop("dataset")

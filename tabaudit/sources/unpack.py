@@ -17,6 +17,7 @@ from tabaudit.workspace import materialize, materialize_measured, task_count
 
 ARRIVAL = ["file_id", "file_path"]
 BATCH_ROWS = 8192
+HIDDEN = "HiddenName: Spark cannot open a file or folder whose name starts with _ or a dot; rename it"
 
 
 class FileFormat(NamedTuple):
@@ -43,6 +44,9 @@ def unpack_files(arrivals: DataFrame, file_format: FileFormat, **arguments: Colu
         for batch in files:
             for file in batch.to_pylist():
                 arrival = [file.pop(column) for column in ARRIVAL]
+                if file["content"] is None:
+                    yield *arrival, *no_values, HIDDEN
+                    continue
                 try:
                     yield from ((*arrival, *row, None) for row in read(**file))
                 except failures as failure:

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabaudit.functions.numbers import or_zero
 from tabaudit.sources import xlsx
 from tabaudit.sources.unpack import FileFormat, unpack_files
+from tabaudit.workspace import task_count
 
 ROW_COLUMNS = "sheet_no int, sheet string, row_no bigint, cells array<string>, kinds array<string>"
 XLSX = FileFormat(xlsx.read_rows, ROW_COLUMNS, xlsx.FAILURES)
 
-# A workbook is read by one task per this many bytes. Every task has to inflate all of it, hence the limit.
+# While tasks would otherwise idle, a workbook is read by one per this many bytes. Each of them gets a copy of the
+# file and has to inflate all of it, hence the limit.
 SHARE_BYTES = 1 << 20
 MAX_SHARES = 8
 
@@ -20,8 +23,9 @@ def read_workbooks(arrivals: DataFrame, sheets: int | None = None, rows: int | N
     A file that is not a readable workbook gives one row with the reason in ``error``. For a look at the
     headers alone, reading can stop after the first ``sheets`` of a file and the first ``rows`` of a sheet.
     """
-    needed = F.ceil((F.octet_length("content") + 1) / SHARE_BYTES)
-    shares = arrivals.withColumn("shares", F.least(needed, F.lit(MAX_SHARES if rows is None else 1)))
+    spare = task_count(arrivals.sparkSession) // max(arrivals.count(), 1) if rows is None else 1
+    needed = F.ceil((or_zero(F.octet_length("content")) + 1) / SHARE_BYTES)
+    shares = arrivals.withColumn("shares", F.least(needed, F.lit(min(max(spare, 1), MAX_SHARES))))
     return unpack_files(
         shares.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))),
         XLSX,

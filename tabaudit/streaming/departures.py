@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from tabaudit.functions.columns import named
 from tabaudit.operators.joins import union_sources
 from tabaudit.plans.catalog import query
-from tabaudit.plans.tickets.model import FILE, PERSONAL_DATA, PLACEHOLDER_KEY, with_match_keys
+from tabaudit.plans.tickets.model import DEPARTURE, FILE, PERSONAL_DATA, PLACEHOLDER_KEY, with_match_keys
 from tabaudit.sources.tables import Tables
 from tabaudit.streaming.runner import catch_up, first_sightings
-from tabaudit.streaming.sinks import ChangeLog
+from tabaudit.streaming.sinks import KeyedTable
 from tabaudit.workspace import run_folder
 
-DEPARTURE = ["ticket_key", "flight", "flight_day"]
-
 
 def watch_departures(records: DataFrame, out_dir: str) -> DataFrame:
     """Log each departure whose ticket, flight and day has several rows; return all findings so far.
@@ -34,8 +32,8 @@ def watch_departures(records: DataFrame, out_dir: str) -> DataFrame:
         .agg(*counts)
         .where("row_count > 1")
     )
-    findings = ChangeLog(f"{out_dir}/{PERSONAL_DATA}/repeat_departures", DEPARTURE, repeats.schema)
-    catch_up(repeats, "update", findings.append, f"{out_dir}/{PERSONAL_DATA}")
+    findings = KeyedTable(f"{out_dir}/{PERSONAL_DATA}/repeat_departures", DEPARTURE, repeats.schema)
+    catch_up(repeats, "update", findings.upsert, f"{out_dir}/{PERSONAL_DATA}")
     return findings.read(records.sparkSession)
 
 

@@ -11,7 +11,7 @@ from tabaudit.plans.retail.model import MEASURES, NAMING
 from tabaudit.sources.sinks import read_if_present, write_table
 from tabaudit.sources.tables import DETAIL_AMOUNTS, DETAIL_TEXT, Tables
 from tabaudit.streaming.runner import catch_up, first_sightings
-from tabaudit.streaming.sinks import BUCKETS, KeyedTable
+from tabaudit.streaming.sinks import KeyedTable
 from tabaudit.workspace import run_folder
 
 
@@ -31,14 +31,14 @@ def maintain_totals(lines: DataFrame, out_dir: str) -> DataFrame:
     return read_if_present(lines.sparkSession, path, months.schema)
 
 
-def maintain_names(lines: DataFrame, out_dir: str, buckets: int = BUCKETS) -> DataFrame:
-    """Update ``product_names.parquet`` from a stream of sales lines. State is one small row per code."""
+def maintain_names(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Update the ``product_names`` table from a stream of sales lines. State is one small row per code."""
     names = (
         lines.where("item_code IS NOT NULL")
         .groupBy("item_code")
         .agg(*chosen_name(NAMING.candidates, NAMING.period), count_rows().alias("row_count"))
     )
-    table = KeyedTable(f"{out_dir}/product_names.parquet", ["item_code"], names.schema, buckets)
+    table = KeyedTable(f"{out_dir}/product_names", ["item_code"], names.schema)
     catch_up(names, "update", table.upsert, out_dir)
     return table.read(lines.sparkSession)
 

@@ -1,82 +1,60 @@
-"""Keyed Parquet outputs for streams. Writing the same batch twice leaves the same result."""
+"""A keyed Parquet output for streams. Writing the same batch twice leaves the same result."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tabaudit.operators.joins import join_on
 from tabaudit.sources import storage
 from tabaudit.sources.sinks import read_if_present, save
-from tabaudit.workspace import materialize_measured
 
-BUCKETS = 16
+COMPACT_AFTER = 32
+BATCHES_MARKER = "_BATCHES"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A plain table with one row per key, for dimensions. Only the hash buckets that change are rewritten."""
+    """One row per key, kept as a folder of changed rows per batch, so that writing costs only what has changed.
+
+    After ``compact_after`` batches, one folder gets all current rows, and those before it are no longer read. A
+    marker names the first and last batch that count; a batch that is half written is not among them.
+    """
 
     path: str
     keys: Sequence[str]
     schema: StructType
-    buckets: int = BUCKETS
+    compact_after: int = COMPACT_AFTER
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current rows."""
-        return self._read(spark, self.path).drop("bucket")
+        """The latest row of each key."""
+        return self._latest(self._log(spark, self._batches(spark)))
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace the changed keys.
-
-        The merged buckets are staged first. If publishing them is interrupted, the retry publishes the
-        same staged rows and does not have to trust the half-replaced table.
-        """
-        spark, staging = changes.sparkSession, f"{self.path}.staged"
+        """Insert or replace the changed keys."""
+        spark = changes.sparkSession
         storage.claim(spark, self.path)
-        self._fix_buckets(spark)
-        # A retried batch is consumed too, since that is what commits the stream's state.
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        changes, touched = materialize_measured(changes.withColumn("bucket", bucket), F.collect_set("bucket"))
-        if storage.read_marker(spark, f"{staging}/_BATCH") != str(batch_id):
-            save(self._merged(changes, list(touched)), staging)
-            storage.write_marker(spark, f"{staging}/_BATCH", str(batch_id))
-        staged = self._read(spark, staging).hint("rebalance", "bucket")
-        save(staged, self.path, ["bucket"], partitionOverwriteMode="dynamic")
-
-    def _fix_buckets(self, spark: SparkSession) -> None:
-        """Another number of buckets would put a key's new row beside its old one."""
-        marker = f"{self.path}/_BUCKETS"
-        created_with = storage.read_marker(spark, marker)
-        if not created_with:
-            storage.write_marker(spark, marker, str(self.buckets))
-        elif int(created_with) != self.buckets:
-            raise ValueError(f"{self.path} was created with {created_with} buckets, not {self.buckets}")
-
-    def _merged(self, changes: DataFrame, buckets: list[int]) -> DataFrame:
-        stored = self._read(changes.sparkSession, self.path).where(F.col("bucket").isin(buckets))
-        return join_on(stored, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
-
-    def _read(self, spark: SparkSession, path: str) -> DataFrame:
-        return read_if_present(spark, path, StructType([*self.schema, StructField("bucket", IntegerType())]))
-
-
-@dataclass(frozen=True)
-class ChangeLog:
-    """One folder of changed rows per batch, for findings: writing costs only as much as has changed."""
+        batches = self._batches(spark)
+        if batch_id in batches:
+            # A repeated batch still has to be consumed, since that is what commits the stream's state.
+            changes.write.format("noop").mode("append").save()
+            return
+        first = batches.start
+        if len(batches) >= self.compact_after:
+            first = batch_id
+            changes = self._latest(self._log(spark, batches).unionByName(changes.withColumn("batch_id", F.lit(first))))
+        save(changes, f"{self.path}/batch_id={batch_id}")
+        storage.write_marker(spark, f"{self.path}/{BATCHES_MARKER}", f"{first} {batch_id}")
 
-    path: str
-    keys: Sequence[str]
-    schema: StructType
+    def _batches(self, spark: SparkSession) -> range:
+        first, last = map(int, (storage.read_marker(spark, f"{self.path}/{BATCHES_MARKER}") or "0 -1").split())
+        return range(first, last + 1)
 
-    def append(self, changes: DataFrame, batch_id: int) -> None:
-        """Record the rows that a batch added or changed."""
-        save(changes, f"{self.path}/batch_id={batch_id}")
+    def _log(self, spark: SparkSession, batches: range) -> DataFrame:
+        schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        return read_if_present(spark, self.path, schema, [f"batch_id={batch_id}" for batch_id in batches])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The latest row of each key."""
-        log = read_if_present(spark, self.path, StructType([*self.schema, StructField("batch_id", LongType())]))
+    def _latest(self, log: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch_id").alias(name) for name in self.schema.names if name not in self.keys]
         return log.groupBy(*self.keys).agg(*values)

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tabaudit.session import get_session
+from tabaudit.workspace import CHECKPOINT_SETTING
 from tests.odd_tables import write_odd_tables
 
 SETTINGS = {
@@ -19,20 +20,26 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = get_session("local[*]", SETTINGS)
+def spark(tmp_path_factory):
+    session = get_session("local[*]", SETTINGS | {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+def _sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

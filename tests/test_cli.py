@@ -6,6 +6,7 @@ import pytest
 
 from tabaudit.cli import main
 from tabaudit.plans.catalog import all_queries
+from tabaudit.sources.tables import load
 from tabaudit.workspace import RUNS_SETTING
 from tests.support import bag, report, sales_workbook, sheet_xml, workbook, write_input
 
@@ -41,7 +42,7 @@ def test_a_folder_of_sales_workbooks_becomes_a_wide_table(spark, run, tmp_path,
     assert run("ingest-detail", "--inbox", inbox, "--pattern", "2024-*.xlsx", "--out", out) == 0
     assert run("consolidate", "--data", out, "--channel-map", lookup, "--out", out) == 0
     assert run("export-wide", "--data", out, "--months", "2023-12", "2024-01", "--out", out) == 0
-    wide = spark.read.parquet(f"{out}/wide_monthly.parquet")
+    wide = load(spark, out, "wide_monthly")
     assert bag(wide, "channel", "net_2023_12", "net_2024_01") == {("堂食", None, 18.0): 1}
 
 
@@ -51,15 +52,27 @@ def test_a_folder_of_ticket_workbooks_can_be_audited(spark, run, tmp_path):
     (inbox / "own" / "a.xlsx").write_bytes(workbook({"tab": sheet_xml([["Tkt No", "flight_no"], ["12", "XX1"]])}))
     write_input(data / "header_dictionary.parquet", "header_dictionary", [("d", "TKT NO", "tkt_num")])
 
-    assert run("unpack", "--inbox", inbox, "--dataset", "tickets", "--head", 1, "--out", data) == 0
-    assert bag(spark.read.parquet(f"{data}/sheet_rows.parquet"), "row_no") == {(1,): 1}
     assert run("unpack", "--inbox", inbox, "--dataset", "tickets", "--out", data) == 0
+    assert run("preview", "--inbox", inbox, "--head", 1, "--out", data) == 0
+    assert bag(load(spark, data, "sheet_previews"), "row_no", "truncated") == {(1, True): 1}
+    assert bag(load(spark, data, "sheet_rows"), "row_no") == {(1,): 1, (2,): 1}
     assert run("ingest-tickets", "--data", data, "--out", data) == 0
     assert run("audit-tickets", "--data", data, "--audits", "intake", "--select", "OWN", "--out", data) == 0
     (file,) = report(f"{data}/reports/intake/files")
     assert (file["folder"], file["off_width_rows"]) == ("own", 1) and file["missing_required"].startswith("flight_date")
     assert run("audit-tickets", "--data", data, "--select", "nothing", "--out", data) == 1
 
+    (inbox / "own" / "x_Duplicate_Details.csv").write_text("TKT_NUM,Flight No,Proposed Adjustment\n012,XX1,Adjust\n")
+    claims = sheet_xml([["Source_File", "Total_Ticket_Number_Count"], ["a.xlsx", 1]])
+    (inbox / "own" / "x_Duplicate_Analysis.xlsx").write_bytes(workbook({"Summary Pivot": claims}))
+    assert run("ingest-detector", "--inbox", inbox, "--out", data) == 0
+    assert run("audit-tickets", "--data", data, "--audits", "row_counts", "--out", data) == 0
+    assert [file["status"] for file in report(f"{data}/reports/row_counts/files")] == ["match"]
+    assert run("screen-tickets", "--data", data, "--out", data) == 0
+    assert run("verify-adjustments", "--data", data, "--also", data / "new_exports", "--out", data) == 0
+    assert [row["evidence"] for row in report(f"{data}/evidence")] == ["repeated"]
+    assert run("outlier-context", "--data", data, "--columns", "cabin", "TKT_NUM", "--out", data) == 1
+
 
 def test_the_delivery_check_fails_on_a_mismatch_but_only_warns_of_odd_rows(run, tmp_path, out):
     header = ["门店编码", "销售渠道", "产品分类", "商品编码", "商品名称", *["2024-01"] * 3]
@@ -78,6 +91,27 @@ def test_the_delivery_check_fails_on_a_mismatch_but_only_warns_of_odd_rows(run,
     assert {row["measure"] for row in report(f"{out}/mismatches")} == {"net"}
 
 
+def test_a_folder_of_delivered_workbooks_is_checked_and_its_stray_values_are_named(run, tmp_path, out):
+    header = ["门店编码", "销售渠道", "产品分类", "商品编码", "商品名称", *["2024-01"] * 3]
+    source = [(3, header), (4, ["01", "堂食", "01热饮", "001", "拿铁", "1", "5,000", "4"])]
+    write_input(tmp_path / "sheet_rows.parquet", "sheet_rows", [("wide", "w.xlsx", 1, "tab", *row) for row in source])
+    write_input(tmp_path / "category_scopes.parquet", "category_scopes", [("01热饮", "beverages")])
+    sent = tmp_path / "sent"
+    sent.mkdir()
+    (sent / "cut.xlsx").write_bytes(b"PK")
+    sheets = {"a": sheet_xml([["banner"]] * 5 + [["2024-01", "01", "01热饮", " 拿铁", 1, "5,000", 4], [None]])}
+    check = ("check-delivery", "--data", tmp_path, "--inbox", sent, "--totals-only", "--lines", "--out", out)
+
+    (sent / "w.xlsx").write_bytes(workbook(sheets))
+    assert run(*check) == 0
+    assert [file["file_path"] for file in report(f"{out}/reports/delivered/unreadable_files")] == ["cut.xlsx"]
+    sheets["b"] = sheet_xml([["banner"]] * 5 + [["2024-01", "01", "03点心", "蛋糕", 0, 0, 0]])
+    (sent / "w.xlsx").write_bytes(workbook(sheets))
+    assert run(*check) == 1
+    assert [(row["finding"], row["finding_value"]) for row in report(f"{out}/findings")] == [("stray_category", "03点心")]
+    assert [(row["item_name"], row["fault"]) for row in report(f"{out}/line_differences")] == [("蛋糕", "extra")]
+
+
 def test_name_history_can_be_narrowed_to_codes(run, odd_tables, out):
     assert run("name-history", "--data", odd_tables, "--codes", "001", "a", "--out", out) == 0
     assert {row["item_code"] for row in report(f"{out}/name_history")} == {"001", "a"}

@@ -10,7 +10,7 @@ from tabaudit.plans.retail.consolidation import consolidate, read_channel_mappin
 from tabaudit.plans.retail.model import NAMING
 from tabaudit.plans.tickets.intake import column_profile, header_renames
 from tabaudit.plans.tickets.model import TicketData
-from tabaudit.sources.tables import load
+from tabaudit.sources.tables import Tables, load
 
 
 @pytest.fixture
@@ -62,3 +62,35 @@ def test_scans_are_pruned_and_filtered(named_plan):
 
 def test_the_header_audit_reads_no_data_rows(spark, small_tables):
     assert not [file for file in header_renames(TicketData.load(spark, small_tables)).inputFiles() if "records" in file]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most"),
+    [
+        ("consolidate_monthly", "pos_detail", 2),
+        ("consolidate_deduplicated", "pos_detail", 2),
+        ("star_schema_export", "pos_detail", 2),
+        ("detail_to_sku_delivery", "pos_detail", 2),
+        ("key_analysis_report", "pos_detail", 1),
+        ("delivery_gate", "delivered_rows", 3),
+        ("ticket_detection_holes", "ticket_records", 1),
+        ("ticket_leading_zero_audit", "ticket_records", 1),
+        ("ticket_audit_suite", "ticket_records", 2),
+    ],
+)
+def test_a_whole_job_with_its_reports_reads_its_big_table_few_times(spark, odd_tables, monkeypatch, name, table, most):
+    read, rows_read = Tables.read, spark.sparkContext.accumulator(0)
+    size = load(spark, odd_tables, table).count()
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_read(tables, wanted):
+        df = read(tables, wanted)
+        return df.mapInArrow(counting, df.schema) if wanted == table else df
+
+    monkeypatch.setattr(Tables, "read", counted_read)
+    all_queries()[name](spark, odd_tables).collect()
+    assert size <= rows_read.value <= most * size

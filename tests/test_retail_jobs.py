@@ -1,5 +1,6 @@
 """What the retail jobs write, refuse and recover from. All sales here are made up."""
 
+import os
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -8,9 +9,21 @@ import pytest
 
 from tabaudit.errors import CheckFailed
 from tabaudit.operators.mapping import load_mapping
-from tabaudit.plans.retail import categories, chain, consolidation, delivery, incremental, ingest, star, wide_tables
+from tabaudit.plans.retail import (
+    categories,
+    chain,
+    consolidation,
+    delivery,
+    file_deliveries,
+    incremental,
+    ingest,
+    star,
+    wide_tables,
+)
 from tabaudit.plans.retail.name_audits import review_names
-from tabaudit.sources.tables import load
+from tabaudit.sources.inbox import read_folder
+from tabaudit.sources.sinks import current_version
+from tabaudit.sources.tables import Tables, load
 from tests.support import bag, csv_files, data_files, frame, report, sales_workbook, sheet_xml, workbook, write_input
 
 WIDE_SCHEMA = ", ".join(
@@ -91,6 +104,24 @@ def test_a_resent_or_broken_workbook_affects_only_itself(spark, out, monkeypatch
     assert data_files(f"{out}/{ingest.TABLE}") == after
 
 
+def test_hidden_and_emptied_files_are_reported_for_as_long_as_they_are_so(spark, tmp_path, out):
+    content = sales_workbook(["2024-01", "01", "柜台", "01热饮", "001", "拿铁", 1, 1, 1])
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def arrive(second, **files):
+        for name, data in files.items():
+            (inbox / f"{name}.xlsx").write_bytes(data)
+            os.utime(inbox / f"{name}.xlsx", (second, second))
+        lines = ingest.ingest_workbooks(read_folder(spark, str(inbox)), out)
+        problems = {row["file_path"]: row["error"].split(":")[0] for row in report(f"{out}/reports/unreadable_files")}
+        return sorted(row.source_file for row in lines.collect()), problems
+
+    assert arrive(1, a=content, _b=content) == (["a.xlsx"], {"_b.xlsx": "HiddenName"})
+    assert arrive(2, a=b"", c=content) == (["c.xlsx"], {"_b.xlsx": "HiddenName", "a.xlsx": "BadZipFile"})
+    assert arrive(3, a=content) == (["a.xlsx", "c.xlsx"], {"_b.xlsx": "HiddenName"})
+
+
 def test_consolidation_reports_and_a_rerun_replaces_the_output(spark, out, mapping):
     lines = [
         sale(),
@@ -110,9 +141,20 @@ def test_consolidation_reports_and_a_rerun_replaces_the_output(spark, out, mappi
     assert {"measure": "detail_rows", "before": 4, "after": 3} in report(f"{out}/reports/deduplication")
 
 
-def test_consolidation_fails_when_a_lookup_multiplies_rows(spark, out, mapping):
-    with pytest.raises(CheckFailed, match="lost or gained"):
-        consolidation.run_consolidation(frame(spark, "pos_detail", [sale()]), out, mapping.union(mapping), ["channel"])
+def test_a_lookup_that_multiplies_rows_fails_the_run_and_leaves_the_last_good_tables(spark, out, mapping):
+    detail = frame(spark, "pos_detail", [sale()])
+    for job, table in ((consolidation.run_consolidation, consolidation.TABLE), (star.export_star_schema, star.FACT)):
+        job(detail, out, mapping)
+        with pytest.raises(CheckFailed, match="lost or gained"):
+            job(detail, out, mapping.union(mapping))
+        assert bag(load(spark, out, table), "net") == {(8.0,): 1}
+
+
+def test_the_wide_table_has_every_month_of_the_data(spark, out):
+    aggregate = frame(spark, "pos_detail", [sale(period=period) for period in ("2019-12", "2031-01", None)])
+    wide = wide_tables.export_wide_table(aggregate, out)
+    assert [column for column in wide.columns if column.startswith("net")] == ["net_2019_12", "net_2031_01"]
+    assert bag(load(spark, out, "quarantine"), "period") == {(None,): 1}
 
 
 def test_the_star_has_one_dimension_row_per_key_unless_strictness_stops_it(spark, out, mapping):
@@ -136,6 +178,58 @@ def test_the_review_list_is_by_net_and_shows_all_evidence(spark):
     assert bag(reports["statuses"]) == Counter([("normal", 1, 8.0), ("fallback_used", 1, 8.0), ("no_name", 1, 9.0)])
 
 
+def test_every_name_of_a_doubtful_code_is_reported_however_many(spark):
+    lines = [sale(item_name=str(number), system_name=f"name {number}") for number in range(9)]
+    reports = review_names(frame(spark, "pos_detail", [*lines, sale(item_code="002")]))
+    assert bag(reports["review_list"], "junk_count", "system_count") == {(9, 9): 1}
+    assert bag(reports["all_names"], "item_code", "kind") == {("001", "junk"): 9, ("001", "system"): 9}
+
+
+def wide_sheets(spark, **files):
+    """Each file's labels and lines, the header being in row 1."""
+    keys = ["门店编码", "销售渠道", "产品分类", "商品编码", "商品名称"]
+    sheets = {name: [keys + labels * 3, *lines] for name, (labels, *lines) in files.items()}
+    rows = [("wide", name, 1, "tab", *row) for name, sheet in sheets.items() for row in enumerate(sheet, 1)]
+    return frame(spark, "sheet_rows", rows)
+
+
+def test_odd_labels_are_kept_apart_and_stop_no_delivery(spark, scopes, out):
+    line = ["01", "堂食", "12周边", "001", "杯子", "1", "2", "3"]
+    sheets = wide_sheets(spark, sound=(["2024-01"], line), odd=(["2024/02"], line), odder=(["2025/07"], line))
+    wide_tables.ingest_wide_sheets(sheets, out)
+    expected = [("sound", "2024-01", 3.0), ("odd", "2024/02", 3.0), ("odder", "2025/07", 3.0)]
+    assert bag(wide_tables.read_wide_cells(Tables(spark, out)), "source_file", "period", "net") == Counter(expected)
+    built = delivery.build_delivery(load(spark, out, "wide_monthly"), scopes, delivery.DeliverySpec("merchandise"), out)
+    assert (built.failed_checks, bag(built.rows, "period", "net")) == ([], {("2024-01", 3.0): 1})
+
+
+def test_each_file_is_delivered_on_its_own_and_a_wrong_delivery_is_not_published(spark, scopes, out, monkeypatch):
+    months, amounts = ["2024-01", "2024-02"], ["1", "1", "¥2", "2", "0.125", "3"]
+    dine_in, takeaway, stray = (["01", channel, "01热饮", "001", "拿铁", *amounts] for channel in ("堂食", "外卖", None))
+    goods = ["01", "团购", "12周边", "002", "杯子", *amounts]
+    files = {"sound": (months, dine_in, takeaway), "stray": (months, dine_in, takeaway, stray, goods)}
+    sheets = wide_sheets(spark, **files, twice=(months[:1] * 2, goods), spoilt=(months, goods))
+
+    def spoiling(*args, **kwargs):
+        return delivery.roll_up(*args, **kwargs).where("source_file != 'spoilt' OR period = '2024-01'")
+
+    monkeypatch.setattr(file_deliveries, "roll_up", spoiling)
+    outcomes = file_deliveries.deliver_each_file(sheets, scopes, out, row_cap=1)
+    attempted = outcomes.where("status != 'empty'")
+    assert bag(attempted, "source_file", "scope_name", "status", "line_count", "net") == Counter(
+        [
+            ("sound", "beverages", "delivered", 2, 6.25),
+            ("stray", "beverages", "bad_channels", None, None),
+            ("stray", "merchandise", "delivered", 2, 3.13),
+            ("spoilt", "merchandise", "failed_check", None, None),
+            *[("twice", scope, "bad_layout", None, None) for scope in ("beverages", "merchandise")],
+        ]
+    )
+    published = Path(current_version(spark, f"{out}/deliveries"))
+    folders = Counter((str(file.parents[1].relative_to(published)),) for file in csv_files(published))
+    assert folders == {folder: 2 for folder in bag(outcomes.where("status = 'delivered'"), "folder")}
+
+
 def test_wide_files_with_different_months_share_one_table_and_bad_ones_are_refused(spark, out):
     keys = ["门店编码", "销售渠道", "产品分类", "商品编码", "商品名称"]
     headers = {
@@ -200,6 +294,16 @@ def test_a_failed_check_stops_the_delivery(wide, scopes, out, change, failed):
     assert not csv_files(out)
 
 
+def test_a_failed_rerun_withdraws_the_earlier_delivery_but_keeps_its_files(spark, wide, scopes, out):
+    delivery.build_delivery(wide, scopes, BEVERAGES, out)
+    assert delivery.read_delivery(spark, BEVERAGES, out).count() == 5
+    earlier = csv_files(out)
+    assert delivery.build_delivery(wide.replace("外卖", "团购"), scopes, BEVERAGES, out).failed_checks
+    with pytest.raises(CheckFailed, match="no current version"):
+        delivery.read_delivery(spark, BEVERAGES, out)
+    assert csv_files(out) == earlier
+
+
 def test_a_dry_run_checks_but_writes_no_delivery(wide, scopes, out):
     built = delivery.build_delivery(wide, scopes, BEVERAGES, out, dry_run=True)
     assert (built.failed_checks, built.rows.count(), csv_files(out)) == ([], 5, {})
@@ -218,6 +322,9 @@ def test_loads_insert_update_and_delete_and_survive_being_stopped(spark, out, mo
     first = [sale(), sale(period="2024-02"), sale(source_file="b"), sale(source_file="gone", period=None)]
     aggregate.apply_load(frame(spark, "pos_detail", [*first, sale(source_file="c", period="2023-05")]))
     untouched = data_files(f"{out}/aggregate/month=2023-05")
+    # Deliberate damage: a later load that opened this other month would fail.
+    (contribution,) = data_files(f"{out}/contributions/month=2023-05")
+    contribution.write_bytes(b"unreadable")
 
     resent = frame(spark, "pos_detail", [sale(qty=5.0), sale(period="2024-03")])
     emptied = frame(spark, "source_file string", [("gone",)])
@@ -235,12 +342,12 @@ def test_the_chain_resumes_after_a_stop_and_accounts_for_every_sale(spark, mappi
     lines = [
         ["2024-01", "01", "柜台", "01热饮", "001", "拿铁", 1, 1, 1],
         ["2024-02", None, "平台", "01热饮", "001", "0", 1, 2, 2],
-        ["2024-01", "01", "团购", "01热饮", "001", "拿铁", 1, 4, 4],
+        ["2019-01", "01", "平台", "01热饮", "001", "拿铁", 1, 4, 4],
         ["2024-01", "01", "团购", "12周边", "002", '杯 "大",\n号', 1, 8, 8],
         ["soon", "01", "柜台", "01热饮", "001", "拿铁", 1, 16, 16],
     ]
     arrivals = frame(spark, "inbox_files", [(1, "a.xlsx", sales_workbook(*lines))])
-    job = chain.RetailChain(arrivals, mapping, scopes, out, periods=["2024-01", "2024-02"], row_cap=1)
+    job = chain.RetailChain(arrivals, mapping, scopes, out, row_cap=1)
     stop_at(monkeypatch, wide_tables, "export_wide_table")
     with pytest.raises(InterruptedError):
         job.run()
@@ -249,10 +356,9 @@ def test_the_chain_resumes_after_a_stop_and_accounts_for_every_sale(spark, mappi
             ("ingest", "skipped", "sales_lines", 31.0),
             ("consolidate", "skipped", "monthly_sales", 31.0),
             ("star_schema", "skipped", "fact_sales", 31.0),
-            ("wide_table", "ran", "wide_monthly", 11.0),
-            ("wide_table", "ran", "held_back", 4.0),
+            ("wide_table", "ran", "wide_monthly", 15.0),
             ("wide_table", "ran", "quarantine", 16.0),
-            ("deliver_beverages", "ran", "csv", 3.0),
+            ("deliver_beverages", "ran", "csv", 7.0),
             ("deliver_merchandise", "ran", "csv", 8.0),
             ("check_beverages", "ran", None, None),
             ("check_merchandise", "ran", None, None),
@@ -260,11 +366,12 @@ def test_the_chain_resumes_after_a_stop_and_accounts_for_every_sale(spark, mappi
     )
 
 
-def test_with_strict_channels_an_unmapped_one_stops_only_its_own_delivery(spark, mapping, scopes, out):
+def test_an_unmapped_channel_stays_in_the_wide_table_and_stops_only_its_own_delivery(spark, mapping, scopes, out):
     sold = [("柜台", "01热饮"), ("平台", "01热饮"), ("团购", "01热饮"), ("团购", "12周边")]
     content = sales_workbook(*[["2024-01", "01", *pair, "001", "拿铁", 1, 1, 1] for pair in sold])
     arrivals = frame(spark, "inbox_files", [(1, "a.xlsx", content)])
-    summary = chain.RetailChain(arrivals, mapping, scopes, out, periods=["2024-01"], hold_back_strays=False).run()
+    summary = chain.RetailChain(arrivals, mapping, scopes, out).run()
+    assert bag(summary.where("output = 'wide_monthly'"), "net") == {(4.0,): 1}
     unfinished = dict(summary.where("status != 'ran'").select("stage", "status").collect())
     assert unfinished == {"deliver_beverages": "failed", "check_beverages": "not_run"}
     assert csv_files(f"{out}/deliver_merchandise") and not csv_files(f"{out}/deliver_beverages")

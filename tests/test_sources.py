@@ -137,10 +137,17 @@ def test_lookup_files_load_from_their_last_arrival(spark, tmp_path):
     inbox = [(1, "lookups/a.csv", b"from,to\nold,gone\n"), (2, "lookups/a.csv", current), (3, "b.csv", b"a,b\nc,d")]
     write_input(tmp_path / "inbox_files.parquet", "inbox_files", inbox)
     mappings = files.lookup_file_mappings(spark, str(tmp_path))
-    expected = [("柜台", "堂食", 2, False), (None, "堂食", 1, False), ("电话", None, 2, True)]
+    expected = [("柜台", "堂食", 2, False), (None, "堂食", 1, False), ("电话", None, 2, True), ("原", "新", 1, False)]
     assert bag(mappings, "orig", "mapped", "entries", "is_conflict") == Counter(expected)
 
 
+def test_a_lookup_keeps_its_first_row_unless_that_is_said_to_be_a_header(spark, tmp_path):
+    path = tmp_path / "lookup.csv"
+    path.write_text("a,b\nc,d\n")
+    assert bag(files.read_lookup_file(spark, str(path))) == {("a", "b"): 1, ("c", "d"): 1}
+    assert bag(files.read_lookup_file(spark, str(path), header=True)) == {("c", "d"): 1}
+
+
 def test_a_lookup_workbook_is_read_by_its_titles(spark, tmp_path):
     path = tmp_path / "lookup.xlsx"
     first, second = sheet_xml([["note", "to", " from"], ["-", "堂食", "柜台"]]), sheet_xml([["a"], ["b", "c", "d"]])
@@ -216,7 +223,7 @@ def test_values_that_shape_a_plan_are_never_cut_off(spark):
 
 
 def test_parts_stay_in_order_when_sorting_spills(spark, out):
-    rows = spark.range(1, 400_001).selectExpr("if(id > 0, 'only', NULL) AS part", "id AS line")
-    sinks.write_parts(rows, out, "part", "line", ["line"], row_cap=10**6)
+    rows = spark.range(400_000).selectExpr("if(id >= 0, 'only', NULL) AS part", "400000 - id AS line")
+    sinks.write_parts(rows.repartition("part"), out, ["part"], ["line"], row_cap=10**6)
     (written,) = csv_files(out).values()
     assert all(int(line) == number for number, (line,) in enumerate(written[1:], 1))

@@ -11,26 +11,26 @@ QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request):
     """The selected cases, run several at a time because each is too small to keep the cores busy."""
 
-    def run(name, folder):
-        return QUERIES[name](spark, folder).toArrow()
+    def start(pool, name, tables, session):
+        spark, folder = request.getfixturevalue(session), request.getfixturevalue(tables)
+        return pool.submit(lambda: QUERIES[name](spark, folder).toArrow())
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
+    yield {(case["name"], case["tables"], case["session"]): start(pool, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+@pytest.mark.parametrize(
+    ("tables", "session"), [("small_tables", "spark"), ("odd_tables", "spark"), ("odd_tables", "strained")]
+)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(request, results, name, tables):
+def test_query_matches_its_sql(request, results, name, tables, session):
     expected = run_sql(sql_of(QUERIES[name]), request.getfixturevalue(tables))
-    assert_same_table(results[name, tables].result(), expected)
+    assert_same_table(results[name, tables, session].result(), expected)
 
 
 def test_the_comparison_notices_a_difference(small_tables, odd_tables):

@@ -14,7 +14,7 @@ from tabaudit.streaming.departures_sql import STREAM_REPEAT_DEPARTURES_SQL
 from tabaudit.streaming.sales_sql import STREAM_DEDUPLICATED_TOTALS_SQL, STREAM_PRODUCT_NAMES_SQL
 from tabaudit.streaming.sinks import KeyedTable
 from tests.comparison import assert_same_table, run_sql
-from tests.support import data_files, frame
+from tests.support import bag, data_files, frame
 
 STREAMS = {
     "totals": (sales, sales.maintain_totals, "pos_detail", STREAM_DEDUPLICATED_TOTALS_SQL),
@@ -56,13 +56,16 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_tables, tmp
     assert all(spark.conf.get(setting, None) is None for setting in runner.STATE_SETTINGS)
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_change(spark, out):
+def test_an_upsert_writes_only_its_changes_until_the_table_is_compacted(spark, out):
     rows = frame(spark, "key string, value int", [(str(number), number) for number in range(40)])
-    table = KeyedTable(out, ["key"], rows.schema, buckets=4)
+    table, expected = KeyedTable(out, ["key"], rows.schema, compact_after=3), dict(rows.collect())
+    assert table.read(spark).collect() == []
     table.upsert(rows, 0)
     before = data_files(out)
-    table.upsert(frame(spark, "key string, value int", [("7", -1)]), 1)
-    assert dict(table.read(spark).collect()) == {str(number): number for number in range(40)} | {"7": -1}
-    assert len(before & data_files(out)) == 3
-    with pytest.raises(ValueError, match="4 buckets"):
-        KeyedTable(out, ["key"], rows.schema, buckets=5).upsert(rows, 2)
+    for batch_id in (1, 2, 3, 3, 4):
+        table.upsert(frame(spark, "key string, value int", [("7", -batch_id), (f"new{batch_id}", 0)]), batch_id)
+        expected |= {"7": -batch_id, f"new{batch_id}": 0}
+        assert dict(table.read(spark).collect()) == expected
+    assert before <= data_files(out)
+    assert bag(spark.read.parquet(out), "batch_id") == {(0,): 40, (1,): 2, (2,): 2, (3,): 43, (4,): 2}
+    assert not [file for file in table.read(spark).inputFiles() if "batch_id=0" in file]

@@ -14,12 +14,12 @@ from tabaudit.errors import CheckFailed
 from tabaudit.operators.sketches import approx_cardinalities, approx_overlap
 from tabaudit.plans.retail.detail_audits import approx_key_cardinalities
 from tabaudit.plans.retail.detail_audits_sql import KEY_CARDINALITIES_SQL
-from tabaudit.plans.tickets import currency, families, intake, repeats
+from tabaudit.plans.tickets import currency, detector_files, families, intake, repeats, tracing
 from tabaudit.plans.tickets.model import PERSONAL_DATA, TicketData
 from tabaudit.plans.tickets.suite import AUDITS, AuditOptions, run_audits
 from tabaudit.sources.tables import load
 from tests.comparison import run_sql
-from tests.support import bag, data_files, frame, report
+from tests.support import bag, data_files, frame, report, sheet_xml, workbook, write_input
 
 
 def key_of(text):
@@ -104,6 +104,65 @@ def test_conforming_keeps_unknown_columns_and_tells_absent_from_empty(spark, out
     assert names == {("tkt_num",): 2, ("Cabin",): 1, ("psr_amt",): 1}
 
 
+def test_a_fragment_of_file_names_selects_no_folder_for_the_overlap(spark, odd_tables):
+    assert not repeats.folder_overlap(TicketData.load(spark, odd_tables)).isEmpty()
+    assert repeats.folder_overlap(TicketData.load(spark, odd_tables, [".xlsx"])).isEmpty()
+
+
+def test_no_value_under_an_unknown_header_is_shown(spark):
+    # A made-up passenger.
+    sheet = [["Passenger Name", "Document No", "Cabin"], ["Doe, Jö", "1234567890123", "Y"]]
+    raw = frame(spark, "sheet_rows", [("tickets", "a.xlsx", 1, "tab", n, row) for n, row in enumerate(sheet, 1)])
+    profile = intake.profile_raw_columns(raw, frame(spark, "header_dictionary", []))
+    assert bag(profile, "header", "top_texts", "max_value", "max_length", "top_shapes") == Counter(
+        [
+            ("Passenger Name", None, None, 7, "A, A×1"),
+            ("Document No", None, None, 13, "9×1"),
+            ("Cabin", "Y×1", None, 1, "A×1"),
+        ]
+    )
+
+
+def test_a_screened_file_is_matched_with_all_others_but_never_with_its_earlier_self(spark, out):
+    def screen(name, *lines):
+        sheet = enumerate([["tkt_num", "flight_no", "flight_date"], *lines], 1)
+        raw = frame(spark, "sheet_rows", [("tickets", name, 1, "tab", *row) for row in sheet])
+        return [tuple(row) for row in tracing.screen_exports(raw, dictionary, history, out).collect()]
+
+    dictionary = frame(spark, "header_dictionary", [])
+    recorded = [{"tkt_num": key, "flight_no": "X1", "flight_date": "45000"} for key in "123"]
+    history = frame(spark, "ticket_records", recorded)
+    lines = [["01", "X1", "2023-03-15"], ["1", "X9"], ["2.0", "X2", "2023-03-15 10:00"], ["3"], ["4"], [None, "X1"]]
+    assert screen("own/a", *lines) == screen("own/a", *lines) == [("own/a", 6, 4, 1, 1, 1, 1)]
+    assert screen("own/b", ["4", " "], ["5"]) == [("own/b", 2, 2, 1, 0, 0, 1)]
+    assert "psr_amt" in report(f"{out}/reports/missing_required")[0]["missing"]
+
+
+def test_details_files_are_typed_under_any_of_their_headers(spark, out):
+    older = "TKT_SET_NUM, total amount ,Month,Total Amount(HKD)\n\né,9,2024-01,\"1,200.5\"\n s \n".encode("cp1252")
+    files = {"x/own/a_Duplicate_Details.csv": older, "DUPLICATE_DETAILS.csv": b"", "b_duplicate_details.csv": b"\x81"}
+    inbox = [(n, *file) for n, file in enumerate([("x/own/a_Duplicate_Details.csv", b"Month\ngone"), *files.items()])]
+    rows = detector_files.ingest_details(frame(spark, "inbox_files", [*inbox, (9, "other.csv", older)]), out)
+    expected = [("own", 2, "é", "2024-01", 1200.5), ("own", 3, "s", None, None)]
+    assert bag(rows, "folder", "row_no", "duplicate_set_key", "flight_month", "amount") == Counter(expected)
+    reports = f"{out}/reports/detector_details"
+    assert len(report(f"{reports}/missing_columns")) == 6
+    problems = report(f"{reports}/empty_files") + report(f"{reports}/unreadable_files")
+    assert [row["file_id"] for row in problems] == [2, 3]
+
+
+def test_summary_workbooks_keep_every_filled_row_and_the_place_of_each_cell(spark, tmp_path, out):
+    bands = sheet_xml([[" a", None, 2, " "], [], ["Grand Total"]])
+    content = workbook({"Notes": sheet_xml([[" "]]), "RATE RANGE 1": bands})
+    names = ["own/x_Duplicate_Analysis.xlsx", "own/~$x_Duplicate_Analysis.xlsx", "own/tickets.xlsx"]
+    write_input(tmp_path / "inbox_files.parquet", "inbox_files", [(n, name, content) for n, name in enumerate(names)])
+    rows = detector_files.detector_summaries_ingest(spark, str(tmp_path))
+    expected = [(2, 1, "rate range", 3, "a |  | 2"), (2, 3, "rate range", 1, "Grand Total")]
+    assert bag(rows, "sheet_no", "row_no", "sheet_kind", "cell_count", "row_text") == Counter(expected)
+    detector_files.ingest_summaries(frame(spark, "inbox_files", []), out)
+    assert report(f"{out}/reports/detector_summaries/found") == [{"workbooks": 0, "none_found": True}]
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 def test_families_are_what_a_graph_search_finds(request, spark, tables):
     folder = request.getfixturevalue(tables)
