@@ -2,7 +2,9 @@
 
 import logging
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +23,10 @@ CONCURRENT_ACTIONS = 6
 
 Result = TypeVar("Result")
 
+# A stack per session, so that the last of several overlapping writes puts the user's own setting back.
+_settings_before: defaultdict[SparkSession, list[str]] = defaultdict(list)
+_freeing_lock = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
@@ -73,12 +79,15 @@ def materialize_measured(df: DataFrame, metric: Column) -> tuple[DataFrame, Any]
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each write as soon as it ends, not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    with _freeing_lock:
+        earlier = _settings_before[spark]
+        earlier.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _freeing_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier.pop())
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
