@@ -39,7 +39,7 @@ CHUNK_TOKENS = 1 << 16
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
-PROBE = "It's 1,234  cafés.\n\n Don't stop,\tplease...  now. "
+PROBE = "It's 1,234  cafés.\n\n Don't stop,\tplease...\u00a0 now. "
 
 
 class Vocabulary:

@@ -24,7 +24,7 @@ ODD_ROWS = [
     (9004, "twice the very same row", "en"),
     (9005, "one id with"),
     (9005, "two different texts"),
-    (9006, "Ünïcödé İ ΣΟΦΟΣ 漢字 😀 é \x00 nul"),
+    (9006, "Ünïcödé İ ΣΟΦΟΣ 漢字\u00a0😀 e\u0301 \x00 nul"),
     (9007, LONG_TEXT, "en", 1, *["clash"] * 7),
     (2**62, LONG_TEXT + " and a little more"),
 ]

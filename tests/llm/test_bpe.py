@@ -15,7 +15,7 @@ from tabaudit.llm.bpe import Vocabulary, decode, encode, round_trip, token_diges
 from tabaudit.llm.transducers import MergeTransducer, decode_stream
 from tests.llm.corpora import ODD_ROWS, by_id, docs_frame, table_rows
 
-AWKWARD = [*"ab'sStéİΣß中😀1²٣.,!<|>\x00\x1ć̸  　\u0085  \n\t", "'re", "<|endoftext|>", "</w>"]
+AWKWARD = [*"ab'sStéİΣß中😀1²٣.,!<|>\x00\x1c\u0301\u0338\u00a0\u2003\u3000\u0085  \n\t", "'re", "<|endoftext|>", "</w>"]
 
 
 def path_of(name):
