@@ -43,7 +43,7 @@ class Release:
         self._version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         self.path = f"{output}/{self._version}"
         storage.claim(spark, output)
-        if not storage.exists(spark, self._marker):
+        if not storage.exists(spark, output):
             self.withdraw()
 
     def publish(self) -> None:
