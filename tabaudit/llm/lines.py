@@ -28,7 +28,7 @@ from tabaudit.llm.arrays import (
     text_bytes,
     true_runs,
 )
-from tabaudit.llm.corpus import boxed, one_per_id, or_empty
+from tabaudit.llm.corpus import boxed, one_per_id
 from tabaudit.llm.counting import BOUNDING_BITS, Blocks, Totals
 from tabaudit.llm.linking import Similarity, link_buckets
 from tabaudit.operators.joins import attach
@@ -43,8 +43,9 @@ FEATURE_BYTES = 5
 BATCH_BYTES = 1 << 17
 LOW_BITS = np.uint64(0x0101010101010101)
 # Join keys get this many bits more than it takes to number the lines, which keeps chance meetings rare.
-SPARE_KEY_BITS = 8
+SPARE_KEY_BITS = 14
 MOST_KEY_BLOCKS = 7
+SMALL_BUCKET = 128
 
 LINES = "doc_id long, line_no int, digest long, simhash long"
 
@@ -57,13 +58,13 @@ def repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float
     over the longer length reaches ``similarity``. Of each connected group only the first occurrence is no repeat:
     the least id, then the least line. Lines that normalise to nothing are never repeats. Ids must be unique.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text"))
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(ifnull(text, '')) AS text")
     with scratch_folder(docs.sparkSession) as scratch:
         lines = store(texts.mapInArrow(_fingerprint_lines, LINES), scratch)
         first = F.min(F.struct("doc_id", "line_no")).alias("first")
         distinct = lines.groupBy("digest", "simhash").agg(first).select("simhash", "first.*")
         distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()), scratch)
-        members = store(_block_matches(distinct, max_bits), scratch)
+        members = store(_with_neighbours(store(_block_matches(distinct, max_bits), scratch), max_bits), scratch)
         values = _line_texts(texts, distinct.join(members, "node", "left_semi"), scratch)
         components = link_buckets(members.withColumn("oddness", F.lit(0.0)), values, _resemblance(max_bits, similarity))
         kept = distinct.join(components, "node", "left").groupBy(F.coalesce("component", "node")).agg(first)
@@ -163,7 +164,7 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _block_matches(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """The lines that agree with another line under some mask, once for each such ``bucket``."""
+    """The lines that agree with another line under some mask, once for each such ``bucket``, with its ``size``."""
     lines = distinct.count()
     masks = block_masks(max_bits, lines)
 
@@ -172,12 +173,25 @@ def _block_matches(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     def matches(block: pa.Table, totals: Totals) -> pa.Table:
         keys = keys_of(block)
-        shared = np.flatnonzero(totals(keys) > 1)
+        sizes = totals(keys)
+        shared = np.flatnonzero(sizes > 1)
         found = block.select(["node", "simhash"]).take(shared // len(masks))
-        return found.append_column("bucket", pa.array(keys[shared].view(np.int64)))
+        return found.append_column("bucket", [keys[shared].view(np.int64)]).append_column("size", [sizes[shared]])
 
     blocks = Blocks(distinct.select("node", "simhash"), lines * masks.nbytes, "node")
-    return blocks.with_counts(keys_of, matches, "node long, simhash long, bucket long", BOUNDING_BITS)
+    return blocks.with_counts(keys_of, matches, "node long, simhash long, bucket long, size long", BOUNDING_BITS)
+
+
+def _with_neighbours(matches: DataFrame, max_bits: int) -> DataFrame:
+    """Leave out the members of small buckets that are close to no other, before any text is fetched for them.
+
+    Lines of one language have related fingerprints, so most such meetings are by chance. Larger buckets stay whole.
+    """
+    is_small = F.col("size") <= SMALL_BUCKET
+    buckets = matches.where(is_small).groupBy("bucket").agg(F.expr("collect_list(struct(node, simhash)) AS members"))
+    is_close = f"other.node != one.node AND bit_count(one.simhash ^ other.simhash) <= {max_bits}"
+    close = buckets.selectExpr("bucket", f"explode(filter(members, one -> exists(members, other -> {is_close})).node)")
+    return matches.where(~is_small).select("bucket", "node").union(close)
 
 
 def _line_texts(texts: DataFrame, wanted: DataFrame, scratch: TemporaryFolder) -> DataFrame:
