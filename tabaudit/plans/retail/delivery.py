@@ -46,7 +46,7 @@ from tabaudit.sources.sinks import (
     write_table,
 )
 from tabaudit.sources.tables import load
-from tabaudit.workspace import few_values, materialize, run_folder, run_together
+from tabaudit.workspace import few_values, materialize, run_folder, run_together, store
 
 PLANNED_ROW_CAPS = (500, 50_000, DELIVERY_ROWS)
 
@@ -161,7 +161,7 @@ def build_delivery(
         release.withdraw()
     source = in_scope(wide, scopes, spec.scope)
     lines = sku_rows(source, spec.split_channels)
-    in_order = into_pieces(materialize(lines), spec.row_cap) if spec.in_pieces else lines.orderBy(*SKU_KEYS)
+    in_order = into_pieces(store(lines), spec.row_cap) if spec.in_pieces else lines.orderBy(*SKU_KEYS)
     exact = number_sorted_rows(in_order)
     rows = in_cents(exact.select(*SKU_KEYS, "line_no", *spec.amounts), spec.amounts)
     failed = _failed(write_findings(_checks(source, exact, spec), f"{release.path}/checks"))

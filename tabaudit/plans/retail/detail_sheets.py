@@ -20,7 +20,7 @@ from tabaudit.operators.ranking import LIST_SEPARATOR
 from tabaudit.plans.catalog import publish, query
 from tabaudit.plans.retail.model import DETAIL_TITLES, MEASURES, PROVENANCE, SALES_KEYS, TITLE_OF
 from tabaudit.sources.tables import DETAIL_AMOUNTS, DETAIL_TEXT, Tables
-from tabaudit.workspace import materialize
+from tabaudit.workspace import materialize, store
 
 SHEET = ["source_file", "sheet_no"]
 LINE_COLUMNS = (*PROVENANCE, *DETAIL_TEXT, *DETAIL_AMOUNTS)
@@ -75,7 +75,7 @@ def _sheet_health(lines: DataFrame) -> DataFrame:
 def inspect_sheets(raw: DataFrame) -> dict[str, DataFrame]:
     """Reports on raw sales sheets: the state of each, its months, months sent twice, and control totals."""
     bindings = materialize(bind_headers(raw))
-    lines = materialize(ingest_detail(raw, bindings).select(*SHEET, "period", *SALES_KEYS, *MEASURES))
+    lines = store(ingest_detail(raw, bindings).select(*SHEET, "period", *SALES_KEYS, *MEASURES))
     health = _sheet_health(lines)
     counts = {count: F.when(F.isnotnull("header_row"), or_zero(count)) for count in health.drop(*SHEET).columns}
     dated = lines.where("period IS NOT NULL")

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabaudit.operators.joins import attach, union_sources
-from tabaudit.workspace import materialize, materialize_measured, task_count
+from tabaudit.workspace import materialize, store, task_count
 
 ARRIVAL = ["file_id", "file_path"]
 BATCH_ROWS = 8192
@@ -61,8 +61,8 @@ def unpack_files(arrivals: DataFrame, file_format: FileFormat, **arguments: Colu
     # Moving compressed bytes costs little beside parsing them, and evens out files of very different sizes.
     calls = arrivals.withColumns(arguments).select(*ARRIVAL, "content", *arguments)
     spread = calls.repartition(task_count(arrivals.sparkSession))
-    unpacked, errors = materialize_measured(spread.mapInArrow(unpack, schema), F.count("error"))
-    return _only_errors_of_broken_files(unpacked) if errors else unpacked
+    unpacked = store(spread.mapInArrow(unpack, schema))
+    return unpacked if unpacked.where("error IS NOT NULL").isEmpty() else _only_errors_of_broken_files(unpacked)
 
 
 def _only_errors_of_broken_files(unpacked: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import io
 from collections import Counter
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -216,6 +217,15 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_scratch_folder_goes_with_its_block_and_leaves_the_settings_as_they_were(spark):
+    with workspace.scratch_folder(spark) as scratch:
+        stored = workspace.store(spark.range(3, numPartitions=1), scratch)
+        (file,) = [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
+        assert stored.count() == 3 and file.exists()
+    assert not file.parents[1].exists() and file.parents[2].exists()
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_values_that_shape_a_plan_are_never_cut_off(spark):
     assert workspace.few_values(spark.range(3), "id", 3) == [0, 1, 2]
     with pytest.raises(LayoutError):
