@@ -19,7 +19,7 @@ from tabaudit.workspace import few_values
 WINDOW_WORDS = 10
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -68,28 +68,35 @@ def _union(arrays: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
 
 
-def _sliding(function: str, array: str, width: int, *more: str) -> Column:
-    """``function`` of every ``width`` consecutive elements and of ``more``; null if the array is shorter."""
-    arguments = ", ".join([*(f"{array}[i + {shift}]" for shift in range(width)), *more])
-    starts = f"if(size({array}) >= {width}, sequence(0, size({array}) - {width}), NULL)"
-    return F.expr(f"transform({starts}, i -> {function}({arguments}))")
-
-
 def _winnow(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
     """The ``fingerprint`` of the windows of each ``length``, with the ``start`` of the first window that keeps it.
 
-    A window keeps its rightmost least hash, so at most ``reach`` further windows keep the same one.
+    A window holds ``reach + 1`` runs and keeps the rightmost least hash, so at most ``reach`` further windows keep
+    the same one. Windows are rows and not array elements, because only expressions on rows are compiled.
     """
-    hashes, minima, kept = {}, {}, []
-    for length in lengths:
-        reach, runs, least = length // 2, f"hashes_{length}", f"minima_{length}"
-        hashes[runs] = _sliding("xxhash64", "words", length - reach, str(length))
-        minima[least] = _sliding("least", runs, reach + 1) if reach else F.col(runs)
-        is_new = f"i = 0 OR {least}[i] != {least}[i - 1] OR {least}[i] = {runs}[i + {reach}]"
-        starts = f"filter(transform({least}, (least, i) -> i), i -> {is_new})"
-        fingerprint = f"struct({least}[i] AS fingerprint, i AS start, {reach} AS reach, {length} AS length)"
-        kept.append(F.expr(f"ifnull(transform({starts}, i -> {fingerprint}), array())"))
-    return texts.withColumns(hashes).withColumns(minima).select(key, F.inline(F.concat(*kept)))
+    longest = max(lengths)
+    shifts, run_words = range(longest // 2 + 1), range(longest - longest // 2)
+
+    def run_hash(first: int) -> str:
+        words = ", ".join(f"if({n} < length - reach, word_{first + n}, NULL)" for n in run_words)
+        return f"xxhash64(length, {words}) AS run_{first}"
+
+    def least(first: int, wanted: str) -> str:
+        return f"least({', '.join(f'if({shift} {wanted}, run_{first + shift}, NULL)' for shift in shifts)}, NULL)"
+
+    # Word 0 and run 0 begin just before the window.
+    is_new = f"start = 0 OR own != {least(0, '<= reach')} OR own = {least(1, '= reach')}"
+    place = [key, "start", "length", "reach"]
+    return (
+        texts.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .withColumn("reach", F.shiftright("length", 1))
+        .selectExpr("*", "explode(if(size(hashes) >= length, sequence(0, size(hashes) - length), NULL)) AS start")
+        .selectExpr(*place, *(f"get(hashes, start + {n - 1}) AS word_{n}" for n in range(longest + 1)))
+        .selectExpr(*place, *map(run_hash, range(len(shifts) + 1)))
+        .selectExpr("*", f"{least(1, '<= reach')} AS own")
+        .selectExpr(*place, f"explode(if({is_new}, array(own), NULL)) AS fingerprint")
+    )
 
 
 def _windows(texts: DataFrame) -> DataFrame:
