@@ -8,9 +8,8 @@ streaming transducer of :mod:`tabaudit.llm.transducers`.
 import json
 import os
 import re
-from array import array
+import string
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabaudit.llm.arrays import as_binary, as_lists, bounded, is_space, text_bytes
+from tabaudit.llm.arrays import as_binary, as_lists, bounded, is_space, offsets_of, text_bytes
 from tabaudit.llm.corpus import or_empty
 from tabaudit.llm.transducers import MergeTransducer, decode_stream
 from tabaudit.sources.tables import load
@@ -30,15 +29,18 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "word_bpe_49k.json"
 
 BATCH_BYTES = 2 << 20
-CACHED_FRAGMENTS = 1 << 19
-CACHED_FRAGMENT_BYTES = 64
-CHUNK_SYMBOLS = 256
+CACHE_BYTES = 32 << 20
 CHUNK_TOKENS = 1 << 16
 
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
+# The letters of ASCII and Latin-1. No normal form joins them to each other, and no rule splits a run of them.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+PLAIN_WORD = re.compile(f" [{LETTERS}]+")
+# Inside a task, each special token is a word of one character from here on.
+FIRST_SPECIAL = 0x200
 PROBE = "It's 1,234  cafés.\n\n Don't stop,\tplease...\u00a0 now. "
 
 
@@ -60,28 +62,36 @@ class Vocabulary:
         self._word_end = model.get("end_of_word_suffix") or ""
         others = (byte for byte in range(256) if byte not in PRINTABLE_BYTES)
         self._bytes = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(n): b for n, b in enumerate(others, 256)}
-        self._symbols = {symbol: ids[symbol] for symbol in self._bytes}
-        self._last_symbols = {symbol: ids[symbol + self._word_end] for symbol in self._bytes}
-        self._special = {token["content"]: token["id"] for token in rules["added_tokens"]}
+        if any(symbol + end not in ids for symbol in self._bytes for end in ("", self._word_end)):
+            raise ValueError("the vocabulary lacks a token for some byte")
+        special = {token["content"]: token["id"] for token in rules["added_tokens"]}
+        self._special = {token: chr(code) for code, token in enumerate(special, FIRST_SPECIAL)}
+        self._symbols, self._last_symbols = (
+            np.array([ids.get(chr(code) + end, -1) for code in range(FIRST_SPECIAL)] + [*special.values()], np.int32)
+            for end in ("", self._word_end)
+        )
         longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._tokens = {number: token for token, number in (ids | self._special).items()}
+        self._tokens = {number: token for token, number in (ids | special).items()}
         self._has_decoder = rules["decoder"] is not None
-        probe = PROBE + "".join(self._special)
-        if [*chain(*map(self.ids_of, _fragments(pa.array([probe]))[0].to_pylist()))] != self.ids_of(probe.encode()):
-            raise ValueError("this tokenizer has tokens that span the end of a word")
-
-    def ids_of(self, text: bytes) -> list[int]:
-        """The token ids of UTF-8 text. The names of special tokens become their ids."""
-        ids = []
-        for part in self._special_pattern.split(text.decode(errors="replace")):
-            if part in self._special:
-                ids.append(self._special[part])
-                continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer else part
-            for word, _ in self._splitter.pre_tokenize_str(normal):
-                ids += self.transducer.transduce(self._chunks(word))
-        return ids
+        self._plain = {ord(letter): "".join(self._split(f" 0{letter}")).partition("0")[2] for letter in LETTERS}
+        self._plain[ord(" ")] = self._split(" a")[0].removesuffix("a")
+        probe = f"{PROBE} {LETTERS} {''.join(special)}"
+        if [*chain(*map(self._words_of, _fragments(pa.array([probe]))[0].to_pylist()))] != self._split(probe):
+            raise ValueError("this tokenizer splits words in a way that is not supported")
+
+    def ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The list of token ids of each piece of UTF-8 text. The names of special tokens become their ids."""
+        words, firsts = [], [0]
+        for fragment in fragments.to_numpy(zero_copy_only=False):
+            words += self._words_of(fragment)
+            firsts.append(len(words))
+        offsets = offsets_of(np.fromiter(map(len, words), np.int64))
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        symbols, last = self._symbols[characters], offsets[1:] - 1
+        symbols[last] = self._last_symbols[characters[last]]
+        tokens, offsets = self.transducer.transduce(symbols, offsets)
+        return as_lists(tokens, offsets[firsts])
 
     def spellings(self, readable: bool) -> tuple[pa.Array, int]:
         """The bytes that each id decodes to, and how many of them are a leading separator."""
@@ -93,12 +103,20 @@ class Vocabulary:
             raw = (token.replace(self._word_end.encode(), b" ") for token in raw)
         return pa.array(raw, pa.binary()), 0
 
-    def _chunks(self, word: str) -> Iterator[list[int]]:
-        for start in range(0, len(word), CHUNK_SYMBOLS):
-            symbols = list(map(self._symbols.__getitem__, word[start : start + CHUNK_SYMBOLS]))
-            if start + CHUNK_SYMBOLS >= len(word):
-                symbols[-1] = self._last_symbols[word[-1]]
-            yield symbols
+    def _words_of(self, fragment: bytes) -> list[str]:
+        """:meth:`_split`, but taking the usual case from a table of what the rules do to each letter."""
+        text = fragment.decode(errors="replace")
+        return [text.translate(self._plain)] if PLAIN_WORD.fullmatch(text) else self._split(text)
+
+    def _split(self, text: str) -> list[str]:
+        words = []
+        for part in self._special_pattern.split(text):
+            if part in self._special:
+                words.append(self._special[part])
+            else:
+                normal = self._normalizer.normalize_str(part) if self._normalizer else part
+                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+        return words
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -156,18 +174,16 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    def packed(fragment: bytes) -> bytes:
-        return array("i", vocabulary.ids_of(fragment)).tobytes()
-
-    cached = lru_cache(CACHED_FRAGMENTS)(packed)
+    """A fragment's ids are remembered, until all that is remembered exceeds ``CACHE_BYTES``."""
+    known, known_ids = nothing = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
     for batch in bounded(batches, "text", BATCH_BYTES):
         fragments, offsets = _fragments(batch["text"])
-        distinct = fragments.dictionary_encode()
-        texts = distinct.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [cached(text) if len(text) <= CACHED_FRAGMENT_BYTES else packed(text) for text in texts]
-        data, ends = text_bytes(pa.array(encoded, pa.large_binary()).take(distinct.indices))
-        ids = data.view(np.int32)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_lists(ids, ends[offsets] // ids.itemsize)})
+        numbered = pa.concat_arrays([known, fragments]).dictionary_encode()
+        known_ids = pa.concat_arrays([known_ids, vocabulary.ids_of(numbered.dictionary[len(known) :])])
+        ids, known = known_ids.take(numbered.indices[len(known) :]), numbered.dictionary
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_lists(ids.values, ids.offsets.to_numpy()[offsets])})
+        if known.nbytes + known_ids.nbytes > CACHE_BYTES:
+            known, known_ids = nothing
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, readable: bool) -> Iterator[pa.RecordBatch]:

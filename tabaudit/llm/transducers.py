@@ -1,72 +1,100 @@
 """The two small machines behind byte-pair coding: symbols to tokens, and tokens to text."""
 
 import codecs
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
-from tabaudit.llm.arrays import text_bytes
+from tabaudit.llm.arrays import offsets_of, owners, ranges, run_starts, text_bytes
+
+CHUNK_SYMBOLS = 4096
 
 Merge = tuple[int, int, int]
 
 
 class MergeTransducer:
-    """Applies a ranked list of merges ``(left, right, merged)`` to a stream of symbols, in constant memory.
+    """Applies a ranked list of merges ``(left, right, merged)`` to streams of symbols, each in constant memory.
 
     Symbols yet to come can only change the tokens within ``lookahead`` symbols of the end (Berglund and van der
     Merwe, "Formalizing BPE Tokenization", 2023). Their effect starts at the end and moves left by one token
     whenever a merge joins that token to the affected one beside it, which takes ever later merges. The longest
-    such chain in the list is the lookahead.
+    such chain in the list is the lookahead. Each word is a stream, and many words advance in step.
     """
 
     def __init__(self, merges: Sequence[Merge]):
-        self._ranks: defaultdict[int, dict[int, int]] = defaultdict(dict)
-        self._merged = [merged for _, _, merged in merges]
-        self._widths: dict[int, int] = {}
-        made_at = {merged: rank for rank, merged in enumerate(self._merged)}
+        made_at = {merged: rank for rank, (_, _, merged) in enumerate(merges)}
+        widths: dict[int, int] = {}
         reach: dict[int, int] = {}
         for rank, (left, right, merged) in enumerate(merges):
             if max(made_at.get(left, -1), made_at.get(right, -1)) >= rank:
                 raise ValueError(f"merge {rank} uses a token that a later merge makes, so no lookahead suffices")
-            self._ranks[left][right] = rank
-            self._widths[merged] = self._width(left) + self._width(right)
-            reach[left] = max(reach.get(left, 0), reach.get(right, 0) + self._width(left))
+            widths[merged] = widths.get(left, 1) + widths.get(right, 1)
+            reach[left] = max(reach.get(left, 0), reach.get(right, 0) + widths.get(left, 1))
             reach[merged] = max(reach.get(merged, 0), reach[left])
         self.lookahead = max(reach.values(), default=0)
+        lefts, rights, self._merged = np.array(merges, np.int64).reshape(-1, 3).T
+        self._widths = np.array([widths.get(token, 1) for token in range(max(widths, default=0) + 2)])
+        # The last entry stands for every pair that no merge joins.
+        pairs = np.append(lefts << 32 | rights, np.iinfo(np.int64).max)
+        self._ranks = np.argsort(pairs, kind="stable").astype(np.int32)
+        self._pairs = pairs[self._ranks]
+
+    def step(self, buffers: np.ndarray, offsets: np.ndarray, ended: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The stable tokens of each stream's buffer, the stream of each, and how many symbols each stream used up."""
+        tokens, streams = self._merge(buffers.astype(np.int32), owners(offsets).astype(np.int32))
+        widths = self._widths.take(tokens, mode="clip")
+        stable = np.cumsum(widths) <= (offsets[1:] - self.lookahead * ~ended)[streams]
+        used = np.bincount(streams[stable], widths[stable], len(ended)).astype(np.int64)
+        return tokens[stable], streams[stable], used
+
+    def transduce(
+        self, symbols: np.ndarray, offsets: np.ndarray, chunk: int = CHUNK_SYMBOLS
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of whole words and their offsets, looking at one ``chunk`` and the lookahead of each at a time."""
+        window = max(chunk, self._widths.max()) + self.lookahead
+        positions, ends = offsets[:-1].copy(), offsets[1:]
+        emitted = []
+        while len(words := np.flatnonzero(positions < ends)):
+            left = ends[words] - positions[words]
+            sizes = np.minimum(left, window)
+            buffers = symbols[ranges(positions[words], sizes)]
+            tokens, streams, used = self.step(buffers, offsets_of(sizes), left == sizes)
+            emitted.append((tokens, words[streams]))
+            positions[words] += used
+        tokens, words = _by_stream(emitted)
+        return tokens, np.searchsorted(words, np.arange(len(offsets)))
+
+    def _merge(self, tokens: np.ndarray, streams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of each buffer if nothing follows it: the best merge first, and leftmost among equals."""
+        never = len(self._merged)
+        ranks, stale, finished = np.empty(len(tokens), np.int32), np.ones(len(tokens), bool), []
+        while len(tokens):
+            starts = run_starts(streams)
+            at = np.flatnonzero(stale[:-1])
+            pairs = tokens[at].astype(np.int64) << 32 | tokens[at + 1]
+            rows = np.searchsorted(self._pairs, pairs)
+            ranks[at] = np.where(self._pairs[rows] == pairs, self._ranks[rows], never)
+            ranks[starts - 1] = never
+            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(tokens)))
+            going_on = best != never
+            finished.append((tokens[~going_on], streams[~going_on]))
+
+            at = np.flatnonzero(going_on & (ranks == best))
+            # Pairs overlap in a run of equal tokens, where every second one is merged.
+            at = at[(at - np.maximum.accumulate(at * (np.diff(at, prepend=-2) > 1))) % 2 == 0]
+            tokens[at], going_on[at + 1] = self._merged[ranks[at]], False
+            stale = np.zeros(len(tokens), bool)
+            stale[at] = stale[at - 1] = True
+            kept = np.flatnonzero(going_on)
+            tokens, streams, ranks, stale = tokens[kept], streams[kept], ranks[kept], stale[kept]
+        return _by_stream(finished)
+
 
-    def transduce(self, chunks: Iterable[list[int]]) -> Iterator[int]:
-        """The tokens of a word that arrives in chunks, each emitted once no further symbol can change it."""
-        pending: list[int] = []
-        for chunk in chunks:
-            pending += chunk
-            if len(pending) > 2 * self.lookahead:
-                stable = 0
-                for token in self.tokens(pending):
-                    if stable + self._width(token) > len(pending) - self.lookahead:
-                        break
-                    stable += self._width(token)
-                    yield token
-                del pending[:stable]
-        yield from self.tokens(pending)
-
-    def tokens(self, symbols: list[int]) -> list[int]:
-        """The tokens of these symbols if none follows: the best merge first, and leftmost among equals."""
-        tokens, after, never = symbols.copy(), self._ranks, len(self._merged)
-        ranks = [after[left].get(right, never) for left, right in pairwise(tokens)]
-        while ranks and (best := min(ranks)) != never:
-            at = ranks.index(best)
-            tokens[at] = merged = self._merged[best]
-            del tokens[at + 1], ranks[at]
-            if at:
-                ranks[at - 1] = after[tokens[at - 1]].get(merged, never)
-            if at < len(ranks):
-                ranks[at] = after[merged].get(tokens[at + 1], never)
-        return tokens
-
-    def _width(self, token: int) -> int:
-        return self._widths.get(token, 1)
+def _by_stream(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    tokens, streams = (np.concatenate([np.zeros(0, np.int32), *(part[side] for part in parts)]) for side in (0, 1))
+    order = np.argsort(streams, kind="stable")
+    return tokens[order], streams[order]
 
 
 def decode_stream(chunks: Iterable[pa.Array], spellings: pa.Array, separator_bytes: int = 0) -> Iterator[str]:

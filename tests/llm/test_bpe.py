@@ -3,15 +3,16 @@
 import hashlib
 import os
 import random
-from itertools import batched, count, islice
+from itertools import cycle, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabaudit.llm.bpe import Vocabulary, decode, encode, round_trip, token_digests
+from tabaudit.llm.bpe import LETTERS, Vocabulary, decode, encode, round_trip, token_digests
 from tabaudit.llm.transducers import MergeTransducer, decode_stream
 from tests.llm.corpora import ODD_ROWS, by_id, docs_frame, table_rows
 
@@ -22,22 +23,39 @@ def path_of(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def merged_in_turn(word, merges):
+    for left, right, merged in merges:
+        word, rest = [], word
+        for token in rest:
+            word[-1:] = [merged] if word[-1:] == [left] and token == right else [*word[-1:], token]
+    return word
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.integers(0, 10**9), st.integers(1, 5))
 def test_streaming_gives_the_tokens_of_the_whole_word_for_any_merge_list(seed, chunk):
     chance, merges = random.Random(seed), {}
     for _ in range(chance.randrange(14)):
         merges.setdefault((chance.randrange(2 + len(merges)), chance.randrange(2 + len(merges))), 2 + len(merges))
-    transducer = MergeTransducer([(*pair, merged) for pair, merged in merges.items()])
-    word = chance.choices([0, 1], k=150)
-    assert list(transducer.transduce(map(list, batched(word, chunk)))) == transducer.tokens(word)
+    merges = [(*pair, merged) for pair, merged in merges.items()]
+    symbols, offsets = chance.choices([0, 1], k=200), [0, 150, 150, 151, 200]
+    tokens, ends = MergeTransducer(merges).transduce(np.array(symbols), np.array(offsets), chunk)
+    expected = [merged_in_turn(symbols[start:stop], merges) for start, stop in pairwise(offsets)]
+    assert [tokens[start:stop].tolist() for start, stop in pairwise(ends)] == expected
 
 
 def test_the_lookahead_spans_a_chain_of_merges_and_an_endless_word_flows():
-    transducer = MergeTransducer([(3, 4, 10), (2, 3, 11), (1, 2, 12), (0, 1, 13)])
-    assert (transducer.tokens([0, 1, 2, 3]), transducer.tokens([0, 1, 2, 3, 4])) == ([13, 11], [0, 12, 10])
+    merges = [(3, 4, 10), (2, 3, 11), (1, 2, 12), (0, 1, 13)]
+    assert (merged_in_turn([0, 1, 2, 3], merges), merged_in_turn([0, 1, 2, 3, 4], merges)) == ([13, 11], [0, 12, 10])
+    transducer, endless, buffer, emitted = MergeTransducer(merges), cycle(range(5)), [], []
     assert transducer.lookahead == 4
-    assert list(islice(transducer.transduce([number % 5] for number in count()), 6)) == [0, 12, 10] * 2
+    for symbol in islice(endless, 504):
+        buffer.append(symbol)
+        tokens, _, (used,) = transducer.step(np.array(buffer), np.array([0, len(buffer)]), np.array([False]))
+        emitted += tokens.tolist()
+        del buffer[:used]
+        assert len(buffer) <= 5
+    assert emitted == [0, 12, 10] * 100
     with pytest.raises(ValueError, match="later merge"):
         MergeTransducer([(5, 0, 6), (0, 1, 5)])
 
@@ -53,6 +71,7 @@ def test_awkward_texts_and_odd_rows_are_coded_as_by_the_library(crowded, name):
     chance = random.Random(7)
     texts = ["".join(chance.choices(AWKWARD, k=chance.randrange(30))) for _ in range(1500)]
     texts += ["".join(chance.choices("theinrs", k=20_000)), "a" * 5000, "-" * 3001, "漢字" * 2000]
+    texts += [" ".join("".join(chance.choices(LETTERS, k=4)) for _ in range(500))]
     rows = list(enumerate(texts)) + ODD_ROWS
     library, vocabulary = Tokenizer.from_file(path_of(name)), Vocabulary(path_of(name))
     expected = [(row[0], library.encode(row[1] or "", add_special_tokens=False).ids) for row in rows]
