@@ -20,6 +20,7 @@ from tabaudit.llm.arrays import (
     LOW_BYTES,
     as_binary,
     bounded,
+    changes,
     eight_bytes,
     extend,
     mix,
@@ -82,7 +83,9 @@ def remove_repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity:
     """
     docs = one_per_id(docs)
     marked = attach(boxed(docs), repeated_lines(docs, max_bits, similarity), ["doc_id"])
-    kept = "transform(array_except(sequence(0, size(lines) - 1), repeats), line_no -> lines[line_no])"
+    gap = "array_repeat(false, line_no - ifnull(get(repeats, i - 1), -1) - 1)"
+    is_repeat = f"flatten(transform(repeats, (line_no, i) -> array_append({gap}, true)))"
+    kept = f"zip_with(lines, {is_repeat}, (line, gone) -> if(gone, NULL, line))"
     return marked.withColumn("lines", F.split("row.text", "\n")).selectExpr(
         "doc_id",
         rf"if(repeats IS NULL, row.text, array_join({kept}, '\n')) AS text",
@@ -102,13 +105,27 @@ def normalize(lines: pa.Array) -> pa.Array:
 
 
 def simhashes(lines: pa.Array) -> np.ndarray:
-    """For each non-empty line, the bitwise majority of the hashes of its runs of five bytes."""
+    """For each non-empty line, the bitwise majority of the hashes of its distinct runs of five bytes.
+
+    If a run voted as often as it occurs, all long lines would tend to the one fingerprint of their language.
+    """
+    batches = bounded([pa.record_batch({"line": lines})], "line", BATCH_BYTES)
+    return np.concatenate([np.zeros(0, np.int64), *(_majorities(*_features(batch["line"])) for batch in batches)])
+
+
+def _features(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(lines)
-    lengths = np.diff(offsets)
-    features = eight_bytes(data)[:-1] & LOW_BYTES[FEATURE_BYTES]
+    runs = eight_bytes(data)[:-1] & LOW_BYTES[FEATURE_BYTES]
     for left in range(1, FEATURE_BYTES):
-        features[offsets[1:][lengths >= left] - left] &= LOW_BYTES[left]
-    features = mix(features)
+        runs[offsets[1:][np.diff(offsets) >= left] - left] &= LOW_BYTES[left]
+    line_marks = np.arange(len(offsets), dtype=np.uint64) << 8 * FEATURE_BYTES
+    marked = np.sort(runs | np.repeat(line_marks[:-1], np.diff(offsets)))
+    marked = marked[changes(marked)]
+    return mix(marked & LOW_BYTES[FEATURE_BYTES]), np.searchsorted(marked, line_marks)
+
+
+def _majorities(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    lengths = np.diff(offsets)
     # One addition counts eight bits, each in a byte of its own, which has room for 255 features.
     stretches = -(-lengths // 255)
     starts = ranges(offsets[:-1], stretches, 255)

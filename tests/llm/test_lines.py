@@ -16,9 +16,9 @@ from tests.llm.groups import components_of
 
 def plain_simhash(line: str) -> int:
     data = line.encode()
-    features = np.array([int.from_bytes(data[start : start + 5], "little") for start in range(len(data))], np.uint64)
-    ones = np.unpackbits(mix(features).view(np.uint8)).reshape(-1, 64).sum(axis=0)
-    return int.from_bytes(np.packbits(2 * ones > len(data)))
+    features = list({int.from_bytes(data[start : start + 5], "little") for start in range(len(data))})
+    ones = np.unpackbits(mix(np.array(features, np.uint64)).view(np.uint8)).reshape(-1, 64).sum(axis=0)
+    return int.from_bytes(np.packbits(2 * ones > len(features)))
 
 
 def plain_distance(one: str, other: str) -> int:
