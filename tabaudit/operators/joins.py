@@ -15,6 +15,8 @@ ROWS_PER_TASK_SETTING, ROWS_PER_TASK = "spark.tabaudit.rowsPerTask", 2_000_000
 
 # What a hot key takes in a broadcast: its hash, its number of tasks and the row around them.
 HOT_KEY_BYTES = 32
+# Enough to know the size of a hot key to within a few per cent.
+SAMPLED_ROWS_PER_TASK = 1000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,11 +42,14 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join to a lookup of any size, with the rows of every hot key spread over several tasks.
 
-    A key is hot beyond ``spark.tabaudit.rowsPerTask`` rows. Its lookup entry is repeated for each task.
+    A key is hot beyond ``spark.tabaudit.rowsPerTask`` rows. Its lookup entry is repeated for each task. Keys are
+    counted on a sample, which only decides how the work is spread; every row is joined.
     """
     key_hash = F.xxhash64(*(F.col(quoted(key)).cast("string") for key in keys))
     per_task = _setting(rows, ROWS_PER_TASK_SETTING, ROWS_PER_TASK)
-    sizes = rows.groupBy(key_hash.alias("_key")).agg(count_rows().alias("_rows"))
+    stride = max(per_task // SAMPLED_ROWS_PER_TASK, 1)
+    sample = rows.select(key_hash.alias("_key")).sample(1 / stride, seed=0)
+    sizes = sample.groupBy("_key").agg((count_rows() * stride).alias("_rows"))
     hot, hot_rows = materialize_measured(sizes.where(F.col("_rows") > per_task), tally("_rows"))
     if not hot_rows:
         return join_on(rows, lookup, keys, how)
