@@ -34,6 +34,8 @@ CHUNK_TOKENS = 1 << 16
 
 # Byte-level vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+OTHER_BYTES = [byte for byte in range(0x100) if byte not in PRINTABLE_BYTES]
+BYTE_OF = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(n): byte for n, byte in enumerate(OTHER_BYTES, 0x100)}
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 # The letters of ASCII and Latin-1. No normal form joins them to each other, and no rule splits a run of them.
@@ -41,9 +43,40 @@ LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0
 PLAIN_WORD = re.compile(f" [{LETTERS}]+")
 # Inside a task, each special token is a word of one character from here on.
 FIRST_SPECIAL = 0x200
+# A tokenizer must split this text in the same way whole and in fragments.
 PROBE = "It's 1,234  cafés.\n\n Don't stop,\tplease...\u00a0 now. "
 
 
+class _WordRules:
+    """How a tokenizer turns text into words of byte-level symbols, before any merge."""
+
+    def __init__(self, tokenizer: Tokenizer, special: list[str]):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._special = {token: chr(code) for code, token in enumerate(special, FIRST_SPECIAL)}
+        longest_first = map(re.escape, sorted(special, key=len, reverse=True))
+        self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._plain = {ord(letter): "".join(self._split(f" 0{letter}")).partition("0")[2] for letter in LETTERS}
+        self._plain[ord(" ")] = self._split(" a")[0].removesuffix("a")
+        probe = f"{PROBE} {LETTERS} {''.join(special)}"
+        if [*chain(*map(self.words_of, _fragments(pa.array([probe]))[0].to_pylist()))] != self._split(probe):
+            raise ValueError("this tokenizer splits words in a way that is not supported")
+
+    def words_of(self, fragment: bytes) -> list[str]:
+        """The words of a fragment. The usual case comes from a table of what the rules do to each letter."""
+        text = fragment.decode(errors="replace")
+        return [text.translate(self._plain)] if PLAIN_WORD.fullmatch(text) else self._split(text)
+
+    def _split(self, text: str) -> list[str]:
+        words = []
+        for part in self._special_pattern.split(text):
+            if part in self._special:
+                words.append(self._special[part])
+            else:
+                normal = self._normalizer.normalize_str(part) if self._normalizer else part
+                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
+        return words
+
+
 class Vocabulary:
     """A byte-level BPE tokenizer file in the JSON format of ``tokenizers``, with or without word-end marks.
 
@@ -53,38 +86,28 @@ class Vocabulary:
 
     def __init__(self, path: str | None = None):
         content = Path(path or os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)).read_text("utf-8")
-        rules, tokenizer = json.loads(content), Tokenizer.from_str(content)
+        rules = json.loads(content)
         _require_supported(rules)
         model, ids = rules["model"], rules["model"]["vocab"]
+        special = {token["content"]: token["id"] for token in rules["added_tokens"]}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.transducer = MergeTransducer([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._rules = _WordRules(Tokenizer.from_str(content), list(special))
         self._word_end = model.get("end_of_word_suffix") or ""
-        others = (byte for byte in range(256) if byte not in PRINTABLE_BYTES)
-        self._bytes = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(n): b for n, b in enumerate(others, 256)}
-        if any(symbol + end not in ids for symbol in self._bytes for end in ("", self._word_end)):
+        if any(symbol + end not in ids for symbol in BYTE_OF for end in ("", self._word_end)):
             raise ValueError("the vocabulary lacks a token for some byte")
-        special = {token["content"]: token["id"] for token in rules["added_tokens"]}
-        self._special = {token: chr(code) for code, token in enumerate(special, FIRST_SPECIAL)}
         self._symbols, self._last_symbols = (
             np.array([ids.get(chr(code) + end, -1) for code in range(FIRST_SPECIAL)] + [*special.values()], np.int32)
             for end in ("", self._word_end)
         )
-        longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._tokens = {number: token for token, number in (ids | special).items()}
-        self._has_decoder = rules["decoder"] is not None
-        self._plain = {ord(letter): "".join(self._split(f" 0{letter}")).partition("0")[2] for letter in LETTERS}
-        self._plain[ord(" ")] = self._split(" a")[0].removesuffix("a")
-        probe = f"{PROBE} {LETTERS} {''.join(special)}"
-        if [*chain(*map(self._words_of, _fragments(pa.array([probe]))[0].to_pylist()))] != self._split(probe):
-            raise ValueError("this tokenizer splits words in a way that is not supported")
+        self._special, self._has_decoder = set(special), rules["decoder"] is not None
 
     def ids_of(self, fragments: pa.Array) -> pa.Array:
         """The list of token ids of each piece of UTF-8 text. The names of special tokens become their ids."""
         words, firsts = [], [0]
         for fragment in fragments.to_numpy(zero_copy_only=False):
-            words += self._words_of(fragment)
+            words += self._rules.words_of(fragment)
             firsts.append(len(words))
         offsets = offsets_of(np.fromiter(map(len, words), np.int64))
         characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
@@ -98,26 +121,11 @@ class Vocabulary:
         tokens = [self._tokens[number] for number in range(len(self._tokens))]
         if not (readable or self._has_decoder):
             return pa.array([f" {token}".encode() for token in tokens]), 1
-        raw = (token.encode() if token in self._special else bytes(map(self._bytes.get, token)) for token in tokens)
+        raw = (token.encode() if token in self._special else bytes(map(BYTE_OF.get, token)) for token in tokens)
         if readable and self._word_end:
             raw = (token.replace(self._word_end.encode(), b" ") for token in raw)
         return pa.array(raw, pa.binary()), 0
 
-    def _words_of(self, fragment: bytes) -> list[str]:
-        """:meth:`_split`, but taking the usual case from a table of what the rules do to each letter."""
-        text = fragment.decode(errors="replace")
-        return [text.translate(self._plain)] if PLAIN_WORD.fullmatch(text) else self._split(text)
-
-    def _split(self, text: str) -> list[str]:
-        words = []
-        for part in self._special_pattern.split(text):
-            if part in self._special:
-                words.append(self._special[part])
-            else:
-                normal = self._normalizer.normalize_str(part) if self._normalizer else part
-                words += [word for word, _ in self._splitter.pre_tokenize_str(normal)]
-        return words
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each row's whole ``text``, however long.
