@@ -3,6 +3,8 @@
 Ragged data is a flat array with ``offsets``: item ``i`` spans ``offsets[i]:offsets[i + 1]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -19,6 +21,13 @@ LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 Texts = pa.Array | pa.ChunkedArray
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and its allocators would keep their peaks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds at most ``size`` bytes or items, plus one whole row."""
     for batch in batches:

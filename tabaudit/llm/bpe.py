@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabaudit.llm.arrays import as_binary, as_lists, bounded, is_space, offsets_of, text_bytes
+from tabaudit.llm.arrays import as_binary, as_lists, bounded, is_space, offsets_of, release_memory, text_bytes
 from tabaudit.llm.corpus import or_empty
 from tabaudit.llm.transducers import MergeTransducer, decode_stream
 from tabaudit.sources.tables import load
@@ -184,6 +184,7 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     """A fragment's ids are remembered, until all that is remembered exceeds ``CACHE_BYTES``."""
     known, known_ids = nothing = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+    release_memory()
     for batch in bounded(batches, "text", BATCH_BYTES):
         fragments, offsets = _fragments(batch["text"])
         numbered = pa.concat_arrays([known, fragments]).dictionary_encode()
@@ -192,6 +193,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_lists(ids.values, ids.offsets.to_numpy()[offsets])})
         if known.nbytes + known_ids.nbytes > CACHE_BYTES:
             known, known_ids = nothing
+        release_memory()
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, readable: bool) -> Iterator[pa.RecordBatch]:
@@ -202,7 +204,7 @@ def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, readable:
         known = (pa.array(chunk[(chunk >= 0) & (chunk < len(spellings))]) for chunk in chunks)
         return "".join(decode_stream(known, spellings, separator_bytes))
 
-    for batch in bounded(batches, "ids", BATCH_BYTES):
+    for batch in bounded(batches, "ids", CHUNK_TOKENS):
         ids, ends = batch["ids"].flatten().fill_null(-1).to_numpy(), np.cumsum(pc.list_value_length(batch["ids"]))
         yield batch.append_column("decoded", pa.array(map(text_of, np.split(ids, ends[:-1])), pa.string()))
 
