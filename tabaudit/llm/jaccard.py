@@ -63,8 +63,8 @@ def similar_groups(docs: DataFrame, threshold: float = THRESHOLD, words: int = S
         candidates = sets.where("shared IS NOT NULL").withColumnRenamed("doc_id", "node")
         members = candidates.selectExpr("explode(signatures) AS bucket", "node", "1 - n_shared / n_shingles AS oddness")
         values = candidates.selectExpr("node", "struct(n_shingles, shared) AS value")
-        components = link_buckets(members, values, _jaccard(least)).withColumnRenamed("node", "doc_id")
-        labelled = sets.join(components, "doc_id", "left")
+        components = link_buckets(store(members, scratch), values, _jaccard(least))
+        labelled = sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         originals = store(labelled.selectExpr("doc_id", "n_shingles", "ifnull(component, doc_id) AS component_id"))
     inherited = salted_join(copies, originals.withColumnRenamed("doc_id", "original"), ["original"])
     return originals.union(inherited.selectExpr("doc_id", "n_shingles", "if(n_shingles = 0, doc_id, component_id)"))
