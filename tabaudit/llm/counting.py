@@ -153,10 +153,16 @@ def _in_key_order(answers: pa.Table) -> np.ndarray:
 
 
 def _pack(arrays: list[np.ndarray]) -> pa.Array:
-    """Compress numbers with all their first bytes first, so that their empty high bytes cost nothing."""
+    """Compress the numbers' first bytes, their second bytes and so on apart, as they range from random to all 0."""
     compressor = zstandard.ZstdCompressor(level=1)
-    planes = (numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for numbers in arrays)
-    return pa.array([compressor.compress(plane) for plane in planes], pa.binary())
+
+    def pack(numbers: np.ndarray) -> bytes:
+        planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.copy()
+        stream = compressor.compressobj(planes.size)
+        blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+        return b"".join([*blocks, stream.flush()])
+
+    return pa.array(map(pack, arrays), pa.binary())
 
 
 def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
