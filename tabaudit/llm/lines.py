@@ -2,7 +2,8 @@
 
 Candidates are found by SimHash (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007).
 Fingerprints that differ in at most ``d`` bits agree in all but ``d`` of their blocks, so a join on every choice
-of that many blocks misses no such pair. Edit similarity then decides.
+of that many blocks misses no such pair. Most similar lines lie further apart than that, so the keys of
+:mod:`tabaudit.llm.line_keys` are joined as well. Edit similarity alone decides between lines that share any key.
 """
 
 from collections.abc import Iterator
@@ -26,13 +27,16 @@ from tabaudit.llm.arrays import (
     mix,
     offsets_of,
     ranges,
+    release_memory,
     text_bytes,
     true_runs,
 )
-from tabaudit.llm.corpus import boxed, one_per_id
+from tabaudit.llm.corpus import boxed, one_per_id, text_size
 from tabaudit.llm.counting import BOUNDING_BITS, Blocks, Totals
-from tabaudit.llm.linking import Similarity, link_buckets
-from tabaudit.operators.joins import attach
+from tabaudit.llm.line_keys import BANDS, line_keys, may_be_similar, similarity_bounds
+from tabaudit.llm.linking import EDGES, Similarity, link_buckets
+from tabaudit.operators.components import connected_components
+from tabaudit.operators.joins import attach, salted_join
 from tabaudit.sources.storage import TemporaryFolder
 from tabaudit.sources.tables import load
 from tabaudit.workspace import scratch_folder, store
@@ -42,32 +46,45 @@ SIMILARITY = 0.8
 
 FEATURE_BYTES = 5
 BATCH_BYTES = 1 << 17
+KEY_BATCH_BYTES = 1 << 19
 LOW_BITS = np.uint64(0x0101010101010101)
 # Join keys get this many bits more than it takes to number the lines, which keeps chance meetings rare.
 SPARE_KEY_BITS = 14
 MOST_KEY_BLOCKS = 7
-SMALL_BUCKET = 128
+# The pairs of a bucket are listed up to this size. Larger buckets are linked whole, through pivots and tiles.
+SMALL_BUCKET = 32
+NEARBY_WORDS = 4
 
-LINES = "doc_id long, line_no int, digest long, simhash long"
+LINES = "doc_id long, line_no int, digest long, simhash long, length int"
+MATCHES = "node long, length int, bucket long, size long"
 
 
 def repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and the numbers, from 0, of the ``repeats`` among its lines, for the documents that have any.
 
     Lines are compared in lower case, with each run of ASCII characters other than letters and digits as one
-    space. Two are linked if their SimHashes differ in at most ``max_bits`` bits and one minus their edit distance
-    over the longer length reaches ``similarity``. Of each connected group only the first occurrence is no repeat:
-    the least id, then the least line. Lines that normalise to nothing are never repeats. Ids must be unique.
+    space. Two are similar if one minus their edit distance over the longer length reaches ``similarity``. Of each
+    connected group only the first occurrence is no repeat: the least id, then the least line. Lines that normalise
+    to nothing are never repeats. Ids must be unique.
+
+    Similar lines are certain to be linked if both have under 15 characters or their SimHashes differ in at most
+    ``max_bits`` bits. The others are found by MinHash, which can miss a pair whose edits spoil most of its runs.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(ifnull(text, '')) AS text")
     with scratch_folder(docs.sparkSession) as scratch:
         lines = store(texts.mapInArrow(_fingerprint_lines, LINES), scratch)
         first = F.min(F.struct("doc_id", "line_no")).alias("first")
-        distinct = lines.groupBy("digest", "simhash").agg(first).select("simhash", "first.*")
+        distinct = lines.groupBy("digest", "simhash", "length").agg(first).select("simhash", "length", "first.*")
         distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()), scratch)
-        members = store(_with_neighbours(store(_block_matches(distinct, max_bits), scratch), max_bits), scratch)
-        values = _line_texts(texts, distinct.join(members, "node", "left_semi"), scratch)
-        components = link_buckets(members.withColumn("oddness", F.lit(0.0)), values, _resemblance(max_bits, similarity))
+        matches = store(_key_matches(texts, distinct, max_bits, similarity), scratch)
+        pairs = store(_pairs(matches.where(F.col("size") <= SMALL_BUCKET), similarity), scratch)
+        paired = distinct.join(pairs.selectExpr("explode(array(node, component)) AS node"), "node", "left_semi")
+        edges = store(_similar_pairs(pairs, _line_texts(texts, paired, scratch), similarity, scratch), scratch)
+        crowds = matches.where(F.col("size") > SMALL_BUCKET).select("bucket", "node", F.lit(0.0).alias("oddness"))
+        if not crowds.isEmpty():
+            values = _line_texts(texts, distinct.join(crowds.select("node").distinct(), "node", "left_semi"), scratch)
+            edges = edges.unionByName(link_buckets(crowds, values, _resemblance(similarity)))
+        components = connected_components(edges, "node", "component")
         kept = distinct.join(components, "node", "left").groupBy(F.coalesce("component", "node")).agg(first)
         repeats = lines.join(kept.select("first.*"), ["doc_id", "line_no"], "left_anti")
         return store(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats")))
@@ -154,6 +171,22 @@ def edit_similarity(one: str, other: str) -> float:
     return (longer - len(other) - rises.bit_count() + falls.bit_count()) / longer
 
 
+def least_similarity(one: str, other: str) -> float:
+    """A quick value that the edit similarity reaches at least, by matching nearby words and rewriting the rest."""
+    theirs, place, edits, unmatched = other.split(" "), 0, 0, 0
+    for word in one.split(" "):
+        if word in theirs[place : place + NEARBY_WORDS]:
+            found = theirs.index(word, place)
+            if unmatched or found > place:
+                edits += max(unmatched, sum(map(len, theirs[place:found])) + found - place)
+            place, unmatched = found + 1, 0
+        else:
+            unmatched += len(word) + 1
+    edits += max(unmatched, sum(map(len, theirs[place:])) + len(theirs) - place)
+    longer = max(len(one), len(other), 1)
+    return (longer - edits) / longer
+
+
 def block_masks(max_bits: int, lines: int) -> np.ndarray:
     """Bit masks such that fingerprints within ``max_bits`` agree under one. More lines get more and wider masks."""
     wanted = lines.bit_length() + SPARE_KEY_BITS
@@ -176,58 +209,99 @@ def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 "line_no": (filled - split.offsets.to_numpy()[document]).astype(np.int32),
                 "digest": digests.view(np.int64),
                 "simhash": simhashes(lines),
+                "length": pc.utf8_length(lines),
             }
         )
 
 
-def _block_matches(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """The lines that agree with another line under some mask, once for each such ``bucket``, with its ``size``."""
+def _key_matches(texts: DataFrame, distinct: DataFrame, max_bits: int, similarity: float) -> DataFrame:
+    """The lines that share a key with another line, once for each such ``bucket``, with its ``size``."""
     lines = distinct.count()
     masks = block_masks(max_bits, lines)
 
-    def keys_of(block: pa.Table) -> np.ndarray:
-        return extend(mix(masks), block["simhash"].to_numpy().view(np.uint64)[:, None] & masks).ravel()
+    def keyed(own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        masked = extend(mix(masks), own["simhash"].to_numpy().view(np.uint64)[:, None] & masks)
+        parts, start = [(np.arange(len(own)).repeat(len(masks)), masked.ravel())], 0
+        for batch in bounded(own.to_batches(), "line", KEY_BATCH_BYTES):
+            parts += [(start + rows, keys) for rows, keys in line_keys(normalize(batch["line"]), similarity)]
+            start += len(batch)
+        return tuple(map(np.concatenate, zip(*parts)))
 
     def matches(block: pa.Table, totals: Totals) -> pa.Table:
-        keys = keys_of(block)
+        own = _block_lines(block)
+        rows, keys = keyed(own)
         sizes = totals(keys)
         shared = np.flatnonzero(sizes > 1)
-        found = block.select(["node", "simhash"]).take(shared // len(masks))
+        found = own.select(["node", "length"]).take(rows[shared])
         return found.append_column("bucket", [keys[shared].view(np.int64)]).append_column("size", [sizes[shared]])
 
-    blocks = Blocks(distinct.select("node", "simhash"), lines * masks.nbytes, "node")
-    return blocks.with_counts(keys_of, matches, "node long, simhash long, bucket long, size long", BOUNDING_BITS)
+    # Dealt by document, the lines meet their texts in the block, which spares shuffling the texts for a join.
+    both = texts.unionByName(distinct, allowMissingColumns=True)
+    blocks = Blocks(both, text_size(texts) + lines * (len(masks) + BANDS))
+    return blocks.with_counts(lambda block: keyed(_block_lines(block))[1], matches, MATCHES, BOUNDING_BITS)
 
 
-def _with_neighbours(matches: DataFrame, max_bits: int) -> DataFrame:
-    """Leave out the members of small buckets that are close to no other, before any text is fetched for them.
+def _block_lines(block: pa.Table) -> pa.Table:
+    """The rows that name a ``node``, each with its ``line`` from the row that holds the document's ``text``."""
+    docs, wanted = (block.filter(block[column].is_valid()) for column in ("text", "node"))
+    split = pc.split_pattern(docs["text"].combine_chunks(), "\n")
+    starts = split.offsets.take(pc.index_in(wanted["doc_id"], docs["doc_id"].combine_chunks()))
+    return wanted.append_column("line", split.flatten().take(pc.add(starts, wanted["line_no"])))
 
-    Lines of one language have related fingerprints, so most such meetings are by chance. Larger buckets stay whole.
-    """
-    is_small = F.col("size") <= SMALL_BUCKET
-    buckets = matches.where(is_small).groupBy("bucket").agg(F.expr("collect_list(struct(node, simhash)) AS members"))
-    is_close = f"other.node != one.node AND bit_count(one.simhash ^ other.simhash) <= {max_bits}"
-    close = buckets.selectExpr("bucket", f"explode(filter(members, one -> exists(members, other -> {is_close})).node)")
-    return matches.where(~is_small).select("bucket", "node").union(close)
+
+def _pairs(matches: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs within buckets, but for those whose lengths alone are too many edits apart."""
+    buckets = matches.groupBy("bucket").agg(F.expr("collect_list(struct(node, length)) AS members"))
+    ones = buckets.selectExpr("explode(members) AS one", "members")
+    both = ones.selectExpr("one", "explode(members) AS other").where("one.node > other.node")
+    ratio = F.least("one.length", "other.length") / F.greatest("one.length", "other.length")
+    return both.where(ratio >= similarity).selectExpr("one.node AS node", "other.node AS component").distinct()
+
+
+def _similar_pairs(pairs: DataFrame, values: DataFrame, similarity: float, scratch: TemporaryFolder) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "one", KEY_BATCH_BYTES):
+            ones, others = batch["one"].to_pylist(), batch["other"].to_pylist()
+            linked = np.fromiter(map(least_similarity, ones, others), float) >= similarity
+            unsure = np.flatnonzero(~linked)
+            sides = pa.concat_arrays([batch["one"].take(unsure), batch["other"].take(unsure)])
+            for row in unsure[may_be_similar(sides, *np.split(np.arange(len(sides)), 2), similarity)]:
+                linked[row] = edit_similarity(ones[row], others[row]) >= similarity
+            yield batch.select(["node", "component"]).filter(linked)
+        release_memory()
+
+    halves = store(salted_join(pairs, values.selectExpr("node", "value.line AS one"), ["node"]), scratch)
+    others = values.selectExpr("node AS component", "value.line AS other")
+    return salted_join(halves, others, ["component"]).mapInArrow(verify, EDGES)
 
 
 def _line_texts(texts: DataFrame, wanted: DataFrame, scratch: TemporaryFolder) -> DataFrame:
-    """Fetch only the lines that have candidates."""
-    requests = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no", "simhash")).alias("requests"))
+    """Fetch and normalise only the lines that have candidates."""
+
+    def normalized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "line", BATCH_BYTES):
+            yield pa.record_batch({"node": batch["node"], "line": normalize(batch["line"])})
+
+    requests = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("requests"))
     found = attach(texts, requests, ["doc_id"], "inner").select(F.split("text", "\n").alias("lines"), "requests")
-    fetched = found.select("lines", F.inline("requests"))
-    return store(fetched.selectExpr("node", "struct(simhash, lines[line_no] AS line) AS value"), scratch)
+    fetched = found.select("lines", F.inline("requests")).selectExpr("node", "lines[line_no] AS line")
+    lines = fetched.mapInArrow(normalized, "node long, line string")
+    return store(lines.selectExpr("node", "struct(line) AS value"), scratch)
 
 
-def _resemblance(max_bits: int, similarity: float) -> Similarity:
+def _resemblance(similarity: float) -> Similarity:
     def linked(one: dict, other: dict) -> bool:
-        if ((one["simhash"] ^ other["simhash"]) % 2**64).bit_count() > max_bits:
+        shorter, longer = sorted((one["line"], other["line"]), key=len)
+        if len(shorter) / len(longer) < similarity:
             return False
-        return edit_similarity(*normalize(pa.array([one["line"], other["line"]])).to_pylist()) >= similarity
+        return least_similarity(longer, shorter) >= similarity or edit_similarity(longer, shorter) >= similarity
 
     def may_link(ones: pa.StructArray, others: pa.StructArray) -> np.ndarray:
-        hashes = (side.field("simhash").to_numpy().view(np.uint64) for side in (ones, others))
-        return np.bitwise_count(np.bitwise_xor.outer(*hashes)) <= max_bits
+        sides = [ones.field("line"), others.field("line")]
+        possible = similarity_bounds(*sides) >= similarity
+        rows, columns = np.nonzero(possible)
+        possible[rows, columns] = may_be_similar(pa.concat_arrays(sides), rows, columns + len(ones), similarity)
+        return possible
 
     return Similarity(linked, may_link)
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabaudit.llm.arrays import mix
-from tabaudit.llm.lines import block_masks, deduplicated_lines, edit_similarity, remove_repeated_lines, simhashes
+from tabaudit.llm.line_keys import line_keys, may_be_similar, similarity_bounds
+from tabaudit.llm.lines import (
+    block_masks,
+    deduplicated_lines,
+    edit_similarity,
+    least_similarity,
+    remove_repeated_lines,
+    simhashes,
+)
 from tests.llm.corpora import ODD_ROWS, by_id, docs_frame, edited, prose, table_rows, texts_by_id
 from tests.llm.groups import components_of
 
@@ -30,16 +39,25 @@ def plain_distance(one: str, other: str) -> int:
     return row[-1]
 
 
-def brute_force(rows, max_bits=3, similarity=0.8):
+def brute_force(rows, similarity=0.8):
     def normal(line):
         return re.sub("[^a-z0-9\x80-\U0010ffff]+", " ", line.lower()).strip(" ")
 
+    def numbered_runs(line):
+        counts = Counter(line[start : start + 3] for start in range(len(line)))
+        return {f"{run}|{number}" for run, count in counts.items() for number in range(count)}
+
     def linked(one, other):
-        return (hashes[one] ^ hashes[other]).bit_count() <= max_bits and edit_similarity(one, other) >= similarity
+        # An edit spoils at most three runs and changes the length by at most one, which saves most comparisons.
+        longer = max(len(one), len(other))
+        if min(len(one), len(other)) / longer < similarity:
+            return False
+        edits = (longer - len(runs[one] & runs[other])) // 3
+        return (longer - edits) / longer >= similarity and edit_similarity(one, other) >= similarity
 
     texts = {doc_id: text.split("\n") for doc_id, text in texts_by_id(rows).items()}
-    hashes = {key: plain_simhash(key) for lines in texts.values() for key in map(normal, lines) if key}
-    group, seen, kept = components_of({key: key for key in hashes}, linked), set(), {}
+    runs = {key: numbered_runs(key) for lines in texts.values() for key in map(normal, lines) if key}
+    group, seen, kept = components_of({key: key for key in runs}, linked), set(), {}
     for doc_id, lines in texts.items():
         kept[doc_id] = []
         for line in lines:
@@ -70,6 +88,37 @@ def test_close_fingerprints_agree_under_some_mask(flipped, lines):
     assert (block_masks(len(flipped), lines) & np.uint64(sum(1 << bit for bit in flipped)) == 0).any()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abé漢 ", min_size=1, max_size=40), min_size=4, max_size=4), st.integers(0, 12))
+def test_the_edit_similarity_lies_within_its_quick_bounds(parts, repeats):
+    one, other = parts[0] + parts[1] * repeats + parts[2], parts[1] * repeats + parts[3]
+    lines, similarity = pa.array([one, other]), edit_similarity(one, other)
+    assert least_similarity(one, other) <= similarity
+    assert (similarity_bounds(lines, lines) >= similarity).all()
+    assert may_be_similar(lines, np.array([0, 1]), np.array([1, 0]), similarity).all()
+
+
+def test_similar_short_lines_always_share_a_key():
+    chance = random.Random(3)
+    lines = sorted({"".join(chance.choices("aé", k=chance.randrange(1, 15))) for _ in range(200)})
+    rows, keys = map(np.concatenate, zip(*line_keys(pa.array(lines), 0.8)))
+    offered = {line: set(keys[rows == row].tolist()) for row, line in enumerate(lines)}
+    assert all(offered[one] & offered[other] for one in lines for other in lines if edit_similarity(one, other) >= 0.8)
+
+
+def test_similar_lines_go_however_far_apart_their_fingerprints_are(spark):
+    chance = random.Random(6)
+    # Made-up lines, each followed by a deliberately corrupted copy, and then a crowd of such copies of one line.
+    originals = [prose(chance, size) for size in (3, 6, 12, 25, 60, 120) for _ in range(8)]
+    lines = [line for words in originals for line in (words, edited(chance, words, len(words) // 6 + 1))]
+    lines += [edited(chance, originals[30], chance.randrange(1, 7)) for _ in range(90)]
+    rows = list(enumerate([*map(" ".join, lines), "read more", "reed more", "lead mole"]))
+    expected = brute_force(rows)
+    removed = [number for number in range(1, 2 * len(originals), 2) if expected[number][1]]
+    assert sum((plain_simhash(rows[n][1]) ^ plain_simhash(rows[n - 1][1])).bit_count() > 3 for n in removed) > 25
+    assert by_id(remove_repeated_lines(docs_frame(spark, rows)), "text", "n_removed") == expected
+
+
 def test_the_first_occurrence_stays_and_so_do_blank_lines(spark):
     rows = [(2, "Read MORE...\n\nown\n---\nown"), (1, "first\n\nread more\n---"), (3, None), (4, ""), (5, "First!")]
     assert by_id(remove_repeated_lines(docs_frame(spark, rows)), "text", "n_lines", "n_removed") == {
