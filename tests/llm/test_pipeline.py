@@ -38,7 +38,7 @@ def test_every_stage_removes_its_own_case_and_nothing_else(spark, planted, out):
         rows = by_id(docs, "text", "n_chars", "row")
         removed[name], ids = ids - set(rows), set(rows)
     assert removed == {
-        "quality_classifier": {JUNK, None, -5, 9001, 9002, 9003},
+        "quality_classifier": {JUNK, None, -5, *range(9001, 9008), 2**62},
         "line_dedup": {COPY},
         "jaccard_join": {NEAR_COPY},
         "decontamination": {LEAK},
