@@ -24,6 +24,8 @@ LENGTH_CLASSES = [(SHORT_LINE, 30, 3, 4), (30, 100, 5, 8), (100, 250, 6, 32), (2
 RUN_MULTIPLIER = np.uint32(0x9E3779B1)
 HISTOGRAM_BITS = {1: 7, 2: 9}
 PIECE, PIECES_AT_ONCE = 64, 1 << 13
+# About the fewest edits that fit a piece to unrelated text. Only the speed depends on it.
+UNRELATED_EDITS = 34
 
 
 def line_keys(lines: pa.Array, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -56,27 +58,37 @@ def may_be_similar(lines: pa.Array, ones: np.ndarray, others: np.ndarray, simila
     """For pairs of line numbers, False only where the edit similarity is too low. Tighter than counting runs.
 
     Turning one line into another takes at least the edits with which each of its pieces best fits a part of the other.
+    The first pieces settle that for unrelated lines, so the others are fitted only for the pairs that remain.
     """
+    involved, places = np.unique(np.concatenate([ones, others]), return_inverse=True)
+    lines, (ones, others) = lines.take(involved), np.split(places, 2)
     lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    rows, hashes = _runs(lines, 1)
-    letters, starts, pieces = (hashes >> 24).astype(np.uint8), offsets_of(lengths), -(-lengths // PIECE)
-    places, first_pieces = np.arange(len(rows)) - starts[rows], offsets_of(pieces)
-    occurrences = np.zeros(first_pieces[-1] << 8, np.uint64)
-    np.add.at(occurrences, (first_pieces[rows] + places // PIECE) << 8 | letters, 1 << (places % PIECE).view(np.uint64))
-
-    possible = np.zeros(len(ones), bool)
-    for pairs in np.split(np.arange(len(ones)), run_starts(offsets_of(pieces[ones])[:-1] // PIECES_AT_ONCE))[1:]:
-        counts, longer = pieces[ones[pairs]], np.maximum(lengths[ones[pairs]], lengths[others[pairs]])
-        one, other, piece = ones[pairs].repeat(counts), others[pairs].repeat(counts), ranges(0 * counts, counts)
-        sizes, growth = np.minimum(lengths[one] - piece * PIECE, PIECE), lengths[other] - lengths[one]
-        # Moving a piece by d places takes |d| edits before it and |growth - d| after it.
-        allowed = np.maximum(np.ceil(longer * (1 - similarity)).astype(np.int64).repeat(counts), abs(growth))
-        first = np.clip(piece * PIECE - (allowed - growth) // 2, 0, lengths[other])
-        last = np.clip(piece * PIECE + sizes + (allowed + growth) // 2, first, lengths[other])
-        tables = (first_pieces[one] + piece) << 8
-        edits = _best_fits(occurrences, tables, sizes, letters, starts[other] + first, last - first)
-        possible[pairs] = (longer - np.add.reduceat(edits, offsets_of(counts)[:-1])) / longer >= similarity
-    return possible
+    starts, pieces = offsets_of(lengths), -(-lengths // PIECE)
+    letters, first_pieces = (_characters(lines, 0) * RUN_MULTIPLIER >> 24).astype(np.uint8), offsets_of(pieces)
+    used = np.bincount(letters) > 0
+    letters, alphabet = (np.cumsum(used) - 1).astype(np.uint8).take(letters), used.sum()
+    places = ranges(first_pieces[:-1] * PIECE, lengths)
+    occurrences = np.zeros(first_pieces[-1] * alphabet, np.uint64)
+    np.add.at(occurrences, places // PIECE * alphabet + letters, 1 << (places & PIECE - 1).view(np.uint64))
+
+    longer = np.maximum(lengths[ones], lengths[others])
+    allowance = np.ceil(longer * (1 - similarity)).astype(np.int64)
+    edits, done = np.zeros_like(longer), np.zeros_like(longer)
+    for stop in (np.minimum(allowance // UNRELATED_EDITS + 1, pieces[ones]), pieces[ones]):
+        left = np.flatnonzero((done < stop) & ((longer - edits) / longer >= similarity))
+        for pairs in np.split(left, run_starts(offsets_of((stop - done)[left])[:-1] // PIECES_AT_ONCE))[1:]:
+            counts = stop[pairs] - done[pairs]
+            one, other, piece = ones[pairs].repeat(counts), others[pairs].repeat(counts), ranges(done[pairs], counts)
+            sizes, growth = np.minimum(lengths[one] - piece * PIECE, PIECE), lengths[other] - lengths[one]
+            # Moving a piece by d places takes |d| edits before it and |growth - d| after it.
+            allowed = np.maximum(allowance[pairs].repeat(counts), abs(growth))
+            first = np.clip(piece * PIECE - (allowed - growth) // 2, 0, lengths[other])
+            last = np.clip(piece * PIECE + sizes + (allowed + growth) // 2, first, lengths[other])
+            tables = (first_pieces[one] + piece) * alphabet
+            fits = _best_fits(occurrences, tables, sizes, letters, starts[other] + first, last - first)
+            edits[pairs] += np.add.reduceat(fits, offsets_of(counts)[:-1])
+        done = stop
+    return (longer - edits) / longer >= similarity
 
 
 def _best_fits(
@@ -94,7 +106,7 @@ def _best_fits(
     rises, falls = ~np.zeros_like(best), np.zeros_like(best)
     for step, left in enumerate(np.searchsorted(-widths[order], -np.arange(widths.max()))):
         rises, falls, distances, last_rows = rises[:left], falls[:left], distances[:left], last_rows[:left]
-        matches = occurrences[tables[:left] + letters[step:][starts[:left]]] | falls
+        matches = occurrences.take(tables[:left] + letters[step:].take(starts[:left])) | falls
         level = ((matches & rises) + rises ^ rises) | matches
         gains, losses = falls | ~(level | rises), level & rises
         distances += (gains >> last_rows & 1) - (losses >> last_rows & 1)
@@ -104,10 +116,14 @@ def _best_fits(
     return best[np.argsort(order)].view(np.int64)
 
 
+def _characters(lines: pa.Array, padding: int) -> np.ndarray:
+    return np.frombuffer("".join([*lines.to_pylist(), " " * padding]).encode("utf-32-le"), "<u4")
+
+
 def _runs(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The line number and a 32-bit hash of each run of ``width`` characters."""
     lengths = pc.utf8_length(lines).to_numpy()
-    characters = np.frombuffer("".join([*lines.to_pylist(), " " * width]).encode("utf-32-le"), "<u4")
+    characters = _characters(lines, width)
     hashes = np.zeros(len(characters) - width, np.uint32)
     for shift in range(width):
         hashes += characters[shift : shift - width]

@@ -6,20 +6,21 @@ of that many blocks misses no such pair. Most similar lines lie further apart th
 :mod:`tabaudit.llm.line_keys` are joined as well. Edit similarity alone decides between lines that share any key.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import combinations, pairwise
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabaudit.llm.arrays import (
     LOW_BYTES,
     as_binary,
+    as_lists,
     bounded,
     changes,
     eight_bytes,
@@ -28,35 +29,41 @@ from tabaudit.llm.arrays import (
     offsets_of,
     ranges,
     release_memory,
+    run_starts,
     text_bytes,
-    true_runs,
 )
-from tabaudit.llm.corpus import boxed, one_per_id, text_size
-from tabaudit.llm.counting import BOUNDING_BITS, Blocks, Totals
+from tabaudit.llm.corpus import boxed, one_per_id
 from tabaudit.llm.line_keys import BANDS, line_keys, may_be_similar, similarity_bounds
 from tabaudit.llm.linking import EDGES, Similarity, link_buckets
+from tabaudit.llm.packing import pack, shard_count, shard_of, unpack
 from tabaudit.operators.components import connected_components
-from tabaudit.operators.joins import attach, salted_join
+from tabaudit.operators.joins import attach
 from tabaudit.sources.storage import TemporaryFolder
 from tabaudit.sources.tables import load
-from tabaudit.workspace import scratch_folder, store
+from tabaudit.workspace import scratch_folder, store, task_count
 
 MAX_BITS = 3
 SIMILARITY = 0.8
 
 FEATURE_BYTES = 5
 BATCH_BYTES = 1 << 17
-KEY_BATCH_BYTES = 1 << 19
+KEY_BATCH_BYTES = 1 << 18
+LINK_BATCH_BYTES = 1 << 20
 LOW_BITS = np.uint64(0x0101010101010101)
 # Join keys get this many bits more than it takes to number the lines, which keeps chance meetings rare.
 SPARE_KEY_BITS = 14
 MOST_KEY_BLOCKS = 7
-# The pairs of a bucket are listed up to this size. Larger buckets are linked whole, through pivots and tiles.
+# One task compares a bucket of up to this size. Larger buckets are linked whole, through pivots and tiles.
 SMALL_BUCKET = 32
 NEARBY_WORDS = 4
+WORD_CHARACTER = r"[A-Za-z0-9\P{ASCII}]"
 
-LINES = "doc_id long, line_no int, digest long, simhash long, length int"
-MATCHES = "node long, length int, bucket long, size long"
+LINES = "doc_id long, line_no int, line string"
+PACKED_KEYS = "shard long, first_node long, keys binary, nodes binary"
+BUCKETS = "bucket long, size long, nodes array<long>"
+
+# From normalised lines to arrays of line numbers and of their evenly spread 64-bit keys.
+Keys = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 def repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float = SIMILARITY) -> DataFrame:
@@ -72,21 +79,15 @@ def repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(ifnull(text, '')) AS text")
     with scratch_folder(docs.sparkSession) as scratch:
-        lines = store(texts.mapInArrow(_fingerprint_lines, LINES), scratch)
         first = F.min(F.struct("doc_id", "line_no")).alias("first")
-        distinct = lines.groupBy("digest", "simhash", "length").agg(first).select("simhash", "length", "first.*")
-        distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()), scratch)
-        matches = store(_key_matches(texts, distinct, max_bits, similarity), scratch)
-        pairs = store(_pairs(matches.where(F.col("size") <= SMALL_BUCKET), similarity), scratch)
-        paired = distinct.join(pairs.selectExpr("explode(array(node, component)) AS node"), "node", "left_semi")
-        edges = store(_similar_pairs(pairs, _line_texts(texts, paired, scratch), similarity, scratch), scratch)
-        crowds = matches.where(F.col("size") > SMALL_BUCKET).select("bucket", "node", F.lit(0.0).alias("oddness"))
-        if not crowds.isEmpty():
-            values = _line_texts(texts, distinct.join(crowds.select("node").distinct(), "node", "left_semi"), scratch)
-            edges = edges.unionByName(link_buckets(crowds, values, _resemblance(similarity)))
-        components = connected_components(edges, "node", "component")
+        # The hash spares the sorts from comparing texts.
+        distinct = texts.mapInArrow(_normalized_lines, LINES).groupBy(F.xxhash64("line"), "line").agg(first)
+        distinct = store(distinct.select("line", "first.*", F.monotonically_increasing_id().alias("node")), scratch)
+        components = connected_components(_links(distinct, max_bits, similarity, scratch), "node", "component")
         kept = distinct.join(components, "node", "left").groupBy(F.coalesce("component", "node")).agg(first)
-        repeats = lines.join(kept.select("first.*"), ["doc_id", "line_no"], "left_anti")
+        lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        worded = lines.where(F.col("line").rlike(WORD_CHARACTER))
+        repeats = worded.join(kept.select("first.*"), ["doc_id", "line_no"], "left_anti")
         return store(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats")))
 
 
@@ -116,9 +117,12 @@ def normalize(lines: pa.Array) -> pa.Array:
     """The words of each line in lower case, joined by single spaces."""
     data, offsets = text_bytes(pc.utf8_lower(lines))
     in_word = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))) | ((data >= ord("0")) & (data <= ord("9")))
-    starts, lengths = true_runs(in_word, offsets)
-    words = as_binary(data[in_word], offsets_of(lengths)).view(pa.string())
-    return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(starts, offsets).astype(np.int32), words), " ")
+    after_word = np.append(False, in_word)
+    after_word[offsets] = False
+    kept = in_word | after_word[:-1]
+    spaced = np.maximum(data * in_word, ord(" "))[kept]
+    offsets = offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
+    return pc.ascii_rtrim(as_binary(spaced, offsets).view(pa.string()), " ")
 
 
 def simhashes(lines: pa.Array) -> np.ndarray:
@@ -196,111 +200,184 @@ def block_masks(max_bits: int, lines: int) -> np.ndarray:
     return np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64)
 
 
-def _fingerprint_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", BATCH_BYTES):
+def _normalized_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, "text", KEY_BATCH_BYTES):
         split = pc.split_pattern(batch["text"], "\n")
         lines = normalize(split.flatten())
         filled = np.flatnonzero(pc.binary_length(lines).to_numpy())
-        lines, document = lines.take(filled), split.value_parent_indices().to_numpy()[filled]
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, lines.view(pa.binary()).to_pylist()), np.uint64)
+        document = split.value_parent_indices().to_numpy()[filled]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(document),
                 "line_no": (filled - split.offsets.to_numpy()[document]).astype(np.int32),
-                "digest": digests.view(np.int64),
-                "simhash": simhashes(lines),
-                "length": pc.utf8_length(lines),
+                "line": lines.take(filled),
             }
         )
 
 
-def _key_matches(texts: DataFrame, distinct: DataFrame, max_bits: int, similarity: float) -> DataFrame:
-    """The lines that share a key with another line, once for each such ``bucket``, with its ``size``."""
-    lines = distinct.count()
-    masks = block_masks(max_bits, lines)
-
-    def keyed(own: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        masked = extend(mix(masks), own["simhash"].to_numpy().view(np.uint64)[:, None] & masks)
-        parts, start = [(np.arange(len(own)).repeat(len(masks)), masked.ravel())], 0
-        for batch in bounded(own.to_batches(), "line", KEY_BATCH_BYTES):
-            parts += [(start + rows, keys) for rows, keys in line_keys(normalize(batch["line"]), similarity)]
-            start += len(batch)
-        return tuple(map(np.concatenate, zip(*parts)))
-
-    def matches(block: pa.Table, totals: Totals) -> pa.Table:
-        own = _block_lines(block)
-        rows, keys = keyed(own)
-        sizes = totals(keys)
-        shared = np.flatnonzero(sizes > 1)
-        found = own.select(["node", "length"]).take(rows[shared])
-        return found.append_column("bucket", [keys[shared].view(np.int64)]).append_column("size", [sizes[shared]])
-
-    # Dealt by document, the lines meet their texts in the block, which spares shuffling the texts for a join.
-    both = texts.unionByName(distinct, allowMissingColumns=True)
-    blocks = Blocks(both, text_size(texts) + lines * (len(masks) + BANDS))
-    return blocks.with_counts(lambda block: keyed(_block_lines(block))[1], matches, MATCHES, BOUNDING_BITS)
-
-
-def _block_lines(block: pa.Table) -> pa.Table:
-    """The rows that name a ``node``, each with its ``line`` from the row that holds the document's ``text``."""
-    docs, wanted = (block.filter(block[column].is_valid()) for column in ("text", "node"))
-    split = pc.split_pattern(docs["text"].combine_chunks(), "\n")
-    starts = split.offsets.take(pc.index_in(wanted["doc_id"], docs["doc_id"].combine_chunks()))
-    return wanted.append_column("line", split.flatten().take(pc.add(starts, wanted["line_no"])))
-
-
-def _pairs(matches: DataFrame, similarity: float) -> DataFrame:
-    """The distinct pairs within buckets, but for those whose lengths alone are too many edits apart."""
-    buckets = matches.groupBy("bucket").agg(F.expr("collect_list(struct(node, length)) AS members"))
-    ones = buckets.selectExpr("explode(members) AS one", "members")
-    both = ones.selectExpr("one", "explode(members) AS other").where("one.node > other.node")
-    ratio = F.least("one.length", "other.length") / F.greatest("one.length", "other.length")
-    return both.where(ratio >= similarity).selectExpr("one.node AS node", "other.node AS component").distinct()
-
-
-def _similar_pairs(pairs: DataFrame, values: DataFrame, similarity: float, scratch: TemporaryFolder) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "one", KEY_BATCH_BYTES):
-            ones, others = batch["one"].to_pylist(), batch["other"].to_pylist()
-            linked = np.fromiter(map(least_similarity, ones, others), float) >= similarity
-            unsure = np.flatnonzero(~linked)
-            sides = pa.concat_arrays([batch["one"].take(unsure), batch["other"].take(unsure)])
-            for row in unsure[may_be_similar(sides, *np.split(np.arange(len(sides)), 2), similarity)]:
-                linked[row] = edit_similarity(ones[row], others[row]) >= similarity
-            yield batch.select(["node", "component"]).filter(linked)
-        release_memory()
+def _links(distinct: DataFrame, max_bits: int, similarity: float, scratch: TemporaryFolder) -> DataFrame:
+    """Edges that connect the similar ones among all lines that share a key."""
+    lines = distinct.select("node", "line")
+    count = lines.count()
+    masks = block_masks(max_bits, count)
+
+    def block_keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        masked = extend(mix(masks), simhashes(texts).view(np.uint64)[:, None] & masks)
+        yield np.arange(len(texts)).repeat(len(masks)), masked.ravel()
+
+    # One kind of key at a time is on disk.
+    buckets = store(_buckets(lines, block_keys, count * len(masks)), scratch)
+    buckets = buckets.union(store(_buckets(lines, partial(line_keys, similarity=similarity), count * BANDS), scratch))
+    edges = store(link_small_buckets(buckets.where(F.col("size") <= SMALL_BUCKET), lines, similarity), scratch)
+    crowds = buckets.where(F.col("size") > SMALL_BUCKET).selectExpr("bucket", "explode(nodes) AS node", "0D AS oddness")
+    if crowds.isEmpty():
+        return edges
+    crowded = attach(lines, crowds.select("node").distinct(), ["node"], "left_semi")
+    values = store(crowded.selectExpr("node", "struct(line) AS value"), scratch)
+    return edges.unionByName(link_buckets(crowds, values, _resemblance(similarity)))
+
+
+def _buckets(lines: DataFrame, keys_of: Keys, expected_keys: int) -> DataFrame:
+    """The ``nodes`` that share a key, and their number as ``size``. A large ``bucket`` takes several rows.
+
+    Keys are told apart by their shard and 32 more bits. The few buckets that this merges only add candidates.
+    """
+    shards = shard_count(lines.sparkSession, 4 * expected_keys)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # A node travels as its last 16 bits, in a row of nodes that agree in all the others.
+            first_nodes = batch["node"].to_numpy() >> 16 << 16
+            for start, stop in pairwise([*run_starts(first_nodes), len(batch)]):
+                parts = [
+                    (shard_of(keys, shards), keys.astype(np.uint32), part["node"].to_numpy().astype(np.uint16)[rows])
+                    for part in bounded([batch[start:stop]], "line", KEY_BATCH_BYTES)
+                    for rows, keys in keys_of(part["line"])
+                ]
+                targets, keys, nodes = map(np.concatenate, zip(*parts))
+                yield pack(targets, {"first_node": first_nodes[start]}, keys=keys, nodes=nodes)
+
+    def shared(shard: pa.Table) -> pa.Table:
+        (keys, counts), (nodes, _) = unpack(shard["keys"], np.uint32), unpack(shard["nodes"], np.uint16)
+        ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
+        opens = np.append(changes(ordered >> 32), True)
+        places = ordered[~(opens[:-1] & opens[1:])].astype(np.uint32)
+        keys, nodes = keys[places], shard["first_node"].to_numpy().repeat(counts)[places] + nodes[places]
+        starts = run_starts(keys)
+        sizes = np.diff(starts, append=len(keys))
+        rows = -(-sizes // SMALL_BUCKET)
+        cuts = ranges(starts, rows, SMALL_BUCKET)
+        return pa.table(
+            {
+                "bucket": keys[cuts].astype(np.int64) | shard["shard"][0].as_py() << 32,
+                "size": sizes.repeat(rows),
+                "nodes": as_lists(nodes, np.append(cuts, len(keys))),
+            }
+        )
 
-    halves = store(salted_join(pairs, values.selectExpr("node", "value.line AS one"), ["node"]), scratch)
-    others = values.selectExpr("node AS component", "value.line AS other")
-    return salted_join(halves, others, ["component"]).mapInArrow(verify, EDGES)
+    packed = lines.mapInArrow(deal, PACKED_KEYS).repartition(task_count(lines.sparkSession), "shard")
+    return packed.groupBy("shard").applyInArrow(shared, BUCKETS)
 
 
-def _line_texts(texts: DataFrame, wanted: DataFrame, scratch: TemporaryFolder) -> DataFrame:
-    """Fetch and normalise only the lines that have candidates."""
+def link_small_buckets(buckets: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Edges that connect the similar ``lines`` among each bucket's ``nodes``: at most one per node and bucket.
 
-    def normalized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "line", BATCH_BYTES):
-            yield pa.record_batch({"node": batch["node"], "line": normalize(batch["line"])})
+    All buckets with the same least node, their pivot, are compared together, so a text travels once for all of them.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in bounded(batches, "line", LINK_BATCH_BYTES):
+            pivots = np.flatnonzero(batch["node"].to_numpy() == batch["pivot"].to_numpy())
+            if len(pivots) and (waiting or pivots[-1]):
+                yield _spanning_edges(pa.Table.from_batches([*waiting, batch[: pivots[-1]]]), similarity)
+                waiting, batch = [], batch[pivots[-1] :]
+            waiting.append(batch)
+        if waiting:
+            yield _spanning_edges(pa.Table.from_batches(waiting), similarity)
+        release_memory()
 
-    requests = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("requests"))
-    found = attach(texts, requests, ["doc_id"], "inner").select(F.split("text", "\n").alias("lines"), "requests")
-    fetched = found.select("lines", F.inline("requests")).selectExpr("node", "lines[line_no] AS line")
-    lines = fetched.mapInArrow(normalized, "node long, line string")
-    return store(lines.selectExpr("node", "struct(line) AS value"), scratch)
+    sets = buckets.selectExpr("array_min(nodes) AS pivot", "sort_array(nodes) AS nodes").repartition("pivot").distinct()
+    members = sets.selectExpr("pivot", "xxhash64(nodes) AS bucket", "explode(nodes) AS node")
+    members = members.groupBy("pivot", "node").agg(F.collect_list("bucket").alias("buckets")).join(lines, "node")
+    together = members.repartition(task_count(lines.sparkSession), "pivot").sortWithinPartitions("pivot", "node")
+    return together.mapInArrow(link, EDGES)
+
+
+def _spanning_edges(members: pa.Table, similarity: float) -> pa.RecordBatch:
+    """Join the evident copies of each pivot, then compare the pairs of a bucket that are not yet connected."""
+    lines, buckets = members["line"].combine_chunks(), members["buckets"].combine_chunks()
+    nodes, texts, lengths = members["node"].to_numpy(), lines.to_pylist(), pc.utf8_length(lines).to_numpy()
+    starts, own = run_starts(members["pivot"].to_numpy()), np.arange(len(nodes))
+    pivots, parents = starts.repeat(np.diff(starts, append=len(nodes))), own.tolist()
+
+    def of_like_length(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.minimum(lengths[ones], lengths[others]) / np.maximum(lengths[ones], lengths[others]) >= similarity
+
+    def root(row: int) -> int:
+        while parents[row] != row:
+            parents[row] = parents[parents[row]]
+            row = parents[row]
+        return row
+
+    for row in np.flatnonzero((own != pivots) & of_like_length(own, pivots)).tolist():
+        if least_similarity(texts[row], texts[pivots[row]]) >= similarity:
+            parents[row] = int(pivots[row])
+
+    keys = buckets.flatten().to_numpy()
+    order = np.argsort(keys)
+    keys, rows = keys[order], buckets.value_parent_indices().to_numpy()[order]
+    outside = (np.array(parents) != pivots)[rows]
+    first, last = (np.searchsorted(keys, keys[outside], side) for side in ("left", "right"))
+    ones, others = rows[outside].repeat(last - first), rows[ranges(first, last - first)]
+    wanted = (ones != others) & of_like_length(ones, others)
+    ones, others, places = _distinct_pairs(ones[wanted], others[wanted])
+
+    # The partner with which a line shares most buckets is its likeliest copy.
+    shared = np.bincount(places)
+    likely = np.argsort(-shared)[: np.count_nonzero(shared > 1)]
+    _, best = np.unique(np.stack([ones[likely], others[likely]], axis=1), return_index=True)
+    for pair in likely[np.unique(best // 2)]:
+        lesser, greater = sorted((root(ones[pair]), root(others[pair])))
+        if lesser != greater and least_similarity(texts[ones[pair]], texts[others[pair]]) >= similarity:
+            parents[greater] = lesser
+
+    roots = np.array(list(map(root, range(len(nodes)))))
+    ones, others = (side[roots[ones] != roots[others]] for side in (ones, others))
+    possible = may_be_similar(lines, ones, others, similarity)
+    for one, other in zip(ones[possible].tolist(), others[possible].tolist()):
+        lesser, greater = sorted((root(one), root(other)))
+        if lesser != greater and _is_similar(texts[one], texts[other], similarity):
+            parents[greater] = lesser
+    components = nodes[list(map(root, range(len(nodes))))]
+    return pa.record_batch({"node": nodes, "component": components}).filter(nodes != components)
+
+
+def _distinct_pairs(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once, whichever way round it came, and for each given pair its place among those."""
+    pairs, places = np.unique(np.minimum(ones, others) << 32 | np.maximum(ones, others), return_inverse=True)
+    return *np.divmod(pairs, 1 << 32), places
+
+
+def _is_similar(one: str, other: str, similarity: float) -> bool:
+    shorter, longer = sorted((one, other), key=len)
+    if len(shorter) / len(longer) < similarity:
+        return False
+    return least_similarity(longer, shorter) >= similarity or edit_similarity(longer, shorter) >= similarity
 
 
 def _resemblance(similarity: float) -> Similarity:
     def linked(one: dict, other: dict) -> bool:
-        shorter, longer = sorted((one["line"], other["line"]), key=len)
-        if len(shorter) / len(longer) < similarity:
-            return False
-        return least_similarity(longer, shorter) >= similarity or edit_similarity(longer, shorter) >= similarity
+        return _is_similar(one["line"], other["line"], similarity)
 
     def may_link(ones: pa.StructArray, others: pa.StructArray) -> np.ndarray:
         sides = [ones.field("line"), others.field("line")]
         possible = similarity_bounds(*sides) >= similarity
-        rows, columns = np.nonzero(possible)
-        possible[rows, columns] = may_be_similar(pa.concat_arrays(sides), rows, columns + len(ones), similarity)
+        lines = pa.concat_arrays(sides).dictionary_encode()
+        own, theirs = np.split(lines.indices.to_numpy().astype(np.int64), [len(ones)])
+        rows, columns = np.nonzero(possible & (own[:, None] != theirs))
+        *pairs, places = _distinct_pairs(own[rows], theirs[columns])
+        possible[rows, columns] = may_be_similar(lines.dictionary, *pairs, similarity)[places]
         return possible
 
     return Similarity(linked, may_link)

@@ -16,11 +16,14 @@ from tabaudit.llm.lines import (
     deduplicated_lines,
     edit_similarity,
     least_similarity,
+    link_small_buckets,
+    normalize,
     remove_repeated_lines,
     simhashes,
 )
 from tests.llm.corpora import ODD_ROWS, by_id, docs_frame, edited, prose, table_rows, texts_by_id
 from tests.llm.groups import components_of
+from tests.support import frame
 
 
 def plain_simhash(line: str) -> int:
@@ -149,3 +152,20 @@ def test_the_documents_table_loses_the_lines_that_brute_force_removes(spark, sma
 def test_a_corpus_without_any_words_stays_as_it_is(spark):
     assert by_id(remove_repeated_lines(docs_frame(spark, [(1, "\n"), (2, None)])), "text") == {1: "\n", 2: None}
     assert remove_repeated_lines(docs_frame(spark, [])).collect() == []
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aZ9É漢 -\t\0", max_size=12), max_size=6))
+def test_normalising_leaves_lower_case_words_between_single_spaces(lines):
+    expected = [" ".join(re.findall(r"\w+", line.lower())) for line in lines]
+    assert normalize(pa.array(lines, pa.string())).to_pylist() == expected
+
+
+def test_buckets_of_near_copies_give_edges_in_proportion_to_their_lines(crowded):
+    chance = random.Random(14)
+    # Deliberately corrupted copies of a made-up line, and an unrelated line as the least of each bucket.
+    original, buckets = prose(chance, 60), [list(range(start, start + 30)) for start in range(0, 150, 30)]
+    lines = [(n, " ".join(edited(chance, original, 1) if n % 30 else prose(chance, 60))) for n in range(150)]
+    members = crowded.createDataFrame([(nodes,) for nodes in buckets * 2], "nodes array<bigint>")
+    edges = link_small_buckets(members, frame(crowded, "node bigint, line string", lines), 0.8).collect()
+    assert sorted(map(tuple, edges)) == [(node, nodes[1]) for nodes in buckets for node in nodes[2:]]
