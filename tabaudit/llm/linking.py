@@ -19,7 +19,7 @@ from tabaudit.functions.columns import named
 from tabaudit.operators.components import connected_components
 from tabaudit.operators.joins import salted_join
 from tabaudit.sources.storage import TemporaryFolder
-from tabaudit.workspace import scratch_folder, store
+from tabaudit.workspace import scratch_folder, store, task_count
 
 TILE_MEMBERS = 128
 EDGES = "node long, component long"
@@ -110,7 +110,10 @@ def _pools(members: DataFrame) -> DataFrame:
 
 
 def _compare_tiles(pools: DataFrame, similarity: Similarity) -> DataFrame:
-    """A tile is a ``row`` of a pool's outsiders against a ``column`` of all its members."""
+    """A tile is a ``row`` of a pool's outsiders against a ``column`` of all its members.
+
+    Two outsiders of different rows meet only once, in the later row.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         probing = tile["probing"].to_numpy()
@@ -128,10 +131,13 @@ def _compare_tiles(pools: DataFrame, similarity: Similarity) -> DataFrame:
     def own(count: str) -> str:
         return f"pmod(xxhash64(node), ceil({count} / {TILE_MEMBERS}))"
 
-    def every(count: str) -> str:
-        return f"explode(sequence(0, ceil({count} / {TILE_MEMBERS}) - 1))"
+    def every(count: str, start: str = "0") -> str:
+        return f"explode(sequence({start}, ceil({count} / {TILE_MEMBERS}) - 1))"
 
+    first_row = f"if(outside, {own('outsiders')}, 0)"
     probes = pools.where("outside").selectExpr("*", f"{own('outsiders')} AS row", f"{every('size')} AS column")
-    members = pools.selectExpr("*", f"{every('outsiders')} AS row", f"{own('size')} AS column")
+    members = pools.selectExpr("*", f"{every('outsiders', first_row)} AS row", f"{own('size')} AS column")
     tiles = probes.withColumn("probing", F.lit(True)).union(members.withColumn("probing", F.lit(False)))
+    # Tiles cost far more than their bytes suggest, so Spark must not merge their partitions.
+    tiles = tiles.repartition(task_count(pools.sparkSession), "pool", "row", "column")
     return tiles.groupBy("pool", "row", "column").applyInArrow(compare, EDGES)

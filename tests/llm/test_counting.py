@@ -71,3 +71,17 @@ def test_a_crowd_is_linked_in_linear_work_and_chains_lose_no_link(crowded):
     expected = components_of(values, lambda one, other: abs(one - other) <= 1)
     assert found == {node: least for node, least in expected.items() if node != least}
     assert compared.value < 3 * len(values)
+
+
+def test_strangers_in_a_large_bucket_are_not_compared_both_ways_round(spark):
+    size, compared = 1000, spark.sparkContext.accumulator(0)
+
+    def may_link(ones, others):
+        compared.add(len(ones) * len(others))
+        return np.equal.outer(*(side.field("number").to_numpy() for side in (ones, others)))
+
+    members = spark.range(size).selectExpr("1L AS bucket", "id AS node", "0D AS oddness")
+    values = spark.range(size).selectExpr("id AS node", "struct(id DIV 2 AS number) AS value")
+    found = dict(link_buckets(members, values, Similarity(lambda one, other: one == other, may_link)).collect())
+    assert found == {node: node - 1 for node in range(1, size, 2)}
+    assert compared.value < 0.6 * size**2
