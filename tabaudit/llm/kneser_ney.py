@@ -10,19 +10,40 @@ ends in a uniform choice among the known words and one unknown word.
 Each order multiplies the probability by ``gamma(h)`` if the context is known, and by one more factor if the n-gram
 is. The model is stored as the logarithms of these factors, by n-gram hash. A document's log-probability is then a
 single join of its n-grams with that table, and a sum.
+
+For training, n-grams are sharded by their last word but one. An n-gram, its context and its suffixes all have that
+word in common, so only single words and the discounts have to be added up across shards.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import count_rows
-from tabaudit.llm.arrays import as_lists, bounded, changes, extend, mix, offsets_of, ranges, release_memory, word_hashes
-from tabaudit.operators.joins import attach, salted_join, union_sources
+from tabaudit.functions.aggregates import count_rows, tally
+from tabaudit.llm.arrays import (
+    bounded,
+    changes,
+    extend,
+    mix,
+    offsets_of,
+    ranges,
+    release_memory,
+    run_starts,
+    word_hashes,
+)
+from tabaudit.llm.corpus import text_size
+from tabaudit.llm.counting import BLOCK_BYTES
+from tabaudit.llm.packing import pack, shard_count, shard_of, unpack
+from tabaudit.operators.joins import attach, union_sources
 from tabaudit.workspace import scratch_folder, store, task_count
 
 ORDER = 3
@@ -34,6 +55,17 @@ WEIGHT_UNIT = 2.0**-24
 # What every task gets, however large the model: the commonest entries (4 MB) and a bit per hash prefix (16 MB).
 COMMON_ENTRIES = 1 << 18
 FILTER_BITS = 27
+# A corpus of more shards than this is scored in rounds, so that only a part of its n-grams is on disk at a time.
+SHARDS_IN_ONE_ROUND, MOST_ROUNDS = 64, 3
+
+NGRAMS = "shard long, tokens binary, counts binary"
+TALLIES = "shard long, n long, root long, gram long, count long, grams long"
+FACTORS = "shard long, gram binary, weight binary, uses binary"
+FACTOR_TYPES = {"gram": np.int64, "weight": np.int64, "uses": np.float32}
+WEIGHTS = "gram long, weight long, uses float"
+KEYED = "shard long, kind long, keys binary, values binary"
+# The kinds of keyed rows: weights by n-gram, documents by n-gram, and by document its weights and its words.
+ENTRIES, OCCURRENCES, SUMS, WORDS = range(4)
 
 
 class Model(NamedTuple):
@@ -44,6 +76,16 @@ class Model(NamedTuple):
     languages: DataFrame
 
 
+class _Level(NamedTuple):
+    """The distinct n-grams of one order in a shard. ``suffixes`` gives the row of each n-gram of the next order."""
+
+    root: np.ndarray
+    gram: np.ndarray
+    context: np.ndarray
+    counts: np.ndarray
+    suffixes: np.ndarray
+
+
 def train(docs: DataFrame, order: int = ORDER) -> Model:
     """Fit a model for each ``lang``, null included, on the whole ``text`` of the rows.
 
@@ -54,31 +96,38 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
         raise ValueError("the order must be at least 1")
     spark = docs.sparkSession
     with scratch_folder(spark) as scratch:
-        counts = store(_adjusted_counts(docs.repartition(task_count(spark)), order), scratch)
-        discounted = attach(counts, _discounts(counts), ["lang", "n"], "inner")
-        discounted = discounted.withColumn("discount", F.expr("discounts[int(least(count, 3)) - 1]"))
-        contexts = discounted.groupBy("lang", "n", "context").agg(
-            F.sum("count").alias("total"),
-            (F.sum("discount") / F.sum("count")).alias("gamma"),
-            (1 / (count_rows() + 1)).alias("uniform"),
-        )
-        contexts = store(contexts, scratch)
-        terms = salted_join(discounted, contexts.drop("lang", "n"), ["context"]).selectExpr(
-            "*", "(count - discount) / total AS own", "if(n = 1, uniform, 0) AS lower"
-        )
-        terms = store(terms.select("n", "gram", "suffix", "count", "gamma", "own", "lower"), scratch)
-
-        factors = [contexts.where("n > 1").selectExpr("context AS gram", "ln(gamma) AS weight", "total AS uses")]
-        level = terms.where("n = 1")
-        for n in range(1, order + 1):
-            if n > 1:
-                shorter = level.selectExpr("gram AS suffix", "own + gamma * lower AS lower")
-                level = salted_join(terms.where(F.col("n") == n).drop("lower"), shorter, ["suffix"])
-            factors.append(level.selectExpr("gram", "log1p(own / (gamma * lower)) AS weight", "count / n AS uses"))
-        weight = F.sum(F.rint(F.col("weight") / WEIGHT_UNIT).cast("long")).alias("weight")
-        weights = union_sources(factors).groupBy("gram").agg(weight, F.sum("uses").cast("float").alias("uses"))
-        languages = contexts.where("n = 1").selectExpr("lang", "ln(gamma * uniform) AS floor")
-        return Model(order, store(weights), store(languages))
+        texts = store(_with_root(docs.select("lang", "text")), scratch)
+        # Counting takes several times the memory of the text.
+        shards = shard_count(spark, 2 * text_size(texts))
+        ngrams = _sharded(texts.mapInArrow(partial(_deal_ngrams, order, shards), NGRAMS)).groupBy("shard")
+        tallies = store(ngrams.applyInArrow(lambda shard: _tallies(shard, order), TALLIES), scratch)
+        words = tallies.where("n = 1").groupBy("root", "n", "gram").agg(F.sum("count").alias("count"))
+        words = store(words.withColumn("grams", F.lit(1)), scratch)
+        discounts = store(_discounts(union_sources([words, tallies.where("n > 1")])), scratch)
+
+        words = attach(words, discounts, ["root", "n"], "inner")
+        words = words.withColumn("discount", F.expr("discounts[int(least(count, 3)) - 1]"))
+        unknown = F.sum("discount") / F.sum("count") / (count_rows() + 1)
+        roots = store(words.groupBy("root").agg(F.sum("count").alias("total"), unknown.alias("unknown")), scratch)
+        words = attach(words, roots, ["root"], "inner").withColumn("own", F.expr("(count - discount) / total"))
+        probabilities = words.selectExpr("gram AS key", "array(own + unknown) AS values")
+        per_order = discounts.selectExpr("root AS key", "n", "discounts AS values")
+        needed = [
+            tallies.where("n = 1").selectExpr("shard", "n", "gram AS key").join(probabilities, "key"),
+            tallies.where("n > 1").selectExpr("shard", "n", "root AS key").distinct().join(per_order, ["key", "n"]),
+        ]
+        lists = F.collect_list("key").alias("keys"), F.flatten(F.collect_list("values")).alias("values")
+        paired = ngrams.cogroup(_sharded(union_sources(needed)).groupBy("shard", "n").agg(*lists).groupBy("shard"))
+        factors = paired.applyInArrow(lambda shard, terms: _factors(shard, terms, order, shards), FACTORS)
+
+        def word_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield _pack_factors(*(column.to_numpy() for column in batch.columns), shards)
+
+        single = words.selectExpr("gram", "log1p(own / unknown) AS weight", "count").mapInArrow(word_factors, FACTORS)
+        weights = _sharded(factors.union(single)).groupBy("shard").applyInArrow(_add_factors, WEIGHTS)
+        languages = texts.select("lang", "root").distinct().join(roots, "root")
+        return Model(order, store(weights), store(languages.selectExpr("lang", "ln(unknown) AS floor")))
 
 
 def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENTRIES) -> DataFrame:
@@ -87,37 +136,48 @@ def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENT
     The perplexity is null for a language without a model. The commonest n-grams, which would skew the join, are
     looked up inside each task, and most that the model lacks are dropped there too. The rest join its shards.
     """
-    order = model.order
-    lookup = docs.sparkSession.sparkContext.broadcast(_task_lookup(model.weights, common_entries))
+    spark, order = docs.sparkSession, model.order
+    lookup = spark.sparkContext.broadcast(_task_lookup(model.weights, common_entries))
+    size = text_size(docs)
+    rounds = min(math.ceil(shard_count(spark, size) / SHARDS_IN_ONE_ROUND), MOST_ROUNDS)
+    shards = shard_count(spark, max(size // rounds, 4 * model.weights.count()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         common, weights, present = lookup.value
-        for batch in bounded(batches, "text", BATCH_BYTES):
-            grams, _, offsets = _ngrams(batch, order)
-            grams = np.stack(grams, axis=1).ravel()
+        common = pd.Index(common)
+
+        def sift(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            grams, offsets = _ngrams(batch, order)
             prefixes = (grams.view(np.uint64) >> (64 - FILTER_BITS)).view(np.int64)
             places = np.flatnonzero(present[prefixes >> 6] >> (prefixes & 63) & 1)
             grams, bounds = grams[places], np.searchsorted(places, offsets * order)
-            rows = np.searchsorted(common[:-1], grams)
-            found = common[rows] == grams
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "lang": batch["lang"],
-                    "n_words": np.diff(offsets) - 2,
-                    "common_weight": np.diff(offsets_of(weights[rows] * found)[bounds]),
-                    "rare_grams": as_lists(grams[~found], offsets_of(~found)[bounds]),
-                }
-            )
-
-    schema = "doc_id long, lang string, n_words long, common_weight long, rare_grams array<long>"
-    with scratch_folder(docs.sparkSession) as scratch:
-        partial = store(_with_root(docs.select("doc_id", "lang", "text")).mapInArrow(look_up, schema), scratch)
-        rare = salted_join(partial.selectExpr("doc_id", "explode(rare_grams) AS gram"), model.weights, ["gram"])
-        sums = rare.groupBy("doc_id").agg(F.sum("weight").alias("rare_weight"))
-        joined = attach(partial.join(sums, "doc_id", "left"), model.languages, ["lang"])
-        mean = F.expr("common_weight + ifnull(rare_weight, 0)") * WEIGHT_UNIT / (F.col("n_words") + 1) + F.col("floor")
+            rows = common.get_indexer(grams)
+            sums, rare = (np.diff(offsets_of(values)[bounds]) for values in (weights[rows], rows < 0))
+            return np.diff(offsets) - 2, sums, rare, grams[rows < 0]
+
+        for block in bounded(batches, "text", BLOCK_BYTES):
+            words, sums, rare, grams = map(np.concatenate, zip(*map(sift, bounded([block], "text", BATCH_BYTES))))
+            ids = block["doc_id"].to_numpy()
+            yield _keyed(WORDS, ids, words, shards)
+            yield _keyed(SUMS, ids, sums, shards)
+            yield _keyed(OCCURRENCES, grams, ids.repeat(rare), shards)
+
+    def deal_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _keyed(ENTRIES, batch["gram"].to_numpy(), batch["weight"].to_numpy(), shards)
+
+    def add_up(share: int) -> DataFrame:
+        texts = _with_root(docs.select("doc_id", "lang", "text")).where(f"pmod(hash(doc_id), {rounds}) = {share}")
+        entries = model.weights.select("gram", "weight").mapInArrow(deal_entries, KEYED)
+        together = _sharded(entries.union(texts.mapInArrow(look_up, KEYED))).sortWithinPartitions("shard", "kind")
+        weighed = _sharded(together.mapInArrow(partial(_weigh, shards), KEYED))
+        return weighed.groupBy("shard").applyInArrow(_document_sums, "doc_id long, n_words long, weight long")
+
+    with scratch_folder(spark) as scratch:
+        sums = union_sources(store(add_up(share), scratch) for share in range(rounds))
+        joined = attach(store(sums.join(docs.select("doc_id", "lang"), "doc_id"), scratch), model.languages, ["lang"])
+        mean = F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1) + F.col("floor")
         return store(joined.select("doc_id", "lang", "n_words", F.exp(-mean).alias("perplexity")))
 
 
@@ -126,8 +186,12 @@ def _with_root(docs: DataFrame) -> DataFrame:
     return docs.withColumn("root", F.xxhash64("lang"))
 
 
-def _ngrams(batch: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-    """Per order, the n-gram that ends in each token and its context; and the offsets of each text's tokens.
+def _sharded(rows: DataFrame) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), "shard")
+
+
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of all texts, the root of each token's language, and the offsets of each text's tokens.
 
     A text's tokens are a start mark, which stands for as many as the order needs, its words and an end mark.
     """
@@ -139,59 +203,182 @@ def _ngrams(batch: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], list[n
     tokens[starts], tokens[ranges(starts + 1, lengths)] = START, words
     repeats = ~changes(tokens)
     tokens[repeats] = mix(tokens[repeats])
-    shorter = np.repeat(batch["root"].to_numpy().view(np.uint64), lengths + 2)
-    grams, contexts = [], []
+    return tokens, np.repeat(batch["root"].to_numpy().view(np.uint64), lengths + 2), offsets
+
+
+def _previous(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The value of the token before, the start mark preceding itself."""
+    previous = np.roll(values, 1)
+    previous[offsets[:-1]] = values[offsets[:-1]]
+    return previous
+
+
+def _ngrams(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token by token, the n-grams of all orders that end in it; and the offsets of each text's tokens."""
+    tokens, roots, offsets = _tokens(batch)
+    grams = [roots]
     for _ in range(order):
-        context = np.roll(shorter, 1)
-        context[starts] = shorter[starts]
-        shorter = extend(context, tokens)
-        grams.append(shorter.view(np.int64))
-        contexts.append(context.view(np.int64))
-    return grams, contexts, offsets
-
-
-def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
-    """``lang``, ``n``, ``gram``, its ``context``, its ``suffix`` of one word less, and its Kneser-Ney ``count``."""
-    names = [f"{kind}_{n}" for n in range(1, order + 1) for kind in ("gram", "context")]
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", BATCH_BYTES):
-            grams, contexts, offsets = _ngrams(batch, order)
-            lengths = np.diff(offsets) - 1
-            predicted = ranges(offsets[:-1] + 1, lengths)
-            hashes = [column[predicted] for pair in zip(grams, contexts) for column in pair]
-            languages = batch["lang"].take(np.arange(len(batch)).repeat(lengths))
-            yield pa.record_batch([languages, *hashes], ["lang", *names])
-
-    schema = ", ".join(["lang string", *(f"{name} long" for name in names)])
-    level, levels = _with_root(docs.select("lang", "text")).mapInArrow(explode, schema), []
-    for n in range(order, 0, -1):
-        # Each order counts the distinct rows of the one above.
-        level = level.groupBy("lang", *names[: 2 * n]).agg(count_rows().alias("count")).where("count > 0")
-        columns = [f"{n} AS n", f"gram_{n} AS gram", f"context_{n} AS context", f"gram_{max(n - 1, 1)} AS suffix"]
-        levels.append(level.selectExpr("lang", *columns, "count"))
-    return union_sources(levels)
+        grams.append(extend(_previous(grams[-1], offsets), tokens))
+    return np.stack(grams[1:], axis=1).ravel().view(np.int64), offsets
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, and for every key the number of its kind."""
+    numbers, kinds = pd.factorize(keys)
+    places = np.empty(len(kinds), np.int64)
+    places[numbers] = np.arange(len(keys))
+    return places, numbers
+
+
+def _sums(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys, and the sum of each array for them."""
+    numbers, kinds = pd.factorize(keys)
+    sums = [np.zeros(len(kinds), column.dtype) for column in values]
+    for total, column in zip(sums, values):
+        np.add.at(total, numbers, column)
+    return [kinds, *sums]
+
+
+def _deal_ngrams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's counts of the highest order. An n-gram's ``tokens`` begin with the root of its language."""
+    for batch in bounded(batches, "text", BLOCK_BYTES // 2):
+        tokens, roots, offsets = _tokens(batch)
+        columns = [tokens]
+        for _ in range(order - 1):
+            columns.insert(0, _previous(columns[0], offsets))
+        predicted = ranges(offsets[:-1] + 1, np.diff(offsets) - 1)
+        places, numbers = _distinct(reduce(extend, columns, roots)[predicted])
+        ngrams = np.stack([column[predicted[places]] for column in (roots, *columns)], axis=1)
+        targets = shard_of(extend(ngrams[:, 0], ngrams[:, max(order - 1, 1)]), shards)
+        yield pack(targets, {}, tokens=ngrams, counts=np.bincount(numbers).astype(np.uint32))
+
+
+def _levels(shard: pa.Table, order: int) -> list[_Level]:
+    """The Kneser-Ney counts from the first order up. Those of single words are only this shard's part."""
+    tokens, counts = unpack(shard["tokens"], np.uint64)[0].reshape(-1, order + 1), unpack(shard["counts"], np.uint32)[0]
+    roots, *words = tokens.T
+    levels = []
+    while words:
+        contexts = reduce(extend, words[:-1], roots)
+        grams = extend(contexts, words[-1])
+        places, numbers = _distinct(grams)
+        hashes = (column[places].view(np.int64) for column in (roots, grams, contexts))
+        levels.insert(0, _Level(*hashes, np.bincount(numbers, counts).astype(np.int64), numbers))
+        # Each lower order counts the distinct n-grams of the one above.
+        roots, words, counts = roots[places], [column[places] for column in words[1:]], None
+    return levels
+
+
+def _tallies(shard: pa.Table, order: int) -> pa.Table:
+    """The shard's count of each word, and per higher order how many ``grams`` have a count of 1 to 4, or more."""
+    parts = []
+    for n, level in enumerate(_levels(shard, order), 1):
+        counts = level.counts if n == 1 else np.minimum(level.counts, 5)
+        places, numbers = _distinct(level.gram if n == 1 else level.root + counts)
+        labels = {"shard": np.full(len(places), shard["shard"][0].as_py()), "n": np.full(len(places), n)}
+        columns = {"root": level.root[places], "gram": level.gram[places], "count": counts[places]}
+        parts.append(pa.table(labels | columns | {"grams": np.bincount(numbers)}))
+    return pa.concat_tables(parts)
+
+
+def _factors(shard: pa.Table, given: pa.Table, order: int, shards: int) -> pa.Table:
+    """The factors of all higher orders, ``given`` their discounts by root and the probabilities of single words."""
+
+    def look_up(n: int, keys: np.ndarray) -> np.ndarray:
+        row = pc.index(given["n"], n).as_py()
+        known, values = (given[column][row].values.to_numpy() for column in ("keys", "values"))
+        return values.reshape(len(known), -1).take(pd.Index(known).get_indexer(keys), axis=0)
+
+    levels = _levels(shard, order)
+    lower, parts = look_up(1, levels[0].gram).ravel(), [_pack_factors(*np.zeros((3, 0), np.int64), shards)]
+    for n, (below, level) in enumerate(pairwise(levels), 2):
+        discount = look_up(n, level.root)[np.arange(len(level.root)), np.minimum(level.counts, 3) - 1]
+        places, context = _distinct(level.context)
+        total = np.bincount(context, level.counts)
+        gamma = np.bincount(context, discount) / total
+        own, inherited = (level.counts - discount) / total[context], gamma[context] * lower[below.suffixes]
+        parts.append(_pack_factors(level.context[places], np.log(gamma), total, shards))
+        parts.append(_pack_factors(level.gram, np.log1p(own / inherited), level.counts / n, shards))
+        lower = own + inherited
+    return pa.Table.from_batches(parts)
+
+
+def _pack_factors(grams: np.ndarray, logarithms: np.ndarray, uses: np.ndarray, shards: int) -> pa.RecordBatch:
+    weights = np.rint(logarithms / WEIGHT_UNIT).astype(np.int64)
+    return pack(shard_of(grams, shards), {}, gram=grams, weight=weights, uses=uses.astype(np.float32))
+
+
+def _add_factors(shard: pa.Table) -> pa.Table:
+    """One weight per n-gram. In order of their hashes, a stretch of them falls into few shards of any other size."""
+    grams, weights, uses = (unpack(shard[name], kind)[0] for name, kind in FACTOR_TYPES.items())
+    order = np.argsort(grams)
+    starts = run_starts(grams[order])
+    sums = [np.add.reduceat(column[order], starts) for column in (weights, uses)]
+    return pa.table([grams[order[starts]], *sums], list(FACTOR_TYPES))
+
+
+def _keyed(kind: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
+    hashes = keys if kind in (ENTRIES, OCCURRENCES) else mix(keys.view(np.uint64))
+    return pack(shard_of(hashes, shards), {"kind": kind}, keys=keys, values=values)
+
+
+def _keys_and_values(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [unpack(rows[column], np.int64)[0] for column in ("keys", "values")]
+
+
+def _weigh(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn occurrences into sums. A shard's entries come first, and however many occurrences then stream past them."""
+    stretches = (
+        batch[start:stop]
+        for batch in bounded(batches, "keys", BLOCK_BYTES)
+        for start, stop in pairwise(
+            [*np.union1d(*(run_starts(batch[name].to_numpy()) for name in ("shard", "kind"))), len(batch)]
+        )
+    )
+    for _, shard in groupby(stretches, lambda rows: rows["shard"][0].as_py()):
+        known, weights = pd.Index([], np.int64), np.zeros(0, np.int64)
+        for kind, parts in groupby(shard, lambda rows: rows["kind"][0].as_py()):
+            if kind == ENTRIES:
+                grams, weights = _keys_and_values(pa.Table.from_batches(parts))
+                known = pd.Index(grams)
+            elif kind == OCCURRENCES:
+                for grams, ids in map(_keys_and_values, parts):
+                    rows = known.get_indexer(grams)
+                    yield _keyed(SUMS, *_sums(ids[rows >= 0], weights[rows[rows >= 0]]), shards)
+            else:
+                yield from parts
+    release_memory()
+
+
+def _document_sums(shard: pa.Table) -> pa.Table:
+    ids, words = _keys_and_values(shard.filter(pc.equal(shard["kind"], WORDS)))
+    weighed, weights = _sums(*_keys_and_values(shard.filter(pc.equal(shard["kind"], SUMS))))
+    return pa.table({"doc_id": ids, "n_words": words, "weight": weights[pd.Index(weighed).get_indexer(ids)]})
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
     """The three discounts of each language and order. Where too little text gives none, it is half the count."""
-    seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
+    seen = {times: tally("grams", F.col("count") == times) for times in range(1, 5)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
     def discount(times: int) -> Column:
         estimate = times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
         return F.when((estimate > 0) & (estimate < times), estimate).otherwise(times / 2)
 
-    return counts.groupBy("lang", "n").agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"))
+    return counts.groupBy("root", "n").agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"))
 
 
 def _task_lookup(weights: DataFrame, entries: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The commonest n-grams in ascending order, closed by a weightless one; their weights; the prefix filter."""
-    common = weights.orderBy(F.desc("uses"), "gram").limit(entries).toArrow().sort_by("gram")
+    """The commonest n-grams; their weights, closed by a 0 for all others; the prefix filter."""
+    # A histogram of a few hundred steps tells where the commonest end, so that only those are ranked.
+    step = F.floor(4 * F.log2("uses"))
+    steps = sorted(weights.groupBy(step).count().collect(), reverse=True)
+    above = offsets_of([size for _, size in steps])
+    least = min((number for (number, _), total in zip(steps, above) if total < entries), default=0)
+    common = weights.where(step >= least).orderBy(F.desc("uses"), "gram").limit(entries).toArrow()
     prefixes = weights.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("prefix"))
     bits = F.expr("bit_or(shiftleft(1L, int(prefix % 64)))").alias("bits")
     words = prefixes.groupBy(F.shiftright("prefix", 6).alias("word")).agg(bits).toArrow()
     present = np.zeros(1 << FILTER_BITS - 6, np.int64)
     present[words["word"].to_numpy()] = words["bits"].to_numpy()
-    grams = np.append(common["gram"].to_numpy(), np.iinfo(np.int64).max)
-    return grams, np.append(common["weight"].to_numpy(), 0), present
+    return common["gram"].to_numpy(), np.append(common["weight"].to_numpy(), 0), present

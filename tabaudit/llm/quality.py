@@ -10,7 +10,6 @@ from tabaudit.operators.joins import attach
 from tabaudit.sources.tables import load
 from tabaudit.workspace import store
 
-TRAINING_DOCS = 500
 QUANTILE = 0.99
 TOLERANCE = 2.0
 LEAST_HELD_OUT = 3
@@ -23,16 +22,17 @@ RESOLUTION = 0.001
 def classify(
     docs: DataFrame,
     trusted: DataFrame,
-    training_docs: int = TRAINING_DOCS,
+    training_docs: int | None = None,
     quantile: float = QUANTILE,
     tolerance: float = TOLERANCE,
     order: int = ORDER,
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``n_words``, ``perplexity``, the language's ``threshold`` and whether to ``keep`` it.
 
-    ``trusted`` lists the ids of good documents. Half of them, but at most ``training_docs`` per language, are
-    chosen by hash to train a Kneser-Ney model. All the other trusted documents are held out, and the threshold is
-    ``tolerance`` times the ``quantile`` of their perplexities. A document at or below its threshold is kept.
+    ``trusted`` lists the ids of good documents, and all of them are used. They are halved by hash: one half trains a
+    Kneser-Ney model, and the other is held out, since a model flatters its own text. The threshold is ``tolerance``
+    times the ``quantile`` of the held-out perplexities, and a document at or below its threshold is kept. For a quick
+    trial, ``training_docs`` limits the training documents of a language and holds out the rest.
 
     A language without a model or with fewer than three held-out documents is judged by one model of all the training
     documents, with a threshold from all the held-out ones. Text unlike any trusted text goes, even if it is fluent.
@@ -44,8 +44,9 @@ def classify(
     """
     docs = documents(docs, "lang")
     trusted = store(docs.select("doc_id", "lang").join(trusted.select("doc_id").distinct(), "doc_id", "left_semi"))
-    sample = store(training_sample(trusted, training_docs))
-    training, held_out = attach(docs, sample, ["doc_id"], "inner"), trusted.join(sample, "doc_id", "left_anti")
+    chosen = training_half(trusted) if training_docs is None else training_sample(trusted, training_docs)
+    chosen = store(chosen.select("doc_id"))
+    training, held_out = attach(docs, chosen, ["doc_id"], "inner"), trusted.join(chosen, "doc_id", "left_anti")
 
     def judge(texts: DataFrame, examples: DataFrame) -> DataFrame:
         scores = perplexities(texts, train(examples, order))
@@ -55,7 +56,7 @@ def classify(
 
     judged = judge(docs, training)
     unjudged = judged.where("threshold IS NULL").select("doc_id", "lang")
-    if not unjudged.isEmpty() and not sample.isEmpty():
+    if not unjudged.isEmpty() and not chosen.isEmpty():
         wanted = attach(docs, unjudged.unionByName(held_out).select("doc_id").distinct(), ["doc_id"], "inner")
         pooled = judge(*(rows.withColumn("lang", F.lit("")) for rows in (wanted, training))).drop("lang")
         judged = judged.where("threshold IS NOT NULL").unionByName(unjudged.join(pooled, "doc_id"))
@@ -67,13 +68,18 @@ def trusted_by_labels(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
+def training_half(trusted: DataFrame) -> DataFrame:
+    """The trusted documents that are not held out: those whose id has a negative hash."""
+    return trusted.where(F.xxhash64("doc_id") < 0)
+
+
 def training_sample(trusted: DataFrame, size: int) -> DataFrame:
     """The ``doc_id`` of up to ``size`` documents per ``lang``: those with the least hashes, among the negative ones.
 
     Each salted share of a language is narrowed down first, so at most ``SAMPLE_SALTS * size`` rows meet at the end.
     """
     draw = F.xxhash64("doc_id")
-    drawn = trusted.where(draw < 0).withColumn("salt", F.pmod(draw, F.lit(SAMPLE_SALTS)))
+    drawn = training_half(trusted).withColumn("salt", F.pmod(draw, F.lit(SAMPLE_SALTS)))
     for share in (Window.partitionBy("lang", "salt"), Window.partitionBy("lang")):
         drawn = drawn.withColumn("place", F.row_number().over(share.orderBy(draw))).where(F.col("place") <= size)
     return drawn.select("doc_id")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tabaudit.llm.counting import BLOCK_BYTES_SETTING
 from tabaudit.llm.kneser_ney import perplexities, train
 from tabaudit.llm.quality import classify, training_sample, trusted_by_labels
 from tabaudit.sources.tables import load
@@ -115,3 +116,22 @@ def test_training_sample_is_the_least_hashes_of_each_language_however_large(spar
     expected = sorted(doc_id for ids in drawn.values() for doc_id in ids[:5])
     assert sorted(row.doc_id for row in training_sample(trusted, 5).collect()) == expected
     assert training_sample(trusted.limit(0), 5).isEmpty()
+
+
+def test_the_model_learns_from_the_whole_training_half_however_large(spark):
+    chance = random.Random(12)
+    rows = [(number, babble(chance, 12), "en") for number in range(1400)]
+    training = {row.id for row in spark.range(len(rows)).where("xxhash64(id) < 0").collect()}
+    model = TextbookModel([text for number, text, _ in rows if number in training], 3)
+    found = by_id(classify(docs_frame(spark, rows), spark.range(len(rows)).toDF("doc_id")), "perplexity")
+    assert len(training) > 600
+    assert found == pytest.approx({number: model.perplexity(text) for number, text, _ in rows})
+
+
+def test_scoring_in_rounds_over_many_shards_changes_nothing(spark):
+    session, chance = spark.newSession(), random.Random(13)
+    session.conf.set(BLOCK_BYTES_SETTING, "40")
+    rows = [(number, babble(chance, 30), "en") for number in range(60)]
+    model = TextbookModel([text for _, text, _ in rows[:40]], 4)
+    scores = perplexities(docs_frame(session, rows), train(docs_frame(session, rows[:40]), 4), common_entries=5)
+    assert by_id(scores, "perplexity") == pytest.approx({number: model.perplexity(text) for number, text, _ in rows})
