@@ -1,5 +1,8 @@
 """Arriving sales workbooks into one typed table, with one replaceable unit per source file."""
 
+from collections.abc import Callable
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +24,7 @@ from tabaudit.sources.sinks import (
 from tabaudit.sources.tables import SCHEMAS, load
 from tabaudit.sources.unpack import ARRIVAL
 from tabaudit.sources.workbooks import read_workbooks, unreadable_files
-from tabaudit.workspace import materialize, materialize_measured, run_folder, values_if_few
+from tabaudit.workspace import materialize, materialize_measured, run_folder, store, task_count, values_if_few
 
 TABLE, LOG = "pos_detail.parquet", "ingest_log.parquet"
 TABLE_SCHEMA = f"{SCHEMAS['pos_detail']}, sheet_no int, row_no bigint, unit string"
@@ -39,14 +42,25 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_units(spark, out_dir).select(*LINE_COLUMNS)
 
 
-def ingest_workbooks(arrivals: DataFrame, out_dir: str, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
+def gather_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The same lines from a working copy in a few large files, so that each unit is opened only once."""
+    return store(read_ingested(spark, out_dir).coalesce(task_count(spark)))
+
+
+def ingest_workbooks(
+    arrivals: DataFrame, out_dir: str, pattern: str = WORKBOOK_PATTERN, gather: bool = False
+) -> DataFrame:
     """Bring the detail table in ``out_dir`` up to date with the last arrival of each matching file.
 
     An arrival is logged only once its rows have been read back, and logged arrivals are not opened again.
     Since writing a file replaces its unit, a stopped run can simply be started again. The reports of unreadable
     files and skipped sheets cover all files as they now stand, not just this load.
+
+    A caller that goes on to read all lines should ``gather`` them: one pass over the stored table then serves both
+    as the read-back and as the result.
     """
     spark = arrivals.sparkSession
+    table = cache(partial(gather_ingested if gather else read_ingested, spark, out_dir))
     workbooks = matching_files(arrivals, pattern)
     latest = latest_arrivals(workbooks)
     logged = _read_log(spark, out_dir)
@@ -54,9 +68,9 @@ def ingest_workbooks(arrivals: DataFrame, out_dir: str, pattern: str = WORKBOOK_
     if oldest is not None:
         # The bound reaches the scan, so the bytes of files that arrived earlier are not fetched.
         recent = workbooks.where(F.col("file_id") >= oldest)
-        _ingest(attach(recent, pending, ARRIVAL, "left_semi"), pending, out_dir)
+        _ingest(attach(recent, pending, ARRIVAL, "left_semi"), pending, out_dir, table if gather else None)
     write_findings(_standing_problems(_read_log(spark, out_dir)), f"{out_dir}/reports")
-    return read_ingested(spark, out_dir)
+    return table()
 
 
 def _read_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -80,7 +94,7 @@ def _rows_per_file(lines: DataFrame, name: str) -> DataFrame:
     return lines.groupBy(F.col("source_file").alias("file_path")).agg(count_rows().alias(name))
 
 
-def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> None:
+def _ingest(files: DataFrame, pending: DataFrame, out_dir: str, read_back: Callable[[], DataFrame] | None) -> None:
     """Store, verify and log the pending files. Rows stay in the partition that parsed them, and are never shuffled."""
     unpacked = read_workbooks(files)
     raw = unpacked.where("error IS NULL").withColumnRenamed("file_path", "source_file")
@@ -89,7 +103,10 @@ def _ingest(files: DataFrame, pending: DataFrame, out_dir: str) -> None:
     units = pending.select(unit_of("file_path"))
     replace_partitions(lines, f"{out_dir}/{TABLE}", units)
 
-    stored = _read_units(files.sparkSession, out_dir, values_if_few(units, "unit", NAMED_UNITS))
+    if read_back:
+        stored = read_back()
+    else:
+        stored = _read_units(files.sparkSession, out_dir, values_if_few(units, "unit", NAMED_UNITS))
     skipped = sheet_statuses(raw, bindings).where("status != 'ok'").groupBy(F.col("source_file").alias("file_path"))
     facts = [
         pending,
@@ -112,4 +129,4 @@ def detail_workbooks_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per non-blank line below a recognised header, from the last arrival of each path. Every file is
     stored and verified on its own.
     """
-    return ingest_workbooks(load(spark, data_dir, "inbox_files"), run_folder(spark, "ingest"))
+    return ingest_workbooks(load(spark, data_dir, "inbox_files"), run_folder(spark, "ingest"), gather=True)

@@ -14,7 +14,7 @@ from tabaudit.errors import CheckFailed
 from tabaudit.functions.aggregates import count_rows
 from tabaudit.functions.columns import ColumnOrName
 from tabaudit.sources import storage
-from tabaudit.workspace import run_together
+from tabaudit.workspace import listing_in_bulk, run_together
 
 COMPRESSION = "zstd"
 
@@ -157,7 +157,8 @@ def read_if_present(
     """
     wanted = [path] if partitions is None else [f"{path}/{partition}" for partition in partitions]
     if present := [folder for folder in wanted if storage.exists(spark, folder)]:
-        return spark.read.schema(schema).option("basePath", path).parquet(*present)
+        with listing_in_bulk(spark):
+            return spark.read.schema(schema).option("basePath", path).parquet(*present)
     return spark.createDataFrame([], schema).limit(0)
 
 

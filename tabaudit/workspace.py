@@ -7,7 +7,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,13 +19,14 @@ from tabaudit.sources.storage import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RUNS_SETTING = "spark.tabaudit.runsDir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 CONCURRENT_ACTIONS = 6
 
 Result = TypeVar("Result")
 
-# A stack per session, so that the last of several overlapping writes puts the user's own setting back.
-_settings_before: defaultdict[SparkSession, list[str]] = defaultdict(list)
-_freeing_lock = threading.Lock()
+# A stack per session and setting, so that the last of several overlapping blocks puts the user's own value back.
+_settings_before: defaultdict[tuple[SparkSession, str], list[str]] = defaultdict(list)
+_settings_lock = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -77,17 +78,26 @@ def materialize_measured(df: DataFrame, metric: Column) -> tuple[DataFrame, Any]
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each write as soon as it ends, not at some later garbage collection."""
-    with _freeing_lock:
-        earlier = _settings_before[spark]
-        earlier.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def _temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _settings_lock:
+        earlier = _settings_before[spark, name]
+        earlier.append(spark.conf.get(name))
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        with _freeing_lock:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier.pop())
+        with _settings_lock:
+            spark.conf.set(name, earlier.pop())
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of each write as soon as it ends, not at some later garbage collection."""
+    return _temporary_setting(spark, SHUFFLE_CLEANUP_SETTING, "true")
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark list many folders per task. Starting a task takes far longer than listing one folder."""
+    return _temporary_setting(spark, LISTING_TASKS_SETTING, str(task_count(spark)))
 
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:

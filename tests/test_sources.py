@@ -237,3 +237,15 @@ def test_parts_stay_in_order_when_sorting_spills(spark, out):
     sinks.write_parts(rows.repartition("part"), out, ["part"], ["line"], row_cap=10**6)
     (written,) = csv_files(out).values()
     assert all(int(line) == number for number, (line,) in enumerate(written[1:], 1))
+
+
+def test_many_units_are_listed_by_few_tasks(spark, out):
+    rows, context = spark.range(70).selectExpr("id", "string(id) AS unit"), spark.sparkContext
+    sinks.replace_partitions(rows, out, rows.select("unit"))
+    context.setLocalProperty("spark.jobGroup.id", out)
+    stored = sinks.read_partitions(spark, out, rows.schema)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert bag(stored) == bag(rows)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(out) for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [8]
