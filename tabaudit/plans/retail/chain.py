@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tabaudit.operators.reshape import to_long
 from tabaudit.plans.catalog import query
 from tabaudit.plans.retail import consolidation, gate, star, wide_tables
 from tabaudit.plans.retail.delivery import STANDING_ORDERS, DeliverySpec, build_delivery, read_delivery
-from tabaudit.plans.retail.ingest import ingest_workbooks, read_ingested
+from tabaudit.plans.retail.ingest import gather_ingested, ingest_workbooks
 from tabaudit.plans.retail.model import DELIVERY_ROWS, MEASURES
 from tabaudit.plans.stages import run_stage, signature
 from tabaudit.sources.inbox import WORKBOOK_PATTERN, latest_arrivals, matching_files
@@ -94,10 +95,18 @@ class RetailChain:
 
     def _steps(self) -> list[list[Stage]]:
         """The stages in order; those of one step do not depend on each other."""
-        detail = cache(partial(read_ingested, self._spark, self._folder("ingest")))
+        gathered, gathering = [], Lock()
+
+        def detail() -> DataFrame:
+            """One working copy of the sales lines for all stages, made by the ingest unless that was skipped."""
+            with gathering:
+                if not gathered:
+                    gathered.append(gather_ingested(self._spark, self._folder("ingest")))
+            return gathered[0]
+
         ingest = Stage(
             "ingest",
-            lambda folder: ingest_workbooks(self.arrivals, folder, self.pattern),
+            lambda folder: gathered.append(ingest_workbooks(self.arrivals, folder, self.pattern, gather=True)),
             outputs=lambda: {"sales_lines": detail()},
         )
         consolidate = Stage(

@@ -375,3 +375,22 @@ def test_an_unmapped_channel_stays_in_the_wide_table_and_stops_only_its_own_deli
     unfinished = dict(summary.where("status != 'ran'").select("stage", "status").collect())
     assert unfinished == {"deliver_beverages": "failed", "check_beverages": "not_run"}
     assert csv_files(f"{out}/deliver_merchandise") and not csv_files(f"{out}/deliver_beverages")
+
+
+def test_the_chain_opens_the_units_of_the_detail_table_once(spark, mapping, scopes, out, monkeypatch):
+    content = sales_workbook(["2024-01", "01", "柜台", "12周边", "001", "杯子", 1, 1, 1])
+    arrivals = frame(spark, "inbox_files", [(number, f"{number}.xlsx", content) for number in range(3)])
+    read, rows_read = ingest.read_partitions, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_read(*args):
+        units = read(*args)
+        return units.mapInArrow(counting, units.schema)
+
+    monkeypatch.setattr(ingest, "read_partitions", counted_read)
+    chain.RetailChain(arrivals, mapping, scopes, out).run()
+    assert rows_read.value == 3
