@@ -1,13 +1,14 @@
-"""Repeated rows and groups. Copies are counted map-side, so a row repeated very often is no hazard."""
+"""Repeated rows and groups. A row repeated very often is counted map-side, so it is no hazard."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tally, total, varies
 from tabaudit.functions.columns import all_of, first_match, named
 from tabaudit.operators.aggregation import cardinalities
+from tabaudit.operators.grouping import aggregate_spread
 from tabaudit.operators.joins import attach, side_by_side
 from tabaudit.operators.ranking import top_rows
 
@@ -23,13 +24,16 @@ def count_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Applied to its own result with fewer columns, it adds the copies up.
     """
-    copies = F.sum("copies") if "copies" in df.columns else count_rows()
-    return df.groupBy(*columns).agg(copies.alias("copies"))
+    return df.groupBy(*columns).agg(_copies(df))
+
+
+def _copies(df: DataFrame) -> Column:
+    return (F.sum("copies") if "copies" in df.columns else count_rows()).alias("copies")
 
 
 def dedup_exact(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
     """Each row once, with its ``copies``. Ignoring the provenance columns finds repeats across files."""
-    return count_copies(df, [column for column in df.columns if column not in ignore])
+    return aggregate_spread(df, [column for column in df.columns if column not in ignore], _copies(df))
 
 
 def duplicate_summary(counted: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:

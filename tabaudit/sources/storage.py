@@ -3,8 +3,10 @@
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,13 @@ def has_marker(spark: SparkSession, path: str, marker: str) -> bool:
     return file_system.isDirectory(location) and exists(spark, f"{path}/{marker}")
 
 
+def larger_than(spark: SparkSession, uris: Iterable[str], size: int) -> bool:
+    """Whether these files hold more than ``size`` bytes together. Only as many are looked at as it takes to tell."""
+    located = (_locate(spark, unquote(uri)) for uri in uris)
+    lengths = (file_system.getFileStatus(location).getLen() for file_system, location in located)
+    return any(total > size for total in accumulate(lengths))
+
+
 def unlisted_files(spark: SparkSession, root: str) -> Iterator[tuple[str, int, int]]:
     """Path, modification time and length of the files that Spark's readers pass over without a word.
 
