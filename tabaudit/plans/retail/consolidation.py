@@ -9,6 +9,7 @@ from tabaudit.functions.aggregates import count_rows, tallies, totals
 from tabaudit.functions.columns import ColumnOrName
 from tabaudit.operators.cleaning import in_cents
 from tabaudit.operators.duplicates import dedup_exact
+from tabaudit.operators.grouping import aggregate_spread
 from tabaudit.operators.mapping import load_mapping, mapping_coverage, remap_values, unmapped_values
 from tabaudit.operators.names import apply_names, resolve_names
 from tabaudit.operators.reconcile import reconcile_totals, require
@@ -45,6 +46,8 @@ def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     figures = [*totals(MEASURES), *tallies(["detail_rows"])]
     if "removed_rows" in rows.columns:
         figures += [*tallies(["removed_rows"]), *totals(["removed_net"])]
+        # Deduplication has scattered the rows of each key, so hardly any would combine where they are read.
+        return aggregate_spread(rows, [*keys, "period"], *figures)
     return rows.groupBy(*keys, "period").agg(*figures)
 
 

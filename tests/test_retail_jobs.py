@@ -394,3 +394,11 @@ def test_the_chain_opens_the_units_of_the_detail_table_once(spark, mapping, scop
     monkeypatch.setattr(ingest, "read_partitions", counted_read)
     chain.RetailChain(arrivals, mapping, scopes, out).run()
     assert rows_read.value == 3
+
+
+def test_large_deduplicated_sales_are_spread_by_key_in_both_groupings(spark, odd_tables, monkeypatch):
+    expected, dealt = bag(consolidation.consolidate_deduplicated(spark, odd_tables)), []
+    monkeypatch.setattr("tabaudit.operators.grouping.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("tabaudit.operators.grouping.task_count", lambda session: dealt.append(session) or 5)
+    assert bag(consolidation.consolidate_deduplicated(spark, odd_tables)) == expected
+    assert len(dealt) == 2
