@@ -12,20 +12,21 @@ is. The model is stored as the logarithms of these factors, by n-gram hash. A do
 single join of its n-grams with that table, and a sum.
 
 For training, n-grams are sharded by their last word but one. An n-gram, its context and its suffixes all have that
-word in common, so only single words and the discounts have to be added up across shards.
+word in common, so only single words and the discounts have to be added up across shards. The factors are stored
+where they are computed. Large inputs are trained on and scored in rounds, each of which frees its shuffle files.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabaudit.functions.aggregates import count_rows, tally
@@ -55,13 +56,13 @@ WEIGHT_UNIT = 2.0**-24
 # What every task gets, however large the model: the commonest entries (4 MB) and a bit per hash prefix (16 MB).
 COMMON_ENTRIES = 1 << 18
 FILTER_BITS = 27
-# A corpus of more shards than this is scored in rounds, so that only a part of its n-grams is on disk at a time.
-SHARDS_IN_ONE_ROUND, MOST_ROUNDS = 64, 3
+# Work on more shards than this is done in rounds, so that only a part of its n-grams is on disk at a time.
+SHARDS_IN_ONE_ROUND = 16
+# A training round or a slice of the model takes a pass over the text; a share of the text, one over the model.
+MOST_TRAINING_ROUNDS, MOST_SLICES, MOST_SHARES = 4, 4, 2
 
 NGRAMS = "shard long, tokens binary, counts binary"
 TALLIES = "shard long, n long, root long, gram long, count long, grams long"
-FACTORS = "shard long, gram binary, weight binary, uses binary"
-FACTOR_TYPES = {"gram": np.int64, "weight": np.int64, "uses": np.float32}
 WEIGHTS = "gram long, weight long, uses float"
 KEYED = "shard long, kind long, keys binary, values binary"
 # The kinds of keyed rows: weights by n-gram, documents by n-gram, and by document its weights and its words.
@@ -69,7 +70,10 @@ ENTRIES, OCCURRENCES, SUMS, WORDS = range(4)
 
 
 class Model(NamedTuple):
-    """``weights`` has ``gram``, ``weight`` and ``uses``; ``languages`` has ``lang`` and each token's ``floor``."""
+    """``weights`` has ``gram``, ``weight`` and ``uses``; ``languages`` has ``lang`` and each token's ``floor``.
+
+    An n-gram can have a second row as a context. Its weight is then the sum of the two.
+    """
 
     order: int
     weights: DataFrame
@@ -82,6 +86,8 @@ class _Level(NamedTuple):
     root: np.ndarray
     gram: np.ndarray
     context: np.ndarray
+    opens_text: np.ndarray
+    closes_text: np.ndarray
     counts: np.ndarray
     suffixes: np.ndarray
 
@@ -99,8 +105,13 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
         texts = store(_with_root(docs.select("lang", "text")), scratch)
         # Counting takes several times the memory of the text.
         shards = shard_count(spark, 2 * text_size(texts))
-        ngrams = _sharded(texts.mapInArrow(partial(_deal_ngrams, order, shards), NGRAMS)).groupBy("shard")
-        tallies = store(ngrams.applyInArrow(lambda shard: _tallies(shard, order), TALLIES), scratch)
+        rounds = _rounds(shards, MOST_TRAINING_ROUNDS)
+
+        def ngrams(turn: int = 0, turns: int = 1) -> GroupedData:
+            dealt = texts.mapInArrow(partial(_deal_ngrams, order, shards, turn, turns), NGRAMS)
+            return _sharded(dealt).groupBy("shard")
+
+        tallies = store(ngrams().applyInArrow(lambda shard: _tallies(shard, order), TALLIES), scratch)
         words = tallies.where("n = 1").groupBy("root", "n", "gram").agg(F.sum("count").alias("count"))
         words = store(words.withColumn("grams", F.lit(1)), scratch)
         discounts = store(_discounts(union_sources([words, tallies.where("n > 1")])), scratch)
@@ -112,22 +123,23 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
         words = attach(words, roots, ["root"], "inner").withColumn("own", F.expr("(count - discount) / total"))
         probabilities = words.selectExpr("gram AS key", "array(own + unknown) AS values")
         per_order = discounts.selectExpr("root AS key", "n", "discounts AS values")
-        needed = [
-            tallies.where("n = 1").selectExpr("shard", "n", "gram AS key").join(probabilities, "key"),
-            tallies.where("n > 1").selectExpr("shard", "n", "root AS key").distinct().join(per_order, ["key", "n"]),
-        ]
         lists = F.collect_list("key").alias("keys"), F.flatten(F.collect_list("values")).alias("values")
-        paired = ngrams.cogroup(_sharded(union_sources(needed)).groupBy("shard", "n").agg(*lists).groupBy("shard"))
-        factors = paired.applyInArrow(lambda shard, terms: _factors(shard, terms, order, shards), FACTORS)
-
-        def word_factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield _pack_factors(*(column.to_numpy() for column in batch.columns), shards)
 
-        single = words.selectExpr("gram", "log1p(own / unknown) AS weight", "count").mapInArrow(word_factors, FACTORS)
-        weights = _sharded(factors.union(single)).groupBy("shard").applyInArrow(_add_factors, WEIGHTS)
+        def factors(turn: int) -> DataFrame:
+            due = tallies.where(F.col("shard") % rounds == turn)
+            needed = [
+                due.where("n = 1").selectExpr("shard", "n", "gram AS key").join(probabilities, "key"),
+                due.where("n > 1").selectExpr("shard", "n", "root AS key").distinct().join(per_order, ["key", "n"]),
+            ]
+            given = _sharded(union_sources(needed)).groupBy("shard", "n").agg(*lists).groupBy("shard")
+            paired = ngrams(turn, rounds).cogroup(given)
+            return paired.applyInArrow(lambda shard, terms: _factors(shard, terms, order), WEIGHTS)
+
+        weight = F.rint(F.expr("log1p(own / unknown)") / WEIGHT_UNIT).cast("long")
+        single = words.select("gram", weight.alias("weight"), F.col("count").cast("float").alias("uses"))
+        weights = union_sources(map(store, [*map(factors, range(rounds)), single]))
         languages = texts.select("lang", "root").distinct().join(roots, "root")
-        return Model(order, store(weights), store(languages.selectExpr("lang", "ln(unknown) AS floor")))
+        return Model(order, weights, store(languages.selectExpr("lang", "ln(unknown) AS floor")))
 
 
 def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENTRIES) -> DataFrame:
@@ -135,22 +147,25 @@ def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENT
 
     The perplexity is null for a language without a model. The commonest n-grams, which would skew the join, are
     looked up inside each task, and most that the model lacks are dropped there too. The rest join its shards.
+    A round joins one share of the documents with one slice of the model, which is cut by the last bits of its hashes.
     """
     spark, order = docs.sparkSession, model.order
     lookup = spark.sparkContext.broadcast(_task_lookup(model.weights, common_entries))
-    size = text_size(docs)
-    rounds = min(math.ceil(shard_count(spark, size) / SHARDS_IN_ONE_ROUND), MOST_ROUNDS)
-    shards = shard_count(spark, max(size // rounds, 4 * model.weights.count()))
+    size, entry_bytes = text_size(docs), 8 * model.weights.count()
+    slices = 1 << (_rounds(shard_count(spark, entry_bytes), MOST_SLICES) - 1).bit_length()
+    shares = _rounds(shard_count(spark, size // slices), MOST_SHARES)
+    shards = shard_count(spark, max(size // shares, entry_bytes) // slices)
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         common, weights, present = lookup.value
         common = pd.Index(common)
 
         def sift(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
             grams, offsets = _ngrams(batch, order)
-            prefixes = (grams.view(np.uint64) >> (64 - FILTER_BITS)).view(np.int64)
-            places = np.flatnonzero(present[prefixes >> 6] >> (prefixes & 63) & 1)
+            places = np.flatnonzero(grams.astype(np.uint8) & slices - 1 == part)
+            prefixes = (grams.view(np.uint64)[places] >> (64 - FILTER_BITS)).view(np.int64)
+            places = places[np.flatnonzero(present[prefixes >> 6] >> (prefixes & 63) & 1 != 0)]
             grams, bounds = grams[places], np.searchsorted(places, offsets * order)
             rows = common.get_indexer(grams)
             sums, rare = (np.diff(offsets_of(values)[bounds]) for values in (weights[rows], rows < 0))
@@ -167,15 +182,17 @@ def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENT
         for batch in batches:
             yield _keyed(ENTRIES, batch["gram"].to_numpy(), batch["weight"].to_numpy(), shards)
 
-    def add_up(share: int) -> DataFrame:
-        texts = _with_root(docs.select("doc_id", "lang", "text")).where(f"pmod(hash(doc_id), {rounds}) = {share}")
-        entries = model.weights.select("gram", "weight").mapInArrow(deal_entries, KEYED)
-        together = _sharded(entries.union(texts.mapInArrow(look_up, KEYED))).sortWithinPartitions("shard", "kind")
+    def add_up(share: int, part: int) -> DataFrame:
+        texts = _with_root(docs.select("doc_id", "lang", "text")).where(f"pmod(hash(doc_id), {shares}) = {share}")
+        entries = model.weights.where(f"gram & {slices - 1} = {part}").select("gram", "weight")
+        keyed = entries.mapInArrow(deal_entries, KEYED).union(texts.mapInArrow(partial(look_up, part), KEYED))
+        together = _sharded(keyed).sortWithinPartitions("shard", "kind")
         weighed = _sharded(together.mapInArrow(partial(_weigh, shards), KEYED))
         return weighed.groupBy("shard").applyInArrow(_document_sums, "doc_id long, n_words long, weight long")
 
     with scratch_folder(spark) as scratch:
-        sums = union_sources(store(add_up(share), scratch) for share in range(rounds))
+        sums = union_sources(store(add_up(*turn), scratch) for turn in product(range(shares), range(slices)))
+        sums = sums.groupBy("doc_id", "n_words").agg(F.sum("weight").alias("weight"))
         joined = attach(store(sums.join(docs.select("doc_id", "lang"), "doc_id"), scratch), model.languages, ["lang"])
         mean = F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1) + F.col("floor")
         return store(joined.select("doc_id", "lang", "n_words", F.exp(-mean).alias("perplexity")))
@@ -186,6 +203,10 @@ def _with_root(docs: DataFrame) -> DataFrame:
     return docs.withColumn("root", F.xxhash64("lang"))
 
 
+def _rounds(shards: int, most: int) -> int:
+    return min(math.ceil(shards / SHARDS_IN_ONE_ROUND), most)
+
+
 def _sharded(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), "shard")
 
@@ -239,18 +260,22 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     return [kinds, *sums]
 
 
-def _deal_ngrams(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch's counts of the highest order. An n-gram's ``tokens`` begin with the root of its language."""
+def _deal_ngrams(
+    order: int, shards: int, turn: int, turns: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each batch's counts of the highest order, for the shards whose turn it is. ``tokens`` begin with the root."""
     for batch in bounded(batches, "text", BLOCK_BYTES // 2):
         tokens, roots, offsets = _tokens(batch)
         columns = [tokens]
         for _ in range(order - 1):
             columns.insert(0, _previous(columns[0], offsets))
         predicted = ranges(offsets[:-1] + 1, np.diff(offsets) - 1)
-        places, numbers = _distinct(reduce(extend, columns, roots)[predicted])
-        ngrams = np.stack([column[predicted[places]] for column in (roots, *columns)], axis=1)
-        targets = shard_of(extend(ngrams[:, 0], ngrams[:, max(order - 1, 1)]), shards)
-        yield pack(targets, {}, tokens=ngrams, counts=np.bincount(numbers).astype(np.uint32))
+        targets = shard_of(extend(roots, columns[max(order - 2, 0)]), shards)
+        predicted = predicted[targets[predicted] % turns == turn]
+        columns = [column[predicted] for column in (roots, *columns)]
+        places, numbers = _distinct(reduce(extend, columns))
+        ngrams = np.stack([column[places] for column in columns], axis=1)
+        yield pack(targets[predicted[places]], {}, tokens=ngrams, counts=np.bincount(numbers).astype(np.uint32))
 
 
 def _levels(shard: pa.Table, order: int) -> list[_Level]:
@@ -263,7 +288,8 @@ def _levels(shard: pa.Table, order: int) -> list[_Level]:
         grams = extend(contexts, words[-1])
         places, numbers = _distinct(grams)
         hashes = (column[places].view(np.int64) for column in (roots, grams, contexts))
-        levels.insert(0, _Level(*hashes, np.bincount(numbers, counts).astype(np.int64), numbers))
+        ends = words[max(len(words) - 2, 0)][places] == START, words[-1][places] == END
+        levels.insert(0, _Level(*hashes, *ends, np.bincount(numbers, counts).astype(np.int64), numbers))
         # Each lower order counts the distinct n-grams of the one above.
         roots, words, counts = roots[places], [column[places] for column in words[1:]], None
     return levels
@@ -281,8 +307,12 @@ def _tallies(shard: pa.Table, order: int) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def _factors(shard: pa.Table, given: pa.Table, order: int, shards: int) -> pa.Table:
-    """The factors of all higher orders, ``given`` their discounts by root and the probabilities of single words."""
+def _factors(shard: pa.Table, given: pa.Table, order: int) -> pa.Table:
+    """The factors of all higher orders, ``given`` their discounts by root and the probabilities of single words.
+
+    Most contexts of several words were never followed by the same word twice, so their gamma is the first discount.
+    That usual factor goes into the row which they have as n-grams, and only a departure from it takes another row.
+    """
 
     def look_up(n: int, keys: np.ndarray) -> np.ndarray:
         row = pc.index(given["n"], n).as_py()
@@ -290,31 +320,29 @@ def _factors(shard: pa.Table, given: pa.Table, order: int, shards: int) -> pa.Ta
         return values.reshape(len(known), -1).take(pd.Index(known).get_indexer(keys), axis=0)
 
     levels = _levels(shard, order)
-    lower, parts = look_up(1, levels[0].gram).ravel(), [_pack_factors(*np.zeros((3, 0), np.int64), shards)]
+    lower, parts = look_up(1, levels[0].gram).ravel(), [np.zeros((3, 0), np.int64)]
     for n, (below, level) in enumerate(pairwise(levels), 2):
-        discount = look_up(n, level.root)[np.arange(len(level.root)), np.minimum(level.counts, 3) - 1]
+        discounts = look_up(n, level.root)
+        discount = discounts[np.arange(len(level.root)), np.minimum(level.counts, 3) - 1]
         places, context = _distinct(level.context)
         total = np.bincount(context, level.counts)
         gamma = np.bincount(context, discount) / total
         own, inherited = (level.counts - discount) / total[context], gamma[context] * lower[below.suffixes]
-        parts.append(_pack_factors(level.context[places], np.log(gamma), total, shards))
-        parts.append(_pack_factors(level.gram, np.log1p(own / inherited), level.counts / n, shards))
+        as_context, as_gram = _in_units(np.log(gamma)), _in_units(np.log1p(own / inherited))
+        if n > 2:
+            as_context -= _in_units(np.log(discounts[places, 0])) * ~level.opens_text[places]
+        if n < order:
+            as_gram += _in_units(np.log(look_up(n + 1, level.root)[:, 0])) * ~level.closes_text
+        parts.append([column[as_context != 0] for column in (level.context[places], as_context, total)])
+        parts.append([level.gram, as_gram, level.counts / n])
         lower = own + inherited
-    return pa.Table.from_batches(parts)
-
-
-def _pack_factors(grams: np.ndarray, logarithms: np.ndarray, uses: np.ndarray, shards: int) -> pa.RecordBatch:
-    weights = np.rint(logarithms / WEIGHT_UNIT).astype(np.int64)
-    return pack(shard_of(grams, shards), {}, gram=grams, weight=weights, uses=uses.astype(np.float32))
+    grams, weights, uses = map(np.concatenate, zip(*parts))
+    # In order of their hashes they compress better, and a stretch of them falls into few shards of the join.
+    return pa.table({"gram": grams, "weight": weights, "uses": uses.astype(np.float32)}).take(np.argsort(grams))
 
 
-def _add_factors(shard: pa.Table) -> pa.Table:
-    """One weight per n-gram. In order of their hashes, a stretch of them falls into few shards of any other size."""
-    grams, weights, uses = (unpack(shard[name], kind)[0] for name, kind in FACTOR_TYPES.items())
-    order = np.argsort(grams)
-    starts = run_starts(grams[order])
-    sums = [np.add.reduceat(column[order], starts) for column in (weights, uses)]
-    return pa.table([grams[order[starts]], *sums], list(FACTOR_TYPES))
+def _in_units(logarithms: np.ndarray) -> np.ndarray:
+    return np.rint(logarithms / WEIGHT_UNIT).astype(np.int64)
 
 
 def _keyed(kind: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -375,10 +403,14 @@ def _task_lookup(weights: DataFrame, entries: int) -> tuple[np.ndarray, np.ndarr
     steps = sorted(weights.groupBy(step).count().collect(), reverse=True)
     above = offsets_of([size for _, size in steps])
     least = min((number for (number, _), total in zip(steps, above) if total < entries), default=0)
-    common = weights.where(step >= least).orderBy(F.desc("uses"), "gram").limit(entries).toArrow()
+    commonest = weights.where(step >= least).orderBy(F.desc("uses"), "gram").limit(entries).select("gram")
+    common = weights.join(F.broadcast(commonest), "gram", "left_semi")
+    common = common.groupBy("gram").agg(F.sum("weight").alias("weight"))
     prefixes = weights.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("prefix"))
     bits = F.expr("bit_or(shiftleft(1L, int(prefix % 64)))").alias("bits")
-    words = prefixes.groupBy(F.shiftright("prefix", 6).alias("word")).agg(bits).toArrow()
+    words = prefixes.groupBy(F.shiftright("prefix", 6).alias("word")).agg(bits)
+    with scratch_folder(weights.sparkSession) as scratch:
+        common, words = (store(table, scratch).toArrow() for table in (common, words))
     present = np.zeros(1 << FILTER_BITS - 6, np.int64)
     present[words["word"].to_numpy()] = words["bits"].to_numpy()
     return common["gram"].to_numpy(), np.append(common["weight"].to_numpy(), 0), present

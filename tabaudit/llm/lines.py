@@ -55,12 +55,13 @@ SPARE_KEY_BITS = 14
 MOST_KEY_BLOCKS = 7
 # One task compares a bucket of up to this size. Larger buckets are linked whole, through pivots and tiles.
 SMALL_BUCKET = 32
+NODES_PER_PART = 1 << 12
 NEARBY_WORDS = 4
 WORD_CHARACTER = r"[A-Za-z0-9\P{ASCII}]"
 
 LINES = "doc_id long, line_no int, line string"
 PACKED_KEYS = "shard long, first_node long, keys binary, nodes binary"
-BUCKETS = "bucket long, size long, nodes array<long>"
+BUCKETS = "pivot long, size long, part long, nodes array<long>"
 
 # From normalised lines to arrays of line numbers and of their evenly spread 64-bit keys.
 Keys = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -229,17 +230,25 @@ def _links(distinct: DataFrame, max_bits: int, similarity: float, scratch: Tempo
     buckets = store(_buckets(lines, block_keys, count * len(masks)), scratch)
     buckets = buckets.union(store(_buckets(lines, partial(line_keys, similarity=similarity), count * BANDS), scratch))
     edges = store(link_small_buckets(buckets.where(F.col("size") <= SMALL_BUCKET), lines, similarity), scratch)
-    crowds = buckets.where(F.col("size") > SMALL_BUCKET).selectExpr("bucket", "explode(nodes) AS node", "0D AS oddness")
-    if crowds.isEmpty():
+    large = buckets.where(F.col("size") > SMALL_BUCKET)
+    if large.isEmpty():
         return edges
+    crowds = store(_crowds(large), scratch)
     crowded = attach(lines, crowds.select("node").distinct(), ["node"], "left_semi")
     values = store(crowded.selectExpr("node", "struct(line) AS value"), scratch)
     return edges.unionByName(link_buckets(crowds, values, _resemblance(similarity)))
 
 
+def _crowds(buckets: DataFrame) -> DataFrame:
+    """The buckets of each pivot as one ``bucket``, with a row per ``node`` however many of their keys it has."""
+    merged = buckets.groupBy("pivot", "part").agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+    return merged.selectExpr("pivot AS bucket", "explode(nodes) AS node").distinct()
+
+
 def _buckets(lines: DataFrame, keys_of: Keys, expected_keys: int) -> DataFrame:
-    """The ``nodes`` that share a key, and their number as ``size``. A large ``bucket`` takes several rows.
+    """The ``nodes`` that share a key, the least of them as ``pivot`` and their number as ``size``.
 
+    A large bucket takes a row for each ``part``, by the last bits of its nodes, so like buckets are cut alike.
     Keys are told apart by their shard and 32 more bits. The few buckets that this merges only add candidates.
     """
     shards = shard_count(lines.sparkSession, 4 * expected_keys)
@@ -265,13 +274,17 @@ def _buckets(lines: DataFrame, keys_of: Keys, expected_keys: int) -> DataFrame:
         keys, nodes = keys[places], shard["first_node"].to_numpy().repeat(counts)[places] + nodes[places]
         starts = run_starts(keys)
         sizes = np.diff(starts, append=len(keys))
-        rows = -(-sizes // SMALL_BUCKET)
-        cuts = ranges(starts, rows, SMALL_BUCKET)
+        parts = nodes % (1 << np.ceil(np.log2(-(-sizes // NODES_PER_PART))).astype(np.int64)).repeat(sizes)
+        rows = np.arange(len(starts)).repeat(sizes) << 32 | parts
+        order = np.argsort(rows, kind="stable")
+        cuts = run_starts(rows[order])
+        bucket, part = np.divmod(rows[order[cuts]], 1 << 32)
         return pa.table(
             {
-                "bucket": keys[cuts].astype(np.int64) | shard["shard"][0].as_py() << 32,
-                "size": sizes.repeat(rows),
-                "nodes": as_lists(nodes, np.append(cuts, len(keys))),
+                "pivot": np.minimum.reduceat(nodes, starts)[bucket],
+                "size": sizes[bucket],
+                "part": part,
+                "nodes": as_lists(nodes[order], np.append(cuts, len(keys))),
             }
         )
 
