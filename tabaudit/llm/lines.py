@@ -233,16 +233,23 @@ def _links(distinct: DataFrame, max_bits: int, similarity: float, scratch: Tempo
     large = buckets.where(F.col("size") > SMALL_BUCKET)
     if large.isEmpty():
         return edges
-    crowds = store(_crowds(large), scratch)
+    crowds = store(crowd_members(large), scratch)
     crowded = attach(lines, crowds.select("node").distinct(), ["node"], "left_semi")
     values = store(crowded.selectExpr("node", "struct(line) AS value"), scratch)
     return edges.unionByName(link_buckets(crowds, values, _resemblance(similarity)))
 
 
-def _crowds(buckets: DataFrame) -> DataFrame:
-    """The buckets of each pivot as one ``bucket``, with a row per ``node`` however many of their keys it has."""
-    merged = buckets.groupBy("pivot", "part").agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
-    return merged.selectExpr("pivot AS bucket", "explode(nodes) AS node").distinct()
+def crowd_members(buckets: DataFrame) -> DataFrame:
+    """The buckets of each pivot as one ``bucket``, with a row per ``node`` however many of their keys it has.
+
+    The more of those keys a line has, the more typical it is of its crowd, and the less its ``oddness``.
+    """
+    merged = buckets.groupBy("pivot", "part").agg(F.sort_array(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+    ends = F.expr("filter(sequence(1, size(nodes)), i -> NOT nodes[i - 1] <=> get(nodes, i))")
+    counted = "transform(ends, (i, run) -> struct(nodes[i - 1] AS node, i - ifnull(get(ends, run - 1), 0) AS keys))"
+    members = merged.withColumn("ends", ends).selectExpr("pivot AS bucket", f"{counted} AS nodes")
+    members = members.selectExpr("bucket", "explode(nodes) AS node").select("bucket", "node.*")
+    return members.groupBy("bucket", "node").agg((1 / F.sum("keys")).alias("oddness"))
 
 
 def _buckets(lines: DataFrame, keys_of: Keys, expected_keys: int) -> DataFrame:

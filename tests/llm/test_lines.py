@@ -13,6 +13,7 @@ from tabaudit.llm.arrays import mix
 from tabaudit.llm.line_keys import line_keys, may_be_similar, similarity_bounds
 from tabaudit.llm.lines import (
     block_masks,
+    crowd_members,
     deduplicated_lines,
     edit_similarity,
     least_similarity,
@@ -169,3 +170,12 @@ def test_buckets_of_near_copies_give_edges_in_proportion_to_their_lines(crowded)
     members = crowded.createDataFrame([(nodes,) for nodes in buckets * 2], "nodes array<bigint>")
     edges = link_small_buckets(members, frame(crowded, "node bigint, line string", lines), 0.8).collect()
     assert sorted(map(tuple, edges)) == [(node, nodes[1]) for nodes in buckets for node in nodes[2:]]
+
+
+def test_a_crowd_has_one_row_per_line_however_many_keys_its_lines_share(spark):
+    # Line n lacks the first n of 60 keys. One more bucket of the same crowd comes in two parts.
+    rows = [(0, 0, [0, *range(1, key + 1)]) for key in range(60)]
+    rows += [(0, part, list(range(part, 60, 2))) for part in (0, 1)] + [(7, 0, [7, 90])]
+    members = crowd_members(spark.createDataFrame(rows, "pivot bigint, part bigint, nodes array<bigint>"))
+    expected = [(0, node, 1 / (61 - node)) for node in range(60)] + [(7, 7, 1), (7, 90, 1)]
+    assert sorted(map(tuple, members.select("bucket", "node", "oddness").collect())) == expected
