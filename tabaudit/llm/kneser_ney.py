@@ -45,10 +45,11 @@ from tabaudit.llm.corpus import text_size
 from tabaudit.llm.counting import BLOCK_BYTES
 from tabaudit.llm.packing import pack, shard_count, shard_of, unpack
 from tabaudit.operators.joins import attach, union_sources
+from tabaudit.sources.storage import TemporaryFolder
 from tabaudit.workspace import scratch_folder, store, task_count
 
 ORDER = 3
-BATCH_BYTES = 1 << 19
+BATCH_BYTES = 1 << 18
 START, END = 1, 2
 
 # Weights are whole numbers of this many nats, so that their sums do not depend on the order of adding.
@@ -56,10 +57,11 @@ WEIGHT_UNIT = 2.0**-24
 # What every task gets, however large the model: the commonest entries (4 MB) and a bit per hash prefix (16 MB).
 COMMON_ENTRIES = 1 << 18
 FILTER_BITS = 27
+FILTER_SHARDS = 64
 # Work on more shards than this is done in rounds, so that only a part of its n-grams is on disk at a time.
 SHARDS_IN_ONE_ROUND = 16
 # A training round or a slice of the model takes a pass over the text; a share of the text, one over the model.
-MOST_TRAINING_ROUNDS, MOST_SLICES, MOST_SHARES = 4, 4, 2
+MOST_TRAINING_ROUNDS, MOST_SLICES, MOST_SHARES = 3, 4, 3
 
 NGRAMS = "shard long, tokens binary, counts binary"
 TALLIES = "shard long, n long, root long, gram long, count long, grams long"
@@ -111,7 +113,23 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
             dealt = texts.mapInArrow(partial(_deal_ngrams, order, shards, turn, turns), NGRAMS)
             return _sharded(dealt).groupBy("shard")
 
-        tallies = store(ngrams().applyInArrow(lambda shard: _tallies(shard, order), TALLIES), scratch)
+        tallies = ngrams().applyInArrow(lambda shard: _tallies(shard, order), TALLIES)
+        single, roots, given = _across_shards(tallies, scratch)
+
+        def factors(turn: int) -> DataFrame:
+            due = _sharded(given.where(F.col("shard") % rounds == turn)).groupBy("shard")
+            paired = ngrams(turn, rounds).cogroup(due)
+            return paired.applyInArrow(lambda shard, terms: _factors(shard, terms, order), WEIGHTS)
+
+        weights = union_sources([*(store(factors(turn)) for turn in range(rounds)), single])
+        languages = texts.select("lang", "root").distinct().join(roots, "root")
+        return Model(order, weights, store(languages.selectExpr("lang", "ln(unknown) AS floor")))
+
+
+def _across_shards(tallies: DataFrame, folder: TemporaryFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The weights of single words, each root's ``unknown`` probability, and what each shard needs for its factors."""
+    with scratch_folder(tallies.sparkSession) as scratch:
+        tallies = store(tallies, scratch)
         words = tallies.where("n = 1").groupBy("root", "n", "gram").agg(F.sum("count").alias("count"))
         words = store(words.withColumn("grams", F.lit(1)), scratch)
         discounts = store(_discounts(union_sources([words, tallies.where("n > 1")])), scratch)
@@ -119,27 +137,18 @@ def train(docs: DataFrame, order: int = ORDER) -> Model:
         words = attach(words, discounts, ["root", "n"], "inner")
         words = words.withColumn("discount", F.expr("discounts[int(least(count, 3)) - 1]"))
         unknown = F.sum("discount") / F.sum("count") / (count_rows() + 1)
-        roots = store(words.groupBy("root").agg(F.sum("count").alias("total"), unknown.alias("unknown")), scratch)
+        roots = store(words.groupBy("root").agg(F.sum("count").alias("total"), unknown.alias("unknown")), folder)
         words = attach(words, roots, ["root"], "inner").withColumn("own", F.expr("(count - discount) / total"))
         probabilities = words.selectExpr("gram AS key", "array(own + unknown) AS values")
         per_order = discounts.selectExpr("root AS key", "n", "discounts AS values")
+        needed = [
+            tallies.where("n = 1").selectExpr("shard", "n", "gram AS key").join(probabilities, "key"),
+            tallies.where("n > 1").selectExpr("shard", "n", "root AS key").distinct().join(per_order, ["key", "n"]),
+        ]
         lists = F.collect_list("key").alias("keys"), F.flatten(F.collect_list("values")).alias("values")
-
-        def factors(turn: int) -> DataFrame:
-            due = tallies.where(F.col("shard") % rounds == turn)
-            needed = [
-                due.where("n = 1").selectExpr("shard", "n", "gram AS key").join(probabilities, "key"),
-                due.where("n > 1").selectExpr("shard", "n", "root AS key").distinct().join(per_order, ["key", "n"]),
-            ]
-            given = _sharded(union_sources(needed)).groupBy("shard", "n").agg(*lists).groupBy("shard")
-            paired = ngrams(turn, rounds).cogroup(given)
-            return paired.applyInArrow(lambda shard, terms: _factors(shard, terms, order), WEIGHTS)
-
-        weight = F.rint(F.expr("log1p(own / unknown)") / WEIGHT_UNIT).cast("long")
-        single = words.select("gram", weight.alias("weight"), F.col("count").cast("float").alias("uses"))
-        weights = union_sources(map(store, [*map(factors, range(rounds)), single]))
-        languages = texts.select("lang", "root").distinct().join(roots, "root")
-        return Model(order, weights, store(languages.selectExpr("lang", "ln(unknown) AS floor")))
+        given = store(_sharded(union_sources(needed)).groupBy("shard", "n").agg(*lists), folder)
+        weight = F.rint(F.expr("log1p(own / unknown)") / WEIGHT_UNIT).cast("long").alias("weight")
+        return store(words.select("gram", weight, F.col("count").cast("float").alias("uses"))), roots, given
 
 
 def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENTRIES) -> DataFrame:
@@ -147,14 +156,15 @@ def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENT
 
     The perplexity is null for a language without a model. The commonest n-grams, which would skew the join, are
     looked up inside each task, and most that the model lacks are dropped there too. The rest join its shards.
-    A round joins one share of the documents with one slice of the model, which is cut by the last bits of its hashes.
+    A round joins one share of the documents with one slice of the model, which is a range of its hashes.
     """
     spark, order = docs.sparkSession, model.order
     lookup = spark.sparkContext.broadcast(_task_lookup(model.weights, common_entries))
     size, entry_bytes = text_size(docs), 8 * model.weights.count()
-    slices = 1 << (_rounds(shard_count(spark, entry_bytes), MOST_SLICES) - 1).bit_length()
+    slices = _rounds(shard_count(spark, entry_bytes), MOST_SLICES)
+    edges = [(part << 64) // slices - (1 << 63) for part in range(slices + 1)]
     shares = _rounds(shard_count(spark, size // slices), MOST_SHARES)
-    shards = shard_count(spark, max(size // shares, entry_bytes) // slices)
+    shards = shard_count(spark, max(size // shares, entry_bytes // 2))
 
     def look_up(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -163,7 +173,7 @@ def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENT
 
         def sift(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
             grams, offsets = _ngrams(batch, order)
-            places = np.flatnonzero(grams.astype(np.uint8) & slices - 1 == part)
+            places = np.flatnonzero((grams >= edges[part]) & (grams <= edges[part + 1] - 1))
             prefixes = (grams.view(np.uint64)[places] >> (64 - FILTER_BITS)).view(np.int64)
             places = places[np.flatnonzero(present[prefixes >> 6] >> (prefixes & 63) & 1 != 0)]
             grams, bounds = grams[places], np.searchsorted(places, offsets * order)
@@ -174,7 +184,8 @@ def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENT
         for block in bounded(batches, "text", BLOCK_BYTES):
             words, sums, rare, grams = map(np.concatenate, zip(*map(sift, bounded([block], "text", BATCH_BYTES))))
             ids = block["doc_id"].to_numpy()
-            yield _keyed(WORDS, ids, words, shards)
+            if part == 0:
+                yield _keyed(WORDS, ids, words, shards)
             yield _keyed(SUMS, ids, sums, shards)
             yield _keyed(OCCURRENCES, grams, ids.repeat(rare), shards)
 
@@ -184,15 +195,15 @@ def perplexities(docs: DataFrame, model: Model, common_entries: int = COMMON_ENT
 
     def add_up(share: int, part: int) -> DataFrame:
         texts = _with_root(docs.select("doc_id", "lang", "text")).where(f"pmod(hash(doc_id), {shares}) = {share}")
-        entries = model.weights.where(f"gram & {slices - 1} = {part}").select("gram", "weight")
+        entries = model.weights.where(F.col("gram").between(edges[part], edges[part + 1] - 1)).select("gram", "weight")
         keyed = entries.mapInArrow(deal_entries, KEYED).union(texts.mapInArrow(partial(look_up, part), KEYED))
         together = _sharded(keyed).sortWithinPartitions("shard", "kind")
         weighed = _sharded(together.mapInArrow(partial(_weigh, shards), KEYED))
-        return weighed.groupBy("shard").applyInArrow(_document_sums, "doc_id long, n_words long, weight long")
+        return weighed.groupBy("shard").applyInArrow(lambda shard: _merged_sums(shard, shards), KEYED)
 
     with scratch_folder(spark) as scratch:
         sums = union_sources(store(add_up(*turn), scratch) for turn in product(range(shares), range(slices)))
-        sums = sums.groupBy("doc_id", "n_words").agg(F.sum("weight").alias("weight"))
+        sums = sums.groupBy("shard").applyInArrow(_document_sums, "doc_id long, n_words long, weight long")
         joined = attach(store(sums.join(docs.select("doc_id", "lang"), "doc_id"), scratch), model.languages, ["lang"])
         mean = F.col("weight") * WEIGHT_UNIT / (F.col("n_words") + 1) + F.col("floor")
         return store(joined.select("doc_id", "lang", "n_words", F.exp(-mean).alias("perplexity")))
@@ -367,7 +378,7 @@ def _weigh(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         known, weights = pd.Index([], np.int64), np.zeros(0, np.int64)
         for kind, parts in groupby(shard, lambda rows: rows["kind"][0].as_py()):
             if kind == ENTRIES:
-                grams, weights = _keys_and_values(pa.Table.from_batches(parts))
+                grams, weights = _sums(*_keys_and_values(pa.Table.from_batches(parts)))
                 known = pd.Index(grams)
             elif kind == OCCURRENCES:
                 for grams, ids in map(_keys_and_values, parts):
@@ -378,6 +389,12 @@ def _weigh(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     release_memory()
 
 
+def _merged_sums(shard: pa.Table, shards: int) -> pa.Table:
+    """The same keyed rows with one value per document and kind."""
+    kinds = {kind: _keys_and_values(shard.filter(pc.equal(shard["kind"], kind))) for kind in (SUMS, WORDS)}
+    return pa.Table.from_batches([_keyed(kind, *_sums(*items), shards) for kind, items in kinds.items()])
+
+
 def _document_sums(shard: pa.Table) -> pa.Table:
     ids, words = _keys_and_values(shard.filter(pc.equal(shard["kind"], WORDS)))
     weighed, weights = _sums(*_keys_and_values(shard.filter(pc.equal(shard["kind"], SUMS))))
@@ -406,11 +423,26 @@ def _task_lookup(weights: DataFrame, entries: int) -> tuple[np.ndarray, np.ndarr
     commonest = weights.where(step >= least).orderBy(F.desc("uses"), "gram").limit(entries).select("gram")
     common = weights.join(F.broadcast(commonest), "gram", "left_semi")
     common = common.groupBy("gram").agg(F.sum("weight").alias("weight"))
-    prefixes = weights.select(F.shiftrightunsigned("gram", 64 - FILTER_BITS).alias("prefix"))
-    bits = F.expr("bit_or(shiftleft(1L, int(prefix % 64)))").alias("bits")
-    words = prefixes.groupBy(F.shiftright("prefix", 6).alias("word")).agg(bits)
+    prefixes = _sharded(weights.select("gram").mapInArrow(_deal_prefixes, "shard long, prefixes binary"))
+    words = prefixes.mapInArrow(_filter_words, "word long, bits long")
     with scratch_folder(weights.sparkSession) as scratch:
         common, words = (store(table, scratch).toArrow() for table in (common, words))
     present = np.zeros(1 << FILTER_BITS - 6, np.int64)
     present[words["word"].to_numpy()] = words["bits"].to_numpy()
     return common["gram"].to_numpy(), np.append(common["weight"].to_numpy(), 0), present
+
+
+def _deal_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grams = batch["gram"].to_numpy().view(np.uint64)
+        yield pack(shard_of(grams, FILTER_SHARDS), {}, prefixes=(grams >> (64 - FILTER_BITS)).astype(np.uint32))
+
+
+def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the prefix filter that have any bit set. All prefixes of a word are in one shard."""
+    present = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    for batch in bounded(batches, "prefixes", BATCH_BYTES):
+        prefixes = unpack(batch["prefixes"], np.uint32)[0].astype(np.int64)
+        np.bitwise_or.at(present, prefixes >> 6, 1 << (prefixes & 63))
+    words = np.flatnonzero(present)
+    yield pa.record_batch({"word": words, "bits": present[words]})

@@ -135,3 +135,13 @@ def test_scoring_in_rounds_over_many_shards_changes_nothing(spark):
     model = TextbookModel([text for _, text, _ in rows[:40]], 4)
     scores = perplexities(docs_frame(session, rows), train(docs_frame(session, rows[:40]), 4), common_entries=5)
     assert by_id(scores, "perplexity") == pytest.approx({number: model.perplexity(text) for number, text, _ in rows})
+
+
+def test_an_ngram_that_is_also_stored_as_a_context_weighs_the_sum_of_its_rows(spark):
+    chance = random.Random(16)
+    rows = [(number, babble(chance, 30), "en") for number in range(30)]
+    docs, expected = docs_frame(spark, rows), TextbookModel([text for _, text, _ in rows], 3)
+    model = train(docs)
+    assert set(Counter(row.gram for row in model.weights.collect()).values()) == {1, 2}
+    found = by_id(perplexities(docs, model, common_entries=3), "perplexity")
+    assert found == pytest.approx({number: expected.perplexity(text) for number, text, _ in rows})
