@@ -37,6 +37,19 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterat
         yield from (batch.slice(start, stop - start) for start, stop in pairwise([*cuts, len(batch)]))
 
 
+def by_count(items: np.ndarray, counts: np.ndarray, size: int) -> list[np.ndarray]:
+    """The items in their order, in groups whose ``counts`` add up to at most ``size``, plus one whole item."""
+    return np.split(items, run_starts(offsets_of(counts)[:-1] // size))[1:]
+
+
+def by_length(lengths: np.ndarray, size: int) -> list[np.ndarray]:
+    """The numbers of non-empty items, in groups of like length that hold about ``size`` elements or one long item."""
+    order = np.argsort(lengths)
+    ordered = lengths[order]
+    opens = changes(offsets_of(ordered)[:-1] // size) | changes(np.floor(2 * np.log2(ordered)))
+    return np.split(order, np.flatnonzero(opens))[1:]
+
+
 def text_bytes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and their offsets, null being empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -68,7 +81,7 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray, step: int = 1) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray, step: int = 1) -> np.ndarray:
     """``lengths[i]`` positions from each ``starts[i]`` on, one range after the other."""
     offsets = offsets_of(lengths) * step
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(0, offsets[-1], step)

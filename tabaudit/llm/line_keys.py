@@ -1,4 +1,4 @@
-"""Join keys that lines of a high edit similarity share, and bounds that rule out others without loss.
+"""Join keys that lines of a high edit similarity share, bounds that rule out others without loss, and the exact test.
 
 A pair meets under the keys of its longer line's length. Short lines offer what remains after every allowed choice
 of deletions, which misses no pair. Longer ones offer bands of MinHashes (Broder, 1997) of their runs of characters:
@@ -7,25 +7,43 @@ with a Jaccard similarity ``j`` of those runs, a pair is missed with a chance of
 
 import math
 from collections.abc import Iterator
-from functools import cache
-from itertools import combinations
+from functools import cache, reduce
+from itertools import combinations, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabaudit.llm.arrays import extend, mix, offsets_of, owners, ranges, run_starts
+from tabaudit.llm.arrays import by_count, by_length, extend, mix, offsets_of, owners, ranges, run_starts, text_bytes
 
 SHORT_LINE = 15
 BANDS, BAND_HASHES = 64, 4
+SEEDS = mix(np.arange(BANDS, dtype=np.uint64))
 # From and below which length, the characters in a run, and the MinHashes that one permutation yields. Runs grow with
 # the line, because long lines of one language have most short runs in common.
 LENGTH_CLASSES = [(SHORT_LINE, 30, 3, 4), (30, 100, 5, 8), (100, 250, 6, 32), (250, math.inf, 7, 64)]
 RUN_MULTIPLIER = np.uint32(0x9E3779B1)
+RUNS_AT_ONCE = 1 << 15
 HISTOGRAM_BITS = {1: 7, 2: 9}
 PIECE, PIECES_AT_ONCE = 64, 1 << 13
 # About the fewest edits that fit a piece to unrelated text. Only the speed depends on it.
 UNRELATED_EDITS = 34
+LETTERS_AT_ONCE = 1 << 21
+DIGIT_BITS = 8
+
+
+class _Pieces(NamedTuple):
+    """Lines cut into rows of 64 ``letters``, and for each piece and letter the bits of its ``occurrences``.
+
+    A large alphabet is spelled with several digits to a ``base``, each with its own layer of both arrays.
+    """
+
+    lengths: np.ndarray
+    offsets: np.ndarray
+    base: int
+    letters: np.ndarray
+    occurrences: np.ndarray
 
 
 def line_keys(lines: pa.Array, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -38,9 +56,10 @@ def line_keys(lines: pa.Array, similarity: float) -> Iterator[tuple[np.ndarray,
         distinct = np.diff(keys, prepend=~keys[:, :1]) != 0
         yield rows.repeat(distinct.sum(axis=1)), keys[distinct]
     for least, limit, width, cells in LENGTH_CLASSES:
-        rows = np.flatnonzero((lengths / least >= similarity) & (lengths < limit))
-        keys, filled = _bands(*_runs(lines.take(rows), width), len(rows), cells)
-        yield rows.repeat(filled.sum(axis=1)), keys[filled]
+        members = np.flatnonzero((lengths / least >= similarity) & (lengths >= width) & (lengths < limit))
+        for rows in map(members.take, by_length(lengths[members], RUNS_AT_ONCE)):
+            keys, filled = _bands(lines.take(rows), lengths[rows], width, cells)
+            yield rows.repeat(filled.sum(axis=1)), keys[filled]
 
 
 def similarity_bounds(ones: pa.Array, others: pa.Array) -> np.ndarray:
@@ -58,39 +77,110 @@ def may_be_similar(lines: pa.Array, ones: np.ndarray, others: np.ndarray, simila
     """For pairs of line numbers, False only where the edit similarity is too low. Tighter than counting runs.
 
     Turning one line into another takes at least the edits with which each of its pieces best fits a part of the other.
-    The first pieces settle that for unrelated lines, so the others are fitted only for the pairs that remain.
+    The first pieces settle that for unrelated lines, so the others are fitted only for the pairs that remain, and
+    whose first pieces fit badly enough for that to be worth trying.
     """
-    involved, places = np.unique(np.concatenate([ones, others]), return_inverse=True)
-    lines, (ones, others) = lines.take(involved), np.split(places, 2)
-    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    starts, pieces = offsets_of(lengths), -(-lengths // PIECE)
-    letters, first_pieces = (_characters(lines, 0) * RUN_MULTIPLIER >> 24).astype(np.uint8), offsets_of(pieces)
-    used = np.bincount(letters) > 0
-    letters, alphabet = (np.cumsum(used) - 1).astype(np.uint8).take(letters), used.sum()
-    places = ranges(first_pieces[:-1] * PIECE, lengths)
-    occurrences = np.zeros(first_pieces[-1] * alphabet, np.uint64)
-    np.add.at(occurrences, places // PIECE * alphabet + letters, 1 << (places & PIECE - 1).view(np.uint64))
-
+    pieces, ones, others = _in_pieces(lines, ones, others)
+    lengths, whole = pieces.lengths, np.diff(pieces.offsets)[ones]
     longer = np.maximum(lengths[ones], lengths[others])
     allowance = np.ceil(longer * (1 - similarity)).astype(np.int64)
     edits, done = np.zeros_like(longer), np.zeros_like(longer)
-    for stop in (np.minimum(allowance // UNRELATED_EDITS + 1, pieces[ones]), pieces[ones]):
-        left = np.flatnonzero((done < stop) & ((longer - edits) / longer >= similarity))
-        for pairs in np.split(left, run_starts(offsets_of((stop - done)[left])[:-1] // PIECES_AT_ONCE))[1:]:
+    for stop in (np.minimum(allowance // UNRELATED_EDITS + 1, whole), whole):
+        promising = (done < stop) & (edits * whole >= allowance * done)
+        left = np.flatnonzero(promising & ((longer - edits) / longer >= similarity))
+        for pairs in by_count(left, (stop - done)[left], PIECES_AT_ONCE):
             counts = stop[pairs] - done[pairs]
             one, other, piece = ones[pairs].repeat(counts), others[pairs].repeat(counts), ranges(done[pairs], counts)
             sizes, growth = np.minimum(lengths[one] - piece * PIECE, PIECE), lengths[other] - lengths[one]
-            # Moving a piece by d places takes |d| edits before it and |growth - d| after it.
-            allowed = np.maximum(allowance[pairs].repeat(counts), abs(growth))
-            first = np.clip(piece * PIECE - (allowed - growth) // 2, 0, lengths[other])
-            last = np.clip(piece * PIECE + sizes + (allowed + growth) // 2, first, lengths[other])
-            tables = (first_pieces[one] + piece) * alphabet
-            fits = _best_fits(occurrences, tables, sizes, letters, starts[other] + first, last - first)
+            first, last = _window(piece * PIECE, sizes, growth, allowance[pairs].repeat(counts), lengths[other])
+            tables, starts = (pieces.offsets[one] + piece) * pieces.base, pieces.offsets[other] * PIECE + first
+            fits = _best_fits(pieces.occurrences[0], tables, sizes, pieces.letters[0].ravel(), starts, last - first)
             edits[pairs] += np.add.reduceat(fits, offsets_of(counts)[:-1])
         done = stop
     return (longer - edits) / longer >= similarity
 
 
+def are_similar(lines: pa.Array, ones: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """For pairs of numbers of non-empty lines, exactly whether their edit similarity reaches ``similarity``.
+
+    The table of distances is filled in squares of two pieces, only those that a path of few enough edits can cross
+    (Ukkonen, 1985). All pairs advance in step, so this pays for many pairs and not for a few.
+    """
+    pieces, ones, others = _in_pieces(lines, ones, others)
+    longer = np.maximum(pieces.lengths[ones], pieces.lengths[others])
+    allowance = np.ceil(longer * (1 - similarity)).astype(np.int64)
+    edits, order = np.zeros_like(longer), np.argsort(longer)
+    for pairs in by_count(order, longer[order], LETTERS_AT_ONCE):
+        edits[pairs] = _distances(pieces, ones[pairs], others[pairs], allowance[pairs])
+    return (longer - edits) / longer >= similarity
+
+
+def _in_pieces(lines: pa.Array, ones: np.ndarray, others: np.ndarray) -> tuple[_Pieces, np.ndarray, np.ndarray]:
+    """The lines that occur in the pairs, and the pairs by their numbers among those."""
+    involved, places = np.unique(np.concatenate([ones, others]), return_inverse=True)
+    lines = lines.take(involved)
+    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    offsets, characters = offsets_of(-(-lengths // PIECE)), _characters(lines, 0)
+    used = np.zeros(characters.max(initial=0) + 1, bool)
+    used[characters] = True
+    alphabet = max(int(np.count_nonzero(used)), 2)
+    digits = math.ceil(math.log2(alphabet) / DIGIT_BITS)
+    base = next(base for base in count(2) if base**digits >= alphabet)
+    numbers = np.cumsum(used) - 1
+    inside = (np.arange(PIECE) < ranges(lengths, np.diff(offsets), -PIECE)[:, None]).ravel()
+    letters = np.zeros((digits, offsets[-1], PIECE), np.uint8)
+    occurrences, tables = np.zeros((digits, offsets[-1] * base), np.uint64), np.arange(offsets[-1])[:, None] * base
+    bits = np.tile(1 << np.arange(PIECE, dtype=np.uint64), offsets[-1])
+    for digit in range(digits):
+        letters[digit].ravel()[inside] = (numbers // base**digit % base).astype(np.uint8).take(characters)
+        np.add.at(occurrences[digit], (tables + letters[digit]).ravel(), bits)
+    return _Pieces(lengths, offsets, base, letters, occurrences), *np.split(places, 2)
+
+
+def _window(
+    starts: np.ndarray, sizes: np.ndarray, growth: np.ndarray, allowance: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the other line a piece can end up. Moving by d takes |d| edits before it and |growth - d| after it."""
+    allowed = np.maximum(allowance, abs(growth))
+    first = np.clip(starts - (allowed - growth) // 2, 0, lengths)
+    return first, np.clip(starts + sizes + (allowed + growth) // 2, first, lengths)
+
+
+def _distances(pieces: _Pieces, ones: np.ndarray, others: np.ndarray, allowance: np.ndarray) -> np.ndarray:
+    """Each pair's edit distance if that is within its ``allowance``, or else some number that is no smaller."""
+    heights, widths = pieces.lengths[ones], pieces.lengths[others]
+    down, across = -(-heights // PIECE), -(-widths // PIECE)
+    pair, piece, first_columns = owners(offsets_of(down)), ranges(0, down), offsets_of(across)
+    sizes = np.minimum(heights[pair] - piece * PIECE, PIECE)
+    first, last = _window(piece * PIECE, sizes, (widths - heights)[pair], allowance[pair], widths[pair])
+    first = np.minimum(first // PIECE, across[pair] - 1)
+    squares = np.maximum(-(-last // PIECE) - first, 1)
+    rows, beside = owners(offsets_of(squares)), ranges(first, squares)
+    columns, theirs = first_columns[pair[rows]] + beside, pieces.offsets[others[pair[rows]]] + beside
+    tables, last_rows = (pieces.offsets[ones[pair]] + piece) * pieces.base, (sizes - 1).view(np.uint64)
+
+    # Whether the distance rises or falls down the right edge of the squares so far, and along their lower edge.
+    right, lower = np.zeros((2, len(pair)), np.uint64), np.zeros((first_columns[-1], PIECE, 2), np.uint8)
+    right[0], lower[:, :, 0] = ~np.uint64(0), 1
+    diagonals = piece[rows] + beside
+    order = np.argsort(diagonals)
+    for due in np.split(order, run_starts(diagonals[order]))[1:]:
+        row, column = rows[due], columns[due]
+        letters = np.ascontiguousarray(pieces.letters[:, theirs[due]].swapaxes(1, 2))
+        equal = reduce(np.bitwise_and, map(np.take, pieces.occurrences, tables[row] + letters))
+        (rises, falls), edge = right[:, row], np.ascontiguousarray(lower[column].transpose(1, 2, 0), np.uint64)
+        for matches, steps in zip(equal | edge[:, 1], edge):
+            level = ((matches & rises) + rises ^ rises) | matches | falls
+            gains, losses = falls | ~(level | rises), level & rises
+            gained, lost = gains + gains | steps[0], losses + losses | steps[1]
+            rises, falls, steps[0], steps[1] = lost | ~(level | gained), level & gained, gains, losses
+        right[:, row] = rises, falls
+        lower[column] = ((edge >> last_rows[row]).astype(np.uint8) & 1).transpose(2, 0, 1)
+    inside = np.arange(PIECE) < ranges(widths, across, -PIECE)[:, None]
+    slopes = ((lower[:, :, 0] - lower[:, :, 1]).view(np.int8) * inside).sum(axis=1)
+    return heights + np.add.reduceat(slopes, first_columns[:-1])
+
+
 def _best_fits(
     occurrences: np.ndarray,
     tables: np.ndarray,
@@ -117,20 +207,25 @@ def _best_fits(
 
 
 def _characters(lines: pa.Array, padding: int) -> np.ndarray:
-    return np.frombuffer("".join([*lines.to_pylist(), " " * padding]).encode("utf-32-le"), "<u4")
+    return np.frombuffer((str(text_bytes(lines)[0], "utf-8") + " " * padding).encode("utf-32-le"), "<u4")
 
 
-def _runs(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The line number and a 32-bit hash of each run of ``width`` characters."""
-    lengths = pc.utf8_length(lines).to_numpy()
+def _run_hashes(lines: pa.Array, width: int) -> np.ndarray:
+    """At each character, a 32-bit hash of the ``width`` from there on, whether or not they belong to one line."""
     characters = _characters(lines, width)
     hashes = np.zeros(len(characters) - width, np.uint32)
     for shift in range(width):
         hashes += characters[shift : shift - width]
         hashes *= RUN_MULTIPLIER
         hashes ^= hashes >> 15
+    return hashes
+
+
+def _runs(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The line number and a 32-bit hash of each run of ``width`` characters."""
+    lengths = pc.utf8_length(lines).to_numpy()
     counts = np.maximum(lengths - width + 1, 0)
-    return owners(offsets_of(counts)), hashes[ranges(offsets_of(lengths)[:-1], counts)]
+    return owners(offsets_of(counts)), _run_hashes(lines, width)[ranges(offsets_of(lengths)[:-1], counts)]
 
 
 def _histograms(lines: pa.Array, width: int, bits: int) -> np.ndarray:
@@ -150,16 +245,19 @@ def _deletion_weights(length: int, similarity: float) -> np.ndarray:
     return weights
 
 
-def _bands(rows: np.ndarray, runs: np.ndarray, lines: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+def _bands(lines: pa.Array, lengths: np.ndarray, width: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
     """Each line's band keys, and whether any run fell into the band. A permutation gives the least of each cell."""
-    multipliers = mix(np.arange(BANDS * BAND_HASHES // cells, dtype=np.uint64)).astype(np.uint32) | 1
-    empty, first_cells = np.iinfo(np.uint32).max, rows * cells
-    least = np.full((len(multipliers), lines * cells), empty, np.uint32)
+    runs, offsets = _run_hashes(lines, width), offsets_of(lengths)
+    # Runs that reach past their line give way to its first one, which changes no minimum.
+    runs[offsets[1:, None] - np.arange(1, width)] = runs[offsets[:-1, None]]
+    multipliers = SEEDS[: BANDS * BAND_HASHES // cells].astype(np.uint32) | 1
+    empty, first_cells = np.iinfo(np.uint32).max, (np.arange(len(lines), dtype=np.uint32) * cells).repeat(lengths)
+    least = np.full((len(multipliers), len(lines) * cells), empty, np.uint32)
     for minima, multiplier in zip(least, multipliers):
         permuted = runs * multiplier
-        np.minimum.at(minima, first_cells + (permuted >> (33 - cells.bit_length())), permuted)
-    least = least.reshape(len(multipliers), lines, cells).swapaxes(0, 1).reshape(lines, BANDS, BAND_HASHES)
-    keys = mix(np.arange(BANDS, dtype=np.uint64))
-    for place in range(BAND_HASHES):
-        keys = extend(keys, least[:, :, place])
-    return keys, (least != empty).any(axis=2)
+        places = permuted >> (33 - cells.bit_length())
+        places += first_cells
+        np.minimum.at(minima, places.astype(np.intp), permuted)
+    least = least.reshape(len(multipliers), len(lines), -1, BAND_HASHES).transpose(3, 1, 0, 2)
+    least = np.ascontiguousarray(least).reshape(BAND_HASHES, len(lines), BANDS)
+    return reduce(extend, least, SEEDS), least.min(axis=0) != empty

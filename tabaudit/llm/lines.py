@@ -14,6 +14,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from tabaudit.llm.arrays import (
     as_binary,
     as_lists,
     bounded,
+    by_length,
     changes,
     eight_bytes,
     extend,
@@ -33,7 +35,7 @@ from tabaudit.llm.arrays import (
     text_bytes,
 )
 from tabaudit.llm.corpus import boxed, one_per_id
-from tabaudit.llm.line_keys import BANDS, line_keys, may_be_similar, similarity_bounds
+from tabaudit.llm.line_keys import BANDS, are_similar, line_keys, may_be_similar, similarity_bounds
 from tabaudit.llm.linking import EDGES, Similarity, link_buckets
 from tabaudit.llm.packing import pack, shard_count, shard_of, unpack
 from tabaudit.operators.components import connected_components
@@ -46,10 +48,12 @@ MAX_BITS = 3
 SIMILARITY = 0.8
 
 FEATURE_BYTES = 5
-BATCH_BYTES = 1 << 17
-KEY_BATCH_BYTES = 1 << 18
-LINK_BATCH_BYTES = 1 << 20
-LOW_BITS = np.uint64(0x0101010101010101)
+FEATURES_AT_ONCE = 1 << 15
+TEXT_BATCH_BYTES = 1 << 18
+KEY_BATCH_BYTES = 1 << 22
+LINK_BATCH_BYTES = 1 << 21
+NIBBLE = 15
+LOW_BITS, LOW_NIBBLES = np.uint64(0x1111111111111111), np.uint64(0x0F0F0F0F0F0F0F0F)
 # Join keys get this many bits more than it takes to number the lines, which keeps chance meetings rare.
 SPARE_KEY_BITS = 14
 MOST_KEY_BLOCKS = 7
@@ -57,6 +61,8 @@ MOST_KEY_BLOCKS = 7
 SMALL_BUCKET = 32
 NODES_PER_PART = 1 << 12
 NEARBY_WORDS = 4
+# Comparing pairs in step costs about as much as this many of the longest one by one. Only the speed depends on it.
+PAIRS_PER_STEP = 60
 WORD_CHARACTER = r"[A-Za-z0-9\P{ASCII}]"
 
 LINES = "doc_id long, line_no int, line string"
@@ -131,29 +137,38 @@ def simhashes(lines: pa.Array) -> np.ndarray:
 
     If a run voted as often as it occurs, all long lines would tend to the one fingerprint of their language.
     """
-    batches = bounded([pa.record_batch({"line": lines})], "line", BATCH_BYTES)
-    return np.concatenate([np.zeros(0, np.int64), *(_majorities(*_features(batch["line"])) for batch in batches)])
-
-
-def _features(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(lines)
-    runs = eight_bytes(data)[:-1] & LOW_BYTES[FEATURE_BYTES]
-    for left in range(1, FEATURE_BYTES):
-        runs[offsets[1:][np.diff(offsets) >= left] - left] &= LOW_BYTES[left]
-    line_marks = np.arange(len(offsets), dtype=np.uint64) << 8 * FEATURE_BYTES
-    marked = np.sort(runs | np.repeat(line_marks[:-1], np.diff(offsets)))
-    marked = marked[changes(marked)]
-    return mix(marked & LOW_BYTES[FEATURE_BYTES]), np.searchsorted(marked, line_marks)
-
-
-def _majorities(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    lengths = np.diff(offsets)
-    # One addition counts eight bits, each in a byte of its own, which has room for 255 features.
-    stretches = -(-lengths // 255)
-    starts = ranges(offsets[:-1], stretches, 255)
-    counters = np.stack([np.add.reduceat(features >> bit & LOW_BITS, starts) for bit in range(8)], axis=1)
-    votes = np.add.reduceat(counters.view(np.uint8), offsets_of(stretches)[:-1], dtype=np.int32)
-    return np.packbits(votes > lengths[:, None] // 2, axis=1).view(np.int64).ravel()
+    lengths, fingerprints = np.diff(offsets), np.zeros(len(lines), np.int64)
+    runs = eight_bytes(np.append(data, np.zeros(lengths.max(initial=0) + NIBBLE, np.uint8)))
+    for rows in by_length(lengths, FEATURES_AT_ONCE):
+        width = -(-lengths[rows[-1]] // NIBBLE) * NIBBLE
+        fingerprints[rows] = _majorities(*_features(sliding_window_view(runs, width)[offsets[rows]], lengths[rows]))
+    return fingerprints
+
+
+def _features(runs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From a padded row of runs per line, the hashes of its distinct ones with 0 for the rest, and their number."""
+    runs &= LOW_BYTES[FEATURE_BYTES]
+    whole = max(lengths.min() - FEATURE_BYTES, 0)
+    left = lengths[:, None] - np.arange(whole, runs.shape[1])
+    runs[:, whole:] &= LOW_BYTES[: FEATURE_BYTES + 1].take(left, mode="clip")
+    np.copyto(runs[:, whole:], runs[:, :1].copy(), where=left <= 0)
+    runs.sort()
+    distinct = changes(runs.ravel()).reshape(runs.shape)
+    distinct[:, 0] = True
+    features = mix(runs)
+    features[~distinct] = 0
+    return features, np.count_nonzero(distinct, axis=1)
+
+
+def _majorities(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    # One addition counts 16 bits, each in a nibble of its own. Bytes then add up as many nibbles as they have room for.
+    layers = features.reshape(len(counts), NIBBLE, -1).swapaxes(0, 1).copy()
+    nibbles = np.stack([(layers >> bit & LOW_BITS).sum(axis=0) for bit in range(4)])
+    halves = np.concatenate([nibbles & LOW_NIBBLES, nibbles >> 4 & LOW_NIBBLES])
+    counters = np.add.reduceat(halves, np.arange(0, halves.shape[2], 255 // NIBBLE), axis=2)
+    votes = counters.transpose(2, 1, 0).copy().view(np.uint8).sum(axis=0, dtype=np.int32)
+    return np.packbits(votes > counts[:, None] // 2, axis=1).view(np.int64).ravel()
 
 
 def edit_similarity(one: str, other: str) -> float:
@@ -179,8 +194,11 @@ def edit_similarity(one: str, other: str) -> float:
 def least_similarity(one: str, other: str) -> float:
     """A quick value that the edit similarity reaches at least, by matching nearby words and rewriting the rest."""
     theirs, place, edits, unmatched = other.split(" "), 0, 0, 0
+    following = [*theirs, None]
     for word in one.split(" "):
-        if word in theirs[place : place + NEARBY_WORDS]:
+        if word == following[place] and not unmatched:
+            place += 1
+        elif word in theirs[place : place + NEARBY_WORDS]:
             found = theirs.index(word, place)
             if unmatched or found > place:
                 edits += max(unmatched, sum(map(len, theirs[place:found])) + found - place)
@@ -202,7 +220,7 @@ def block_masks(max_bits: int, lines: int) -> np.ndarray:
 
 
 def _normalized_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", KEY_BATCH_BYTES):
+    for batch in bounded(batches, "text", TEXT_BATCH_BYTES):
         split = pc.split_pattern(batch["text"], "\n")
         lines = normalize(split.flatten())
         filled = np.flatnonzero(pc.binary_length(lines).to_numpy())
@@ -364,10 +382,10 @@ def _spanning_edges(members: pa.Table, similarity: float) -> pa.RecordBatch:
 
     roots = np.array(list(map(root, range(len(nodes)))))
     ones, others = (side[roots[ones] != roots[others]] for side in (ones, others))
-    possible = may_be_similar(lines, ones, others, similarity)
-    for one, other in zip(ones[possible].tolist(), others[possible].tolist()):
+    possible, settled = _sift(lines, ones, others, similarity)
+    for one, other, certain in zip(*(column[possible].tolist() for column in (ones, others, settled))):
         lesser, greater = sorted((root(one), root(other)))
-        if lesser != greater and _is_similar(texts[one], texts[other], similarity):
+        if lesser != greater and (certain or _is_similar(texts[one], texts[other], similarity)):
             parents[greater] = lesser
     components = nodes[list(map(root, range(len(nodes))))]
     return pa.record_batch({"node": nodes, "component": components}).filter(nodes != components)
@@ -379,6 +397,18 @@ def _distinct_pairs(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, n
     return *np.divmod(pairs, 1 << 32), places
 
 
+def _sift(lines: pa.Array, ones: np.ndarray, others: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs may be similar, and for which that is settled. The few longest are quicker to compare one by one."""
+    possible, lengths = may_be_similar(lines, ones, others, similarity), pc.utf8_length(lines).to_numpy()
+    left, settled = np.flatnonzero(possible), np.zeros(len(ones), bool)
+    left = left[np.argsort(-lengths[ones[left]])]
+    sizes = lengths[ones[left]].astype(np.int64)
+    many = left[np.argmin(offsets_of(sizes) + PAIRS_PER_STEP * np.append(sizes, 0)) :]
+    if len(many):
+        possible[many], settled[many] = are_similar(lines, ones[many], others[many], similarity), True
+    return possible, settled
+
+
 def _is_similar(one: str, other: str, similarity: float) -> bool:
     shorter, longer = sorted((one, other), key=len)
     if len(shorter) / len(longer) < similarity:
@@ -397,7 +427,7 @@ def _resemblance(similarity: float) -> Similarity:
         own, theirs = np.split(lines.indices.to_numpy().astype(np.int64), [len(ones)])
         rows, columns = np.nonzero(possible & (own[:, None] != theirs))
         *pairs, places = _distinct_pairs(own[rows], theirs[columns])
-        possible[rows, columns] = may_be_similar(lines.dictionary, *pairs, similarity)[places]
+        possible[rows, columns] = _sift(lines.dictionary, *pairs, similarity)[0][places]
         return possible
 
     return Similarity(linked, may_link)

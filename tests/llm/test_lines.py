@@ -6,11 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabaudit.llm.arrays import mix
-from tabaudit.llm.line_keys import line_keys, may_be_similar, similarity_bounds
+from tabaudit.llm.line_keys import are_similar, line_keys, may_be_similar, similarity_bounds
 from tabaudit.llm.lines import (
     block_masks,
     crowd_members,
@@ -179,3 +180,31 @@ def test_a_crowd_has_one_row_per_line_however_many_keys_its_lines_share(spark):
     members = crowd_members(spark.createDataFrame(rows, "pivot bigint, part bigint, nodes array<bigint>"))
     expected = [(0, node, 1 / (61 - node)) for node in range(60)] + [(7, 7, 1), (7, 90, 1)]
     assert sorted(map(tuple, members.select("bucket", "node", "oddness").collect())) == expected
+
+
+@pytest.mark.parametrize("alphabet", [2, 30, 3000])
+def test_pairs_compared_in_step_get_the_verdicts_of_their_edit_similarity(alphabet):
+    chance = random.Random(alphabet)
+    # Made-up lines around the edges of a piece, each with deliberately corrupted copies.
+    letters, lines = [chr(0x4E00 + number) for number in range(alphabet)], []
+    for length in (1, 5, 63, 64, 65, 128, 129, 400, 700):
+        original = chance.choices(letters, k=length)
+        for edits in (0, 1, 2, 4, 8):
+            copy, reach = original.copy(), length // 6 + 2
+            for at in chance.choices([0, length, *chance.choices(range(length), k=4)], k=edits):
+                copy[at : at + chance.randrange(reach)] = chance.choices(letters, k=chance.randrange(reach))
+            lines.append("".join(copy or original))
+    ones, others = np.divmod(np.arange(len(lines) ** 2), len(lines))
+    exact = np.array([edit_similarity(lines[one], lines[other]) for one, other in zip(ones, others)])
+    for similarity in (0, 0.5, 0.8, 1, *chance.sample(sorted(set(exact)), 12)):
+        assert (are_similar(pa.array(lines), ones, others, similarity) == (exact >= similarity)).all()
+        assert may_be_similar(pa.array(lines), ones, others, similarity)[exact >= similarity].all()
+
+
+def test_the_keys_of_a_line_do_not_depend_on_the_lines_beside_it():
+    chance = random.Random(15)
+    lines = ["a", "abcde", *(" ".join(prose(chance, chance.randrange(1, 90), 40)) for _ in range(300))]
+    rows, keys = map(np.concatenate, zip(*line_keys(pa.array(lines), 0.8)))
+    for row, (line, fingerprint) in enumerate(zip(lines, simhashes(pa.array(lines)))):
+        assert simhashes(pa.array([line])).tolist() == [fingerprint]
+        assert sorted(keys[rows == row]) == sorted(key for _, own in line_keys(pa.array([line]), 0.8) for key in own)
