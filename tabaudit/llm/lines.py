@@ -90,7 +90,7 @@ def repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float
         # The hash spares the sorts from comparing texts.
         distinct = texts.mapInArrow(_normalized_lines, LINES).groupBy(F.xxhash64("line"), "line").agg(first)
         distinct = store(distinct.select("line", "first.*", F.monotonically_increasing_id().alias("node")), scratch)
-        components = connected_components(_links(distinct, max_bits, similarity, scratch), "node", "component")
+        components = _components(distinct, max_bits, similarity, scratch)
         kept = distinct.join(components, "node", "left").groupBy(F.coalesce("component", "node")).agg(first)
         lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         worded = lines.where(F.col("line").rlike(WORD_CHARACTER))
@@ -234,8 +234,8 @@ def _normalized_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def _links(distinct: DataFrame, max_bits: int, similarity: float, scratch: TemporaryFolder) -> DataFrame:
-    """Edges that connect the similar ones among all lines that share a key."""
+def _components(distinct: DataFrame, max_bits: int, similarity: float, scratch: TemporaryFolder) -> DataFrame:
+    """Each ``node`` that similar lines with a shared key connect to a smaller one, and the least as ``component``."""
     lines = distinct.select("node", "line")
     count = lines.count()
     masks = block_masks(max_bits, count)
@@ -250,11 +250,11 @@ def _links(distinct: DataFrame, max_bits: int, similarity: float, scratch: Tempo
     edges = store(link_small_buckets(buckets.where(F.col("size") <= SMALL_BUCKET), lines, similarity), scratch)
     large = buckets.where(F.col("size") > SMALL_BUCKET)
     if large.isEmpty():
-        return edges
+        return connected_components(edges, "node", "component")
     crowds = store(crowd_members(large), scratch)
     crowded = attach(lines, crowds.select("node").distinct(), ["node"], "left_semi")
     values = store(crowded.selectExpr("node", "struct(line) AS value"), scratch)
-    return edges.unionByName(link_buckets(crowds, values, _resemblance(similarity)))
+    return link_buckets(crowds, values, _resemblance(similarity), known=edges)
 
 
 def crowd_members(buckets: DataFrame) -> DataFrame:
@@ -264,7 +264,9 @@ def crowd_members(buckets: DataFrame) -> DataFrame:
     """
     merged = buckets.groupBy("pivot", "part").agg(F.sort_array(F.flatten(F.collect_list("nodes"))).alias("nodes"))
     ends = F.expr("filter(sequence(1, size(nodes)), i -> NOT nodes[i - 1] <=> get(nodes, i))")
-    counted = "transform(ends, (i, run) -> struct(nodes[i - 1] AS node, i - ifnull(get(ends, run - 1), 0) AS keys))"
+    # Spark may inline the ends. Inside a lambda it would then work them all out again for every line.
+    starts = "slice(array_prepend(ends, 0), 1, size(ends))"
+    counted = f"zip_with({starts}, ends, (start, stop) -> struct(nodes[start] AS node, stop - start AS keys))"
     members = merged.withColumn("ends", ends).selectExpr("pivot AS bucket", f"{counted} AS nodes")
     members = members.selectExpr("bucket", "explode(nodes) AS node").select("bucket", "node.*")
     return members.groupBy("bucket", "node").agg((1 / F.sum("keys")).alias("oddness"))

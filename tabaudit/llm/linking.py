@@ -32,16 +32,21 @@ class Similarity(NamedTuple):
     may_link: Callable[[pa.StructArray, pa.StructArray], np.ndarray]
 
 
-def link_buckets(members: DataFrame, values: DataFrame, similarity: Similarity) -> DataFrame:
+def link_buckets(
+    members: DataFrame, values: DataFrame, similarity: Similarity, known: DataFrame | None = None
+) -> DataFrame:
     """``(node, component)`` for every node that is connected to a smaller one, the component being the least.
 
     ``members`` has ``bucket``, ``node`` and an ``oddness`` from 0 to 1, of which the least makes the best pivot.
     ``values`` has each node's struct ``value``. Linked nodes must share a bucket. Both are read several times.
+    ``known`` edges, as ``(node, component)``, count as links and spare the tiles whatever they connect.
     """
     with scratch_folder(members.sparkSession) as scratch:
         members = store(_beside_pivots(members), scratch)
         stars = members.selectExpr("node", "pivot AS component").distinct()
         edges = store(_verified(stars, values, similarity, scratch), scratch)
+        if known is not None:
+            edges = edges.unionByName(known)
         components = store(connected_components(edges, "node", "component"))
         pools = store(_pools(_open_buckets(members, components, scratch)), scratch)
         edges = store(_compare_tiles(store(salted_join(pools, values, ["node"]), scratch), similarity), scratch)

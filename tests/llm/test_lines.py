@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -23,6 +24,7 @@ from tabaudit.llm.lines import (
     remove_repeated_lines,
     simhashes,
 )
+from tabaudit.llm.linking import Similarity, link_buckets
 from tests.llm.corpora import ODD_ROWS, by_id, docs_frame, edited, prose, table_rows, texts_by_id
 from tests.llm.groups import components_of
 from tests.support import frame
@@ -182,6 +184,27 @@ def test_a_crowd_has_one_row_per_line_however_many_keys_its_lines_share(spark):
     assert sorted(map(tuple, members.select("bucket", "node", "oddness").collect())) == expected
 
 
+def test_a_large_crowd_is_listed_in_time_proportional_to_its_keys(spark):
+    buckets = spark.range(64).selectExpr("id div 64 AS pivot", "id div 64 AS part", "sequence(0L, 4095L - id) AS nodes")
+    started = time.monotonic()
+    members = crowd_members(buckets).select("node", "oddness").collect()
+    # One pass over the keys takes about a second, and a pass for each line takes minutes.
+    assert time.monotonic() - started < 45
+    assert sorted(map(tuple, members)) == [(node, 1 / min(64, 4096 - node)) for node in range(4096)]
+
+
+def test_members_of_a_bucket_that_known_edges_connect_are_not_compared_in_tiles(spark):
+    def may_link(ones, others):
+        raise AssertionError("the bucket is already connected")
+
+    members = spark.range(300).selectExpr("0L AS bucket", "id AS node", "double(id > 0) AS oddness")
+    values = spark.range(300).selectExpr("id AS node", "struct(id) AS value")
+    known = spark.range(2, 310).selectExpr("id AS node", "id - 1 AS component")
+    neighbours = Similarity(lambda one, other: abs(one["id"] - other["id"]) == 1, may_link)
+    components = link_buckets(members, values, neighbours, known).collect()
+    assert sorted(map(tuple, components)) == [(node, 0) for node in range(1, 310)]
+
+
 @pytest.mark.parametrize("alphabet", [2, 30, 3000])
 def test_pairs_compared_in_step_get_the_verdicts_of_their_edit_similarity(alphabet):
     chance = random.Random(alphabet)
