@@ -1,10 +1,12 @@
 """Connected components, for chains of records that are linked however indirectly.
 
 The method is alternating large-star and small-star steps (Kiveris et al., "Connected Components in
-MapReduce and Beyond", 2014), which need a number of passes that is logarithmic in practice.
+MapReduce and Beyond", 2014), which need a number of passes that is logarithmic in practice. Each pass sets
+its leaves aside, so a large group is not carried through all the passes that a long chain needs.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import varies
 from tabaudit.operators.joins import attach
-from tabaudit.workspace import materialize
+from tabaudit.workspace import materialize, materialize_measured
 
 CHUNK_EDGES = 1_000_000
 
@@ -22,35 +23,43 @@ CHUNK_EDGES = 1_000_000
 def connected_components(edges: DataFrame, left: str, right: str, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """``(node, component)``, the component being named by its least node. Least nodes have no row."""
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    set_aside = []
     while True:
         links = materialize(_collapse_chunks(links.where("node != parent"), chunk_edges))
-        if _is_star_forest(links):
-            return links.distinct().withColumnRenamed("parent", "component")
-        links = _small_star(materialize(_large_star(links)))
+        nodes, inner = materialize_measured(_children(links), F.count_if("inner"))
+        leaves = nodes.where(~F.col("inner")).select("node", "parent")
+        if not inner:
+            return reduce(_with_leaves, reversed(set_aside), leaves).withColumnRenamed("parent", "component")
+        set_aside.append(leaves)
+        links = _large_star(materialize(_small_star(links, nodes.where(F.col("inner")))))
 
 
-def _least_parents(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(key)).agg(F.min("parent").alias("least"))
+def _children(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its least ``parent``. It is ``inner`` if it has a child or another parent, or else a leaf."""
+    claims = links.select(F.explode(F.array("node", "parent")).alias("member"), "parent")
+    members = claims.groupBy("member").agg(F.min("parent").alias("least"), F.min("parent") != F.max("parent"))
+    return members.where("member != least").toDF("node", "parent", "inner")
+
+
+def _with_leaves(stars: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Add leaves to finished stars, each under the centre that its parent belongs to."""
+    stars = materialize(stars)
+    joined = attach(leaves, stars.toDF("parent", "centre"), ["parent"])
+    return stars.union(joined.selectExpr("node", "ifnull(centre, parent) AS parent"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node at the least parent of its parent."""
-    joined = attach(links, _least_parents(links, "parent"), ["parent"])
-    return joined.selectExpr("node", "ifnull(least, parent) AS parent").distinct()
+    least = links.groupBy("node").agg(F.min("parent")).toDF("parent", "least")
+    return attach(links, least, ["parent"]).selectExpr("node", "ifnull(least, parent) AS parent").distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep only each node's least parent, and point its other parents at that one."""
-    joined = attach(links, _least_parents(links, "node"), ["node"])
+def _small_star(links: DataFrame, inner: DataFrame) -> DataFrame:
+    """Keep only the least parent of each ``inner`` node, and point its other parents at that one."""
+    joined = attach(links, inner.selectExpr("node", "parent AS least"), ["node"], "inner")
     return joined.selectExpr("if(parent = least, node, parent) AS node", "least AS parent").distinct()
 
 
-def _is_star_forest(links: DataFrame) -> bool:
-    """True when no node has two parents, and no parent has a parent."""
-    claims = links.select(F.explode(F.array("node", "parent")).alias("member"), "parent")
-    return claims.groupBy("member").agg(varies("parent").alias("open")).where("open").isEmpty()
-
-
 def _collapse_chunks(links: DataFrame, chunk_edges: int) -> DataFrame:
     """Replace each bounded chunk of edges by stars with the same connections, which saves most passes."""
 

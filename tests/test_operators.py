@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabaudit.errors import CheckFailed, LayoutError
 from tabaudit.operators import cleaning, joins, ordering, ranking, reconcile, reshape
-from tabaudit.operators.components import connected_components
+from tabaudit.operators.components import _collapse_chunks, connected_components
 from tabaudit.operators.coverage import check_domain
 from tabaudit.operators.duplicates import grain_anomalies
 from tabaudit.operators.quality import blank_key_impact
@@ -128,6 +128,22 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     assert bag(components) == Counter([*expected, ("z", "s00"), *[(f"s{n:02d}", "s00") for n in range(1, 50)]])
 
 
+def test_a_hub_is_not_carried_through_the_passes_that_a_chain_needs(spark, monkeypatch):
+    passes = []
+
+    def counted(links, chunk_edges):
+        passes.append(links.count())
+        return _collapse_chunks(links, chunk_edges)
+
+    monkeypatch.setattr("tabaudit.operators.components._collapse_chunks", counted)
+    chain = Random(3).sample(range(40), 40)
+    edges = [*pairwise(chain), *[(39, node) for node in range(40, 2040)]]
+    components = connected_components(frame(spark, "a bigint, b bigint", edges), "a", "b", chunk_edges=8)
+    assert bag(components) == Counter((node, 0) for node in range(1, 2040))
+    assert len(passes) > 2
+    assert max(passes[1:]) < len(chain)
+
+
 def test_the_wide_form_keeps_zero_apart_from_no_activity(spark):
     long = frame(spark, "key string, period string, qty double", [(None, "2024-01", 5.0), (None, "2024-01", -5.0)])
     wide = reshape.to_wide(long, ["key"], "period", ["qty"], ["2024-01", "2024-02"])
