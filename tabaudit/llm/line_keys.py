@@ -24,12 +24,16 @@ SEEDS = mix(np.arange(BANDS, dtype=np.uint64))
 # the line, because long lines of one language have most short runs in common.
 LENGTH_CLASSES = [(SHORT_LINE, 30, 3, 4), (30, 100, 5, 8), (100, 250, 6, 32), (250, math.inf, 7, 64)]
 RUN_MULTIPLIER = np.uint32(0x9E3779B1)
-RUNS_AT_ONCE = 1 << 15
+RUNS_AT_ONCE = 1 << 17
 HISTOGRAM_BITS = {1: 7, 2: 9}
 PIECE, PIECES_AT_ONCE = 64, 1 << 13
 # About the fewest edits that fit a piece to unrelated text. Only the speed depends on it.
 UNRELATED_EDITS = 34
-LETTERS_AT_ONCE = 1 << 21
+LETTERS_AT_ONCE = 1 << 22
+STRIDE = PIECE // 2
+# Up to this many words are quicker as one Python number than as an array.
+FEW_WORDS = 400
+ALL_BITS = ~np.uint64(0)
 DIGIT_BITS = 8
 
 
@@ -37,6 +41,7 @@ class _Pieces(NamedTuple):
     """Lines cut into rows of 64 ``letters``, and for each piece and letter the bits of its ``occurrences``.
 
     A large alphabet is spelled with several digits to a ``base``, each with its own layer of both arrays.
+    The occurrences end with those of an empty piece.
     """
 
     lengths: np.ndarray
@@ -103,11 +108,12 @@ def may_be_similar(lines: pa.Array, ones: np.ndarray, others: np.ndarray, simila
 def are_similar(lines: pa.Array, ones: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
     """For pairs of numbers of non-empty lines, exactly whether their edit similarity reaches ``similarity``.
 
-    The table of distances is filled in squares of two pieces, only those that a path of few enough edits can cross
-    (Ukkonen, 1985). All pairs advance in step, so this pays for many pairs and not for a few.
+    The table of distances is filled only along the diagonals that a path of few enough edits can reach, and only until
+    the edits are used up (Ukkonen, 1985). All pairs advance in step.
     """
     pieces, ones, others = _in_pieces(lines, ones, others)
-    longer = np.maximum(pieces.lengths[ones], pieces.lengths[others])
+    ones, others = np.where(pieces.lengths[ones] >= pieces.lengths[others], (ones, others), (others, ones))
+    longer = pieces.lengths[ones]
     allowance = np.ceil(longer * (1 - similarity)).astype(np.int64)
     edits, order = np.zeros_like(longer), np.argsort(longer)
     for pairs in by_count(order, longer[order], LETTERS_AT_ONCE):
@@ -129,11 +135,14 @@ def _in_pieces(lines: pa.Array, ones: np.ndarray, others: np.ndarray) -> tuple[_
     numbers = np.cumsum(used) - 1
     inside = (np.arange(PIECE) < ranges(lengths, np.diff(offsets), -PIECE)[:, None]).ravel()
     letters = np.zeros((digits, offsets[-1], PIECE), np.uint8)
-    occurrences, tables = np.zeros((digits, offsets[-1] * base), np.uint64), np.arange(offsets[-1])[:, None] * base
-    bits = np.tile(1 << np.arange(PIECE, dtype=np.uint64), offsets[-1])
+    occurrences = np.zeros((digits, (offsets[-1] + 1) * base), np.uint64)
+    bits = np.tile(1 << np.arange(PIECE, dtype=np.uint64), min(offsets[-1], PIECES_AT_ONCE))
     for digit in range(digits):
-        letters[digit].ravel()[inside] = (numbers // base**digit % base).astype(np.uint8).take(characters)
-        np.add.at(occurrences[digit], (tables + letters[digit]).ravel(), bits)
+        letters[digit].ravel()[inside] = (numbers // base**digit % base).astype(np.uint8)[characters]
+        for start in range(0, offsets[-1], PIECES_AT_ONCE):
+            some = letters[digit, start : start + PIECES_AT_ONCE]
+            entries = np.arange(start, start + len(some))[:, None] * base + some
+            np.add.at(occurrences[digit], entries.ravel(), bits[: some.size])
     return _Pieces(lengths, offsets, base, letters, occurrences), *np.split(places, 2)
 
 
@@ -146,39 +155,102 @@ def _window(
     return first, np.clip(starts + sizes + (allowed + growth) // 2, first, lengths)
 
 
-def _distances(pieces: _Pieces, ones: np.ndarray, others: np.ndarray, allowance: np.ndarray) -> np.ndarray:
-    """Each pair's edit distance if that is within its ``allowance``, or else some number that is no smaller."""
-    heights, widths = pieces.lengths[ones], pieces.lengths[others]
-    down, across = -(-heights // PIECE), -(-widths // PIECE)
-    pair, piece, first_columns = owners(offsets_of(down)), ranges(0, down), offsets_of(across)
-    sizes = np.minimum(heights[pair] - piece * PIECE, PIECE)
-    first, last = _window(piece * PIECE, sizes, (widths - heights)[pair], allowance[pair], widths[pair])
-    first = np.minimum(first // PIECE, across[pair] - 1)
-    squares = np.maximum(-(-last // PIECE) - first, 1)
-    rows, beside = owners(offsets_of(squares)), ranges(first, squares)
-    columns, theirs = first_columns[pair[rows]] + beside, pieces.offsets[others[pair[rows]]] + beside
-    tables, last_rows = (pieces.offsets[ones[pair]] + piece) * pieces.base, (sizes - 1).view(np.uint64)
-
-    # Whether the distance rises or falls down the right edge of the squares so far, and along their lower edge.
-    right, lower = np.zeros((2, len(pair)), np.uint64), np.zeros((first_columns[-1], PIECE, 2), np.uint8)
-    right[0], lower[:, :, 0] = ~np.uint64(0), 1
-    diagonals = piece[rows] + beside
-    order = np.argsort(diagonals)
-    for due in np.split(order, run_starts(diagonals[order]))[1:]:
-        row, column = rows[due], columns[due]
-        letters = np.ascontiguousarray(pieces.letters[:, theirs[due]].swapaxes(1, 2))
-        equal = reduce(np.bitwise_and, map(np.take, pieces.occurrences, tables[row] + letters))
-        (rises, falls), edge = right[:, row], np.ascontiguousarray(lower[column].transpose(1, 2, 0), np.uint64)
-        for matches, steps in zip(equal | edge[:, 1], edge):
-            level = ((matches & rises) + rises ^ rises) | matches | falls
-            gains, losses = falls | ~(level | rises), level & rises
-            gained, lost = gains + gains | steps[0], losses + losses | steps[1]
-            rises, falls, steps[0], steps[1] = lost | ~(level | gained), level & gained, gains, losses
-        right[:, row] = rises, falls
-        lower[column] = ((edge >> last_rows[row]).astype(np.uint8) & 1).transpose(2, 0, 1)
-    inside = np.arange(PIECE) < ranges(widths, across, -PIECE)[:, None]
-    slopes = ((lower[:, :, 0] - lower[:, :, 1]).view(np.int8) * inside).sum(axis=1)
-    return heights + np.add.reduceat(slopes, first_columns[:-1])
+def _distances(pieces: _Pieces, longer: np.ndarray, shorter: np.ndarray, allowance: np.ndarray) -> np.ndarray:
+    """Each pair's edit distance if that is within its ``allowance``, or else some number beyond the allowance.
+
+    A band of diagonals, one per bit, moves down the longer line with each letter of the shorter (Hyyrö, 2003).
+    The distance never falls along the diagonal that leads to the ends of both lines, so it is counted there.
+    """
+    widths = pieces.lengths[shorter]
+    edits = pieces.lengths[longer] - widths
+    slack = np.maximum(allowance - edits, 0) // 2
+    # Word 0 of a band has the main diagonal in its middle, and the last word has a bit to spare.
+    first, last = (STRIDE - slack) // PIECE, (STRIDE + edits + slack + 1) // PIECE
+    pair, word = owners(offsets_of(last - first + 1)), ranges(first, last - first + 1)
+    final_word, final_bit = np.divmod(STRIDE + edits, PIECE)
+    rises = ALL_BITS << np.clip(STRIDE - word * PIECE, 0, PIECE).view(np.uint64)
+    falls = np.zeros_like(rises)
+    for column in count(0, STRIDE):
+        undecided = (edits[pair] <= allowance[pair]) & (column < widths[pair])
+        pair, word, rises, falls = (values[undecided] for values in (pair, word, rises, falls))
+        if not len(pair):
+            break
+        levels = _band_matches(pieces, longer[pair], shorter[pair], word, column)
+        advance = _advance if len(pair) > FEW_WORDS else _advance_few
+        rises, falls = advance(levels, rises, falls, word < last[pair])
+        final = np.flatnonzero(word == final_word[pair])
+        counted = pair[final]
+        dearer = levels.take(final, axis=1) & 1 << final_bit[counted].view(np.uint64) == 0
+        edits[counted] += (dearer & (np.arange(column, column + STRIDE)[:, None] < widths[counted])).sum(axis=0)
+    return edits
+
+
+def _band_matches(
+    pieces: _Pieces, longer: np.ndarray, shorter: np.ndarray, word: np.ndarray, column: int
+) -> np.ndarray:
+    """A row for each letter of the stride from ``column`` on, with the diagonals of each word on which it matches."""
+    piece, shift = divmod(column - STRIDE, PIECE)
+    shifts = np.arange(shift, shift + STRIDE, dtype=np.uint64)
+    covered = pieces.offsets[longer] + word + [[piece], [piece + 1]]
+    inside = (covered >= pieces.offsets[longer]) & (covered < pieces.offsets[longer + 1])
+    letters = pieces.letters[:, pieces.offsets[shorter] + column // PIECE, column % PIECE : column % PIECE + STRIDE]
+    upper, lower = (
+        reduce(np.bitwise_and, map(np.take, pieces.occurrences, tables[:, None] + letters))
+        for tables in np.where(inside, covered, pieces.offsets[-1]) * pieces.base
+    )
+    upper >>= shifts
+    lower <<= PIECE - shifts
+    upper |= lower
+    return np.ascontiguousarray(upper.T)
+
+
+def _advance(
+    levels: np.ndarray, rises: np.ndarray, falls: np.ndarray, continued: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the distance ``rises`` and ``falls`` down the column after a stride, by Myers' bit vectors.
+
+    ``levels`` comes with the matches and is left with the diagonals along which the distance stays level. A word is
+    ``continued`` if the next belongs to the same band. The carries between words are themselves one long addition.
+    """
+
+    def as_number(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little"), "little")
+
+    joints, top_bits = as_number(continued), continued[:-1].astype(np.uint64) << PIECE - 1
+    for level in levels:
+        total = (level & rises) + rises
+        if joints:
+            made, passed = as_number(total < rises) & joints, as_number(total == ALL_BITS) & joints
+            carries = ((made << 1) + passed ^ passed).to_bytes(len(total) // 8 + 1, "little")
+            total += np.unpackbits(np.frombuffer(carries, np.uint8), count=len(total), bitorder="little")
+        level |= total ^ rises | falls
+        gains, below = falls | ~(level | rises), level >> 1
+        below[:-1] |= level[1:] << PIECE - 1 & top_bits
+        rises, falls = level & rises | ~(below | gains), below & gains
+    return rises, falls
+
+
+def _advance_few(
+    levels: np.ndarray, rises: np.ndarray, falls: np.ndarray, continued: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`_advance`, with all words as one number, in which the spare bits keep the bands apart."""
+
+    def as_number(words: np.ndarray) -> int:
+        return int.from_bytes(words.tobytes(), "little")
+
+    def as_words(numbers: list[int]) -> np.ndarray:
+        data = b"".join(number.to_bytes(8 * len(continued), "little") for number in numbers)
+        return np.frombuffer(data, np.uint64).reshape(len(numbers), -1)
+
+    bands, found = as_number(np.where(continued, ALL_BITS, ALL_BITS >> 1)), []
+    rises, falls = as_number(rises) & bands, as_number(falls) & bands
+    for matches in map(as_number, levels):
+        level = ((matches & rises) + rises ^ rises | matches | falls) & bands
+        gains, below = falls | bands ^ (level | rises), level >> 1 & bands
+        rises, falls = level & rises | bands ^ (below | gains), below & gains
+        found.append(level)
+    levels[:] = as_words(found)
+    return tuple(as_words([rises, falls]))
 
 
 def _best_fits(
@@ -258,6 +330,6 @@ def _bands(lines: pa.Array, lengths: np.ndarray, width: int, cells: int) -> tupl
         places = permuted >> (33 - cells.bit_length())
         places += first_cells
         np.minimum.at(minima, places.astype(np.intp), permuted)
-    least = least.reshape(len(multipliers), len(lines), -1, BAND_HASHES).transpose(3, 1, 0, 2)
-    least = np.ascontiguousarray(least).reshape(BAND_HASHES, len(lines), BANDS)
-    return reduce(extend, least, SEEDS), least.min(axis=0) != empty
+    halves = least.view(np.uint64).reshape(len(multipliers), len(lines), -1, BAND_HASHES // 2).transpose(3, 1, 0, 2)
+    halves = np.ascontiguousarray(halves).reshape(-1, len(lines), BANDS)
+    return reduce(extend, halves[1:], halves[0] + SEEDS), np.bitwise_and.reduce(halves) != ALL_BITS

@@ -6,7 +6,7 @@ of that many blocks misses no such pair. Most similar lines lie further apart th
 :mod:`tabaudit.llm.line_keys` are joined as well. Edit similarity alone decides between lines that share any key.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import combinations, pairwise
 from os.path import commonprefix
@@ -15,14 +15,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabaudit.llm.arrays import (
+    GOLDEN,
     LOW_BYTES,
     as_binary,
     as_lists,
     bounded,
+    by_count,
     by_length,
     changes,
     eight_bytes,
@@ -50,8 +52,9 @@ SIMILARITY = 0.8
 FEATURE_BYTES = 5
 FEATURES_AT_ONCE = 1 << 15
 TEXT_BATCH_BYTES = 1 << 18
+COPY_BATCH_BYTES = 1 << 22
 KEY_BATCH_BYTES = 1 << 22
-LINK_BATCH_BYTES = 1 << 21
+LINK_BATCH_BYTES = 12 << 20
 NIBBLE = 15
 LOW_BITS, LOW_NIBBLES = np.uint64(0x1111111111111111), np.uint64(0x0F0F0F0F0F0F0F0F)
 # Join keys get this many bits more than it takes to number the lines, which keeps chance meetings rare.
@@ -61,9 +64,9 @@ MOST_KEY_BLOCKS = 7
 SMALL_BUCKET = 32
 NODES_PER_PART = 1 << 12
 NEARBY_WORDS = 4
-# Comparing pairs in step costs about as much as this many of the longest one by one. Only the speed depends on it.
-PAIRS_PER_STEP = 60
-WORD_CHARACTER = r"[A-Za-z0-9\P{ASCII}]"
+# The longer a line, the more bounds are tried before the exact test. Only the speed depends on these lengths.
+LONG_LINE, VERY_LONG_LINE, HUGE_LINE = 1 << 8, 1 << 11, 1 << 15
+FILTER_BITS = 20
 
 LINES = "doc_id long, line_no int, line string"
 PACKED_KEYS = "shard long, first_node long, keys binary, nodes binary"
@@ -86,15 +89,13 @@ def repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(ifnull(text, '')) AS text")
     with scratch_folder(docs.sparkSession) as scratch:
-        first = F.min(F.struct("doc_id", "line_no")).alias("first")
-        # The hash spares the sorts from comparing texts.
-        distinct = texts.mapInArrow(_normalized_lines, LINES).groupBy(F.xxhash64("line"), "line").agg(first)
-        distinct = store(distinct.select("line", "first.*", F.monotonically_increasing_id().alias("node")), scratch)
+        lines, place = store(_occurrences(texts), scratch, lightly=True), ["doc_id", "line_no"]
+        distinct = lines.where("NOT is_copy")
         components = _components(distinct, max_bits, similarity, scratch)
-        kept = distinct.join(components, "node", "left").groupBy(F.coalesce("component", "node")).agg(first)
-        lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        worded = lines.where(F.col("line").rlike(WORD_CHARACTER))
-        repeats = worded.join(kept.select("first.*"), ["doc_id", "line_no"], "left_anti")
+        members = components.union(components.selectExpr("component AS node", "component").distinct())
+        linked = store(distinct.join(members, "node").select("component", *place), scratch)
+        kept = linked.groupBy("component").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
+        repeats = linked.join(kept, place, "left_anti").select(*place).union(lines.where("is_copy").select(*place))
         return store(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats")))
 
 
@@ -153,18 +154,35 @@ def _features(runs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     left = lengths[:, None] - np.arange(whole, runs.shape[1])
     runs[:, whole:] &= LOW_BYTES[: FEATURE_BYTES + 1].take(left, mode="clip")
     np.copyto(runs[:, whole:], runs[:, :1].copy(), where=left <= 0)
-    runs.sort()
-    distinct = changes(runs.ravel()).reshape(runs.shape)
-    distinct[:, 0] = True
     features = mix(runs)
-    features[~distinct] = 0
-    return features, np.count_nonzero(distinct, axis=1)
+    runs |= np.arange(len(runs), dtype=np.uint64)[:, None] << 8 * FEATURE_BYTES
+    surplus = _surplus(runs.ravel())
+    features.put(surplus, 0)
+    return features, runs.shape[1] - np.bincount(surplus // runs.shape[1], minlength=len(runs))
+
+
+def _surplus(values: np.ndarray) -> np.ndarray:
+    """The places of all but one of each set of equal values. Only those that collide in a hash table are sorted."""
+    bits, places = len(values).bit_length() + 2, np.arange(len(values), dtype=np.min_scalar_type(len(values)))
+    slots, table = (values * GOLDEN >> 64 - bits).view(np.int64), np.empty(1 << bits, places.dtype)
+    table[slots] = places
+    holders = table.take(slots)
+    displaced = np.flatnonzero(holders != places)
+    equal = values.take(displaced) == values.take(holders.take(displaced))
+    collided = displaced[~equal]
+    collided = collided[np.argsort(values[collided])]
+    return np.concatenate([displaced[equal], collided[~changes(values[collided])]])
 
 
 def _majorities(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits that over half of each row's ``counts`` features have set. The ``features`` are overwritten."""
     # One addition counts 16 bits, each in a nibble of its own. Bytes then add up as many nibbles as they have room for.
     layers = features.reshape(len(counts), NIBBLE, -1).swapaxes(0, 1).copy()
-    nibbles = np.stack([(layers >> bit & LOW_BITS).sum(axis=0) for bit in range(4)])
+    nibbles, bits = np.empty((4, *layers.shape[1:]), np.uint64), features.reshape(layers.shape)
+    for bit, sums in enumerate(nibbles):
+        if bit:
+            layers >>= 1
+        np.bitwise_and(layers, LOW_BITS, out=bits).sum(axis=0, out=sums)
     halves = np.concatenate([nibbles & LOW_NIBBLES, nibbles >> 4 & LOW_NIBBLES])
     counters = np.add.reduceat(halves, np.arange(0, halves.shape[2], 255 // NIBBLE), axis=2)
     votes = counters.transpose(2, 1, 0).copy().view(np.uint8).sum(axis=0, dtype=np.int32)
@@ -219,7 +237,31 @@ def block_masks(max_bits: int, lines: int) -> np.ndarray:
     return np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64)
 
 
-def _normalized_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """A ``node`` for each line with words. Only the first of equal ones has its ``line``; any other ``is_copy``."""
+    lines = texts.mapInArrow(_lines_once_per_batch, LINES)
+    # Known copies are spread by their place, so a window holds at most one row of each batch per distinct line.
+    spread = F.expr("if(line IS NULL, xxhash64(doc_id, line_no), xxhash64(line))")
+    earlier = F.lag("line").over(Window.partitionBy("spread").orderBy("line", "doc_id", "line_no"))
+    marked = lines.withColumn("spread", spread).withColumn("earlier", earlier)
+    return marked.withColumn("is_copy", F.expr("line IS NULL OR line <=> earlier")).selectExpr(
+        "doc_id", "line_no", "is_copy", "if(is_copy, NULL, line) AS line", "monotonically_increasing_id() AS node"
+    )
+
+
+def _lines_once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The normalised lines, with null for one that also stands at an earlier place in its batch."""
+    for batch in bounded(batches, "text", COPY_BATCH_BYTES):
+        found = pa.Table.from_batches(_normalized_lines([batch.sort_by("doc_id")]))
+        lines = found["line"].combine_chunks().dictionary_encode()
+        _, firsts = np.unique(lines.indices.to_numpy(), return_index=True)
+        copies = np.ones(len(lines), bool)
+        copies[firsts] = False
+        once = lines.dictionary.take(pa.array(lines.indices.to_numpy(), mask=copies))
+        yield from found.drop_columns("line").append_column("line", once).combine_chunks().to_batches()
+
+
+def _normalized_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches, "text", TEXT_BATCH_BYTES):
         split = pc.split_pattern(batch["text"], "\n")
         lines = normalize(split.flatten())
@@ -245,8 +287,9 @@ def _components(distinct: DataFrame, max_bits: int, similarity: float, scratch:
         yield np.arange(len(texts)).repeat(len(masks)), masked.ravel()
 
     # One kind of key at a time is on disk.
-    buckets = store(_buckets(lines, block_keys, count * len(masks)), scratch)
-    buckets = buckets.union(store(_buckets(lines, partial(line_keys, similarity=similarity), count * BANDS), scratch))
+    by_blocks = store(_buckets(lines, block_keys, count * len(masks)), scratch, lightly=True)
+    by_bands = store(_buckets(lines, partial(line_keys, similarity=similarity), count * BANDS), scratch, lightly=True)
+    buckets = by_blocks.union(by_bands)
     edges = store(link_small_buckets(buckets.where(F.col("size") <= SMALL_BUCKET), lines, similarity), scratch)
     large = buckets.where(F.col("size") > SMALL_BUCKET)
     if large.isEmpty():
@@ -295,9 +338,7 @@ def _buckets(lines: DataFrame, keys_of: Keys, expected_keys: int) -> DataFrame:
 
     def shared(shard: pa.Table) -> pa.Table:
         (keys, counts), (nodes, _) = unpack(shard["keys"], np.uint32), unpack(shard["nodes"], np.uint16)
-        ordered = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-        opens = np.append(changes(ordered >> 32), True)
-        places = ordered[~(opens[:-1] & opens[1:])].astype(np.uint32)
+        places = _recurring(keys)
         keys, nodes = keys[places], shard["first_node"].to_numpy().repeat(counts)[places] + nodes[places]
         starts = run_starts(keys)
         sizes = np.diff(starts, append=len(keys))
@@ -319,6 +360,16 @@ def _buckets(lines: DataFrame, keys_of: Keys, expected_keys: int) -> DataFrame:
     return packed.groupBy("shard").applyInArrow(shared, BUCKETS)
 
 
+def _recurring(keys: np.ndarray) -> np.ndarray:
+    """The places of the 32-bit keys that occur more than once, by key. Bare keys sort faster, so they go first."""
+    bare, suspected = np.sort(keys), np.zeros(1 << FILTER_BITS, bool)
+    suspected[bare[~changes(bare)] >> 32 - FILTER_BITS] = True
+    places = np.flatnonzero(suspected[keys >> 32 - FILTER_BITS])
+    ordered = np.sort(keys[places].astype(np.uint64) << 32 | places.view(np.uint64))
+    opens = np.append(changes(ordered >> 32), True)
+    return ordered[~(opens[:-1] & opens[1:])].astype(np.uint32)
+
+
 def link_small_buckets(buckets: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Edges that connect the similar ``lines`` among each bucket's ``nodes``: at most one per node and bucket.
 
@@ -326,27 +377,31 @@ def link_small_buckets(buckets: DataFrame, lines: DataFrame, similarity: float)
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in bounded(batches, "line", LINK_BATCH_BYTES):
-            pivots = np.flatnonzero(batch["node"].to_numpy() == batch["pivot"].to_numpy())
-            if len(pivots) and (waiting or pivots[-1]):
-                yield _spanning_edges(pa.Table.from_batches([*waiting, batch[: pivots[-1]]]), similarity)
-                waiting, batch = [], batch[pivots[-1] :]
+        waiting, size = [], 0
+        for batch in bounded(batches, "line", KEY_BATCH_BYTES):
+            last, size = run_starts(batch["pivot"].to_numpy())[-1], size + batch.nbytes
+            opens = last or waiting and waiting[-1]["pivot"][-1] != batch["pivot"][0]
+            if opens and size >= LINK_BATCH_BYTES:
+                yield _spanning_edges(pa.Table.from_batches([*waiting, batch[:last]]), similarity)
+                waiting, size, batch = [], 0, batch[last:]
             waiting.append(batch)
         if waiting:
             yield _spanning_edges(pa.Table.from_batches(waiting), similarity)
         release_memory()
 
     sets = buckets.selectExpr("array_min(nodes) AS pivot", "sort_array(nodes) AS nodes").repartition("pivot").distinct()
-    members = sets.selectExpr("pivot", "xxhash64(nodes) AS bucket", "explode(nodes) AS node")
-    members = members.groupBy("pivot", "node").agg(F.collect_list("bucket").alias("buckets")).join(lines, "node")
+    # Each member has a row for its text. A bucket with several beside the pivot has one more, under a spare number.
+    listed = "posexplode(if(size(nodes) > 2, array_append(nodes, ~pivot), nodes)) AS (place, node)"
+    members = sets.selectExpr("*", listed).selectExpr("pivot", "node", "if(place = size(nodes), nodes, NULL) AS nodes")
+    members = members.distinct().hint("shuffle_hash").join(lines, "node", "left")
     together = members.repartition(task_count(lines.sparkSession), "pivot").sortWithinPartitions("pivot", "node")
     return together.mapInArrow(link, EDGES)
 
 
-def _spanning_edges(members: pa.Table, similarity: float) -> pa.RecordBatch:
+def _spanning_edges(listed: pa.Table, similarity: float) -> pa.RecordBatch:
     """Join the evident copies of each pivot, then compare the pairs of a bucket that are not yet connected."""
-    lines, buckets = members["line"].combine_chunks(), members["buckets"].combine_chunks()
+    members, buckets = listed.filter(listed["nodes"].is_null()), listed.filter(listed["nodes"].is_valid())
+    lines = members["line"].combine_chunks()
     nodes, texts, lengths = members["node"].to_numpy(), lines.to_pylist(), pc.utf8_length(lines).to_numpy()
     starts, own = run_starts(members["pivot"].to_numpy()), np.arange(len(nodes))
     pivots, parents = starts.repeat(np.diff(starts, append=len(nodes))), own.tolist()
@@ -360,55 +415,78 @@ def _spanning_edges(members: pa.Table, similarity: float) -> pa.RecordBatch:
             row = parents[row]
         return row
 
-    for row in np.flatnonzero((own != pivots) & of_like_length(own, pivots)).tolist():
-        if least_similarity(texts[row], texts[pivots[row]]) >= similarity:
-            parents[row] = int(pivots[row])
-
-    keys = buckets.flatten().to_numpy()
-    order = np.argsort(keys)
-    keys, rows = keys[order], buckets.value_parent_indices().to_numpy()[order]
-    outside = (np.array(parents) != pivots)[rows]
-    first, last = (np.searchsorted(keys, keys[outside], side) for side in ("left", "right"))
-    ones, others = rows[outside].repeat(last - first), rows[ranges(first, last - first)]
+    rows, sizes = _member_rows(members, buckets), pc.list_value_length(buckets["nodes"]).to_numpy()
+    # The quick test pays where it is likely to succeed, and then spares a long comparison or several.
+    memberships = np.bincount(rows, minlength=len(nodes))
+    promising = ((lengths > LONG_LINE) | (memberships > 0)) & (_share_an_end(lines, pivots) | (memberships > 2))
+    tried = np.flatnonzero((own != pivots) & promising & of_like_length(own, pivots))
+    for row, pivot in zip(tried.tolist(), pivots[tried].tolist()):
+        if least_similarity(texts[row], texts[pivot]) >= similarity:
+            parents[row] = pivot
+
+    apart = np.array(parents) != pivots
+    first, partners = (values.repeat(sizes)[apart[rows]] for values in (offsets_of(sizes)[:-1], sizes))
+    ones = np.append(own[apart], rows[apart[rows]].repeat(partners))
+    others = np.append(pivots[apart], rows[ranges(first, partners)])
     wanted = (ones != others) & of_like_length(ones, others)
     ones, others, places = _distinct_pairs(ones[wanted], others[wanted])
 
     # The partner with which a line shares most buckets is its likeliest copy.
     shared = np.bincount(places)
-    likely = np.argsort(-shared)[: np.count_nonzero(shared > 1)]
+    likely = np.argsort(-shared)[: np.count_nonzero(shared > 2)]
     _, best = np.unique(np.stack([ones[likely], others[likely]], axis=1), return_index=True)
-    for pair in likely[np.unique(best // 2)]:
-        lesser, greater = sorted((root(ones[pair]), root(others[pair])))
-        if lesser != greater and least_similarity(texts[ones[pair]], texts[others[pair]]) >= similarity:
+    likely = likely[np.unique(best // 2)]
+    likely = likely[ones[likely] != pivots[ones[likely]]]
+    for one, other in zip(ones[likely].tolist(), others[likely].tolist()):
+        lesser, greater = sorted((root(one), root(other)))
+        if lesser != greater and least_similarity(texts[one], texts[other]) >= similarity:
             parents[greater] = lesser
 
     roots = np.array(list(map(root, range(len(nodes)))))
     ones, others = (side[roots[ones] != roots[others]] for side in (ones, others))
-    possible, settled = _sift(lines, ones, others, similarity)
-    for one, other, certain in zip(*(column[possible].tolist() for column in (ones, others, settled))):
+    similar = _similar_pairs(lines, ones, others, similarity)
+    for one, other in zip(ones[similar].tolist(), others[similar].tolist()):
         lesser, greater = sorted((root(one), root(other)))
-        if lesser != greater and (certain or _is_similar(texts[one], texts[other], similarity)):
-            parents[greater] = lesser
+        parents[greater] = lesser
     components = nodes[list(map(root, range(len(nodes))))]
     return pa.record_batch({"node": nodes, "component": components}).filter(nodes != components)
 
 
+def _member_rows(members: pa.Table, buckets: pa.Table) -> np.ndarray:
+    """Where the ``nodes`` of all buckets stand among the members, which are sorted by ``pivot`` and ``node``."""
+    pivots, nodes = members["pivot"].to_numpy(), members["node"].to_numpy()
+    ordered, sets = np.sort(nodes), buckets["nodes"].combine_chunks()
+
+    def numbered(pivot: np.ndarray, node: np.ndarray) -> np.ndarray:
+        return np.searchsorted(pivots, pivot) << 32 | np.searchsorted(ordered, node)
+
+    wanted = numbered(buckets["pivot"].take(sets.value_parent_indices()).to_numpy(), sets.flatten().to_numpy())
+    return np.searchsorted(numbered(pivots, nodes), wanted)
+
+
+def _share_an_end(lines: pa.Array, others: np.ndarray) -> np.ndarray:
+    """Whether each line begins or ends with the same eight bytes as the line of the given number."""
+    ends = pc.binary_slice(lines.cast(pa.binary()), 0, 8), pc.binary_slice(lines.cast(pa.binary()), -1, -9, -1)
+    return pc.or_(*(pc.equal(end, end.take(others)) for end in ends)).to_numpy(zero_copy_only=False)
+
+
 def _distinct_pairs(ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each pair once, whichever way round it came, and for each given pair its place among those."""
     pairs, places = np.unique(np.minimum(ones, others) << 32 | np.maximum(ones, others), return_inverse=True)
     return *np.divmod(pairs, 1 << 32), places
 
 
-def _sift(lines: pa.Array, ones: np.ndarray, others: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which pairs may be similar, and for which that is settled. The few longest are quicker to compare one by one."""
-    possible, lengths = may_be_similar(lines, ones, others, similarity), pc.utf8_length(lines).to_numpy()
-    left, settled = np.flatnonzero(possible), np.zeros(len(ones), bool)
-    left = left[np.argsort(-lengths[ones[left]])]
-    sizes = lengths[ones[left]].astype(np.int64)
-    many = left[np.argmin(offsets_of(sizes) + PAIRS_PER_STEP * np.append(sizes, 0)) :]
-    if len(many):
-        possible[many], settled[many] = are_similar(lines, ones[many], others[many], similarity), True
-    return possible, settled
+def _similar_pairs(lines: pa.Array, ones: np.ndarray, others: np.ndarray, similarity: float) -> np.ndarray:
+    """Exactly which pairs of line numbers are similar."""
+    lengths, similar = pc.utf8_length(lines).to_numpy()[ones], np.zeros(len(ones), bool)
+    for pair in np.flatnonzero(lengths > VERY_LONG_LINE):
+        similar[pair] = least_similarity(lines[ones[pair]].as_py(), lines[others[pair]].as_py()) >= similarity
+    undecided = ~similar
+    if len(huge := np.flatnonzero(undecided & (lengths > HUGE_LINE))):
+        undecided[huge] = may_be_similar(lines, ones[huge], others[huge], similarity)
+    if undecided.any():
+        similar[undecided] = are_similar(lines, ones[undecided], others[undecided], similarity)
+    return similar
 
 
 def _is_similar(one: str, other: str, similarity: float) -> bool:
@@ -429,10 +507,19 @@ def _resemblance(similarity: float) -> Similarity:
         own, theirs = np.split(lines.indices.to_numpy().astype(np.int64), [len(ones)])
         rows, columns = np.nonzero(possible & (own[:, None] != theirs))
         *pairs, places = _distinct_pairs(own[rows], theirs[columns])
-        possible[rows, columns] = _sift(lines.dictionary, *pairs, similarity)[0][places]
+        possible[rows, columns] = _similar_pairs(lines.dictionary, *pairs, similarity)[places]
         return possible
 
-    return Similarity(linked, may_link)
+    def linked_rows(ones: pa.StructArray, others: pa.StructArray) -> np.ndarray:
+        lines = pa.concat_arrays([ones.field("line"), others.field("line")]).dictionary_encode()
+        own, theirs = np.split(lines.indices.to_numpy(), 2)
+        lengths = np.sort(pc.utf8_length(lines.dictionary).to_numpy()[[own, theirs]], axis=0)
+        similar = lengths[0] / lengths[1] >= similarity
+        for rows in by_count(np.flatnonzero(similar), lengths[1, similar], KEY_BATCH_BYTES):
+            similar[rows] = _similar_pairs(lines.dictionary, own[rows], theirs[rows], similarity)
+        return similar
+
+    return Similarity(linked, may_link, linked_rows)
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

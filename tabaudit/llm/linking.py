@@ -26,10 +26,14 @@ EDGES = "node long, component long"
 
 
 class Similarity(NamedTuple):
-    """Whether two values are ``linked``, and a quick matrix over two arrays of values with all that ``may_link``."""
+    """Whether two values are ``linked``, and a quick matrix over two arrays of values with all that ``may_link``.
+
+    ``linked_rows``, if given, tells for two arrays at once what ``linked`` tells for each of their rows.
+    """
 
     linked: Callable[[dict, dict], bool]
     may_link: Callable[[pa.StructArray, pa.StructArray], np.ndarray]
+    linked_rows: Callable[[pa.StructArray, pa.StructArray], np.ndarray] | None = None
 
 
 def link_buckets(
@@ -68,10 +72,12 @@ def _beside_pivots(members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, values: DataFrame, similarity: Similarity, scratch: TemporaryFolder) -> DataFrame:
+    def one_by_one(ones: pa.StructArray, others: pa.StructArray) -> list[bool]:
+        return [similarity.linked(one.as_py(), other.as_py()) for one, other in zip(ones, others)]
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = zip(batch["value"], batch["other"])
-            linked = [similarity.linked(one.as_py(), other.as_py()) for one, other in sides]
+            linked = (similarity.linked_rows or one_by_one)(batch["value"], batch["other"])
             yield batch.select(["node", "component"]).filter(pa.array(linked, pa.bool_()))
 
     halves = store(salted_join(store(pairs, scratch), values, ["node"]), scratch)

@@ -21,6 +21,7 @@ RUNS_SETTING = "spark.tabaudit.runsDir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 CONCURRENT_ACTIONS = 6
+LIGHT_PACKING = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
 
 Result = TypeVar("Result")
 
@@ -105,12 +106,15 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def store(df: DataFrame, folder: TemporaryFolder | None = None) -> DataFrame:
-    """Like :func:`materialize`, for large results: as Parquet, so that later steps read only what they need."""
+def store(df: DataFrame, folder: TemporaryFolder | None = None, lightly: bool = False) -> DataFrame:
+    """Like :func:`materialize`, for large results: as Parquet, so that later steps read only what they need.
+
+    Packing ``lightly`` saves time, and costs little space where few values repeat.
+    """
     spark = df.sparkSession
     path = (folder or scratch_folder(spark)).new_path()
     with freeing_shuffles(spark):
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.options(compression="zstd", **(LIGHT_PACKING if lightly else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabaudit.llm.arrays import mix
-from tabaudit.llm.line_keys import are_similar, line_keys, may_be_similar, similarity_bounds
+from tabaudit.llm.line_keys import _band_matches, are_similar, line_keys, may_be_similar, similarity_bounds
 from tabaudit.llm.lines import (
     block_masks,
     crowd_members,
@@ -22,6 +22,7 @@ from tabaudit.llm.lines import (
     link_small_buckets,
     normalize,
     remove_repeated_lines,
+    repeated_lines,
     simhashes,
 )
 from tabaudit.llm.linking import Similarity, link_buckets
@@ -231,3 +232,54 @@ def test_the_keys_of_a_line_do_not_depend_on_the_lines_beside_it():
     for row, (line, fingerprint) in enumerate(zip(lines, simhashes(pa.array(lines)))):
         assert simhashes(pa.array([line])).tolist() == [fingerprint]
         assert sorted(keys[rows == row]) == sorted(key for _, own in line_keys(pa.array([line]), 0.8) for key in own)
+
+
+def test_finding_the_repeats_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(3, "menu\nread more\nMenu"), (2, "reed more\n\nmenu"), (4, "Menu!"), (1, "own\nown")]
+    docs = frame(spark, "doc_id bigint, text string", rows).coalesce(2)
+    repeats = repeated_lines(docs.mapInArrow(counted, docs.schema))
+    assert dict(repeats.collect()) == {1: [1], 3: [0, 1, 2], 4: [0]}
+    assert read.value == len(rows)
+
+
+def test_a_comparison_ends_once_its_edits_are_used_up(monkeypatch):
+    chance, columns = random.Random(16), []
+
+    def noted(pieces, longer, shorter, word, column):
+        columns.append(column)
+        return _band_matches(pieces, longer, shorter, word, column)
+
+    monkeypatch.setattr("tabaudit.llm.line_keys._band_matches", noted)
+    lines = pa.array(["".join(chance.choices("abcdefghijklmnop", k=3000)) for _ in range(2)])
+    assert not are_similar(lines, np.array([0]), np.array([1]), 0.8).any()
+    assert max(columns) < 1000
+
+
+@pytest.mark.parametrize("few_words", [0, 30, 10**6])
+def test_pairs_at_the_edge_of_their_band_are_judged_exactly(monkeypatch, few_words):
+    monkeypatch.setattr("tabaudit.llm.line_keys.FEW_WORDS", few_words)
+    chance = random.Random(17)
+    # Made-up lines, shifted against each other by about as much as a band of one, three or five words allows.
+    text = "".join(chance.choices("abcdefghé", k=900))
+    lines = [text[start : 640 + stop] for start in (0, 31, 32, 33, 96) for stop in (0, 31, 32, 95, 97, 160)]
+    ones, others = np.divmod(np.arange(len(lines) ** 2), len(lines))
+    exact = np.array([edit_similarity(lines[one], lines[other]) for one, other in zip(ones, others)])
+    for similarity in set(exact[: len(lines)]):
+        assert (are_similar(pa.array(lines), ones, others, similarity) == (exact >= similarity)).all()
+
+
+def test_huge_lines_are_compared_whole(spark):
+    chance = random.Random(18)
+    # A made-up line without spaces, a deliberately corrupted copy, and one whose last third is different.
+    line, other = ("".join(chance.choices("abcdefghijklmnop", k=36000)) for _ in range(2))
+    lines = [(0, line), (1, line.replace("a", "z")), (2, line[:24000] + other[24000:])]
+    bucket = spark.createDataFrame([([0, 1, 2],)], "nodes array<bigint>")
+    edges = link_small_buckets(bucket, frame(spark, "node bigint, line string", lines), 0.8).collect()
+    assert list(map(tuple, edges)) == [(1, 0)]
