@@ -4,6 +4,7 @@ Ragged data is a flat array with ``offsets``: item ``i`` spans ``offsets[i]:offs
 """
 
 import ctypes
+import gc
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -18,6 +19,9 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+# Far more objects than a task starts with, and far fewer than numpy, Arrow and pandas keep.
+LIBRARY_OBJECTS = 20_000
+
 Texts = pa.Array | pa.ChunkedArray
 
 
@@ -28,6 +32,13 @@ def release_memory() -> None:
         trim(0)
 
 
+def freeze_libraries() -> None:
+    """Call at the start of a task, so that its worker stops searching the loaded libraries for garbage after each."""
+    if len(gc.get_objects()) > LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds at most ``size`` bytes or items, plus one whole row."""
     for batch in batches:

@@ -8,14 +8,15 @@ with a Jaccard similarity ``j`` of those runs, a pair is missed with a chance of
 import math
 from collections.abc import Iterator
 from functools import cache, reduce
-from itertools import combinations, count
+from itertools import combinations, count, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tabaudit.llm.arrays import by_count, by_length, extend, mix, offsets_of, owners, ranges, run_starts, text_bytes
+from tabaudit.llm.arrays import by_count, changes, extend, mix, offsets_of, owners, ranges, run_starts, text_bytes
 
 SHORT_LINE = 15
 BANDS, BAND_HASHES = 64, 4
@@ -24,7 +25,7 @@ SEEDS = mix(np.arange(BANDS, dtype=np.uint64))
 # the line, because long lines of one language have most short runs in common.
 LENGTH_CLASSES = [(SHORT_LINE, 30, 3, 4), (30, 100, 5, 8), (100, 250, 6, 32), (250, math.inf, 7, 64)]
 RUN_MULTIPLIER = np.uint32(0x9E3779B1)
-RUNS_AT_ONCE = 1 << 17
+RUNS_AT_ONCE = 1 << 16
 HISTOGRAM_BITS = {1: 7, 2: 9}
 PIECE, PIECES_AT_ONCE = 64, 1 << 13
 # About the fewest edits that fit a piece to unrelated text. Only the speed depends on it.
@@ -33,6 +34,8 @@ LETTERS_AT_ONCE = 1 << 22
 STRIDE = PIECE // 2
 # Up to this many words are quicker as one Python number than as an array.
 FEW_WORDS = 400
+# This many words of occurrences or matches are worked out within the processor's cache.
+CACHED_WORDS = 1 << 9
 ALL_BITS = ~np.uint64(0)
 DIGIT_BITS = 8
 
@@ -60,9 +63,11 @@ def line_keys(lines: pa.Array, similarity: float) -> Iterator[tuple[np.ndarray,
         keys = np.sort(mix(characters @ _deletion_weights(length, similarity)))
         distinct = np.diff(keys, prepend=~keys[:, :1]) != 0
         yield rows.repeat(distinct.sum(axis=1)), keys[distinct]
-    for least, limit, width, cells in LENGTH_CLASSES:
-        members = np.flatnonzero((lengths / least >= similarity) & (lengths >= width) & (lengths < limit))
-        for rows in map(members.take, by_length(lengths[members], RUNS_AT_ONCE)):
+    # Lines of ASCII characters go together, because they need no decoding.
+    plain = lengths == pc.binary_length(lines).to_numpy()
+    for (least, limit, width, cells), kind in product(LENGTH_CLASSES, (plain, ~plain)):
+        members = np.flatnonzero(kind & (lengths / least >= similarity) & (lengths >= width) & (lengths < limit))
+        for rows in by_count(members, lengths[members], RUNS_AT_ONCE):
             keys, filled = _bands(lines.take(rows), lengths[rows], width, cells)
             yield rows.repeat(filled.sum(axis=1)), keys[filled]
 
@@ -126,22 +131,25 @@ def _in_pieces(lines: pa.Array, ones: np.ndarray, others: np.ndarray) -> tuple[_
     involved, places = np.unique(np.concatenate([ones, others]), return_inverse=True)
     lines = lines.take(involved)
     lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    offsets, characters = offsets_of(-(-lengths // PIECE)), _characters(lines, 0)
+    offsets, characters = offsets_of(-(-lengths // PIECE)), _characters(lines, PIECE)
     used = np.zeros(characters.max(initial=0) + 1, bool)
     used[characters] = True
     alphabet = max(int(np.count_nonzero(used)), 2)
     digits = math.ceil(math.log2(alphabet) / DIGIT_BITS)
     base = next(base for base in count(2) if base**digits >= alphabet)
     numbers = np.cumsum(used) - 1
-    inside = (np.arange(PIECE) < ranges(lengths, np.diff(offsets), -PIECE)[:, None]).ravel()
-    letters = np.zeros((digits, offsets[-1], PIECE), np.uint8)
+    starts = ranges(offsets_of(lengths)[:-1], np.diff(offsets), PIECE)
+    letters = np.empty((digits, offsets[-1], PIECE), np.uint8)
     occurrences = np.zeros((digits, (offsets[-1] + 1) * base), np.uint64)
-    bits = np.tile(1 << np.arange(PIECE, dtype=np.uint64), min(offsets[-1], PIECES_AT_ONCE))
+    bits = np.tile(1 << np.arange(PIECE, dtype=np.uint64), min(offsets[-1], CACHED_WORDS))
     for digit in range(digits):
-        letters[digit].ravel()[inside] = (numbers // base**digit % base).astype(np.uint8)[characters]
-        for start in range(0, offsets[-1], PIECES_AT_ONCE):
-            some = letters[digit, start : start + PIECES_AT_ONCE]
-            entries = np.arange(start, start + len(some))[:, None] * base + some
+        # A last piece is filled up with whatever follows its line. No distance within the line depends on that.
+        spelled = (numbers // base**digit % base).astype(np.uint8)[characters]
+        letters[digit] = sliding_window_view(spelled, PIECE)[starts]
+        for start in range(0, offsets[-1], CACHED_WORDS):
+            some = letters[digit, start : start + CACHED_WORDS]
+            entries = some.astype(np.intp)
+            entries += np.arange(start, start + len(some))[:, None] * base
             np.add.at(occurrences[digit], entries.ravel(), bits[: some.size])
     return _Pieces(lengths, offsets, base, letters, occurrences), *np.split(places, 2)
 
@@ -160,6 +168,7 @@ def _distances(pieces: _Pieces, longer: np.ndarray, shorter: np.ndarray, allowan
 
     A band of diagonals, one per bit, moves down the longer line with each letter of the shorter (Hyyrö, 2003).
     The distance never falls along the diagonal that leads to the ends of both lines, so it is counted there.
+    Words of the band that no path can still afford to visit are dropped on the way.
     """
     widths = pieces.lengths[shorter]
     edits = pieces.lengths[longer] - widths
@@ -167,41 +176,67 @@ def _distances(pieces: _Pieces, longer: np.ndarray, shorter: np.ndarray, allowan
     # Word 0 of a band has the main diagonal in its middle, and the last word has a bit to spare.
     first, last = (STRIDE - slack) // PIECE, (STRIDE + edits + slack + 1) // PIECE
     pair, word = owners(offsets_of(last - first + 1)), ranges(first, last - first + 1)
-    final_word, final_bit = np.divmod(STRIDE + edits, PIECE)
+    final_diagonal = STRIDE + edits
     rises = ALL_BITS << np.clip(STRIDE - word * PIECE, 0, PIECE).view(np.uint64)
-    falls = np.zeros_like(rises)
-    for column in count(0, STRIDE):
-        undecided = (edits[pair] <= allowance[pair]) & (column < widths[pair])
-        pair, word, rises, falls = (values[undecided] for values in (pair, word, rises, falls))
-        if not len(pair):
-            break
+    falls, column = np.zeros_like(rises), 0
+    while len(pair):
         levels = _band_matches(pieces, longer[pair], shorter[pair], word, column)
         advance = _advance if len(pair) > FEW_WORDS else _advance_few
-        rises, falls = advance(levels, rises, falls, word < last[pair])
-        final = np.flatnonzero(word == final_word[pair])
+        rises, falls = advance(levels, rises, falls, np.append(pair[1:] == pair[:-1], False))
+        beyond = word * PIECE - final_diagonal[pair]
+        final = np.flatnonzero((-PIECE < beyond) & (beyond <= 0))
         counted = pair[final]
-        dearer = levels.take(final, axis=1) & 1 << final_bit[counted].view(np.uint64) == 0
+        dearer = levels.take(final, axis=1) & 1 << (-beyond[final]).view(np.uint64) == 0
         edits[counted] += (dearer & (np.arange(column, column + STRIDE)[:, None] < widths[counted])).sum(axis=0)
+        column += STRIDE
+        detours = _detours(pair, beyond, final, rises, falls) if len(final) < len(pair) else 0
+        undecided = (edits[pair] + detours <= allowance[pair]) & (column < widths[pair])
+        pair, word, rises, falls = (values[undecided] for values in (pair, word, rises, falls))
     return edits
 
 
+def _detours(
+    pair: np.ndarray, beyond: np.ndarray, final: np.ndarray, rises: np.ndarray, falls: np.ndarray
+) -> np.ndarray:
+    """For each word, the edits that a path through it takes at least on top of those counted, so that bands can narrow.
+
+    A word begins so many diagonals ``beyond`` the counted one, which lies in the ``final`` word of its pair.
+    """
+
+    def growth(up: np.ndarray, down: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(up).astype(np.int64) - np.bitwise_count(down)
+
+    heights, before = offsets_of(growth(rises, falls)), ~(ALL_BITS << (-beyond[final]).view(np.uint64))
+    counted = (heights[final] + growth(rises[final] & before, falls[final] & before))[np.cumsum(changes(pair)) - 1]
+    # A later word is judged from the diagonal before it, which would become the spare bit and is at most 2 cheaper.
+    earlier, later = heights[1:] - counted - beyond - PIECE, heights[:-1] - counted + beyond - 2
+    detours = np.where(beyond > 0, np.maximum(later, 0), earlier)
+    detours[final] = 0
+    return detours
+
+
 def _band_matches(
     pieces: _Pieces, longer: np.ndarray, shorter: np.ndarray, word: np.ndarray, column: int
 ) -> np.ndarray:
     """A row for each letter of the stride from ``column`` on, with the diagonals of each word on which it matches."""
     piece, shift = divmod(column - STRIDE, PIECE)
-    shifts = np.arange(shift, shift + STRIDE, dtype=np.uint64)
-    covered = pieces.offsets[longer] + word + [[piece], [piece + 1]]
+    shifts = np.arange(shift, shift + STRIDE, dtype=np.uint64)[:, None]
+    covered = pieces.offsets[longer] + word + np.array([[piece], [piece + 1]])
     inside = (covered >= pieces.offsets[longer]) & (covered < pieces.offsets[longer + 1])
-    letters = pieces.letters[:, pieces.offsets[shorter] + column // PIECE, column % PIECE : column % PIECE + STRIDE]
-    upper, lower = (
-        reduce(np.bitwise_and, map(np.take, pieces.occurrences, tables[:, None] + letters))
-        for tables in np.where(inside, covered, pieces.offsets[-1]) * pieces.base
-    )
-    upper >>= shifts
-    lower <<= PIECE - shifts
-    upper |= lower
-    return np.ascontiguousarray(upper.T)
+    tables = np.where(inside, covered, pieces.offsets[-1]) * pieces.base
+    strides = pieces.letters.reshape(len(pieces.letters), -1, STRIDE)
+    letters = strides.take((pieces.offsets[shorter] * PIECE + column) // STRIDE, axis=1).swapaxes(1, 2)
+    matches = np.empty((STRIDE, len(word)), np.uint64)
+    for start in range(0, len(word), CACHED_WORDS):
+        some = slice(start, start + CACHED_WORDS)
+        entries = letters[:, :, some].astype(np.intp, order="C")
+        upper, lower = (
+            reduce(np.bitwise_and, map(np.take, pieces.occurrences, entries + table)) for table in tables[:, some]
+        )
+        upper >>= shifts
+        lower <<= PIECE - shifts
+        np.bitwise_or(upper, lower, out=matches[:, some])
+    return matches
 
 
 def _advance(
@@ -218,15 +253,22 @@ def _advance(
 
     joints, top_bits = as_number(continued), continued[:-1].astype(np.uint64) << PIECE - 1
     for level in levels:
-        total = (level & rises) + rises
+        total = level & rises
+        total += rises
         if joints:
             made, passed = as_number(total < rises) & joints, as_number(total == ALL_BITS) & joints
             carries = ((made << 1) + passed ^ passed).to_bytes(len(total) // 8 + 1, "little")
             total += np.unpackbits(np.frombuffer(carries, np.uint8), count=len(total), bitorder="little")
-        level |= total ^ rises | falls
-        gains, below = falls | ~(level | rises), level >> 1
-        below[:-1] |= level[1:] << PIECE - 1 & top_bits
-        rises, falls = level & rises | ~(below | gains), below & gains
+        total ^= rises
+        total |= falls
+        level |= total
+        below = level >> 1
+        if joints:
+            below[:-1] |= level[1:] * top_bits
+        falls |= ~(level | rises)
+        rises &= level
+        rises |= ~(below | falls)
+        falls &= below
     return rises, falls
 
 
@@ -279,7 +321,10 @@ def _best_fits(
 
 
 def _characters(lines: pa.Array, padding: int) -> np.ndarray:
-    return np.frombuffer((str(text_bytes(lines)[0], "utf-8") + " " * padding).encode("utf-32-le"), "<u4")
+    data = text_bytes(lines)[0].tobytes() + b" " * padding
+    if data.isascii():
+        return np.frombuffer(data, np.uint8).astype(np.uint32)
+    return np.frombuffer(data.decode().encode("utf-32-le"), "<u4")
 
 
 def _run_hashes(lines: pa.Array, width: int) -> np.ndarray:
@@ -325,11 +370,10 @@ def _bands(lines: pa.Array, lengths: np.ndarray, width: int, cells: int) -> tupl
     multipliers = SEEDS[: BANDS * BAND_HASHES // cells].astype(np.uint32) | 1
     empty, first_cells = np.iinfo(np.uint32).max, (np.arange(len(lines), dtype=np.uint32) * cells).repeat(lengths)
     least = np.full((len(multipliers), len(lines) * cells), empty, np.uint32)
+    permuted, cell, places = np.empty_like(runs), np.empty_like(runs), np.empty(len(runs), np.intp)
     for minima, multiplier in zip(least, multipliers):
-        permuted = runs * multiplier
-        places = permuted >> (33 - cells.bit_length())
-        places += first_cells
-        np.minimum.at(minima, places.astype(np.intp), permuted)
+        np.right_shift(np.multiply(runs, multiplier, out=permuted), 33 - cells.bit_length(), out=cell)
+        np.minimum.at(minima, np.add(cell, first_cells, out=places), permuted)
     halves = least.view(np.uint64).reshape(len(multipliers), len(lines), -1, BAND_HASHES // 2).transpose(3, 1, 0, 2)
     halves = np.ascontiguousarray(halves).reshape(-1, len(lines), BANDS)
     return reduce(extend, halves[1:], halves[0] + SEEDS), np.bitwise_and.reduce(halves) != ALL_BITS

@@ -7,7 +7,7 @@ of that many blocks misses no such pair. Most similar lines lie further apart th
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, pairwise
 from os.path import commonprefix
 
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabaudit.llm.arrays import (
-    GOLDEN,
     LOW_BYTES,
     as_binary,
     as_lists,
@@ -29,6 +28,7 @@ from tabaudit.llm.arrays import (
     changes,
     eight_bytes,
     extend,
+    freeze_libraries,
     mix,
     offsets_of,
     ranges,
@@ -37,7 +37,7 @@ from tabaudit.llm.arrays import (
     text_bytes,
 )
 from tabaudit.llm.corpus import boxed, one_per_id
-from tabaudit.llm.line_keys import BANDS, are_similar, line_keys, may_be_similar, similarity_bounds
+from tabaudit.llm.line_keys import ALL_BITS, BANDS, are_similar, line_keys, may_be_similar, similarity_bounds
 from tabaudit.llm.linking import EDGES, Similarity, link_buckets
 from tabaudit.llm.packing import pack, shard_count, shard_of, unpack
 from tabaudit.operators.components import connected_components
@@ -56,23 +56,24 @@ COPY_BATCH_BYTES = 1 << 22
 KEY_BATCH_BYTES = 1 << 22
 LINK_BATCH_BYTES = 12 << 20
 NIBBLE = 15
-LOW_BITS, LOW_NIBBLES = np.uint64(0x1111111111111111), np.uint64(0x0F0F0F0F0F0F0F0F)
 # Join keys get this many bits more than it takes to number the lines, which keeps chance meetings rare.
 SPARE_KEY_BITS = 14
 MOST_KEY_BLOCKS = 7
 # One task compares a bucket of up to this size. Larger buckets are linked whole, through pivots and tiles.
 SMALL_BUCKET = 32
 NODES_PER_PART = 1 << 12
-NEARBY_WORDS = 4
+# How the quick test looks for common passages and follows them. Only the speed depends on these.
+ANCHOR_LENGTH, ANCHOR_REACH, ANCHOR_STEP = 5, 32, 5
+PASSAGE_STEPS = (64, 16, 4, 1)
 # The longer a line, the more bounds are tried before the exact test. Only the speed depends on these lengths.
 LONG_LINE, VERY_LONG_LINE, HUGE_LINE = 1 << 8, 1 << 11, 1 << 15
 FILTER_BITS = 20
 
-LINES = "doc_id long, line_no int, line string"
+LINES = "doc_id long, line_no int, line string, fingerprint long"
 PACKED_KEYS = "shard long, first_node long, keys binary, nodes binary"
 BUCKETS = "pivot long, size long, part long, nodes array<long>"
 
-# From normalised lines to arrays of line numbers and of their evenly spread 64-bit keys.
+# From normalised lines, or their fingerprints, to arrays of line numbers and of their evenly spread 64-bit keys.
 Keys = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
@@ -93,10 +94,12 @@ def repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float
         distinct = lines.where("NOT is_copy")
         components = _components(distinct, max_bits, similarity, scratch)
         members = components.union(components.selectExpr("component AS node", "component").distinct())
-        linked = store(distinct.join(members, "node").select("component", *place), scratch)
+        linked = store(attach(distinct, members, ["node"], "inner").select("component", *place), scratch)
         kept = linked.groupBy("component").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
         repeats = linked.join(kept, place, "left_anti").select(*place).union(lines.where("is_copy").select(*place))
-        return store(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats")))
+        # The lines of a document lie scattered, so collecting them before the shuffle would save nothing.
+        by_document = repeats.repartition("doc_id").groupBy("doc_id")
+        return store(by_document.agg(F.sort_array(F.collect_list("line_no")).alias("repeats")))
 
 
 def remove_repeated_lines(docs: DataFrame, max_bits: int = MAX_BITS, similarity: float = SIMILARITY) -> DataFrame:
@@ -140,55 +143,52 @@ def simhashes(lines: pa.Array) -> np.ndarray:
     """
     data, offsets = text_bytes(lines)
     lengths, fingerprints = np.diff(offsets), np.zeros(len(lines), np.int64)
-    runs = eight_bytes(np.append(data, np.zeros(lengths.max(initial=0) + NIBBLE, np.uint8)))
+    padded = np.append(data, np.zeros(lengths.max(initial=0) + FEATURE_BYTES + NIBBLE, np.uint8))
+    windows = sliding_window_view(padded, len(padded) - len(data))
     for rows in by_length(lengths, FEATURES_AT_ONCE):
-        width = -(-lengths[rows[-1]] // NIBBLE) * NIBBLE
-        fingerprints[rows] = _majorities(*_features(sliding_window_view(runs, width)[offsets[rows]], lengths[rows]))
+        width = -(-(lengths[rows[-1]] + FEATURE_BYTES) // NIBBLE) * NIBBLE
+        fingerprints[rows] = _majorities(*_features(windows[offsets[rows], :width], lengths[rows]))
     return fingerprints
 
 
-def _features(runs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From a padded row of runs per line, the hashes of its distinct ones with 0 for the rest, and their number."""
+def _features(texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From a longer row of bytes per line, the hashes of its distinct runs with 0 for the rest, and their number."""
+    shortest, width = lengths.min(), texts.shape[1]
+    texts[:, shortest:] *= np.arange(shortest, width) < lengths[:, None]
+    runs = eight_bytes(texts.ravel())[:-1].copy()
     runs &= LOW_BYTES[FEATURE_BYTES]
-    whole = max(lengths.min() - FEATURE_BYTES, 0)
-    left = lengths[:, None] - np.arange(whole, runs.shape[1])
-    runs[:, whole:] &= LOW_BYTES[: FEATURE_BYTES + 1].take(left, mode="clip")
-    np.copyto(runs[:, whole:], runs[:, :1].copy(), where=left <= 0)
-    features = mix(runs)
-    runs |= np.arange(len(runs), dtype=np.uint64)[:, None] << 8 * FEATURE_BYTES
-    surplus = _surplus(runs.ravel())
-    features.put(surplus, 0)
-    return features, runs.shape[1] - np.bincount(surplus // runs.shape[1], minlength=len(runs))
-
-
-def _surplus(values: np.ndarray) -> np.ndarray:
-    """The places of all but one of each set of equal values. Only those that collide in a hash table are sorted."""
-    bits, places = len(values).bit_length() + 2, np.arange(len(values), dtype=np.min_scalar_type(len(values)))
-    slots, table = (values * GOLDEN >> 64 - bits).view(np.int64), np.empty(1 << bits, places.dtype)
-    table[slots] = places
-    holders = table.take(slots)
-    displaced = np.flatnonzero(holders != places)
-    equal = values.take(displaced) == values.take(holders.take(displaced))
-    collided = displaced[~equal]
-    collided = collided[np.argsort(values[collided])]
-    return np.concatenate([displaced[equal], collided[~changes(values[collided])]])
+    by_line = runs.reshape(texts.shape)
+    by_line[:, -FEATURE_BYTES:] = 0
+    by_line.sort()
+    distinct = changes(runs).reshape(texts.shape)
+    # Each row now begins with the zeros of its padding, which count only if the line has such a run too.
+    distinct[:, 0] = by_line[np.arange(len(lengths)), width - lengths] == 0
+    features = mix(by_line)
+    features *= distinct
+    return features, np.bitwise_count(np.packbits(distinct, axis=1)).sum(axis=1, dtype=np.int32)
 
 
 def _majorities(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The bits that over half of each row's ``counts`` features have set. The ``features`` are overwritten."""
-    # One addition counts 16 bits, each in a nibble of its own. Bytes then add up as many nibbles as they have room for.
-    layers = features.reshape(len(counts), NIBBLE, -1).swapaxes(0, 1).copy()
-    nibbles, bits = np.empty((4, *layers.shape[1:]), np.uint64), features.reshape(layers.shape)
-    for bit, sums in enumerate(nibbles):
-        if bit:
-            layers >>= 1
-        np.bitwise_and(layers, LOW_BITS, out=bits).sum(axis=0, out=sums)
-    halves = np.concatenate([nibbles & LOW_NIBBLES, nibbles >> 4 & LOW_NIBBLES])
+    """The bits that over half of each row's ``counts`` features have set."""
+    # One addition serves many counters. Two bits have room for 3 features, a nibble for 15 and a byte for 255.
+    layers = np.ascontiguousarray(features.reshape(len(counts), NIBBLE, -1).swapaxes(0, 1))
+    pairs = reduce(np.add, _widened(layers.reshape(3, NIBBLE // 3, -1), 1).swapaxes(0, 1))
+    nibbles = _widened(pairs, 2).sum(axis=2)
+    halves = _widened(nibbles, 4).reshape(8, len(counts), -1)
     counters = np.add.reduceat(halves, np.arange(0, halves.shape[2], 255 // NIBBLE), axis=2)
     votes = counters.transpose(2, 1, 0).copy().view(np.uint8).sum(axis=0, dtype=np.int32)
     return np.packbits(votes > counts[:, None] // 2, axis=1).view(np.int64).ravel()
 
 
+def _widened(counters: np.ndarray, bits: int) -> np.ndarray:
+    """Of the counters of so many ``bits`` in each word, the even and then the odd ones, in twice the room."""
+    halves = np.empty((2, *counters.shape), np.uint64)
+    even = ALL_BITS // ((1 << bits) + 1)
+    np.bitwise_and(counters, even, out=halves[0])
+    np.bitwise_and(np.right_shift(counters, bits, out=halves[1]), even, out=halves[1])
+    return halves
+
+
 def edit_similarity(one: str, other: str) -> float:
     """One minus the Levenshtein distance over the longer length, by Myers' bit vectors (1999)."""
     longer = max(len(one), len(other), 1)
@@ -210,22 +210,28 @@ def edit_similarity(one: str, other: str) -> float:
 
 
 def least_similarity(one: str, other: str) -> float:
-    """A quick value that the edit similarity reaches at least, by matching nearby words and rewriting the rest."""
-    theirs, place, edits, unmatched = other.split(" "), 0, 0, 0
-    following = [*theirs, None]
-    for word in one.split(" "):
-        if word == following[place] and not unmatched:
-            place += 1
-        elif word in theirs[place : place + NEARBY_WORDS]:
-            found = theirs.index(word, place)
-            if unmatched or found > place:
-                edits += max(unmatched, sum(map(len, theirs[place:found])) + found - place)
-            place, unmatched = found + 1, 0
-        else:
-            unmatched += len(word) + 1
-    edits += max(unmatched, sum(map(len, theirs[place:])) + len(theirs) - place)
+    """A quick value that the edit similarity reaches at least, by keeping common passages and rewriting the rest.
+
+    A passage is found by a short anchor. The longer none is found, the longer, sparser and further-reaching they get.
+    """
+    here = there = start = edits = 0
+    while start < len(one):
+        lost = start - here
+        anchor = one[start : start + ANCHOR_LENGTH + lost.bit_length()]
+        found = other.find(anchor, there, there + ANCHOR_REACH + 3 * lost)
+        if found < 0:
+            start += ANCHOR_STEP + lost // 8
+            continue
+        stop, shift = start + len(anchor), found - start
+        while start > here and found > there and one[start - 1] == other[found - 1]:
+            start, found = start - 1, found - 1
+        for step in PASSAGE_STEPS:
+            while (ahead := one[stop : stop + step]) and other.startswith(ahead, stop + shift):
+                stop += len(ahead)
+        edits += max(start - here, found - there)
+        here, there, start = stop, stop + shift, stop + ANCHOR_STEP
     longer = max(len(one), len(other), 1)
-    return (longer - edits) / longer
+    return (longer - edits - max(len(one) - here, len(other) - there)) / longer
 
 
 def block_masks(max_bits: int, lines: int) -> np.ndarray:
@@ -238,27 +244,33 @@ def block_masks(max_bits: int, lines: int) -> np.ndarray:
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
-    """A ``node`` for each line with words. Only the first of equal ones has its ``line``; any other ``is_copy``."""
+    """A ``node`` for each line with words.
+
+    The first of equal ones has its ``line`` and its SimHash as ``fingerprint``; any other ``is_copy``.
+    """
     lines = texts.mapInArrow(_lines_once_per_batch, LINES)
     # Known copies are spread by their place, so a window holds at most one row of each batch per distinct line.
     spread = F.expr("if(line IS NULL, xxhash64(doc_id, line_no), xxhash64(line))")
     earlier = F.lag("line").over(Window.partitionBy("spread").orderBy("line", "doc_id", "line_no"))
     marked = lines.withColumn("spread", spread).withColumn("earlier", earlier)
-    return marked.withColumn("is_copy", F.expr("line IS NULL OR line <=> earlier")).selectExpr(
-        "doc_id", "line_no", "is_copy", "if(is_copy, NULL, line) AS line", "monotonically_increasing_id() AS node"
-    )
+    marked = marked.withColumn("is_copy", F.expr("line IS NULL OR line <=> earlier"))
+    numbered = marked.withColumn("node", F.monotonically_increasing_id())
+    return numbered.selectExpr("doc_id", "line_no", "is_copy", "if(is_copy, NULL, line) AS line", "fingerprint", "node")
 
 
 def _lines_once_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The normalised lines, with null for one that also stands at an earlier place in its batch."""
+    """The normalised lines and their SimHashes, with null for one that also stands at an earlier place in its batch."""
+    freeze_libraries()
     for batch in bounded(batches, "text", COPY_BATCH_BYTES):
-        found = pa.Table.from_batches(_normalized_lines([batch.sort_by("doc_id")]))
-        lines = found["line"].combine_chunks().dictionary_encode()
-        _, firsts = np.unique(lines.indices.to_numpy(), return_index=True)
-        copies = np.ones(len(lines), bool)
-        copies[firsts] = False
-        once = lines.dictionary.take(pa.array(lines.indices.to_numpy(), mask=copies))
-        yield from found.drop_columns("line").append_column("line", once).combine_chunks().to_batches()
+        found = pa.Table.from_batches(_normalized_lines([batch]))
+        lines = found["line"].dictionary_encode().combine_chunks()
+        numbers, order = lines.indices.to_numpy(), np.argsort(found["doc_id"].to_numpy(), kind="stable")
+        firsts = order[np.unique(numbers[order], return_index=True)[1]]
+        places = found.drop_columns("line")
+        once = places.take(firsts).append_column("line", lines.dictionary)
+        once = once.append_column("fingerprint", pa.array(simhashes(lines.dictionary)))
+        copies = places.take(np.delete(np.arange(len(places)), firsts))
+        yield from pa.concat_tables([once, copies], promote_options="default").to_batches()
 
 
 def _normalized_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,13 +294,15 @@ def _components(distinct: DataFrame, max_bits: int, similarity: float, scratch:
     count = lines.count()
     masks = block_masks(max_bits, count)
 
-    def block_keys(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        masked = extend(mix(masks), simhashes(texts).view(np.uint64)[:, None] & masks)
-        yield np.arange(len(texts)).repeat(len(masks)), masked.ravel()
+    def block_keys(fingerprints: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rows, bits = np.arange(len(fingerprints)), fingerprints.to_numpy().view(np.uint64)
+        for mask, seed in zip(masks, mix(masks)[:, None]):
+            yield rows, extend(seed, bits & mask)
 
     # One kind of key at a time is on disk.
-    by_blocks = store(_buckets(lines, block_keys, count * len(masks)), scratch, lightly=True)
-    by_bands = store(_buckets(lines, partial(line_keys, similarity=similarity), count * BANDS), scratch, lightly=True)
+    fingerprints, band_keys = distinct.select("node", "fingerprint"), partial(line_keys, similarity=similarity)
+    by_blocks = store(_buckets(fingerprints, block_keys, count * len(masks)), scratch, lightly=True)
+    by_bands = store(_buckets(lines, band_keys, count * BANDS), scratch, lightly=True)
     buckets = by_blocks.union(by_bands)
     edges = store(link_small_buckets(buckets.where(F.col("size") <= SMALL_BUCKET), lines, similarity), scratch)
     large = buckets.where(F.col("size") > SMALL_BUCKET)
@@ -318,20 +332,22 @@ def crowd_members(buckets: DataFrame) -> DataFrame:
 def _buckets(lines: DataFrame, keys_of: Keys, expected_keys: int) -> DataFrame:
     """The ``nodes`` that share a key, the least of them as ``pivot`` and their number as ``size``.
 
+    ``lines`` has the ``node``, then the column that gives its keys.
     A large bucket takes a row for each ``part``, by the last bits of its nodes, so like buckets are cut alike.
     Keys are told apart by their shard and 32 more bits. The few buckets that this merges only add candidates.
     """
     shards = shard_count(lines.sparkSession, 4 * expected_keys)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_libraries()
         for batch in batches:
             # A node travels as its last 16 bits, in a row of nodes that agree in all the others.
             first_nodes = batch["node"].to_numpy() >> 16 << 16
             for start, stop in pairwise([*run_starts(first_nodes), len(batch)]):
+                own = batch["node"][start:stop].to_numpy().astype(np.uint16)
                 parts = [
-                    (shard_of(keys, shards), keys.astype(np.uint32), part["node"].to_numpy().astype(np.uint16)[rows])
-                    for part in bounded([batch[start:stop]], "line", KEY_BATCH_BYTES)
-                    for rows, keys in keys_of(part["line"])
+                    (shard_of(keys, shards), keys.astype(np.uint32), own.take(rows))
+                    for rows, keys in keys_of(batch.column(1)[start:stop])
                 ]
                 targets, keys, nodes = map(np.concatenate, zip(*parts))
                 yield pack(targets, {"first_node": first_nodes[start]}, keys=keys, nodes=nodes)
@@ -339,7 +355,8 @@ def _buckets(lines: DataFrame, keys_of: Keys, expected_keys: int) -> DataFrame:
     def shared(shard: pa.Table) -> pa.Table:
         (keys, counts), (nodes, _) = unpack(shard["keys"], np.uint32), unpack(shard["nodes"], np.uint16)
         places = _recurring(keys)
-        keys, nodes = keys[places], shard["first_node"].to_numpy().repeat(counts)[places] + nodes[places]
+        first_nodes = shard["first_node"].to_numpy()[np.searchsorted(np.cumsum(counts), places, side="right")]
+        keys, nodes = keys[places], first_nodes + nodes[places]
         starts = run_starts(keys)
         sizes = np.diff(starts, append=len(keys))
         parts = nodes % (1 << np.ceil(np.log2(-(-sizes // NODES_PER_PART))).astype(np.int64)).repeat(sizes)
@@ -364,7 +381,7 @@ def _recurring(keys: np.ndarray) -> np.ndarray:
     """The places of the 32-bit keys that occur more than once, by key. Bare keys sort faster, so they go first."""
     bare, suspected = np.sort(keys), np.zeros(1 << FILTER_BITS, bool)
     suspected[bare[~changes(bare)] >> 32 - FILTER_BITS] = True
-    places = np.flatnonzero(suspected[keys >> 32 - FILTER_BITS])
+    places = np.flatnonzero(suspected.take(keys >> 32 - FILTER_BITS))
     ordered = np.sort(keys[places].astype(np.uint64) << 32 | places.view(np.uint64))
     opens = np.append(changes(ordered >> 32), True)
     return ordered[~(opens[:-1] & opens[1:])].astype(np.uint32)
@@ -402,7 +419,8 @@ def _spanning_edges(listed: pa.Table, similarity: float) -> pa.RecordBatch:
     """Join the evident copies of each pivot, then compare the pairs of a bucket that are not yet connected."""
     members, buckets = listed.filter(listed["nodes"].is_null()), listed.filter(listed["nodes"].is_valid())
     lines = members["line"].combine_chunks()
-    nodes, texts, lengths = members["node"].to_numpy(), lines.to_pylist(), pc.utf8_length(lines).to_numpy()
+    nodes, texts = members["node"].to_numpy(), lines.to_numpy(zero_copy_only=False).tolist()
+    lengths = pc.utf8_length(lines).to_numpy()
     starts, own = run_starts(members["pivot"].to_numpy()), np.arange(len(nodes))
     pivots, parents = starts.repeat(np.diff(starts, append=len(nodes))), own.tolist()
 
@@ -431,11 +449,9 @@ def _spanning_edges(listed: pa.Table, similarity: float) -> pa.RecordBatch:
     wanted = (ones != others) & of_like_length(ones, others)
     ones, others, places = _distinct_pairs(ones[wanted], others[wanted])
 
-    # The partner with which a line shares most buckets is its likeliest copy.
+    # The more buckets two lines share, the likelier they are copies.
     shared = np.bincount(places)
     likely = np.argsort(-shared)[: np.count_nonzero(shared > 2)]
-    _, best = np.unique(np.stack([ones[likely], others[likely]], axis=1), return_index=True)
-    likely = likely[np.unique(best // 2)]
     likely = likely[ones[likely] != pivots[ones[likely]]]
     for one, other in zip(ones[likely].tolist(), others[likely].tolist()):
         lesser, greater = sorted((root(one), root(other)))
@@ -501,25 +517,19 @@ def _resemblance(similarity: float) -> Similarity:
         return _is_similar(one["line"], other["line"], similarity)
 
     def may_link(ones: pa.StructArray, others: pa.StructArray) -> np.ndarray:
-        sides = [ones.field("line"), others.field("line")]
-        possible = similarity_bounds(*sides) >= similarity
-        lines = pa.concat_arrays(sides).dictionary_encode()
-        own, theirs = np.split(lines.indices.to_numpy().astype(np.int64), [len(ones)])
-        rows, columns = np.nonzero(possible & (own[:, None] != theirs))
-        *pairs, places = _distinct_pairs(own[rows], theirs[columns])
-        possible[rows, columns] = _similar_pairs(lines.dictionary, *pairs, similarity)[places]
-        return possible
-
-    def linked_rows(ones: pa.StructArray, others: pa.StructArray) -> np.ndarray:
-        lines = pa.concat_arrays([ones.field("line"), others.field("line")]).dictionary_encode()
-        own, theirs = np.split(lines.indices.to_numpy(), 2)
+        return similarity_bounds(ones.field("line"), others.field("line")) >= similarity
+
+    def linked_pairs(values: pa.StructArray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        lines = values.field("line").dictionary_encode()
+        numbers = lines.indices.to_numpy().astype(np.int64)
+        own, theirs, places = _distinct_pairs(numbers[ones], numbers[others])
         lengths = np.sort(pc.utf8_length(lines.dictionary).to_numpy()[[own, theirs]], axis=0)
         similar = lengths[0] / lengths[1] >= similarity
         for rows in by_count(np.flatnonzero(similar), lengths[1, similar], KEY_BATCH_BYTES):
             similar[rows] = _similar_pairs(lines.dictionary, own[rows], theirs[rows], similarity)
-        return similar
+        return similar[places]
 
-    return Similarity(linked, may_link, linked_rows)
+    return Similarity(linked, may_link, linked_pairs)
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,12 +28,12 @@ EDGES = "node long, component long"
 class Similarity(NamedTuple):
     """Whether two values are ``linked``, and a quick matrix over two arrays of values with all that ``may_link``.
 
-    ``linked_rows``, if given, tells for two arrays at once what ``linked`` tells for each of their rows.
+    ``linked_pairs``, if given, tells at once what ``linked`` tells for many pairs of places in an array of values.
     """
 
     linked: Callable[[dict, dict], bool]
     may_link: Callable[[pa.StructArray, pa.StructArray], np.ndarray]
-    linked_rows: Callable[[pa.StructArray, pa.StructArray], np.ndarray] | None = None
+    linked_pairs: Callable[[pa.StructArray, np.ndarray, np.ndarray], np.ndarray] | None = None
 
 
 def link_buckets(
@@ -72,12 +72,15 @@ def _beside_pivots(members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, values: DataFrame, similarity: Similarity, scratch: TemporaryFolder) -> DataFrame:
-    def one_by_one(ones: pa.StructArray, others: pa.StructArray) -> list[bool]:
+    def linked_rows(ones: pa.StructArray, others: pa.StructArray) -> list[bool] | np.ndarray:
+        if similarity.linked_pairs:
+            both = pa.concat_arrays([ones, others.cast(ones.type)])
+            return similarity.linked_pairs(both, *np.split(np.arange(len(both)), 2))
         return [similarity.linked(one.as_py(), other.as_py()) for one, other in zip(ones, others)]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = (similarity.linked_rows or one_by_one)(batch["value"], batch["other"])
+            linked = linked_rows(batch["value"], batch["other"])
             yield batch.select(["node", "component"]).filter(pa.array(linked, pa.bool_()))
 
     halves = store(salted_join(store(pairs, scratch), values, ["node"]), scratch)
@@ -132,9 +135,14 @@ def _compare_tiles(pools: DataFrame, similarity: Similarity) -> DataFrame:
         rows, columns = np.flatnonzero(probing), np.flatnonzero(~probing)
         apart = components[rows, None] != components[columns]
         ones, others = np.nonzero(apart & similarity.may_link(values.take(rows), values.take(columns)))
-        edges = []
-        for one, other in zip(rows[ones], columns[others]):
-            if components[one] != components[other] and similarity.linked(values[one].as_py(), values[other].as_py()):
+        ones, others, edges = rows[ones], columns[others], []
+        if similarity.linked_pairs:
+            linked = similarity.linked_pairs(values, ones, others)
+            ones, others = ones[linked], others[linked]
+        for one, other in zip(ones, others):
+            if components[one] == components[other]:
+                continue
+            if similarity.linked_pairs or similarity.linked(values[one].as_py(), values[other].as_py()):
                 edges.append((components[one], components[other]))
                 components[components == components[one]] = components[other]
         return pa.table(list(np.array(edges, np.int64).reshape(-1, 2).T), ["node", "component"])

@@ -1,5 +1,6 @@
 """Fuzzy line removal against comparing all pairs of lines."""
 
+import gc
 import random
 import re
 import time
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabaudit.llm.arrays import mix
+from tabaudit.llm.arrays import LIBRARY_OBJECTS, freeze_libraries, mix
 from tabaudit.llm.line_keys import _band_matches, are_similar, line_keys, may_be_similar, similarity_bounds
 from tabaudit.llm.lines import (
     block_masks,
@@ -283,3 +284,84 @@ def test_huge_lines_are_compared_whole(spark):
     bucket = spark.createDataFrame([([0, 1, 2],)], "nodes array<bigint>")
     edges = link_small_buckets(bucket, frame(spark, "node bigint, line string", lines), 0.8).collect()
     assert list(map(tuple, edges)) == [(1, 0)]
+
+
+def test_a_band_narrows_as_its_edits_are_used_up(monkeypatch):
+    chance, words = random.Random(19), []
+
+    def noted(pieces, longer, shorter, word, column):
+        words.append(len(word))
+        return _band_matches(pieces, longer, shorter, word, column)
+
+    monkeypatch.setattr("tabaudit.llm.line_keys._band_matches", noted)
+    # A made-up line and a deliberately corrupted copy, with every fifth letter changed.
+    line = "".join(chance.choices("abcdefghijklmnop", k=3000))
+    copy = "".join(letter if place % 5 else "z" for place, letter in enumerate(line))
+    assert are_similar(pa.array([line, copy]), np.array([0]), np.array([1]), 0.8).all()
+    assert sum(words) < 0.6 * words[0] * len(words)
+
+
+@pytest.mark.parametrize("few_words", [0, 10**6])
+def test_a_narrowed_band_keeps_the_widest_detour_that_the_edits_allow(monkeypatch, few_words):
+    monkeypatch.setattr("tabaudit.llm.line_keys.FEW_WORDS", few_words)
+    text = "".join(random.Random(20).choices("abcdefghé", k=900))
+    for size in (30, 31, 32, 33, 34, 94, 95, 96, 97, 98):
+        # Made-up lines that first spend edits in place, and then all the others on one shift and its way back.
+        lines = ["x" * 96 + "y" * size + text, "z" * 96 + text + "y" * size]
+        exact, pairs = edit_similarity(*lines), (np.array([0, 1]), np.array([1, 0]))
+        assert are_similar(pa.array(lines), *pairs, exact).all()
+        assert not are_similar(pa.array(lines), *pairs, np.nextafter(exact, 1)).any()
+
+
+@pytest.mark.parametrize("space", [" ", ""])
+def test_the_quick_test_finds_its_way_behind_an_inserted_passage(space):
+    chance = random.Random(21)
+    # A made-up line, and a copy with a made-up passage in its middle.
+    words = prose(chance, 200)
+    one, other = space.join(words), space.join([*words[:60], *prose(chance, 20), *words[60:]])
+    assert 0.8 <= least_similarity(one, other) <= edit_similarity(one, other)
+    assert 0.8 <= least_similarity(other, one) <= edit_similarity(one, other)
+
+
+def test_tiles_spend_no_exact_comparison_on_members_that_are_connected(spark):
+    def linked(one, other):
+        raise AssertionError("the pair has been judged already")
+
+    def linked_pairs(values, ones, others):
+        lesser, greater = np.sort(values.field("id").to_numpy()[[ones, others]], axis=0)
+        if ((lesser > 0) & (lesser // 100 == greater // 100)).any():
+            raise AssertionError("known edges connect this pair")
+        return greater - lesser == 1
+
+    members = spark.range(200).selectExpr("0L AS bucket", "id AS node", "double(id > 0) AS oddness")
+    values = spark.range(200).selectExpr("id AS node", "struct(id) AS value")
+    known = spark.range(1, 200).where("id != 100").selectExpr("id AS node", "id - 1 AS component")
+    neighbours = Similarity(linked, lambda ones, others: np.ones((len(ones), len(others)), bool), linked_pairs)
+    components = link_buckets(members, values, neighbours, known).collect()
+    assert sorted(map(tuple, components)) == [(node, 0) for node in range(1, 200)]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab\0é", min_size=1, max_size=300), min_size=2, max_size=6))
+def test_neither_padding_nor_the_next_line_votes_on_a_fingerprint(lines):
+    fast, plain = simhashes(pa.array(lines)).view(np.uint64).tolist(), list(map(plain_simhash, lines))
+    assert [(one ^ other).bit_count() for one in fast for other in [0, *fast]] == [
+        (one ^ other).bit_count() for one in plain for other in [0, *plain]
+    ]
+
+
+def test_a_worker_searches_only_what_its_tasks_made_for_garbage(spark):
+    def inspect(batches):
+        list(batches)
+        gc.unfreeze()
+        before = len(gc.get_objects())
+        freeze_libraries()
+        after, cycle = len(gc.get_objects()), []
+        cycle.append(cycle)
+        freeze_libraries()
+        del cycle
+        yield pa.record_batch({"before": [before], "after": [after], "freed": [gc.collect()]})
+
+    found = spark.range(1).coalesce(1).mapInArrow(inspect, "before bigint, after bigint, freed bigint").first()
+    assert found.before > LIBRARY_OBJECTS > 10 * found.after
+    assert found.freed
