key_analysis_report: group the sales lines in one shuffle

Symptom: The report shuffled the sales at nearly full size for each of its three groupings, and read each shuffle twice.
Evidence: On 3.0 million lines (35 MB), the exact, look-alike and key-month groupings wrote 270, 161 and 124 MB; each fed its own summary and the next step.
Fix: Lines are dealt once by key and month, which all three groupings share, into three times as many tasks; hot keys are still split. Repeat counts travel with the groups, and the report reads one stored row per key and month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1155 -> 695 s, shuffle 6.45 -> 2.73 GB, spill 0.00 -> 2.59 GB, read 0.71 -> 0.67 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 906 MB; at 6 GB of input CPU 5446 -> 3429 s, shuffle 40.09 -> 16.79 GB, spill 19.54 -> 15.96 GB, read 4.24 -> 3.96 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 1745 -> 2147 MB; with hot keys, at 1 GB of input CPU 1236 -> 850 s, shuffle 6.53 -> 2.87 GB, spill 0.00 -> 2.71 GB, read 0.71 -> 0.66 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 906 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabaudit.functions.aggregates import count_rows, tally, total, varies
 from tabaudit.functions.columns import all_of, first_match, named
 from tabaudit.operators.aggregation import cardinalities
-from tabaudit.operators.grouping import aggregate_spread
+from tabaudit.operators.grouping import Rollup, aggregate_spread
 from tabaudit.operators.joins import attach, side_by_side
 from tabaudit.operators.ranking import top_rows
 
@@ -19,29 +19,35 @@ OTHER_DIMENSIONS_PERCENT = 95
 TRANSACTION_PERCENT = 50
 
 
-def count_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per combination of the columns, with its number of ``copies``.
+def count_copies(df: DataFrame, columns: Sequence[str], more: Sequence[Column] = ()) -> DataFrame:
+    """One row per combination of the columns, with its number of ``copies`` and any ``more`` aggregates.
 
     Applied to its own result with fewer columns, it adds the copies up.
     """
-    return df.groupBy(*columns).agg(_copies(df))
+    return df.groupBy(*columns).agg(_copies(df), *more)
 
 
 def _copies(df: DataFrame) -> Column:
     return (F.sum("copies") if "copies" in df.columns else count_rows()).alias("copies")
 
 
-def dedup_exact(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
-    """Each row once, with its ``copies``. Ignoring the provenance columns finds repeats across files."""
-    return aggregate_spread(df, [column for column in df.columns if column not in ignore], _copies(df))
+def dedup_exact(df: DataFrame, ignore: Sequence[str], then: Rollup | None = None) -> DataFrame:
+    """Each row once, with its ``copies``. Ignoring the provenance columns finds repeats across files.
+
+    With ``then``, the result is that rollup of these rows, for which a large table is not shuffled again.
+    """
+    return aggregate_spread(df, [column for column in df.columns if column not in ignore], _copies(df), then=then)
 
 
-def duplicate_summary(counted: DataFrame, amount: str, by: Sequence[str] = ()) -> DataFrame:
-    """From :func:`count_copies`: all rows, the repeated groups, and the rows and amount in excess."""
+def duplicate_summary(
+    counted: DataFrame, amount: str, by: Sequence[str] = (), more: Sequence[Column] = ()
+) -> DataFrame:
+    """From :func:`count_copies`: all rows, the repeated groups, the rows and amount in excess, and any ``more``."""
     excess = F.col("copies") - 1
     return counted.groupBy(*by).agg(
         *named(row_count=tally("copies"), groups=F.count_if(excess > 0), excess_rows=tally(excess)),
         total(excess * F.col(amount)).alias(f"excess_{amount}"),
+        *more,
     )
 
 

@@ -1,7 +1,8 @@
 """Grouping by keys that are nearly as many as the rows, in tasks whose memory does not grow with the table."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +16,53 @@ from tabaudit.workspace import task_count
 SMALL_TABLE_BYTES = 8 << 20
 # A row is held in two hash tables here, so a task gets only this part of the rows that it would join.
 TASK_SHARE = 4
+# The rows of a rollup key may all differ, so such a key is hot at only this part of a task's rows.
+ROLLUP_KEY_SHARE = 10
 SAMPLED_ROWS_PER_TASK = 200
 
 
-def aggregate_spread(df: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+@dataclass(frozen=True)
+class Rollup:
+    """Further groupings of an aggregate, each made from the one before. All of them group by ``keys`` at least."""
+
+    keys: Sequence[str]
+    steps: Sequence[Callable[[DataFrame], DataFrame]]
+
+    def apply(self, groups: DataFrame) -> DataFrame:
+        """The result of the last step."""
+        for step in self.steps:
+            groups = step(groups)
+        return groups
+
+
+def aggregate_spread(df: DataFrame, keys: Sequence[str], *figures: Column, then: Rollup | None = None) -> DataFrame:
     """The same as ``df.groupBy(*keys).agg(*figures)``, with the rows of large files dealt by key beforehand.
 
     Otherwise a task holds every distinct key of its input split, which is many times the compressed bytes. The rows
     of a key that would fill a task on its own are still combined where they are read. One more pass draws a sample,
     which only decides how the work is spread; every row is counted.
+
+    With ``then``, the result is that rollup of the aggregate. Rows are dealt by its keys, so one shuffle serves all
+    groupings. Only the rows of a key that is too large for a task are shuffled for each of them.
     """
     spark = df.sparkSession
+    rollup = then or Rollup(keys, [])
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rollup.apply(rows.groupBy(*keys).agg(*figures))
+
     if df.isStreaming or not storage.larger_than(spark, df.inputFiles(), SMALL_TABLE_BYTES):
-        return df.groupBy(*keys).agg(*figures)
+        return grouped(df)
     per_task = math.ceil(int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK))) / TASK_SHARE)
-    stride, key_hash = max(per_task // SAMPLED_ROWS_PER_TASK, 1), F.xxhash64(*keys)
+    per_key = math.ceil(per_task / ROLLUP_KEY_SHARE) if then else per_task
+    stride, key_hash = max(per_key // SAMPLED_ROWS_PER_TASK, 1), F.xxhash64(*rollup.keys)
     sizes = df.sample(1 / stride, seed=0).groupBy(key_hash.alias("key")).agg((count_rows() * stride).alias("rows"))
-    # There are fewer hot keys than tasks.
-    rows, hot = sizes.agg(tally("rows"), F.collect_list(F.when(F.col("rows") > per_task, F.col("key")))).first()
-    tasks = max(math.ceil(rows / per_task), task_count(spark))
-    spread = df.where(~key_hash.isin(hot)).repartition(tasks, *keys).groupBy(*keys).agg(*figures)
-    return spread.union(df.where(key_hash.isin(hot)).groupBy(*keys).agg(*figures)) if hot else spread
+    # The hot keys are bounded by the number of tasks.
+    rows, hot = sizes.agg(tally("rows"), F.collect_list(F.when(F.col("rows") > per_key, F.col("key")))).first()
+    # With each step a task holds its rows once more, so it gets correspondingly fewer.
+    tasks = max(math.ceil(rows / per_task), task_count(spark)) * (1 + len(rollup.steps))
+    spread = grouped(df.where(~key_hash.isin(hot)).repartition(tasks, *rollup.keys))
+    if not hot:
+        return spread
+    hot_rows = df.where(key_hash.isin(hot))
+    return spread.union(then.apply(aggregate_spread(hot_rows, keys, *figures)) if then else grouped(hot_rows))

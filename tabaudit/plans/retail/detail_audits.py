@@ -2,12 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabaudit.functions.aggregates import count_rows, totals
+from tabaudit.functions.aggregates import count_rows, tallies, totals
 from tabaudit.functions.columns import first_match, named
-from tabaudit.functions.numbers import cents
+from tabaudit.functions.numbers import cents, or_zero
 from tabaudit.operators import quality
 from tabaudit.operators.aggregation import (
     activity_buckets,
@@ -26,6 +26,7 @@ from tabaudit.operators.duplicates import (
     grain_anomalies,
     group_size_stats,
 )
+from tabaudit.operators.grouping import Rollup
 from tabaudit.operators.joins import side_by_side
 from tabaudit.operators.mapping import remap_values
 from tabaudit.operators.ranking import top_rows
@@ -35,7 +36,9 @@ from tabaudit.plans.catalog import publish, query
 from tabaudit.plans.retail.consolidation import read_channel_mapping
 from tabaudit.plans.retail.model import MEASURES, PROVENANCE, SALES_KEYS, SHEET_ROWS
 from tabaudit.sources.tables import load
+from tabaudit.workspace import store
 
+KEY_MONTH = (*SALES_KEYS, "period")
 OTHER_DIMENSIONS = ("date_raw", "store_name", "city", "company", "system_name", "spec")
 WORST_MONTHS = 12
 
@@ -56,6 +59,24 @@ ACTIVITY_BUCKETS = {"1": 1, "2-3": 3, "4-6": 6, "7-12": 12, "13+": math.inf}
 DISCOUNT_TOLERANCE = 0.010049
 
 
+def _labelled(summary: DataFrame, kind: str) -> DataFrame:
+    """A duplicate summary named after its kind of repeat, whose rows are the ``copies`` of the next grouping."""
+    figures = {name: f"{kind}_{name}" for name in ("groups", "excess_rows", "excess_net")}
+    return summary.withColumnsRenamed({"row_count": "copies", **figures})
+
+
+def _repeat_totals(kind: str) -> list[Column]:
+    return [*tallies([f"{kind}_groups", f"{kind}_excess_rows"]), *totals([f"{kind}_excess_net"])]
+
+
+def _per_sale(lines: DataFrame) -> DataFrame:
+    return _labelled(duplicate_summary(lines, "net", [*KEY_MONTH, *MEASURES]), "exact")
+
+
+def _per_key_month(sales: DataFrame) -> DataFrame:
+    return _labelled(duplicate_summary(sales, "net", KEY_MONTH, _repeat_totals("exact")), "lookalike")
+
+
 def analyse_keys(detail: DataFrame) -> DataFrame:
     """One row of cardinalities, exact and look-alike repeats, and rows per key and month."""
     distinct = {
@@ -66,20 +87,14 @@ def analyse_keys(detail: DataFrame) -> DataFrame:
         "codes": "item_code",
         "names": "item_name",
     }
-    # Each grouping is coarser than the one before, and is made from it.
-    lines = dedup_exact(detail, PROVENANCE)
-    sales = count_copies(lines, [*SALES_KEYS, "period", *MEASURES])
-    key_months = count_copies(sales, [*SALES_KEYS, "period"]).where("copies > 0")
-    exact, lookalike = duplicate_summary(lines, "net"), duplicate_summary(sales, "net")
+    # Each grouping is coarser than the one before and carries its repeats along, so one pass makes them all.
+    key_months = store(dedup_exact(detail, PROVENANCE, then=Rollup(KEY_MONTH, [_per_sale, _per_key_month])))
+    repeats = count_copies(key_months, [], [*_repeat_totals("exact"), *_repeat_totals("lookalike")])
     sizes = group_size_stats(key_months).withColumnRenamed("groups", "key_months")
 
-    def labelled(summary: DataFrame, kind: str) -> DataFrame:
-        figures = ("groups", "excess_rows", "excess_net")
-        return in_cents(summary, ["excess_net"]).withColumnsRenamed({name: f"{kind}_{name}" for name in figures})
-
-    parts = [cardinalities(key_months, distinct), labelled(exact, "exact"), labelled(lookalike, "lookalike"), sizes]
-    report = side_by_side(parts)
-    return report.select("row_count", *[column for column in report.columns if column != "row_count"])
+    amounts = ["exact_excess_net", "lookalike_excess_net"]
+    report = side_by_side([cardinalities(key_months, distinct), in_cents(repeats, amounts), sizes])
+    return report.select(or_zero("copies").alias("row_count"), "*").drop("copies")
 
 
 @query

@@ -6,9 +6,13 @@ from collections import Counter
 import pytest
 
 from tabaudit.operators import grouping
-from tabaudit.operators.duplicates import dedup_exact
+from tabaudit.operators.duplicates import count_copies, dedup_exact
 from tabaudit.operators.joins import ROWS_PER_TASK_SETTING
-from tests.support import bag, write_input
+from tabaudit.plans.retail.detail_audits import analyse_keys
+from tabaudit.plans.retail.detail_audits_sql import KEY_ANALYSIS_REPORT_SQL
+from tabaudit.sources.tables import load
+from tests.comparison import assert_same_table, run_sql
+from tests.support import bag, frame, write_input
 
 
 @pytest.mark.parametrize("hot_copies", [0, 500])
@@ -27,3 +31,39 @@ def test_copies_are_counted_in_bounded_tasks_and_only_hot_rows_where_they_are_re
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [str(len(rows) // 50)]
     assert plan.count("Exchange") == 1 + bool(hot_copies)
     assert bag(counted) == Counter((*row, copies) for row, copies in Counter(row[:2] for row in rows).items())
+
+
+def test_a_rollup_gets_smaller_tasks_and_deals_the_rows_of_a_hot_key_by_all_columns(
+    spark, tmp_path, monkeypatch, capsys
+):
+    session, path = spark.newSession(), tmp_path / "lines.parquet"
+    session.conf.set(ROWS_PER_TASK_SETTING, "400")
+    monkeypatch.setattr(grouping, "SMALL_TABLE_BYTES", 0)
+    rows = [(str(n % 400) if n % 5 else None, float(n)) for n in range(1000)]
+    write_input(path, "code string, net double", rows)
+    per_code = grouping.Rollup(["code"], [lambda lines: count_copies(lines, ["code"])])
+    counted = dedup_exact(session.read.parquet(str(path)), [], then=per_code)
+    counted.explain()
+    dealt = re.findall(r"hashpartitioning\((.*)\), REPARTITION_BY_NUM", re.sub(r"#\d+", "", capsys.readouterr().out))
+    assert dealt == ["code, 20", "code, net, 8"]
+    assert dict(counted.collect()) == Counter(code for code, _ in rows)
+
+
+@pytest.mark.parametrize("small_bytes", [0, grouping.SMALL_TABLE_BYTES])
+def test_the_key_analysis_counts_null_repeated_and_hot_rows(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(grouping, "SMALL_TABLE_BYTES", small_bytes)
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "400")
+    amounts = [0.0, -0.0, None, 1.25, -7.5]
+    rows = [{"store_id": str(n % 40), "spec": str(n % 3), "net": amounts[n % 7 % 5]} for n in range(300)]
+    rows += [{"spec": str(n % 70), "net": amounts[n % 4]} for n in range(200)]
+    rows += [{"store_id": "", "period": "2024-01", "net": 0.1}] * 150
+    write_input(tmp_path / "pos_detail.parquet", "pos_detail", [row | {"source_file": "a"} for row in rows])
+    report = analyse_keys(load(session, str(tmp_path), "pos_detail"))
+    assert_same_table(report.toArrow(), run_sql(KEY_ANALYSIS_REPORT_SQL, str(tmp_path)))
+
+
+def test_the_key_analysis_of_no_rows_counts_zero_and_has_no_sizes(spark, tmp_path):
+    write_input(tmp_path / "pos_detail.parquet", "pos_detail", [])
+    for detail in (frame(spark, "pos_detail", []), load(spark, str(tmp_path), "pos_detail")):
+        assert bag(analyse_keys(detail)) == {(0,) * 14 + (None,) * 3: 1}

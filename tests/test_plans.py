@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tabaudit.operators import grouping
 from tabaudit.operators.names import resolve_names
 from tabaudit.plans.catalog import all_queries
 from tabaudit.plans.retail.consolidation import consolidate, read_channel_mapping
@@ -28,6 +29,27 @@ def named_plan(spark, small_tables, plan_of):
     return lambda name: plan_of(all_queries()[name](spark, small_tables))
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, capsys):
+    """The plan of each table that is written during the test, in order."""
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write
+
+    def explained(df):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return write.fget(df)
+
+    monkeypatch.setattr(frame_type, "write", property(explained))
+    return plans
+
+
+def test_the_key_analysis_shuffles_a_large_table_once(spark, odd_tables, written_plans, monkeypatch):
+    monkeypatch.setattr(grouping, "SMALL_TABLE_BYTES", 0)
+    all_queries()["key_analysis_report"](spark, odd_tables)
+    assert len(re.findall(r"Exchange .*store_id", "".join(written_plans))) == 1
+
+
 def test_consolidation_shuffles_the_sales_once_and_stays_in_the_jvm(spark, small_tables, plan_of):
     plan = plan_of(consolidate(load(spark, small_tables, "pos_detail"), read_channel_mapping(spark, small_tables)))
     assert len(re.findall(r"Exchange hashpartitioning\((?:store_id|item_code)", plan)) == 1
