consolidation_file_upsert: stop regrouping finished totals

Symptom: Each load shuffled its totals six times on their way into the stored aggregate, 18 times the bytes of the input.
Evidence: 3.0 million lines (35 MB) shuffled 637 MB. Each write of the first load took in 3.4 million rows or more to store 1.7 million, because finding emptied partitions ran its plan again, and months from a single file were regrouped with nothing to merge.
Fix: Stored totals are regrouped once, and only in months that several files share. Other months go straight to the writer, and emptied partitions are found from the unshuffled rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1633 -> 1378 s, shuffle 6.80 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.80 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 10140 -> 6225 s, shuffle 40.13 -> 20.42 GB, spill 12.12 -> 2.44 GB, read 11.81 -> 10.80 GB, longest task 90 -> 41 s, peak JVM execution memory of a task 1611 -> 906 MB; with hot keys, at 1 GB of input CPU 1997 -> 1417 s, shuffle 6.42 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.78 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -24,6 +24,12 @@ def total(amount: ColumnOrName) -> Column:
     return or_zero(F.sum(whole) + F.sum(fraction) / FRACTION_UNITS)
 
 
+def total_of_one(amount: ColumnOrName) -> Column:
+    """What :func:`total` gives for a group of one row, to the last bit, without grouping."""
+    whole = F.rint(amount)
+    return or_zero(whole + F.rint((as_column(amount) - whole) * FRACTION_UNITS) / FRACTION_UNITS)
+
+
 def totals(measures: Iterable[str]) -> list[Column]:
     """The :func:`total` of each measure, under the measure's own name."""
     return [total(measure).alias(measure) for measure in measures]

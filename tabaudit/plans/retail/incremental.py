@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabaudit.functions.aggregates import count_rows, tallies, totals
+from tabaudit.functions.aggregates import count_rows, tallies, total_of_one, totals
 from tabaudit.functions.dates import is_period
 from tabaudit.operators.joins import attach, union_sources
 from tabaudit.operators.reconcile import reconcile_totals, require
@@ -33,6 +33,23 @@ def _month() -> Column:
     return F.when(is_period("period"), F.col("period")).otherwise(UNDATED).alias("month")
 
 
+def _merge_files(contributions: DataFrame) -> DataFrame:
+    """Add up stored contributions per key, with the rows of a month kept together for writing.
+
+    A month that comes from one file already has one row per key and lies together, so it is not shuffled.
+    """
+    files = contributions.select("month", "unit").distinct().groupBy("month").agg(count_rows().alias("files"))
+    is_shared = F.col("month").isin(few_values(files.where("files > 1"), "month", POSSIBLE_MONTHS))
+    merged = (
+        contributions.where(is_shared)
+        .groupBy(*CODE_KEYS, "period", "month")
+        .agg(*totals(MEASURES), *tallies(["detail_rows"]), count_rows().alias("source_files"))
+    )
+    figures = {measure: total_of_one(measure) for measure in MEASURES} | {"source_files": F.lit(1)}
+    alone = contributions.where(~is_shared).withColumns(figures).select(*merged.columns)
+    return union_sources([merged.hint("rebalance", "month"), alone])
+
+
 @dataclass(frozen=True)
 class MonthlyAggregate:
     """Sales per store, channel, code and month, kept in ``folder`` as three tables.
@@ -62,12 +79,10 @@ class MonthlyAggregate:
         footprints = self._log_footprints(fresh, loaded)
         touched = [f"month={month}" for month in few_values(footprints, "month", POSSIBLE_MONTHS)]
         balanced = fresh.hint("rebalance", "month", "unit")
-        replace_partitions(balanced, f"{self.folder}/contributions", footprints.select("month", unit))
+        replace_partitions(balanced, f"{self.folder}/contributions", footprints.select("month", unit), filled=fresh)
         contributions = self._table("contributions", CONTRIBUTION_SCHEMA, touched)
-        months = contributions.groupBy(*CODE_KEYS, "period", "month").agg(
-            *totals(MEASURES), *tallies(["detail_rows"]), count_rows().alias("source_files")
-        )
-        replace_partitions(months.hint("rebalance", "month"), f"{self.folder}/aggregate", footprints.select("month"))
+        months = _merge_files(contributions)
+        replace_partitions(months, f"{self.folder}/aggregate", footprints.select("month"), filled=contributions)
 
         figures = [*MEASURES, "detail_rows"]
         other_files = attach(contributions, loaded, ["source_file"], "left_anti")

@@ -162,17 +162,20 @@ def read_if_present(
     return spark.createDataFrame([], schema).limit(0)
 
 
-def replace_partitions(rows: DataFrame, path: str, partitions: DataFrame) -> None:
+def replace_partitions(rows: DataFrame, path: str, partitions: DataFrame, filled: DataFrame | None = None) -> None:
     """Replace the partitions listed in ``partitions`` by ``rows``, and leave the others.
 
     Spark only replaces a partition that receives a row, so one that has become empty is given a
     placeholder, which :func:`read_partitions` hides. The rows are not shuffled here; rebalance them
     first if those of one partition are scattered over many tasks.
+
+    Finding the empty partitions computes ``rows`` a second time, unless a cheaper table names the ``filled`` ones.
     """
     columns = partitions.columns
     storage.claim(rows.sparkSession, path)
     storage.write_marker(rows.sparkSession, f"{path}/{REPLACEABLE_MARKER}", " ".join(columns))
-    emptied = partitions.distinct().join(rows.select(*columns).distinct(), columns, "left_anti")
+    filled = rows if filled is None else filled
+    emptied = partitions.distinct().join(filled.select(*columns).distinct(), columns, "left_anti")
     placeholders = emptied.withColumn(VACANT, F.lit(True))
     content = rows.withColumn(VACANT, F.lit(False)).unionByName(placeholders, allowMissingColumns=True)
     save(content, path, columns, partitionOverwriteMode="dynamic")

@@ -8,10 +8,12 @@ from tabaudit.operators import grouping
 from tabaudit.operators.names import resolve_names
 from tabaudit.plans.catalog import all_queries
 from tabaudit.plans.retail.consolidation import consolidate, read_channel_mapping
+from tabaudit.plans.retail.incremental import MonthlyAggregate
 from tabaudit.plans.retail.model import NAMING
 from tabaudit.plans.tickets.intake import column_profile, header_renames
 from tabaudit.plans.tickets.model import TicketData
 from tabaudit.sources.tables import Tables, load
+from tests.support import frame
 
 
 @pytest.fixture
@@ -50,6 +52,15 @@ def test_the_key_analysis_shuffles_a_large_table_once(spark, odd_tables, written
     assert len(re.findall(r"Exchange .*store_id", "".join(written_plans))) == 1
 
 
+@pytest.mark.parametrize(("second_month", "merges"), [("2024-02", 0), ("2024-01", 1)])
+def test_a_load_regroups_its_totals_only_if_files_share_a_month(spark, out, written_plans, second_month, merges):
+    lines = [{"source_file": "a", "period": "2024-01"}, {"source_file": "b", "period": second_month}]
+    MonthlyAggregate(spark, out).apply_load(frame(spark, "pos_detail", lines))
+    _footprints, contributions, aggregate = written_plans
+    assert len(re.findall(r"Exchange .*store_id", aggregate)) == aggregate.count("REBALANCE") == merges
+    assert contributions.count("REBALANCE") == 1
+
+
 def test_consolidation_shuffles_the_sales_once_and_stays_in_the_jvm(spark, small_tables, plan_of):
     plan = plan_of(consolidate(load(spark, small_tables, "pos_detail"), read_channel_mapping(spark, small_tables)))
     assert len(re.findall(r"Exchange hashpartitioning\((?:store_id|item_code)", plan)) == 1

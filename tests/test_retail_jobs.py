@@ -338,6 +338,25 @@ def test_loads_insert_update_and_delete_and_survive_being_stopped(spark, out, mo
     assert data_files(f"{out}/aggregate/month=2023-05") == untouched != set()
 
 
+def test_a_key_has_the_same_totals_whether_or_not_other_files_share_its_month(spark, out):
+    aggregate = incremental.MonthlyAggregate(spark, out)
+
+    def after_load(lines, *emptied):
+        names = frame(spark, "source_file string", [(name,) for name in emptied])
+        aggregate.apply_load(frame(spark, "pos_detail", lines), names)
+        return bag(aggregate.read(), "store_id", "period", "net", "detail_rows", "source_files")
+
+    assert after_load([]) == {}
+    alone = after_load([sale(net=0.38)] * 3 + [sale(store_id=None, net=None), sale(period=None), sale(period="soon")])
+    blank = Counter([(None, "2024-01", 0.0, 1, 1), ("01", None, 8.0, 1, 1)])
+    assert alone.total() == 4 and blank < alone
+    late = [sale(source_file="b", store_id=None), sale(source_file="b", period=None)]
+    assert after_load(late) == alone - blank + Counter([(None, "2024-01", 8.0, 2, 2), ("01", None, 16.0, 2, 2)])
+    assert after_load([], "b") == alone
+    assert after_load([], "a") == {}
+    assert after_load([sale(), sale(source_file=None)]) == {("01", "2024-01", 16.0, 2, 2): 1}
+
+
 def test_the_chain_resumes_after_a_stop_and_accounts_for_every_sale(spark, mapping, scopes, out, monkeypatch):
     lines = [
         ["2024-01", "01", "柜台", "01热饮", "001", "拿铁", 1, 1, 1],
