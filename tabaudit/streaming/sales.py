stream_deduplicated_totals: shuffle a shorter line digest

Symptom: The stream shuffled four times the bytes that it read, although each line is shuffled only once.
Evidence: 3.0 million lines (35 MB) sent 2.9 million rows and 139 MB into deduplication: 47 bytes a row, of which 32 were a digest that does not compress.
Fix: New streams keep the first 128 bits of the SHA-256; the chance of any collision among a trillion lines is below 1e-14. The checkpoint records the length, so existing streams resume with whole digests. Older releases must not resume a new checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1117 -> 912 s, shuffle 1.40 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 41 -> 32 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4173 -> 4042 s, shuffle 8.40 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 55 -> 57 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 957 -> 966 s, shuffle 1.42 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,18 +8,37 @@ from tabaudit.functions.labels import chosen_name
 from tabaudit.operators.cleaning import in_cents
 from tabaudit.plans.catalog import query
 from tabaudit.plans.retail.model import MEASURES, NAMING
+from tabaudit.sources import storage
 from tabaudit.sources.sinks import read_if_present, write_table
 from tabaudit.sources.tables import DETAIL_AMOUNTS, DETAIL_TEXT, Tables
 from tabaudit.streaming.runner import catch_up, first_sightings
 from tabaudit.streaming.sinks import KeyedTable
 from tabaudit.workspace import run_folder
 
+SHA256_BYTES = 32
+# Digests do not compress, so they are most of the shuffle. At this length, the chance that any two of a trillion
+# different lines share one is below 1e-14.
+DIGEST_BYTES = 16
+DIGEST_MARKER = "_DIGEST_BYTES"
+
+
+def _digest_bytes(spark: SparkSession, out_dir: str) -> int:
+    """The digest length that a stream began with; with any other it would not recognise its earlier lines.
+
+    A new checkpoint is marked with its length. One without a mark holds whole digests.
+    """
+    checkpoint = f"{out_dir}/checkpoint"
+    marker = f"{checkpoint}/{DIGEST_MARKER}"
+    if not storage.exists(spark, checkpoint):
+        storage.write_marker(spark, marker, str(DIGEST_BYTES))
+    return int(storage.read_marker(spark, marker) or SHA256_BYTES)
+
 
 def maintain_totals(lines: DataFrame, out_dir: str) -> DataFrame:
     """Update ``monthly_totals.parquet`` from a stream of sales lines, counting a resent line once."""
-    # Adding 0 turns -0.0 into 0.0. A line is remembered by a SHA-256 digest, a tenth of its own size.
+    # Adding 0 turns -0.0 into 0.0. A line is remembered by the leading bytes of its SHA-256 digest.
     content = F.struct(*DETAIL_TEXT, *[(F.col(amount) + 0.0).alias(amount) for amount in DETAIL_AMOUNTS])
-    digest = F.unhex(F.sha2(F.to_json(content), 256))
+    digest = F.substring(F.unhex(F.sha2(F.to_json(content), 256)), 1, _digest_bytes(lines.sparkSession, out_dir))
     distinct = first_sightings(lines.select(digest.alias("digest"), "period", *MEASURES), ["digest"])
     months = in_cents(distinct.groupBy("period").agg(count_rows().alias("row_count"), *totals(MEASURES)), MEASURES)
     path = f"{out_dir}/monthly_totals.parquet"

@@ -14,7 +14,7 @@ from tabaudit.streaming.departures_sql import STREAM_REPEAT_DEPARTURES_SQL
 from tabaudit.streaming.sales_sql import STREAM_DEDUPLICATED_TOTALS_SQL, STREAM_PRODUCT_NAMES_SQL
 from tabaudit.streaming.sinks import KeyedTable
 from tests.comparison import assert_same_table, run_sql
-from tests.support import bag, data_files, frame
+from tests.support import bag, data_files, frame, write_input
 
 STREAMS = {
     "totals": (sales, sales.maintain_totals, "pos_detail", STREAM_DEDUPLICATED_TOTALS_SQL),
@@ -56,6 +56,34 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, odd_tables, tmp
     assert all(spark.conf.get(setting, None) is None for setting in runner.STATE_SETTINGS)
 
 
+@pytest.mark.parametrize(("marked", "digest_bytes"), [(True, 16), (False, 32)])
+def test_resent_lines_are_recognised_by_the_digests_that_the_stream_began_with(
+    spark, tmp_path, out, marked, digest_bytes
+):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    if not marked:
+        os.makedirs(f"{out}/checkpoint")
+
+    def arrive_and_run(name, lines):
+        rows = [line | {"source_file": name} for line in lines]
+        write_input(tmp_path / "pos_detail.parquet" / f"{name}.parquet", "pos_detail", rows)
+        totals = sales.maintain_totals(Tables(spark, str(tmp_path)).stream("pos_detail"), out)
+        return bag(totals, "period", "row_count", "net")
+
+    # Made-up lines that differ only in which cells are null, empty or zero.
+    lines = [{}, {"city": ""}, {"company": ""}, {"net": 0.0}, {"net": 2.5}, {"net": 2.5, "discount": 0.0}]
+    assert arrive_and_run("first", lines * 2) == {(None, 6, 5.0): 1}
+    assert arrive_and_run("empty", []) == {(None, 6, 5.0): 1}
+    resent = [*lines, {"net": -0.0}, {"period": "", "net": 2.5}]
+    assert arrive_and_run("resent", resent) == {(None, 6, 5.0): 1, ("", 1, 2.5): 1}
+
+    operators = spark.read.format("state-metadata").load(f"{out}/checkpoint")
+    operator = operators.where("operatorName = 'dedupe'").first().operatorId
+    state = spark.read.format("statestore").load(f"{out}/checkpoint", operatorId=operator)
+    assert bag(state.selectExpr("length(key.digest)")) == {(digest_bytes,): 7}
+
+
 def test_an_upsert_writes_only_its_changes_until_the_table_is_compacted(spark, out):
     rows = frame(spark, "key string, value int", [(str(number), number) for number in range(40)])
     table, expected = KeyedTable(out, ["key"], rows.schema, compact_after=3), dict(rows.collect())
